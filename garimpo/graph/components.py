@@ -70,3 +70,14 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_p
             return _resolve(levels)
         edges = labelled.select(F.explode("labels").alias("src"), component.alias("dst")).where("src != dst")
     raise NotConverged(f"Components were still merging after {max_passes} passes.")
+
+
+def linked_sets(memberships: DataFrame, member: str, link: str) -> DataFrame:
+    """Each member that shares a link with another, and its ``component``. The rows must be distinct and not null.
+
+    Tying every member of a link to the first of them connects the same members as tying all pairs would.
+    """
+    anchors = memberships.groupBy(link).agg(F.min(member).alias("dst"), F.count("*").alias("_members"))
+    anchored = skew_join(memberships, anchors.where("_members > 1"), link)
+    edges = anchored.select(F.col(member).alias("src"), "dst").where("src != dst")
+    return connected_components(edges).withColumnRenamed("node", member)

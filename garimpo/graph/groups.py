@@ -4,24 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.functions.text import or_empty
-from garimpo.graph.components import connected_components
+from garimpo.graph.components import linked_sets
 from garimpo.graph.stakes import stakes_of
 from garimpo.plans.joins import skew_join
 from garimpo.plans.ordering import ascending, numbered
 
 
 def group_members(stakes: DataFrame) -> DataFrame:
-    """Each company that shares a partner, with an arbitrary label of its group, ``component``.
-
-    Tying every company of a partner to the first of them connects the same companies as tying all pairs.
-    """
-    anchors = (
-        stakes.groupBy("partner")
-        .agg(F.min("cnpj_basico").alias("dst"), F.count("*").alias("reach"))
-        .where("reach > 1")
-    )
-    edges = skew_join(stakes, anchors, "partner").withColumnRenamed("cnpj_basico", "src").where("src != dst")
-    return connected_components(edges).withColumnRenamed("node", "cnpj_basico")
+    """Each company that shares a partner, with its group as ``component``: the id of an arbitrary member."""
+    return linked_sets(stakes, "cnpj_basico", "partner")
 
 
 def find_groups(stakes: DataFrame) -> DataFrame:

@@ -53,3 +53,8 @@ class Workspace:
     def exports(self) -> str:
         """Call lists and other files made on request."""
         return f"{self.folder}/exports"
+
+    @property
+    def models(self) -> str:
+        """Fitted weights, models and persona centres."""
+        return f"{self.folder}/models"

@@ -14,6 +14,11 @@ from garimpo.config import DEVELOPERS, Sector
 from garimpo.functions.registry import establishment_id, in_sector, office_type, parse_capital
 from garimpo.plans.joins import skew_join
 
+# The raw establishment columns that an extract is made from.
+ESTABLISHMENT_COLUMNS = [
+    name for name in schemas.ESTABLISHMENTS.names if name in {"cnpj_ordem", "cnpj_dv", *schemas.EXTRACT.names}
+]
+
 
 def with_numeric_capital(companies: DataFrame) -> DataFrame:
     """Raw company rows with ``capital_social`` as a number, null where it cannot be read."""
