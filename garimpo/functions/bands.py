@@ -10,19 +10,10 @@ from garimpo.functions.numbers import round_half_even
 
 DAYS_PER_YEAR = 365.25
 
-# Band labels with their bounds. A band excludes its lower bound and includes its upper one.
-AGE_BANDS = {
-    "nascente (<2y)": (-1, 2),
-    "crescimento (2-7y)": (2, 7),
-    "madura (7-15y)": (7, 15),
-    "consolidada (>15y)": (15, 999),
-}
-CAPITAL_BANDS = {
-    "micro (<100k)": (-1, 1e5),
-    "pequena (100k-1M)": (1e5, 1e6),
-    "media (1M-10M)": (1e6, 1e7),
-    "grande (>10M)": (1e7, 1e15),
-}
+# Band labels with their upper bounds, which belong to the band. The first band starts just above the floor.
+BAND_FLOOR = -1
+AGE_BANDS = {"nascente (<2y)": 2, "crescimento (2-7y)": 7, "madura (7-15y)": 15, "consolidada (>15y)": 999}
+CAPITAL_BANDS = {"micro (<100k)": 1e5, "pequena (100k-1M)": 1e6, "media (1M-10M)": 1e7, "grande (>10M)": 1e15}
 
 
 def age_in_years(start: Column, as_of: date) -> Column:
@@ -30,6 +21,9 @@ def age_in_years(start: Column, as_of: date) -> Column:
     return round_half_even(F.datediff(F.lit(as_of.isoformat()).cast("date"), start) / DAYS_PER_YEAR, 1)
 
 
-def band(value: Column, bands: Mapping[str, tuple[float, float]]) -> Column:
+def band(value: Column, bands: Mapping[str, float]) -> Column:
     """The label of the band that holds the value; null outside all bands."""
-    return F.coalesce(*(F.when((value > low) & (value <= high), label) for label, (low, high) in bands.items()))
+    label = F.when(value <= BAND_FLOOR, None)
+    for name, upper_bound in bands.items():
+        label = label.when(value <= upper_bound, name)
+    return label

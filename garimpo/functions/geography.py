@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from garimpo.functions.constants import constant
+
 # Brazil's five regions and their states.
 REGIONS = {
     "Norte": ("AC", "AP", "AM", "PA", "RO", "RR", "TO"),
@@ -20,5 +22,5 @@ BONUS_STATES = ("SP", "RJ", "MG", "DF", "RS")
 
 def region(state: Column) -> Column:
     """The region of a state code. Codes compare exactly; anything unknown, null included, is ``Outro``."""
-    known = (F.when(state.isin(*states), name) for name, states in REGIONS.items())
-    return F.coalesce(*known, F.lit(OTHER_REGION))
+    regions = constant({code: name for name, codes in REGIONS.items() for code in codes}, "map<string,string>")
+    return F.coalesce(regions[state], F.lit(OTHER_REGION))

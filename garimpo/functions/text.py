@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from garimpo.functions.constants import constant
+
 _OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 # Upper-case letters that carry an accent in Portuguese names, and the same letters without it.
@@ -20,12 +22,12 @@ def or_empty(text: Column | str) -> Column:
 
 def is_one_of(text: Column, values: Iterable[str]) -> Column:
     """Whether the text equals one of the values; false for null."""
-    return F.coalesce(text.isin(*values), F.lit(False))
+    return F.array_contains(constant(list(values), "array<string>"), text).eqNullSafe(True)
 
 
 def has_match(text: Column, pattern: str) -> Column:
     """Whether the regular expression is found in the text; false for null."""
-    return F.coalesce(text.rlike(pattern), F.lit(False))
+    return text.rlike(pattern).eqNullSafe(True)
 
 
 def strip(text: Column) -> Column:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.operators.reports import segment_index
-from garimpo.operators.segments import BY_SCORE, DELIVERY, DELIVERY_COLUMNS, GROUPED, fan_out, total_order
+from garimpo.operators.segments import DELIVERY, DELIVERY_COLUMNS, fan_out
 from garimpo.plans.concurrency import concurrently
-from garimpo.plans.ordering import ascending, descending, sorted_evenly
 from garimpo.sources.formats import read_csv, read_parquet, write_csv, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -24,15 +23,10 @@ def write_index(leads: DataFrame, path: str) -> DataFrame:
     return read_parquet(leads.sparkSession, path, index.schema)
 
 
-def _in_delivery_order(members: DataFrame) -> DataFrame:
-    """Order all segments in one sort: by score, but by group first in the segment of grouped leads."""
-    by_group = F.col("segment") == GROUPED.name
-    group_keys = {
-        "_group_size": F.when(by_group, F.col("qtd_empresas_grupo")),
-        "_group_name": F.when(by_group, F.col("nome_grupo_economico")),
-    }
-    order = descending("_group_size") + ascending("_group_name") + total_order(BY_SCORE, DELIVERY_COLUMNS)
-    return sorted_evenly(members.withColumns(group_keys), order, folders=["segment"]).drop(*group_keys)
+def _by_segment(members: DataFrame) -> DataFrame:
+    """Gather each task's rows by segment, as the writer needs them, without disturbing their order."""
+    placed = members.withColumn("_place", F.monotonically_increasing_id())
+    return placed.sortWithinPartitions("segment", "_place").drop("_place")
 
 
 def deliver_segments(leads: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -43,7 +37,7 @@ def deliver_segments(leads: DataFrame, folder: str, file_format: str = "parquet"
     """
     spark, segments_folder = leads.sparkSession, f"{folder}/segments"
     write, read = FILE_FORMATS[file_format]
-    members = _in_delivery_order(fan_out(leads, DELIVERY.values(), DELIVERY_COLUMNS))
+    members = _by_segment(fan_out(leads, DELIVERY.values(), DELIVERY_COLUMNS, in_order=True))
     _, index = concurrently(
         spark, [partial(write, members, segments_folder, ["segment"]), partial(write_index, leads, f"{folder}/index")]
     )

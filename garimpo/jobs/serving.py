@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from garimpo.errors import NotReadOnly
 from garimpo.jobs.layout import Workspace
 from garimpo.jobs.qualification import stored_leads, stored_partners
-from garimpo.operators.saved_sql import SAVED_QUERIES, SavedQuery
+from garimpo.operators.saved_sql import SAVED_QUERIES
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.ordering import ascending, sorted_evenly
 from garimpo.sources import files
@@ -42,16 +42,20 @@ def _replace_table(rows: DataFrame, name: str, path: str, sort_by: Sequence[str]
     rows.sparkSession.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", args={"name": name})
 
 
-def _register(spark: SparkSession, name: str, query: SavedQuery, tables: TableNames) -> None:
-    """Register a saved query as a view, or as a table function if it has parameters."""
-    body = query.sql.format(leads=tables.leads, partners=tables.partners)
-    if not query.parameters:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
-        return
-    for parameter in query.parameters:
-        body = body.replace(f":{parameter}", f"{name}.{parameter}")
-    signature = ", ".join(f"{parameter} STRING" for parameter in query.parameters)
-    spark.sql(f"CREATE OR REPLACE FUNCTION {name}({signature}) RETURNS TABLE RETURN {body}")
+def _register_saved_queries(spark: SparkSession, tables: TableNames, temporary: bool = False) -> None:
+    """Register each saved query as a view, or as a table function if it has parameters."""
+    create = "CREATE OR REPLACE TEMPORARY" if temporary else "CREATE OR REPLACE"
+    for name, query in SAVED_QUERIES.items():
+        body = query.sql.format(leads=tables.leads, partners=tables.partners)
+        for parameter in query.parameters:
+            body = body.replace(f":{parameter}", f"{name}.{parameter}")
+        signature = ", ".join(f"{parameter} STRING" for parameter in query.parameters)
+        header = f"FUNCTION {name}({signature}) RETURNS TABLE RETURN" if signature else f"VIEW {name} AS"
+        spark.sql(f"{create} {header} {body}")
+
+
+def _as_served(leads: DataFrame) -> DataFrame:
+    return leads.withColumn("data_inicio_atividade", F.col("data_inicio_atividade").cast("string"))
 
 
 def publish_tables(leads: DataFrame, partners: DataFrame, folder: str, tables: TableNames = DEFAULT_TABLE_NAMES) -> None:
@@ -62,7 +66,7 @@ def publish_tables(leads: DataFrame, partners: DataFrame, folder: str, tables: T
     """
     spark = leads.sparkSession
     folder = files.qualified(spark, folder)
-    served = leads.withColumn("data_inicio_atividade", F.col("data_inicio_atividade").cast("string"))
+    served = _as_served(leads)
     concurrently(
         spark,
         [
@@ -70,8 +74,7 @@ def publish_tables(leads: DataFrame, partners: DataFrame, folder: str, tables: T
             partial(_replace_table, partners, tables.partners, f"{folder}/partners", ["cnpj_basico"]),
         ],
     )
-    for name, query in SAVED_QUERIES.items():
-        _register(spark, name, query, tables)
+    _register_saved_queries(spark, tables)
     logger.info("Published %s and the saved queries %s", tables, ", ".join(SAVED_QUERIES))
 
 
@@ -84,6 +87,14 @@ def publish_workspace(spark: SparkSession, workspace: Workspace, tables: TableNa
     publish_tables(stored_leads(spark, workspace), stored_partners(spark, workspace), workspace.serving, tables)
 
 
+def attach_workspace(spark: SparkSession, workspace: Workspace) -> None:
+    """Offer the same tables and saved queries in this session only, for use without a lasting catalog."""
+    tables = DEFAULT_TABLE_NAMES
+    _as_served(stored_leads(spark, workspace)).createOrReplaceTempView(tables.leads)
+    stored_partners(spark, workspace).createOrReplaceTempView(tables.partners)
+    _register_saved_queries(spark, tables, temporary=True)
+
+
 def run_read_only(spark: SparkSession, statement: str, **parameters: Any) -> DataFrame:
     """Run an analyst's query, binding each ``:name`` in it to a parameter.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from garimpo import schemas
 from garimpo.config import DEVELOPERS, Sector
 from garimpo.functions.registry import establishment_id, in_sector, office_type, parse_capital
-from garimpo.plans.joins import skew_join
+from garimpo.plans.joins import salted_join, sampled_hot_values, skew_join
 
 # The raw establishment columns that an extract is made from.
 ESTABLISHMENT_COLUMNS = [
@@ -35,7 +35,8 @@ def extract_sector(
     selected = establishments.where(in_sector(sector)).withColumns(
         {"cnpj": establishment_id(), "matriz_filial": office_type(F.col("matriz_filial"))}
     )
-    joined = skew_join(selected, with_numeric_capital(companies), [*within, "cnpj_basico"])
+    chains = sampled_hot_values(establishments, "cnpj_basico")
+    joined = salted_join(selected, with_numeric_capital(companies), [*within, "cnpj_basico"], chains, spread_by="cnpj")
     return joined.select(*within, *schemas.EXTRACT.names)
 
 

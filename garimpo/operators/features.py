@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.config import Scoring
+from garimpo.config import ScoreWeights, Scoring
 from garimpo.functions.bands import AGE_BANDS, CAPITAL_BANDS, age_in_years, band
 from garimpo.functions.contacts import FREE_MAIL_PROVIDERS, email_domain, is_valid_email, is_valid_phone
 from garimpo.functions.geography import BONUS_STATES, PRIORITY_STATES, region
@@ -89,8 +89,11 @@ def with_features(extract: DataFrame, scoring: Scoring) -> DataFrame:
     return with_contact_quality(leads, scoring.free_mail_domains)
 
 
+def with_score(leads: DataFrame, weights: ScoreWeights) -> DataFrame:
+    """Add ``lead_score`` and its explanation, ``lead_score_motivos``, to leads that have their features."""
+    return leads.withColumns({"lead_score": lead_score(weights), "lead_score_motivos": score_explanation()})
+
+
 def score_leads(extract: DataFrame, scoring: Scoring) -> DataFrame:
-    """Add the features, ``lead_score`` and its explanation, ``lead_score_motivos``."""
-    return with_features(extract, scoring).withColumns(
-        {"lead_score": lead_score(scoring.weights), "lead_score_motivos": score_explanation()}
-    )
+    """Add the features and the score."""
+    return with_score(with_features(extract, scoring), scoring.weights)

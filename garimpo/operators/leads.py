@@ -1,30 +1,54 @@
 """The leads table that every segment, search and report reads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from garimpo import schemas
 from garimpo.config import Scoring
 from garimpo.graph.groups import find_economic_groups
 from garimpo.operators.companies import roll_up_companies, with_partner_profile
-from garimpo.operators.features import score_leads, with_capital_or_zero
-from garimpo.operators.ranking import with_capital_percentile
-from garimpo.plans.joins import skew_join
-from garimpo.plans.scratch import materialize
+from garimpo.operators.features import with_capital_or_zero, with_features, with_score
+from garimpo.operators.ranking import capital_percentiles, with_capital_percentile
+from garimpo.plans.concurrency import concurrently
+from garimpo.plans.joins import hot_values, salted_join
+from garimpo.plans.scratch import materialize_observing
 
+# A company with fewer leads than this cannot hold up a task.
+LARGE_CHAIN_LEADS = 20_000
 
-def build_leads(extract: DataFrame, partners: DataFrame, scoring: Scoring) -> DataFrame:
-    """Enrich every row of the extract with its features, score, company facts and economic group.
 
-    Percentiles, footprints and groups describe the whole extract, so filter the result and not the input.
-    Company facts are put together at one row per company and meet the leads in a single join.
-    A company in no group has a null group name and a group size of 0.
-    """
-    companies = materialize(roll_up_companies(extract))
+def _company_facts(extract: DataFrame, partners: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per company with its footprint, partner profile and group; and the companies with very many leads."""
+    branches = F.col("qtd_estabelecimentos")
+    is_chain = branches > LARGE_CHAIN_LEADS
+    companies, observed = materialize_observing(roll_up_companies(extract), chains=F.count_if(is_chain))
     groups = find_economic_groups(companies, partners)
-    company_facts = (
+    facts = (
         with_partner_profile(companies.drop("razao_social", "capital_social"), partners)
         .join(groups.select("cnpj_basico", "nome_grupo_economico", "qtd_empresas_grupo"), "cnpj_basico", "left")
         .fillna({"qtd_empresas_grupo": 0})
     )
-    ranked = with_capital_percentile(with_capital_or_zero(extract))
-    return score_leads(skew_join(ranked, company_facts, "cnpj_basico", "left"), scoring).select(*schemas.LEADS.names)
+    return facts, hot_values(companies.where(is_chain), "cnpj_basico", branches) if observed["chains"] else []
+
+
+def enrich_leads(extract: DataFrame, partners: DataFrame, scoring: Scoring) -> DataFrame:
+    """Scored leads with their company's branch footprint, partner profile and economic group.
+
+    These describe the whole extract, so filter the result and not the input. They are put together at one row
+    per company and meet the leads in a single join. A company in no group has no group name and a size of 0.
+    """
+    (facts, chains), described = concurrently(
+        extract.sparkSession, [lambda: _company_facts(extract, partners), lambda: with_features(extract, scoring)]
+    )
+    # With features before the join and the score after it, each stage's generated code is short enough to compile.
+    leads = salted_join(described, facts, ["cnpj_basico"], chains, spread_by="cnpj", how="left")
+    return with_score(leads, scoring.weights)
+
+
+def build_leads(extract: DataFrame, partners: DataFrame, scoring: Scoring) -> DataFrame:
+    """The complete leads table: ``enrich_leads`` plus each lead's capital percentile in its state."""
+    leads, percentiles = concurrently(
+        extract.sparkSession,
+        [lambda: enrich_leads(extract, partners, scoring), lambda: capital_percentiles(with_capital_or_zero(extract))],
+    )
+    return with_capital_percentile(leads, percentiles).select(*schemas.LEADS.names)

@@ -11,16 +11,18 @@ from garimpo.plans.ordering import value_ranks
 from garimpo.plans.scratch import materialize
 
 
-def with_capital_percentile(leads: DataFrame) -> DataFrame:
-    """Add ``percentil_capital_uf``: the capital's rank in its state over the state's leads, to two decimals.
+def capital_percentiles(leads: DataFrame) -> DataFrame:
+    """For each state and capital, ``percentil_capital_uf``: its rank over the state's leads, to two decimals.
 
     Equal capitals share the mean of their ranks, which is neither ``percent_rank`` nor ``cume_dist``.
-    A lead without a state gets null.
     """
     mean_rank = F.col("below") + (F.col("tied") + 1) / 2
-    percentiles = value_ranks(leads, "uf", "capital_social").select(
-        "uf", "capital_social", round_half_even(mean_rank / F.col("total"), 2).alias("percentil_capital_uf")
-    )
+    percentile = round_half_even(mean_rank / F.col("total"), 2).alias("percentil_capital_uf")
+    return materialize(value_ranks(leads, "uf", "capital_social").select("uf", "capital_social", percentile))
+
+
+def with_capital_percentile(leads: DataFrame, percentiles: DataFrame) -> DataFrame:
+    """Look up each lead in ``capital_percentiles``. A lead without a state gets null."""
     return skew_join(leads, percentiles, ["uf", "capital_social"], "left")
 
 

@@ -4,8 +4,10 @@ There are two catalogues with the same twelve names. ``VIEWS`` are for exploring
 excluded leads too. ``DELIVERY`` goes to the sales team, so only its exclusion list does.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -145,13 +147,23 @@ DELIVERY = {
 }
 
 
-def fan_out(leads: DataFrame, segments: Iterable[Segment], columns: Sequence[str]) -> DataFrame:
-    """One row per ``segment`` and lead in it. All segments without a limit share one pass over the leads."""
-    segments = list(segments)
-    names = [F.when(F.expr(segment.condition), segment.name) for segment in segments if segment.limit is None]
-    memberships = F.array_compact(F.array(*names).cast("array<string>"))
-    rows = _with_reason_if_shown(leads, columns).select(F.explode(memberships).alias("segment"), *columns)
+def fan_out(leads: DataFrame, segments: Iterable[Segment], columns: Sequence[str], in_order: bool = False) -> DataFrame:
+    """One row per ``segment`` and lead in it.
+
+    With ``in_order``, each segment's rows come in its order. Leads are sorted before they are repeated,
+    once for all the segments that share an order, so a lead in five segments is not shuffled five times.
+    """
+    parts, unlimited = [], defaultdict(list)
     for segment in segments:
-        if segment.limit is not None:
-            rows = rows.unionByName(segment.members(leads, columns).withColumn("segment", F.lit(segment.name)))
-    return rows
+        if segment.limit is None:
+            unlimited[segment.order if in_order else None].append(segment)
+        else:
+            parts.append(segment.members(leads, columns).withColumn("segment", F.lit(segment.name)))
+
+    for order, alike in unlimited.items():
+        names = F.concat_ws(" ", *(F.when(F.expr(segment.condition), segment.name) for segment in alike))
+        members = _with_reason_if_shown(leads, columns).select(*columns, names.alias("segment")).where("segment != ''")
+        if order:
+            members = sorted_evenly(members, total_order(order, columns))
+        parts.append(members.withColumn("segment", F.explode(F.split("segment", " "))))
+    return reduce(DataFrame.unionByName, parts).select("segment", *columns)

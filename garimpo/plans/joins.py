@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_HOT_VALUES = 100
+SALTS = 512
 TILE_ROWS = 1000
 
+# Up to this size, a table is no more than one task's work, so it cannot be skewed.
+_ONE_TASK_BYTES = 16 * 2**20
+_SAMPLE_FRACTION = 0.01
 _ROUTE = "_route"
 
 
@@ -23,6 +28,39 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.withColumn(_ROUTE, route).join(right.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``skew_join`` that spreads known ``hot`` values of the last key from the start.
+
+    Their left rows are salted by a hash of ``spread_by``, and their right rows are repeated for every salt.
+    Adaptive execution looks only at bytes, so this is the better choice when costly work follows the join.
+    """
+    if not hot:
+        return skew_join(left, right, on, how)
+    salts = F.when(F.col(on[-1]).isin(*hot), SALTS).otherwise(1)
+    salted = left.withColumn(_ROUTE, F.pmod(F.hash(spread_by), salts))
+    repeated = right.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*on, _ROUTE], how).drop(_ROUTE)
+
+
+def hot_values(rows: DataFrame, key: str, weight: Column) -> list[str]:
+    """The values of a column that hold at least one part in ``MAX_HOT_VALUES`` of the total weight."""
+    with_total = rows.rollup(key).agg(F.sum(weight).alias("weight"))
+    heaviest = with_total.orderBy(F.desc("weight")).head(MAX_HOT_VALUES + 1)
+    return [value for value, share in heaviest if value is not None and share * MAX_HOT_VALUES >= heaviest[0].weight]
+
+
+def sampled_hot_values(rows: DataFrame, key: str) -> list[str]:
+    """``hot_values`` by row count, judged from a sample of that one column. They steer salting, never results."""
+    return [] if rows.isStreaming or is_small(rows) else hot_values(rows.sample(_SAMPLE_FRACTION, 0), key, F.lit(1))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which needs no job, says that one task could handle all the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES
+
+
 def pairs_sharing(rows: DataFrame, key: Sequence[str], member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The key with each two of its distinct members, as ``low`` and ``high``.
 

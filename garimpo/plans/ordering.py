@@ -1,6 +1,5 @@
 """Orders, ranks and row numbers that never gather a table, or one hot group, in a single task."""
 
-import json
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -8,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from garimpo.functions.constants import constant
 from garimpo.plans.scratch import checkpoint
 
 # monotonically_increasing_id keeps the partition in its upper bits and the row within it in the lower 33.
@@ -101,7 +101,7 @@ def numbered(rows: DataFrame, order: Order) -> Numbered:
 
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[partition]
+    start = constant(starts, "array<bigint>")[partition]
     return Numbered(placed.select((start + place).alias("position"), *rows.columns), sum(sizes.values()))
 
 

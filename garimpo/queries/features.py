@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from garimpo.config import ScoreWeights
 from garimpo.operators import features
 from garimpo.operators.companies import roll_up_companies, with_partner_profile
-from garimpo.operators.ranking import compare_weights, with_capital_percentile
+from garimpo.operators.ranking import capital_percentiles, compare_weights, with_capital_percentile
 from garimpo.queries.inputs import AS_OF, Inputs
 
 # An alternative to the default weights that cares more about capital and reachability.
@@ -26,8 +26,9 @@ def lead_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capital_percentile_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's capital as a percentile among the leads of its state."""
-    leads = with_capital_percentile(features.with_capital_or_zero(Inputs(spark, data_dir).extract))
-    return leads.select("cnpj", "uf", "capital_social", "percentil_capital_uf")
+    leads = features.with_capital_or_zero(Inputs(spark, data_dir).extract)
+    ranked = with_capital_percentile(leads, capital_percentiles(leads))
+    return ranked.select("cnpj", "uf", "capital_social", "percentil_capital_uf")
 
 
 def branch_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

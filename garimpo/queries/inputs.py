@@ -10,7 +10,7 @@ from garimpo.graph.stakes import stakes_of
 from garimpo.jobs.layout import Workspace
 from garimpo.operators.extract import extract_companies, extract_partners, extract_sector
 from garimpo.operators.features import score_leads
-from garimpo.operators.leads import build_leads
+from garimpo.operators.leads import enrich_leads
 from garimpo.plans.scratch import scratch_path
 from garimpo.sources.tables import DataFolder
 
@@ -48,8 +48,8 @@ class Inputs(DataFolder):
 
     @cached_property
     def leads(self) -> DataFrame:
-        """The full leads table, with company facts and economic groups."""
-        return build_leads(self.extract, self.partners, self.scoring)
+        """Scored leads with their company facts and economic groups."""
+        return enrich_leads(self.extract, self.partners, self.scoring)
 
     @cached_property
     def workspace(self) -> Workspace:

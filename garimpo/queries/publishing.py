@@ -13,6 +13,7 @@ from garimpo.jobs.delivery import deliver_segments
 from garimpo.jobs.qualification import qualify_extract, stored_leads
 from garimpo.jobs.serving import DEFAULT_TABLE_NAMES, publish_workspace, run_read_only
 from garimpo.operators.exclusion import qualified
+from garimpo.operators.leads import build_leads
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
 from garimpo.queries.inputs import Inputs
@@ -38,7 +39,7 @@ WELL_SCORED = MappingProxyType({"least_score": 60, "least_capital": 500_000})
 
 
 def _store_leads(inputs: Inputs) -> DataFrame:
-    write_parquet(inputs.leads, inputs.workspace.leads)
+    write_parquet(build_leads(inputs.extract, inputs.partners, inputs.scoring), inputs.workspace.leads)
     return stored_leads(inputs.spark, inputs.workspace)
 
 

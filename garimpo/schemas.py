@@ -90,6 +90,7 @@ LEADS = schema_of([*EXTRACT.names, *_DERIVED], capital_social=DOUBLE, data_inici
 LANDED_FILES = schema_of(
     "file_path advertised_bytes landed_at file_bytes", advertised_bytes=LONG, landed_at=TIMESTAMP, file_bytes=BINARY
 )
+ADVERTISED_SIZES = schema_of("file_path advertised_bytes", advertised_bytes=LONG)
 LEAD_SELECTIONS = schema_of("selection_id cnpj", selection_id=LONG)
 LEAD_OUTCOMES = schema_of(
     "outcome_id cnpj contacted_at recorded_at converted",

@@ -39,9 +39,9 @@ class BatchedTable:
     def commit(self, batch: int) -> None:
         files.touch(self.spark, f"{self.folder}/_commits/{batch}")
 
-    def write(self, rows: DataFrame, batch: int) -> None:
+    def write(self, rows: DataFrame, batch: int, **options: str) -> None:
         """Stage and commit a batch."""
-        self.stage(rows, batch)
+        self.stage(rows, batch, **options)
         self.commit(batch)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ class BatchedTable:
         schema = StructType([*self.schema, StructField("batch", LONG)])
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def latest(self) -> DataFrame:
         """The last committed batch, for a table in which each batch is a complete new version."""

@@ -21,7 +21,7 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -96,6 +96,8 @@ def awkward_registry(companies: int, seed: int) -> tuple[list[dict], list[dict],
     establishment_rows = [{"cnpj_basico": root, **_drawn(chance, ESTABLISHMENT_VALUES)} for root in crowded]
     company_rows = [{"cnpj_basico": root, **_drawn(chance, COMPANY_VALUES)} for root in [*roots[:-8], "99999999", None]]
     partner_rows = [_partner(chance, root, roots) for root in crowded if chance.random() < 0.8]
+    for root, sister in zip(roots[::20], roots[1::20]):
+        partner_rows += [{**row, "cnpj_basico": sister} for row in partner_rows if row["cnpj_basico"] == root]
     return (
         _with_repeats(chance, establishment_rows, ESTABLISHMENT_VALUES),
         _with_repeats(chance, company_rows, COMPANY_VALUES),

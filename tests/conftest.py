@@ -5,8 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from garimpo.operators.leads import build_leads
+from garimpo.plans.scratch import materialize
+from garimpo.queries.inputs import Inputs
 from garimpo.session import build_session
 from tests.awkward_data import write_awkward_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +52,22 @@ def empty_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     write_awkward_tables(folder, companies=0)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> Inputs:
+    return Inputs(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_leads(awkward):
+    """The complete leads table of the awkward registry."""
+    return materialize(build_leads(awkward.extract, awkward.partners, awkward.scoring).repartition(4))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Have small tables shuffled and spread over many tasks, as large ones are."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, changed):
+        yield

@@ -18,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from garimpo import Scoring, schemas
+from garimpo.operators.extract import extract_sector
+from garimpo.operators.leads import build_leads
 from garimpo.sources.formats import small_table
 
 SCORING = Scoring(date(2026, 3, 1))
@@ -89,10 +91,6 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, setting)
 
 
-# Settings under which small tables are shuffled and spread over tasks as large ones would be.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was executed."""
     frame.collect()
@@ -139,6 +137,16 @@ def partner(root: str | None, partner_id: str | None, name: str | None = "ANA LI
     return {"cnpj_basico": root, "tipo_socio": "2", "nome_socio": name, "cpf_cnpj_socio": partner_id, **fields}
 
 
+def extract_of(spark: SparkSession, establishments: Iterable[Mapping], companies: Iterable[Mapping]) -> DataFrame:
+    return extract_sector(table(spark, schemas.ESTABLISHMENTS, establishments), table(spark, schemas.COMPANIES, companies))
+
+
+def leads_of(
+    spark: SparkSession, establishments: Iterable[Mapping], companies: Iterable[Mapping], partners: Iterable[Mapping] = ()
+) -> DataFrame:
+    return build_leads(extract_of(spark, establishments, companies), table(spark, schemas.PARTNERS, partners), SCORING)
+
+
 def dump_bytes(schema: StructType, rows: Iterable[Mapping], line_end: str = "\n") -> bytes:
     """Rows in the registry's file format."""
     text = io.StringIO()
