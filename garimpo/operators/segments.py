@@ -81,10 +81,12 @@ class Segment:
         return sorted_evenly(self.members(leads, needed), self.order).select(*columns)
 
     def sql(self, table: str, columns: Sequence[str]) -> str:
-        """The listing as a SQL statement."""
-        order = ", ".join(key.sql() for key in total_order(self.order, columns))
-        limit = "" if self.limit is None else f" LIMIT {self.limit}"
-        return f"SELECT {', '.join(columns)} FROM {table} WHERE {self.condition} ORDER BY {order}{limit}"
+        """The listing as a SQL statement. The rows of a limited segment get their ``position``."""
+        order = "ORDER BY " + ", ".join(key.sql() for key in total_order(self.order, columns))
+        listing = f"SELECT {', '.join(columns)} FROM {table} WHERE {self.condition} {order}"
+        if self.limit is None:
+            return listing
+        return f"SELECT bigint(row_number() OVER ({order})) AS position, * FROM ({listing} LIMIT {self.limit})"
 
     def qualified_only(self, order: Order = BY_SCORE) -> "Segment":
         """The same segment without excluded leads, in the given order."""

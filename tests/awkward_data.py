@@ -27,7 +27,7 @@ ESTABLISHMENT_VALUES = {
     "numero": ["007", "S/N", None],
     "bairro": ["CENTRO", None],
     "cep": ["01001000", None],
-    "uf": ["SP"] * 4 + ["RJ", "MG", "PR", "RS", "DF", "BA", "AM", "EX", "sp", None],
+    "uf": ["SP"] * 4 + ["RJ", "MG", "PR", "SC", "RS", "DF", "BA", "AM", "EX", "sp", None],
     "municipio": ["0101", "0101", "0202", None],
     "ddd1": ["11", "11", "(21)", "011", "", None],
     "telefone1": [f"3333{n:04}" for n in range(12)] + ["3333-0001", "1133330001", "33330002\n", "123", "", None, None],
@@ -45,7 +45,7 @@ COMPANY_VALUES = {
     "natureza_juridica": ["2062", "2054", None],
     "capital_social": [
         *("0,00", "49999,99", "50000,00", "100000,00", "499999,50", "500000,00", "500000,50", "1050000,00"),
-        *("1250000,00", "10000000,00", "0012500000,00", "50000000,00", "60000000,00", " 750000,5 ", "2e6"),
+        *("1250000,00", "10000000,00", "0012500000,00", "50000000,00", "60000000,00", "2000000000,00", " 750000,5 ", "2e6"),
         *("-500,00", "1.500,50", "NaN", "Infinity", "5d", "N/D", None),
     ],
     "porte": ["01", "03", "05", "05", None],

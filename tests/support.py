@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from garimpo import Scoring, schemas
 from garimpo.operators.extract import extract_sector
 from garimpo.operators.leads import build_leads
+from garimpo.queries.definitions import definition_sql, with_shared_tables
 from garimpo.sources.formats import small_table
 
 SCORING = Scoring(date(2026, 3, 1))
@@ -78,6 +79,18 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """Run DuckDB SQL, which may use the common tables of the definitions, on a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_shared_tables(statement)).fetchall()
+
+
+def defined_rows(data_dir: str, query: str) -> list[tuple]:
+    """What a query must return according to its SQL definition."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(definition_sql(query)).fetchall()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
