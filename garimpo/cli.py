@@ -50,7 +50,7 @@ def _emit(result: DataFrame, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run the monthly update: extract, qualify, deliver and publish."""
-    refresh(_landed(spark, options), options.workspace, _scoring(spark, options), _sector(options))
+    refresh(_landed(spark, options), options.workspace, _scoring(spark, options), _sector(options), options.schema)
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
@@ -70,7 +70,7 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Replace the catalog tables and saved queries."""
-    publish_workspace(spark, options.workspace)
+    publish_workspace(spark, options.workspace, options.schema)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -91,7 +91,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run read-only SQL over the tables leads and partners, and the saved queries."""
     attach_workspace(spark, options.workspace)
-    _emit(run_read_only(spark, options.statement, **dict(options.parameter)), options)
+    _emit(run_read_only(spark, options.statement, dict(options.parameter)), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -122,6 +122,10 @@ def _add_delivery_options(command: ArgumentParser) -> None:
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
 
 
+def _add_catalog_options(command: ArgumentParser) -> None:
+    command.add_argument("--schema", help="catalog schema to publish into; by default the current one")
+
+
 def _add_export_options(command: ArgumentParser) -> None:
     command.add_argument("--view", choices=VIEWS, default="base")
     command.add_argument("--layout", choices=LAYOUTS, default="table")
@@ -147,11 +151,11 @@ def _add_result_options(command: ArgumentParser) -> None:
 
 
 _COMMANDS = {
-    "refresh": (_refresh, [_add_workspace_option, _add_extraction_options, _add_scoring_options]),
+    "refresh": (_refresh, [_add_workspace_option, _add_extraction_options, _add_scoring_options, _add_catalog_options]),
     "extract": (_extract, [_add_workspace_option, _add_extraction_options]),
     "qualify": (_qualify, [_add_workspace_option, _add_scoring_options]),
     "deliver": (_deliver, [_add_workspace_option, _add_delivery_options]),
-    "publish": (_publish, [_add_workspace_option]),
+    "publish": (_publish, [_add_workspace_option, _add_catalog_options]),
     "export": (_export, [_add_workspace_option, _add_export_options]),
     "sql": (_sql, [_add_workspace_option, _add_sql_options, _add_result_options]),
     "query": (_query, [_add_query_options, _add_result_options]),

@@ -26,11 +26,16 @@ def _neighbours_through_main_partners(mains: DataFrame) -> DataFrame:
 
 
 def _neighbours_through_minor_partners(shared: DataFrame, mains: DataFrame) -> DataFrame:
-    """One row per company for each neighbour that shares none of its main partners."""
-    stakes = skew_join(shared, mains, "cnpj_basico")
-    minor = stakes.where(~F.array_contains("main", F.col("partner")))
-    others = stakes.select("partner", F.col("cnpj_basico").alias("other"), F.col("main").alias("other_main"))
-    pairs = skew_join(minor, others, "partner").where(~F.arrays_overlap("main", "other_main"))
+    """One row per company for each neighbour that shares none of its main partners.
+
+    Lists of main partners are compared before companies are, so any number of sisters that are already
+    counted costs a single comparison.
+    """
+    stakes = skew_join(shared, mains, "cnpj_basico").select("partner", "cnpj_basico", "main")
+    minor, others = stakes.where("NOT array_contains(main, partner)"), stakes.toDF("partner", "other", "other_main")
+    lists = skew_join(minor.drop("cnpj_basico").distinct(), others.drop("other").distinct(), "partner")
+    uncounted = lists.where("NOT arrays_overlap(main, other_main)")
+    pairs = skew_join(skew_join(uncounted, minor, ["partner", "main"]), others, ["partner", "other_main"])
     distinct_pairs = pairs.select(F.sort_array(F.array("cnpj_basico", "other")).alias("pair")).distinct()
     return distinct_pairs.select(F.explode("pair").alias("cnpj_basico"), F.lit(1).alias("neighbours"))
 

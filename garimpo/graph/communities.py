@@ -47,6 +47,15 @@ def _propagate_labels(stakes: DataFrame, max_iterations: int) -> DataFrame:
     return labelled
 
 
+def _split(members: DataFrame, partners: DataFrame, max_iterations: int) -> DataFrame:
+    """The members' communities of two or more companies, as ``part_root`` and ``part_size``."""
+    people = with_person_ids(skew_join(partners.where(by_id().isNotNull()), members, "cnpj_basico"))
+    person_in_group = F.concat("person_id", "group_root")
+    stakes = materialize(shared_stakes(stakes_of(people, identity=person_in_group)))
+    within_labels = _propagate_labels(stakes, max_iterations).withColumn("partner", F.struct("partner", "label"))
+    return find_groups(within_labels).toDF("cnpj_basico", "part_root", "part_size")
+
+
 def find_communities(
     companies: DataFrame,
     partners: DataFrame,
@@ -60,13 +69,9 @@ def find_communities(
     """
     groups = materialize(find_groups(stakes_of(partners, companies)))
     is_oversized = F.col("group_size") > largest_customer
-    people = with_person_ids(skew_join(partners.where(by_id().isNotNull()), groups.where(is_oversized), "cnpj_basico"))
-    stakes = materialize(shared_stakes(stakes_of(people, identity=F.concat("person_id", "group_root"))))
+    parts = _split(groups.where(is_oversized), partners, max_iterations)
 
-    internal = _propagate_labels(stakes, max_iterations).select("cnpj_basico", F.struct("partner", "label").alias("partner"))
-    parts = find_groups(internal).toDF("cnpj_basico", "part_root", "part_size")
     root = F.when(is_oversized, F.coalesce("part_root", "cnpj_basico")).otherwise(F.col("group_root"))
     size = F.when(is_oversized, F.coalesce("part_size", F.lit(1))).otherwise(F.col("group_size"))
-    return groups.join(parts, "cnpj_basico", "left").select(
-        *groups.columns, root.alias("community_root"), size.alias("community_size")
-    )
+    communities = groups.join(parts, "cnpj_basico", "left")
+    return communities.select(*groups.columns, root.alias("community_root"), size.alias("community_size"))

@@ -15,13 +15,14 @@ from garimpo.plans.scratch import materialize, materialize_counting
 
 TASK_STAKES = 500_000
 
+_FEWEST_BUCKETS = 32
 _LEADER = "leader_cnpj_basico"
 _RESULT = f"cnpj_basico string, {_LEADER} string, hops long"
 
 
-def _finish_in_tasks(stakes: DataFrame, tasks: int) -> DataFrame:
+def _finish_in_tasks(stakes: DataFrame, buckets: int) -> DataFrame:
     """Complete the search of many small groups, a bucket of them at a time."""
-    bucketed = stakes.withColumn("bucket", F.pmod(F.xxhash64(_LEADER), F.lit(tasks)))
+    bucketed = stakes.withColumn("bucket", F.pmod(F.xxhash64(_LEADER), F.lit(buckets)))
     return bucketed.groupBy("bucket").applyInArrow(finish_search, _RESULT)
 
 
@@ -30,7 +31,8 @@ def _advance(stakes: DataFrame) -> DataFrame:
     opened = stakes.where("reached").select("partner").distinct()
     waiting = stakes.where("NOT reached").drop("reached")
     reached = skew_join(waiting, opened, "partner", "left_semi").select("cnpj_basico").distinct()
-    return skew_join(waiting, reached.withColumn("reached", F.lit(True)), "cnpj_basico", "left").fillna(False, "reached")
+    marked = skew_join(waiting, reached.withColumn("reached", F.lit(True)), "cnpj_basico", "left")
+    return marked.fillna(False, "reached")
 
 
 def hops_from_leaders(stakes: DataFrame, companies: DataFrame, task_stakes: int = TASK_STAKES) -> DataFrame:
@@ -49,9 +51,10 @@ def hops_from_leaders(stakes: DataFrame, companies: DataFrame, task_stakes: int
     results = []
     for distance in count():
         remaining, stake_count = materialize_counting(remaining)
-        large, large_count = materialize_counting(remaining.groupBy(_LEADER).count().where(F.col("count") > task_stakes))
-        tasks = max(1, math.ceil(4 * stake_count / task_stakes))
-        finished = _finish_in_tasks(skew_join(remaining, large, _LEADER, "left_anti"), tasks)
+        sizes = remaining.groupBy(_LEADER).count()
+        large, large_count = materialize_counting(sizes.where(F.col("count") > task_stakes))
+        buckets = max(_FEWEST_BUCKETS, math.ceil(stake_count / task_stakes))
+        finished = _finish_in_tasks(skew_join(remaining, large, _LEADER, "left_anti"), buckets)
         results.append(finished.withColumn("hops", F.col("hops") + distance))
         if large_count == 0:
             return reduce(DataFrame.unionByName, results)

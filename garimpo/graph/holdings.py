@@ -24,23 +24,35 @@ def direct_owners(raw_partners: DataFrame) -> DataFrame:
     return skew_join(owners, owned, "owner_root", "left").fillna(True, "is_top").select(*_PAIR, "is_top")
 
 
+def _first_steps(owners: DataFrame, companies: DataFrame) -> DataFrame:
+    """The direct owners of the given companies (``wanted``) and of every company that owns another."""
+    wanted = companies.select("cnpj_basico", F.lit(True).alias("wanted"))
+    passed_through = owners.select("owner_root", F.lit(False))
+    starts = wanted.union(passed_through).groupBy("cnpj_basico").agg(F.bool_or("wanted").alias("wanted"))
+    return skew_join(owners, starts, "cnpj_basico").withColumn("depth", F.lit(1).cast("long"))
+
+
 def trace_holdings(raw_partners: DataFrame, companies: DataFrame) -> DataFrame:
     """Every direct and indirect owner of the given companies, with the fewest steps to it, ``depth``.
 
-    Each iteration extends only the pairs that the one before found, and drops those already known.
-    So cycles end by themselves and no depth limit is needed.
+    Once all shortest chains of up to n steps are known, appending them to those of exactly n steps gives all of
+    up to 2n, so even a very deep chain takes few iterations. Known pairs are dropped, which ends cycles.
     """
-    owners = materialize(direct_owners(raw_partners))
-    steps_up = owners.withColumnRenamed("cnpj_basico", "via")
-    found = skew_join(owners, companies.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
-    levels = []
-    for depth in count(1):
-        level = found.select(*_PAIR, F.lit(depth).cast("long").alias("depth"), "is_top")
-        level, observed = materialize_observing(level, open_ends=F.count_if(~F.col("is_top")))
+    found, levels = _first_steps(materialize(direct_owners(raw_partners)), companies), []
+    for doublings in count():
+        span = 2**doublings
+        is_open = (F.col("depth") == span) & ~F.col("is_top")
+        level, observed = materialize_observing(found, open_chains=F.count_if(is_open & F.col("wanted")))
         levels.append(level)
         known = reduce(DataFrame.unionByName, levels)
-        if observed["open_ends"] == 0:
-            return known
-        frontier = level.where("NOT is_top").select("cnpj_basico", F.col("owner_root").alias("via"))
-        extended = skew_join(frontier, steps_up, "via").where("cnpj_basico != owner_root")
-        found = extended.select(*_PAIR, "is_top").distinct().join(known, _PAIR, "left_anti")
+        if observed["open_chains"] == 0:
+            return known.where("wanted").select(*_PAIR, "depth", "is_top")
+
+        open_chains = level.where(is_open).select("cnpj_basico", "wanted", F.col("owner_root").alias("via"))
+        found = (
+            skew_join(open_chains, known.drop("wanted").withColumnRenamed("cnpj_basico", "via"), "via")
+            .where("cnpj_basico != owner_root")
+            .groupBy(*_PAIR, "is_top", "wanted")
+            .agg((span + F.min("depth")).alias("depth"))
+            .join(known, _PAIR, "left_anti")
+        )

@@ -30,74 +30,85 @@ def _key(*parts: Column) -> Column:
 
 
 def _with_evidence(partners: DataFrame) -> DataFrame:
-    """Add ``_company`` (a corporate partner's root), ``_mask`` (an id that is no filler) and ``_name`` (normalised)."""
+    """Add what each row says about its partner; any of it may be null.
+
+    ``_company`` is a corporate partner's root, ``_mask`` an id that is no filler, ``_name`` the name without
+    case, accents, punctuation and particles, and ``_spelling`` the last two together.
+    """
     partner_id = F.col("cpf_cnpj_socio")
     is_informative = is_usable_partner_id(partner_id) & ~partner_id.rlike(_ONE_REPEATED_DIGIT_AT_MOST)
     words = F.filter(plain_words(F.col("nome_socio")), lambda word: ~word.isin(*NAME_PARTICLES))
-    return partners.withColumns(
-        {
-            "_company": corporate_partner_root(),
-            "_mask": F.when(is_informative, partner_id),
-            "_name": F.nullif(F.array_join(words, " "), F.lit("")),
-        }
-    )
+    evidence = {
+        "_company": corporate_partner_root(),
+        "_mask": F.when(is_informative, partner_id),
+        "_name": F.nullif(F.array_join("_words", " "), F.lit("")),
+    }
+    described = partners.withColumn("_words", words).withColumns(evidence).drop("_words")
+    return materialize(described).withColumn("_spelling", _key(F.col("_mask"), F.col("_name")))
 
 
-def _spelling() -> Column:
-    return _key(F.col("_mask"), F.col("_name"))
+def _name_forms(words: Column) -> Column:
+    """A name and, from three words up, its shortenings: first and last word, all but the last, all but the first.
 
+    Sharing a form covers a dropped or abbreviated middle name, a married name and a typo in one word.
+    """
+    shorter = F.size(words) - 1
+    shortenings = [F.array(words[0], words[shorter]), F.slice(words, 1, shorter), F.slice(words, 2, shorter)]
+    return F.when(F.size(words) >= 3, F.array_distinct(F.array(words, *shortenings))).otherwise(F.array(words))
 
-def _preferred_spellings(evidence: DataFrame) -> DataFrame:
-    """Map each ``_spelling`` that has variants under its id to the first of them, ``_preferred``.
 
-    Names of three or more words are variants if they agree in their first and last word, in all but the last,
-    or in all but the first. That covers a dropped or abbreviated middle name, a married name and one typo.
-    """
-    spellings = evidence.where("_company IS NULL").select("_mask", "_name").dropna().distinct()
+def _preferred_spellings(evidence: DataFrame) -> DataFrame:
+    """Map each ``_spelling`` that has variants under its id to the first of them, ``_preferred``."""
+    spellings = evidence.where("_company IS NULL").select("_spelling", "_mask", "_name").dropna().distinct()
     contested = spellings.groupBy("_mask").count().where(F.col("count").between(2, CROWDED_ID_NAMES))
-    words = F.split("_name", " ")
-    shortened = (F.array(words[0], F.element_at(words, -1)), *(F.slice(words, start, F.size(words) - 1) for start in (1, 2)))
-    forms = F.when(F.size(words) >= 3, F.array_distinct(F.array(words, *shortened))).otherwise(F.array(words))
-    links = skew_join(spellings, contested, "_mask", "left_semi").withColumn("form", F.explode(forms))
-    variants = linked_sets(
-        links.select(_spelling().alias("_spelling"), _key(F.col("_mask"), F.array_join("form", " ")).alias("link")),
-        "_spelling",
-        "link",
+    forms = (
+        skew_join(spellings, contested, "_mask", "left_semi")
+        .withColumn("words", F.explode(_name_forms(F.split("_name", " "))))
+        .select("_spelling", _key(F.col("_mask"), F.array_join("words", " ")).alias("form"))
     )
+    variants = linked_sets(forms, "_spelling", "form")
     preferred = variants.groupBy("component").agg(F.min("_spelling").alias("_preferred"))
     return materialize(variants.join(preferred, "component").drop("component"))
 
 
-def with_person_ids(partners: DataFrame) -> DataFrame:
-    """Add an opaque ``person_id`` to every partner row, and the ``match_basis`` it rests on.
+def _clues() -> list[Column]:
+    """The two partial descriptions of a person: name with age class, and id with age class."""
+    age = or_empty("faixa_etaria")
+    return [_key(F.lit("name"), F.col("_name"), age), _key(F.lit("id"), F.col("_mask"), age)]
 
-    * ``company_id``: a corporate partner, known by its root whatever its name or branch.
-    * ``id_and_name``: the same masked id and the same name, give or take spelling.
-    * ``name_and_age``, ``id_and_age``: the id or the name is missing, and no two known people fit the rest.
-    * ``unresolved``: too little to go on; such a row matches nothing outside its own company.
-    """
-    evidence = materialize(_with_evidence(partners))
-    spelled = skew_join(evidence.withColumn("_spelling", _spelling()), _preferred_spellings(evidence), "_spelling", "left")
-    rows = spelled.withColumn("_known", F.coalesce("_company", "_preferred", "_spelling"))
 
-    age = or_empty("faixa_etaria")
-    clues = [_key(F.lit("name"), F.col("_name"), age), _key(F.lit("id"), F.col("_mask"), age)]
+def _match_by_clues(doubtful: DataFrame, known: DataFrame) -> DataFrame:
+    """Give a ``_person`` and a ``match_basis`` to rows that lack an id or a name."""
     suspects = (
-        rows.where("_known IS NOT NULL")
-        .select("_known", F.explode(F.array_compact(F.array(*clues))).alias("_clue"))
+        known.select("_person", F.explode(F.array(*_clues())).alias("_clue"))
         .groupBy("_clue")
-        .agg(F.min("_known").alias("_suspect"), (F.min("_known") != F.max("_known")).alias("_ambiguous"))
+        .agg(F.min("_person").alias("_suspect"), (F.min("_person") != F.max("_person")).alias("_ambiguous"))
     )
-    doubtful = rows.where("_known IS NULL").withColumn("_clue", F.coalesce(*clues))
-    is_settled = F.isnotnull("_clue") & ~F.col("_ambiguous").eqNullSafe(True)
+    matched = skew_join(doubtful.withColumn("_clue", F.coalesce(*_clues())), suspects, "_clue", "left")
+
+    is_unresolved = F.isnull("_clue") | F.col("_ambiguous")
     on_its_own = F.to_json(F.struct("cnpj_basico", "cpf_cnpj_socio", "_name", "faixa_etaria"))
-    weak_basis = F.when(~is_settled, "unresolved").when(F.isnull("_name"), "id_and_age").otherwise("name_and_age")
-    strong_basis = F.when(F.isnull("_company"), "id_and_name").otherwise("company_id")
+    person = F.when(is_unresolved, on_its_own).otherwise(F.coalesce("_suspect", "_clue"))
+    basis = F.when(is_unresolved, "unresolved").when(F.isnull("_name"), "id_and_age").otherwise("name_and_age")
+    return matched.withColumns({"_person": person, "match_basis": basis})
 
-    def labelled(part: DataFrame, person: Column, basis: Column) -> DataFrame:
-        return part.select(*partners.columns, F.sha1(person).alias("person_id"), basis.alias("match_basis"))
 
-    weak_person = F.when(is_settled, F.coalesce("_suspect", "_clue")).otherwise(on_its_own)
-    return labelled(rows.where("_known IS NOT NULL"), F.col("_known"), strong_basis).unionByName(
-        labelled(skew_join(doubtful, suspects, "_clue", "left"), weak_person, weak_basis)
+def with_person_ids(partners: DataFrame) -> DataFrame:
+    """Add an opaque ``person_id`` to every partner row, and the ``match_basis`` it rests on.
+
+    * ``company_id``: a corporate partner, known by its root whatever its name or branch.
+    * ``id_and_name``: the same masked id and the same name, give or take spelling.
+    * ``name_and_age``, ``id_and_age``: the id or the name is missing, and no two known people fit the rest.
+    * ``unresolved``: too little to go on; such a row matches nothing outside its own company.
+    """
+    evidence = _with_evidence(partners)
+    rows = skew_join(evidence, _preferred_spellings(evidence), "_spelling", "left").withColumns(
+        {
+            "_person": F.coalesce("_company", "_preferred", "_spelling"),
+            "match_basis": F.when(F.isnull("_company"), "id_and_name").otherwise("company_id"),
+        }
     )
+    is_known = F.isnotnull("_company") | F.isnotnull("_spelling")
+    known = rows.where(is_known)
+    resolved = known.unionByName(_match_by_clues(evidence.where(~is_known), known), allowMissingColumns=True)
+    return resolved.select(*partners.columns, F.sha1("_person").alias("person_id"), "match_basis")

@@ -27,8 +27,8 @@ def _numbered_nodes(stakes: DataFrame) -> DataFrame:
 def _arcs(stakes: DataFrame, nodes: DataFrame, shard_edges: int) -> DataFrame:
     """Both directions of every stake. The arcs leaving a hub are salted into shards of about ``shard_edges``."""
     for kind, name in (("company", "cnpj_basico"), ("partner", "partner")):
-        of_kind = nodes.where(F.col("node_kind") == kind)
-        stakes = skew_join(stakes, of_kind.select("node_id", F.struct("node", "degree")).toDF(name, f"{kind}_end"), name)
+        ends = nodes.where(F.col("node_kind") == kind).select("node_id", F.struct("node", "degree"))
+        stakes = skew_join(stakes, ends.toDF(name, f"{kind}_end"), name)
 
     def arc(source: Column, target: Column) -> Column:
         shard = F.pmod(F.xxhash64(target["node"]), F.ceil(source["degree"] / shard_edges))
@@ -59,7 +59,8 @@ def influence(stakes: DataFrame, iterations: int = ITERATIONS, shard_edges: int
 
     values = nodes.select("node", "degree", F.lit(1.0).alias("influence"))
     for iteration in range(1, iterations + 1):
-        values = arcs.join(values.select(*outgoing), ["source", "shard"]).groupBy("node", "degree").agg(received)
+        shares = values.select(*outgoing)
+        values = arcs.join(shares, ["source", "shard"]).groupBy("node", "degree").agg(received)
         if iteration % _ITERATIONS_PER_TABLE == 0:
             values = materialize(values)
     return nodes.join(values.drop("degree"), "node").drop("node")

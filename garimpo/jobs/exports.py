@@ -17,8 +17,8 @@ from garimpo.operators.reports import headline_figures
 from garimpo.operators.search import search_leads
 from garimpo.operators.segments import BASE, Segment, total_order
 from garimpo.plans.concurrency import concurrently
-from garimpo.plans.ordering import Numbered, ascending, numbered, sorted_by
-from garimpo.plans.scratch import materialize, materialize_observing
+from garimpo.plans.ordering import Numbered, ascending, numbered, sorted_by, sorted_evenly
+from garimpo.plans.scratch import materialize
 from garimpo.sources.formats import write_csv, write_lines
 
 logger = logging.getLogger(__name__)
@@ -97,16 +97,17 @@ def export_view(
     order = total_order(view.order, [*columns, "telefone"])
     hits = search_leads(leads, name_term, id_term) if name_term or id_term else leads
     members = contacts.with_cleaned_phone(view.members(hits, [*columns, "ddd1"]))
-    members, view_figures = materialize_observing(members, **headline_figures())
-    logger.info("View %s has %s", view.name, view_figures)
 
-    taken = members if limit is None else sorted_by(members, order).limit(limit)
-    rows, row_count = contacts.one_per_phone(taken, order) if one_per_phone else numbered(taken, order)
-    if layout == "table":
-        export = _write(Numbered(rows.select("position", *columns), row_count), write_csv, f"{folder}/{view.name}", "csv")
-    else:
-        export = LIST_LAYOUTS[layout](rows, folder, view)
-    return replace(export, view_figures=view_figures)
+    def write() -> Export:
+        taken = materialize(members if limit is None else sorted_by(members, order).limit(limit))
+        rows, row_count = contacts.one_per_phone(taken, order) if one_per_phone else numbered(taken, order)
+        if layout in LIST_LAYOUTS:
+            return LIST_LAYOUTS[layout](rows, folder, view)
+        return _write(Numbered(rows.select("position", *columns), row_count), write_csv, f"{folder}/{view.name}", "csv")
+
+    export, figures = concurrently(leads.sparkSession, [write, members.agg(*headline_figures()).first])
+    logger.info("Before limit and deduplication, view %s had %s", view.name, figures)
+    return replace(export, view_figures=figures.asDict())
 
 
 def export_selections(leads: DataFrame, selections: DataFrame, folder: str, view: Segment = BASE) -> DataFrame:
@@ -116,8 +117,9 @@ def export_selections(leads: DataFrame, selections: DataFrame, folder: str, view
     file system. ``selection_sizes.csv`` gives each selection's row count.
     """
     rows = materialize(selected_leads(leads, view, selections))
-    sizes = rows.groupBy("selection_id").agg(F.count("*").alias("row_count"))
-    by_selection = sorted_by(rows, ascending("selection_id") + view.order)
+    even_unmatched = rows.unionByName(selections.select("selection_id"), allowMissingColumns=True)
+    sizes = even_unmatched.groupBy("selection_id").agg(F.count("cnpj").alias("row_count"))
+    by_selection = sorted_evenly(rows, ascending("selection_id") + view.order)
     concurrently(
         leads.sparkSession,
         [

@@ -10,7 +10,7 @@ from garimpo.jobs.delivery import deliver_segments
 from garimpo.jobs.extraction import ExtractionReport, extract_snapshot
 from garimpo.jobs.layout import Workspace
 from garimpo.jobs.qualification import QualificationReport, qualify_extract, stored_leads
-from garimpo.jobs.serving import DEFAULT_TABLE_NAMES, TableNames, publish_workspace
+from garimpo.jobs.serving import publish_workspace
 from garimpo.plans.concurrency import concurrently
 
 
@@ -25,12 +25,13 @@ def refresh(
     workspace: Workspace,
     scoring: Scoring,
     sector: Sector = DEVELOPERS,
-    tables: TableNames = DEFAULT_TABLE_NAMES,
+    schema: str | None = None,
 ) -> RefreshReport:
     """Extract, qualify and publish the latest month, replacing the previous month's outputs.
 
     Nothing is replaced unless the month's archives are complete and readable. After a stop, run it again:
-    loaded archives are skipped, and every later step overwrites its own output.
+    loaded archives are skipped, and every later step overwrites its own output. The served tables go into the
+    catalog ``schema``, by default the session's current one.
     """
     spark = landed.sparkSession
     extraction = extract_snapshot(landed, workspace, sector)
@@ -39,7 +40,7 @@ def refresh(
         spark,
         [
             partial(deliver_segments, stored_leads(spark, workspace), workspace.delivery),
-            partial(publish_workspace, spark, workspace, tables),
+            partial(publish_workspace, spark, workspace, schema),
         ],
     )
     return RefreshReport(extraction, qualification)

@@ -1,8 +1,7 @@
 """The catalog tables and saved queries through which analysts reach the leads with SQL."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -20,16 +19,11 @@ from garimpo.sources import files
 
 logger = logging.getLogger(__name__)
 
+TABLES = ("leads", "partners")
 
-@dataclass(frozen=True)
-class TableNames:
-    """Catalog names of the served tables. They may be qualified with a schema."""
 
-    leads: str = "leads"
-    partners: str = "partners"
-
-
-DEFAULT_TABLE_NAMES = TableNames()
+def _qualified(name: str, schema: str | None) -> str:
+    return name if schema is None else f"{schema}.{name}"
 
 
 def _replace_table(rows: DataFrame, name: str, path: str, sort_by: Sequence[str], folders: Sequence[str] = ()) -> None:
@@ -42,69 +36,77 @@ def _replace_table(rows: DataFrame, name: str, path: str, sort_by: Sequence[str]
     rows.sparkSession.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", args={"name": name})
 
 
-def _register_saved_queries(spark: SparkSession, tables: TableNames, temporary: bool = False) -> None:
+def _register_saved_queries(spark: SparkSession, schema: str | None = None, temporary: bool = False) -> None:
     """Register each saved query as a view, or as a table function if it has parameters."""
     create = "CREATE OR REPLACE TEMPORARY" if temporary else "CREATE OR REPLACE"
     for name, query in SAVED_QUERIES.items():
-        body = query.sql.format(leads=tables.leads, partners=tables.partners)
+        body = query.sql.format(**{table: _qualified(table, schema) for table in TABLES})
+        if not query.parameters:
+            spark.sql(f"{create} VIEW {_qualified(name, schema)} AS {body}")
+            continue
         for parameter in query.parameters:
             body = body.replace(f":{parameter}", f"{name}.{parameter}")
         signature = ", ".join(f"{parameter} STRING" for parameter in query.parameters)
-        header = f"FUNCTION {name}({signature}) RETURNS TABLE RETURN" if signature else f"VIEW {name} AS"
-        spark.sql(f"{create} {header} {body}")
+        spark.sql(f"{create} FUNCTION {_qualified(name, schema)}({signature}) RETURNS TABLE RETURN {body}")
 
 
 def _as_served(leads: DataFrame) -> DataFrame:
     return leads.withColumn("data_inicio_atividade", F.col("data_inicio_atividade").cast("string"))
 
 
-def publish_tables(leads: DataFrame, partners: DataFrame, folder: str, tables: TableNames = DEFAULT_TABLE_NAMES) -> None:
-    """Replace the two served tables, refresh their statistics and register the saved queries.
+def publish_tables(leads: DataFrame, partners: DataFrame, folder: str, schema: str | None = None) -> None:
+    """Replace the tables ``leads`` and ``partners``, refresh their statistics and register the saved queries.
 
     Leads are laid out for lookups by state and company, and partners by company. The start date is served
-    as ISO text.
+    as ISO text. Everything goes into the named catalog schema, by default the session's current one.
     """
     spark = leads.sparkSession
     folder = files.qualified(spark, folder)
-    served = _as_served(leads)
-    concurrently(
-        spark,
-        [
-            partial(_replace_table, served, tables.leads, f"{folder}/leads", ["cnpj_basico", "cnpj"], ["uf"]),
-            partial(_replace_table, partners, tables.partners, f"{folder}/partners", ["cnpj_basico"]),
-        ],
-    )
-    _register_saved_queries(spark, tables)
-    logger.info("Published %s and the saved queries %s", tables, ", ".join(SAVED_QUERIES))
-
-
-def publish_workspace(spark: SparkSession, workspace: Workspace, tables: TableNames = DEFAULT_TABLE_NAMES) -> None:
+    if schema is not None:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}", folder=folder)
+
+    def replace(table: str, rows: DataFrame, sort_by: Sequence[str], folders: Sequence[str] = ()) -> None:
+        _replace_table(rows, _qualified(table, schema), f"{folder}/{table}", sort_by, folders)
+
+    replace_leads = partial(replace, "leads", _as_served(leads), ["cnpj_basico", "cnpj"], folders=["uf"])
+    concurrently(spark, [replace_leads, partial(replace, "partners", partners, ["cnpj_basico"])])
+    _register_saved_queries(spark, schema)
+    logger.info("Published %s", ", ".join(_qualified(name, schema) for name in [*TABLES, *SAVED_QUERIES]))
+
+
+def publish_workspace(spark: SparkSession, workspace: Workspace, schema: str | None = None) -> None:
     """``publish_tables`` for a workspace's stored leads and partners.
 
     Raises:
         MissingInput: If there are no stored leads.
     """
-    publish_tables(stored_leads(spark, workspace), stored_partners(spark, workspace), workspace.serving, tables)
+    publish_tables(stored_leads(spark, workspace), stored_partners(spark, workspace), workspace.serving, schema)
 
 
 def attach_workspace(spark: SparkSession, workspace: Workspace) -> None:
     """Offer the same tables and saved queries in this session only, for use without a lasting catalog."""
-    tables = DEFAULT_TABLE_NAMES
-    _as_served(stored_leads(spark, workspace)).createOrReplaceTempView(tables.leads)
-    stored_partners(spark, workspace).createOrReplaceTempView(tables.partners)
-    _register_saved_queries(spark, tables, temporary=True)
+    _as_served(stored_leads(spark, workspace)).createOrReplaceTempView("leads")
+    stored_partners(spark, workspace).createOrReplaceTempView("partners")
+    _register_saved_queries(spark, temporary=True)
 
 
-def run_read_only(spark: SparkSession, statement: str, **parameters: Any) -> DataFrame:
+def run_read_only(
+    spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None, schema: str | None = None
+) -> DataFrame:
     """Run an analyst's query, binding each ``:name`` in it to a parameter.
 
+    With a ``schema``, the names ``leads`` and ``partners`` mean the tables published there.
+
     The text is run as a subquery, where Spark's grammar admits nothing that writes or changes the catalog.
-    That guards against mistakes; what an analyst may read is still up to the catalog's access control.
+    That guards against mistakes; what an analyst may read or call is still up to the cluster's access control.
 
     Raises:
         NotReadOnly: If the text is not a single query.
     """
+    query = f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)"
+    if schema is not None:
+        query = "WITH " + ", ".join(f"{table} AS (TABLE {schema}.{table})" for table in TABLES) + f" {query}"
     try:
-        return spark.sql(f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)", args=parameters)
+        return spark.sql(query, args=dict(parameters or {}))
     except ParseException as error:
         raise NotReadOnly(f"Only a single, well-formed query can be run here: {error}") from error

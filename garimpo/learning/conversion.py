@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 FOLDS = 5
 
+_PROPENSITY_MODEL = "propensity"
 _PROPENSITY_PENALTY = 5.0
 _FITTED_WEIGHTS = schema_of("term coefficient examples", coefficient=DOUBLE, examples=LONG)
 
@@ -31,13 +32,13 @@ def decided_outcomes(outcomes: DataFrame) -> DataFrame:
     return contacts.select("cnpj", F.col("converted").cast("double").alias("label"))
 
 
-def fit_score_weights(leads: DataFrame, outcomes: DataFrame, path: str) -> DataFrame:
-    """Regress conversion on the eight score terms; store and return the intercept and each term's coefficient.
+def fit_score_weights(leads: DataFrame, outcomes: DataFrame, folder: str) -> DataFrame:
+    """Regress conversion on the eight score terms, and return the coefficients as stored in ``score_weights``.
 
-    Every pair of a decided contact and a lead with its id is an example. Identical examples are folded into
+    Every pair of a decided contact and a lead with its id is an example. An id's equal results are folded into
     one weighted row before the join. Unless both results occur, there is nothing to fit and there are no rows.
     """
-    spark = leads.sparkSession
+    spark, path = leads.sparkSession, f"{folder}/score_weights"
     contacts = decided_outcomes(outcomes).groupBy("cnpj", "label").agg(F.count("*").alias("weight"))
     examples, totals = materialize_observing(
         skew_join(leads, contacts, "cnpj").select(array_to_vector(term_array()).alias("features"), "label", "weight"),
@@ -73,17 +74,18 @@ class Propensity:
 def _establishments(scored_leads: DataFrame) -> DataFrame:
     """One row per ``cnpj``, described by its best-scored lead."""
     best = F.max(F.struct("lead_score", lead_attributes().alias("attributes"))).alias("best")
-    return with_feature_vector(scored_leads.where("cnpj IS NOT NULL").groupBy("cnpj").agg(best).select("cnpj", "best.*"))
+    described = scored_leads.where("cnpj IS NOT NULL").groupBy("cnpj").agg(best)
+    return with_feature_vector(described.select("cnpj", "best.*"))
 
 
 def _as_predictions(scored: DataFrame) -> DataFrame:
     return scored.select("cnpj", "lead_score", F.col("chance").alias("probability"))
 
 
-def learn_propensity(scored_leads: DataFrame, outcomes: DataFrame, model_path: str, seed: int = 0) -> Propensity:
+def learn_propensity(scored_leads: DataFrame, outcomes: DataFrame, folder: str, seed: int = 0) -> Propensity:
     """Estimate for each establishment the chance that a contact converts, without using its own outcomes.
 
-    A model fitted to all outcomes, if there are any, is stored for ``predict_propensity``.
+    A model fitted to all outcomes, if there are any, is stored in the folder for ``predict_propensity``.
     """
     establishments = materialize(_establishments(scored_leads))
     examples = skew_join(decided_outcomes(outcomes), establishments, "cnpj")
@@ -91,7 +93,7 @@ def learn_propensity(scored_leads: DataFrame, outcomes: DataFrame, model_path: s
 
     def store_final_model() -> None:
         if model := training.fit():
-            model.write().overwrite().save(model_path)
+            model.write().overwrite().save(f"{folder}/{_PROPENSITY_MODEL}")
 
     def predict_held_out() -> Propensity:
         predictions = materialize(_as_predictions(training.with_held_out_chance(establishments)))
@@ -103,6 +105,7 @@ def learn_propensity(scored_leads: DataFrame, outcomes: DataFrame, model_path: s
     return propensity
 
 
-def predict_propensity(scored_leads: DataFrame, model_path: str) -> DataFrame:
-    """Apply a stored model to another month's leads."""
-    return _as_predictions(with_chance(_establishments(scored_leads), LogisticRegressionModel.load(model_path)))
+def predict_propensity(scored_leads: DataFrame, folder: str) -> DataFrame:
+    """Apply the model stored in a folder to another month's leads."""
+    model = LogisticRegressionModel.load(f"{folder}/{_PROPENSITY_MODEL}")
+    return _as_predictions(with_chance(_establishments(scored_leads), model))

@@ -22,7 +22,7 @@ _STABLE_DECIMALS = 6
 
 
 def fit_logistic(examples: DataFrame, example_count: int, penalty: float, **settings: Any) -> LogisticRegressionModel:
-    """Minimise the summed log loss of ``label`` plus ``penalty`` times half the squared coefficients of ``features``."""
+    """Fit ``label`` to ``features``: least summed log loss plus ``penalty`` times half the squared coefficients."""
     return LogisticRegression(regParam=penalty / example_count, standardization=False, **settings).fit(examples)
 
 

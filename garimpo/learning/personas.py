@@ -17,8 +17,8 @@ PERSONAS = 8
 _LEADS_PER_TASK = 250_000
 
 
-def find_personas(leads: DataFrame, centres_path: str, personas: int = PERSONAS, seed: int = 0) -> DataFrame:
-    """Each lead's ``terms`` and its k-means ``persona``. Each persona's size and centre are stored.
+def find_personas(leads: DataFrame, folder: str, personas: int = PERSONAS, seed: int = 0) -> DataFrame:
+    """Each lead's ``terms`` and its k-means ``persona``. Each persona's size and centre go to ``personas``.
 
     Leads with equal terms are clustered as one weighted point. The points are laid out by their content,
     so the seeded start does not depend on how the input was ordered or partitioned.
@@ -35,5 +35,5 @@ def find_personas(leads: DataFrame, centres_path: str, personas: int = PERSONAS,
 
     assigned = described.select("cnpj", "terms", F.col("prediction").cast("long").alias("persona"))
     centre = (F.avg(F.col("terms")[index]).alias(term) for index, term in enumerate(ScoreWeights._fields))
-    write_parquet(assigned.groupBy("persona").agg(F.count("*").alias("leads"), *centre), centres_path)
+    write_parquet(assigned.groupBy("persona").agg(F.count("*").alias("leads"), *centre), f"{folder}/personas")
     return assigned

@@ -1,4 +1,4 @@
-"""Models whose labels come from the registry: which establishments look closed, and which companies look like the sector."""
+"""Models labelled by the registry itself: what looks closed, and what looks like the sector."""
 
 import logging
 from dataclasses import dataclass, replace
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from garimpo.config import ACTIVE, CLOSED, DEVELOPERS, Scoring, Sector
 from garimpo.functions.bands import CAPITAL_BANDS, band
-from garimpo.functions.registry import in_sector, parse_capital
+from garimpo.functions.registry import in_sector
 from garimpo.functions.text import plain_words
 from garimpo.learning.attributes import lead_attributes, with_feature_vector
 from garimpo.learning.held_out import TrainingSet, areas_under_roc
-from garimpo.operators.extract import extract_sector
+from garimpo.operators.extract import extract_sector, with_numeric_capital
 from garimpo.operators.features import with_features
 from garimpo.plans.scratch import materialize
 
@@ -54,10 +54,9 @@ def learn_closure_risk(
     An active establishment with a high risk is likely a dead lead.
     """
     extract = extract_sector(establishments, companies, replace(sector, statuses=(ACTIVE, CLOSED)))
-    rows = (
-        with_features(extract.where("cnpj IS NOT NULL"), scoring)
-        .groupBy("cnpj")
-        .agg(F.bool_or(F.col("situacao_cadastral") == CLOSED).alias("closed"), F.max(lead_attributes()).alias("attributes"))
+    leads = with_features(extract.where("cnpj IS NOT NULL"), scoring)
+    rows = leads.groupBy("cnpj").agg(
+        F.bool_or(F.col("situacao_cadastral") == CLOSED).alias("closed"), F.max(lead_attributes()).alias("attributes")
     )
     return _predict(with_feature_vector(rows), "cnpj", "closed", "risk", _CLOSURE_PENALTY, seed)
 
@@ -67,6 +66,27 @@ def _codes(kind: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.pmod(F.hash(F.lit(kind), token), F.lit(_TOKEN_CODES)))
 
 
+def _company_codes(companies: DataFrame) -> DataFrame:
+    """A row for each word of a company's legal name, and for its legal form, size class and capital band."""
+    codes = F.concat(
+        _codes("legal name", plain_words(F.col("razao_social"))),
+        _codes("legal form", F.array("natureza_juridica")),
+        _codes("size class", F.array("porte")),
+        _codes("capital band", F.array(band(F.col("capital_social"), CAPITAL_BANDS))),
+    )
+    coded = with_numeric_capital(companies).select("cnpj_basico", F.explode(codes).alias("code"))
+    return coded.withColumn("registered", F.lit(True))
+
+
+def _establishment_codes(establishments: DataFrame, sector: Sector) -> DataFrame:
+    """At least one row for each establishment with an accepted status, and one for each word of its trade name."""
+    return establishments.where(F.col("situacao_cadastral").isin(*sector.statuses)).select(
+        "cnpj_basico",
+        F.explode_outer(_codes("trade name", plain_words(F.col("nome_fantasia")))).alias("code"),
+        in_sector(sector).eqNullSafe(True).alias("in_sector"),
+    )
+
+
 def learn_sector_likeness(
     establishments: DataFrame, companies: DataFrame, sector: Sector = DEVELOPERS, seed: int = 0
 ) -> Resemblance:
@@ -75,26 +95,16 @@ def learn_sector_likeness(
     The model sees the words of legal and trade names, the legal form and the size, but no activity code.
     A company outside the sector with a high likeness is a prospect that the extract misses.
     """
-    profile = {
-        "form": F.col("natureza_juridica"),
-        "size": F.col("porte"),
-        "capital": band(parse_capital(F.col("capital_social")), CAPITAL_BANDS),
-    }
-    company_codes = F.concat(
-        _codes("legal", plain_words(F.col("razao_social"))),
-        *(_codes(kind, F.array(value)) for kind, value in profile.items()),
-    )
-    registered = companies.select("cnpj_basico", F.explode(company_codes).alias("code"), F.lit(True).alias("registered"))
-    trading = establishments.where(F.col("situacao_cadastral").isin(*sector.statuses)).select(
-        "cnpj_basico",
-        F.explode_outer(_codes("trade", plain_words(F.col("nome_fantasia")))).alias("code"),
-        in_sector(sector).eqNullSafe(True).alias("in_sector"),
-    )
     rows = (
-        registered.unionByName(trading, allowMissingColumns=True)
+        _company_codes(companies)
+        .unionByName(_establishment_codes(establishments, sector), allowMissingColumns=True)
         .groupBy("cnpj_basico")
-        .agg(F.collect_set("code").alias("codes"), *(F.bool_or(flag).alias(flag) for flag in ("registered", "in_sector")))
-        .dropna()
+        .agg(
+            F.collect_set("code").alias("codes"),
+            F.bool_or("registered").alias("registered"),
+            F.bool_or("in_sector").alias("in_sector"),
+        )
+        .where("cnpj_basico IS NOT NULL AND registered AND in_sector IS NOT NULL")
     )
     hasher = HashingTF(inputCol="codes", outputCol="features", numFeatures=_TOKEN_FEATURES, binary=True)
     features = hasher.transform(rows).select("cnpj_basico", "in_sector", "features")

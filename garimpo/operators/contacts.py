@@ -10,7 +10,9 @@ from garimpo.plans.ordering import Numbered, Order, ascending, breaking_ties, fi
 
 # The lead columns that a CRM list is made from, and the list's own columns.
 CONTACT_SOURCE_COLUMNS = "razao_social cnpj ddd1 telefone1 email uf municipio capital_social lead_score".split()
-CRM_COLUMNS = "razao_social cnpj telefone telefone_e164 whatsapp_url email uf municipio capital_social lead_score".split()
+CRM_COLUMNS = """
+    razao_social cnpj telefone telefone_e164 whatsapp_url email uf municipio capital_social lead_score
+""".split()
 
 
 def with_cleaned_phone(leads: DataFrame) -> DataFrame:

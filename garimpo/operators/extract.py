@@ -14,28 +14,33 @@ from garimpo.config import DEVELOPERS, Sector
 from garimpo.functions.registry import establishment_id, in_sector, office_type, parse_capital
 from garimpo.plans.joins import salted_join, sampled_hot_values, skew_join
 
-# The raw establishment columns that an extract is made from.
-ESTABLISHMENT_COLUMNS = [
-    name for name in schemas.ESTABLISHMENTS.names if name in {"cnpj_ordem", "cnpj_dv", *schemas.EXTRACT.names}
-]
-
 
 def with_numeric_capital(companies: DataFrame) -> DataFrame:
     """Raw company rows with ``capital_social`` as a number, null where it cannot be read."""
     return companies.withColumn("capital_social", parse_capital(F.col("capital_social")))
 
 
+def large_chains(establishments: DataFrame) -> list[str]:
+    """The few companies that hold a large share of the establishments."""
+    return sampled_hot_values(establishments, "cnpj_basico")
+
+
 def extract_sector(
-    establishments: DataFrame, companies: DataFrame, sector: Sector = DEVELOPERS, within: Sequence[str] = ()
+    establishments: DataFrame,
+    companies: DataFrame,
+    sector: Sector = DEVELOPERS,
+    within: Sequence[str] = (),
+    chains: Sequence[str] | None = None,
 ) -> DataFrame:
     """The sector's establishments with their company's fields. Each row is one lead.
 
-    Establishments without a company drop out, and repeated rows on either side multiply.
+    Establishments without a company drop out, and repeated rows on either side multiply. The branches of
+    ``large_chains`` are spread over many tasks. A stream cannot be sampled for them, so name its ``chains``.
     """
     selected = establishments.where(in_sector(sector)).withColumns(
         {"cnpj": establishment_id(), "matriz_filial": office_type(F.col("matriz_filial"))}
     )
-    chains = sampled_hot_values(establishments, "cnpj_basico")
+    chains = large_chains(establishments) if chains is None else chains
     joined = salted_join(selected, with_numeric_capital(companies), [*within, "cnpj_basico"], chains, spread_by="cnpj")
     return joined.select(*within, *schemas.EXTRACT.names)
 

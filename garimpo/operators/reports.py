@@ -33,25 +33,24 @@ def rank_states(scored_leads: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures() -> dict[str, Column]:
+def headline_figures() -> list[Column]:
     """Aggregates: the number of leads, their mean score, and their total and mean capital as numbers and as text."""
     leads, capital = F.count("*"), stable_sum(F.col("capital_social"))
     mean_capital = F.try_divide(capital, leads)
-    return {
-        "leads": leads,
-        "mean_score": F.try_divide(stable_sum(F.col("lead_score")), leads),
-        "capital_total": capital,
-        "capital_mean": mean_capital,
-        "capital_total_text": money_abbreviated(capital),
-        "capital_mean_text": money_in_millions(mean_capital),
-    }
+    return [
+        leads.alias("leads"),
+        F.try_divide(stable_sum(F.col("lead_score")), leads).alias("mean_score"),
+        capital.alias("capital_total"),
+        mean_capital.alias("capital_mean"),
+        money_abbreviated(capital).alias("capital_total_text"),
+        money_in_millions(mean_capital).alias("capital_mean_text"),
+    ]
 
 
 def figures_by_view(leads: DataFrame, views: Iterable[Segment]) -> DataFrame:
     """The ``headline_figures`` of every view that has a lead."""
     members = fan_out(leads, views, ["lead_score", "capital_social"])
-    figures = (figure.alias(name) for name, figure in headline_figures().items())
-    return members.groupBy(F.col("segment").alias("view_name")).agg(*figures)
+    return members.groupBy(F.col("segment").alias("view_name")).agg(*headline_figures())
 
 
 def _facets(rows: DataFrame, table_name: str, facets: Sequence[str]) -> DataFrame:

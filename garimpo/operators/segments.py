@@ -85,7 +85,8 @@ class Segment:
         order = "ORDER BY " + ", ".join(key.sql() for key in total_order(self.order, columns))
         listing = f"SELECT {', '.join(columns)} FROM {table} WHERE {self.condition} {order}"
         if self.limit is None:
-            return listing
+            # As in sorted_evenly, the last key lets a run of identical rows span several tasks.
+            return f"{listing}, spark_partition_id()"
         return f"SELECT bigint(row_number() OVER ({order})) AS position, * FROM ({listing} LIMIT {self.limit})"
 
     def qualified_only(self, order: Order = BY_SCORE) -> "Segment":
@@ -131,7 +132,7 @@ STATES = [
     Segment(f"uf_{state}", f"Qualified leads in {state}", f"uf = '{state}'").qualified_only()
     for state in PRIORITY_STATES
 ]
-EXCLUSION_LIST = Segment("blacklist", "Excluded leads, with the reasons", EXCLUDED, leading_columns=("motivo_exclusao",))
+EXCLUSION_LIST = Segment("blacklist", "Excluded leads and the reasons", EXCLUDED, leading_columns=("motivo_exclusao",))
 
 VIEWS = {view.name: view for view in (TOP, NEW, LARGE, CONTACTABLE, GROUPED, BASE, *STATES, EXCLUSION_LIST)}
 DELIVERY = {

@@ -33,13 +33,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left ``skew_join`` that spreads known ``hot`` values of the last key from the start.
 
-    Their left rows are salted by a hash of ``spread_by``, and their right rows are repeated for every salt.
-    Adaptive execution looks only at bytes, so this is the better choice when costly work follows the join.
+    Their left rows are salted by ``spread_by`` and by input partition, which parts exact copies too and is the
+    same when a task is retried. Their right rows are repeated for every salt. Adaptive execution looks only
+    at bytes, so this is the better choice when costly work follows the join.
     """
     if not hot:
         return skew_join(left, right, on, how)
     salts = F.when(F.col(on[-1]).isin(*hot), SALTS).otherwise(1)
-    salted = left.withColumn(_ROUTE, F.pmod(F.hash(spread_by), salts))
+    salted = left.withColumn(_ROUTE, F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
     repeated = right.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, _ROUTE], how).drop(_ROUTE)
 

@@ -15,7 +15,9 @@ TRIAL_WEIGHTS = ScoreWeights(35, 5, 10, 10, 15, 15, 5, 5)
 def age_and_capital_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's start date, age and capital, with the band of each."""
     leads = features.with_age_and_bands(Inputs(spark, data_dir).extract, AS_OF)
-    return leads.select("cnpj", "data_inicio_atividade", "idade_anos", "bucket_idade", "capital_social", "bucket_capital")
+    return leads.select(
+        "cnpj", "data_inicio_atividade", "idade_anos", "bucket_idade", "capital_social", "bucket_capital"
+    )
 
 
 def lead_geography(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from garimpo.sources.tables import DataFolder
 # The day on which the ready-made queries measure ages.
 AS_OF = date(2026, 3, 1)
 
+# The catalog schema that they publish into, so that they never replace tables in real use.
+SCRATCH_SCHEMA = "garimpo_scratch"
+
 
 class Inputs(DataFolder):
     """A data folder with the default sector derived from it. Each table is planned when it is first used."""

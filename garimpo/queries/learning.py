@@ -11,15 +11,14 @@ from garimpo.queries.inputs import Inputs
 def score_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight score weights as learned from sales outcomes, with the intercept."""
     inputs = Inputs(spark, data_dir)
-    path = f"{inputs.workspace.models}/score_weights"
-    return fit_score_weights(inputs.scored_leads, inputs.table("lead_outcomes"), path)
+    return fit_score_weights(inputs.scored_leads, inputs.table("lead_outcomes"), inputs.workspace.models)
 
 
 def conversion_propensity(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How likely a sales contact with each lead is to convert, beside its hand-made score."""
     inputs = Inputs(spark, data_dir)
-    path = f"{inputs.workspace.models}/propensity"
-    return learn_propensity(inputs.scored_leads, inputs.table("lead_outcomes"), path, seed).predictions
+    propensity = learn_propensity(inputs.scored_leads, inputs.table("lead_outcomes"), inputs.workspace.models, seed)
+    return propensity.predictions
 
 
 def closure_risk(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -38,4 +37,4 @@ def sector_lookalikes(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 def lead_personas(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each lead's score terms and the persona that they put it in."""
     inputs = Inputs(spark, data_dir)
-    return find_personas(inputs.scored_leads, f"{inputs.workspace.models}/personas", seed=seed)
+    return find_personas(inputs.scored_leads, inputs.workspace.models, seed=seed)

@@ -10,7 +10,7 @@ from garimpo.graph.groups import find_economic_groups, find_groups
 from garimpo.graph.holdings import trace_holdings
 from garimpo.graph.identity import with_person_ids
 from garimpo.graph.influence import influence
-from garimpo.graph.stakes import by_id_and_name, stakes_of
+from garimpo.graph.stakes import by_id_and_name, shared_stakes, stakes_of
 from garimpo.operators.accounts import sales_accounts
 from garimpo.operators.browsing import with_ids
 from garimpo.operators.partners import reach_by_id, rosters
@@ -92,6 +92,12 @@ def partner_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach_by_id(Inputs(spark, data_dir).partners)
 
 
+def partner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies of every partner id that links two or more, one row each, with the size of the portfolio."""
+    portfolios = shared_stakes(Inputs(spark, data_dir).stakes).select("partner", "cnpj_basico", "reach")
+    return portfolios.toDF("cpf_cnpj_socio", "cnpj_basico", "portfolio_size")
+
+
 def partner_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's partners, each with the number of other sector companies that it is in."""
     inputs = Inputs(spark, data_dir)

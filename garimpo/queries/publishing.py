@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from garimpo.jobs import exports
 from garimpo.jobs.delivery import deliver_segments
 from garimpo.jobs.qualification import qualify_extract, stored_leads
-from garimpo.jobs.serving import DEFAULT_TABLE_NAMES, publish_workspace, run_read_only
+from garimpo.jobs.serving import publish_tables, run_read_only
 from garimpo.operators.exclusion import qualified
 from garimpo.operators.leads import build_leads
+from garimpo.operators.segments import DISPLAY_COLUMNS
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
-from garimpo.queries.inputs import Inputs
+from garimpo.plans.scratch import materialize
+from garimpo.queries.inputs import SCRATCH_SCHEMA, Inputs
 from garimpo.sources.formats import write_csv, write_parquet
 
 EXPORT_LIMITS = (50, 100, 500, 1000, None)
@@ -38,15 +40,14 @@ PARTNER_ROLES_BY_REGION = """
 WELL_SCORED = MappingProxyType({"least_score": 60, "least_capital": 500_000})
 
 
-def _store_leads(inputs: Inputs) -> DataFrame:
-    write_parquet(build_leads(inputs.extract, inputs.partners, inputs.scoring), inputs.workspace.leads)
+def _store_leads(inputs: Inputs, partners: DataFrame) -> DataFrame:
+    write_parquet(build_leads(inputs.extract, partners, inputs.scoring), inputs.workspace.leads)
     return stored_leads(inputs.spark, inputs.workspace)
 
 
 def _publish(inputs: Inputs) -> None:
-    store_partners = partial(write_csv, inputs.partners, inputs.workspace.partners)
-    concurrently(inputs.spark, [partial(_store_leads, inputs), store_partners])
-    publish_workspace(inputs.spark, inputs.workspace)
+    partners = materialize(inputs.partners)
+    publish_tables(_store_leads(inputs, partners), partners, inputs.workspace.serving, SCRATCH_SCHEMA)
 
 
 def lead_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +63,13 @@ def lead_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the twelve sales segments and read them back, one row per segment and lead."""
     inputs = Inputs(spark, data_dir)
-    return deliver_segments(_store_leads(inputs), inputs.workspace.delivery)
+    return deliver_segments(_store_leads(inputs, inputs.partners), inputs.workspace.delivery)
 
 
 def serving_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ``leads`` and ``partners`` tables, and read from them each lead with its number of partner rows."""
     _publish(Inputs(spark, data_dir))
-    leads, partners = spark.table(DEFAULT_TABLE_NAMES.leads), spark.table(DEFAULT_TABLE_NAMES.partners)
+    leads, partners = spark.table(f"{SCRATCH_SCHEMA}.leads"), spark.table(f"{SCRATCH_SCHEMA}.partners")
     partner_rows = partners.groupBy("cnpj_basico").agg(F.count("*").alias("partner_rows"))
     columns = """
         cnpj cnpj_basico razao_social uf municipio regiao data_inicio_atividade bucket_idade bucket_capital
@@ -85,13 +86,13 @@ def adhoc_sql(
 ) -> DataFrame:
     """Publish the tables and run an analyst's own read-only SQL, with named parameters, over them."""
     _publish(Inputs(spark, data_dir))
-    return run_read_only(spark, statement, **parameters)
+    return run_read_only(spark, statement, parameters, SCRATCH_SCHEMA)
 
 
 def view_export(spark: SparkSession, data_dir: str, limits: Sequence[int | None] = EXPORT_LIMITS) -> DataFrame:
     """Export the qualified base without repeated phones at each limit, and return the rows of all exports."""
     inputs = Inputs(spark, data_dir)
-    leads = _store_leads(inputs)
+    leads = materialize(inputs.leads.select(*DISPLAY_COLUMNS, "ddd1", "tem_email_valido", "tem_telefone_valido"))
 
     def export(limit: int | None) -> DataFrame:
         label = "all" if limit is None else str(limit)

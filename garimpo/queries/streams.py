@@ -1,33 +1,33 @@
 """Queries that replay a table through a streaming job, in several batches, and return its final output."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from garimpo.operators.extract import ESTABLISHMENT_COLUMNS, extract_sector
+from garimpo.operators.extract import extract_sector, large_chains
 from garimpo.operators.features import score_leads
 from garimpo.queries.inputs import Inputs
-from garimpo.schemas import schema_of
-from garimpo.sources.landing import FAMILIES
 from garimpo.sources.tables import INPUT_SCHEMAS
 from garimpo.streaming.archives import ArchiveIngestion
 from garimpo.streaming.conversions import ConversionMonitor
 from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts
 from garimpo.streaming.runner import replay_table
 
+# The establishment columns that these jobs look at; a replay need not carry the others.
+_SECTOR_COLUMNS = """
+    cnpj_basico cnpj_ordem cnpj_dv situacao_cadastral cnae_principal cnae_secundario data_inicio_atividade uf
+""".split()
+_SCORED_COLUMNS = [*_SECTOR_COLUMNS, "matriz_filial", "ddd1", "telefone1", "email"]
 
-def _replay(inputs: Inputs, table: str, schema: StructType | None = None) -> DataFrame:
-    return replay_table(inputs.spark, inputs.path(table), schema or INPUT_SCHEMAS[table])
 
-
-def _arriving_establishments(inputs: Inputs) -> DataFrame:
-    return _replay(inputs, "estabelecimentos", schema_of(ESTABLISHMENT_COLUMNS))
+def _replay(inputs: Inputs, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return replay_table(inputs.spark, inputs.path(table), INPUT_SCHEMAS[table], columns)
 
 
 def _arriving_leads(inputs: Inputs) -> DataFrame:
-    return score_leads(extract_sector(_arriving_establishments(inputs), inputs.table("empresas")), inputs.scoring)
+    shards = _replay(inputs, "estabelecimentos", _SCORED_COLUMNS)
+    chains = large_chains(inputs.table("estabelecimentos"))
+    return score_leads(extract_sector(shards, inputs.table("empresas"), chains=chains), inputs.scoring)
 
 
 def stream_archive_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +35,7 @@ def stream_archive_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = ArchiveIngestion(spark, inputs.workspace.raw)
     job.start(_replay(inputs, "landed_files")).awaitTermination()
-
-    key = ["competencia", "family"]
-    loaded = job.store.log().groupBy(*key).agg(
-        F.count("*").alias("archives"), F.sum("records").alias("records"), F.sum("rejected").alias("rejected")
-    )
-    roots = [job.store.table(f).select("competencia", F.lit(f.name).alias("family"), "cnpj_basico") for f in FAMILIES]
-    companies = reduce(DataFrame.unionByName, roots).groupBy(*key).agg(F.count_distinct("cnpj_basico").alias("companies"))
-    return loaded.join(companies, key, "left").fillna(0, "companies")
+    return job.store.summary()
 
 
 def stream_lead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +50,7 @@ def stream_sector_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the sector's establishments by state and opening month, ignoring redelivered rows."""
     inputs = Inputs(spark, data_dir)
     job = OpeningCounts(spark, inputs.workspace.folder)
-    job.start(_arriving_establishments(inputs)).awaitTermination()
+    job.start(_replay(inputs, "estabelecimentos", _SECTOR_COLUMNS)).awaitTermination()
     return job.read()
 
 

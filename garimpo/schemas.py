@@ -23,10 +23,10 @@ BINARY, BOOLEAN, DATE, DOUBLE = BinaryType(), BooleanType(), DateType(), DoubleT
 LONG, STRING, TIMESTAMP = LongType(), StringType(), TimestampType()
 
 
-def schema_of(names: str | Iterable[str], **types: DataType) -> StructType:
-    """A schema with the named columns, in order; a column is text unless ``types`` says otherwise."""
+def schema_of(names: str | Iterable[str], default: DataType = STRING, **types: DataType) -> StructType:
+    """A schema with the named columns, in order; a column has the default type unless ``types`` names another."""
     columns = names.split() if isinstance(names, str) else names
-    return StructType([StructField(name, types.get(name, STRING)) for name in columns])
+    return StructType([StructField(name, types.get(name, default)) for name in columns])
 
 
 # The three file families of the registry dump, with their fields in file order.

@@ -29,6 +29,9 @@ class BatchedTable:
         markers = files.children(self.spark, f"{self.folder}/_commits")
         return sorted(int(marker) for marker in markers if re.fullmatch("[0-9]+", marker))
 
+    def is_committed(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self.folder}/_commits/{batch}")
+
     def next_batch(self) -> int:
         return max(self.committed(), default=0) + 1
 

@@ -16,8 +16,8 @@ BAND_WIDTH = 10
 NOT_A_LEAD = -1
 
 _MICROSECONDS_PER_DAY = 24 * 60 * 60 * 10**6
-_COUNTS = dict.fromkeys(["score_band", "contacts", "decided", "conversions"], LONG)
-_WEEKLY = schema_of(["week_start", *_COUNTS], week_start=DATE, **_COUNTS)
+_COUNTS = ("contacts", "decided", "conversions")
+_WEEKLY = schema_of(["week_start", "score_band", *_COUNTS], default=LONG, week_start=DATE)
 
 
 def _utc_week_start(instant: str) -> Column:
@@ -37,18 +37,19 @@ class ConversionMonitor:
         """Start on a stream of outcomes. The leads are scored once, and not again for each batch."""
         band = F.floor(F.max("lead_score") / BAND_WIDTH) * BAND_WIDTH
         bands = materialize(scored_leads.groupBy("cnpj").agg(band.alias("score_band")))
-        counts = (
-            outcomes.dropDuplicates(["outcome_id"])
-            .join(bands, "cnpj", "left")
-            .fillna(NOT_A_LEAD, "score_band")
-            .groupBy(_utc_week_start("contacted_at").alias("week_start"), "score_band")
-            .agg(
-                F.count("*").alias("contacts"),
-                F.count("converted").alias("decided"),
-                F.count_if("converted").alias("conversions"),
-            )
-        )
-        return start_stream(counts, self._folder, partial(write_once, self._counts), "complete", every)
+        first_reports = outcomes.dropDuplicates(["outcome_id"])
+        return start_stream(first_reports, self._folder, partial(self._add, bands), every=every)
 
     def read(self) -> DataFrame:
         return self._counts.latest()
+
+    def _add(self, bands: DataFrame, outcomes: DataFrame, batch: int) -> None:
+        """Add a batch to the stored counts. It is counted by id before the join, so no id is hot there."""
+        by_id = outcomes.groupBy(_utc_week_start("contacted_at").alias("week_start"), "cnpj").agg(
+            F.count("*").alias("contacts"),
+            F.count("converted").alias("decided"),
+            F.count_if("converted").alias("conversions"),
+        )
+        by_band = by_id.join(bands, "cnpj", "left").fillna(NOT_A_LEAD, "score_band").drop("cnpj")
+        with_earlier = self._counts.latest().unionByName(by_band).groupBy("week_start", "score_band")
+        write_once(self._counts, with_earlier.agg(*(F.sum(count).alias(count) for count in _COUNTS)), batch)

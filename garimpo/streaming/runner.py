@@ -1,7 +1,7 @@
 """Reading Parquet shards as a stream, and running a stream into a restartable sink."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,18 +19,24 @@ def stream_shards(spark: SparkSession, folder: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches, to bring a new streaming job up to date.
+def replay_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    columns: Sequence[str] | None = None,
+    batches: int = REPLAY_BATCHES,
+) -> DataFrame:
+    """Stream a stored table in about ``batches`` batches, to run a streaming job over past data.
 
     A table with enough files is streamed in place. Otherwise its rows are first copied, unchanged, into shards.
-    Only the columns in ``schema`` are read.
+    If the job needs only some ``columns``, the copy leaves the others out and they read as null.
     """
     table = read_parquet(spark, path, schema)
     if len(table.inputFiles()) < batches:
         rows = max(1, table.count())
         shards = batches * math.ceil(rows / (batches * MAX_SHARD_ROWS))
         path = scratch_path(spark, "shards")
-        table.write.option("maxRecordsPerFile", math.ceil(rows / shards)).parquet(path)
+        table.select(*columns or schema.names).write.option("maxRecordsPerFile", math.ceil(rows / shards)).parquet(path)
         table = read_parquet(spark, path, schema)
     return stream_shards(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
 

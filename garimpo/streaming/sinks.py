@@ -13,7 +13,7 @@ BATCHES_PER_COMPACTION = 16
 
 def write_once(table: BatchedTable, rows: DataFrame, batch: int) -> None:
     """Commit a batch unless it is committed already. Even then it is computed, so that the stream's state advances."""
-    if batch in table.committed():
+    if table.is_committed(batch):
         rows.write.format("noop").mode("overwrite").save()
     else:
         table.write(rows, batch)

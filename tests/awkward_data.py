@@ -19,6 +19,7 @@ ESTABLISHMENT_VALUES = {
     "situacao_cadastral": ["02"] * 8 + ["08", "08", "2", None],
     "data_inicio_atividade": [
         *("20000101", "20110301", "20160301", "20190901", "20250319", "20250320", "20250917", "20250918", "20260310"),
+        *("19851120", "19990704", "20050815", "20120102", "20150228"),
         *("20290101", "09000101", "20240229", "20230229", "00000000", "2021-05-04", " 20200101", "0", None),
     ],
     "cnae_principal": ["4110700"] * 4 + ["6810201", " 4110700", "411070", None],
@@ -45,8 +46,9 @@ COMPANY_VALUES = {
     "natureza_juridica": ["2062", "2054", None],
     "capital_social": [
         *("0,00", "49999,99", "50000,00", "100000,00", "499999,50", "500000,00", "500000,50", "1050000,00"),
-        *("1250000,00", "10000000,00", "0012500000,00", "50000000,00", "60000000,00", "2000000000,00", " 750000,5 ", "2e6"),
-        *("-500,00", "1.500,50", "NaN", "Infinity", "5d", "N/D", None),
+        *("1250000,00", "10000000,00", "0012500000,00", "50000000,00", "60000000,00", "2000000000,00"),
+        *("10000000,01", "15000000,00", "20000000,00", "35000000,00"),
+        *(" 750000,5 ", "2e6", "-500,00", "1.500,50", "NaN", "Infinity", "5d", "N/D", None),
     ],
     "porte": ["01", "03", "05", "05", None],
 }
@@ -126,7 +128,7 @@ def write_awkward_tables(folder: Path, companies: int = 240, seed: int = 1) -> N
             for month in ("2025-12", "2026-01", "2026-02")
             for file in landed_month(month, *(chance.sample(rows, len(rows) * 9 // 10) for rows in registry))
         ],
-        "lead_selections": [{"selection_id": number % 9, "cnpj": chance.choice(ids)} for number in range(2 * companies)],
+        "lead_selections": [{"selection_id": n % 9, "cnpj": chance.choice(ids)} for n in range(2 * companies)],
         "lead_outcomes": outcomes + outcomes[::7],
         "watchlist": [{"cnpj": chance.choice(ids)} for _ in range(companies // 6)],
         "search_requests": [{"search_id": number, **search} for number, search in enumerate(searches[:companies])],

@@ -31,21 +31,25 @@ def cleaned(member: bytes) -> str:
     return member.replace(b"\0", b"").decode("windows-1252", "replace")
 
 
+def _read_archive(file: dict, family: Family) -> Archive:
+    with zipfile.ZipFile(io.BytesIO(file["file_bytes"])) as opened:
+        members = {name: opened.read(name) for name in opened.namelist()}
+    texts = (io.StringIO(cleaned(member), newline="") for member in members.values())
+    records = [record for text in texts for record in csv.reader(text, delimiter=";") if record]
+    accepted = [tuple(field or None for field in record) for record in records if len(record) == len(family.schema)]
+    path = file["file_path"]
+    return Archive(path, path[:7], family, file["landed_at"], members, accepted, len(records) - len(accepted))
+
+
 @cache
 def complete_archives(data_dir: str) -> list[Archive]:
-    archives = []
-    for file in pq.read_table(f"{data_dir}/landed_files.parquet").to_pylist():
-        path, content = file["file_path"], file["file_bytes"]
-        for family in FAMILIES:
-            if re.fullmatch(rf"\d{{4}}-\d\d/{family.name}[^/]*\.(?i:zip)", path) and len(content) == file["advertised_bytes"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as opened:
-                    members = {name: opened.read(name) for name in opened.namelist()}
-                texts = (io.StringIO(cleaned(member), newline="") for member in members.values())
-                records = [record for text in texts for record in csv.reader(text, delimiter=";") if record]
-                accepted = [tuple(field or None for field in r) for r in records if len(r) == len(family.schema)]
-                rejected = len(records) - len(accepted)
-                archives.append(Archive(path, path[:7], family, file["landed_at"], members, accepted, rejected))
-    return archives
+    return [
+        _read_archive(file, family)
+        for file in pq.read_table(f"{data_dir}/landed_files.parquet").to_pylist()
+        for family in FAMILIES
+        if re.fullmatch(rf"\d{{4}}-\d\d/{family.name}[^/]*\.(?i:zip)", file["file_path"])
+        and len(file["file_bytes"]) == file["advertised_bytes"]
+    ]
 
 
 def records_of(data_dir: str, month: str, family: Family) -> list[tuple]:

@@ -67,7 +67,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         for side in (actual, expected)
     )
     for got_row, wanted_row in zip(got, wanted):
-        assert len(got_row) == len(wanted_row) and all(map(_same_cell, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+        assert all(_same_cell(*cells) for cells in zip(got_row, wanted_row, strict=True)), f"{got_row} != {wanted_row}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
@@ -151,11 +151,16 @@ def partner(root: str | None, partner_id: str | None, name: str | None = "ANA LI
 
 
 def extract_of(spark: SparkSession, establishments: Iterable[Mapping], companies: Iterable[Mapping]) -> DataFrame:
-    return extract_sector(table(spark, schemas.ESTABLISHMENTS, establishments), table(spark, schemas.COMPANIES, companies))
+    return extract_sector(
+        table(spark, schemas.ESTABLISHMENTS, establishments), table(spark, schemas.COMPANIES, companies)
+    )
 
 
 def leads_of(
-    spark: SparkSession, establishments: Iterable[Mapping], companies: Iterable[Mapping], partners: Iterable[Mapping] = ()
+    spark: SparkSession,
+    establishments: Iterable[Mapping],
+    companies: Iterable[Mapping],
+    partners: Iterable[Mapping] = (),
 ) -> DataFrame:
     return build_leads(extract_of(spark, establishments, companies), table(spark, schemas.PARTNERS, partners), SCORING)
 
@@ -186,7 +191,10 @@ def landed_file(path: str, content: bytes, advertised: int | None = None, day: i
 
 
 def landed_month(
-    month: str, establishments: Sequence[Mapping], companies: Sequence[Mapping], partners: Sequence[Mapping] | None = None
+    month: str,
+    establishments: Sequence[Mapping],
+    companies: Sequence[Mapping],
+    partners: Sequence[Mapping] | None = None,
 ) -> list[dict]:
     """One archive per family; none for the partners if they are not given."""
     families = [

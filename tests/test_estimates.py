@@ -19,7 +19,9 @@ def data_dir(request):
 def test_capital_quantiles_are_close_in_rank(spark, data_dir):
     capitals = dict(sql_rows(data_dir, "SELECT uf, list(capital_social) FROM extracted GROUP BY uf"))
     estimates = rows_of(reports.approx_capital_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in estimates], [(uf, p, len(capitals[uf])) for uf in capitals for p in CAPITAL_PERCENTS])
+    assert_same_rows(
+        [row[:3] for row in estimates], [(uf, p, len(capitals[uf])) for uf in capitals for p in CAPITAL_PERCENTS]
+    )
     for uf, percent, leads, estimate in estimates:
         assert sum(capital < estimate for capital in capitals[uf]) <= (percent / 100 + 0.005) * leads + 1
         assert sum(capital <= estimate for capital in capitals[uf]) >= (percent / 100 - 0.005) * leads - 1
@@ -27,7 +29,8 @@ def test_capital_quantiles_are_close_in_rank(spark, data_dir):
 
 def test_capital_quantiles_hold_when_many_summaries_are_merged(spark):
     size = 1_000_003
-    leads = spark.range(0, size, numPartitions=64).selectExpr("'SP' AS uf", f"double(id * 7919 % {size}) AS capital_social")
+    scrambled = f"double(id * 7919 % {size}) AS capital_social"
+    leads = spark.range(0, size, numPartitions=64).selectExpr("'SP' AS uf", scrambled)
     for percent, estimate in rows_of(capital_quantiles(leads), "percent", "capital_estimate"):
         assert estimate / size == pytest.approx(percent / 100, abs=0.005)
 

@@ -101,7 +101,8 @@ def test_stable_sum_is_exact_where_a_double_sum_drifts(spark):
 
 
 @pytest.mark.parametrize(
-    ("amounts", "mean"), [([0.1, 0.2], 0.2), ([-0.1, -0.2], -0.2), ([56.3, 56.4], 56.4), ([0.0], 0.0), ([1e30, 3e30], 2e30)]
+    ("amounts", "mean"),
+    [([0.1, 0.2], 0.2), ([-0.1, -0.2], -0.2), ([56.3, 56.4], 56.4), ([0.0], 0.0), ([1e30, 3e30], 2e30)],
 )
 def test_rounded_mean_takes_exact_halves_away_from_zero(spark, amounts, mean):
     rows = table(spark, "amount double", [(amount,) for amount in amounts])

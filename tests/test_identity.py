@@ -34,9 +34,13 @@ def test_each_kind_of_evidence(spark):
     mentions = {f"{person}/{n}": mention for person in people for n, mention in enumerate(people[person])}
     rows = [partner(root, partner_id, name, faixa_etaria="4") for root, (partner_id, name, _) in mentions.items()]
     rows += [partner("older kim/0", None, "KIM LEE", faixa_etaria="8")]
-    rows += [partner(f"holding/{n}", f"12345678000{n}00", name, tipo_socio="1") for n, name in enumerate(["ALFA", None])]
+    rows += [
+        partner(f"holding/{n}", f"12345678000{n}00", name, tipo_socio="1") for n, name in enumerate(["ALFA", None])
+    ]
 
-    resolved = rows_of(with_person_ids(table(spark, schemas.RAW_PARTNERS, rows)), "cnpj_basico", "person_id", "match_basis")
+    resolved = rows_of(
+        with_person_ids(table(spark, schemas.RAW_PARTNERS, rows)), "cnpj_basico", "person_id", "match_basis"
+    )
     matches = {(root.split("/")[0], person_id) for root, person_id, _ in resolved}
     assert len(resolved) == len(rows)
     assert len(matches) == len({person for person, _ in matches}) == len({person_id for _, person_id in matches})

@@ -136,10 +136,14 @@ def test_empty_archives_empty_members_and_equal_member_names(spark, tmp_path):
     with zipfile.ZipFile(content, "w") as archive:
         for name, member in [("twice", b"\xc7\0"), ("empty", b""), ("twice", b"\x81")]:
             archive.writestr(name, member)
-    files = archives(spark, landed_file("2026-01/Empresas0.zip", content.getvalue()), landed_file("2026-01/Socios.zip", zipped()))
+    files = archives(
+        spark, landed_file("2026-01/Empresas0.zip", content.getvalue()), landed_file("2026-01/Socios.zip", zipped())
+    )
     store = RawStore(spark, str(tmp_path))
 
-    assert_same_rows(audit_members(store.convert(files)).drop("file_path"), [("twice", 3, 1, 1, 5), ("empty", 0, 0, 0, 0)])
+    assert_same_rows(
+        audit_members(store.convert(files)).drop("file_path"), [("twice", 3, 1, 1, 5), ("empty", 0, 0, 0, 0)]
+    )
     assert store.load(files) == LoadReport(run=1, archives=2, records=0, rejected=2, nul_bytes=1)
     assert_same_rows(store.rejected(landing.COMPANIES).select("record"), [("Ç",), ("�",)])
 
@@ -181,7 +185,9 @@ def test_a_malformed_partner_stops_the_load_until_the_archive_lands_again(spark,
         store.load(archives(spark, companies, landed_file("2026-01/Socios0.zip", zipped(sound + b'"1";"2"\n'))))
     assert store.log().isEmpty() and store.table(landing.COMPANIES).isEmpty()
 
-    report = store.load(archives(spark, unreadable(companies), landed_file("2026-01/Socios0.zip", zipped(sound), day=2)))
+    report = store.load(
+        archives(spark, unreadable(companies), landed_file("2026-01/Socios0.zip", zipped(sound), day=2))
+    )
     assert (report.archives, report.records, report.rejected) == (2, 2, 0)
 
 
@@ -228,4 +234,5 @@ def test_archives_are_streamed_from_a_landing_folder(spark, tmp_path):
 
     advertised = table(spark, schemas.ADVERTISED_SIZES, [("2026-01/Empresas0.zip", 9999), ("2026-01/Socios0.zip", 5)])
     audit = landing.audit_sizes(landing.list_landing_folder(spark, str(folder), advertised))
-    assert dict(rows_of(audit, "family", "status")) == {"Estabelecimentos": "complete", "Empresas": "partial", "Socios": "missing"}
+    statuses = dict(rows_of(audit, "family", "status"))
+    assert statuses == {"Estabelecimentos": "complete", "Empresas": "partial", "Socios": "missing"}

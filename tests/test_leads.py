@@ -79,13 +79,17 @@ def test_activity_and_status_are_parameters(spark):
         establishment("4", situacao_cadastral="08"),
     ]
     companies = table(spark, schemas.COMPANIES, map(company, "1234"))
-    extract = extract_sector(table(spark, schemas.ESTABLISHMENTS, establishments), companies, Sector("5611201", ("08",)))
+    extract = extract_sector(
+        table(spark, schemas.ESTABLISHMENTS, establishments), companies, Sector("5611201", ("08",))
+    )
     assert sorted(rows_of(extract, "cnpj_basico")) == [("1",), ("2",)]
 
 
 def test_partners_need_no_company_row_and_ignore_the_representative_id(spark):
     establishments = table(spark, schemas.ESTABLISHMENTS, [establishment("1"), establishment("1"), establishment(None)])
-    rows = [partner("1", "p001", cpf_representante="a"), partner("1", "p001"), partner(None, "p001"), partner("2", "p002")]
+    rows = [
+        partner("1", "p001", cpf_representante="a"), partner("1", "p001"), partner(None, "p001"), partner("2", "p002")
+    ]
     partners = extract_partners(establishments, table(spark, schemas.RAW_PARTNERS, rows))
     assert rows_of(partners, "cnpj_basico", "cpf_cnpj_socio") == [("1", "p001")]
 
@@ -118,7 +122,9 @@ def test_groups_need_a_usable_id_shared_by_companies_with_leads(spark):
 any_text = st.none() | st.text(max_size=12)
 any_capital = any_text | st.floats().map(lambda amount: f"{amount:.2f}".replace(".", ","))
 any_start = any_text | st.dates().map(lambda day: day.isoformat().replace("-", ""))
-any_fields = st.tuples(any_start, any_text, any_text, any_text | st.emails(), any_text | st.integers(0, 10**12).map(str))
+any_fields = st.tuples(
+    any_start, any_text, any_text, any_text | st.emails(), any_text | st.integers(0, 10**12).map(str)
+)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -128,6 +134,8 @@ def test_any_input_gets_a_score_and_exactly_one_verdict(spark, inputs):
     companies = [company(str(n), capital) for n, (capital, _) in enumerate(inputs)]
     leads = score_leads(extract_of(spark, establishments, companies), SCORING)
 
-    judged = rows_of(qualified(leads).unionByName(excluded(leads), allowMissingColumns=True), "cnpj_basico", "lead_score")
+    judged = rows_of(
+        qualified(leads).unionByName(excluded(leads), allowMissingColumns=True), "cnpj_basico", "lead_score"
+    )
     assert sorted(int(root) for root, _ in judged) == list(range(len(inputs)))
     assert all(0 <= score <= 100 for _, score in judged)

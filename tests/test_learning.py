@@ -43,7 +43,8 @@ def test_fitted_weights_are_the_penalised_optimum(spark, request, folder):
 
 
 def test_one_label_alone_fits_nothing(awkward, tmp_path):
-    assert fit_score_weights(awkward.scored_leads, awkward.table("lead_outcomes").where("converted"), str(tmp_path)).isEmpty()
+    conversions = awkward.table("lead_outcomes").where("converted")
+    assert fit_score_weights(awkward.scored_leads, conversions, str(tmp_path)).isEmpty()
 
 
 def test_propensity_beats_the_score_on_held_out_outcomes_and_its_model_can_be_reused(spark, sample_dir, tmp_path):
@@ -120,12 +121,13 @@ def test_personas_explain_most_of_the_spread_and_are_repeatable(spark, sample_di
 
     clusters = [terms[personas == persona] for persona in range(8)]
     assert all(map(len, clusters))
-    assert sum(len(cluster) * cluster.var(axis=0).sum() for cluster in clusters) < len(terms) * terms.var(axis=0).sum() / 2
+    spread_within = sum(len(cluster) * cluster.var(axis=0).sum() for cluster in clusters)
+    assert spread_within < len(terms) * terms.var(axis=0).sum() / 2
 
     reordered = Inputs(spark, sample_dir).scored_leads.repartition(5)
     assert_same_rows(find_personas(reordered, str(tmp_path)), rows)
     centres = [(persona, len(cluster), *map(float, cluster.mean(axis=0))) for persona, cluster in enumerate(clusters)]
-    assert_same_rows(spark.read.parquet(str(tmp_path)), centres)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "personas")), centres)
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,17 @@ from garimpo.queries import monthly
 from garimpo.queries.definitions import definition_sql
 from garimpo.sources.batches import BatchedTable
 from tests.plain_reader import query_month
-from tests.support import SCORING, assert_same_rows, company, csv_records, establishment, landed_month, partner, rows_of, table
+from tests.support import (
+    SCORING,
+    assert_same_rows,
+    company,
+    csv_records,
+    establishment,
+    landed_month,
+    partner,
+    rows_of,
+    table,
+)
 
 MONTHS = ["2025-12", "2026-01", "2026-02"]
 
@@ -46,7 +56,9 @@ def test_trend_by_state(spark, data_dir):
 
 
 def test_lead_changes(spark, data_dir):
-    standing = "SELECT cnpj, (max(lead_score), bool_or(motivo_exclusao IS NULL)) FROM scored WHERE cnpj NOT NULL GROUP BY cnpj"
+    standing = """
+        SELECT cnpj, (max(lead_score), bool_or(motivo_exclusao IS NULL)) FROM scored WHERE cnpj NOT NULL GROUP BY cnpj
+    """
     leads, expected = {month: dict(rows) for month, rows in each_month(data_dir, standing).items()}, []
     for earlier, later in pairwise(MONTHS):
         for cnpj in leads[earlier] | leads[later]:
@@ -90,7 +102,8 @@ def test_lead_master(spark, data_dir):
         for cnpj, *values in rows:
             sightings[cnpj][month] = values
     expected = [
-        (cnpj, min(seen), max(seen), len(seen), MONTHS[-1] in seen, *seen[max(seen)]) for cnpj, seen in sightings.items()
+        (cnpj, min(seen), max(seen), len(seen), MONTHS[-1] in seen, *seen[max(seen)])
+        for cnpj, seen in sightings.items()
     ]
     assert_same_rows(monthly.lead_master_upsert(spark, data_dir), expected)
 
@@ -128,10 +141,10 @@ def test_master_survives_repeated_late_and_interrupted_merges(spark, tmp_path, m
 
     master.merge("2026-01", january)
     master.merge("2026-01", january)
-    assert_same_rows(
-        master.read("2026-02"),
-        [("a", "2026-01", "2026-02", 2, True, 40.0, None, None), ("gone", "2026-01", "2026-01", 1, False, 10.0, "G", "RJ")],
-    )
+    assert sorted(rows_of(master.read("2026-02"))) == [
+        ("a", "2026-01", "2026-02", 2, True, 40.0, None, None),
+        ("gone", "2026-01", "2026-01", 1, False, 10.0, "G", "RJ"),
+    ]
 
 
 def test_backfill_skips_incomplete_months_and_replaces_only_what_it_reruns(spark, tmp_path, caplog):
@@ -156,14 +169,15 @@ def test_a_new_month_replaces_every_output_but_only_once_it_is_complete(spark, t
     assert report.extraction == ExtractionReport("2026-01", 2, 2, nul_bytes=1, rejected_records=0)
     assert report.qualification == QualificationReport(leads=2, partners=2, groups=1)
 
-    for unready, message in [(february[:1], "no Empresas"), ([february[0], {**february[1], "file_bytes": b""}], "size")]:
+    cut_short = [february[0], {**february[1], "file_bytes": b""}]
+    for unready, message in [(february[:1], "no Empresas"), (cut_short, "size")]:
         with pytest.raises(SnapshotNotReady, match=message):
             extract_snapshot(table(spark, schemas.LANDED_FILES, january + unready), workspace)
     assert len(csv_records(workspace.extract)) == 2
 
     for _ in range(2):
         refresh(table(spark, schemas.LANDED_FILES, january + february), workspace, SCORING)
-        leads = spark.read.parquet(workspace.leads)
-        assert rows_of(leads, "competencia", "cnpj_basico", "qtd_socios", "qtd_empresas_grupo") == [("2026-02", "2", 0, 0)]
+        (lead,) = spark.read.parquet(workspace.leads).collect()
+        assert (lead.competencia, lead.cnpj_basico, lead.qtd_socios, lead.qtd_empresas_grupo) == ("2026-02", "2", 0, 0)
         assert (spark.table("leads").count(), spark.table("partners").count()) == (1, 0)
         assert set(rows_of(spark.read.parquet(f"{workspace.delivery}/segments"), "cnpj_basico")) == {("2",)}

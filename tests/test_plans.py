@@ -18,7 +18,8 @@ ROWS = 60_000
 def skewed(spark):
     """Rows of which a third have the key ``hot``."""
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    return spark.range(0, ROWS, numPartitions=8).select(key.alias("key"), F.sha1(F.col("id").cast("string")).alias("load"))
+    load = F.sha1(F.col("id").cast("string"))
+    return spark.range(0, ROWS, numPartitions=8).select(key.alias("key"), load.alias("load"))
 
 
 def largest_task_share(rows) -> float:
@@ -50,7 +51,7 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark, skewed, as_if_l
 def test_hot_values_are_found_only_in_large_tables(spark, skewed):
     assert joins.hot_values(skewed, "key", F.lit(1)) == ["hot"]
     assert joins.sampled_hot_values(skewed, "key") == []
-    large = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).cast("string").alias("key"))
+    large = spark.range(3_000_000).selectExpr("string(if(id % 3 > 0, id, 0)) AS key")
     assert joins.sampled_hot_values(large, "key") == ["0"]
 
 

@@ -32,7 +32,8 @@ from tests.support import (
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # Made-up values that trip up CSV readers and writers.
-    texts = [None, "", " padded ", '"', 'a,"b"', "back\\", '\\"', "l\nf", "cr\r\nlf", "\r", "#hash", "007", "NA", "null", "�✓"]
+    texts = [None, "", " padded ", '"', 'a,"b"', "back\\", '\\"', "l\nf", "cr\r\nlf", "\r"]
+    texts += ["#hash", "007", "NA", "null", "�✓"]
     rows = [(first, 12345678.91 * len(first or ""), last) for first in texts for last in texts] + [(None, None, None)]
     written = table(spark, "first string, amount double, last string", rows)
     write_csv(written, str(tmp_path))
@@ -66,14 +67,16 @@ def test_qualification_works_without_a_partner_file(spark, tmp_path):
 
 def _delivery_key(segment: str, lead: dict) -> tuple:
     by_score = (-float(lead["lead_score"]), not lead["cnpj"], lead["cnpj"] or "")
-    return (-int(lead["qtd_empresas_grupo"]), lead["nome_grupo_economico"], *by_score) if segment == "grupos" else by_score
+    by_group = (-int(lead["qtd_empresas_grupo"]), lead["nome_grupo_economico"])
+    return by_group + by_score if segment == "grupos" else by_score
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_segment_files_are_in_order_and_agree_with_the_index(awkward_leads, tmp_path, as_if_large, file_format):
     delivered = deliver_segments(awkward_leads, str(tmp_path), file_format)
     index = pq.read_table(tmp_path / "index").to_pylist()
-    assert {entry["segment"]: entry["segment_rows"] for entry in index} == dict(delivered.groupBy("segment").count().collect())
+    sizes = dict(delivered.groupBy("segment").count().collect())
+    assert {entry["segment"]: entry["segment_rows"] for entry in index} == sizes
 
     for entry in index:
         folder = tmp_path / "segments" / f"segment={entry['segment']}"
@@ -121,13 +124,14 @@ class TestServedTables:
         tables = {name: spark.table(name) for name in ("leads", "partners")}
         for search_id, term in rows_of(awkward.table("search_requests").select("search_id", "partner_term").dropna()):
             expected = [hit[2:] for hit in hits if hit[0] == search_id]
-            assert rows_of(run_read_only(spark, "SELECT * FROM partner_search(term => :term)", term=term)) == expected
+            assert rows_of(run_read_only(spark, "SELECT * FROM partner_search(term => :t)", {"t": term})) == expected
             assert rows_of(run_saved_query("partner_search", tables, term=term)) == expected
 
     def test_own_sql_keeps_its_order_and_may_end_in_a_comment_or_semicolon(self, spark):
         statement = "SELECT DISTINCT uf FROM leads WHERE regiao = :region ORDER BY uf DESC"
         for ending in (";", " -- {southern} states"):
-            assert rows_of(run_read_only(spark, statement + ending, region="Sul")) == [("RS",), ("PR",)]
+            states = run_read_only(spark, statement + ending, {"region": "Sul"})
+            assert rows_of(states) == [("SC",), ("RS",), ("PR",)]
 
     @pytest.mark.parametrize(
         "statement",

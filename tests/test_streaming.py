@@ -17,7 +17,16 @@ from garimpo.streaming.conversions import ConversionMonitor
 from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts
 from garimpo.streaming.runner import replay_table, stream_shards
 from garimpo.streaming.sinks import UpsertTable
-from tests.support import assert_same_rows, company, defined_rows, establishment, landed_month, rows_of, table, write_table
+from tests.support import (
+    assert_same_rows,
+    company,
+    defined_rows,
+    establishment,
+    landed_month,
+    rows_of,
+    table,
+    write_table,
+)
 
 
 def scored(shards, inputs):
@@ -33,7 +42,9 @@ def scored(shards, inputs):
         ("stream_conversion_by_score", ConversionMonitor, "lead_outcomes", lambda shards, i: [shards, i.scored_leads]),
     ],
 )
-def test_stops_just_before_and_just_after_a_commit(spark, awkward, tmp_path, monkeypatch, query, job_class, source, arguments):
+def test_stops_just_before_and_just_after_a_commit(
+    spark, awkward, tmp_path, monkeypatch, query, job_class, source, arguments
+):
     rows, schema, commit = pq.read_table(awkward.path(source)).to_pylist(), INPUT_SCHEMAS[source], BatchedTable.commit
 
     def deliver_and_run(shard: int):
@@ -97,5 +108,6 @@ def test_upserts_keep_the_latest_row_across_compactions(spark, tmp_path):
 def test_a_replay_has_several_batches_and_every_row(spark, awkward, tmp_path):
     sizes = []
     writer = replay_table(spark, awkward.path("empresas"), schemas.COMPANIES).writeStream.trigger(availableNow=True)
-    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    counting = writer.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    counting.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == awkward.table("empresas").count()
