@@ -6,7 +6,7 @@ Every writer replaces what the folder held before. Part files follow the order o
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,20 +43,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def _without_exponent(number: Column) -> Column:
+    """A double as exact text. Spark would write fifty million as ``5.0E7``, which CRM imports misread."""
+    spelled_out = F.call_function("format_number", number, F.lit("0.0##########"))
+    return F.when(F.abs(number) >= 1e7, spelled_out).otherwise(number.cast("string"))
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV with a header. Outer spaces are kept; null is an empty field and empty text is ``""``."""
-    writer = _replacing(rows, partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    plain = rows.withColumns({name: _without_exponent(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+    writer = _replacing(plain, partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote, and fail on a file with other columns or broken rows.
 
-    Naming the line separator keeps carriage returns inside values. Naming a null marker that registry text
-    never holds keeps a quoted empty text apart from a missing value.
+    Naming a null marker that registry text never holds keeps a quoted empty text apart from a missing value.
     """
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, lineSep="\n", nullValue="\0", enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=True, nullValue="\0", enforceSchema=False, mode="FAILFAST")
 
 
 def write_lines(rows: DataFrame, path: str) -> None:

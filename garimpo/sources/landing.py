@@ -60,6 +60,7 @@ def list_landing_folder(spark: SparkSession, folder: str, advertised: DataFrame
         advertised: The publisher's listing (``file_path``, ``advertised_bytes``). With it, cut and absent files
             are detected; a file that it does not name is taken to be whole.
     """
+    files.require(spark, folder, "landing folder", "Download a month's archives into a YYYY-MM subfolder of it.")
     root = files.qualified(spark, folder).rstrip("/") + "/"
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     landed = listing.select(

@@ -14,6 +14,7 @@ from garimpo.operators.segments import DELIVERY
 from garimpo.queries import publishing
 from garimpo.queries.definitions import with_shared_tables
 from garimpo.sources.formats import read_csv, write_csv
+from garimpo.sources.landing import list_landing_folder
 from tests.support import (
     SCORING,
     assert_same_rows,
@@ -39,10 +40,16 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     write_csv(written, str(tmp_path))
 
     assert_same_rows(read_csv(spark, str(tmp_path), written.schema), rows)
+    assert not any("E" in record["amount"] for record in csv_records(tmp_path))
     seen_by_other_tools = [(record["first"], record["last"]) for record in csv_records(tmp_path)]
     assert_same_rows(seen_by_other_tools, [(first or "", last or "") for first, _, last in rows])
 
 
+def test_csv_from_another_tool_may_end_its_lines_with_crlf(spark, tmp_path):
+    (tmp_path / "sizes.csv").write_bytes(b"file_path,advertised_bytes\r\na.zip,7\r\n")
+    assert rows_of(read_csv(spark, str(tmp_path), schemas.ADVERTISED_SIZES)) == [("a.zip", 7)]
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     write_csv(table(spark, "b string, a string", [("1", "2")]), str(tmp_path))
     with pytest.raises(Exception, match="header"):
@@ -50,6 +57,8 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
 
 
 def test_missing_inputs_say_what_to_run(spark, tmp_path):
+    with pytest.raises(MissingInput, match="Download"):
+        list_landing_folder(spark, str(tmp_path / "absent"))
     with pytest.raises(MissingInput, match="Run the extraction"):
         qualify_extract(spark, Workspace(str(tmp_path)), SCORING)
     with pytest.raises(MissingInput, match="Run the qualification"):
