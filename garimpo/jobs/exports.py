@@ -15,9 +15,9 @@ from garimpo.operators import contacts
 from garimpo.operators.browsing import selected_leads
 from garimpo.operators.reports import headline_figures
 from garimpo.operators.search import search_leads
-from garimpo.operators.segments import BASE, Segment, total_order
+from garimpo.operators.segments import BASE, Segment
 from garimpo.plans.concurrency import concurrently
-from garimpo.plans.ordering import Numbered, ascending, numbered, sorted_by, sorted_evenly
+from garimpo.plans.ordering import Numbered, ascending, sorted_evenly
 from garimpo.plans.scratch import materialize
 from garimpo.sources.formats import write_csv, write_lines
 
@@ -48,8 +48,7 @@ def _write(listed: Numbered, write: Callable[[DataFrame, str], None], stem: str,
 
 def export_contacts(leads: DataFrame, folder: str, view: Segment = BASE) -> Export:
     """Write the given leads of a view as a CRM contact list in which no number occurs twice."""
-    listed = contacts.crm_contacts(materialize(leads.select(*contacts.CONTACT_SOURCE_COLUMNS)))
-    return _write(listed, write_csv, f"{folder}/{view.name}_contacts", "csv")
+    return _write(contacts.crm_contacts(leads), write_csv, f"{folder}/{view.name}_contacts", "csv")
 
 
 def export_phones(leads: DataFrame, folder: str, view: Segment = BASE) -> Export:
@@ -93,19 +92,16 @@ def export_view(
     """
     if layout not in LAYOUTS:
         raise ValueError(f"Unknown layout {layout!r}; choose one of {', '.join(LAYOUTS)}.")
-    columns = view.display_columns
-    order = total_order(view.order, [*columns, "telefone"])
     hits = search_leads(leads, name_term, id_term) if name_term or id_term else leads
-    members = contacts.with_cleaned_phone(view.members(hits, [*columns, "ddd1"]))
 
     def write() -> Export:
-        taken = materialize(members if limit is None else sorted_by(members, order).limit(limit))
-        rows, row_count = contacts.one_per_phone(taken, order) if one_per_phone else numbered(taken, order)
+        listed = contacts.shortlist(hits, view, limit, one_per_phone)
         if layout in LIST_LAYOUTS:
-            return LIST_LAYOUTS[layout](rows, folder, view)
-        return _write(Numbered(rows.select("position", *columns), row_count), write_csv, f"{folder}/{view.name}", "csv")
+            return LIST_LAYOUTS[layout](listed.rows, folder, view)
+        return _write(listed.select(*view.display_columns), write_csv, f"{folder}/{view.name}", "csv")
 
-    export, figures = concurrently(leads.sparkSession, [write, members.agg(*headline_figures()).first])
+    totals = view.members(hits, ["lead_score", "capital_social"]).agg(*headline_figures())
+    export, figures = concurrently(leads.sparkSession, [write, totals.first])
     logger.info("Before limit and deduplication, view %s had %s", view.name, figures)
     return replace(export, view_figures=figures.asDict())
 

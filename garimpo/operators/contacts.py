@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.contacts import NO_PHONE, cleaned_phone, international_phone, is_valid_email, whatsapp_url
 from garimpo.functions.text import or_empty, strip
-from garimpo.operators.segments import BY_SCORE, total_order
-from garimpo.plans.ordering import Numbered, Order, ascending, breaking_ties, first_per_group, numbered
+from garimpo.operators.segments import BY_SCORE, Segment, total_order
+from garimpo.plans.ordering import Numbered, Order, ascending, breaking_ties, first_per_group, numbered, sorted_by
+from garimpo.plans.scratch import materialize
 
-# The lead columns that a CRM list is made from, and the list's own columns.
-CONTACT_SOURCE_COLUMNS = "razao_social cnpj ddd1 telefone1 email uf municipio capital_social lead_score".split()
 CRM_COLUMNS = """
     razao_social cnpj telefone telefone_e164 whatsapp_url email uf municipio capital_social lead_score
 """.split()
@@ -20,35 +19,46 @@ def with_cleaned_phone(leads: DataFrame) -> DataFrame:
     return leads.withColumn("telefone", cleaned_phone())
 
 
-def one_per_phone(leads: DataFrame, order: Order) -> Numbered:
+def _one_per_phone(leads: DataFrame, order: Order) -> Numbered:
     """The first lead of every ``telefone`` in the given order, followed by all leads without a phone.
 
     Leads without a phone go around the deduplication, where they would form one huge group.
     """
-    flagged = leads.withColumn("_no_phone", F.col("telefone") == NO_PHONE)
+    flagged = materialize(leads).withColumn("_no_phone", F.col("telefone") == NO_PHONE)
     callable_leads = first_per_group(flagged.where("NOT _no_phone"), ["telefone"], order)
-    kept = numbered(callable_leads.unionByName(flagged.where("_no_phone")), ascending("_no_phone") + order)
-    return Numbered(kept.rows.drop("_no_phone"), kept.row_count)
+    kept = callable_leads.unionByName(flagged.where("_no_phone"))
+    return numbered(kept, ascending("_no_phone") + order).select(*leads.columns)
+
+
+def shortlist(leads: DataFrame, view: Segment, limit: int | None = None, one_per_phone: bool = True) -> Numbered:
+    """The display rows of a view's first ``limit`` leads, or of all, with their area code and cleaned phone.
+
+    Repeated phones are dropped after the limit is applied, so the list can be shorter than its limit.
+    """
+    order = total_order(view.order, [*view.display_columns, "telefone"])
+    taken = with_cleaned_phone(view.members(leads, [*view.display_columns, "ddd1"]))
+    if limit is not None:
+        taken = sorted_by(taken, order).limit(limit)
+    return _one_per_phone(taken, order) if one_per_phone else numbered(taken, order)
 
 
 def crm_contacts(leads: DataFrame) -> Numbered:
     """The best-scored lead of every phone with its dialling formats, then the leads without a phone."""
     columns = ["razao_social", "cnpj", "telefone", "email", "uf", "municipio", "capital_social", "lead_score"]
-    contacts, row_count = one_per_phone(with_cleaned_phone(leads).select(*columns), total_order(BY_SCORE, columns))
+    contacts, row_count = _one_per_phone(with_cleaned_phone(leads).select(*columns), total_order(BY_SCORE, columns))
     phone = F.col("telefone")
     formats = {
         "telefone_e164": international_phone(phone),
         "whatsapp_url": whatsapp_url(phone),
         "email": or_empty("email"),
     }
-    return Numbered(contacts.withColumns(formats).select("position", *CRM_COLUMNS), row_count)
+    return Numbered(contacts.withColumns(formats), row_count).select(*CRM_COLUMNS)
 
 
 def _by_first_appearance(leads: DataFrame, name: str, value: Column, order: Order) -> Numbered:
     """The distinct non-empty values, ordered by the first lead that has each."""
     values = leads.select(*(key.name for key in order), value.alias(name)).where(F.col(name) != "")
-    rows, row_count = numbered(first_per_group(values, [name], order), breaking_ties(order, [name]))
-    return Numbered(rows.select("position", name), row_count)
+    return numbered(first_per_group(values, [name], order), breaking_ties(order, [name])).select(name)
 
 
 def phone_list(leads: DataFrame, order: Order = BY_SCORE) -> Numbered:

@@ -20,9 +20,9 @@ def with_numeric_capital(companies: DataFrame) -> DataFrame:
     return companies.withColumn("capital_social", parse_capital(F.col("capital_social")))
 
 
-def large_chains(establishments: DataFrame) -> list[str]:
-    """The few companies that hold a large share of the establishments."""
-    return sampled_hot_values(establishments, "cnpj_basico")
+def large_chains(establishments: DataFrame, sector: Sector = DEVELOPERS) -> list[str]:
+    """The few companies that hold a large share of the sector's establishments."""
+    return sampled_hot_values(establishments.where(in_sector(sector)), "cnpj_basico")
 
 
 def extract_sector(
@@ -40,7 +40,7 @@ def extract_sector(
     selected = establishments.where(in_sector(sector)).withColumns(
         {"cnpj": establishment_id(), "matriz_filial": office_type(F.col("matriz_filial"))}
     )
-    chains = large_chains(establishments) if chains is None else chains
+    chains = large_chains(establishments, sector) if chains is None else chains
     joined = salted_join(selected, with_numeric_capital(companies), [*within, "cnpj_basico"], chains, spread_by="cnpj")
     return joined.select(*within, *schemas.EXTRACT.names)
 

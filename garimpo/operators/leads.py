@@ -10,17 +10,14 @@ from garimpo.operators.companies import roll_up_companies, with_partner_profile
 from garimpo.operators.features import with_capital_or_zero, with_features, with_score
 from garimpo.operators.ranking import capital_percentiles, with_capital_percentile
 from garimpo.plans.concurrency import concurrently
-from garimpo.plans.joins import hot_values, salted_join
+from garimpo.plans.joins import MIN_HOT_ROWS, hot_values, salted_join
 from garimpo.plans.scratch import materialize_observing
 
-# A company with fewer leads than this cannot hold up a task.
-LARGE_CHAIN_LEADS = 20_000
-
 
 def _company_facts(extract: DataFrame, partners: DataFrame) -> tuple[DataFrame, list[str]]:
     """One row per company with its footprint, partner profile and group; and the companies with very many leads."""
     branches = F.col("qtd_estabelecimentos")
-    is_chain = branches > LARGE_CHAIN_LEADS
+    is_chain = branches >= MIN_HOT_ROWS
     companies, observed = materialize_observing(roll_up_companies(extract), chains=F.count_if(is_chain))
     groups = find_economic_groups(companies, partners)
     facts = (

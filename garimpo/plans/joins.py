@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A value is hot if it has this many rows and one part in MAX_HOT_VALUES of all rows.
+MIN_HOT_ROWS = 10_000
 MAX_HOT_VALUES = 100
 SALTS = 512
+
 TILE_ROWS = 1000
 
 # Up to this size, a table is no more than one task's work, so it cannot be skewed.
 _ONE_TASK_BYTES = 16 * 2**20
-_SAMPLE_FRACTION = 0.01
+_SAMPLE_ONE_IN = 100
 _ROUTE = "_route"
 
 
@@ -46,20 +49,22 @@ def salted_join(
 
 
 def hot_values(rows: DataFrame, key: str, weight: Column) -> list[str]:
-    """The values of a column that hold at least one part in ``MAX_HOT_VALUES`` of the total weight."""
-    with_total = rows.rollup(key).agg(F.sum(weight).alias("weight"))
+    """The hot values of a column, where each row stands for ``weight`` rows."""
+    with_total = rows.rollup(key).agg(F.sum(weight).alias("weight")).where(F.col("weight") >= MIN_HOT_ROWS)
     heaviest = with_total.orderBy(F.desc("weight")).head(MAX_HOT_VALUES + 1)
     return [value for value, share in heaviest if value is not None and share * MAX_HOT_VALUES >= heaviest[0].weight]
 
 
 def sampled_hot_values(rows: DataFrame, key: str) -> list[str]:
-    """``hot_values`` by row count, judged from a sample of that one column. They steer salting, never results."""
-    return [] if rows.isStreaming or is_small(rows) else hot_values(rows.sample(_SAMPLE_FRACTION, 0), key, F.lit(1))
+    """``hot_values`` as judged from a sample. They only steer salting, so a miss cannot change a result."""
+    if rows.isStreaming or _estimated_bytes(rows) <= _ONE_TASK_BYTES:
+        return []
+    return hot_values(rows.sample(1 / _SAMPLE_ONE_IN, seed=0), key, F.lit(_SAMPLE_ONE_IN))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which needs no job, says that one task could handle all the rows."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which needs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def pairs_sharing(rows: DataFrame, key: Sequence[str], member: str, tile_rows: int = TILE_ROWS) -> DataFrame:

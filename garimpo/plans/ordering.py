@@ -37,6 +37,10 @@ class Numbered(NamedTuple):
     rows: DataFrame
     row_count: int
 
+    def select(self, *columns: str) -> "Numbered":
+        """The same rows with only their position and the named columns."""
+        return Numbered(self.rows.select("position", *columns), self.row_count)
+
 
 def ascending(*names: str) -> Order:
     return tuple(SortKey(name) for name in names)

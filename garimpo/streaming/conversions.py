@@ -50,6 +50,9 @@ class ConversionMonitor:
             F.count("converted").alias("decided"),
             F.count_if("converted").alias("conversions"),
         )
-        by_band = by_id.join(bands, "cnpj", "left").fillna(NOT_A_LEAD, "score_band").drop("cnpj")
+        by_id = materialize(by_id)
+        # With the batch's size known, Spark can pick its few leads out of the many without shuffling those.
+        contacted = bands.join(by_id, "cnpj", "left_semi")
+        by_band = by_id.join(contacted, "cnpj", "left").fillna(NOT_A_LEAD, "score_band").drop("cnpj")
         with_earlier = self._counts.latest().unionByName(by_band).groupBy("week_start", "score_band")
         write_once(self._counts, with_earlier.agg(*(F.sum(count).alias(count) for count in _COUNTS)), batch)
