@@ -164,9 +164,9 @@ def fan_out(leads: DataFrame, segments: Iterable[Segment], columns: Sequence[str
             parts.append(segment.members(leads, columns).withColumn("segment", F.lit(segment.name)))
 
     for order, alike in unlimited.items():
-        names = F.concat_ws(" ", *(F.when(F.expr(segment.condition), segment.name) for segment in alike))
+        names = F.concat_ws("\n", *(F.when(F.expr(segment.condition), segment.name) for segment in alike))
         members = _with_reason_if_shown(leads, columns).select(*columns, names.alias("segment")).where("segment != ''")
         if order:
             members = sorted_evenly(members, total_order(order, columns))
-        parts.append(members.withColumn("segment", F.explode(F.split("segment", " "))))
+        parts.append(members.withColumn("segment", F.explode(F.split("segment", "\n"))))
     return reduce(DataFrame.unionByName, parts).select("segment", *columns)

@@ -11,7 +11,7 @@ from garimpo.sources.tables import INPUT_SCHEMAS
 from garimpo.streaming.archives import ArchiveIngestion
 from garimpo.streaming.conversions import ConversionMonitor
 from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts
-from garimpo.streaming.runner import replay_table
+from garimpo.streaming.runner import replay_options, replay_table
 
 # The establishment columns that these jobs look at; a replay need not carry the others.
 _SECTOR_COLUMNS = """
@@ -50,7 +50,8 @@ def stream_sector_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the sector's establishments by state and opening month, ignoring redelivered rows."""
     inputs = Inputs(spark, data_dir)
     job = OpeningCounts(spark, inputs.workspace.folder)
-    job.start(_replay(inputs, "estabelecimentos", _SECTOR_COLUMNS)).awaitTermination()
+    shards = _replay(inputs, "estabelecimentos", _SECTOR_COLUMNS)
+    job.start(shards, options=replay_options(inputs.table("estabelecimentos"))).awaitTermination()
     return job.read()
 
 
@@ -58,7 +59,7 @@ def stream_best_lead_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list, kept current while shards arrive: the best qualified lead of every phone."""
     inputs = Inputs(spark, data_dir)
     job = CallList(spark, inputs.workspace.folder)
-    job.start(_arriving_leads(inputs)).awaitTermination()
+    job.start(_arriving_leads(inputs), replay_options(inputs.table("estabelecimentos"))).awaitTermination()
     return job.read()
 
 
@@ -66,5 +67,6 @@ def stream_conversion_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly conversions by score band, kept current as sales outcomes are reported."""
     inputs = Inputs(spark, data_dir)
     job = ConversionMonitor(spark, inputs.workspace.folder)
-    job.start(_replay(inputs, "lead_outcomes"), inputs.scored_leads).awaitTermination()
+    outcomes = _replay(inputs, "lead_outcomes")
+    job.start(outcomes, inputs.scored_leads, replay_options(inputs.table("lead_outcomes"))).awaitTermination()
     return job.read()

@@ -1,6 +1,5 @@
 """Parquet tables that grow by numbered batches, for jobs that must survive being stopped at any point."""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -24,17 +23,27 @@ class BatchedTable:
     folder: str
     schema: StructType
 
+    def _marked(self, kind: str) -> list[int]:
+        markers = files.children(self.spark, f"{self.folder}/{kind}")
+        return sorted(int(marker) for marker in markers if marker.isdecimal())
+
     def committed(self) -> list[int]:
         """The numbers of the visible batches, ascending."""
-        markers = files.children(self.spark, f"{self.folder}/_commits")
-        return sorted(int(marker) for marker in markers if re.fullmatch("[0-9]+", marker))
+        return self._marked("_commits")
 
     def is_committed(self, batch: int) -> bool:
         return files.exists(self.spark, f"{self.folder}/_commits/{batch}")
 
     def next_batch(self) -> int:
+        """The number after the last commit, which a retry gets again."""
         return max(self.committed(), default=0) + 1
 
+    def reserve_batch(self) -> int:
+        """A number that no other attempt has had or will get, for a commit that also covers other tables."""
+        batch = max(self._marked("_attempts"), default=0) + 1
+        files.touch(self.spark, f"{self.folder}/_attempts/{batch}")
+        return batch
+
     def stage(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **options: str) -> None:
         """Write a batch without making it visible."""
         write_parquet(rows.select(*self.schema.names), f"{self.folder}/batch={batch}", partition_by, **options)

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from garimpo.jobs.ingestion import RawStore
 from garimpo.plans.concurrency import concurrently
+from garimpo.plans.ordering import ascending, first_per_group
 from garimpo.plans.scratch import observing
 from garimpo.schemas import LONG, schema_of
 from garimpo.sources.batches import BatchedTable
 from garimpo.sources.landing import COMPLETE, family_archives
-from garimpo.streaming.runner import start_stream
+from garimpo.streaming.runner import CATCH_UP, StreamOptions, start_stream
 from garimpo.streaming.sinks import write_once
 
 logger = logging.getLogger(__name__)
@@ -28,8 +29,8 @@ class ArchiveIngestion:
         self._incomplete = BatchedTable(spark, f"{folder}/incomplete", _INCOMPLETE)
         self.store = RawStore(spark, folder)
 
-    def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(family_archives(landed), self._folder, self._ingest, every=every)
+    def start(self, landed: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+        return start_stream(family_archives(landed), self._folder, self._ingest, options)
 
     def awaited(self) -> DataFrame:
         """The archives that arrived incomplete and have not been loaded since."""
@@ -37,8 +38,10 @@ class ArchiveIngestion:
 
     def _ingest(self, archives: DataFrame, batch: int) -> None:
         spark = archives.sparkSession
-        incomplete, observation = observing(archives.where(F.col("status") != COMPLETE), archives=F.count("*"))
+        is_complete = F.col("status") == COMPLETE
+        complete = first_per_group(archives.where(is_complete), ["family", "file_path"], ascending("landed_at"))
+        incomplete, observation = observing(archives.where(~is_complete), archives=F.count("*"))
         store = RawStore(spark, self._folder)
-        concurrently(spark, [lambda: store.load(archives), lambda: write_once(self._incomplete, incomplete, batch)])
+        concurrently(spark, [lambda: store.load(complete), lambda: write_once(self._incomplete, incomplete, batch)])
         if passed_over := observation.get["archives"]:
             logger.warning("Passed over %d incomplete archive(s) in batch %d", passed_over, batch)

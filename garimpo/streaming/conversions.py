@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from garimpo.plans.scratch import materialize
 from garimpo.schemas import DATE, LONG, schema_of
 from garimpo.sources.batches import BatchedTable
-from garimpo.streaming.runner import start_stream
+from garimpo.streaming.runner import CATCH_UP, StreamOptions, start_stream
 from garimpo.streaming.sinks import write_once
 
 BAND_WIDTH = 10
@@ -33,12 +33,12 @@ class ConversionMonitor:
         self._folder = folder
         self._counts = BatchedTable(spark, f"{folder}/counts", _WEEKLY)
 
-    def start(self, outcomes: DataFrame, scored_leads: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, outcomes: DataFrame, scored_leads: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start on a stream of outcomes. The leads are scored once, and not again for each batch."""
         band = F.floor(F.max("lead_score") / BAND_WIDTH) * BAND_WIDTH
         bands = materialize(scored_leads.groupBy("cnpj").agg(band.alias("score_band")))
         first_reports = outcomes.dropDuplicates(["outcome_id"])
-        return start_stream(first_reports, self._folder, partial(self._add, bands), every=every)
+        return start_stream(first_reports, self._folder, partial(self._add, bands), options)
 
     def read(self) -> DataFrame:
         return self._counts.latest()

@@ -18,7 +18,7 @@ from garimpo.operators.contacts import with_cleaned_phone
 from garimpo.operators.exclusion import qualified, with_exclusion_reason
 from garimpo.schemas import DATE, DOUBLE, LONG, schema_of
 from garimpo.sources.batches import BatchedTable
-from garimpo.streaming.runner import start_stream
+from garimpo.streaming.runner import CATCH_UP, StreamOptions, start_stream
 from garimpo.streaming.sinks import UpsertTable, write_once
 
 _ROUTED = schema_of(
@@ -36,9 +36,9 @@ class LeadRouter:
         self.qualified = BatchedTable(spark, f"{folder}/qualified", _ROUTED)
         self.excluded = BatchedTable(spark, f"{folder}/excluded", _ROUTED)
 
-    def start(self, scored_leads: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, scored_leads: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         judged = with_exclusion_reason(scored_leads).select(*_ROUTED.names)
-        return start_stream(judged, self._folder, self._route, every=every)
+        return start_stream(judged, self._folder, self._route, options)
 
     def read(self) -> DataFrame:
         """Both outputs together."""
@@ -60,7 +60,9 @@ class OpeningCounts:
         self._folder = folder
         self._counts = BatchedTable(spark, f"{folder}/counts", _OPENINGS)
 
-    def start(self, establishments: DataFrame, sector: Sector = DEVELOPERS, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, establishments: DataFrame, sector: Sector = DEVELOPERS, options: StreamOptions = CATCH_UP
+    ) -> StreamingQuery:
         month = F.trunc(parse_date(F.col("data_inicio_atividade")), "month")
         counts = (
             establishments.where(in_sector(sector))
@@ -70,7 +72,7 @@ class OpeningCounts:
             .groupBy("uf", "opening_month")
             .agg(F.count("*").alias("establishments"))
         )
-        return start_stream(counts, self._folder, partial(write_once, self._counts), "complete", every)
+        return start_stream(counts, self._folder, partial(write_once, self._counts), options, "complete")
 
     def read(self) -> DataFrame:
         return self._counts.latest()
@@ -83,7 +85,7 @@ class CallList:
         self._folder = folder
         self._calls = UpsertTable(spark, f"{folder}/calls", _CALLS, key=["telefone"])
 
-    def start(self, scored_leads: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, scored_leads: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         best = F.min(lead_precedence())
         calls = (
             with_cleaned_phone(qualified(scored_leads))
@@ -91,7 +93,7 @@ class CallList:
             .groupBy("telefone")
             .agg(best["cnpj"].alias("cnpj"), score_of(best).alias("lead_score"), F.count("*").alias("leads"))
         )
-        return start_stream(calls, self._folder, self._calls.upsert, "update", every)
+        return start_stream(calls, self._folder, self._calls.upsert, options, "update")
 
     def read(self) -> DataFrame:
         return self._calls.read()

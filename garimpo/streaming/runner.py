@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,24 @@ from garimpo.sources.formats import read_parquet
 REPLAY_BATCHES = 3
 MAX_SHARD_ROWS = 250_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job runs.
+
+    Attributes:
+        every: An interval such as ``"1 minute"`` to keep running; by default the job ends once it has caught up.
+        state_partitions: Fixed for good by the first run; by default the session's shuffle partitions.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = StreamOptions()
+
 
 def stream_shards(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder in which Parquet files appear."""
@@ -41,22 +60,32 @@ def replay_table(
     return stream_shards(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
 
 
+def replay_options(table: DataFrame) -> StreamOptions:
+    """Options for replaying a table. Spark never merges state partitions, so a small table gets only one per core."""
+    spark = table.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, len(table.inputFiles()))
+    return StreamOptions(state_partitions=min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+
+
 def start_stream(
     rows: DataFrame,
     folder: str,
     each_batch: Callable[[DataFrame, int], None],
+    options: StreamOptions,
     output_mode: str = "append",
-    every: str | None = None,
 ) -> StreamingQuery:
     """Start a stream whose checkpoint lies in the job's folder.
 
-    Args:
-        rows: The streaming DataFrame.
-        folder: The job's folder, on shared storage.
-        each_batch: Stores a batch. After a restart it may be called again with the last batch number.
-        output_mode: Spark's output mode.
-        every: An interval such as ``"1 minute"`` to keep running; by default the stream ends once it has caught up.
+    ``each_batch`` stores a batch. After a restart it may be called again with the last batch number.
     """
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.foreachBatch(each_batch).start()
+    triggered = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
+
+    # A stream takes its own copy of the session's settings as it starts.
+    settings = rows.sparkSession.conf
+    session_partitions = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, options.state_partitions or session_partitions)
+    try:
+        return triggered.foreachBatch(each_batch).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, session_partitions)

@@ -191,6 +191,17 @@ def test_a_malformed_partner_stops_the_load_until_the_archive_lands_again(spark,
     assert (report.archives, report.records, report.rejected) == (2, 2, 0)
 
 
+def test_what_a_failed_run_staged_is_not_published_by_a_later_run(spark, tmp_path):
+    store, companies = RawStore(spark, str(tmp_path)), company_archive("2026-01/Empresas0.zip", "1")
+    with pytest.raises(MalformedRecords):
+        store.load(archives(spark, companies, landed_file("2026-01/Socios0.zip", zipped(b'"1";"2"\n'))))
+
+    store.load(archives(spark))
+    assert store.log().isEmpty() and store.table(landing.COMPANIES).isEmpty()
+    store.load(archives(spark, companies))
+    assert store.table(landing.COMPANIES).count() == 1
+
+
 def test_reruns_skip_loaded_archives_and_pick_up_late_and_completed_ones(spark, tmp_path):
     store = RawStore(spark, str(tmp_path))
     first, second = company_archive("2026-01/Empresas0.zip", "1", "1"), company_archive("2026-01/Empresas1.zip", "2")

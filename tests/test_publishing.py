@@ -34,7 +34,7 @@ from tests.support import (
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # Made-up values that trip up CSV readers and writers.
     texts = [None, "", " padded ", '"', 'a,"b"', "back\\", '\\"', "l\nf", "cr\r\nlf", "\r"]
-    texts += ["#hash", "007", "NA", "null", "�✓"]
+    texts += ["#hash", "007", "NA", "null", "a\0b", "long " * 5000, "�✓"]
     rows = [(first, 12345678.91 * len(first or ""), last) for first in texts for last in texts] + [(None, None, None)]
     written = table(spark, "first string, amount double, last string", rows)
     write_csv(written, str(tmp_path))

@@ -15,7 +15,7 @@ from garimpo.sources.tables import INPUT_SCHEMAS
 from garimpo.streaming.archives import ArchiveIngestion
 from garimpo.streaming.conversions import ConversionMonitor
 from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts
-from garimpo.streaming.runner import replay_table, stream_shards
+from garimpo.streaming.runner import StreamOptions, replay_table, stream_shards
 from garimpo.streaming.sinks import UpsertTable
 from tests.support import (
     assert_same_rows,
@@ -73,7 +73,8 @@ def test_counts_are_current_after_each_batch_of_a_running_stream(spark, tmp_path
     shards = tmp_path / "shards"
     shards.mkdir()
     job = OpeningCounts(spark, str(tmp_path / "job"))
-    stream = job.start(stream_shards(spark, str(shards), schemas.ESTABLISHMENTS), every="100 milliseconds")
+    options = StreamOptions(every="100 milliseconds", state_partitions=2)
+    stream = job.start(stream_shards(spark, str(shards), schemas.ESTABLISHMENTS), options=options)
     try:
         for roots, expected in [("ab", 2), ("bc", 3)]:
             table(spark, schemas.ESTABLISHMENTS, map(establishment, roots)).write.mode("append").parquet(str(shards))
@@ -81,12 +82,14 @@ def test_counts_are_current_after_each_batch_of_a_running_stream(spark, tmp_path
             assert rows_of(job.read()) == [("SP", date(2010, 1, 1), expected)]
     finally:
         stream.stop()
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_redelivered_archives_load_once_and_incomplete_ones_are_awaited(spark, tmp_path):
     whole, cut = landed_month("2026-01", [establishment("1")], [company("1")])
     job = ArchiveIngestion(spark, str(tmp_path / "raw"))
-    deliveries = [([whole, {**cut, "file_bytes": b"PK"}], [(cut["file_path"], "partial")]), ([whole, cut], [])]
+    deliveries = [([whole, {**cut, "file_bytes": b"PK"}], [(cut["file_path"], "partial")]), ([whole, cut, cut], [])]
     for number, (files, awaited) in enumerate(deliveries):
         write_table(tmp_path / "landed" / f"{number}.parquet", schemas.LANDED_FILES, files)
         job.start(stream_shards(spark, str(tmp_path / "landed"), schemas.LANDED_FILES)).awaitTermination()
