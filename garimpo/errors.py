@@ -16,6 +16,9 @@ class SnapshotNotReady(GarimpoError):
 class MalformedRecords(GarimpoError):
     """An archive that must be read strictly holds a record with the wrong number of fields."""
 
+    def __init__(self, archive: str):
+        super().__init__(f"{archive} has a record with the wrong number of fields. Fetch it again and rerun.")
+
 
 class NotConverged(GarimpoError):
     """An iterative job reached its iteration limit before its result was final."""

@@ -1,18 +1,25 @@
 """From the latest month's archives to the sector's extract and partner files."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.config import DEVELOPERS, Sector
+from garimpo.errors import MalformedRecords
+from garimpo.functions.registry import in_sector
 from garimpo.jobs.ingestion import RawStore
 from garimpo.jobs.layout import Workspace
-from garimpo.operators.extract import extract_partners, extract_sector
+from garimpo.operators.extract import distinct_partners, extract_sector
 from garimpo.plans.concurrency import concurrently
+from garimpo.plans.joins import skew_join
+from garimpo.plans.scratch import materialize_observing
 from garimpo.sources import landing
+from garimpo.sources.archives import parse_records
 from garimpo.sources.formats import write_counting, write_csv
 
 logger = logging.getLogger(__name__)
@@ -42,11 +49,45 @@ def load_latest(landed: DataFrame, store: RawStore, family: landing.Family) -> D
     return store.snapshot(family, month)
 
 
+class _Sifted(NamedTuple):
+    records: DataFrame
+    rejected: int
+
+
+def _sift(records: DataFrame, wanted: Column, family: landing.Family) -> _Sifted:
+    """Store the wanted ones among a family's parsed records, and check all of them in the same pass."""
+    is_malformed = F.isnotnull("malformed")
+    kept, found = materialize_observing(
+        records.where(is_malformed | wanted),
+        rejected=F.count("malformed"),
+        offender=F.min(F.when(is_malformed, F.col("file_path"))),
+    )
+    if family.strict and found["rejected"]:
+        raise MalformedRecords(found["offender"])
+    return _Sifted(kept.where(~is_malformed).drop("file_path", "malformed"), found["rejected"])
+
+
+def _sector_records(texts: Mapping[landing.Family, DataFrame], sector: Sector) -> list[_Sifted]:
+    """The establishments, companies and partners that concern the sector.
+
+    A sector is a small part of the registry, so the text is parsed once and only that part is stored.
+    """
+    parsed = {family: parse_records(blocks, family.schema) for family, blocks in texts.items()}
+    establishments = _sift(parsed[landing.ESTABLISHMENTS], in_sector(sector), landing.ESTABLISHMENTS)
+    roots = establishments.records.select("cnpj_basico").distinct().withColumn("in_sector", F.lit(True))
+
+    def of_those_companies(family: landing.Family) -> _Sifted:
+        return _sift(skew_join(parsed[family], roots, "cnpj_basico", "left"), F.col("in_sector"), family)
+
+    others = [partial(of_those_companies, family) for family in (landing.COMPANIES, landing.PARTNERS)]
+    return [establishments, *concurrently(roots.sparkSession, others)]
+
+
 def extract_snapshot(landed: DataFrame, workspace: Workspace, sector: Sector = DEVELOPERS) -> ExtractionReport:
-    """Load the latest month and replace the workspace's extract and partner CSV with that month's sector.
+    """Replace the workspace's extract and partner CSV with the sector as of the latest month.
 
     The month is validated before anything is replaced. One without partner archives gives an empty partner
-    file, so that an older month's partners cannot linger.
+    file, so that an older month's partners cannot linger. A rerun does not unpack the archives again.
 
     Raises:
         SnapshotNotReady: If there is no month, an archive is incomplete, or a required family is absent.
@@ -56,21 +97,18 @@ def extract_snapshot(landed: DataFrame, workspace: Workspace, sector: Sector = D
     month = landing.latest_month(landed)
     archives = landing.archives_of_month(landed, month)
     landing.require_complete(archives, landing.REQUIRED_FAMILIES)
-    store = RawStore(spark, workspace.raw)
-    store.load(archives)
+    texts = RawStore(spark, workspace.raw).convert(archives)
+    sifted = _sector_records(texts, sector)
 
-    establishments = store.snapshot(landing.ESTABLISHMENTS, month)
-    extract = extract_sector(establishments, store.snapshot(landing.COMPANIES, month), sector)
-    partners = extract_partners(establishments, store.snapshot(landing.PARTNERS, month), sector)
-    dirt = store.log().where(F.col("competencia") == month).agg(F.sum("nul_bytes"), F.sum("rejected"))
-    extract_rows, partner_rows, (nul_bytes, rejected_records) = concurrently(
+    establishments, companies, partners = (family.records for family in sifted)
+    extract_rows, partner_rows, (nul_bytes,) = concurrently(
         spark,
         [
-            partial(write_counting, write_csv, extract, workspace.extract),
-            partial(write_counting, write_csv, partners, workspace.partners),
-            dirt.first,
+            lambda: write_counting(write_csv, extract_sector(establishments, companies, sector), workspace.extract),
+            lambda: write_counting(write_csv, distinct_partners(partners), workspace.partners),
+            reduce(DataFrame.unionByName, texts.values()).agg(F.sum("nul_bytes")).first,
         ],
     )
-    report = ExtractionReport(month, extract_rows, partner_rows, nul_bytes, rejected_records)
+    report = ExtractionReport(month, extract_rows, partner_rows, nul_bytes, sum(family.rejected for family in sifted))
     logger.info("Extracted %s", report)
     return report

@@ -50,12 +50,16 @@ def _of_sector(rows: DataFrame, establishments: DataFrame, sector: Sector, withi
     return skew_join(rows, establishments.where(in_sector(sector)).select(*keys).distinct(), keys, "left_semi")
 
 
+def distinct_partners(raw_partners: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Partner rows without the representative's id, and without the repeats that then remain."""
+    return raw_partners.select(*within, *schemas.PARTNERS.names).distinct()
+
+
 def extract_partners(
     establishments: DataFrame, raw_partners: DataFrame, sector: Sector = DEVELOPERS, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The distinct partner rows of companies with an establishment in the sector, less the representative's id."""
-    partners = _of_sector(raw_partners, establishments, sector, within)
-    return partners.select(*within, *schemas.PARTNERS.names).distinct()
+    """The ``distinct_partners`` of companies with an establishment in the sector. No company row is needed."""
+    return distinct_partners(_of_sector(raw_partners, establishments, sector, within), within)
 
 
 def extract_companies(

@@ -1,6 +1,7 @@
 """Queries on the landed archives."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def archive_transcoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all complete archives as clean UTF-8 text, and report the bytes removed and replaced in each member."""
     inputs = Inputs(spark, data_dir)
     archives = landing.family_archives(inputs.table("landed_files"))
-    return audit_members(RawStore(spark, inputs.workspace.raw).convert(archives))
+    texts = RawStore(spark, inputs.workspace.raw).convert(archives)
+    return audit_members(reduce(DataFrame.unionByName, texts.values()))
 
 
 def _scan(inputs: Inputs, family: landing.Family) -> DataFrame:

@@ -1,6 +1,7 @@
 """From landed archives to raw tables. The corrupted bytes and records here are made up for the test."""
 
 import io
+import random
 import zipfile
 from collections import defaultdict
 
@@ -111,7 +112,7 @@ def test_dialect_at_any_block_size(spark, block_bytes):
         b"#hash;null\n": ("#hash", "null"),
         b'"\r";" "\n': ("\r", " "),
         b";\n": (None, None),
-        b'"no";"end \x9d"': ("no", "end �"),
+        b'"no\n";"end \x9d"': ("no\n", "end �"),
     }
     rejected = [b'"one"\n', b'"1";"2";"3"\n', b'"1";"2";\n', b" \n", b'""\n']
     member = b"".join([*rejected, *accepted])
@@ -123,11 +124,23 @@ def test_dialect_at_any_block_size(spark, block_bytes):
     assert "".join(text for _, text in sorted(rows_of(blocks, "block_number", "text"))) == cleaned(member)
 
 
+@pytest.mark.parametrize("block_bytes", [16, 4096])
+def test_random_fields_survive_the_file_format(spark, block_bytes):
+    chance, schema = random.Random(block_bytes), schemas.schema_of("a b c")
+    rows = [
+        tuple("".join(chance.choices('x ;""\n\r\\ç', k=chance.randrange(5))) or None for _ in "abc")
+        for _ in range(3000)
+    ]
+    member = b"".join(dump_bytes(schema, [dict(zip("abc", row))], chance.choice(["\n", "\r\n"])) for row in rows)
+    blocks = text_blocks(archives(spark, landed_file("2026-01/Socios0.zip", zipped(member))), block_bytes)
+    assert_same_rows(parse_records(blocks, schema).select(*"abc"), rows)
+
+
 def test_a_stray_quote_spoils_only_its_own_record(spark):
-    member = b'"a";"1"\n"b";"2" inches";"x"\n"c";"3"\n"d";"4"\n'
+    member = b'"a";"1"\n"b";"2" inches";"x"\n"c";"3"\n"d";"4\n"\n'
     blocks = text_blocks(archives(spark, landed_file("2026-01/Socios0.zip", zipped(member))))
     records = parse_records(blocks, schemas.schema_of("first second")).where("malformed IS NULL")
-    assert {("a", "1"), ("c", "3"), ("d", "4")} <= set(rows_of(records, "first", "second"))
+    assert {("a", "1"), ("c", "3"), ("d", "4\n")} <= set(rows_of(records, "first", "second"))
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
@@ -142,7 +155,9 @@ def test_empty_archives_empty_members_and_equal_member_names(spark, tmp_path):
     store = RawStore(spark, str(tmp_path))
 
     assert_same_rows(
-        audit_members(store.convert(files)).drop("file_path"), [("twice", 3, 1, 1, 5), ("empty", 0, 0, 0, 0)]
+        audit_members(store.convert(files)[landing.COMPANIES]).drop("file_path"), [
+            ("twice", 3, 1, 1, 5), ("empty", 0, 0, 0, 0)
+        ]
     )
     assert store.load(files) == LoadReport(run=1, archives=2, records=0, rejected=2, nul_bytes=1)
     assert_same_rows(store.rejected(landing.COMPANIES).select("record"), [("Ç",), ("�",)])

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from garimpo import schemas
-from garimpo.errors import SnapshotNotReady
+from garimpo.errors import MalformedRecords, SnapshotNotReady
 from garimpo.jobs.extraction import ExtractionReport, extract_snapshot
 from garimpo.jobs.history import LeadMaster, SectorHistory, backfill_leads, load_history
 from garimpo.jobs.ingestion import RawStore
@@ -23,10 +23,12 @@ from tests.support import (
     company,
     csv_records,
     establishment,
+    landed_file,
     landed_month,
     partner,
     rows_of,
     table,
+    zipped,
 )
 
 MONTHS = ["2025-12", "2026-01", "2026-02"]
@@ -173,6 +175,9 @@ def test_a_new_month_replaces_every_output_but_only_once_it_is_complete(spark, t
     for unready, message in [(february[:1], "no Empresas"), (cut_short, "size")]:
         with pytest.raises(SnapshotNotReady, match=message):
             extract_snapshot(table(spark, schemas.LANDED_FILES, january + unready), workspace)
+    short_record = landed_file("2026-02/Socios0.zip", zipped(b'"9";"2"\n'))
+    with pytest.raises(MalformedRecords, match="2026-02/Socios0.zip"):
+        extract_snapshot(table(spark, schemas.LANDED_FILES, [*february, short_record]), workspace)
     assert len(csv_records(workspace.extract)) == 2
 
     for _ in range(2):
