@@ -58,4 +58,4 @@ def score_explanation() -> Column:
         F.when(F.col("tem_telefone_valido"), "Tel ✓"),
         F.when(F.col("uf_top_imobiliario"), F.concat("uf", F.lit(" ✓"))),
     )
-    return F.when(strong_points == "", NO_POSITIVE_SIGNALS).otherwise(strong_points)
+    return F.coalesce(F.nullif(strong_points, F.lit("")), F.lit(NO_POSITIVE_SIGNALS))

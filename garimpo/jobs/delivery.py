@@ -16,11 +16,11 @@ logger = logging.getLogger(__name__)
 FILE_FORMATS = {"parquet": (write_parquet, read_parquet), "csv": (write_csv, read_csv)}
 
 
-def write_index(leads: DataFrame, path: str) -> DataFrame:
-    """Store the size of every delivery segment, the run's totals and the time, and return them."""
+def write_index(leads: DataFrame, folder: str) -> DataFrame:
+    """Store the size of every delivery segment, the run's totals and the time as ``index``, and return them."""
     index = segment_index(leads, DELIVERY.values()).withColumn("generated_at", F.current_timestamp())
-    write_parquet(index, path)
-    return read_parquet(leads.sparkSession, path, index.schema)
+    write_parquet(index, f"{folder}/index")
+    return read_parquet(leads.sparkSession, f"{folder}/index", index.schema)
 
 
 def _by_segment(members: DataFrame) -> DataFrame:
@@ -39,11 +39,12 @@ def deliver_segments(leads: DataFrame, folder: str, file_format: str = "parquet"
     write, read = FILE_FORMATS[file_format]
     members = _by_segment(fan_out(leads, DELIVERY.values(), DELIVERY_COLUMNS, in_order=True))
     _, index = concurrently(
-        spark, [partial(write, members, segments_folder, ["segment"]), partial(write_index, leads, f"{folder}/index")]
+        spark, [partial(write, members, segments_folder, ["segment"]), partial(write_index, leads, folder)]
     )
 
     sizes = dict(index.select("segment", "segment_rows").collect())
-    for name in (name for name, size in sizes.items() if size == 0):
-        write(members.drop("segment").limit(0), f"{segments_folder}/segment={name}")
+    for name, size in sizes.items():
+        if size == 0:
+            write(members.drop("segment").limit(0), f"{segments_folder}/segment={name}")
     logger.info("Delivered segments with these sizes: %s", sizes)
     return read(spark, segments_folder, members.schema).select(*members.columns)

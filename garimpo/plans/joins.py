@@ -80,4 +80,8 @@ def pairs_sharing(rows: DataFrame, key: Sequence[str], member: str, tile_rows: i
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     lows = tiled.select(*key, F.col(member).alias("low"), own_tile.alias("_row"), every_tile.alias("_column"))
     highs = tiled.select(*key, F.col(member).alias("high"), every_tile.alias("_row"), own_tile.alias("_column"))
-    return lows.join(highs, [*key, "_row", "_column"]).where("low < high").select(*key, "low", "high")
+
+    # The output dwarfs the input, so the tiles must be neither broadcast nor merged by their size.
+    tile, tasks = [*key, "_row", "_column"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = lows.repartition(tasks, *tile).join(highs.repartition(tasks, *tile).hint("merge"), tile)
+    return paired.where("low < high").select(*key, "low", "high")

@@ -28,7 +28,7 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the size of each delivery segment, with the totals of leads, qualified leads and groups."""
     inputs = Inputs(spark, data_dir)
-    return write_index(inputs.leads, f"{inputs.workspace.delivery}/index").drop("description", "generated_at")
+    return write_index(inputs.leads, inputs.workspace.delivery).drop("description", "generated_at")
 
 
 def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

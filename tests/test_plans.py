@@ -55,7 +55,7 @@ def test_hot_values_are_found_only_in_large_tables(spark, skewed):
     assert joins.sampled_hot_values(large, "key") == ["0"]
 
 
-def test_pairs_of_a_large_group_come_from_many_tasks(spark, as_if_large):
+def test_pairs_of_a_large_group_come_from_many_tasks(spark):
     members = [("large", n) for n in range(120)] + [("small", 1), ("small", 2), ("lone", 3)]
     pairs = joins.pairs_sharing(table(spark, "key string, member int", members), ["key"], "member", tile_rows=10)
     assert_same_rows(pairs, [(key, a, b) for key, a in members for other, b in members if key == other and a < b])
