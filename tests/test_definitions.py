@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from garimpo.queries.catalog import QUERIES
@@ -26,17 +28,34 @@ ORDERED_BY = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, request, name, folder):
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def folder(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folder):
+    """The columns and rows of each selected query. Small jobs leave most cores idle, so several run at once."""
     data_dir = request.getfixturevalue(folder)
-    result = QUERIES[name](spark, data_dir)
-    with duckdb_over(data_dir) as connection:
+    selected = (test.callspec.params for test in request.session.items if test.module is request.module)
+
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {case["name"]: pool.submit(run, case["name"]) for case in selected if case["folder"] == folder}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", defined_queries())
+def test_query_matches_its_definition(request, results, folder, name):
+    result_columns, actual = results[name].result()
+    with duckdb_over(request.getfixturevalue(folder)) as connection:
         definition = connection.sql(definition_sql(name))
         columns, expected = definition.columns, definition.fetchall()
 
-    actual = rows_of(result)
-    assert result.columns == columns
+    assert result_columns == columns
     assert_same_rows(actual, expected)
     assert expected or folder == "empty_dir", "the data should exercise the query"
 
