@@ -28,6 +28,7 @@ from tests.support import (
     partner,
     rows_of,
     table,
+    write_table,
     zipped,
 )
 
@@ -125,6 +126,17 @@ def test_months_without_records_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize("complete_months", [0, 1])
+def test_fewer_than_two_complete_months_have_no_changes(spark, tmp_path, complete_months):
+    files = landed_month("2026-01", [establishment("1")], [company("1")], [partner("1", "p001")])
+    write_table(tmp_path / "landed_files.parquet", schemas.LANDED_FILES, files[1 - complete_months :])
+    write_table(tmp_path / "free_mail_domains.parquet", schemas.FREE_MAIL_DOMAINS, [])
+    for query in (monthly.monthly_lead_changes, monthly.monthly_partner_changes, monthly.monthly_group_changes):
+        assert query(spark, str(tmp_path)).isEmpty()
+    for query in (monthly.monthly_backfill, monthly.lead_master_upsert):
+        assert query(spark, str(tmp_path)).count() == complete_months
+
+
 def test_master_survives_repeated_late_and_interrupted_merges(spark, tmp_path, monkeypatch):
     def month(*rows):
         return table(spark, "cnpj string, lead_score double, razao_social string, uf string", rows)
