@@ -150,6 +150,18 @@ DELIVERY = {
 }
 
 
+def _fan_out_together(
+    leads: DataFrame, segments: Sequence[Segment], columns: Sequence[str], order: Order | None
+) -> DataFrame:
+    """Segments without a limit, from one pass over the leads and at most one sort."""
+    members = _with_reason_if_shown(leads, columns)
+    if order:
+        in_any = " OR ".join(f"({segment.condition})" for segment in segments)
+        members = sorted_evenly(members.where(in_any), total_order(order, columns))
+    names = F.concat_ws("\n", *(F.when(F.expr(segment.condition), segment.name) for segment in segments))
+    return members.select(F.explode(F.split(names, "\n")).alias("segment"), *columns).where("segment != ''")
+
+
 def fan_out(leads: DataFrame, segments: Iterable[Segment], columns: Sequence[str], in_order: bool = False) -> DataFrame:
     """One row per ``segment`` and lead in it.
 
@@ -161,12 +173,6 @@ def fan_out(leads: DataFrame, segments: Iterable[Segment], columns: Sequence[str
         if segment.limit is None:
             unlimited[segment.order if in_order else None].append(segment)
         else:
-            parts.append(segment.members(leads, columns).withColumn("segment", F.lit(segment.name)))
-
-    for order, alike in unlimited.items():
-        names = F.concat_ws("\n", *(F.when(F.expr(segment.condition), segment.name) for segment in alike))
-        members = _with_reason_if_shown(leads, columns).select(*columns, names.alias("segment")).where("segment != ''")
-        if order:
-            members = sorted_evenly(members, total_order(order, columns))
-        parts.append(members.withColumn("segment", F.explode(F.split("segment", "\n"))))
-    return reduce(DataFrame.unionByName, parts).select("segment", *columns)
+            parts.append(segment.members(leads, columns).select(F.lit(segment.name).alias("segment"), "*"))
+    parts += [_fan_out_together(leads, alike, columns, order) for order, alike in unlimited.items()]
+    return reduce(DataFrame.unionByName, parts)
