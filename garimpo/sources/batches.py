@@ -23,16 +23,21 @@ class BatchedTable:
     folder: str
     schema: StructType
 
-    def _marked(self, kind: str) -> list[int]:
-        markers = files.children(self.spark, f"{self.folder}/{kind}")
+    def mark(self, kind: str, batch: int) -> None:
+        """Durably note something about a batch."""
+        files.touch(self.spark, f"{self.folder}/_{kind}/{batch}")
+
+    def marked(self, kind: str) -> list[int]:
+        """The batches that have a kind of mark, ascending."""
+        markers = files.children(self.spark, f"{self.folder}/_{kind}")
         return sorted(int(marker) for marker in markers if marker.isdecimal())
 
     def committed(self) -> list[int]:
-        """The numbers of the visible batches, ascending."""
-        return self._marked("_commits")
+        """The visible batches, ascending."""
+        return self.marked("committed")
 
     def is_committed(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self.folder}/_commits/{batch}")
+        return files.exists(self.spark, f"{self.folder}/_committed/{batch}")
 
     def next_batch(self) -> int:
         """The number after the last commit, which a retry gets again."""
@@ -40,8 +45,8 @@ class BatchedTable:
 
     def reserve_batch(self) -> int:
         """A number that no other attempt has had or will get, for a commit that also covers other tables."""
-        batch = max(self._marked("_attempts"), default=0) + 1
-        files.touch(self.spark, f"{self.folder}/_attempts/{batch}")
+        batch = max(self.marked("reserved"), default=0) + 1
+        self.mark("reserved", batch)
         return batch
 
     def stage(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **options: str) -> None:
@@ -49,7 +54,7 @@ class BatchedTable:
         write_parquet(rows.select(*self.schema.names), f"{self.folder}/batch={batch}", partition_by, **options)
 
     def commit(self, batch: int) -> None:
-        files.touch(self.spark, f"{self.folder}/_commits/{batch}")
+        self.mark("committed", batch)
 
     def write(self, rows: DataFrame, batch: int, **options: str) -> None:
         """Stage and commit a batch."""

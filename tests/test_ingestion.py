@@ -217,6 +217,16 @@ def test_what_a_failed_run_staged_is_not_published_by_a_later_run(spark, tmp_pat
     assert store.table(landing.COMPANIES).count() == 1
 
 
+def test_conversion_reuses_the_text_of_earlier_conversions_and_loads(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path))
+    converted, loaded, other, new = (company_archive(f"2026-01/Empresas{n}.zip", str(n)) for n in range(4))
+    store.convert(archives(spark, converted, other))
+    store.load(archives(spark, loaded))
+
+    blocks = store.convert(archives(spark, unreadable(converted), unreadable(loaded), new))[landing.COMPANIES]
+    assert_same_rows(parse_records(blocks, schemas.COMPANIES).select("cnpj_basico"), [("0",), ("1",), ("3",)])
+
+
 def test_reruns_skip_loaded_archives_and_pick_up_late_and_completed_ones(spark, tmp_path):
     store = RawStore(spark, str(tmp_path))
     first, second = company_archive("2026-01/Empresas0.zip", "1", "1"), company_archive("2026-01/Empresas1.zip", "2")
