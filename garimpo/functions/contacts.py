@@ -42,6 +42,11 @@ def is_valid_email(email: Column) -> Column:
     return _is_wholly(email, EMAIL_PATTERN)
 
 
+def valid_address(email: Column) -> Column:
+    """A valid e-mail without its final line feed, the only white space it can have; null for any other text."""
+    return F.when(is_valid_email(email), F.rtrim(email, F.lit("\n")))
+
+
 def is_valid_phone(number: Column) -> Column:
     """Whether the number, as registered and without its area code, is 8 to 11 digits."""
     return _is_wholly(number, PHONE_PATTERN)

@@ -35,15 +35,21 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
 
 
+def _is_ascii(text: Column) -> Column:
+    """A cheap test that spares most texts the slow ``translate``."""
+    return F.octet_length(text) == F.length(text)
+
+
 def ascii_upper(text: Column) -> Column:
     """Upper-case the letters a to z and leave every other character alone."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.upper(text)).otherwise(F.translate(text, string.ascii_lowercase, string.ascii_uppercase))
+    letter_by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(letter_by_letter)
 
 
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits in a name, upper-cased and without accents; no words for null."""
-    plain = F.translate(F.upper(or_empty(text)), _ACCENTED, _UNACCENTED)
+    upper = F.upper(or_empty(text))
+    plain = F.when(_is_ascii(text), upper).otherwise(F.translate(upper, _ACCENTED, _UNACCENTED))
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 

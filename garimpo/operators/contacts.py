@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.functions.contacts import NO_PHONE, cleaned_phone, international_phone, is_valid_email, whatsapp_url
-from garimpo.functions.text import or_empty, strip
+from garimpo.functions.contacts import NO_PHONE, cleaned_phone, international_phone, valid_address, whatsapp_url
+from garimpo.functions.text import or_empty
 from garimpo.operators.segments import BY_SCORE, Segment, total_order
 from garimpo.plans.ordering import Numbered, Order, ascending, breaking_ties, first_per_group, numbered, sorted_by
 from garimpo.plans.scratch import materialize
@@ -68,5 +68,4 @@ def phone_list(leads: DataFrame, order: Order = BY_SCORE) -> Numbered:
 
 def address_list(leads: DataFrame, order: Order = BY_SCORE) -> Numbered:
     """The distinct valid e-mail addresses. They are judged as registered, then stripped; case is kept."""
-    email = F.col("email")
-    return _by_first_appearance(leads, "email", F.when(is_valid_email(email), strip(email)), order)
+    return _by_first_appearance(leads, "email", valid_address(F.col("email")), order)

@@ -41,6 +41,9 @@ def extract_sector(
         {"cnpj": establishment_id(), "matriz_filial": office_type(F.col("matriz_filial"))}
     )
     chains = large_chains(establishments, sector) if chains is None else chains
+    if not establishments.isStreaming:
+        # Both tables grow, so neither is broadcast. The shuffle also evens out scoring, however the files are laid out.
+        companies = companies.hint("merge")
     joined = salted_join(selected, with_numeric_capital(companies), [*within, "cnpj_basico"], chains, spread_by="cnpj")
     return joined.select(*within, *schemas.EXTRACT.names)
 

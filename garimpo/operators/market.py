@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.config import ACTIVE
-from garimpo.functions.contacts import NO_PHONE, cleaned_phone, is_valid_email
-from garimpo.functions.text import or_empty, strip
+from garimpo.functions.contacts import NO_PHONE, cleaned_phone, valid_address
+from garimpo.functions.text import or_empty
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _SKETCH_BITS = 14
+_PADDED_CODE = " *([0-9]{7}) *"
 
 
 def _active(establishments: DataFrame) -> DataFrame:
@@ -21,17 +22,16 @@ def _phone_or_null() -> Column:
 
 def market_by_activity(establishments: DataFrame) -> DataFrame:
     """For each well-formed activity code, primary or secondary: its active establishments, companies and states."""
-    primary = F.trim("cnae_principal")
-    secondary = F.transform(F.split(or_empty("cnae_secundario"), ","), lambda code: F.trim(code))
-    codes = F.array_distinct(F.array_prepend(secondary, primary))
+    primary = F.regexp_extract_all(or_empty("cnae_principal"), F.lit(rf"\A{_PADDED_CODE}\z"))
+    secondary = F.regexp_extract_all(or_empty("cnae_secundario"), F.lit(rf"(?:\A|,){_PADDED_CODE}(?=,|\z)"))
     return (
         _active(establishments)
-        .select("cnpj_basico", "uf", primary.alias("primary"), F.explode(codes).alias("cnae"))
-        .where(F.col("cnae").rlike(r"\A[0-9]{7}\z"))
+        .withColumn("cnae", F.explode_outer(F.array_union(primary, secondary)))
+        .where("cnae IS NOT NULL")
         .groupBy("cnae")
         .agg(
             F.count("*").alias("establishments"),
-            F.count_if(F.col("cnae") == F.col("primary")).alias("as_primary"),
+            F.count_if(F.col("cnae") == F.trim("cnae_principal")).alias("as_primary"),
             F.count_distinct("cnpj_basico").alias("companies"),
             F.count_distinct("uf").alias("states"),
         )
@@ -68,10 +68,8 @@ def overused_contacts(establishments: DataFrame, one_in: int = 1000) -> DataFram
 
     These are bookkeepers' offices and fillers rather than the companies' own contacts.
     """
-    email = F.col("email")
-    contacts = establishments.select(
-        _phone_or_null().alias("phone"), F.when(is_valid_email(email), F.lower(strip(email))).alias("email")
-    )
+    email = F.lower(valid_address(F.col("email")))
+    contacts = establishments.select(_phone_or_null().alias("phone"), email.alias("email"))
     counts = (
         contacts.unpivot([], ["phone", "email"], "contact_kind", "contact")
         .where("contact IS NOT NULL")

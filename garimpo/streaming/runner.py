@@ -12,7 +12,7 @@ from garimpo.plans.scratch import scratch_path
 from garimpo.sources.formats import read_parquet
 
 REPLAY_BATCHES = 3
-MAX_SHARD_ROWS = 250_000
+MIN_SHARD_ROWS = 10_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -53,7 +53,7 @@ def replay_table(
     table = read_parquet(spark, path, schema)
     if len(table.inputFiles()) < batches:
         rows = max(1, table.count())
-        shards = batches * math.ceil(rows / (batches * MAX_SHARD_ROWS))
+        shards = batches * min(spark.sparkContext.defaultParallelism, max(1, rows // (batches * MIN_SHARD_ROWS)))
         path = scratch_path(spark, "shards")
         table.select(*columns or schema.names).write.option("maxRecordsPerFile", math.ceil(rows / shards)).parquet(path)
         table = read_parquet(spark, path, schema)
