@@ -30,7 +30,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-def _lowest_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each node number, the lowest one it is connected to, by hooking and pointer jumping."""
     lowest = np.arange(node_count)
     while len(left):
@@ -51,7 +51,7 @@ def label_within_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> I
         by_ticket = np.argsort(tickets, kind="stable")
         left, right = np.split(np.argsort(by_ticket)[ends], 2)
         names = names.take(by_ticket)
-        yield pa.record_batch({"node": names, "label": names.take(_lowest_connected(len(names), left, right))})
+        yield pa.record_batch({"node": names, "label": names.take(lowest_connected(len(names), left, right))})
 
 
 def finish_search(stakes: pa.Table) -> pa.Table:

@@ -27,13 +27,14 @@ MAX_PASSES = 100
 def _contract(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     """One pass: every ``node`` with its sorted ``labels``, of which it has at most one per block."""
     tickets = {f"{end}_ticket": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    kind = edges.schema["src"].dataType.simpleString()
     return (
         edges.withColumns(tickets)
         .withColumn("home", F.greatest(*tickets))
         .hint("rebalance", "home")
         # A retried task must cut the same blocks, so the order within the partition is fixed.
         .sortWithinPartitions("home", "src", "dst")
-        .mapInArrow(partial(label_within_blocks, block_rows=block_edges), "node string, label string")
+        .mapInArrow(partial(label_within_blocks, block_rows=block_edges), f"node {kind}, label {kind}")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("label")).alias("labels"))
     )
@@ -53,7 +54,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_p
     """Give every ``node`` of an undirected graph a ``component``, which is named after one of its nodes.
 
     Args:
-        edges: Non-null text columns ``src`` and ``dst``.
+        edges: Non-null columns ``src`` and ``dst``, both text or both integers.
         block_edges: About the most edges that a task holds in memory at once.
         max_passes: When to give up.
 
