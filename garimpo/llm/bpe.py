@@ -1,101 +1,24 @@
-"""Byte-pair encoding by dynamic programming over prefixes, and decoding.
-
-Any prefix of a BPE encoding is itself the encoding of its text. So each prefix of a word has exactly one right last
-token: the one that ends there and that BPE would leave apart from the last token of the prefix before it. An automaton
-lists the tokens that are suffixes of each prefix, a pair test picks the right one, and the ids are read off backwards.
-No merge is ever carried out, and the time is linear even for a word of millions of characters (Berglund and van der
-Merwe, "Formalizing BPE tokenization", 2023).
+"""Encode and decode text columns with a byte-level BPE vocabulary.
 
+Ids come from the per-prefix dynamic programme of ``MergeTable``, run once for each distinct word that a task meets.
 Normalising and splitting into words is left to the definition's own components, whose Unicode tables decide them.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from garimpo.llm.merge_table import MergeTable
 from garimpo.llm.texts import text_blocks, whole_text
-from garimpo.llm.tokenizing import BlockEncoder, load_tokenizer, require_word_cuts, token_bytes
-
-_REMEMBERED_WORDS = _REMEMBERED_PAIRS = 2**18
-# Byte-level words never hold a plain space, so it can mark the end of one.
-_WORD_END = " "
-
-
-class MergeTable:
-    """A vocabulary with its tokens numbered by age: first the alphabet, then the result of each merge in turn."""
-
-    def __init__(self, model: dict):
-        suffix = model.get("end_of_word_suffix") or ""
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        alphabet = [token for token in model["vocab"] if token[1:] in ("", suffix)]
-        self._word_end = _WORD_END if suffix else ""
-        self._first_merged = len(alphabet)
-        self._parts = [None] * len(alphabet)
-
-        ages = {token: age for age, token in enumerate(alphabet)}
-        spellings = [token[0] + _WORD_END if token[1:] else token for token in alphabet]
-        for left, right in merges:
-            if left not in ages or right not in ages or left + right in ages:
-                raise ValueError(f"The merge of {left!r} and {right!r} must make a new token from earlier ones.")
-            ages[left + right] = len(spellings)
-            self._parts.append((ages[left], ages[right]))
-            spellings.append(spellings[ages[left]] + spellings[ages[right]])
-        self._merged = {parts: age for age, parts in enumerate(self._parts) if parts}
-        self._ids = [model["vocab"][token] for token in ages]
-        self._lengths = [len(spelling) for spelling in spellings]
-
-        # A token that is not the encoding of its own text can never be produced.
-        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        reachable = set()
-        for age, parts in enumerate(self._parts):
-            if not parts or reachable.issuperset(parts) and self._stay_apart(*parts, before=age):
-                reachable.add(age)
-                self._suffixes.add_word(spellings[age], age)
-        self._suffixes.make_automaton()
-
-    def _stay_apart(self, left: int, right: int, before: float = float("inf")) -> bool:
-        """Whether no merge older than ``before`` crosses the seam of two tokens while their texts are encoded.
-
-        The younger token is taken apart in turn, which visits every pair that ever meets at the seam.
-        """
-        while self._merged.get((left, right), before) >= before:
-            if left > right and left >= self._first_merged:
-                before, left = left, self._parts[left][1]
-            elif right >= self._first_merged:
-                # Of two equal merges the left one goes first, and here that is the one at the seam.
-                before, right = right + 1, self._parts[right][0]
-            else:
-                return True
-        return False
-
-    def word_encoder(self) -> Callable[[str], tuple[int, ...]]:
-        """A function from one byte-level word to its ids."""
-        lengths, ids, suffixes, word_end = self._lengths, self._ids, self._suffixes.iter, self._word_end
-        stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-
-        def encode(word: str) -> tuple[int, ...]:
-            word += word_end
-            last_tokens, settled = [0] * len(word), -1
-            for end, token in suffixes(word):
-                if end != settled:
-                    previous_end = end - lengths[token]
-                    if previous_end < 0 or stay_apart(last_tokens[previous_end], token):
-                        last_tokens[end], settled = token, end
-            backwards, end = [], len(word) - 1
-            while end >= 0:
-                token = last_tokens[end]
-                backwards.append(ids[token])
-                end -= lengths[token]
-            return tuple(backwards[::-1])
-
-        return lru_cache(_REMEMBERED_WORDS)(encode)
+from garimpo.llm.tokenizing import IdMemo, load_tokenizer, require_word_cuts, stretches, token_bytes
+
+# Added tokens are words of one character, from this private-use one on.
+_FIRST_RESERVED = 0xE000
 
 
 def _require_supported(spec: dict) -> None:
@@ -128,39 +51,36 @@ class BytePairCodec:
         spec, tokenizer = json.loads(definition), load_tokenizer(definition)
         _require_supported(spec)
         require_word_cuts(tokenizer)
-        self._table = MergeTable(spec["model"])
+        added = {chr(_FIRST_RESERVED + place): token for place, token in enumerate(spec["added_tokens"])}
+        self._table = MergeTable(spec["model"], {word: token["id"] for word, token in added.items()})
+        self._added_words = {token["content"]: word for word, token in added.items()}
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
         tokens = [tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1)]
         self._restores_bytes = bool(spec["decoder"])
         self._spellings = pa.array(token_bytes(tokens) if self._restores_bytes else tokens)
 
-    def _stretch_encoder(self) -> Callable[[str], list[int]]:
-        added, split, encode_word = self._added, self._pre_tokenizer.pre_tokenize_str, self._table.word_encoder()
+    def _words(self, texts: Sequence[str]) -> tuple[pa.Array, list[int]]:
+        """The byte-level words of some texts, and each text's first word followed by the total."""
+        added, split = self._added_words, self._pre_tokenizer.pre_tokenize_str
         normalize = self._normalizer.normalize_str if self._normalizer else str
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         around_added = re.compile(f"({longest_first or '(?!)'})").split
-
-        def encode(stretch: str) -> list[int]:
-            ids = []
-            for part in around_added(stretch):
-                if part in added:
-                    ids.append(added[part])
-                else:
-                    for word, _ in split(normalize(part)):
-                        ids += encode_word(word)
-            return ids
-
-        return encode
+        words, firsts = [], [0]
+        for text in texts:
+            for part in around_added(text):
+                words += [added[part]] if part in added else [word for word, _ in split(normalize(part))]
+            firsts.append(len(words))
+        return pa.array(words, pa.large_string()), firsts
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, however long, with no special tokens added. Null or empty text gives no ids."""
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = BlockEncoder(self._stretch_encoder())
+            word_memo = IdMemo(self._table.encode)
+            stretch_memo = IdMemo(lambda new: word_memo.joined_ids(*self._words(new)))
             for block in text_blocks(pa.record_batch({"text": texts}) for texts in batches):
-                yield encoder.encode(block["text"])
+                yield stretch_memo.joined_ids(*stretches(block["text"]))
 
         # This keeps the optimizer from copying the call into each expression that uses the ids.
         return F.arrow_udf(encode_batches, "array<int>").asNondeterministic()(whole_text(text))

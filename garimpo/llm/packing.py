@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.llm.texts import id_and_text, shares_of_text, text_blocks
-from garimpo.llm.tokenizing import BlockEncoder, load_tokenizer, merge_ranks, require_word_cuts, stretch_encoder
+from garimpo.llm.tokenizing import load_tokenizer, merge_ranks, require_word_cuts, stretch_memo, stretches
 
 GROUP_BYTES = 16 * 2**20
 
@@ -92,9 +92,9 @@ def pack_documents(
     ranks = merge_ranks(tokenizer)
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        encoder = BlockEncoder(stretch_encoder(tokenizer, ranks))
+        memo = stretch_memo(tokenizer, ranks)
         blocks = text_blocks(group.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches())
-        cut = [_cut(block["doc_id"], encoder.encode(block["text"]), capacity, end_id) for block in blocks]
+        cut = [_cut(block["doc_id"], memo.joined_ids(*stretches(block["text"])), capacity, end_id) for block in blocks]
         pieces = pa.Table.from_batches(cut)
         bins, offsets = first_fit_decreasing(pieces["length"].to_numpy(), capacity)
         sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + bins

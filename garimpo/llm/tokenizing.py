@@ -15,9 +15,10 @@ from tokenizers import Tokenizer
 from garimpo.errors import MissingInput
 from garimpo.llm.texts import byte_view, is_blank
 
-# A task remembers the ids of about this many stretches.
-REMEMBERED_STRETCHES = 1_000_000
+# A task remembers the ids of about this many strings.
+REMEMBERED_STRINGS = 1_000_000
 
+_ID_LIST = pa.list_(pa.int32())
 # How a byte-level pre-tokenizer splits text.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Below this character, all recent versions of Unicode agree on what is a letter, a number or white space.
@@ -52,20 +53,20 @@ def token_bytes(tokens: Iterable[str]) -> list[bytes]:
     return [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in tokens]
 
 
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before every blank that a word follows. Also returns each text's first stretch, and the total."""
     data, bounds = byte_view(texts)
     blanks = np.flatnonzero(is_blank(data[:-1]))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[_WORD_START[data[blanks + 1]]]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return stretches, np.searchsorted(cuts, bounds)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, bounds)
 
 
 def require_word_cuts(tokenizer: Tokenizer) -> None:
     """Raise ``ValueError`` for a tokenizer whose tokens can reach across the blank before a word."""
-    parts = [_PROBE, *_stretches(pa.array([_PROBE]))[0].to_pylist()]
+    parts = [_PROBE, *stretches(pa.array([_PROBE]))[0].to_pylist()]
     whole, *pieces = (tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
     added = tokenizer.get_added_tokens_decoder().values()
     reaching = any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
@@ -73,29 +74,28 @@ def require_word_cuts(tokenizer: Tokenizer) -> None:
         raise ValueError("This tokenizer does not split text at the blank before each word.")
 
 
-class BlockEncoder:
-    """Encodes whole blocks of texts, given a function that encodes one stretch."""
+class IdMemo:
+    """Remembers the ids of strings, so that the function that encodes a list of them sees each only once."""
 
-    def __init__(self, encode_stretch: Callable[[str], Sequence[int]]):
-        self._encode_stretch = encode_stretch
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode_all: Callable[[Sequence[str]], pa.ListArray]):
+        self._encode_all = encode_all
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LIST)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
+        places = np.full(len(distinct) + 1, -1)
+        places[pc.index_in(self._known, distinct).fill_null(-1).to_numpy()] = np.arange(len(self._known))
+        places = places[:-1]
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        new_ids = pa.array(map(self._encode_stretch, new.to_numpy(zero_copy_only=False)), self._known_ids.type)
-        known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        # Frequent stretches turn up early, so the earliest ones are those worth keeping.
-        self._known = pa.concat_arrays([self._known, new])[:REMEMBERED_STRETCHES]
-        self._known_ids = known_ids[:REMEMBERED_STRETCHES]
+        known_ids = pa.concat_arrays([self._known_ids, self._encode_all(new.to_numpy(zero_copy_only=False))])
+        # Frequent strings turn up early, so the earliest ones are those worth keeping.
+        self._known = pa.concat_arrays([self._known, new])[:REMEMBERED_STRINGS]
+        self._known_ids = known_ids[:REMEMBERED_STRINGS]
         return known_ids.take(places)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each non-null text."""
-        stretches, firsts = _stretches(texts)
-        numbered = stretches.dictionary_encode()
+    def joined_ids(self, strings: pa.Array, firsts: Sequence[int]) -> pa.ListArray:
+        """The ids of each run of the strings. ``firsts`` says where each run starts, followed by the total."""
+        numbered = strings.dictionary_encode()
         ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
@@ -119,8 +119,8 @@ def merge_ranks(definition: str) -> dict[bytes, int] | None:
     return dict(zip(token_bytes(tokens), ids))
 
 
-def stretch_encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[str], Sequence[int]]:
-    """Encode as the ``tokenizers`` library does. Its ``merge_ranks``, if any, make that five times faster."""
+def stretch_memo(definition: str, ranks: dict[bytes, int] | None) -> IdMemo:
+    """Encode ``stretches`` as the ``tokenizers`` library does; five times faster if there are ``merge_ranks``."""
     tokenizer = load_tokenizer(definition)
     added_starts = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
     ranked = ranks and tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -130,4 +130,4 @@ def stretch_encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable
             return ranked.encode_ordinary(stretch)
         return tokenizer.encode(stretch, add_special_tokens=False).ids
 
-    return encode
+    return IdMemo(lambda new: pa.array(map(encode, new), _ID_LIST, size=len(new)))
