@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on good text and one on bad. A text is compressed with each, window by window so
 that a long text cannot outgrow the dictionaries. The bytes that the good dictionary saves, per byte of text, are turned
-into a probability by logistic calibration on labelled rows that the dictionaries have not seen.
+into a probability by logistic calibration on labelled rows that the dictionaries have not seen. The calibration also
+knows the compressed size itself, because no dictionary makes a difference to a text that only repeats itself.
 """
 
 from collections.abc import Iterator
@@ -13,9 +14,12 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from garimpo.llm.texts import id_and_text, text_blocks, whole_text
+from garimpo.llm.texts import id_and_text, text_blocks, text_version, whole_text
+from garimpo.plans.ordering import ascending, first_per_group
 from garimpo.plans.scratch import materialize
+from garimpo.sources.formats import small_table
 
 SAMPLE_ROWS = 20_000
 WINDOW_BYTES = 512
@@ -24,8 +28,8 @@ TRAINING_WINDOWS = 8192
 DICTIONARY_BYTES = 64 * 2**10
 
 _LEVEL = 3
-# Counted with every text's length, so that a byte or two of difference says little about a very short one.
-_DAMPING_BYTES = 64
+# Every text is measured as if it had this much more that both dictionaries halve, since a few bytes prove little.
+_NEUTRAL_BYTES = WINDOW_BYTES // 2
 
 
 def _windows(text: str) -> Iterator[bytes]:
@@ -33,6 +37,10 @@ def _windows(text: str) -> Iterator[bytes]:
     return (content[start : start + WINDOW_BYTES] for start in range(0, len(content), WINDOW_BYTES))
 
 
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(_LEVEL, prepared, write_content_size=False, write_dict_id=False)
@@ -40,32 +48,33 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries of at most ``DICTIONARY_BYTES``, and the calibration of their difference."""
+    """Two dictionaries of at most ``DICTIONARY_BYTES``, and the weights that calibrate their ``measures``."""
 
     good_dictionary: bytes
     bad_dictionary: bytes
-    slope: float = 0.0
+    slopes: tuple[float, ...] = (0.0, 0.0)
     intercept: float = 0.0
 
-    def saving(self, text: Column | str) -> Column:
-        """How much smaller the good dictionary makes the whole text than the bad one does, per byte."""
+    def measures(self, texts: pa.Array) -> np.ndarray:
+        """For each whole text, per byte: how much smaller the good dictionary makes it than the bad, and its mean size."""
+        good, bad = _compressor(self.good_dictionary).compress, _compressor(self.bad_dictionary).compress
+        measures = np.empty((len(texts), 2))
+        for row, text in enumerate(texts):
+            size, with_good, with_bad = _NEUTRAL_BYTES, _NEUTRAL_BYTES / 2, _NEUTRAL_BYTES / 2
+            for window in _windows(text.as_py()):
+                size += len(window)
+                with_good += len(good(window))
+                with_bad += len(bad(window))
+            measures[row] = (with_bad - with_good) / size, (with_bad + with_good) / 2 / size
+        return measures
 
-        def measure(texts: pa.Array) -> pa.Array:
-            good, bad = _compressor(self.good_dictionary).compress, _compressor(self.bad_dictionary).compress
-            savings = []
-            for one in texts:
-                saved, size = 0, _DAMPING_BYTES
-                for window in _windows(one.as_py()):
-                    saved += len(bad(window)) - len(good(window))
-                    size += len(window)
-                savings.append(saved / size)
-            return pa.array(savings, pa.float64())
+    def score(self, text: Column | str) -> Column:
+        """The probability that the text is good. A null or empty text is scored as one that neither dictionary favours."""
 
-        return F.arrow_udf(measure, "double")(whole_text(text))
+        def chances(texts: pa.Array) -> pa.Array:
+            return pa.array(_logistic((self.measures(texts) * self.slopes).sum(axis=1) + self.intercept))
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that the text is good. A null or empty text saves nothing and is scored for that."""
-        return 1 / (1 + F.exp(-(self.slope * self.saving(text) + self.intercept)))
+        return F.arrow_udf(chances, "double")(whole_text(text))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
@@ -78,8 +87,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Da
         for label in (0, 1)
         for place, row in enumerate(row for row in drawn if row.label == label)
     ]
-    chosen = docs.sparkSession.createDataFrame(rows, "doc_id long, label int, for_dictionary boolean")
-    return materialize(id_and_text(docs).join(F.broadcast(chosen), "doc_id"))
+    chosen = small_table(docs.sparkSession, rows, StructType.fromDDL("doc_id long, label int, for_dictionary boolean"))
+    sampled = id_and_text(docs, text_version()).join(F.broadcast(chosen), "doc_id")
+    return materialize(first_per_group(sampled, ["doc_id"], ascending("version")))
 
 
 def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,18 +113,24 @@ def _train_dictionary(windows: list[bytes]) -> bytes:
         return b" ".join([b"", *windows])[:DICTIONARY_BYTES]
 
 
-def _calibrate(savings: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt scaling, whose softened targets keep them finite for separable classes."""
+def _calibrate(measures: np.ndarray, is_good: np.ndarray) -> list[float]:
+    """The slopes and intercept of Platt scaling, whose softened targets keep them finite for separable classes."""
     good, bad = is_good.sum(), (~is_good).sum()
-    if not (good and bad and np.ptp(savings)):
-        return 0.0, float(np.log((good + 1) / (bad + 1)))
+    if not (good and bad):
+        return [0.0, 0.0, float(np.log((good + 1) / (bad + 1)))]
     targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs, weights = np.column_stack([savings, np.ones(len(savings))]), np.zeros(2)
-    for _ in range(50):
-        predicted = (1 + np.tanh(inputs @ weights / 2)) / 2
+    inputs, weights = np.column_stack([measures, np.ones(len(measures))]), np.zeros(3)
+
+    def loss(trial: np.ndarray) -> float:
+        return (np.logaddexp(0, inputs @ trial) - targets * (inputs @ trial)).sum()
+
+    # Newton's method, with shorter steps wherever a whole one would overshoot.
+    for _ in range(30):
+        predicted = _logistic(inputs @ weights)
         curvature = inputs.T * (predicted * (1 - predicted)) @ inputs
-        weights += np.linalg.lstsq(curvature, inputs.T @ (targets - predicted))[0]
-    return float(weights[0]), float(weights[1])
+        step = np.linalg.lstsq(curvature, inputs.T @ (targets - predicted))[0]
+        weights = min((weights + share * step for share in (0, 1, 1 / 2, 1 / 8, 1 / 64)), key=loss)
+    return weights.tolist()
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> CompressionClassifier:
@@ -134,11 +150,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     windows = min(len(good), len(bad))
     raw = CompressionClassifier(_train_dictionary(good[:windows]), _train_dictionary(bad[:windows]))
 
-    unseen = sample.where(~F.col("for_dictionary")).withColumn("saving", raw.saving("text"))
-    measured = sorted(unseen.groupBy("doc_id", "label").agg(F.min("saving").alias("saving")).collect())
-    savings, is_good = np.array([row.saving for row in measured]), np.array([row.label for row in measured], bool)
-    slope, intercept = _calibrate(savings, is_good)
-    return replace(raw, slope=slope, intercept=intercept)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*raw.measures(batch["text"]).T, batch["label"]], ["saving", "size", "label"])
+
+    unseen = sample.where(~F.col("for_dictionary")).mapInArrow(measure, "saving double, size double, label int")
+    measured = np.array(sorted(unseen.collect())).reshape(-1, 3)
+    *slopes, intercept = _calibrate(measured[:, :2], measured[:, 2] == 1)
+    return replace(raw, slopes=tuple(slopes), intercept=intercept)
 
 
 def keep_good(docs: DataFrame, classifier: CompressionClassifier, threshold: float) -> DataFrame:
