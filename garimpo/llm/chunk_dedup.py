@@ -25,13 +25,13 @@ WINDOW_WORDS = 8
 
 # The hash has 16 bits, so it forgets a byte after 16 more. These hold at most 8 words with their spaces.
 _GEAR_BYTES = 16
-_GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
+GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 _SPANS = "doc_id long, version int, start int, end int, digest long"
 
 
 def gear_hashes(words: Words) -> np.ndarray:
     """The value of ``hash = 2 * hash + gear[byte]`` after each word and its space, starting from 0 in each text."""
-    rolled = np.concatenate([np.zeros(1, np.uint16), _GEAR[words.joined]])
+    rolled = np.concatenate([np.zeros(1, np.uint16), GEAR[words.joined]])
     # Each pass doubles the number of bytes that a position has taken in.
     for reach in (1, 2, 4, 8):
         rolled[reach:] += rolled[:-reach] << reach
