@@ -34,6 +34,8 @@ _PARCELS = "shard int, entries long, parcel binary"
 _TEXT_BYTES_PER_SHARD_TOKEN = 32
 # A shard with so many times its share of the entries is first merged in up to this many parts.
 _CROWDED, _MERGE_PARTS = 2, 64
+# Such shards are spotted in a sample of about this many tokens per shard.
+_SAMPLED_TOKENS = 2000
 # Words are known by 63 bits of their hash, and the end of a text by zero.
 _END_HASH = 0
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -248,19 +250,22 @@ def _count_words(texts: DataFrame, shard_tokens: int) -> Vocabulary:
     return Vocabulary(files, np.concatenate([[0], np.cumsum(sizes)]), tokens)
 
 
-def _thin_crowded_shards(parcels: DataFrame, shard_tokens: int) -> DataFrame:
-    """Merge the parcels of a shard with a very frequent pair of words in salted parts, ahead of its own task."""
+def _crowded_shards(sampled_parcels: DataFrame, shard_count: int) -> list[int]:
+    """The shards with far more than their share of the entries. This only steers salting, and never changes a count."""
+    entries = dict(sampled_parcels.groupBy("shard").sum("entries").collect()) if shard_count > _CROWDED else {}
+    fair_share = sum(entries.values()) / shard_count
+    return [shard for shard in entries if entries[shard] > _CROWDED * fair_share]
+
+
+def _merge_in_parts(parcels: DataFrame, crowded: Sequence[int], shard_tokens: int) -> DataFrame:
+    """Merge the parcels of shards with a very frequent pair of words in salted parts, ahead of their own tasks."""
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *keys, counts = _gathered(batches, shard_tokens)
         merged = tally(keys, counts)
         yield _parcels(np.full(len(merged[0]), key[0].as_py()), *merged)
 
-    sizes = parcels.groupBy("shard").agg(F.sum("entries").alias("entries"))
-    crowded = [row.shard for row in sizes.where(F.col("entries") > _CROWDED * shard_tokens).collect()]
-    if not crowded:
-        return parcels
-    is_crowded = F.col("shard").isin(crowded)
+    parcels, is_crowded = materialize(parcels), F.col("shard").isin(crowded)
     salted = parcels.where(is_crowded).withColumn("part", F.pmod(F.hash("parcel"), _MERGE_PARTS))
     return parcels.where(~is_crowded).union(salted.groupBy("shard", "part").applyInArrow(merge, _PARCELS))
 
@@ -278,7 +283,9 @@ def _build_tries(texts: DataFrame, vocabulary: Vocabulary, order: int, smoothing
         levels = prefix_levels(keys)
         return encode_trie(levels, counts, vocabulary.counts(levels[0].words), smoothing)
 
-    parcels = _thin_crowded_shards(materialize(texts.mapInArrow(count, _PARCELS)), shard_tokens)
+    parcels, sample = texts.mapInArrow(count, _PARCELS), texts.sample(min(1.0, _SAMPLED_TOKENS / shard_tokens), seed=0)
+    if crowded := _crowded_shards(sample.mapInArrow(count, _PARCELS), shard_count):
+        parcels = _merge_in_parts(parcels, crowded, shard_tokens)
     return _write_shards(parcels, shard_count, _CROWDED * shard_tokens, sections)[0]
 
 
