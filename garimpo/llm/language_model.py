@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from garimpo.llm.elias_fano import PackedInts
 from garimpo.llm.model_files import map_sections, write_sections
 from garimpo.llm.ngram_trie import Smoothing, dequantise, encode_trie, prefix_levels, quantise, read_trie, tally
-from garimpo.llm.texts import Words, byte_view, hash_ranges, id_and_text, run_starts, shares_of_text, text_blocks
+from garimpo.llm.texts import Words, id_and_text, run_starts, shares_of_text, text_blocks
 from garimpo.plans.scratch import materialize, scratch_path
 
 ORDER = 3
@@ -81,12 +82,8 @@ def _gathered(batches: Iterable[pa.RecordBatch], held_entries: int) -> np.ndarra
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of a block's distinct tokens, each token's index among them, and each text's first token."""
     words = Words.of(texts)
-    buffers = [None, pa.py_buffer(words.offsets), pa.py_buffer(words.joined)]
-    numbered = pa.Array.from_buffers(pa.large_binary(), len(words.origins), buffers).dictionary_encode()
-    data, bounds = byte_view(numbered.dictionary)
-    word_hashes = (hash_ranges(data, bounds[:-1], bounds[1:]) >> 1).view(np.int64)
-    hashes, places = np.unique(np.append(word_hashes, _END_HASH), return_inverse=True)
-    tokens = np.insert(places[numbered.indices.to_numpy()], words.firsts[1:], places[-1])
+    stream = np.insert((words.hashes() >> 1).view(np.int64), words.firsts[1:], _END_HASH)
+    tokens, hashes = pd.factorize(stream, sort=True, size_hint=len(stream) // 8)
     return hashes, tokens, words.firsts[:-1] + np.arange(len(texts))
 
 

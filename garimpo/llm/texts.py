@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8 * 2**20
 
 _SPACE = ord(" ")
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -107,6 +108,28 @@ class Words(NamedTuple):
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. All words take in eight bytes at a time; only very long ones go one by one."""
+        padded = np.append(self.joined, np.zeros(8, np.uint8))
+        from_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        starts, sizes = self.offsets[:-1], np.diff(self.offsets)
+        hashes, longer = _scrambled(from_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip")), np.flatnonzero(sizes > 8)
+        for done in (8, 16, 24):
+            following = from_byte[starts[longer] + done] & _FIRST_BYTES.take(sizes[longer] - done, mode="clip")
+            hashes[longer] = _scrambled(hashes[longer] ^ following)
+            longer = longer[sizes[longer] > done + 8]
+        hashes[longer] = hash_ranges(self.joined, starts[longer], self.offsets[longer + 1])
+        return hashes
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, applied in place: one to one, and every bit affects all others."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= factor
+    values ^= values >> 31
+    return values
+
 
 def hash_ranges(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, digest: Callable = xxhash.xxh3_64_intdigest, seed: int = 0
