@@ -14,11 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from garimpo.llm.merge_table import MergeTable
-from garimpo.llm.texts import text_blocks, whole_text
+from garimpo.llm.texts import slices, text_blocks, whole_text
 from garimpo.llm.tokenizing import IdMemo, load_tokenizer, require_word_cuts, stretches, token_bytes
 
 # Added tokens are words of one character, from this private-use one on.
 _FIRST_RESERVED = 0xE000
+_IDS_AT_ONCE = 2**18
 
 
 def _require_supported(spec: dict) -> None:
@@ -38,6 +39,11 @@ def _require_supported(spec: dict) -> None:
         raise ValueError(f"The tokenizer must have {' and '.join(missing)}.")
 
 
+def _in_slices(batches: Iterator[pa.ListArray]) -> Iterator[pa.ListArray]:
+    """Lists of ids a few at a time, since their spellings take several times their room."""
+    return (part for ids in batches for part in slices(ids, ids.offsets.to_numpy(), _IDS_AT_ONCE))
+
+
 class BytePairCodec:
     """Column functions that encode and decode exactly as the ``tokenizers`` library does with a JSON definition.
 
@@ -57,8 +63,8 @@ class BytePairCodec:
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
 
         tokens = [tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1)]
-        self._restores_bytes = bool(spec["decoder"])
-        self._spellings = pa.array(token_bytes(tokens) if self._restores_bytes else tokens)
+        self._spellings = pa.array(token_bytes(tokens) if spec["decoder"] else tokens, pa.binary())
+        self._separator = b"" if spec["decoder"] else b" "
 
     def _words(self, texts: Sequence[str]) -> tuple[pa.Array, list[int]]:
         """The byte-level words of some texts, and each text's first word followed by the total."""
@@ -73,29 +79,43 @@ class BytePairCodec:
             firsts.append(len(words))
         return pa.array(words, pa.large_string()), firsts
 
+    def _encoded_blocks(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        word_memo = IdMemo(self._table.encode)
+        stretch_memo = IdMemo(lambda new: word_memo.joined_ids(*self._words(new)))
+        for block in text_blocks(pa.record_batch({"text": texts}) for texts in batches):
+            yield stretch_memo.joined_ids(*stretches(block["text"]))
+
+    def _decoded(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of lists of known ids."""
+        bounds = ids.offsets.to_numpy()
+        spelled = self._spellings.take(ids.values[bounds[0] : bounds[-1]])
+        return pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], spelled, mask=ids.is_null()), self._separator)
+
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, however long, with no special tokens added. Null or empty text gives no ids."""
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            word_memo = IdMemo(self._table.encode)
-            stretch_memo = IdMemo(lambda new: word_memo.joined_ids(*self._words(new)))
-            for block in text_blocks(pa.record_batch({"text": texts}) for texts in batches):
-                yield stretch_memo.joined_ids(*stretches(block["text"]))
+            return self._encoded_blocks(batches)
 
-        # This keeps the optimizer from copying the call into each expression that uses the ids.
-        return F.arrow_udf(encode_batches, "array<int>").asNondeterministic()(whole_text(text))
+        return F.arrow_udf(encode_batches, "array<int>")(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included. Null gives null; null and unknown ids are skipped.
 
         A definition without a decoder joins its tokens by spaces. Bytes that are not UTF-8 become U+FFFD.
         """
-        spellings, restores_bytes = self._spellings, self._restores_bytes
 
-        def decode_batch(lists: pa.Array) -> pa.Array:
-            tokens = pa.ListArray.from_arrays(lists.offsets, spellings.take(lists.values), mask=lists.is_null())
-            return pc.binary_join(tokens, b"" if restores_bytes else " ")
+        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(self._decoded, _in_slices(batches))
+
+        known = F.filter(ids, lambda number: number.between(0, len(self._spellings) - 1))
+        return F.make_valid_utf8(F.arrow_udf(decode_batches, "binary")(known).cast("string"))
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` UTF-8 bytes. One worker does both steps."""
+
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in _in_slices(self._encoded_blocks(batches)):
+                yield pa.StructArray.from_arrays([ids, self._decoded(ids)], ["ids", "decoded"])
 
-        known = F.filter(ids, lambda number: number.between(0, len(spellings) - 1))
-        joined = F.arrow_udf(decode_batch, "binary" if restores_bytes else "string")(known)
-        return F.make_valid_utf8(joined.cast("string")) if restores_bytes else joined
+        return F.arrow_udf(there_and_back, "struct<ids: array<int>, decoded: binary>")(whole_text(text))

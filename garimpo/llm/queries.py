@@ -118,12 +118,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of BPE tokens of every text, with digests of its ids and of their decoded text."""
     codec = BytePairCodec(read_tokenizer(WORD_TOKENIZER))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("trip.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -52,14 +52,17 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(rows: pa.Array | pa.RecordBatch, bounds: np.ndarray, size: int) -> Iterator:
+    """Cut rows, whose content lies between the given bounds, into non-empty slices with about ``size`` of it."""
+    starts = np.flatnonzero(run_starts(bounds[:-1] // size))
+    return (rows.slice(start, end - start) for start, end in zip(starts, [*starts[1:], len(rows)]))
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches into non-empty blocks of about ``BLOCK_BYTES`` of text."""
     for batch in batches:
         if batch.num_rows:
-            block_of_row = byte_view(batch[column])[1][:-1] // BLOCK_BYTES
-            starts = np.flatnonzero(run_starts(block_of_row))
-            for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-                yield batch.slice(start, end - start)
+            yield from slices(batch, byte_view(batch[column])[1], BLOCK_BYTES)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

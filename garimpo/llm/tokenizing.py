@@ -18,6 +18,7 @@ from garimpo.llm.texts import byte_view, is_blank
 # A task remembers the ids of about this many strings.
 REMEMBERED_STRINGS = 1_000_000
 
+_STRINGS_AT_ONCE = 2**16
 _ID_LIST = pa.list_(pa.int32())
 # How a byte-level pre-tokenizer splits text.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,7 +88,9 @@ class IdMemo:
         places = places[:-1]
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        known_ids = pa.concat_arrays([self._known_ids, self._encode_all(new.to_numpy(zero_copy_only=False))])
+        parts = (new[start : start + _STRINGS_AT_ONCE] for start in range(0, len(new), _STRINGS_AT_ONCE))
+        new_ids = (self._encode_all(part.to_numpy(zero_copy_only=False)) for part in parts)
+        known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         # Frequent strings turn up early, so the earliest ones are those worth keeping.
         self._known = pa.concat_arrays([self._known, new])[:REMEMBERED_STRINGS]
         self._known_ids = known_ids[:REMEMBERED_STRINGS]
