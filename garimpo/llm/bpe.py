@@ -89,7 +89,8 @@ class BytePairCodec:
         """The bytes of lists of known ids."""
         bounds = ids.offsets.to_numpy()
         spelled = self._spellings.take(ids.values[bounds[0] : bounds[-1]])
-        return pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], spelled, mask=ids.is_null()), self._separator)
+        lists = pa.ListArray.from_arrays(bounds - bounds[0], spelled, mask=ids.is_null())
+        return pc.binary_join(lists, self._separator)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, however long, with no special tokens added. Null or empty text gives no ids."""

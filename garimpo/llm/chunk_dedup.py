@@ -18,7 +18,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from garimpo.llm.texts import Words, hash_ranges, id_and_text, run_starts, text_blocks, text_version, whole_text, wrapped
+from garimpo.llm.texts import (
+    Words,
+    hash_ranges,
+    id_and_text,
+    run_starts,
+    text_blocks,
+    text_version,
+    whole_text,
+    wrapped,
+)
 
 PASSAGE_WORDS = 50
 WINDOW_WORDS = 8

@@ -39,7 +39,7 @@ _QUERIES_AT_ONCE = 64
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place on the Hilbert curve of each row of grid coordinates (Skilling, "Programming the Hilbert curve", 2004)."""
+    """The place of each row of coordinates on the curve (Skilling, "Programming the Hilbert curve", 2004)."""
     axes = np.array(cells.T, np.int64, order="C")
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1

@@ -79,7 +79,7 @@ class EliasFano:
         return (self._select(indexes, ones=True) - indexes) << self._low.width | self._low[indexes]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first value that is not below each target, or the length; and whether it equals the target."""
+        """The index of the first value that is not below each target, or the length; and whether the two are equal."""
         targets = np.minimum(targets, self._largest + 1)
         highs, lows = targets >> self._low.width, targets & ((1 << self._low.width) - 1)
         # The values with the target's high bits lie between two zeros, and their low bits are sorted.

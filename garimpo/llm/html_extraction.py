@@ -47,7 +47,8 @@ def winning_paths(votes: DataFrame, templates: int, min_votes: int, min_share: f
     """The winning ``paths`` of each ``host``, most votes first and ties in text order."""
     valid = votes.where((F.col("host") != "") & F.col("path").isNotNull() & (F.col("votes") >= min_votes))
     leading = top_per_group(valid, ["host"], descending("votes") + ascending("path"), templates)
-    ranked = leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("position", "path", "votes"))).alias("all"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "path", "votes")))
+    ranked = leading.groupBy("host").agg(in_order.alias("all"))
     winners = F.filter("all", lambda entry: entry["votes"] >= min_share * F.col("all")[0]["votes"])
     return ranked.select("host", winners["path"].alias("paths"))
 

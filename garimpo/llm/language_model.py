@@ -51,7 +51,8 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
 def _parcels(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """Compress the rows of each run of one shard. Bytes of equal weight go together, since they are alike."""
     width = max(int(column.max(initial=0)) for column in columns).bit_length() // 8 + 1
-    planes = np.concatenate([column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width] for column in columns])
+    as_bytes = (column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8) for column in columns)
+    planes = np.concatenate([column.T[:width] for column in as_bytes])
     compress, header = zstandard.ZstdCompressor(1).compress, bytes([len(columns), width])
     rows = [(shard, run.stop - run.start, header + compress(planes[:, run].tobytes())) for shard, run in _runs(shards)]
     kinds = pa.struct({"shard": pa.int32(), "entries": pa.int64(), "parcel": pa.binary()})
@@ -195,7 +196,7 @@ class NgramModel:
         for lag, (shares, backoffs) in enumerate(self._look_up(ids[tokens])):
             interpolated = np.roll(shares, lag) + np.roll(context_backoffs, lag) * probabilities
             probabilities, context_backoffs = np.where(places_in_text >= lag, interpolated, probabilities), backoffs
-        sums = {"n_known": is_known.astype(np.int64)[tokens], "base_score": added[tokens], "score": np.log10(probabilities)}
+        sums = {"n_known": is_known[tokens] * 1, "base_score": added[tokens], "score": np.log10(probabilities)}
         per_text = {name: np.add.reduceat(values, firsts) for name, values in sums.items()}
         return pa.record_batch({"doc_id": block["doc_id"], "n_tokens": lengths, **per_text})
 
@@ -204,7 +205,7 @@ class NgramModel:
 
         ``score`` is the model's, and ``base_score`` that of unigram counts with ``ADDED_COUNT``, for comparison. Both
         treat all unknown words as one more token. A null or empty text is its end token alone. Repeated rows and null
-        ids each get a result row, equal texts get equal scores, other columns are ignored, and no documents give no rows.
+        ids each get a result row, equal texts score alike, other columns are ignored, and no documents give no rows.
         """
         columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         return id_and_text(docs).mapInArrow(lambda batches: map(self._score_block, text_blocks(batches)), columns)

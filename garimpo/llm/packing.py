@@ -5,8 +5,6 @@ tokenised and packed on its own. A tournament tree over the free room of its seq
 piece in logarithmic time.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

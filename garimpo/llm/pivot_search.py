@@ -3,7 +3,7 @@
 Candidates are scaled into the unit ball and lifted onto the sphere by one more coordinate; queries lie on its equator.
 There a greater inner product is a smaller distance (Neyshabur and Srebro, ICML 2015). Each candidate's distances to
 many pivots are computed once. The largest difference from the query's own is a lower bound of their distance, so
-candidates are scored in order of that bound until it passes the k-th best distance found (Micó, Oncina and Vidal, 1994).
+candidates are scored in order of that bound until it passes the k-th best distance (Micó, Oncina and Vidal, 1994).
 """
 
 import math
@@ -71,7 +71,7 @@ def _ticks(cosines: np.ndarray | float) -> np.ndarray:
 def eliminate(
     query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, table: np.ndarray, pivots: Pivots, depth: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the ``depth`` best vectors, and how many had to be scored. The table has a row per pivot."""
+    """The ids and scores of the ``depth`` best vectors, and how many were scored. The table has a row per pivot."""
     length = float(np.linalg.norm(query))
     own_distances = _ticks(pivots.points[:, :-1] @ query / (length or 1)).astype(np.int16)
     bounds = np.abs(table - own_distances[:, None]).max(axis=0) - _SLACK_TICKS
@@ -83,7 +83,8 @@ def eliminate(
         batch = order[scored : 2 * scored + 4 * depth]
         batch = batch[bounds[batch] <= radius]
         if may_overflow:
-            scores = np.clip(vectors[batch].astype(object) @ query.astype(object), _LONG.min, _LONG.max).astype(np.int64)
+            unbounded = vectors[batch].astype(object) @ query.astype(object)
+            scores = np.clip(unbounded, _LONG.min, _LONG.max).astype(np.int64)
         else:
             scores = vectors.take(batch, axis=0) @ query
         contends = scores >= (best_scores[-1] if len(best_scores) == depth else _LONG.min)

@@ -56,7 +56,7 @@ class CompressionClassifier:
     intercept: float = 0.0
 
     def measures(self, texts: pa.Array) -> np.ndarray:
-        """For each whole text, per byte: how much smaller the good dictionary makes it than the bad, and its mean size."""
+        """Per byte of each whole text: how much smaller the good dictionary makes it, and its mean compressed size."""
         good, bad = _compressor(self.good_dictionary).compress, _compressor(self.bad_dictionary).compress
         measures = np.empty((len(texts), 2))
         for row, text in enumerate(texts):
@@ -69,7 +69,7 @@ class CompressionClassifier:
         return measures
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the text is good. A null or empty text is scored as one that neither dictionary favours."""
+        """The probability that the text is good. A null or empty one scores as if neither dictionary favoured it."""
 
         def chances(texts: pa.Array) -> pa.Array:
             return pa.array(_logistic((self.measures(texts) * self.slopes).sum(axis=1) + self.intercept))

@@ -27,7 +27,12 @@ QUALITY_FOLDS = 5
 QUALITY_THRESHOLD = 0.3
 LANGUAGE_MODEL_FOLDS = 10
 
-SITE_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+SITE_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 # Words in an address that mark adult, gambling, drug, spam and advertising sites, and innocent uses of them.
 BLOCKED_WORDS = "adult porn xxx bets betting casino poker pills viagra phishing spam ads adserver".split()
 ALLOWED_PHRASES = ["adult^education", "young^adult", "anti^spam"]
@@ -134,7 +139,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = site_rules(_literal_rows(spark, SITE_RULES, "host", "path", "verdict"))
     rules = rules.union(pattern_rules(_literal_rows(spark, patterns, "pattern", "verdict")))
     judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
-    return judged.select("page_id", "host", "path", F.when(F.col("is_site_rule"), F.col("rule")).alias("rule"), "verdict")
+    site_rule = F.when(F.col("is_site_rule"), F.col("rule")).alias("rule")
+    return judged.select("page_id", "host", "path", site_rule, "verdict")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

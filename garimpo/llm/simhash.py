@@ -93,7 +93,7 @@ def _link_within_cells(cells: DataFrame, rows: int, max_distance: int, pivots: i
 
 def _part_masks(varying: Column, parts: int) -> Column:
     """Deal the set bits of ``varying`` in turn to so many masks."""
-    every_bit = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda place: F.call_function("shiftleft", _long(1), place))
+    every_bit = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
     bits = F.filter(every_bit, lambda bit: varying.bitwiseAND(bit) != 0)
 
     def mask(part: Column) -> Column:
@@ -156,7 +156,7 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     null_ids_last = F.struct(F.isnull("document.doc_id").alias("nameless"), "document")
     distinct = prints.groupBy("fingerprint").agg(F.min(null_ids_last).alias("first"), F.count("*").alias("copies"))
     distinct = materialize(distinct)
-    components = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    components = connected_components(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "component")
     component = F.coalesce("component", "fingerprint")
     placed = distinct.join(components, "fingerprint", "left").withColumn("component", component)
     firsts = distinct.join(components, "fingerprint").groupBy("component").agg(F.min("first").alias("earliest"))

@@ -116,7 +116,8 @@ class Words(NamedTuple):
         padded = np.append(self.joined, np.zeros(8, np.uint8))
         from_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
         starts, sizes = self.offsets[:-1], np.diff(self.offsets)
-        hashes, longer = _scrambled(from_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip")), np.flatnonzero(sizes > 8)
+        hashes = _scrambled(from_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+        longer = np.flatnonzero(sizes > 8)
         for done in (8, 16, 24):
             following = from_byte[starts[longer] + done] & _FIRST_BYTES.take(sizes[longer] - done, mode="clip")
             hashes[longer] = _scrambled(hashes[longer] ^ following)

@@ -22,7 +22,7 @@ MATCHES = "search_id long, vec_id long, score {score_type}"
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with an id and a finite ``embedding``; the least vector of a repeated id."""
+    """``vec_id`` and ``vector`` of the rows with an id and a finite ``embedding``; a repeated id keeps its least."""
     is_finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & is_finite)
     narrow = usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
@@ -96,7 +96,7 @@ class SearchSpace:
         answered = searches.join(found, "vec_id").select("vector", "key", "found")
         hot = hot_values(searches, "key", F.col("copies"))
 
-        asked = salted_join(queries.withColumnRenamed("vec_id", "query_id"), answered, ["vector", "key"], hot, "query_id")
+        asked = salted_join(queries.toDF("query_id", "vector", "key"), answered, ["vector", "key"], hot, "query_id")
         others = F.slice(F.filter("found", lambda match: match["vec_id"] != F.col("query_id")), 1, self.depth - 1)
         listed = asked.select("query_id", F.posexplode(others))
         return listed.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")

@@ -36,7 +36,7 @@ def components(nodes, links) -> dict:
 
 
 def hamming_groups(prints: dict[int, int], max_distance: int = 4) -> dict[int, int]:
-    close = (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= max_distance)
+    close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance)
     return components(prints, close)
 
 
@@ -61,7 +61,8 @@ class CountingModel:
 
     def __init__(self, texts, order: int, discount: float, prior: float):
         self.order, self.discount, self.prior = order, discount, prior
-        self.counts = Counter(ngram[start:] for text in texts for ngram in self.ngrams(text) for start in range(len(ngram)))
+        ngrams = (ngram for text in texts for ngram in self.ngrams(text))
+        self.counts = Counter(ngram[start:] for ngram in ngrams for start in range(len(ngram)))
         self.totals, self.successors = Counter(), Counter()
         for ngram, count in self.counts.items():
             self.totals[ngram[:-1]] += count
@@ -80,6 +81,7 @@ class CountingModel:
     def scores(self, text) -> tuple[int, int, float, float]:
         """The number of tokens, how many are known, the base score and the score."""
         ngrams = self.ngrams(text)
-        counts, divisor = [self.counts[ngram[-1:]] for ngram in ngrams], self.totals[()] + 0.1 * (self.successors[()] + 1)
+        counts = [self.counts[ngram[-1:]] for ngram in ngrams]
+        divisor = self.totals[()] + 0.1 * (self.successors[()] + 1)
         base = sum(math.log10((count + 0.1) / divisor) for count in counts)
         return len(ngrams), sum(map(bool, counts)), base, sum(math.log10(self.probability(ngram)) for ngram in ngrams)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _SYLLABLES = "an be ci do er fa gü he in jo ka le mo né or pi qu ra st tu".split()
 _CLASHING = """
-    address block cell component_id cut digest document fingerprint group host key length offset path paths position rank
+    address block cell component_id cut digest document fingerprint group host key length offset path position rank
     rest row rule salt score spans start token vector verdict version
 """.split()
 

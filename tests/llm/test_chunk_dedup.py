@@ -44,7 +44,7 @@ def test_an_insertion_moves_only_the_cuts_beside_it():
 @pytest.mark.parametrize("tasks", [1, 12])
 def test_planted_passages_stay_only_where_they_come_first(spark, tasks):
     chance = random.Random(0)
-    passages = [*(prose(-seed, 50 + seed % 3) for seed in range(1000, 1040)), " ".join(chance.choices("abcdefgh", k=50))]
+    passages = [prose(seed, 50 + seed % 3) for seed in range(1000, 1040)] + [" ".join(chance.choices("abcdefgh", k=50))]
     quotation, rows = prose(2000, 26), []
     for number in range(4 * len(passages)):
         passage = passages[number % len(passages)].replace(" ", chance.choice([" ", "\n", "  "]))
@@ -66,7 +66,8 @@ def test_odd_documents(odd_docs, odd_rows):
     # A word that is repeated endlessly stays until the hash has settled.
     changed = {9: "again " * 3, 12: ""}
     expected = [(doc_id, changed.get(doc_id, text)) for doc_id, text in odd_rows]
-    assert_same_rows(repeated_passages(odd_docs).select("doc_id", "text"), [(one, text or "") for one, text in expected])
+    found = repeated_passages(odd_docs).select("doc_id", "text")
+    assert_same_rows(found, [(doc_id, text or "") for doc_id, text in expected])
 
     kept = drop_repeated_passages(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -19,7 +19,7 @@ MENU = "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"
         ("<title>t</title><style>p{}</style><script>'</p>'</script><!-- <p>no --><p title='>'>yes", "yes"),
         ("<article><h1>Head</h1><p><b>open<br><p>next</article><footer>legal", "Head\n\nopen\n\nnext"),
         ("<article><header><h1>Head</h1>By us</header><p>text</p><aside>see</aside></article>", "Head\n\ntext"),
-        (f"<main><p>one <a href=/>link</a><div class=adSlot>buy</div>{MENU}<p hidden>x<p>two</main>", "one link\n\ntwo"),
+        (f"<main><p>a <a href=/>link</a><div class=adSlot>buy</div>{MENU}<p hidden>x<p>two</main>", "a link\n\ntwo"),
         ("<main><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e<br><br>f</main>", "a\n\nb\n\nc\n\nd\n\ne\n\nf"),
         ("<article>short</article><div id=comments><article>a much longer reply</article></div>", "short"),
         ("<form><nav>menu</nav><div class=content>wrapped<button>go</button></div></form>", "wrapped"),

@@ -60,7 +60,8 @@ def test_every_id_lies_in_one_piece_however_the_input_is_partitioned(odd_docs, o
         ids = [*tokenizer.encode(text or "").ids, 7]
         expected += [(doc_id, start, len(ids), ids[start : start + 256]) for start in range(0, len(ids), 256)]
 
-    pieces, again = (pack_documents(docs, definition, 256, 7, 70_000).collect() for docs in (odd_docs, odd_docs.coalesce(1)))
+    layouts = odd_docs, odd_docs.coalesce(1)
+    pieces, again = (pack_documents(docs, definition, 256, 7, group_bytes=70_000).collect() for docs in layouts)
     found = [(one.doc_id, one.start, one.doc_tokens, np.frombuffer(one.token_ids, "<u4").tolist()) for one in pieces]
     assert_same_rows(found, expected)
     assert_same_rows(pieces, again)

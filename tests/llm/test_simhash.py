@@ -44,7 +44,7 @@ def test_links_connect_exactly_the_close_fingerprints(spark, max_distance, cell_
 def test_odd_documents(odd_docs, odd_rows):
     rows = [(doc_id, simhash(text)) for doc_id, text in odd_rows]
     same_as = {1: 0, 2: 0, 12: 11}
-    found = [(doc_id, value % 2**64, component) for doc_id, value, component in near_duplicate_groups(odd_docs).collect()]
+    found = [(doc_id, value % 2**64, group) for doc_id, value, group in near_duplicate_groups(odd_docs).collect()]
     assert_same_rows(found, [(doc_id, value, same_as.get(doc_id, doc_id)) for doc_id, value in rows])
 
     kept = drop_near_duplicates(odd_docs)
