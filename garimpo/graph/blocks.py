@@ -1,5 +1,6 @@
 """Array steps that graph jobs run inside tasks, each on one bounded block of edges."""
 
+import heapq
 import sys
 from collections.abc import Iterator
 
@@ -54,19 +55,23 @@ def label_within_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> I
         yield pa.record_batch({"node": names, "label": names.take(lowest_connected(len(names), left, right))})
 
 
-def finish_search(stakes: pa.Table) -> pa.Table:
-    """Carry a breadth-first search through whole groups, counting ``hops`` from the companies marked ``reached``."""
-    _, company = _numbered(stakes["cnpj_basico"])
-    partner_names, partner = _numbered(stakes["partner"])
-    _, first_stake = np.unique(company, return_index=True)
+def shortest_paths(edges: pa.Table, portals: pa.Table, portals_only: bool) -> pa.Table:
+    """The fewest ``steps`` to the block's nodes, or only its portals, counted on from the portals'; null if no way."""
+    names, ends = _numbered(edges["src"], edges["dst"], portals["node"])
+    ends, gates = np.split(ends, [2 * len(edges)])
+    by_node = np.argsort(ends, kind="stable")
+    neighbours = np.roll(ends, len(edges))[by_node].tolist()
+    firsts = np.searchsorted(ends[by_node], np.arange(len(names) + 1)).tolist()
 
-    hops = np.full(len(first_stake), -1, np.int64)
-    opened = np.zeros(len(partner_names), bool)
-    frontier, distance = company[stakes["reached"].to_numpy()], 0
-    while len(frontier):
-        hops[frontier] = distance
-        settled = hops[company] >= 0
-        opened[partner[settled]] = True
-        company, partner = company[~settled], partner[~settled]
-        frontier, distance = company[opened[partner]], distance + 1
-    return stakes.select(["cnpj_basico", "leader_cnpj_basico"]).take(first_stake).append_column("hops", pa.array(hops))
+    steps = [None] * len(names)
+    queue = sorted(entry for entry in zip(portals["steps"].to_pylist(), gates.tolist()) if entry[0] is not None)
+    while queue:
+        distance, node = heapq.heappop(queue)
+        if steps[node] is None:
+            steps[node] = distance
+            for neighbour in neighbours[firsts[node] : firsts[node + 1]]:
+                if steps[neighbour] is None:
+                    heapq.heappush(queue, (distance + 1, neighbour))
+    block = pa.repeat(edges["block"][0], len(names))
+    found = pa.table({"block": block, "node": names, "steps": pa.array(steps, pa.int64())})
+    return found.take(gates) if portals_only else found

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.graph.stakes import shared_stakes
-from garimpo.plans.joins import pairs_sharing, skew_join
+from garimpo.graph.stakes import equal_sets, held_sets, shared_stakes
+from garimpo.plans.joins import pairs_sharing, skew_join, tiled_join
 from garimpo.plans.ordering import ascending, descending, top_per_group
 from garimpo.plans.scratch import materialize
 
@@ -18,46 +18,49 @@ def _subsets(items: Column) -> Column:
 
 
 def _neighbours_through_main_partners(mains: DataFrame) -> DataFrame:
-    """Inclusion-exclusion terms that add up, per company, to the others that share a main partner with it."""
-    subsets = mains.select("cnpj_basico", F.explode(_subsets(F.col("main"))).alias("subset"))
-    sharers = subsets.groupBy("subset").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    """Inclusion-exclusion terms that add up, per class, to the other companies that share a main partner with it."""
+    subsets = mains.select("cnpj_basico", "weight", F.explode(_subsets(F.col("main"))).alias("subset"))
+    sharers = subsets.groupBy("subset").agg((F.sum("weight") - 1).alias("others")).where("others > 0")
     sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
     return skew_join(subsets, sharers, "subset").select("cnpj_basico", (sign * F.col("others")).alias("neighbours"))
 
 
 def _neighbours_through_minor_partners(shared: DataFrame, mains: DataFrame) -> DataFrame:
-    """One row per company for each neighbour that shares none of its main partners.
+    """One row per class for each neighbouring class that shares none of its main partners, with that one's weight.
 
-    Lists of main partners are compared before companies are, so any number of sisters that are already
+    Lists of main partners are compared before classes are, so any number of sisters that are already
     counted costs a single comparison.
     """
-    stakes = skew_join(shared, mains, "cnpj_basico").select("partner", "cnpj_basico", "main")
-    minor, others = stakes.where("NOT array_contains(main, partner)"), stakes.toDF("partner", "other", "other_main")
-    lists = skew_join(minor.drop("cnpj_basico").distinct(), others.drop("other").distinct(), "partner")
-    uncounted = lists.where("NOT arrays_overlap(main, other_main)")
-    pairs = skew_join(skew_join(uncounted, minor, ["partner", "main"]), others, ["partner", "other_main"])
-    distinct_pairs = pairs.select(F.sort_array(F.array("cnpj_basico", "other")).alias("pair")).distinct()
-    return distinct_pairs.select(F.explode("pair").alias("cnpj_basico"), F.lit(1).alias("neighbours"))
+    stakes = skew_join(shared, mains, "cnpj_basico").select("partner", "main", F.struct("cnpj_basico", "weight"))
+    stakes = materialize(stakes.toDF("partner", "main", "one"))
+    minor, others = stakes.where("NOT array_contains(main, partner)"), stakes.toDF("partner", "other_main", "other")
+    lists = tiled_join(minor.drop("one").distinct(), others.drop("other").distinct(), ["partner"])
+    uncounted = materialize(skew_join(minor, lists.where("NOT arrays_overlap(main, other_main)"), ["partner", "main"]))
+    pairs = tiled_join(uncounted, others, ["partner", "other_main"])
+    ends = pairs.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).distinct()
+    both_ways = F.array(F.struct("low.cnpj_basico", "high.weight"), F.struct("high.cnpj_basico", "low.weight"))
+    return ends.select(F.inline(both_ways)).toDF("cnpj_basico", "neighbours")
 
 
 def neighbour_counts(stakes: DataFrame, companies: DataFrame, main_partners: int = MAIN_PARTNERS) -> DataFrame:
     """For every company: the others it shares a partner with (``neighbours``) and its ``shared_ids``.
 
-    A company's few most widely shared partners are its *main* ones. Neighbours through those are counted by
-    inclusion-exclusion, from group sizes alone. Only the rare partners of companies that have more are
-    followed pair by pair.
+    Companies with the same shared partners are one weighted class, which is counted once. A class's few most widely
+    shared partners are its *main* ones. Neighbours through those are counted by inclusion-exclusion, from group
+    sizes alone. Only the rare partners of classes that have more are followed from class to class.
     """
     shared = materialize(shared_stakes(stakes))
+    sets = materialize(held_sets(shared, "cnpj_basico", "partner"))
+    classes = equal_sets(sets, "cnpj_basico")
     ranked = top_per_group(shared, ["cnpj_basico"], descending("reach") + ascending("partner"), main_partners)
-    mains = materialize(ranked.groupBy("cnpj_basico").agg(F.sort_array(F.collect_list("partner")).alias("main")))
-    terms = (
-        _neighbours_through_main_partners(mains)
-        .unionByName(_neighbours_through_minor_partners(shared, mains))
-        .unionByName(shared.select("cnpj_basico", F.lit(1).alias("shared_ids")), allowMissingColumns=True)
-        .unionByName(companies.select("cnpj_basico"), allowMissingColumns=True)
-    )
-    totals = (F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("neighbours", "shared_ids"))
-    return terms.groupBy("cnpj_basico").agg(*totals)
+    main_lists = ranked.groupBy("cnpj_basico").agg(F.sort_array(F.collect_list("partner")).alias("main"))
+    mains = materialize(classes.join(main_lists, "cnpj_basico"))
+
+    terms = _neighbours_through_main_partners(mains).unionByName(_neighbours_through_minor_partners(shared, mains))
+    totals = terms.groupBy("cnpj_basico").agg(F.sum("neighbours").alias("neighbours"))
+    by_set = mains.join(totals, "cnpj_basico").select("signature", "neighbours")
+    counted = skew_join(sets, by_set, "signature").selectExpr("cnpj_basico", "neighbours", "size AS shared_ids")
+    return companies.select("cnpj_basico").distinct().join(counted, "cnpj_basico", "full").fillna(0)
 
 
 def strong_pairs(stakes: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def strong_pairs(stakes: DataFrame) -> DataFrame:
     # From a company: the other companies of each partner that is less busy than the company itself.
     others = ends.select("partner", F.col("cnpj_basico").alias("other"))
     from_companies = (
-        skew_join(ends.where("reach < width"), others, "partner")
+        tiled_join(ends.where("reach < width"), others, ["partner"])
         .where("cnpj_basico != other")
         .select(
             F.least("cnpj_basico", "other").alias("company_a"),

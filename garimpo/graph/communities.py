@@ -1,77 +1,74 @@
 """Tightly knit communities within economic groups that are too large to be one customer.
 
 A group becomes oversized in two ways: filler ids tie strangers together, and a few investors hold small
-stakes everywhere. Resolving identities removes the first kind of tie. Label propagation (Raghavan, Albert and
-Kumara, 2007) then lets close ties outvote the second.
+stakes everywhere. Resolving identities removes the first kind of tie. Whatever is still too large then loses its
+weakest ties, again and again, until every part is small enough.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.errors import NotConverged
 from garimpo.graph.groups import find_groups
 from garimpo.graph.identity import with_person_ids
-from garimpo.graph.stakes import by_id, shared_stakes, stakes_of
+from garimpo.graph.stakes import by_id, equal_sets, held_sets, stakes_of
 from garimpo.plans.joins import skew_join
-from garimpo.plans.ordering import ascending, descending, first_per_group
 from garimpo.plans.scratch import materialize, materialize_observing
 
 LARGEST_CUSTOMER = 50
-MAX_ITERATIONS = 10
-
-# Votes are whole numbers, so that their sums do not depend on the order of addition.
-_FULL_VOTE = 10**9
-
-
-def _winners(votes: DataFrame, node: str) -> DataFrame:
-    """For each node, the label with the greatest ``support``; ties go to the smallest label."""
-    return first_per_group(votes, [node], descending("support") + ascending("label"))
+# From the third split on, the range of a part's weaknesses is halved each time, which a double allows fewer times.
+MAX_SPLITS = 100
 
 
-def _propagate_labels(stakes: DataFrame, max_iterations: int) -> DataFrame:
-    """Shared stakes with their company's final ``label``.
+def _ties(stakes: DataFrame, largest_customer: int) -> DataFrame:
+    """The stakes of partners that could hold one customer together, each with its partner's ``weakness``.
 
-    Each partner backs the commonest label among its companies, as strongly as that label is common there.
-    Each company then takes the label with the most backing. A family that holds three companies thus outweighs
-    an investor spread over hundreds, while companies that only have a holding in common gather around it.
+    A tie is weaker the more companies it spans, and stronger the more partners hold exactly those companies. So a
+    family behind three companies outlasts an investor in thirty. A pseudo-random part, too small to reorder clear
+    differences, lets a chain of equal ties break in a few places instead of all.
     """
-    labelled = stakes.withColumn("label", F.col("cnpj_basico"))
-    for _ in range(max_iterations):
-        backed = _winners(labelled.groupBy("partner", "label").agg(F.count("*").alias("support")), "partner")
-        offers = skew_join(labelled.withColumnRenamed("label", "previous"), backed, "partner")
-        strength = F.sum(F.floor(F.col("support") / F.col("reach") * _FULL_VOTE)).alias("support")
-        chosen = _winners(offers.groupBy("cnpj_basico", "previous", "label").agg(strength), "cnpj_basico")
-        labels, observed = materialize_observing(chosen, moved=F.count_if(F.col("label") != F.col("previous")))
-        labelled = skew_join(stakes, labels.select("cnpj_basico", "label"), "cnpj_basico")
-        if observed["moved"] == 0:
-            break
-    return labelled
-
-
-def _split(members: DataFrame, partners: DataFrame, max_iterations: int) -> DataFrame:
-    """The members' communities of two or more companies, as ``part_root`` and ``part_size``."""
-    people = with_person_ids(skew_join(partners.where(by_id().isNotNull()), members, "cnpj_basico"))
-    person_in_group = F.concat("person_id", "group_root")
-    stakes = materialize(shared_stakes(stakes_of(people, identity=person_in_group)))
-    within_labels = _propagate_labels(stakes, max_iterations).withColumn("partner", F.struct("partner", "label"))
-    return find_groups(within_labels).toDF("cnpj_basico", "part_root", "part_size")
+    portfolios = equal_sets(held_sets(stakes, "partner", "cnpj_basico"), "partner")
+    kept = portfolios.where(F.col("size").between(2, largest_customer))
+    chance = F.pmod(F.xxhash64("partner"), 2**40) / 2**41
+    weaknesses = kept.select("partner", (F.log2(F.col("size") / F.col("weight")) + chance).alias("weakness"))
+    return skew_join(stakes, weaknesses, "partner")
+
+
+def _split(ties: DataFrame, largest_customer: int, max_splits: int) -> DataFrame:
+    """``find_groups`` over the ties, with the weakest ones dropped wherever a group would be too large."""
+    finished, is_oversized = [], F.col("group_size") > largest_customer
+    for split in range(max_splits + 1):
+        parts, observed = materialize_observing(find_groups(ties), oversized=F.count_if(is_oversized))
+        finished.append(parts.where(~is_oversized))
+        if observed["oversized"] == 0:
+            return reduce(DataFrame.unionByName, finished)
+        inside = skew_join(ties, parts.where(is_oversized), "cnpj_basico")
+        weakest, strongest, dropped = F.max("weakness"), F.min("weakness"), min(2**split / 8, 1 / 2)
+        limits = inside.groupBy("group_root").agg((weakest - dropped * (weakest - strongest)).alias("too_weak"))
+        ties = materialize(skew_join(inside, limits, "group_root").where("weakness < too_weak").select(*ties.columns))
+    raise NotConverged(f"Some communities were still too large after {max_splits} splits.")
 
 
 def find_communities(
-    companies: DataFrame,
-    partners: DataFrame,
-    largest_customer: int = LARGEST_CUSTOMER,
-    max_iterations: int = MAX_ITERATIONS,
+    companies: DataFrame, partners: DataFrame, largest_customer: int = LARGEST_CUSTOMER, max_splits: int = MAX_SPLITS
 ) -> DataFrame:
     """Each grouped company with its group and its community, both given by smallest member and size.
 
-    A group of up to ``largest_customer`` companies is one community. In a larger one, each community is
-    connected through real partners, and a company without any such tie is a community of its own.
+    A group of up to ``largest_customer`` companies is one community. A larger one is split into communities of at most
+    that size, each connected through real partners. A company left without any such tie is a community of its own.
+
+    Raises:
+        NotConverged: Rather than return a community that is too large.
     """
     groups = materialize(find_groups(stakes_of(partners, companies)))
     is_oversized = F.col("group_size") > largest_customer
-    parts = _split(groups.where(is_oversized), partners, max_iterations)
+    people = with_person_ids(skew_join(partners.where(by_id().isNotNull()), groups.where(is_oversized), "cnpj_basico"))
+    stakes = materialize(stakes_of(people, identity=F.concat("person_id", "group_root")))
+    parts = _split(materialize(_ties(stakes, largest_customer)), largest_customer, max_splits)
 
     root = F.when(is_oversized, F.coalesce("part_root", "cnpj_basico")).otherwise(F.col("group_root"))
     size = F.when(is_oversized, F.coalesce("part_size", F.lit(1))).otherwise(F.col("group_size"))
-    communities = groups.join(parts, "cnpj_basico", "left")
+    communities = groups.join(parts.toDF("cnpj_basico", "part_root", "part_size"), "cnpj_basico", "left")
     return communities.select(*groups.columns, root.alias("community_root"), size.alias("community_size"))

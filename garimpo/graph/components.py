@@ -42,16 +42,19 @@ def _contract(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
 
 def _resolve(levels: list[DataFrame]) -> DataFrame:
     """Follow each first-level label through the later levels, starting from the smallest level."""
-    *earlier, resolved = levels
+    *earlier, last = levels
+    resolved = last.select("node", F.array("label").alias("nesting"))
     for level in reversed(earlier):
-        final_labels = resolved.toDF("component", "final")
-        relabelled = skew_join(level, final_labels, "component", "left")
-        resolved = relabelled.select("node", F.coalesce("final", "component").alias("component"))
+        relabelled = skew_join(level, resolved.toDF("label", "outer"), "label", "left")
+        nesting = F.concat(F.coalesce("outer", F.array()), F.array("label"))
+        resolved = relabelled.select("node", nesting.alias("nesting"))
     return materialize(resolved) if earlier else resolved
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Give every ``node`` of an undirected graph a ``component``, which is named after one of its nodes.
+def nested_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Give every ``node`` of an undirected graph its ``nesting``: ever smaller connected sets that it was merged from.
+
+    The first of them is its component. Each is named after one of its nodes. Sorting by nesting keeps neighbours close.
 
     Args:
         edges: Non-null columns ``src`` and ``dst``, both text or both integers.
@@ -62,23 +65,29 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_p
         NotConverged: Rather than return components that may still be split.
     """
     levels = []
-    component = F.col("labels")[0]
+    label = F.col("labels")[0]
     for seed in range(max_passes):
         contracted = _contract(edges.select("src", "dst"), seed, block_edges)
         labelled, observed = materialize_observing(contracted, ties=F.count_if(F.size("labels") > 1))
-        levels.append(labelled.select("node", component.alias("component")))
+        levels.append(labelled.select("node", label.alias("label")))
         if observed["ties"] == 0:
             return _resolve(levels)
-        edges = labelled.select(F.explode("labels").alias("src"), component.alias("dst")).where("src != dst")
+        edges = labelled.select(F.explode("labels").alias("src"), label.alias("dst")).where("src != dst")
     raise NotConverged(f"Components were still merging after {max_passes} passes.")
 
 
-def linked_sets(memberships: DataFrame, member: str, link: str) -> DataFrame:
-    """Each member that shares a link with another, and its ``component``. The rows must be distinct and not null.
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Give every ``node`` of an undirected graph a ``component``; see ``nested_components``."""
+    return nested_components(edges, block_edges, max_passes).select("node", F.col("nesting")[0].alias("component"))
 
-    Tying every member of a link to the first of them connects the same members as tying all pairs would.
-    """
+
+def star_edges(memberships: DataFrame, member: str, link: str) -> DataFrame:
+    """Tie every member of a link to the first of them, which connects the same members as tying all pairs would."""
     anchors = memberships.groupBy(link).agg(F.min(member).alias("dst"), F.count("*").alias("_members"))
     anchored = skew_join(memberships, anchors.where("_members > 1"), link)
-    edges = anchored.select(F.col(member).alias("src"), "dst").where("src != dst")
-    return connected_components(edges).withColumnRenamed("node", member)
+    return anchored.select(F.col(member).alias("src"), "dst").where("src != dst")
+
+
+def linked_sets(memberships: DataFrame, member: str, link: str) -> DataFrame:
+    """Each member that shares a link with another, and its ``component``. The rows must be distinct and not null."""
+    return connected_components(star_edges(memberships, member, link)).withColumnRenamed("node", member)

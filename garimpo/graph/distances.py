@@ -1,65 +1,76 @@
-"""How far each member of an economic group is from its leader."""
+"""How far each member of an economic group is from its leader.
 
-import math
-from functools import reduce
-from itertools import count
+The stakes are laid out so that connected ones lie together, and cut into blocks of equal size without regard to groups.
+Every block searches its own stakes from the distances it has been told, and blocks exchange the distances of the nodes
+they share until none improves. A hub is simply spread over several blocks, and a chain costs a round for each border
+it crosses rather than for each link.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.graph.blocks import finish_search
-from garimpo.graph.groups import group_leaders, group_members
+from garimpo.graph.blocks import shortest_paths
+from garimpo.graph.components import nested_components, star_edges
+from garimpo.graph.groups import group_leaders
 from garimpo.graph.stakes import shared_stakes
 from garimpo.plans.joins import skew_join
-from garimpo.plans.scratch import materialize, materialize_counting
+from garimpo.plans.ordering import ascending, numbered
+from garimpo.plans.scratch import materialize, materialize_observing
 
-TASK_STAKES = 500_000
+BLOCK_STAKES = 200_000
 
-_FEWEST_BUCKETS = 32
 _LEADER = "leader_cnpj_basico"
-_RESULT = f"cnpj_basico string, {_LEADER} string, hops long"
 
 
-def _finish_in_tasks(stakes: DataFrame, buckets: int) -> DataFrame:
-    """Complete the search of many small groups, a bucket of them at a time."""
-    bucketed = stakes.withColumn("bucket", F.pmod(F.xxhash64(_LEADER), F.lit(buckets)))
-    return bucketed.groupBy("bucket").applyInArrow(finish_search, _RESULT)
+def _search(edges: DataFrame, portals: DataFrame, portals_only: bool) -> DataFrame:
+    """The ``steps`` to the nodes of each ``block`` from those of its portals that have been reached."""
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, "block").groupBy("block") for side in (edges, portals))
+    search = partial(shortest_paths, portals_only=portals_only)
+    return left.cogroup(right).applyInArrow(search, "block long, node string, steps long")
+
 
+def _settle(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each block's portals, which are the sources and the nodes it shares with others, with their final ``steps``."""
+    nodes = edges.select("block", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    spread = nodes.groupBy("node").agg(F.count("*").alias("blocks"))
+    chosen = spread.join(sources.withColumn("steps", F.lit(0).cast("long")), "node", "left")
+    portals = skew_join(nodes, chosen.where("blocks > 1 OR steps = 0"), "node").withColumn("news", F.isnotnull("steps"))
+    portals, observed = materialize_observing(portals, unsettled=F.count_if(F.col("blocks") > 1))
 
-def _advance(stakes: DataFrame) -> DataFrame:
-    """One hop: drop the companies just reached, and mark those that share a partner with them."""
-    opened = stakes.where("reached").select("partner").distinct()
-    waiting = stakes.where("NOT reached").drop("reached")
-    reached = skew_join(waiting, opened, "partner", "left_semi").select("cnpj_basico").distinct()
-    marked = skew_join(waiting, reached.withColumn("reached", F.lit(True)), "cnpj_basico", "left")
-    return marked.fillna(False, "reached")
+    # Distances only ever shrink, so this ends.
+    while observed["unsettled"]:
+        told = portals.where("news").select("block").distinct()
+        searched = _search(*(side.join(told, "block", "left_semi") for side in (edges, portals)), portals_only=True)
+        local = materialize(searched).union(portals.join(told, "block", "left_anti").select(*searched.columns))
+        compared = skew_join(local, local.groupBy("node").agg(F.min("steps").alias("best")), "node")
+        news = (~F.col("best").eqNullSafe(F.col("steps"))).alias("news")
+        portals = compared.select("block", "node", F.col("best").alias("steps"), news)
+        portals, observed = materialize_observing(portals, unsettled=F.count_if("news"))
+    return portals
 
 
-def hops_from_leaders(stakes: DataFrame, companies: DataFrame, task_stakes: int = TASK_STAKES) -> DataFrame:
+def hops_from_leaders(stakes: DataFrame, companies: DataFrame, block_stakes: int = BLOCK_STAKES) -> DataFrame:
     """Each grouped company with its leader and the fewest shared-partner links between them, ``hops``.
 
-    All groups are searched breadth-first at once. A large group advances one hop per iteration through joins,
-    shedding the companies it has reached. Once at most ``task_stakes`` of a group's stakes are left, the rest
-    of its search runs inside a task, so long thin chains do not cost an iteration per link.
+    ``block_stakes`` is the most stakes that a task holds at once. It does not change the result.
     """
     shared = materialize(shared_stakes(stakes).drop("reach"))
-    members = group_members(shared)
-    leaders = skew_join(members, group_leaders(members, companies).select("component", _LEADER), "component")
-    remaining = skew_join(shared, leaders.drop("component"), "cnpj_basico")
-    remaining = remaining.withColumn("reached", F.col("cnpj_basico") == F.col(_LEADER))
-
-    results = []
-    for distance in count():
-        remaining, stake_count = materialize_counting(remaining)
-        sizes = remaining.groupBy(_LEADER).count()
-        large, large_count = materialize_counting(sizes.where(F.col("count") > task_stakes))
-        buckets = max(_FEWEST_BUCKETS, math.ceil(stake_count / task_stakes))
-        finished = _finish_in_tasks(skew_join(remaining, large, _LEADER, "left_anti"), buckets)
-        results.append(finished.withColumn("hops", F.col("hops") + distance))
-        if large_count == 0:
-            return reduce(DataFrame.unionByName, results)
-
-        remaining = skew_join(remaining, large, _LEADER, "left_semi")
-        reached = remaining.where("reached").select("cnpj_basico", _LEADER).distinct()
-        results.append(reached.withColumn("hops", F.lit(distance)))
-        remaining = _advance(remaining)
+    nested = nested_components(star_edges(shared, "cnpj_basico", "partner"), block_stakes // 2)
+    members = nested.select(F.col("node").alias("cnpj_basico"), "nesting", F.col("nesting")[0].alias("component"))
+    leaders = materialize(group_leaders(members, companies).select("component", _LEADER))
+
+    def node(kind: str, column: str):
+        return F.concat(F.lit(kind), column)
+
+    laid_out = numbered(skew_join(shared, members, "cnpj_basico"), ascending("nesting", "cnpj_basico", "partner")).rows
+    block = F.floor((F.col("position") - 1) / block_stakes)
+    edges = laid_out.select(block, node("c", "cnpj_basico"), node("p", "partner")).toDF("block", "src", "dst")
+    portals = _settle(edges, leaders.select(node("c", _LEADER).alias("node")))
+
+    # A link between two companies is two steps, by way of their partner.
+    hops = _search(edges, portals, portals_only=False).groupBy("node").agg(F.floor(F.min("steps") / 2).alias("hops"))
+    measured = members.withColumn("node", node("c", "cnpj_basico")).join(hops, "node")
+    return skew_join(measured, leaders, "component").select("cnpj_basico", _LEADER, "hops")

@@ -1,6 +1,6 @@
 """Economic groups: sets of two or more companies that are connected through shared partners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.functions.text import or_empty
@@ -63,3 +63,8 @@ def find_economic_groups(companies: DataFrame, partners: DataFrame) -> DataFrame
         name.alias("nome_grupo_economico"),
     )
     return skew_join(members, groups, "component").drop("component")
+
+
+def group_number(name: Column) -> Column:
+    """The number in a group's name. Numbers have no gaps, so the greatest is also the number of groups."""
+    return F.substring_index(F.substring_index(name, ":", 1), " ", -1).cast("long")

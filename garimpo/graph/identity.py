@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.registry import corporate_partner_root, is_usable_partner_id
 from garimpo.functions.text import or_empty, plain_words
-from garimpo.graph.components import linked_sets
+from garimpo.graph.components import connected_components, star_edges
 from garimpo.plans.joins import skew_join
-from garimpo.plans.scratch import materialize
+from garimpo.plans.scratch import materialize, materialize_counting
 
 # Connecting words of Portuguese names, which spellings add or leave out at will.
 NAME_PARTICLES = ("D", "DA", "DAS", "DE", "DO", "DOS", "E")
 
-# Under an id with more names than this, only names that agree in every word are matched.
-CROWDED_ID_NAMES = 100
+# The registry's age classes; any other value says nothing about age.
+AGE_CLASSES = tuple("123456789")
+# One letter more or less makes a shorter word a different one.
+SHORTEST_MISTYPED_WORD = 4
 
 _ONE_REPEATED_DIGIT_AT_MOST = r"\A[^0-9]*(?:([0-9])(?:\1|[^0-9])*+)?\z"
 
@@ -33,42 +35,97 @@ def _with_evidence(partners: DataFrame) -> DataFrame:
     """Add what each row says about its partner; any of it may be null.
 
     ``_company`` is a corporate partner's root, ``_mask`` an id that is no filler, ``_name`` the name without
-    case, accents, punctuation and particles, and ``_spelling`` the last two together.
+    case, accents, punctuation and particles, ``_age`` the age class or empty, and ``_spelling`` the last three.
     """
     partner_id = F.col("cpf_cnpj_socio")
     is_informative = is_usable_partner_id(partner_id) & ~partner_id.rlike(_ONE_REPEATED_DIGIT_AT_MOST)
     words = F.filter(plain_words(F.col("nome_socio")), lambda word: ~word.isin(*NAME_PARTICLES))
     evidence = {
-        "_company": corporate_partner_root(),
+        "_company": F.when(is_informative, corporate_partner_root()),
         "_mask": F.when(is_informative, partner_id),
+        "_age": F.when(F.col("faixa_etaria").isin(*AGE_CLASSES), F.col("faixa_etaria")).otherwise(""),
         "_name": F.nullif(F.array_join("_words", " "), F.lit("")),
     }
     described = partners.withColumn("_words", words).withColumns(evidence).drop("_words")
-    return materialize(described).withColumn("_spelling", _key(F.col("_mask"), F.col("_name")))
+    return materialize(described).withColumn("_spelling", _key(F.col("_mask"), F.col("_name"), F.col("_age")))
 
 
-def _name_forms(words: Column) -> Column:
-    """A name and, from three words up, its shortenings: first and last word, all but the last, all but the first.
+def _with_word(words: Column, place: Column, word: Column) -> Column:
+    """The name with the word at one place exchanged, or left out if the new one is null."""
+    return F.array_join(F.transform(words, lambda own, index: F.when(index == place, word).otherwise(own)), " ")
 
-    Sharing a form covers a dropped or abbreviated middle name, a married name and a typo in one word.
+
+def _slips(words: Column) -> Column:
+    """A name, and the name without any one letter. Names share one if a letter is wrong, lost, added or swapped.
+
+    The last letter of the first name stays, since it tells MARIO from MARIA.
     """
-    shorter = F.size(words) - 1
-    shortenings = [F.array(words[0], words[shorter]), F.slice(words, 1, shorter), F.slice(words, 2, shorter)]
-    return F.when(F.size(words) >= 3, F.array_distinct(F.array(words, *shortenings))).otherwise(F.array(words))
+
+    def within(word: Column, place: Column) -> Column:
+        letters = F.sequence(F.lit(1), F.length(word) - (place == 0).cast("int"))
+        slipped = F.transform(letters, lambda letter: _with_word(words, place, F.overlay(word, F.lit(""), letter, 1)))
+        return F.when(F.length(word) >= SHORTEST_MISTYPED_WORD, slipped).otherwise(F.array())
+
+    return F.array_union(F.array(F.array_join(words, " ")), F.flatten(F.transform(words, within)))
+
+
+def _shortenings(words: Column) -> Column:
+    """A name of three or more words with any one of them, or all the middle ones, cut to an initial or left out."""
+
+    def of_one(word: Column, place: Column) -> Column:
+        return F.array(_with_word(words, place, word.substr(1, 1)), _with_word(words, place, F.lit(None)))
+
+    first, last, middle = words[0], F.element_at(words, -1), F.slice(words, 2, F.size(words) - 2)
+    initials = F.transform(middle, lambda word: word.substr(1, 1))
+    of_middle = F.array(F.concat_ws(" ", first, initials, last), F.concat_ws(" ", first, last))
+    shortened = F.array_union(of_middle, F.flatten(F.transform(words, of_one)))
+    return F.when(F.size(words) >= 3, shortened).otherwise(F.array())
+
+
+def _forms(spellings: DataFrame, names: Column, age: Column) -> DataFrame:
+    """Each ``_spelling`` with a ``form`` for each of some names, under its id and at an age."""
+    named = spellings.withColumn("name", F.explode(names))
+    return named.select("_spelling", _key(F.col("_mask"), age, F.col("name")).alias("form"))
+
+
+def _as_people(forms: DataFrame, people: DataFrame, name: str) -> DataFrame:
+    """The forms with the person that their spelling is known to belong to so far."""
+    known = forms.join(people.toDF("_spelling", name), "_spelling", "left")
+    return known.select("form", F.coalesce(name, "_spelling").alias(name))
 
 
 def _preferred_spellings(evidence: DataFrame) -> DataFrame:
-    """Map each ``_spelling`` that has variants under its id to the first of them, ``_preferred``."""
-    spellings = evidence.where("_company IS NULL").select("_spelling", "_mask", "_name").dropna().distinct()
-    contested = spellings.groupBy("_mask").count().where(F.col("count").between(2, CROWDED_ID_NAMES))
-    forms = (
-        skew_join(spellings, contested, "_mask", "left_semi")
-        .withColumn("words", F.explode(_name_forms(F.split("_name", " "))))
-        .select("_spelling", _key(F.col("_mask"), F.array_join("words", " ")).alias("form"))
-    )
-    variants = linked_sets(forms, "_spelling", "form")
-    preferred = variants.groupBy("component").agg(F.min("_spelling").alias("_preferred"))
-    return materialize(variants.join(preferred, "component").drop("component"))
+    """Map each ``_spelling`` that has variants under its id to the first of them, ``_preferred``.
+
+    Spellings meet through equal forms and are never compared in pairs, so an id may have any number of names.
+    A shortened name joins a fuller one only if no second person fits it, so it cannot bridge two strangers.
+    """
+    persons = evidence.where("_company IS NULL AND _spelling IS NOT NULL")
+    spellings = persons.select("_spelling", "_mask", "_name", "_age").distinct()
+    contested = spellings.groupBy("_mask").count().where("count > 1")
+    spellings = skew_join(spellings, contested, "_mask", "left_semi").withColumn("words", F.split("_name", " "))
+    variants = {"slips": _slips(F.col("words")), "short": F.array_remove(_shortenings(F.col("words")), F.col("_name"))}
+    spellings = materialize(spellings.withColumns(variants))
+
+    # Leaving the age out shortens a description just as leaving a word out does.
+    age, no_age, slips, short = F.col("_age"), F.lit(""), F.col("slips"), F.col("short")
+    links = star_edges(_forms(spellings, slips, age), "_spelling", "form")
+    as_written = _forms(spellings, F.when(age == no_age, slips).otherwise(F.array("_name")), age)
+    without_age = _forms(spellings.where(age != no_age), F.concat(slips, short), no_age)
+    shortened = _forms(spellings, short, age).union(without_age)
+    shortened = materialize(skew_join(shortened, as_written, "form", "left_semi"))
+    # Two fuller names that turn out to be one person leave a name that fitted both unambiguous.
+    while True:
+        people = connected_components(links)
+        fuller = _as_people(shortened, people, "fuller").groupBy("form").agg(F.min("fuller"), F.max("fuller"))
+        fits = _as_people(as_written, people, "src").join(fuller.toDF("form", "first", "last"), "form")
+        sole = fits.groupBy("src").agg(F.min("first").alias("dst"), F.max("last").alias("last"))
+        joining, joined = materialize_counting(sole.where("dst = last AND dst != src").drop("last"))
+        if not joined:
+            break
+        links = joining.union(people)
+    preferred = people.groupBy("component").agg(F.min("node").alias("_preferred"))
+    return materialize(people.join(preferred, "component").select(F.col("node").alias("_spelling"), "_preferred"))
 
 
 def _clues() -> list[Column]:
@@ -97,7 +154,7 @@ def with_person_ids(partners: DataFrame) -> DataFrame:
     """Add an opaque ``person_id`` to every partner row, and the ``match_basis`` it rests on.
 
     * ``company_id``: a corporate partner, known by its root whatever its name or branch.
-    * ``id_and_name``: the same masked id and the same name, give or take spelling.
+    * ``id_and_name``: the same masked id, a compatible age class, and the same name, perhaps mistyped or shortened.
     * ``name_and_age``, ``id_and_age``: the id or the name is missing, and no two known people fit the rest.
     * ``unresolved``: too little to go on; such a row matches nothing outside its own company.
     """

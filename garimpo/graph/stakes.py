@@ -42,3 +42,17 @@ def shared_stakes(stakes: DataFrame) -> DataFrame:
     """The stakes of partners that are in several companies, with that number as ``reach``."""
     reach = stakes.groupBy("partner").agg(F.count("*").alias("reach")).where("reach > 1")
     return skew_join(stakes, reach, "partner")
+
+
+def held_sets(stakes: DataFrame, holder: str, held: str) -> DataFrame:
+    """Each ``holder`` with the ``size`` and ``signature`` of its set of ``held`` values.
+
+    A set is never gathered: its signature is a 128-bit hash that does not depend on the order of its members.
+    """
+    signature = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), held)) for seed in (0, 1)))
+    return stakes.groupBy(holder).agg(F.count("*").alias("size"), signature.alias("signature"))
+
+
+def equal_sets(sets: DataFrame, holder: str) -> DataFrame:
+    """One row for each distinct one of the ``held_sets``, with its smallest holder and their number as ``weight``."""
+    return sets.groupBy("size", "signature").agg(F.min(holder).alias(holder), F.count("*").alias("weight"))

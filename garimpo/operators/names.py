@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.plans.joins import pairs_sharing, skew_join
+from garimpo.plans.joins import pairs_sharing, skew_join, tiled_join
 from garimpo.plans.scratch import materialize
 
 LEAST_SIMILARITY = Fraction(4, 5)
@@ -54,7 +54,7 @@ def _similar_word_sets(names: DataFrame, threshold: Fraction) -> DataFrame:
     as_shorter = _leading_word_pairs(words, _share_of(size, 2 * threshold / (1 + threshold)))
     longer = ordered.select("name", size.alias("size"), F.explode(as_longer).alias("key"))
     shorter = ordered.select(F.col("name").alias("other"), size.alias("other_size"), F.explode(as_shorter).alias("key"))
-    candidates = skew_join(longer, shorter, "key").where("other_size < size OR (other_size = size AND other < name)")
+    candidates = tiled_join(longer, shorter, ["key"]).where("other_size < size OR (other_size = size AND other < name)")
 
     shared = F.size(F.array_intersect(F.split("name", " "), F.split("other", " ")))
     either = F.col("size") + F.col("other_size") - shared
@@ -72,8 +72,8 @@ def similar_names(companies: DataFrame, threshold: Fraction = LEAST_SIMILARITY)
     names = materialize(_word_sets(companies))
     identical = pairs_sharing(names, ["name"], "cnpj_basico").select("low", "high", F.lit(1.0))
 
-    with_one_company = skew_join(_similar_word_sets(names, threshold), names, "name")
-    with_both = skew_join(with_one_company, names.toDF("other_company", "other"), "other")
+    with_one_company = materialize(tiled_join(materialize(_similar_word_sets(names, threshold)), names, ["name"]))
+    with_both = tiled_join(with_one_company, names.toDF("other_company", "other"), ["other"])
     ends = ("cnpj_basico", "other_company")
     near = with_both.select(F.least(*ends), F.greatest(*ends), "similarity")
     return identical.union(near).toDF("company_a", "company_b", "similarity")

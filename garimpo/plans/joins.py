@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.plans.scratch import materialize
+
 # A value is hot if it has this many rows and one part in MAX_HOT_VALUES of all rows.
 MIN_HOT_ROWS = 10_000
 MAX_HOT_VALUES = 100
 SALTS = 512
 
-TILE_ROWS = 1000
+TILE_ROWS = 500
 
 # Up to this size, a table is no more than one task's work, so it cannot be skewed.
 _ONE_TASK_BYTES = 16 * 2**20
@@ -57,7 +59,7 @@ def hot_values(rows: DataFrame, key: str, weight: Column) -> list[str]:
 
 def sampled_hot_values(rows: DataFrame, key: str) -> list[str]:
     """``hot_values`` as judged from a sample. They only steer salting, so a miss cannot change a result."""
-    if rows.isStreaming or _estimated_bytes(rows) <= _ONE_TASK_BYTES:
+    if _estimated_bytes(rows) <= _ONE_TASK_BYTES:
         return []
     return hot_values(rows.sample(1 / _SAMPLE_ONE_IN, seed=0), key, F.lit(_SAMPLE_ONE_IN))
 
@@ -67,21 +69,41 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _join_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join two sides that know into how many ``_rows`` and ``_columns`` of tiles their key is cut."""
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # The output dwarfs the input, so the tiles must be neither broadcast nor merged by their size.
+        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return repeated.repartition(tasks, *key, "_rows", "_columns")
+
+    across, down = dealt(left, "_rows", "_columns"), dealt(right, "_columns", "_rows")
+    return across.join(down.hint("merge"), [*key, "_rows", "_columns"]).drop("_rows", "_columns")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose output adaptive execution cannot foresee.
+
+    Each key is salted into tiles of about ``tile_rows`` by ``tile_rows``, so its pairs come from many tasks.
+    Both sides are read more than once, so store a costly one first.
+    """
+    rows, columns = (
+        side.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        for side, name in ((left, "_rows"), (right, "_columns"))
+    )
+    tiling = materialize(rows.join(columns, list(key)))
+    return _join_tiles(skew_join(left, tiling, key), skew_join(right, tiling, key), key)
+
+
 def pairs_sharing(rows: DataFrame, key: Sequence[str], member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The key with each two of its distinct members, as ``low`` and ``high``.
+    """The key with each two of its distinct members, as ``low`` and ``high``, in tiles like those of ``tiled_join``.
 
-    Use this only where every such pair belongs in the result, never to make candidates. A large group is
-    salted into tiles of about ``tile_rows`` by ``tile_rows``, so its pairs are produced by many tasks.
+    Use this only where every such pair belongs in the result, never to make candidates.
     """
-    sizes = rows.groupBy(*key).count().where("count > 1")
-    tiling = sizes.select(*key, F.ceil(F.col("count") / tile_rows).alias("_tiles"))
+    tiles = F.ceil(F.col("count") / tile_rows)
+    tiling = rows.groupBy(*key).count().where("count > 1").select(*key, tiles.alias("_rows"), tiles.alias("_columns"))
     tiled = skew_join(rows.select(*key, member), tiling, key)
-    own_tile = F.pmod(F.xxhash64(member), "_tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    lows = tiled.select(*key, F.col(member).alias("low"), own_tile.alias("_row"), every_tile.alias("_column"))
-    highs = tiled.select(*key, F.col(member).alias("high"), every_tile.alias("_row"), own_tile.alias("_column"))
-
-    # The output dwarfs the input, so the tiles must be neither broadcast nor merged by their size.
-    tile, tasks = [*key, "_row", "_column"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = lows.repartition(tasks, *tile).join(highs.repartition(tasks, *tile).hint("merge"), tile)
-    return paired.where("low < high").select(*key, "low", "high")
+    lows, highs = (tiled.withColumnRenamed(member, end) for end in ("low", "high"))
+    return _join_tiles(lows, highs, key).where("low < high").select(*key, "low", "high")

@@ -14,6 +14,8 @@ from garimpo.graph.stakes import by_id_and_name, shared_stakes, stakes_of
 from garimpo.operators.accounts import sales_accounts
 from garimpo.operators.browsing import with_ids
 from garimpo.operators.partners import reach_by_id, rosters
+from garimpo.plans.joins import skew_join
+from garimpo.plans.scratch import materialize
 from garimpo.queries.inputs import Inputs
 
 
@@ -108,3 +110,14 @@ def partner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     """Every partner row with the person or company that it stands for, and the evidence for that."""
     columns = "cnpj_basico tipo_socio nome_socio cpf_cnpj_socio faixa_etaria".split()
     return with_person_ids(Inputs(spark, data_dir).table("socios_raw").select(*columns))
+
+
+def filing_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-typed partner of a filing with the person it stands for, and whether the registry knows them."""
+    inputs = Inputs(spark, data_dir)
+    filings = inputs.table("partner_filings")
+    registered = inputs.table("socios_raw").select(*filings.columns, F.lit(False).alias("is_filing"))
+    people = materialize(with_person_ids(filings.withColumn("is_filing", F.lit(True)).union(registered)))
+    known = people.where("NOT is_filing").select("person_id", F.lit(True).alias("in_registry")).distinct()
+    matched = skew_join(people.where("is_filing"), known, "person_id", "left").fillna(False, "in_registry")
+    return matched.select(*filings.columns, "person_id", "match_basis", "in_registry")

@@ -103,3 +103,4 @@ LEAD_OUTCOMES = schema_of(
 WATCHLIST = schema_of("cnpj")
 SEARCH_REQUESTS = schema_of("search_id name_term id_term partner_term", search_id=LONG)
 FREE_MAIL_DOMAINS = schema_of("mail_domain")
+PARTNER_FILINGS = schema_of("cnpj_basico cpf_cnpj_socio nome_socio faixa_etaria")

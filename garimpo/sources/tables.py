@@ -17,6 +17,7 @@ INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
     "search_requests": schemas.SEARCH_REQUESTS,
     "free_mail_domains": schemas.FREE_MAIL_DOMAINS,
+    "partner_filings": schemas.PARTNER_FILINGS,
 }
 
 

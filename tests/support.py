@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,7 @@ from garimpo.operators.extract import extract_sector
 from garimpo.operators.leads import build_leads
 from garimpo.queries.definitions import definition_sql, with_shared_tables
 from garimpo.sources.formats import small_table
+from garimpo.sources.versions import VersionedFolder
 
 SCORING = Scoring(date(2026, 3, 1))
 
@@ -114,6 +116,27 @@ def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
 
+def current(spark: SparkSession, folder: str | Path) -> Path:
+    """The committed version of an output."""
+    return local(VersionedFolder(spark, str(folder)).current())
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that is filled, when the block ends, with the physical plans of all queries that ran within it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def recorded() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return (executions.apply(place) for place in reversed(range(executions.size())))
+
+    last_before = next((execution.executionId() for execution in recorded()), -1)
+    yield plans
+    within = takewhile(lambda execution: execution.executionId() > last_before, recorded())
+    plans += [execution.physicalPlanDescription() for execution in within]
+
+
 def csv_records(folder: str | Path) -> list[dict[str, str]]:
     """The records of a CSV folder, in file order, as another tool would read them."""
     records = []

@@ -12,6 +12,10 @@ from tests.support import partner, rows_of, table
 FILLER = "***00000000"
 
 
+def pairs(labels) -> int:
+    return sum(comb(size, 2) for size in Counter(labels).values())
+
+
 def test_each_kind_of_evidence(spark):
     people = {
         "ana": [
@@ -61,14 +65,67 @@ def test_accuracy_on_people_with_known_identities(spark):
 
     resolved = dict(rows_of(with_person_ids(table(spark, schemas.RAW_PARTNERS, rows)), "cnpj_basico", "person_id"))
 
-    def pairs(labels) -> int:
-        return sum(comb(size, 2) for size in Counter(labels).values())
-
     correct = pairs((truth[root], resolved[root]) for root in truth)
     assert correct / pairs(resolved.values()) > 0.99
     assert correct / pairs(truth.values()) > 0.9
 
 
+def people_found(spark, rows) -> dict[str, str]:
+    return dict(rows_of(with_person_ids(table(spark, schemas.RAW_PARTNERS, rows)), "cnpj_basico", "person_id"))
+
+
+def test_variants_match_and_strangers_stay_apart_under_one_crowded_id(spark):
+    people = [
+        [("ANA MARIA SOUZA", "4"), ("ANA M. SOUZA", "4"), ("ANA MARIA SUOZA", None), ("ANA MARIA SOUSA", "4")],
+        [("ANA SOUZA", "8")],
+        [("JOAO SILVA SANTOS", "8")],
+        [("MARIA SILVA SANTOS", "3")],
+        [("MARIO SILVA SANTOS", "3")],
+        [("JOSE CARLOS LIMA", "5")],
+        [("JOSE CARLOS PEREIRA", "5")],
+        [("JOSE CARLOS", "5")],
+    ]
+    chance = random.Random(1)
+    people += [[("".join(chance.choices("BCDFGHJKLM", k=16)) + " SOUZA", "4")] for _ in range(10_000)]
+    rows = [
+        partner(f"{person}/{number}", "***123456", name, faixa_etaria=age)
+        for person, spellings in enumerate(people)
+        for number, (name, age) in enumerate(spellings)
+    ]
+    rows += [partner(f"{name}/0", "00000000000000", name, tipo_socio="1") for name in ("ALFA LTDA", "BETA SA")]
+    matches = {(root.split("/")[0], person_id) for root, person_id in people_found(spark, rows).items()}
+    assert len(matches) == len({person_id for _, person_id in matches}) == len(people) + 2
+
+
+def test_accuracy_with_common_names_under_crowded_ids(spark):
+    chance = random.Random(2)
+    given = "MARIA JOSE ANA JOAO ANTONIO FRANCISCO CARLOS PAULO PEDRO LUCAS LUIZ MARCOS JULIANA HELENA RAFAEL".split()
+    family = "SILVA SANTOS OLIVEIRA SOUZA RODRIGUES FERREIRA ALVES PEREIRA LIMA GOMES COSTA RIBEIRO MARTINS".split()
+
+    def common(words: list[str]) -> str:
+        return chance.choices(words, [1 / rank for rank in range(1, len(words) + 1)])[0]
+
+    rows, truth = [], {}
+    for person in range(600):
+        first, middle, last = common(given), common(family), common(family)
+        spellings = [f"{first} {middle} {last}"] * 3 + [f"{first} {middle[0]}. {last}", f"{first} {middle} {last[:-1]}"]
+        mask, age = f"***12{chance.randrange(20)}", str(chance.randrange(2, 9))
+        for name in [spellings[0], *chance.choices(spellings, k=2)]:
+            truth[str(len(rows))] = person
+            rows.append(partner(str(len(rows)), mask, name, faixa_etaria=age))
+    resolved = people_found(spark, rows)
+
+    correct = pairs((truth[root], resolved[root]) for root in truth)
+    assert correct / pairs(resolved.values()) > 0.95
+    assert correct / pairs(truth.values()) > 0.95
+
+
+def test_filings_are_matched_to_registered_people(spark, sample_dir):
+    filings = ownership.filing_identity_resolution(spark, sample_dir).collect()
+    assert len(filings) == spark.read.parquet(f"{sample_dir}/partner_filings.parquet").count()
+    assert 0.3 < sum(row.in_registry for row in filings) / len(filings) < 0.7
+
+
 def test_resolved_groups_undo_the_filler_group(spark, sample_dir):
     by_id = max(rows_of(ownership.economic_groups(spark, sample_dir), "qtd_empresas_grupo"))
     groups = defaultdict(list)

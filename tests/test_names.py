@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from garimpo.operators.names import similar_names
 from tests.support import assert_same_rows, table
@@ -40,3 +41,10 @@ def test_common_words_bring_no_candidates_together(spark):
 def test_a_threshold_that_one_shared_word_can_reach_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_names(table(spark, "cnpj_basico string, razao_social string", []), Fraction(1, 2))
+
+
+def test_the_pairs_of_two_popular_near_names_come_from_many_tasks(spark):
+    companies = spark.range(4000).selectExpr("string(id) AS cnpj_basico", "if(id < 2000, 'A B C D', 'A B C D E')")
+    near = similar_names(companies.toDF("cnpj_basico", "razao_social")).where("similarity < 1")
+    per_task = [pairs for _, pairs in near.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 2000 and max(per_task) < sum(per_task) / 2
