@@ -4,25 +4,29 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from garimpo import schemas
-from garimpo.config import DEVELOPERS, ScoreWeights, Scoring, Sector
+from garimpo.config import DEFAULT_RULES, DEVELOPERS, Rules, ScoreWeights, Scoring, Sector
 from garimpo.errors import GarimpoError
 from garimpo.jobs.delivery import FILE_FORMATS, deliver_segments
-from garimpo.jobs.exports import LAYOUTS, export_view
+from garimpo.jobs.dossiers import write_dossiers
+from garimpo.jobs.exports import LAYOUTS, export_calling_lists, export_view
 from garimpo.jobs.extraction import extract_snapshot
 from garimpo.jobs.layout import Workspace
-from garimpo.jobs.qualification import qualify_extract, stored_leads
+from garimpo.jobs.qualification import qualify_extract, stored_run
 from garimpo.jobs.refresh import refresh
 from garimpo.jobs.serving import attach_workspace, publish_workspace, run_read_only
-from garimpo.operators.segments import VIEWS
+from garimpo.operators.segments import VIEWS, views_under
+from garimpo.operators.suppression import PAUSE, calling_status
 from garimpo.queries.catalog import QUERIES
 from garimpo.session import build_session
-from garimpo.sources.formats import read_csv, read_parquet
+from garimpo.sources.formats import read_csv, read_parquet, small_table
 from garimpo.sources.landing import list_landing_folder
+from garimpo.sources.versions import VersionedFolder
 
 
 def _landed(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -38,7 +42,8 @@ def _sector(options: Namespace) -> Sector:
 
 def _scoring(spark: SparkSession, options: Namespace) -> Scoring:
     domains = read_parquet(spark, options.free_mail, schemas.FREE_MAIL_DOMAINS) if options.free_mail else None
-    return Scoring(options.as_of, ScoreWeights(*options.weights), domains)
+    rules = Rules.from_json(options.rules.read_text(encoding="utf-8")) if options.rules else DEFAULT_RULES
+    return Scoring(options.as_of, ScoreWeights(*options.weights), domains, rules)
 
 
 def _emit(result: DataFrame, options: Namespace) -> None:
@@ -65,7 +70,9 @@ def _qualify(spark: SparkSession, options: Namespace) -> None:
 
 def _deliver(spark: SparkSession, options: Namespace) -> None:
     """Write the sales segments."""
-    deliver_segments(stored_leads(spark, options.workspace), options.workspace.delivery, options.format)
+    run = stored_run(spark, options.workspace)
+    deliver_segments(run.leads, options.workspace.delivery, options.format, run.rules)
+    print(VersionedFolder(spark, options.workspace.delivery).current())
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -75,19 +82,40 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export a view for calling."""
-    export = export_view(
-        stored_leads(spark, options.workspace),
-        options.workspace.exports,
-        VIEWS[options.view],
-        name_term=options.name,
-        id_term=options.id,
-        limit=options.limit or None,
-        one_per_phone=not options.keep_repeated_phones,
-        layout=options.layout,
-    )
+    run = stored_run(spark, options.workspace)
+    views = views_under(run.rules)
+    if options.view not in views:
+        raise GarimpoError(f"This workspace has no view {options.view}; choose one of {', '.join(views)}.")
+    with VersionedFolder(spark, options.workspace.exports).new_version() as folder:
+        export = export_view(
+            run.leads,
+            folder,
+            views[options.view],
+            name_term=options.name,
+            id_term=options.id,
+            limit=options.limit or None,
+            one_per_phone=not options.keep_repeated_phones,
+            layout=options.layout,
+        )
     print(export.path)
 
 
+def _dossiers(spark: SparkSession, options: Namespace) -> None:
+    """Write the profile, research links, partner roster and group of stored leads, and show their summaries."""
+    ids = options.ids and small_table(spark, [(cnpj,) for cnpj in options.ids], schemas.WATCHLIST)
+    _emit(write_dossiers(spark, options.workspace, ids), options)
+    print(VersionedFolder(spark, options.workspace.dossiers).current())
+
+
+def _suppress(spark: SparkSession, options: Namespace) -> None:
+    """Export the leads to call, and apart from them customers and those contacted recently."""
+    run, outcomes = stored_run(spark, options.workspace), read_parquet(spark, options.outcomes, schemas.LEAD_OUTCOMES)
+    judged = calling_status(run.leads, outcomes, options.cut_off, timedelta(days=options.pause_days), run.rules)
+    with VersionedFolder(spark, options.workspace.exports).new_version() as folder:
+        export_calling_lists(judged, folder)
+    print(folder)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run read-only SQL over the tables leads and partners, and the saved queries."""
     attach_workspace(spark, options.workspace)
@@ -116,6 +144,7 @@ def _add_scoring_options(command: ArgumentParser) -> None:
     command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day on which ages count")
     command.add_argument("--weights", type=float, nargs=8, default=ScoreWeights(), metavar=ScoreWeights._fields)
     command.add_argument("--free-mail", help="Parquet table of further free e-mail domains")
+    command.add_argument("--rules", type=Path, help="JSON file with other states, bands or exclusion limits")
 
 
 def _add_delivery_options(command: ArgumentParser) -> None:
@@ -127,7 +156,7 @@ def _add_catalog_options(command: ArgumentParser) -> None:
 
 
 def _add_export_options(command: ArgumentParser) -> None:
-    command.add_argument("--view", choices=VIEWS, default="base")
+    command.add_argument("--view", default="base", help=f"under the default rules, one of {', '.join(VIEWS)}")
     command.add_argument("--layout", choices=LAYOUTS, default="table")
     command.add_argument("--name", help="text to find in company names")
     command.add_argument("--id", help="text to find in cnpj")
@@ -135,6 +164,16 @@ def _add_export_options(command: ArgumentParser) -> None:
     command.add_argument("--keep-repeated-phones", action="store_true")
 
 
+def _add_dossier_options(command: ArgumentParser) -> None:
+    command.add_argument("--ids", nargs="+", metavar="CNPJ", help="leads to drill into; by default all qualified ones")
+
+
+def _add_suppression_options(command: ArgumentParser) -> None:
+    command.add_argument("--outcomes", required=True, help="Parquet table of sales contacts")
+    command.add_argument("--cut-off", type=datetime.fromisoformat, default=datetime.now(UTC), help="by default now")
+    command.add_argument("--pause-days", type=int, default=PAUSE.days, help="how long a contact stays recent")
+
+
 def _add_sql_options(command: ArgumentParser) -> None:
     command.add_argument("statement")
     command.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
@@ -157,6 +196,8 @@ _COMMANDS = {
     "deliver": (_deliver, [_add_workspace_option, _add_delivery_options]),
     "publish": (_publish, [_add_workspace_option, _add_catalog_options]),
     "export": (_export, [_add_workspace_option, _add_export_options]),
+    "dossiers": (_dossiers, [_add_workspace_option, _add_dossier_options, _add_result_options]),
+    "suppress": (_suppress, [_add_workspace_option, _add_suppression_options]),
     "sql": (_sql, [_add_workspace_option, _add_sql_options, _add_result_options]),
     "query": (_query, [_add_query_options, _add_result_options]),
 }

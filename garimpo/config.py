@@ -1,15 +1,17 @@
-"""The choices a user makes for a run: which sector to extract and how to score it."""
+"""The choices a user makes for a run: which sector to extract, how to score it, and by which business rules."""
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-# Registry codes: two establishment statuses and the activity of real-estate developers.
+# Registry codes: two establishment statuses and the activities of real-estate developers and of builders.
 ACTIVE = "02"
 CLOSED = "08"
 REAL_ESTATE_DEVELOPMENT = "4110700"
+BUILDING_CONSTRUCTION = "4120400"
 
 
 @dataclass(frozen=True)
@@ -33,19 +35,61 @@ class ScoreWeights(NamedTuple):
     bonus_state: float = 5
 
 
+@dataclass(frozen=True)
+class Rules:
+    """What a sales team looks for. The defaults suit real-estate developers.
+
+    Attributes:
+        priority_states: The main markets. They earn points, and each has a segment of its own.
+        bonus_states: The states that earn the score's bonus.
+        age_limits: The three limits, in years, between the four age bands.
+        capital_limits: The three limits between the four capital bands.
+        least_capital: A lead with less is excluded.
+        new_age: A lead that is younger, in years, is excluded unless it has ``least_capital_if_new``.
+    """
+
+    priority_states: tuple[str, ...] = ("SP", "RJ", "MG", "PR", "SC")
+    bonus_states: tuple[str, ...] = ("SP", "RJ", "MG", "DF", "RS")
+    age_limits: tuple[float, float, float] = (2, 7, 15)
+    capital_limits: tuple[float, float, float] = (1e5, 1e6, 1e7)
+    least_capital: float = 50_000
+    new_age: float = 0.5
+    least_capital_if_new: float = 500_000
+
+    def __post_init__(self):
+        if not all(state.isalpha() for state in (*self.priority_states, *self.bonus_states)):
+            raise ValueError("A state is given by its letters, such as SP.")
+        if any(len(band) != 3 or sorted(band) != list(band) for band in (self.age_limits, self.capital_limits)):
+            raise ValueError("Bands need three limits in ascending order.")
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Rules":
+        """Rules from a JSON object. What it leaves out keeps its default."""
+        given = json.loads(text)
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
+
+
+DEFAULT_RULES = Rules()
+
+
 @dataclass(frozen=True)
 class Scoring:
-    """Everything a lead's score depends on besides the lead itself.
+    """Everything a lead's score and standing depend on besides the lead itself.
 
     Attributes:
         as_of: The day on which ages are measured. It is explicit so that a rerun gives the same scores.
         weights: Points per score term.
         free_mail_domains: Optional table (``mail_domain``) of free e-mail providers beyond the built-in ones.
+        rules: States, bands and exclusion limits.
     """
 
     as_of: date
     weights: ScoreWeights = field(default_factory=ScoreWeights)
     free_mail_domains: DataFrame | None = None
+    rules: Rules = DEFAULT_RULES
 
 
 DEVELOPERS = Sector()

@@ -26,3 +26,11 @@ class NotConverged(GarimpoError):
 
 class NotReadOnly(GarimpoError):
     """An analyst's SQL text is not a single query."""
+
+
+class OutputExists(GarimpoError):
+    """A job was asked to write where something is already."""
+
+
+class UnreadableArchive(GarimpoError):
+    """A landed archive of the right size cannot be unpacked."""

@@ -6,14 +6,35 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from garimpo.config import DEFAULT_RULES, Rules
 from garimpo.functions.numbers import round_half_even
 
 DAYS_PER_YEAR = 365.25
 
-# Band labels with their upper bounds, which belong to the band. The first band starts just above the floor.
+# The first band starts just above the floor, and the last ones end at these values.
 BAND_FLOOR = -1
-AGE_BANDS = {"nascente (<2y)": 2, "crescimento (2-7y)": 7, "madura (7-15y)": 15, "consolidada (>15y)": 999}
-CAPITAL_BANDS = {"micro (<100k)": 1e5, "pequena (100k-1M)": 1e6, "media (1M-10M)": 1e7, "grande (>10M)": 1e15}
+OLDEST_AGE = 999
+LARGEST_CAPITAL = 1e15
+
+
+def short_amount(amount: float) -> str:
+    """An amount as labels show it, such as ``50k`` or ``1.5M``."""
+    unit, suffix = (1e6, "M") if amount >= 1e6 else (1e3, "k") if amount >= 1e3 else (1, "")
+    return f"{amount / unit:g}{suffix}"
+
+
+def age_bands(rules: Rules = DEFAULT_RULES) -> dict[str, float]:
+    """The labels of the age bands with their upper bounds, which belong to the band."""
+    low, middle, high = (f"{limit:g}" for limit in rules.age_limits)
+    labels = f"nascente (<{low}y)", f"crescimento ({low}-{middle}y)", f"madura ({middle}-{high}y)"
+    return dict(zip(labels, rules.age_limits)) | {f"consolidada (>{high}y)": OLDEST_AGE}
+
+
+def capital_bands(rules: Rules = DEFAULT_RULES) -> dict[str, float]:
+    """The labels of the capital bands with their upper bounds, which belong to the band."""
+    low, middle, high = map(short_amount, rules.capital_limits)
+    labels = f"micro (<{low})", f"pequena ({low}-{middle})", f"media ({middle}-{high})"
+    return dict(zip(labels, rules.capital_limits)) | {f"grande (>{high})": LARGEST_CAPITAL}
 
 
 def age_in_years(start: Column, as_of: date) -> Column:
@@ -27,3 +48,8 @@ def band(value: Column, bands: Mapping[str, float]) -> Column:
     for name, upper_bound in bands.items():
         label = label.when(value <= upper_bound, name)
     return label
+
+
+def band_number(label: Column, bands: Mapping[str, float]) -> Column:
+    """The place of a band's label, counted upward from 1; null for none."""
+    return F.array_position(F.lit(list(bands)), label)

@@ -1,4 +1,4 @@
-"""States, regions and the states that the sales team favours."""
+"""States and their regions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +15,6 @@ REGIONS = {
 }
 OTHER_REGION = "Outro"
 
-# The main real-estate markets, and the states that earn the score's bonus.
-PRIORITY_STATES = ("SP", "RJ", "MG", "PR", "SC")
-BONUS_STATES = ("SP", "RJ", "MG", "DF", "RS")
-
 
 def region(state: Column) -> Column:
     """The region of a state code. Codes compare exactly; anything unknown, null included, is ``Outro``."""

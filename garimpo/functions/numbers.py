@@ -16,21 +16,21 @@ def round_half_even(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def _exact_sum(value: Column) -> Column:
-    """Aggregate: the decimal sum, or null if some value is too large for a decimal."""
-    return F.when(F.max(F.abs(value)) < _EXACT_BELOW, F.sum(value.try_cast(_EXACT)))
+def _exact_sum(column: str) -> str:
+    """SQL aggregate: the decimal sum, or null if some value is too large for a decimal."""
+    return f"if(max(abs({column})) < {_EXACT_BELOW}, sum(try_cast({column} AS {_EXACT})), NULL)"
 
 
-def stable_sum(value: Column) -> Column:
+def stable_sum(column: str) -> Column:
     """Aggregate: a sum of doubles that does not depend on the order in which they are added."""
-    return F.coalesce(_exact_sum(value).cast("double"), F.sum(value))
+    return F.coalesce(F.expr(_exact_sum(column)).cast("double"), F.sum(column))
 
 
-def rounded_sum_over(value: Column, divisor: Column, decimals: int) -> Column:
-    """Aggregate: ``sum(value) / divisor`` for a whole, positive divisor, with exact halves rounded away from zero."""
-    total, scale, divisor = _exact_sum(value), 10**decimals, divisor.cast("decimal(24,0)")
-    units = F.call_function("div", F.abs(total) * (2 * scale) + divisor, divisor * 2)
-    return F.coalesce(F.signum(total) * units / scale + 0.0, F.round(F.sum(value) / divisor, decimals))
+def rounded_sum_over(column: str, divisor: str, decimals: int) -> str:
+    """SQL aggregate: ``sum(column) / divisor`` for a whole, positive divisor, with halves rounded away from zero."""
+    total, scale, whole = _exact_sum(column), 10**decimals, f"CAST({divisor} AS decimal(24,0))"
+    units = f"((abs({total}) * {2 * scale} + {whole}) div ({whole} * 2))"
+    return f"coalesce(signum({total}) * {units} / {scale} + 0D, round(sum({column}) / {whole}, {decimals}))"
 
 
 def fixed_point(value: Column, decimals: int) -> Column:

@@ -6,19 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.config import DEFAULT_RULES, Rules
 from garimpo.operators.reports import segment_index
-from garimpo.operators.segments import DELIVERY, DELIVERY_COLUMNS, fan_out
+from garimpo.operators.segments import DELIVERY_COLUMNS, delivery_under, fan_out
 from garimpo.plans.concurrency import concurrently
 from garimpo.sources.formats import read_csv, read_parquet, write_csv, write_parquet
+from garimpo.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 FILE_FORMATS = {"parquet": (write_parquet, read_parquet), "csv": (write_csv, read_csv)}
 
 
-def write_index(leads: DataFrame, folder: str) -> DataFrame:
+def write_index(leads: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the size of every delivery segment, the run's totals and the time as ``index``, and return them."""
-    index = segment_index(leads, DELIVERY.values()).withColumn("generated_at", F.current_timestamp())
+    index = segment_index(leads, delivery_under(rules).values(), rules)
+    index = index.withColumn("generated_at", F.current_timestamp())
     write_parquet(index, f"{folder}/index")
     return read_parquet(leads.sparkSession, f"{folder}/index", index.schema)
 
@@ -29,22 +32,25 @@ def _by_segment(members: DataFrame) -> DataFrame:
     return placed.sortWithinPartitions("segment", "_place").drop("_place")
 
 
-def deliver_segments(leads: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Replace the delivery in a folder, and return its rows as stored.
+def deliver_segments(
+    leads: DataFrame, folder: str, file_format: str = "parquet", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Commit a new version of the delivery in a folder, and return its rows as stored.
 
     ``segments/segment=<name>`` holds each segment, with its part files in the segment's order, and ``index``
     lists them. ``file_format`` is ``parquet``, or ``csv`` for a team that works in spreadsheets.
     """
-    spark, segments_folder = leads.sparkSession, f"{folder}/segments"
+    spark = leads.sparkSession
     write, read = FILE_FORMATS[file_format]
-    members = _by_segment(fan_out(leads, DELIVERY.values(), DELIVERY_COLUMNS, in_order=True))
-    _, index = concurrently(
-        spark, [partial(write, members, segments_folder, ["segment"]), partial(write_index, leads, folder)]
-    )
-
-    sizes = dict(index.select("segment", "segment_rows").collect())
-    for name, size in sizes.items():
-        if size == 0:
-            write(members.drop("segment").limit(0), f"{segments_folder}/segment={name}")
-    logger.info("Delivered segments with these sizes: %s", sizes)
+    members = _by_segment(fan_out(leads, delivery_under(rules).values(), DELIVERY_COLUMNS, in_order=True))
+    with VersionedFolder(spark, folder).new_version() as version:
+        segments_folder = f"{version}/segments"
+        _, index = concurrently(
+            spark, [partial(write, members, segments_folder, ["segment"]), partial(write_index, leads, version, rules)]
+        )
+        sizes = dict(index.select("segment", "segment_rows").collect())
+        for name, size in sizes.items():
+            if size == 0:
+                write(members.drop("segment").limit(0), f"{segments_folder}/segment={name}")
+    logger.info("Delivered segments to %s with these sizes: %s", version, sizes)
     return read(spark, segments_folder, members.schema).select(*members.columns)

@@ -1,11 +1,13 @@
 """Files made on request for calling: a view as a table, a CRM list, phones, e-mails, or ticked leads.
 
 An export is a folder named after its view and row count, whose part files follow the order of the rows.
+An earlier export is never overwritten, so give each request a folder of its own.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,8 @@ from garimpo.operators import contacts
 from garimpo.operators.browsing import selected_leads
 from garimpo.operators.reports import headline_figures
 from garimpo.operators.search import search_leads
-from garimpo.operators.segments import BASE, Segment
+from garimpo.operators.segments import BASE, BY_SCORE, Segment
+from garimpo.operators.suppression import OPEN
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.ordering import Numbered, ascending, sorted_evenly
 from garimpo.plans.scratch import materialize
@@ -124,3 +127,12 @@ def export_selections(leads: DataFrame, selections: DataFrame, folder: str, view
         ],
     )
     return rows
+
+
+def export_calling_lists(judged: DataFrame, folder: str) -> DataFrame:
+    """Write the rows of ``calling_status``, best score first, to ``open.csv`` and ``withheld.csv``, and return them."""
+    rows, is_open = materialize(judged), F.col("status") == OPEN
+    lists = {"open": rows.where(is_open).drop("status"), "withheld": rows.where(~is_open)}
+    writes = [partial(write_csv, sorted_evenly(lists[name], BY_SCORE), f"{folder}/{name}.csv") for name in lists]
+    concurrently(judged.sparkSession, writes)
+    return rows

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from garimpo import schemas
 from garimpo.config import DEVELOPERS, Sector
 from garimpo.errors import MalformedRecords
 from garimpo.functions.registry import in_sector
@@ -18,9 +19,10 @@ from garimpo.operators.extract import distinct_partners, extract_sector
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
 from garimpo.plans.scratch import materialize_observing
-from garimpo.sources import landing
-from garimpo.sources.archives import parse_records
-from garimpo.sources.formats import write_counting, write_csv
+from garimpo.sources import files, landing
+from garimpo.sources.archives import is_plain_record, record_fields, split_records, with_fields
+from garimpo.sources.formats import no_rows, read_csv, write_counting, write_csv
+from garimpo.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -70,24 +72,58 @@ def _sift(records: DataFrame, wanted: Column, family: landing.Family) -> _Sifted
 def _sector_records(texts: Mapping[landing.Family, DataFrame], sector: Sector) -> list[_Sifted]:
     """The establishments, companies and partners that concern the sector.
 
-    A sector is a small part of the registry, so the text is parsed once and only that part is stored.
+    A sector is a small part of the registry, so the text is read once and only that part is stored. A record that is
+    evidently well-formed and evidently of no concern is not even parsed.
     """
-    parsed = {family: parse_records(blocks, family.schema) for family, blocks in texts.items()}
-    establishments = _sift(parsed[landing.ESTABLISHMENTS], in_sector(sector), landing.ESTABLISHMENTS)
-    roots = establishments.records.select("cnpj_basico").distinct().withColumn("in_sector", F.lit(True))
+    schema, record = landing.ESTABLISHMENTS.schema, F.col("record")
+    possible = split_records(texts[landing.ESTABLISHMENTS])
+    possible = possible.where(record.contains(sector.activity_code) | ~is_plain_record(schema))
+    establishments = _sift(with_fields(possible, schema), in_sector(sector), landing.ESTABLISHMENTS)
+    roots = establishments.records.select(F.col("cnpj_basico").alias("root"), F.lit(True).alias("in_sector")).distinct()
 
     def of_those_companies(family: landing.Family) -> _Sifted:
-        return _sift(skew_join(parsed[family], roots, "cnpj_basico", "left"), F.col("in_sector"), family)
+        first_field = F.substring_index(record, '"', 2).substr(2, 2**30)
+        root = F.when(F.col("plain"), first_field).otherwise(record_fields(family.schema)["cnpj_basico"])
+        records = split_records(texts[family]).withColumn("plain", is_plain_record(family.schema))
+        keyed = records.withColumn("root", root)
+        marked = skew_join(keyed, roots, "root", "left").where("in_sector OR NOT plain")
+        return _sift(with_fields(marked, family.schema), F.col("in_sector"), family)
 
     others = [partial(of_those_companies, family) for family in (landing.COMPANIES, landing.PARTNERS)]
     return [establishments, *concurrently(roots.sparkSession, others)]
 
 
+class Extraction(NamedTuple):
+    extract: DataFrame
+    partners: DataFrame
+
+
+def store_extraction(workspace: Workspace, extract: DataFrame, partners: DataFrame | None = None) -> list[int]:
+    """Commit an extract and, if given, its partners together as CSV. Returns the rows written of each."""
+    tables = {"extract": extract} if partners is None else {"extract": extract, "partners": partners}
+    with VersionedFolder(extract.sparkSession, workspace.extraction).new_version() as version:
+        writes = [partial(write_counting, write_csv, rows, f"{version}/{name}") for name, rows in tables.items()]
+        return concurrently(extract.sparkSession, writes)
+
+
+def stored_extraction(spark: SparkSession, workspace: Workspace) -> Extraction:
+    """The workspace's current extract and its partners. Those are optional: without their file there are none.
+
+    Raises:
+        MissingInput: If no extraction has finished there.
+    """
+    version = VersionedFolder(spark, workspace.extraction).require("extract", "Run the extraction first.")
+    extract, partners_path = read_csv(spark, f"{version}/extract", schemas.EXTRACT), f"{version}/partners"
+    if not files.exists(spark, partners_path):
+        return Extraction(extract, no_rows(spark, schemas.PARTNERS))
+    return Extraction(extract, read_csv(spark, partners_path, schemas.PARTNERS))
+
+
 def extract_snapshot(landed: DataFrame, workspace: Workspace, sector: Sector = DEVELOPERS) -> ExtractionReport:
     """Replace the workspace's extract and partner CSV with the sector as of the latest month.
 
     The month is validated before anything is replaced. One without partner archives gives an empty partner
-    file, so that an older month's partners cannot linger. A rerun does not unpack the archives again.
+    file, so that an older month's partners cannot linger. A rerun unpacks no member again.
 
     Raises:
         SnapshotNotReady: If there is no month, an archive is incomplete, or a required family is absent.
@@ -101,14 +137,9 @@ def extract_snapshot(landed: DataFrame, workspace: Workspace, sector: Sector = D
     sifted = _sector_records(texts, sector)
 
     establishments, companies, partners = (family.records for family in sifted)
-    extract_rows, partner_rows, (nul_bytes,) = concurrently(
-        spark,
-        [
-            lambda: write_counting(write_csv, extract_sector(establishments, companies, sector), workspace.extract),
-            lambda: write_counting(write_csv, distinct_partners(partners), workspace.partners),
-            reduce(DataFrame.unionByName, texts.values()).agg(F.sum("nul_bytes")).first,
-        ],
-    )
-    report = ExtractionReport(month, extract_rows, partner_rows, nul_bytes, sum(family.rejected for family in sifted))
+    tables = extract_sector(establishments, companies, sector), distinct_partners(partners)
+    cleaning = reduce(DataFrame.unionByName, texts.values()).agg(F.sum("nul_bytes"))
+    written, (nul_bytes,) = concurrently(spark, [partial(store_extraction, workspace, *tables), cleaning.first])
+    report = ExtractionReport(month, *written, nul_bytes, sum(family.rejected for family in sifted))
     logger.info("Extracted %s", report)
     return report

@@ -15,19 +15,19 @@ class Workspace:
         return f"{self.folder}/raw"
 
     @property
-    def extract(self) -> str:
-        """The sector's establishments, as CSV."""
-        return f"{self.folder}/extract"
+    def extraction(self) -> str:
+        """Versions of the sector's ``extract`` and ``partners``, as CSV."""
+        return f"{self.folder}/extraction"
 
     @property
-    def partners(self) -> str:
-        """The sector's partners, as CSV."""
-        return f"{self.folder}/partners"
+    def qualification(self) -> str:
+        """Versions of the ``StoredRun``: leads, partners and rules."""
+        return f"{self.folder}/qualification"
 
     @property
-    def leads(self) -> str:
-        """The current leads, as Parquet."""
-        return f"{self.folder}/leads"
+    def dossiers(self) -> str:
+        """Versions of the leads' profiles, links, rosters and groups."""
+        return f"{self.folder}/dossiers"
 
     @property
     def lead_history(self) -> str:
@@ -41,12 +41,12 @@ class Workspace:
 
     @property
     def delivery(self) -> str:
-        """The sales segments and their index."""
+        """Versions of the sales segments and their index."""
         return f"{self.folder}/delivery"
 
     @property
     def serving(self) -> str:
-        """The files behind the catalog tables that analysts query."""
+        """Versions of the files behind the catalog tables that analysts query."""
         return f"{self.folder}/serving"
 
     @property
@@ -58,3 +58,7 @@ class Workspace:
     def models(self) -> str:
         """Fitted weights, models and persona centres."""
         return f"{self.folder}/models"
+
+    def campaign(self, name: str) -> "Workspace":
+        """The workspace of one of several campaigns."""
+        return Workspace(f"{self.folder}/campaigns/{name}")

@@ -1,18 +1,24 @@
-"""From the extract and partner files to the stored leads table."""
+"""From the extract and partner files to a stored run: leads, partners and the rules they were judged by."""
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo import schemas
-from garimpo.config import Scoring
+from garimpo.config import Rules, Scoring
+from garimpo.graph.groups import group_number
+from garimpo.jobs.extraction import stored_extraction
 from garimpo.jobs.layout import Workspace
+from garimpo.operators.exclusion import is_qualified
 from garimpo.operators.leads import build_leads
 from garimpo.plans.concurrency import concurrently
+from garimpo.plans.scratch import materialize, observing
 from garimpo.sources import files
-from garimpo.sources.formats import no_rows, read_csv, read_parquet, write_parquet
+from garimpo.sources.formats import read_parquet, write_counting, write_parquet
+from garimpo.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -20,40 +26,78 @@ logger = logging.getLogger(__name__)
 @dataclass(frozen=True)
 class QualificationReport:
     leads: int
+    qualified: int
     partners: int
     groups: int
 
 
-def stored_partners(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """The extracted partners. They are optional: without the file there are none."""
-    if not files.exists(spark, workspace.partners):
-        return no_rows(spark, schemas.PARTNERS)
-    return read_csv(spark, workspace.partners, schemas.PARTNERS)
+@dataclass(frozen=True)
+class StoredRun:
+    """One committed qualification. Its parts always belong together, whatever is committed later."""
 
+    spark: SparkSession
+    folder: str
 
-def stored_leads(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """The current leads, excluded ones included."""
-    files.require(spark, workspace.leads, "leads", "Run the qualification first.")
-    return read_parquet(spark, workspace.leads, schemas.LEADS)
+    @cached_property
+    def leads(self) -> DataFrame:
+        """All leads, excluded ones included."""
+        return read_parquet(self.spark, f"{self.folder}/leads", schemas.LEADS)
 
+    @cached_property
+    def dated_leads(self) -> DataFrame:
+        """The leads with the month that they were extracted from, if known, as ``competencia``."""
+        return read_parquet(self.spark, f"{self.folder}/leads", schemas.LEADS_OF_A_MONTH)
 
-def qualify_extract(
-    spark: SparkSession, workspace: Workspace, scoring: Scoring, month: str | None = None
-) -> QualificationReport:
-    """Replace the workspace's leads with those built from its extract and partners.
+    @cached_property
+    def partners(self) -> DataFrame:
+        return read_parquet(self.spark, f"{self.folder}/partners", schemas.PARTNERS, optional=True)
+
+    @cached_property
+    def rules(self) -> Rules:
+        return Rules.from_json(files.read_text(self.spark, f"{self.folder}/rules.json"))
 
-    A ``month`` is recorded in a leading column, ``competencia``.
+
+def stored_run(spark: SparkSession, workspace: Workspace) -> StoredRun:
+    """The workspace's current run.
 
     Raises:
-        MissingInput: If there is no extract.
+        MissingInput: If no qualification has finished there.
     """
-    files.require(spark, workspace.extract, "extract", "Run the extraction first.")
-    partners = stored_partners(spark, workspace)
-    leads = build_leads(read_csv(spark, workspace.extract, schemas.EXTRACT), partners, scoring)
-    write_parquet(leads if month is None else leads.select(F.lit(month).alias("competencia"), "*"), workspace.leads)
-
-    totals = stored_leads(spark, workspace).agg(F.count("*"), F.count_distinct("nome_grupo_economico"))
-    (lead_count, group_count), partner_count = concurrently(spark, [totals.first, partners.count])
-    report = QualificationReport(lead_count, partner_count, group_count)
+    versions = VersionedFolder(spark, workspace.qualification)
+    return StoredRun(spark, versions.require("leads", "Run the qualification first."))
+
+
+def qualify(
+    extract: DataFrame, partners: DataFrame, workspace: Workspace, scoring: Scoring, month: str | None = None
+) -> QualificationReport:
+    """Build the leads and commit them, with their partners and rules, as the workspace's current run.
+
+    Each input is computed once. A ``month`` is recorded in a leading column, ``competencia``.
+    """
+    spark = extract.sparkSession
+    with VersionedFolder(spark, workspace.qualification).new_version() as folder:
+        store_partners = partial(write_counting, write_parquet, partners, f"{folder}/partners")
+        extract, partner_count = concurrently(spark, [partial(materialize, extract), store_partners])
+        leads, totals = observing(
+            build_leads(extract, StoredRun(spark, folder).partners, scoring),
+            leads=F.count("*"),
+            qualified=F.count_if(F.expr(is_qualified(scoring.rules))),
+            groups=F.coalesce(F.max(group_number(F.col("nome_grupo_economico"))), F.lit(0)),
+        )
+        dated = leads if month is None else leads.select(F.lit(month).alias("competencia"), "*")
+        write_parquet(dated, f"{folder}/leads")
+        files.write_text(spark, f"{folder}/rules.json", scoring.rules.to_json())
+    report = QualificationReport(partners=partner_count, **totals.get)
     logger.info("Qualified %s", report)
     return report
+
+
+def qualify_extract(
+    spark: SparkSession, workspace: Workspace, scoring: Scoring, month: str | None = None
+) -> QualificationReport:
+    """``qualify`` the workspace's current extract and partner files.
+
+    Raises:
+        MissingInput: If no extraction has finished there.
+    """
+    return qualify(*stored_extraction(spark, workspace), workspace, scoring, month)

@@ -9,7 +9,7 @@ from garimpo.config import DEVELOPERS, Scoring, Sector
 from garimpo.jobs.delivery import deliver_segments
 from garimpo.jobs.extraction import ExtractionReport, extract_snapshot
 from garimpo.jobs.layout import Workspace
-from garimpo.jobs.qualification import QualificationReport, qualify_extract, stored_leads
+from garimpo.jobs.qualification import QualificationReport, qualify_extract, stored_run
 from garimpo.jobs.serving import publish_workspace
 from garimpo.plans.concurrency import concurrently
 
@@ -30,16 +30,17 @@ def refresh(
     """Extract, qualify and publish the latest month, replacing the previous month's outputs.
 
     Nothing is replaced unless the month's archives are complete and readable. After a stop, run it again:
-    loaded archives are skipped, and every later step overwrites its own output. The served tables go into the
+    converted members are skipped, and each output is as its last finished run left it. The served tables go into the
     catalog ``schema``, by default the session's current one.
     """
     spark = landed.sparkSession
     extraction = extract_snapshot(landed, workspace, sector)
     qualification = qualify_extract(spark, workspace, scoring, extraction.month)
+    leads = stored_run(spark, workspace).leads
     concurrently(
         spark,
         [
-            partial(deliver_segments, stored_leads(spark, workspace), workspace.delivery),
+            partial(deliver_segments, leads, workspace.delivery, rules=scoring.rules),
             partial(publish_workspace, spark, workspace, schema),
         ],
     )

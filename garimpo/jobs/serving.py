@@ -1,39 +1,67 @@
 """The catalog tables and saved queries through which analysts reach the leads with SQL."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.errors import NotReadOnly
+from garimpo.errors import NotReadOnly, OutputExists
 from garimpo.jobs.layout import Workspace
-from garimpo.jobs.qualification import stored_leads, stored_partners
+from garimpo.jobs.qualification import stored_run
 from garimpo.operators.saved_sql import SAVED_QUERIES
+from garimpo.operators.segments import BY_CAPITAL
 from garimpo.plans.concurrency import concurrently
-from garimpo.plans.ordering import ascending, sorted_evenly
+from garimpo.plans.ordering import Order, ascending, sorted_evenly
+from garimpo.session import session_like
 from garimpo.sources import files
+from garimpo.sources.formats import write_parquet
+from garimpo.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 TABLES = ("leads", "partners")
 
 
+class Layout(NamedTuple):
+    """One of ``TABLES`` in range-sorted files, so that a lookup skips nearly all of them by their statistics.
+
+    Hash buckets would serve lookups too, but would put the whole of the largest company in one task and file.
+    Folders by state would turn an empty state into null.
+    """
+
+    table: str
+    order: Order
+
+
+LAYOUTS = {
+    "leads": Layout("leads", ascending("uf", "cnpj_basico", "cnpj")),
+    "leads_by_group": Layout("leads", ascending("nome_grupo_economico") + BY_CAPITAL),
+    "partners": Layout("partners", ascending("cnpj_basico")),
+    "partners_by_id": Layout("partners", ascending("cpf_cnpj_socio", "cnpj_basico")),
+}
+
+
 def _qualified(name: str, schema: str | None) -> str:
     return name if schema is None else f"{schema}.{name}"
 
 
-def _replace_table(rows: DataFrame, name: str, path: str, sort_by: Sequence[str], folders: Sequence[str] = ()) -> None:
-    """Write range-sorted files, so that a lookup skips nearly all of them by their statistics.
-
-    Hash buckets would serve lookups too, but would put the whole of the largest company in one task and file.
-    """
-    writer = sorted_evenly(rows, ascending(*sort_by), folders).write.mode("overwrite").partitionBy(*folders)
-    writer.saveAsTable(name, format="parquet", path=path, partitionOverwriteMode="static")
-    rows.sparkSession.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", args={"name": name})
+def _point_table(rows: DataFrame, name: str, path: str) -> None:
+    """Make a catalog table stand for the files that the rows were written to. No file is touched."""
+    spark, catalog = rows.sparkSession, rows.sparkSession.catalog
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise OutputExists(f"{name} exists and was not published by this job. Choose another schema.")
+        if spark.table(name).dtypes != rows.dtypes:
+            spark.sql(f"DROP TABLE {name}")
+    if catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
+    else:
+        catalog.createTable(name, path, "parquet", rows.schema.toNullable())
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
 
 
 def _register_saved_queries(spark: SparkSession, schema: str | None = None, temporary: bool = False) -> None:
@@ -57,21 +85,25 @@ def _as_served(leads: DataFrame) -> DataFrame:
 def publish_tables(leads: DataFrame, partners: DataFrame, folder: str, schema: str | None = None) -> None:
     """Replace the tables ``leads`` and ``partners``, refresh their statistics and register the saved queries.
 
-    Leads are laid out for lookups by state and company, and partners by company. The start date is served
-    as ISO text. Everything goes into the named catalog schema, by default the session's current one.
+    Leads are laid out for lookups by state and company, and partners by company. The same rows are served as
+    ``leads_by_group`` and ``partners_by_id`` for those lookups. The start date is served as ISO text. Everything goes
+    into the named catalog schema, by default the session's current one. The catalog is changed only once all files
+    are committed, so a failed write leaves the earlier tables in service.
     """
     spark = leads.sparkSession
-    folder = files.qualified(spark, folder)
-    if schema is not None:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}", folder=folder)
+    folder, tables = files.qualified(spark, folder), {"leads": _as_served(leads), "partners": partners}
+    laid_out = {name: sorted_evenly(tables[layout.table], layout.order) for name, layout in LAYOUTS.items()}
+    with VersionedFolder(spark, folder).new_version() as version:
+        concurrently(spark, [partial(write_parquet, rows, f"{version}/{name}") for name, rows in laid_out.items()])
 
-    def replace(table: str, rows: DataFrame, sort_by: Sequence[str], folders: Sequence[str] = ()) -> None:
-        _replace_table(rows, _qualified(table, schema), f"{folder}/{table}", sort_by, folders)
+    def serve(name: str) -> None:
+        _point_table(laid_out[name], _qualified(name, schema), f"{version}/{name}")
 
-    replace_leads = partial(replace, "leads", _as_served(leads), ["cnpj_basico", "cnpj"], folders=["uf"])
-    concurrently(spark, [replace_leads, partial(replace, "partners", partners, ["cnpj_basico"])])
+    if schema is not None:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}", folder=folder)
+    concurrently(spark, [partial(serve, name) for name in LAYOUTS])
     _register_saved_queries(spark, schema)
-    logger.info("Published %s", ", ".join(_qualified(name, schema) for name in [*TABLES, *SAVED_QUERIES]))
+    logger.info("Published %s", ", ".join(_qualified(name, schema) for name in [*LAYOUTS, *SAVED_QUERIES]))
 
 
 def publish_workspace(spark: SparkSession, workspace: Workspace, schema: str | None = None) -> None:
@@ -80,13 +112,15 @@ def publish_workspace(spark: SparkSession, workspace: Workspace, schema: str | N
     Raises:
         MissingInput: If there are no stored leads.
     """
-    publish_tables(stored_leads(spark, workspace), stored_partners(spark, workspace), workspace.serving, schema)
+    run = stored_run(spark, workspace)
+    publish_tables(run.leads, run.partners, workspace.serving, schema)
 
 
 def attach_workspace(spark: SparkSession, workspace: Workspace) -> None:
     """Offer the same tables and saved queries in this session only, for use without a lasting catalog."""
-    _as_served(stored_leads(spark, workspace)).createOrReplaceTempView("leads")
-    stored_partners(spark, workspace).createOrReplaceTempView("partners")
+    run = stored_run(spark, workspace)
+    _as_served(run.leads).createOrReplaceTempView("leads")
+    run.partners.createOrReplaceTempView("partners")
     _register_saved_queries(spark, temporary=True)
 
 
@@ -95,7 +129,7 @@ def run_read_only(
 ) -> DataFrame:
     """Run an analyst's query, binding each ``:name`` in it to a parameter.
 
-    With a ``schema``, the names ``leads`` and ``partners`` mean the tables published there.
+    With a ``schema``, plain names mean the tables and saved queries published there; the caller's session is unchanged.
 
     The text is run as a subquery, where Spark's grammar admits nothing that writes or changes the catalog.
     That guards against mistakes; what an analyst may read or call is still up to the cluster's access control.
@@ -105,7 +139,8 @@ def run_read_only(
     """
     query = f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)"
     if schema is not None:
-        query = "WITH " + ", ".join(f"{table} AS (TABLE {schema}.{table})" for table in TABLES) + f" {query}"
+        spark = session_like(spark)
+        spark.catalog.setCurrentDatabase(schema)
     try:
         return spark.sql(query, args=dict(parameters or {}))
     except ParseException as error:

@@ -16,6 +16,7 @@ from garimpo.plans.joins import skew_join
 from garimpo.plans.scratch import materialize, materialize_observing
 from garimpo.schemas import DOUBLE, LONG, schema_of
 from garimpo.sources.formats import read_parquet, small_table, write_parquet
+from garimpo.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -50,8 +51,9 @@ def fit_score_weights(leads: DataFrame, outcomes: DataFrame, folder: str) -> Dat
         model = fit_logistic(examples, totals["examples"], penalty=1.0, weightCol="weight", maxIter=200, tol=1e-9)
         fitted = {"intercept": model.intercept, **dict(zip(ScoreWeights._fields, model.coefficients))}
         weights = [(term, float(coefficient), totals["examples"]) for term, coefficient in fitted.items()]
-    write_parquet(small_table(spark, weights, _FITTED_WEIGHTS), path)
-    return read_parquet(spark, path, _FITTED_WEIGHTS)
+    with VersionedFolder(spark, path).new_version() as version:
+        write_parquet(small_table(spark, weights, _FITTED_WEIGHTS), version)
+    return read_parquet(spark, version, _FITTED_WEIGHTS)
 
 
 def as_score_weights(fitted: DataFrame) -> ScoreWeights:
@@ -93,7 +95,8 @@ def learn_propensity(scored_leads: DataFrame, outcomes: DataFrame, folder: str,
 
     def store_final_model() -> None:
         if model := training.fit():
-            model.write().overwrite().save(f"{folder}/{_PROPENSITY_MODEL}")
+            with VersionedFolder(scored_leads.sparkSession, f"{folder}/{_PROPENSITY_MODEL}").new_version() as version:
+                model.save(version)
 
     def predict_held_out() -> Propensity:
         predictions = materialize(_as_predictions(training.with_held_out_chance(establishments)))
@@ -107,5 +110,6 @@ def learn_propensity(scored_leads: DataFrame, outcomes: DataFrame, folder: str,
 
 def predict_propensity(scored_leads: DataFrame, folder: str) -> DataFrame:
     """Apply the model stored in a folder to another month's leads."""
-    model = LogisticRegressionModel.load(f"{folder}/{_PROPENSITY_MODEL}")
+    versions = VersionedFolder(scored_leads.sparkSession, f"{folder}/{_PROPENSITY_MODEL}")
+    model = LogisticRegressionModel.load(versions.require("propensity model", "Learn it from sales outcomes first."))
     return _as_predictions(with_chance(_establishments(scored_leads), model))

@@ -11,6 +11,7 @@ from garimpo.config import ScoreWeights
 from garimpo.learning.attributes import term_array
 from garimpo.plans.scratch import materialize_counting
 from garimpo.sources.formats import write_parquet
+from garimpo.sources.versions import VersionedFolder
 
 PERSONAS = 8
 
@@ -35,5 +36,6 @@ def find_personas(leads: DataFrame, folder: str, personas: int = PERSONAS, seed:
 
     assigned = described.select("cnpj", "terms", F.col("prediction").cast("long").alias("persona"))
     centre = (F.avg(F.col("terms")[index]).alias(term) for index, term in enumerate(ScoreWeights._fields))
-    write_parquet(assigned.groupBy("persona").agg(F.count("*").alias("leads"), *centre), f"{folder}/personas")
+    with VersionedFolder(leads.sparkSession, f"{folder}/personas").new_version() as version:
+        write_parquet(assigned.groupBy("persona").agg(F.count("*").alias("leads"), *centre), version)
     return assigned

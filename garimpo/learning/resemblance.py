@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.config import ACTIVE, CLOSED, DEVELOPERS, Scoring, Sector
-from garimpo.functions.bands import CAPITAL_BANDS, band
+from garimpo.functions.bands import band, capital_bands
 from garimpo.functions.registry import in_sector
 from garimpo.functions.text import plain_words
 from garimpo.learning.attributes import lead_attributes, with_feature_vector
@@ -72,7 +72,7 @@ def _company_codes(companies: DataFrame) -> DataFrame:
         _codes("legal name", plain_words(F.col("razao_social"))),
         _codes("legal form", F.array("natureza_juridica")),
         _codes("size class", F.array("porte")),
-        _codes("capital band", F.array(band(F.col("capital_social"), CAPITAL_BANDS))),
+        _codes("capital band", F.array(band(F.col("capital_social"), capital_bands()))),
     )
     coded = with_numeric_capital(companies).select("cnpj_basico", F.explode(codes).alias("code"))
     return coded.withColumn("registered", F.lit(True))

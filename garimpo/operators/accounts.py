@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.config import DEFAULT_RULES, Rules
 from garimpo.graph.groups import group_members
 from garimpo.graph.stakes import stakes_of
-from garimpo.operators.exclusion import QUALIFIED
+from garimpo.operators.exclusion import is_qualified
 from garimpo.plans.scratch import materialize
 
 
@@ -19,18 +20,18 @@ def score_of(precedence: Column) -> Column:
     return -precedence["negated_score"]
 
 
-def sales_accounts(scored_leads: DataFrame, partners: DataFrame) -> DataFrame:
+def sales_accounts(scored_leads: DataFrame, partners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per account with its size, its capital and the qualified lead to call.
 
     Each company's capital counts once, however many branches it has.
     """
-    is_qualified = F.expr(QUALIFIED)
+    qualifies = F.expr(is_qualified(rules))
     companies = materialize(
         scored_leads.groupBy("cnpj_basico").agg(
             F.count("*").alias("leads"),
-            F.count_if(is_qualified).alias("qualified_leads"),
+            F.count_if(qualifies).alias("qualified_leads"),
             F.max("capital_social").alias("capital"),
-            F.min(F.when(is_qualified, lead_precedence())).alias("best"),
+            F.min(F.when(qualifies, lead_precedence())).alias("best"),
         )
     )
     return (

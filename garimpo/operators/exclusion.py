@@ -1,44 +1,66 @@
 """The rules that keep a lead away from the sales team. Every lead is either excluded or qualified."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.config import DEFAULT_RULES, Rules
+from garimpo.functions.bands import short_amount
 from garimpo.plans.ordering import ascending, top_per_group
 
-# Each rule's label and its SQL condition: too little capital, too young for its capital, no way to reach it.
-EXCLUSION_RULES = {
-    "capital<50k": "capital_social < 50000",
-    "nova+capital<500k": "idade_anos < 0.5 AND capital_social < 500000",
-    "sem contato": "NOT tem_email_valido AND NOT tem_telefone_valido",
-}
 
-# IS TRUE keeps a lead of unknown age from failing both conditions.
-EXCLUDED = "(" + " OR ".join(f"({condition})" for condition in EXCLUSION_RULES.values()) + ") IS TRUE"
-QUALIFIED = f"NOT ({EXCLUDED})"
+class ExclusionRule(NamedTuple):
+    """A rule's fixed name, the label that the sales team reads, and its SQL condition."""
+
+    name: str
+    label: str
+    condition: str
+
+
+def exclusion_rules(rules: Rules = DEFAULT_RULES) -> list[ExclusionRule]:
+    """Too little capital, too young for its capital, and no way to reach it."""
+    least, if_new, age = map(float, (rules.least_capital, rules.least_capital_if_new, rules.new_age))
+    too_new = f"idade_anos < {age}D AND capital_social < {if_new}D"
+    return [
+        ExclusionRule("low_capital", f"capital<{short_amount(least)}", f"capital_social < {least}D"),
+        ExclusionRule("too_new", f"nova+capital<{short_amount(if_new)}", too_new),
+        ExclusionRule("no_contact", "sem contato", "NOT tem_email_valido AND NOT tem_telefone_valido"),
+    ]
+
+
+def is_excluded(rules: Rules = DEFAULT_RULES) -> str:
+    """The SQL condition that a lead meets some rule. IS TRUE keeps a lead of unknown age from being neither."""
+    return "(" + " OR ".join(f"({rule.condition})" for rule in exclusion_rules(rules)) + ") IS TRUE"
+
+
+def is_qualified(rules: Rules = DEFAULT_RULES) -> str:
+    """The SQL condition that a lead meets no rule."""
+    return f"NOT ({is_excluded(rules)})"
 
 
-def qualified(leads: DataFrame) -> DataFrame:
+def qualified(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The leads that meet no exclusion rule."""
-    return leads.where(QUALIFIED)
+    return leads.where(is_qualified(rules))
 
 
-def with_exclusion_reason(leads: DataFrame) -> DataFrame:
+def with_exclusion_reason(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``motivo_exclusao``: the labels of all rules that a lead meets, or null if it is qualified."""
-    labels = F.concat_ws(" | ", *(F.when(F.expr(condition), label) for label, condition in EXCLUSION_RULES.items()))
-    return leads.withColumn("motivo_exclusao", F.when(F.expr(EXCLUDED), labels))
+    labels = F.concat_ws(" | ", *(F.when(F.expr(rule.condition), rule.label) for rule in exclusion_rules(rules)))
+    return leads.withColumn("motivo_exclusao", F.when(F.expr(is_excluded(rules)), labels))
 
 
-def excluded(leads: DataFrame) -> DataFrame:
+def excluded(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The leads that meet some rule, with ``motivo_exclusao``."""
-    return with_exclusion_reason(leads.where(EXCLUDED))
+    return with_exclusion_reason(leads.where(is_excluded(rules)), rules)
 
 
-def review_sample(leads: DataFrame, per_reason: int = 50, seed: int = 0) -> DataFrame:
+def review_sample(leads: DataFrame, per_reason: int = 50, seed: int = 0, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A uniform sample of the excluded ids for each combination of reasons, with the size of its stratum.
 
     Ids are drawn by a seeded hash, so the order and repetition of rows cannot change the sample.
     """
-    population = excluded(leads).where("cnpj IS NOT NULL").select("motivo_exclusao", "cnpj").distinct()
+    population = excluded(leads, rules).where("cnpj IS NOT NULL").select("motivo_exclusao", "cnpj").distinct()
     sizes = population.groupBy("motivo_exclusao").agg(F.count("*").alias("stratum_size"))
     with_lots = population.withColumn("lot", F.xxhash64(F.lit(seed), "motivo_exclusao", "cnpj"))
     drawn = top_per_group(with_lots, ["motivo_exclusao"], ascending("lot", "cnpj"), per_reason)

@@ -20,37 +20,27 @@ def with_numeric_capital(companies: DataFrame) -> DataFrame:
     return companies.withColumn("capital_social", parse_capital(F.col("capital_social")))
 
 
-def large_chains(establishments: DataFrame, sector: Sector = DEVELOPERS) -> list[str]:
-    """The few companies that hold a large share of the sector's establishments."""
-    return sampled_hot_values(establishments.where(in_sector(sector)), "cnpj_basico")
-
-
 def extract_sector(
-    establishments: DataFrame,
-    companies: DataFrame,
-    sector: Sector = DEVELOPERS,
-    within: Sequence[str] = (),
-    chains: Sequence[str] | None = None,
+    establishments: DataFrame, companies: DataFrame, sector: Sector = DEVELOPERS, within: Sequence[str] = ()
 ) -> DataFrame:
     """The sector's establishments with their company's fields. Each row is one lead.
 
-    Establishments without a company drop out, and repeated rows on either side multiply. The branches of
-    ``large_chains`` are spread over many tasks. A stream cannot be sampled for them, so name its ``chains``.
+    Establishments without a company drop out, and repeated rows on either side multiply. The branches of the few
+    companies that hold a large share of the sector are spread over many tasks.
     """
-    selected = establishments.where(in_sector(sector)).withColumns(
-        {"cnpj": establishment_id(), "matriz_filial": office_type(F.col("matriz_filial"))}
-    )
-    chains = large_chains(establishments, sector) if chains is None else chains
-    if not establishments.isStreaming:
-        # Both tables grow, so neither is broadcast. The shuffle also evens out scoring, however the files are laid out.
-        companies = companies.hint("merge")
-    joined = salted_join(selected, with_numeric_capital(companies), [*within, "cnpj_basico"], chains, spread_by="cnpj")
+    selected = establishments.where(in_sector(sector))
+    chains = sampled_hot_values(selected, "cnpj_basico")
+    typed = selected.withColumns({"cnpj": establishment_id(), "matriz_filial": office_type(F.col("matriz_filial"))})
+    # Both tables grow, so neither is broadcast. The shuffle also evens out scoring, however the files are laid out.
+    owners = with_numeric_capital(companies.hint("merge"))
+    joined = salted_join(typed, owners, [*within, "cnpj_basico"], chains, spread_by="cnpj")
     return joined.select(*within, *schemas.EXTRACT.names)
 
 
-def _of_sector(rows: DataFrame, establishments: DataFrame, sector: Sector, within: Sequence[str]) -> DataFrame:
+def of_companies(rows: DataFrame, companies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``cnpj_basico`` occurs in another table."""
     keys = [*within, "cnpj_basico"]
-    return skew_join(rows, establishments.where(in_sector(sector)).select(*keys).distinct(), keys, "left_semi")
+    return skew_join(rows, companies.select(*keys).distinct(), keys, "left_semi")
 
 
 def distinct_partners(raw_partners: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +52,7 @@ def extract_partners(
     establishments: DataFrame, raw_partners: DataFrame, sector: Sector = DEVELOPERS, within: Sequence[str] = ()
 ) -> DataFrame:
     """The ``distinct_partners`` of companies with an establishment in the sector. No company row is needed."""
-    return distinct_partners(_of_sector(raw_partners, establishments, sector, within), within)
+    return distinct_partners(of_companies(raw_partners, establishments.where(in_sector(sector)), within), within)
 
 
 def extract_companies(
@@ -72,4 +62,4 @@ def extract_companies(
 
     Jobs about whole companies read this instead of the extract.
     """
-    return with_numeric_capital(_of_sector(companies, establishments, sector, within))
+    return with_numeric_capital(of_companies(companies, establishments.where(in_sector(sector)), within))

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.config import ScoreWeights, Scoring
-from garimpo.functions.bands import AGE_BANDS, CAPITAL_BANDS, age_in_years, band
+from garimpo.config import DEFAULT_RULES, Rules, ScoreWeights, Scoring
+from garimpo.functions.bands import age_bands, age_in_years, band, capital_bands
 from garimpo.functions.contacts import FREE_MAIL_PROVIDERS, email_domain, is_valid_email, is_valid_phone
-from garimpo.functions.geography import BONUS_STATES, PRIORITY_STATES, region
+from garimpo.functions.geography import region
 from garimpo.functions.registry import HEAD_OFFICE, looks_special_purpose, parse_date
 from garimpo.functions.scoring import lead_score, score_explanation
 from garimpo.functions.text import is_one_of
@@ -23,7 +23,7 @@ def with_capital_or_zero(extract: DataFrame) -> DataFrame:
     return extract.withColumn("capital_social", F.coalesce("capital_social", F.lit(0.0)))
 
 
-def with_age_and_bands(extract: DataFrame, as_of: date) -> DataFrame:
+def with_age_and_bands(extract: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the start date and the capital, and add ``idade_anos``, ``bucket_idade`` and ``bucket_capital``."""
     return (
         with_capital_or_zero(extract)
@@ -31,21 +31,21 @@ def with_age_and_bands(extract: DataFrame, as_of: date) -> DataFrame:
         .withColumn("idade_anos", age_in_years(F.col("data_inicio_atividade"), as_of))
         .withColumns(
             {
-                "bucket_idade": band(F.col("idade_anos"), AGE_BANDS),
-                "bucket_capital": band(F.col("capital_social"), CAPITAL_BANDS),
+                "bucket_idade": band(F.col("idade_anos"), age_bands(rules)),
+                "bucket_capital": band(F.col("capital_social"), capital_bands(rules)),
             }
         )
     )
 
 
-def with_geography(extract: DataFrame) -> DataFrame:
+def with_geography(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``regiao`` and the flags of the priority states (``uf_top_imobiliario``) and bonus states (``uf_bonus``)."""
     state = F.col("uf")
     return extract.withColumns(
         {
             "regiao": region(state),
-            "uf_top_imobiliario": is_one_of(state, PRIORITY_STATES),
-            "uf_bonus": is_one_of(state, BONUS_STATES),
+            "uf_top_imobiliario": is_one_of(state, rules.priority_states),
+            "uf_bonus": is_one_of(state, rules.bonus_states),
         }
     )
 
@@ -85,8 +85,8 @@ def with_contact_quality(extract: DataFrame, free_mail_domains: DataFrame | None
 
 def with_features(extract: DataFrame, scoring: Scoring) -> DataFrame:
     """Add all of the features above."""
-    leads = with_structure_flags(with_geography(with_age_and_bands(extract, scoring.as_of)))
-    return with_contact_quality(leads, scoring.free_mail_domains)
+    leads = with_geography(with_age_and_bands(extract, scoring.as_of, scoring.rules), scoring.rules)
+    return with_contact_quality(with_structure_flags(leads), scoring.free_mail_domains)
 
 
 def with_score(leads: DataFrame, weights: ScoreWeights) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.registry import comparable_name, is_corporate_partner, is_usable_partner_id
 from garimpo.plans.joins import skew_join
+from garimpo.plans.ordering import ascending, descending, first_per_group
 
 ROSTER_COLUMNS = "cnpj_basico nome_socio tipo_socio qualificacao_socio data_entrada faixa_etaria cpf_cnpj_socio".split()
 
@@ -34,3 +35,10 @@ def rosters(partners: DataFrame, companies: DataFrame) -> DataFrame:
     return skew_join(listed, reach, "cpf_cnpj_socio", "left").select(
         *ROSTER_COLUMNS, other_companies.alias("qtd_outras_empresas")
     )
+
+
+def roster_summaries(roster: DataFrame) -> DataFrame:
+    """For each company of some ``rosters``: its number of ``partners``, and the one that is in most other companies."""
+    first = first_per_group(roster, ["cnpj_basico"], descending("qtd_outras_empresas") + ascending("nome_socio"))
+    top = first.selectExpr("cnpj_basico", "nome_socio AS top_partner", "qtd_outras_empresas AS top_partner_others")
+    return roster.groupBy("cnpj_basico").agg(F.count("*").alias("partners")).join(top, "cnpj_basico")

@@ -9,37 +9,40 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.config import DEFAULT_RULES, Rules
 from garimpo.functions.numbers import money_abbreviated, money_in_millions, rounded_sum_over, stable_sum
-from garimpo.operators.exclusion import QUALIFIED
+from garimpo.operators.exclusion import is_qualified
 from garimpo.operators.segments import Segment, fan_out
 
 LEAD_FACETS = ("uf", "regiao", "bucket_capital", "bucket_idade", "matriz_filial")
 PARTNER_FACETS = ("qualificacao_socio", "tipo_socio")
 CAPITAL_PERCENTS = (10, 25, 50, 75, 90, 99)
 
+# The one definition of the state ranking, for DataFrames and for the saved query.
+STATE_RANKING_SQL = f"""
+    SELECT uf,
+           count(*) AS qtd_empresas,
+           {rounded_sum_over("capital_social", "1000000000", 2)} AS capital_total_bi,
+           {rounded_sum_over("capital_social", "count(*) * 1000000", 2)} AS capital_medio_mi,
+           {rounded_sum_over("lead_score", "count(*)", 1)} AS score_medio
+    FROM {{leads}}
+    GROUP BY uf
+    ORDER BY capital_total_bi DESC, uf NULLS LAST
+"""
+
 
 def rank_states(scored_leads: DataFrame) -> DataFrame:
     """Per state: leads, total capital in billions, mean capital in millions and mean score; most capital first."""
-    leads, capital = F.count("*"), F.col("capital_social")
-    return (
-        scored_leads.groupBy("uf")
-        .agg(
-            leads.alias("qtd_empresas"),
-            rounded_sum_over(capital, F.lit(10**9), 2).alias("capital_total_bi"),
-            rounded_sum_over(capital, leads * 10**6, 2).alias("capital_medio_mi"),
-            rounded_sum_over(F.col("lead_score"), leads, 1).alias("score_medio"),
-        )
-        .orderBy(F.desc("capital_total_bi"), F.asc_nulls_last("uf"))
-    )
+    return scored_leads.sparkSession.sql(STATE_RANKING_SQL, leads=scored_leads)
 
 
 def headline_figures() -> list[Column]:
     """Aggregates: the number of leads, their mean score, and their total and mean capital as numbers and as text."""
-    leads, capital = F.count("*"), stable_sum(F.col("capital_social"))
+    leads, capital = F.count("*"), stable_sum("capital_social")
     mean_capital = F.try_divide(capital, leads)
     return [
         leads.alias("leads"),
-        F.try_divide(stable_sum(F.col("lead_score")), leads).alias("mean_score"),
+        F.try_divide(stable_sum("lead_score"), leads).alias("mean_score"),
         capital.alias("capital_total"),
         mean_capital.alias("capital_mean"),
         money_abbreviated(capital).alias("capital_total_text"),
@@ -69,7 +72,7 @@ def _size_of(segment: Segment) -> Column:
     return size if segment.limit is None else F.least(size, F.lit(segment.limit))
 
 
-def segment_index(leads: DataFrame, segments: Iterable[Segment]) -> DataFrame:
+def segment_index(leads: DataFrame, segments: Iterable[Segment], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every segment, even an empty one, with its size and the run's totals of leads, qualified leads and groups."""
     entries = (
         F.struct(
@@ -82,7 +85,7 @@ def segment_index(leads: DataFrame, segments: Iterable[Segment]) -> DataFrame:
     totals = leads.agg(
         F.array(*entries).alias("entries"),
         F.count("*").alias("total_leads"),
-        F.count_if(F.expr(QUALIFIED)).alias("qualified_leads"),
+        F.count_if(F.expr(is_qualified(rules))).alias("qualified_leads"),
         F.count_distinct("nome_grupo_economico").alias("group_count"),
     )
     return totals.select(F.inline("entries"), "total_leads", "qualified_leads", "group_count")

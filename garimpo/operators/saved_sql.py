@@ -7,6 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from garimpo.operators import segments
+from garimpo.operators.reports import STATE_RANKING_SQL
 from garimpo.operators.search import PARTNER_HIT_COLUMNS, PARTNER_HIT_ORDER, PARTNER_HITS
 
 
@@ -21,17 +22,6 @@ def _ascii_upper(text: str) -> str:
     return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 
 
-_STATE_RANKING = """
-    SELECT uf,
-           count(*) AS qtd_empresas,
-           double(round(sum(CAST(capital_social AS DECIMAL(22, 4))) / 1000000000, 2)) AS capital_total_bi,
-           double(round(avg(CAST(capital_social AS DECIMAL(22, 4))) / 1000000, 2)) AS capital_medio_mi,
-           double(round(avg(CAST(lead_score AS DECIMAL(22, 12))), 1)) AS score_medio
-    FROM {leads}
-    GROUP BY uf
-    ORDER BY capital_total_bi DESC, uf NULLS LAST
-"""
-
 _PARTNER_SEARCH = rf"""
     SELECT {", ".join(PARTNER_HIT_COLUMNS)}
     FROM {{leads}} JOIN {{partners}} USING (cnpj_basico)
@@ -46,7 +36,7 @@ SAVED_QUERIES = {
     "large_established_leads": SavedQuery(segments.LARGE.sql("{leads}", segments.SIZE_COLUMNS)),
     "contactable_leads": SavedQuery(segments.CONTACTABLE.sql("{leads}", segments.CALL_COLUMNS)),
     "larger_group_leads": SavedQuery(segments.IN_LARGER_GROUPS.sql("{leads}", segments.GROUP_COLUMNS)),
-    "state_ranking": SavedQuery(_STATE_RANKING),
+    "state_ranking": SavedQuery(STATE_RANKING_SQL),
     "partner_search": SavedQuery(_PARTNER_SEARCH, parameters=("term",)),
 }
 

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.functions.geography import PRIORITY_STATES
-from garimpo.operators.exclusion import EXCLUDED, QUALIFIED, with_exclusion_reason
+from garimpo.config import DEFAULT_RULES, Rules
+from garimpo.operators.exclusion import is_excluded, is_qualified, with_exclusion_reason
 from garimpo.plans.ordering import Order, ascending, breaking_ties, descending, sorted_by, sorted_evenly
 
 BY_SCORE = descending("lead_score") + ascending("cnpj")
@@ -41,8 +41,8 @@ def total_order(order: Order, columns: Iterable[str]) -> Order:
     return breaking_ties(order, ["razao_social", *columns])
 
 
-def _with_reason_if_shown(leads: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return with_exclusion_reason(leads) if "motivo_exclusao" in columns else leads
+def _with_reason_if_shown(leads: DataFrame, columns: Sequence[str], rules: Rules) -> DataFrame:
+    return with_exclusion_reason(leads, rules) if "motivo_exclusao" in columns else leads
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,7 @@ class Segment:
     Attributes:
         condition: A Spark SQL predicate, so that the same definition serves DataFrames and saved SQL.
         leading_columns: Shown before the usual display columns.
+        rules: Those by which the reasons of excluded leads are given.
     """
 
     name: str
@@ -60,6 +61,7 @@ class Segment:
     order: Order = BY_SCORE
     limit: int | None = None
     leading_columns: tuple[str, ...] = ()
+    rules: Rules = DEFAULT_RULES
 
     @property
     def display_columns(self) -> list[str]:
@@ -67,7 +69,7 @@ class Segment:
 
     def members(self, leads: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The segment's leads, in no particular order."""
-        rows = _with_reason_if_shown(leads.where(self.condition), columns)
+        rows = _with_reason_if_shown(leads.where(self.condition), columns, self.rules)
         if self.limit is not None:
             rows = sorted_by(rows, total_order(self.order, columns)).limit(self.limit)
         return rows.select(*columns)
@@ -89,9 +91,9 @@ class Segment:
             return f"{listing}, spark_partition_id()"
         return f"SELECT bigint(row_number() OVER ({order})) AS position, * FROM ({listing} LIMIT {self.limit})"
 
-    def qualified_only(self, order: Order = BY_SCORE) -> "Segment":
+    def qualified_only(self, rules: Rules, order: Order = BY_SCORE) -> "Segment":
         """The same segment without excluded leads, in the given order."""
-        return replace(self, condition=f"{QUALIFIED} AND ({self.condition})", order=order)
+        return replace(self, condition=f"{is_qualified(rules)} AND ({self.condition})", order=order)
 
 
 TOP = Segment("top100", "The 100 best-scored leads", limit=100)
@@ -127,34 +129,42 @@ GROUPED = Segment(
 IN_LARGER_GROUPS = replace(
     GROUPED, description="Members of an economic group of three or more companies", condition="qtd_empresas_grupo >= 3"
 )
-BASE = Segment("base", "All qualified leads", QUALIFIED)
-STATES = [
-    Segment(f"uf_{state}", f"Qualified leads in {state}", f"uf = '{state}'").qualified_only()
-    for state in PRIORITY_STATES
-]
-EXCLUSION_LIST = Segment("blacklist", "Excluded leads and the reasons", EXCLUDED, leading_columns=("motivo_exclusao",))
-
-VIEWS = {view.name: view for view in (TOP, NEW, LARGE, CONTACTABLE, GROUPED, BASE, *STATES, EXCLUSION_LIST)}
-DELIVERY = {
-    segment.name: segment
-    for segment in (
-        TOP.qualified_only(),
-        NEW.qualified_only(),
-        LARGE.qualified_only(),
-        REACHABLE.qualified_only(),
-        GROUPED.qualified_only(BY_GROUP),
-        BASE,
-        *STATES,
-        EXCLUSION_LIST,
-    )
-}
+
+
+def _by_standing(rules: Rules) -> list[Segment]:
+    """The qualified base, its part in each priority state, and the exclusion list."""
+    states = (Segment(f"uf_{code}", f"Qualified leads in {code}", f"uf = '{code}'") for code in rules.priority_states)
+    exclusion_list = Segment("blacklist", "Excluded leads and the reasons", is_excluded(rules))
+    return [
+        Segment("base", "All qualified leads", is_qualified(rules)),
+        *(state.qualified_only(rules) for state in states),
+        replace(exclusion_list, leading_columns=("motivo_exclusao",)),
+    ]
+
+
+def views_under(rules: Rules) -> dict[str, Segment]:
+    """The views of leads that were judged by the given rules."""
+    views = (TOP, NEW, LARGE, CONTACTABLE, GROUPED, *_by_standing(rules))
+    return {view.name: replace(view, rules=rules) for view in views}
+
+
+def delivery_under(rules: Rules) -> dict[str, Segment]:
+    """The delivery segments of leads that were judged by the given rules."""
+    by_score = (segment.qualified_only(rules) for segment in (TOP, NEW, LARGE, REACHABLE))
+    segments = (*by_score, GROUPED.qualified_only(rules, BY_GROUP), *_by_standing(rules))
+    return {segment.name: replace(segment, rules=rules) for segment in segments}
+
+
+VIEWS = views_under(DEFAULT_RULES)
+DELIVERY = delivery_under(DEFAULT_RULES)
+BASE = VIEWS["base"]
 
 
 def _fan_out_together(
     leads: DataFrame, segments: Sequence[Segment], columns: Sequence[str], order: Order | None
 ) -> DataFrame:
-    """Segments without a limit, from one pass over the leads and at most one sort."""
-    members = _with_reason_if_shown(leads, columns)
+    """Segments of one catalogue without a limit, from one pass over the leads and at most one sort."""
+    members = _with_reason_if_shown(leads, columns, segments[0].rules)
     if order:
         in_any = " OR ".join(f"({segment.condition})" for segment in segments)
         members = sorted_evenly(members.where(in_any), total_order(order, columns))

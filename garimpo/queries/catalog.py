@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from garimpo.queries import (
+    campaigns,
     features,
     ingestion,
     learning,
@@ -18,7 +19,7 @@ from garimpo.queries import (
     views,
 )
 
-_TOPICS = (ingestion, registry, features, ownership, views, reports, publishing, monthly, streams, learning)
+_TOPICS = (ingestion, registry, features, ownership, views, reports, publishing, campaigns, monthly, streams, learning)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member

@@ -1,28 +1,61 @@
 """What each query returns, stated a second time in plain DuckDB SQL.
 
 The statements in ``sql/`` favour clarity over speed and share no code with the Spark jobs, so the tests can use
-them as an independent check. They read the input tables as views of the same names.
+them as an independent check. They read the input tables as views of the same names, and ``@name`` is a setting.
 """
 
+import re
+from collections.abc import Mapping
 from importlib.resources import files
 
 _FOLDER = files("garimpo.queries") / "sql"
 _SHARED = "shared_tables"
 
+# The settings as SQL text: the defaults, and those of the queries that have their own.
+_DEVELOPERS = {
+    "campaign": "'developers'",
+    "activity": "'4110700'",
+    "as_of": "DATE '2026-03-01'",
+    "priority_states": "'SP', 'RJ', 'MG', 'PR', 'SC'",
+    "bonus_states": "'SP', 'RJ', 'MG', 'DF', 'RS'",
+    "age_limits": "2, 7, 15",
+    "capital_limits": "1e5, 1e6, 1e7",
+    "least_capital": "50000",
+    "new_age": "0.5",
+    "least_capital_if_new": "500000",
+}
+_BUILDERS = _DEVELOPERS | {
+    "campaign": "'builders'",
+    "activity": "'4120400'",
+    "priority_states": "'BA', 'GO', 'PE', 'SP'",
+    "bonus_states": "'CE', 'DF', 'SP'",
+    "age_limits": "1, 5, 10",
+    "capital_limits": "5e4, 5e5, 5e6",
+    "least_capital": "20000",
+    "new_age": "1",
+    "least_capital_if_new": "200000",
+}
+_SETTINGS = {
+    "sector_campaigns": [_DEVELOPERS, _BUILDERS],
+    "stored_lead_dossiers": [_DEVELOPERS | {"activity": "'4120400'", "as_of": "DATE '2026-06-30'"}],
+}
+
 
 def defined_queries() -> list[str]:
     """The names of the queries that have a SQL definition."""
     return sorted({file.name.removesuffix(".sql") for file in _FOLDER.iterdir()} - {_SHARED})
 
 
-def with_shared_tables(statement: str) -> str:
+def with_shared_tables(statement: str, settings: Mapping[str, str] = _DEVELOPERS) -> str:
     """A statement preceded by the common tables, such as ``extracted``, ``scored`` and ``leads``, that it may use."""
-    return f"{_read(_SHARED)}SELECT * FROM (\n{statement}\n)"
+    whole = f"{_read(_SHARED)}SELECT * FROM (\n{statement}\n)"
+    return re.sub(r"@(\w+)", lambda name: settings.get(name[1], name[0]), whole)
 
 
 def definition_sql(query: str) -> str:
-    """The complete SQL definition of a query."""
-    return with_shared_tables(_read(query))
+    """The complete SQL definition of a query: its statement under each of its settings."""
+    first, *others = (with_shared_tables(_read(query), settings) for settings in _SETTINGS.get(query, [_DEVELOPERS]))
+    return "\nUNION ALL\n".join(f"({statement})" for statement in (first, *others)) if others else first
 
 
 def _read(name: str) -> str:

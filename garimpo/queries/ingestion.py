@@ -6,13 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo import schemas
-from garimpo.jobs.extraction import extract_snapshot, load_latest
+from garimpo.jobs.extraction import extract_snapshot, load_latest, stored_extraction
 from garimpo.jobs.ingestion import RawStore
 from garimpo.queries.inputs import Inputs
 from garimpo.sources import landing
 from garimpo.sources.archives import audit_members
-from garimpo.sources.formats import read_csv
 
 FIRST_RUN_AT = datetime(2026, 2, 1, tzinfo=UTC)
 
@@ -70,4 +68,4 @@ def snapshot_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the latest month's archives into the sector's CSV files, and read the extract back."""
     inputs = Inputs(spark, data_dir)
     extract_snapshot(inputs.table("landed_files"), inputs.workspace)
-    return read_csv(spark, inputs.workspace.extract, schemas.EXTRACT)
+    return stored_extraction(spark, inputs.workspace).extract

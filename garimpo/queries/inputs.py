@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from garimpo.config import Scoring
 from garimpo.graph.stakes import stakes_of
 from garimpo.jobs.layout import Workspace
-from garimpo.operators.extract import extract_companies, extract_partners, extract_sector
+from garimpo.operators.extract import (
+    distinct_partners,
+    extract_companies,
+    extract_partners,
+    extract_sector,
+    of_companies,
+)
 from garimpo.operators.features import score_leads
 from garimpo.operators.leads import enrich_leads
-from garimpo.plans.scratch import scratch_path
+from garimpo.plans.scratch import materialize, scratch_path
 from garimpo.sources.tables import DataFolder
 
 # The day on which the ready-made queries measure ages.
@@ -34,7 +40,9 @@ class Inputs(DataFolder):
 
     @cached_property
     def companies(self) -> DataFrame:
-        return extract_companies(self.table("estabelecimentos"), self.table("empresas"))
+        """The sector's company rows with name and capital. Graph jobs come back to them, so they are stored."""
+        companies = extract_companies(self.table("estabelecimentos"), self.table("empresas"))
+        return materialize(companies.select("cnpj_basico", "razao_social", "capital_social"))
 
     @cached_property
     def partners(self) -> DataFrame:
@@ -51,8 +59,10 @@ class Inputs(DataFolder):
 
     @cached_property
     def leads(self) -> DataFrame:
-        """Scored leads with their company facts and economic groups."""
-        return enrich_leads(self.extract, self.partners, self.scoring)
+        """Scored leads with their company facts and economic groups. Each table of the registry is read once."""
+        extract = materialize(self.extract)
+        partners = materialize(distinct_partners(of_companies(self.table("socios_raw"), extract)))
+        return enrich_leads(extract, partners, self.scoring)
 
     @cached_property
     def workspace(self) -> Workspace:

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from garimpo.jobs import exports
 from garimpo.jobs.delivery import deliver_segments
-from garimpo.jobs.qualification import qualify_extract, stored_leads
-from garimpo.jobs.serving import publish_tables, run_read_only
+from garimpo.jobs.extraction import store_extraction
+from garimpo.jobs.qualification import qualify, qualify_extract, stored_run
+from garimpo.jobs.serving import publish_workspace, run_read_only
 from garimpo.operators.exclusion import qualified
-from garimpo.operators.leads import build_leads
 from garimpo.operators.segments import DISPLAY_COLUMNS
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
 from garimpo.plans.scratch import materialize
 from garimpo.queries.inputs import SCRATCH_SCHEMA, Inputs
-from garimpo.sources.formats import write_csv, write_parquet
 
 EXPORT_LIMITS = (50, 100, 500, 1000, None)
 
@@ -40,30 +39,23 @@ PARTNER_ROLES_BY_REGION = """
 WELL_SCORED = MappingProxyType({"least_score": 60, "least_capital": 500_000})
 
 
-def _store_leads(inputs: Inputs, partners: DataFrame) -> DataFrame:
-    write_parquet(build_leads(inputs.extract, partners, inputs.scoring), inputs.workspace.leads)
-    return stored_leads(inputs.spark, inputs.workspace)
-
-
 def _publish(inputs: Inputs) -> None:
-    partners = materialize(inputs.partners)
-    publish_tables(_store_leads(inputs, partners), partners, inputs.workspace.serving, SCRATCH_SCHEMA)
+    qualify(inputs.extract, inputs.partners, inputs.workspace, inputs.scoring)
+    publish_workspace(inputs.spark, inputs.workspace, SCRATCH_SCHEMA)
 
 
 def lead_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the sector over as CSV, qualify it, and read back the stored leads with all 45 columns."""
     inputs = Inputs(spark, data_dir)
-    workspace = inputs.workspace
-    handover = {workspace.extract: inputs.extract, workspace.partners: inputs.partners}
-    concurrently(spark, [partial(write_csv, rows, path) for path, rows in handover.items()])
-    qualify_extract(spark, workspace, inputs.scoring)
-    return stored_leads(spark, workspace)
+    store_extraction(inputs.workspace, inputs.extract, inputs.partners)
+    qualify_extract(spark, inputs.workspace, inputs.scoring)
+    return stored_run(spark, inputs.workspace).leads
 
 
 def segment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the twelve sales segments and read them back, one row per segment and lead."""
     inputs = Inputs(spark, data_dir)
-    return deliver_segments(_store_leads(inputs, inputs.partners), inputs.workspace.delivery)
+    return deliver_segments(materialize(inputs.leads), inputs.workspace.delivery)
 
 
 def serving_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ WITH RECURSIVE
 typed_establishments AS (
     SELECT *,
            cnpj_basico || cnpj_ordem || cnpj_dv AS cnpj,
-           situacao_cadastral = '02' AND (cnae_principal = '4110700' OR contains(cnae_secundario, '4110700')) AS in_sector,
+           situacao_cadastral = '02' AND (cnae_principal = @activity OR contains(cnae_secundario, @activity)) AS in_sector,
            CASE WHEN regexp_full_match(data_inicio_atividade, '[0-9]{8}') AND data_inicio_atividade >= '0001'
                 THEN try_strptime(data_inicio_atividade, '%Y%m%d')::DATE END AS started_on,
            coalesce(regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\n?'), false) AS tem_email_valido,
@@ -30,7 +30,7 @@ partners AS (
 ),
 described AS (
     SELECT * REPLACE (started_on AS data_inicio_atividade),
-           round((DATE '2026-03-01' - started_on) / 365.25::DOUBLE * 10)::BIGINT / 10 AS idade_anos,
+           round((@as_of - started_on) / 365.25::DOUBLE * 10)::BIGINT / 10 AS idade_anos,
            CASE WHEN idade_anos <= -1 THEN NULL
                 WHEN idade_anos <= 2 THEN 'nascente (<2y)'
                 WHEN idade_anos <= 7 THEN 'crescimento (2-7y)'
@@ -47,8 +47,8 @@ described AS (
                 WHEN uf IN ('ES', 'MG', 'RJ', 'SP') THEN 'Sudeste'
                 WHEN uf IN ('PR', 'RS', 'SC') THEN 'Sul'
                 ELSE 'Outro' END AS regiao,
-           coalesce(uf IN ('SP', 'RJ', 'MG', 'PR', 'SC'), false) AS uf_top_imobiliario,
-           coalesce(uf IN ('SP', 'RJ', 'MG', 'DF', 'RS'), false) AS uf_bonus,
+           coalesce(uf IN (@priority_states), false) AS uf_top_imobiliario,
+           coalesce(uf IN (@bonus_states), false) AS uf_bonus,
            coalesce(matriz_filial = 'MATRIZ', false) AS eh_matriz,
            -- DuckDB's word boundaries know only ASCII, so they are spelled out here.
            coalesce(regexp_matches(
@@ -57,8 +57,8 @@ described AS (
            ), false) AS parece_spe,
            string_split(lower(coalesce(email, '')), '@')[-1] AS email_dominio,
            nullif(concat_ws(' | ',
-               CASE WHEN capital_social < 50000 THEN 'capital<50k' END,
-               CASE WHEN idade_anos < 0.5 AND capital_social < 500000 THEN 'nova+capital<500k' END,
+               CASE WHEN capital_social < @least_capital THEN 'capital<50k' END,
+               CASE WHEN idade_anos < @new_age AND capital_social < @least_capital_if_new THEN 'nova+capital<500k' END,
                CASE WHEN NOT (tem_email_valido OR tem_telefone_valido) THEN 'sem contato' END
            ), '') AS motivo_exclusao
     FROM extracted

@@ -4,14 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garimpo.operators.extract import extract_sector, large_chains
-from garimpo.operators.features import score_leads
 from garimpo.queries.inputs import Inputs
 from garimpo.sources.tables import INPUT_SCHEMAS
 from garimpo.streaming.archives import ArchiveIngestion
 from garimpo.streaming.conversions import ConversionMonitor
-from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts
-from garimpo.streaming.runner import replay_options, replay_table
+from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts, ShardScorer
+from garimpo.streaming.runner import replay_table
 
 # The establishment columns that these jobs look at; a replay need not carry the others.
 _SECTOR_COLUMNS = """
@@ -24,10 +22,10 @@ def _replay(inputs: Inputs, table: str, columns: Sequence[str] | None = None) ->
     return replay_table(inputs.spark, inputs.path(table), INPUT_SCHEMAS[table], columns)
 
 
-def _arriving_leads(inputs: Inputs) -> DataFrame:
-    shards = _replay(inputs, "estabelecimentos", _SCORED_COLUMNS)
-    chains = large_chains(inputs.table("estabelecimentos"))
-    return score_leads(extract_sector(shards, inputs.table("empresas"), chains=chains), inputs.scoring)
+def _score_replay(inputs: Inputs, job: LeadRouter | CallList) -> DataFrame:
+    scorer = ShardScorer(inputs.table("empresas"), inputs.scoring)
+    job.start(_replay(inputs, "estabelecimentos", _SCORED_COLUMNS), scorer).awaitTermination()
+    return job.read()
 
 
 def stream_archive_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +39,7 @@ def stream_archive_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score establishments as their shards arrive, routing them to the qualified or the excluded output."""
     inputs = Inputs(spark, data_dir)
-    job = LeadRouter(spark, inputs.workspace.folder)
-    job.start(_arriving_leads(inputs)).awaitTermination()
-    return job.read()
+    return _score_replay(inputs, LeadRouter(spark, inputs.workspace.folder))
 
 
 def stream_sector_openings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +47,14 @@ def stream_sector_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = OpeningCounts(spark, inputs.workspace.folder)
     shards = _replay(inputs, "estabelecimentos", _SECTOR_COLUMNS)
-    job.start(shards, options=replay_options(inputs.table("estabelecimentos"))).awaitTermination()
+    job.start(shards).awaitTermination()
     return job.read()
 
 
 def stream_best_lead_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list, kept current while shards arrive: the best qualified lead of every phone."""
     inputs = Inputs(spark, data_dir)
-    job = CallList(spark, inputs.workspace.folder)
-    job.start(_arriving_leads(inputs), replay_options(inputs.table("estabelecimentos"))).awaitTermination()
-    return job.read()
+    return _score_replay(inputs, CallList(spark, inputs.workspace.folder))
 
 
 def stream_conversion_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +62,5 @@ def stream_conversion_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = ConversionMonitor(spark, inputs.workspace.folder)
     outcomes = _replay(inputs, "lead_outcomes")
-    job.start(outcomes, inputs.scored_leads, replay_options(inputs.table("lead_outcomes"))).awaitTermination()
+    job.start(outcomes, inputs.scored_leads).awaitTermination()
     return job.read()

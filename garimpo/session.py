@@ -27,3 +27,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. The master and ``spark.checkpoint.dir`` normally come from ``spark-submit``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("garimpo").config(map=chosen).getOrCreate()
+
+
+def session_like(spark: SparkSession, changed: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the same cluster with a copy of the settings, which can be changed without affecting anyone else."""
+    copy = spark.newSession()
+    for name, setting in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, setting)
+    for name, setting in (changed or {}).items():
+        copy.conf.set(name, setting)
+    return copy

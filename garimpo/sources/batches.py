@@ -13,10 +13,10 @@ from garimpo.sources.formats import no_rows, write_parquet
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """A folder of ``batch=<n>`` subfolders, each of which counts only once it has a commit marker.
+    """A folder of ``attempt=<k>/batch=<n>`` subfolders. A batch counts only once it has a commit marker.
 
-    A job that stops before committing leaves nothing visible, and its retry overwrites the same batch.
-    One job writes to a table at a time.
+    A job that stops before committing leaves nothing visible, and its retry writes the same batch as a later attempt.
+    Only the last attempt is ever read. One job writes to a table at a time.
     """
 
     spark: SparkSession
@@ -49,9 +49,25 @@ class BatchedTable:
         self.mark("reserved", batch)
         return batch
 
+    def _path(self, batch: int, attempt: int) -> str:
+        return f"{self.folder}/attempt={attempt}/batch={batch}"
+
+    def _numbers(self, folder: str, kind: str) -> list[int]:
+        names = (name.partition("=") for name in files.children(self.spark, folder))
+        return sorted(int(number) for prefix, _, number in names if prefix == kind)
+
+    def _last_attempts(self) -> dict[int, int]:
+        """The last attempt at each batch that has been staged."""
+        return {
+            batch: attempt
+            for attempt in self._numbers(self.folder, "attempt")
+            for batch in self._numbers(f"{self.folder}/attempt={attempt}", "batch")
+        }
+
     def stage(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **options: str) -> None:
         """Write a batch without making it visible."""
-        write_parquet(rows.select(*self.schema.names), f"{self.folder}/batch={batch}", partition_by, **options)
+        path = self._path(batch, self._last_attempts().get(batch, -1) + 1)
+        write_parquet(rows.select(*self.schema.names), path, partition_by, **options)
 
     def commit(self, batch: int) -> None:
         self.mark("committed", batch)
@@ -63,13 +79,12 @@ class BatchedTable:
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default the committed ones, each with its ``batch``."""
-        present = set(files.children(self.spark, self.folder))
-        wanted = (f"batch={batch}" for batch in (self.committed() if batches is None else batches))
-        paths = [f"{self.folder}/{name}" for name in wanted if name in present]
+        wanted, attempts = self.committed() if batches is None else batches, self._last_attempts()
+        paths = [self._path(batch, attempts[batch]) for batch in wanted if batch in attempts]
         schema = StructType([*self.schema, StructField("batch", LONG)])
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).drop("attempt")
 
     def latest(self) -> DataFrame:
         """The last committed batch, for a table in which each batch is a complete new version."""

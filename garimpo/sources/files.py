@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames lack, on whatever storage Spark is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from garimpo.errors import MissingInput
@@ -40,3 +42,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders if need be."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as output:
+        output.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()

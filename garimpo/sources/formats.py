@@ -1,6 +1,6 @@
 """Readers and writers for the files that jobs hand to each other and to the sales team.
 
-Every writer replaces what the folder held before. Part files follow the order of the rows.
+Writers fill a new or empty folder and never delete; see ``VersionedFolder``. Part files follow the order of the rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from garimpo.errors import OutputExists
 from garimpo.plans.scratch import observing
+from garimpo.sources import files
 
 # CSV with quoted line breaks cannot be split when it is read, so files are kept small enough for one task each.
 CSV_ROWS_PER_FILE = 250_000
@@ -30,16 +32,21 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
-def _replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+def _creating(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    if files.children(rows.sparkSession, path):
+        raise OutputExists(f"{path} is not empty, and nothing is ever overwritten. Choose a new folder.")
+    return rows.write.mode("append").partitionBy(*partition_by)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write Snappy Parquet."""
-    _replacing(rows, partition_by).options(**options).parquet(path, compression="snappy")
+    _creating(rows, path, partition_by).options(**options).parquet(path, compression="snappy")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType, optional: bool = False) -> DataFrame:
+    """Read Parquet. An ``optional`` table that is absent has no rows."""
+    if optional and not files.exists(spark, path):
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -52,7 +59,7 @@ def _without_exponent(number: Column) -> Column:
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV with a header. Outer spaces are kept; null is an empty field and empty text is ``""``."""
     plain = rows.withColumns({name: _without_exponent(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
-    writer = _replacing(plain, partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    writer = _creating(plain, path, partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -67,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_lines(rows: DataFrame, path: str) -> None:
     """Write a single text column as UTF-8, one value per line."""
-    _replacing(rows).text(path)
+    _creating(rows, path).text(path)
 
 
 def write_counting(write: Callable[[DataFrame, str], None], rows: DataFrame, path: str) -> int:

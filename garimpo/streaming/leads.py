@@ -1,26 +1,28 @@
-"""Streaming jobs over arriving establishment shards.
+"""Streaming jobs over arriving establishment shards. They apply exactly the batch rules."""
 
-``extract_sector`` and ``score_leads`` accept a stream of establishments as they are, so these jobs apply
-exactly the batch rules.
-"""
-
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from garimpo.config import DEVELOPERS, Sector
+from garimpo.config import DEVELOPERS, Scoring, Sector
 from garimpo.functions.contacts import NO_PHONE
 from garimpo.functions.registry import establishment_id, in_sector, parse_date
 from garimpo.operators.accounts import lead_precedence, score_of
 from garimpo.operators.contacts import with_cleaned_phone
 from garimpo.operators.exclusion import qualified, with_exclusion_reason
-from garimpo.schemas import DATE, DOUBLE, LONG, schema_of
+from garimpo.operators.extract import extract_sector
+from garimpo.operators.features import score_leads
+from garimpo.plans.ordering import ascending, sorted_evenly
+from garimpo.plans.scratch import materialize, materialize_observing
+from garimpo.schemas import COMPANIES, DATE, DOUBLE, EXTRACT, LONG, schema_of
 from garimpo.sources.batches import BatchedTable
 from garimpo.streaming.runner import CATCH_UP, StreamOptions, start_stream
 from garimpo.streaming.sinks import UpsertTable, write_once
 
+IDS_PER_LOOKUP = 2_000_000
+
 _ROUTED = schema_of(
     "cnpj razao_social uf capital_social lead_score motivo_exclusao", capital_social=DOUBLE, lead_score=DOUBLE
 )
@@ -28,6 +30,34 @@ _OPENINGS = schema_of("uf opening_month establishments", opening_month=DATE, est
 _CALLS = schema_of("telefone cnpj lead_score leads", lead_score=DOUBLE, leads=LONG)
 
 
+class ShardScorer:
+    """Turns one batch of establishments into scored leads, shuffling only that batch and its own companies.
+
+    The company fields are stored once, narrow and sorted by id. Each batch picks its companies out of them by
+    broadcasting its ids, at most ``ids_per_lookup`` at a time, and finds its own large chains.
+    """
+
+    def __init__(
+        self, companies: DataFrame, scoring: Scoring, sector: Sector = DEVELOPERS, ids_per_lookup: int = IDS_PER_LOOKUP
+    ):
+        fields = [name for name in COMPANIES.names if name in EXTRACT.names]
+        self._companies = materialize(sorted_evenly(companies.select(*fields), ascending("cnpj_basico")))
+        self._sector, self._ids_per_lookup = sector, ids_per_lookup
+        self.scoring = scoring
+
+    def score(self, establishments: DataFrame) -> DataFrame:
+        root = F.col("cnpj_basico")
+        arrived, seen = materialize_observing(
+            establishments.where(in_sector(self._sector)), rows=F.count("*"), first=F.min(root), last=F.max(root)
+        )
+        # The registry's shards are ranges of ids, so this skips most of the stored files.
+        in_range = self._companies.where(root.between(F.lit(seen["first"]), F.lit(seen["last"])))
+        lookups = seen["rows"] // self._ids_per_lookup + 1
+        shares = (arrived.where(F.pmod(F.hash(root), lookups) == share).select(root) for share in range(lookups))
+        found = (in_range.join(F.broadcast(ids.distinct()), "cnpj_basico", "left_semi") for ids in shares)
+        return score_leads(extract_sector(arrived, reduce(DataFrame.union, found), self._sector), self.scoring)
+
+
 class LeadRouter:
     """Appends each scored lead to the ``qualified`` or the ``excluded`` table."""
 
@@ -36,15 +66,15 @@ class LeadRouter:
         self.qualified = BatchedTable(spark, f"{folder}/qualified", _ROUTED)
         self.excluded = BatchedTable(spark, f"{folder}/excluded", _ROUTED)
 
-    def start(self, scored_leads: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        judged = with_exclusion_reason(scored_leads).select(*_ROUTED.names)
-        return start_stream(judged, self._folder, self._route, options)
+    def start(self, shards: DataFrame, scorer: ShardScorer, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+        return start_stream(shards, self._folder, partial(self._route, scorer), options)
 
     def read(self) -> DataFrame:
         """Both outputs together."""
         return self.qualified.read().unionByName(self.excluded.read()).drop("batch")
 
-    def _route(self, leads: DataFrame, batch: int) -> None:
+    def _route(self, scorer: ShardScorer, establishments: DataFrame, batch: int) -> None:
+        leads = with_exclusion_reason(scorer.score(establishments), scorer.scoring.rules).select(*_ROUTED.names)
         leads.persist()
         try:
             write_once(self.qualified, leads.where("motivo_exclusao IS NULL"), batch)
@@ -78,22 +108,26 @@ class OpeningCounts:
         return self._counts.latest()
 
 
+def _best_per_phone(calls: DataFrame) -> DataFrame:
+    best = F.min(lead_precedence())
+    figures = best["cnpj"].alias("cnpj"), score_of(best).alias("lead_score"), F.sum("leads").alias("leads")
+    return calls.groupBy("telefone").agg(*figures)
+
+
 class CallList:
     """Keeps, for every phone, the best qualified lead seen so far and the number of qualified leads."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._calls = UpsertTable(spark, f"{folder}/calls", _CALLS, key=["telefone"])
-
-    def start(self, scored_leads: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        best = F.min(lead_precedence())
-        calls = (
-            with_cleaned_phone(qualified(scored_leads))
-            .where(F.col("telefone") != NO_PHONE)
-            .groupBy("telefone")
-            .agg(best["cnpj"].alias("cnpj"), score_of(best).alias("lead_score"), F.count("*").alias("leads"))
-        )
-        return start_stream(calls, self._folder, self._calls.upsert, options, "update")
+        self._calls = UpsertTable(spark, f"{folder}/calls", _CALLS, key=["telefone"], combine=_best_per_phone)
+
+    def start(self, shards: DataFrame, scorer: ShardScorer, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+        return start_stream(shards, self._folder, partial(self._add, scorer), options)
 
     def read(self) -> DataFrame:
         return self._calls.read()
+
+    def _add(self, scorer: ShardScorer, establishments: DataFrame, batch: int) -> None:
+        leads = with_cleaned_phone(qualified(scorer.score(establishments), scorer.scoring.rules))
+        calls = leads.where(F.col("telefone") != NO_PHONE).withColumn("leads", F.lit(1))
+        self._calls.upsert(_best_per_phone(calls), batch)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from garimpo.plans.scratch import scratch_path
+from garimpo.session import session_like
 from garimpo.sources.formats import read_parquet
 
 REPLAY_BATCHES = 3
@@ -23,19 +24,24 @@ class StreamOptions:
 
     Attributes:
         every: An interval such as ``"1 minute"`` to keep running; by default the job ends once it has caught up.
-        state_partitions: Fixed for good by the first run; by default the session's shuffle partitions.
     """
 
     every: str | None = None
-    state_partitions: int | None = None
 
 
 CATCH_UP = StreamOptions()
 
 
-def stream_shards(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder in which Parquet files appear."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def stream_shards(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000, partitions: int | None = None
+) -> DataFrame:
+    """Follow a folder in which Parquet files appear.
+
+    The shuffle ``partitions`` of a job on this stream are by default the session's. Its first run fixes them for its
+    state. They are set in a session of the stream's own, so no other query sees them.
+    """
+    session = session_like(spark, {_SHUFFLE_PARTITIONS: str(partitions)}) if partitions else spark
+    return session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay_table(
@@ -57,14 +63,11 @@ def replay_table(
         path = scratch_path(spark, "shards")
         table.select(*columns or schema.names).write.option("maxRecordsPerFile", math.ceil(rows / shards)).parquet(path)
         table = read_parquet(spark, path, schema)
-    return stream_shards(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
 
-
-def replay_options(table: DataFrame) -> StreamOptions:
-    """Options for replaying a table. Spark never merges state partitions, so a small table gets only one per core."""
-    spark = table.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, len(table.inputFiles()))
-    return StreamOptions(state_partitions=min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    # Spark never merges state partitions, so a small table gets only one per core.
+    shards = len(table.inputFiles())
+    partitions = min(max(spark.sparkContext.defaultParallelism, shards), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return stream_shards(spark, path, schema, max(1, math.ceil(shards / batches)), partitions)
 
 
 def start_stream(
@@ -80,12 +83,4 @@ def start_stream(
     """
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     triggered = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
-
-    # A stream takes its own copy of the session's settings as it starts.
-    settings = rows.sparkSession.conf
-    session_partitions = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, options.state_partitions or session_partitions)
-    try:
-        return triggered.foreachBatch(each_batch).start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, session_partitions)
+    return triggered.foreachBatch(each_batch).start()

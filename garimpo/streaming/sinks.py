@@ -1,6 +1,6 @@
 """Sinks in which a repeated batch changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,7 +23,8 @@ class UpsertTable:
     """A table with one row per key, in which a batch costs as much as the rows it changes.
 
     Changed rows are appended and win over older ones when the table is read. Every so often they are
-    folded into a new base, which keeps reads short.
+    folded into a new base, which keeps reads short. With ``combine``, a key's rows are not replaced but
+    reduced to one by that function, which must give the same however the rows are bracketed.
     """
 
     def __init__(
@@ -33,10 +34,11 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         batches_per_compaction: int = BATCHES_PER_COMPACTION,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._bases = BatchedTable(spark, f"{folder}/base", schema)
         self._changes = BatchedTable(spark, f"{folder}/changes", schema)
-        self._key = key
+        self._combine = combine or (lambda rows: first_per_group(rows, key, descending("batch")))
         self._batches_per_compaction = batches_per_compaction
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -48,7 +50,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         base = self._bases.read(self._bases.committed()[-1:])
         versions = base.unionByName(self._changes.read(self._changes_since_base()))
-        return first_per_group(versions, self._key, descending("batch")).drop("batch")
+        return self._combine(versions).drop("batch")
 
     def _changes_since_base(self) -> list[int]:
         base = max(self._bases.committed(), default=-1)

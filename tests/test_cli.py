@@ -2,8 +2,9 @@
 
 import pytest
 
+from garimpo import schemas
 from garimpo.cli import main
-from tests.support import company, csv_records, establishment, landed_month, partner
+from tests.support import company, csv_records, establishment, landed_month, local, partner, write_table
 
 
 @pytest.fixture
@@ -27,14 +28,26 @@ def test_each_step_reads_what_the_last_one_wrote(run, tmp_path):
 
     run("extract", *workspace, "--landing", tmp_path / "landing", "--activity", "5611201")
     run("qualify", *workspace, "--as-of", "2013-01-01", "--weights", 0, 100, 0, 0, 0, 0, 0, 0)
-    run("deliver", *workspace, "--format", "csv")
+    delivered = run("deliver", *workspace, "--format", "csv").strip()
     exported = run("export", *workspace, "--view", "uf_SP", "--layout", "contacts").strip()
     found = run("sql", *workspace, "SELECT * FROM partner_search(:name)", "--parameter", "name", "lima")
 
-    assert [lead["lead_score"] for lead in csv_records(tmp_path / "work/delivery/segments/segment=base")] == ["20.0"]
+    assert [lead["lead_score"] for lead in csv_records(f"{delivered}/segments/segment=base")] == ["20.0"]
     assert [contact["telefone_e164"] for contact in csv_records(exported)] == ["+551130000000"]
     assert "EMPRESA 1" in found and "EMPRESA 2" not in found
 
+    dossier = run("dossiers", *workspace, "--ids", "1000100", "unknown")
+    assert "EMPRESA 1" in dossier and "ANA LIMA" in dossier
+    write_table(tmp_path / "outcomes.parquet", schemas.LEAD_OUTCOMES, [])
+    lists = run("suppress", *workspace, "--outcomes", tmp_path / "outcomes.parquet").strip()
+    assert [lead["cnpj"] for lead in csv_records(f"{lists}/open.csv")] == ["1000100"]
+
+    (tmp_path / "rules.json").write_text('{"least_capital": 2000000, "priority_states": ["BA"]}')
+    run("qualify", *workspace, "--rules", tmp_path / "rules.json")
+    segments = local(run("deliver", *workspace, "--format", "csv").strip()) / "segments"
+    assert [lead["motivo_exclusao"] for lead in csv_records(segments / "segment=blacklist")] == ["capital<2M"]
+    assert [folder.name for folder in segments.glob("segment=uf_*")] == ["segment=uf_BA"]
+
 
 def test_a_ready_made_query_can_be_stored(spark, run, awkward_dir, tmp_path):
     run("query", "top_leads", "--data", awkward_dir, "--output", tmp_path / "top")

@@ -38,7 +38,7 @@ def test_age_is_rounded_and_never_negative_zero(spark):
 def test_bands_include_their_upper_bound_only(spark):
     expected = {-1.0: None, -0.5: "micro (<100k)", 1e5: "micro (<100k)", 100000.01: "pequena (100k-1M)"}
     expected |= {1e7: "media (1M-10M)", 1e15: "grande (>10M)", 2e15: None, None: None}
-    assert_maps(spark, lambda capital: bands.band(capital, bands.CAPITAL_BANDS), expected, "double")
+    assert_maps(spark, lambda capital: bands.band(capital, bands.capital_bands()), expected, "double")
 
 
 def test_every_state_has_one_region(spark):
@@ -97,7 +97,7 @@ def test_money_switches_to_billions_at_one_billion(spark):
 def test_stable_sum_is_exact_where_a_double_sum_drifts(spark):
     cents = random.Random(0).choices(range(10**11), k=2000)
     amounts = table(spark, "amount double", [(cent / 100,) for cent in cents])
-    assert amounts.agg(numbers.stable_sum(F.col("amount"))).first()[0] == sum(cents) / 100
+    assert amounts.agg(numbers.stable_sum("amount")).first()[0] == sum(cents) / 100
 
 
 @pytest.mark.parametrize(
@@ -106,4 +106,4 @@ def test_stable_sum_is_exact_where_a_double_sum_drifts(spark):
 )
 def test_rounded_mean_takes_exact_halves_away_from_zero(spark, amounts, mean):
     rows = table(spark, "amount double", [(amount,) for amount in amounts])
-    assert rows.agg(numbers.rounded_sum_over(F.col("amount"), F.count("*"), 1)).first()[0] == pytest.approx(mean)
+    assert rows.agg(F.expr(numbers.rounded_sum_over("amount", "count(*)", 1))).first()[0] == pytest.approx(mean)

@@ -2,13 +2,14 @@
 
 import io
 import random
+import re
 import zipfile
 from collections import defaultdict
 
 import pytest
 
 from garimpo import schemas
-from garimpo.errors import MalformedRecords, SnapshotNotReady
+from garimpo.errors import MalformedRecords, SnapshotNotReady, UnreadableArchive
 from garimpo.jobs.extraction import load_latest
 from garimpo.jobs.ingestion import LoadReport, RawStore
 from garimpo.queries import ingestion, streams
@@ -22,6 +23,7 @@ from tests.support import (
     company,
     dump_bytes,
     establishment,
+    executed_plans,
     landed_file,
     landed_month,
     partner,
@@ -45,6 +47,16 @@ def company_archive(path: str, *roots: str, **options) -> dict:
     return landed_file(path, zipped(dump_bytes(schemas.COMPANIES, map(company, roots))), **options)
 
 
+def blocks_of(spark, folder, *members: bytes, **options):
+    files = archives(spark, landed_file("2026-01/Socios0.zip", zipped(*members)))
+    return text_blocks(files, str(folder), **options)[landing.PARTNERS]
+
+
+def text_files(folder) -> dict:
+    """The stored members, each with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob("text/*/*/*.parquet")}
+
+
 def unreadable(file: dict) -> dict:
     """The same delivery with junk for content, which fails if it is ever unpacked."""
     return {**file, "file_bytes": b"x" * len(file["file_bytes"])}
@@ -101,7 +113,7 @@ def test_extraction_applies_the_sector_rules_to_the_latest_month(spark, request,
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 65536])
-def test_dialect_at_any_block_size(spark, block_bytes):
+def test_dialect_at_any_block_size(spark, tmp_path, block_bytes):
     accepted = {
         b'"a;b";"q""q"\n': ("a;b", 'q"q'),
         b'"back\\";""\r\n': ("back\\", None),
@@ -116,7 +128,7 @@ def test_dialect_at_any_block_size(spark, block_bytes):
     }
     rejected = [b'"one"\n', b'"1";"2";"3"\n', b'"1";"2";\n', b" \n", b'""\n']
     member = b"".join([*rejected, *accepted])
-    blocks = text_blocks(archives(spark, landed_file("2026-01/Socios0.zip", zipped(member))), block_bytes)
+    blocks = blocks_of(spark, tmp_path, member, block_bytes=block_bytes)
     records = parse_records(blocks, schemas.schema_of("first second"))
 
     assert_same_rows(records.where("malformed IS NULL").select("first", "second"), accepted.values())
@@ -125,20 +137,20 @@ def test_dialect_at_any_block_size(spark, block_bytes):
 
 
 @pytest.mark.parametrize("block_bytes", [16, 4096])
-def test_random_fields_survive_the_file_format(spark, block_bytes):
+def test_random_fields_survive_the_file_format(spark, tmp_path, block_bytes):
     chance, schema = random.Random(block_bytes), schemas.schema_of("a b c")
     rows = [
         tuple("".join(chance.choices('x ;""\n\r\\ç', k=chance.randrange(5))) or None for _ in "abc")
         for _ in range(3000)
     ]
     member = b"".join(dump_bytes(schema, [dict(zip("abc", row))], chance.choice(["\n", "\r\n"])) for row in rows)
-    blocks = text_blocks(archives(spark, landed_file("2026-01/Socios0.zip", zipped(member))), block_bytes)
+    blocks = blocks_of(spark, tmp_path, member, block_bytes=block_bytes)
     assert_same_rows(parse_records(blocks, schema).select(*"abc"), rows)
 
 
-def test_a_stray_quote_spoils_only_its_own_record(spark):
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
     member = b'"a";"1"\n"b";"2" inches";"x"\n"c";"3"\n"d";"4\n"\n'
-    blocks = text_blocks(archives(spark, landed_file("2026-01/Socios0.zip", zipped(member))))
+    blocks = blocks_of(spark, tmp_path, member)
     records = parse_records(blocks, schemas.schema_of("first second")).where("malformed IS NULL")
     assert {("a", "1"), ("c", "3"), ("d", "4\n")} <= set(rows_of(records, "first", "second"))
 
@@ -189,7 +201,7 @@ def test_a_scan_fails_only_on_its_own_family(spark, tmp_path):
 
 
 def test_an_unreadable_archive_is_named(spark, tmp_path):
-    with pytest.raises(Exception, match="2026-01/Empresas0.zip is not a readable ZIP"):
+    with pytest.raises(UnreadableArchive, match="2026-01/Empresas0.zip is not a readable ZIP"):
         RawStore(spark, str(tmp_path)).load(archives(spark, unreadable(company_archive("2026-01/Empresas0.zip", "1"))))
 
 
@@ -239,26 +251,66 @@ def test_reruns_skip_loaded_archives_and_pick_up_late_and_completed_ones(spark,
     assert sorted(rows_of(store.snapshot(landing.COMPANIES, "2026-01"), "cnpj_basico")) == [("1",), ("1",), ("2",)]
 
 
-@pytest.mark.parametrize("commits_before_stop", [0, 1, 2])
-def test_a_stop_before_any_commit_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch, commits_before_stop):
+def test_a_stop_before_the_commit_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch):
     files = [company_archive(f"2026-01/Empresas{n}.zip", str(n)) for n in range(6)]
-    two_waves = sum(file["advertised_bytes"] for file in files)
-    store, commit, commits = RawStore(spark, str(tmp_path), bytes_per_commit=two_waves), BatchedTable.commit, []
+    store = RawStore(spark, str(tmp_path))
 
-    def commit_until_stopped(batched_table, batch):
-        if len(commits) == commits_before_stop:
-            raise InterruptedError
-        commits.append(commit(batched_table, batch))
+    def stop(*_):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchedTable, "commit", commit_until_stopped)
+        patch.setattr(BatchedTable, "commit", stop)
         store.load(archives(spark, *files))
     assert store.table(landing.COMPANIES).isEmpty()
 
-    store.load(archives(spark, *files))
+    store.load(archives(spark, *map(unreadable, files)))
     assert_same_rows(store.table(landing.COMPANIES).select("cnpj_basico"), [(str(n),) for n in range(6)])
 
 
+def test_a_failure_on_the_last_archive_keeps_all_the_others(spark, tmp_path):
+    *sound, last = (company_archive(f"2026-01/Empresas{n}.zip", str(n)) for n in range(10))
+    store = RawStore(spark, str(tmp_path))
+    with pytest.raises(UnreadableArchive, match="Empresas9.zip"):
+        store.load(archives(spark, *sound, unreadable(last)))
+    assert store.table(landing.COMPANIES).isEmpty()
+
+    store.load(archives(spark, *map(unreadable, sound), last))
+    assert_same_rows(store.table(landing.COMPANIES).select("cnpj_basico"), [(str(n),) for n in range(10)])
+
+
+@pytest.mark.parametrize("own_task_bytes", [0, 2**20])
+def test_a_restart_converts_only_the_member_that_failed(spark, tmp_path, own_task_bytes):
+    whole = zipped(*(b'"%d";"%s"\n' % (number, b"text " * 9) for number in range(3)))
+    inside_second = whole.index(b"PART1") + 10
+    damaged = whole[:inside_second] + b"??" + whole[inside_second + 2 :]
+
+    def convert(content: bytes):
+        files = archives(spark, landed_file("2026-01/Socios0.zip", content))
+        return text_blocks(files, str(tmp_path / "text"), own_task_bytes=own_task_bytes)[landing.PARTNERS]
+
+    with pytest.raises(UnreadableArchive, match="Socios0.zip .* member PART1"):
+        convert(damaged)
+    finished = text_files(tmp_path)
+    assert sorted(rows_of(parse_records(convert(whole), schemas.schema_of("a b")), "a")) == [("0",), ("1",), ("2",)]
+    assert len(finished) == 2 and finished.items() < text_files(tmp_path).items()
+
+
+def test_the_large_members_of_one_archive_each_get_a_task(spark, tmp_path):
+    (tmp_path / "landing/2026-01").mkdir(parents=True)
+    (tmp_path / "landing/2026-01/Socios0.zip").write_bytes(zipped(*[b'"1";"2"\n' * 600_000] * 3, b'"3";"4"\n'))
+    files = landing.family_archives(landing.list_landing_folder(spark, str(tmp_path / "landing")))
+    with executed_plans(spark) as plans:
+        blocks = text_blocks(files, str(tmp_path / "text"))[landing.PARTNERS]
+    assert sorted(rows_of(audit_members(blocks), "raw_bytes")) == [(8,), *[(4_800_000,)] * 3]
+    assert any(re.search(r"(?i)ShufflePartitionIdPassThrough.*, ?3\)", plan) for plan in plans)
+
+
+def test_a_huge_record_with_quoted_line_breaks_stays_whole(spark, tmp_path):
+    lines = (b"x" * 1023 + b"\n") * 40 * 1024
+    records = parse_records(blocks_of(spark, tmp_path, b'"a";"%s"\n"b";"c"\n' % lines), schemas.schema_of("id text"))
+    assert_same_rows(records.selectExpr("id", "length(text)", "malformed"), [("a", 40 * 2**20, None), ("b", 1, None)])
+
+
 def test_archives_are_streamed_from_a_landing_folder(spark, tmp_path):
     folder, files = tmp_path / "landing área 100%", landed_month("2026-01", [establishment("1")], [company("1")])
     for file in files:

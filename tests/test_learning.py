@@ -10,7 +10,7 @@ from garimpo.learning.personas import find_personas
 from garimpo.learning.resemblance import learn_closure_risk, learn_sector_likeness
 from garimpo.queries import learning
 from garimpo.queries.inputs import Inputs
-from tests.support import assert_same_rows, sql_rows, rows_of
+from tests.support import assert_same_rows, current, sql_rows, rows_of
 
 DECIDED = "(SELECT DISTINCT * FROM lead_outcomes WHERE converted IS NOT NULL)"
 
@@ -127,7 +127,7 @@ def test_personas_explain_most_of_the_spread_and_are_repeatable(spark, sample_di
     reordered = Inputs(spark, sample_dir).scored_leads.repartition(5)
     assert_same_rows(find_personas(reordered, str(tmp_path)), rows)
     centres = [(persona, len(cluster), *map(float, cluster.mean(axis=0))) for persona, cluster in enumerate(clusters)]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "personas")), centres)
+    assert_same_rows(spark.read.parquet(str(current(spark, tmp_path / "personas"))), centres)
 
 
 @pytest.mark.parametrize(

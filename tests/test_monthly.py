@@ -5,13 +5,13 @@ from itertools import pairwise
 
 import pytest
 
-from garimpo import schemas
+from garimpo import Sector, schemas
 from garimpo.errors import MalformedRecords, SnapshotNotReady
 from garimpo.jobs.extraction import ExtractionReport, extract_snapshot
 from garimpo.jobs.history import LeadMaster, SectorHistory, backfill_leads, load_history
 from garimpo.jobs.ingestion import RawStore
 from garimpo.jobs.layout import Workspace
-from garimpo.jobs.qualification import QualificationReport
+from garimpo.jobs.qualification import QualificationReport, stored_run
 from garimpo.jobs.refresh import refresh
 from garimpo.queries import monthly
 from garimpo.queries.definitions import definition_sql
@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     company,
     csv_records,
+    current,
     establishment,
     landed_file,
     landed_month,
@@ -167,10 +168,13 @@ def test_backfill_skips_incomplete_months_and_replaces_only_what_it_reruns(spark
     backfill_leads(load_history(table(spark, schemas.LANDED_FILES, files[1:]), store), SCORING, path)
     assert "incomplete months: 2025-12" in caplog.text
 
-    untouched = set(tmp_path.glob("leads/competencia=2026-01/*"))
+    untouched = set(tmp_path.glob("leads/2026-01/*/*"))
     stored = backfill_leads(SectorHistory(store, ["2026-02"]), SCORING, path)
     assert sorted(rows_of(stored, "competencia")) == [("2026-01",), ("2026-02",)]
-    assert set(tmp_path.glob("leads/competencia=2026-01/*")) == untouched
+    assert set(tmp_path.glob("leads/2026-01/*/*")) == untouched != set()
+
+    without_leads = backfill_leads(SectorHistory(store, ["2026-02"], Sector("0000000")), SCORING, path)
+    assert rows_of(without_leads, "competencia") == [("2026-01",)]
 
 
 def test_a_new_month_replaces_every_output_but_only_once_it_is_complete(spark, tmp_path):
@@ -181,7 +185,7 @@ def test_a_new_month_replaces_every_output_but_only_once_it_is_complete(spark, t
 
     report = refresh(table(spark, schemas.LANDED_FILES, january), workspace, SCORING)
     assert report.extraction == ExtractionReport("2026-01", 2, 2, nul_bytes=1, rejected_records=0)
-    assert report.qualification == QualificationReport(leads=2, partners=2, groups=1)
+    assert report.qualification == QualificationReport(leads=2, qualified=2, partners=2, groups=1)
 
     cut_short = [february[0], {**february[1], "file_bytes": b""}]
     for unready, message in [(february[:1], "no Empresas"), (cut_short, "size")]:
@@ -190,11 +194,12 @@ def test_a_new_month_replaces_every_output_but_only_once_it_is_complete(spark, t
     short_record = landed_file("2026-02/Socios0.zip", zipped(b'"9";"2"\n'))
     with pytest.raises(MalformedRecords, match="2026-02/Socios0.zip"):
         extract_snapshot(table(spark, schemas.LANDED_FILES, [*february, short_record]), workspace)
-    assert len(csv_records(workspace.extract)) == 2
+    assert len(csv_records(current(spark, workspace.extraction) / "extract")) == 2
 
     for _ in range(2):
         refresh(table(spark, schemas.LANDED_FILES, january + february), workspace, SCORING)
-        (lead,) = spark.read.parquet(workspace.leads).collect()
+        (lead,) = stored_run(spark, workspace).dated_leads.collect()
         assert (lead.competencia, lead.cnpj_basico, lead.qtd_socios, lead.qtd_empresas_grupo) == ("2026-02", "2", 0, 0)
         assert (spark.table("leads").count(), spark.table("partners").count()) == (1, 0)
-        assert set(rows_of(spark.read.parquet(f"{workspace.delivery}/segments"), "cnpj_basico")) == {("2",)}
+        delivered = spark.read.parquet(str(current(spark, workspace.delivery) / "segments"))
+        assert set(rows_of(delivered, "cnpj_basico")) == {("2",)}

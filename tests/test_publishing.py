@@ -2,13 +2,17 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from garimpo import schemas
-from garimpo.errors import MissingInput, NotReadOnly
+from garimpo.errors import MissingInput, NotReadOnly, OutputExists
+from garimpo.jobs import qualification
 from garimpo.jobs.delivery import deliver_segments
+from garimpo.jobs.extraction import store_extraction, stored_extraction
 from garimpo.jobs.layout import Workspace
-from garimpo.jobs.qualification import QualificationReport, qualify_extract, stored_leads
+from garimpo.jobs.qualification import QualificationReport, qualify, qualify_extract, stored_run
 from garimpo.jobs.serving import publish_tables, publish_workspace, run_read_only
+from garimpo.operators.reports import rank_states
 from garimpo.operators.saved_sql import SAVED_QUERIES, run_saved_query
 from garimpo.operators.segments import DELIVERY
 from garimpo.queries import publishing
@@ -20,13 +24,16 @@ from tests.support import (
     assert_same_rows,
     company,
     csv_records,
+    current,
     defined_rows,
     duckdb_over,
     establishment,
     extract_of,
     final_plan,
     leads_of,
+    partner,
     rows_of,
+    settings,
     table,
 )
 
@@ -67,11 +74,12 @@ def test_missing_inputs_say_what_to_run(spark, tmp_path):
 
 def test_qualification_works_without_a_partner_file(spark, tmp_path):
     workspace = Workspace(str(tmp_path))
-    write_csv(extract_of(spark, [establishment("001")], [company("001")]), workspace.extract)
+    store_extraction(workspace, extract_of(spark, [establishment("001")], [company("001")]))
 
-    assert qualify_extract(spark, workspace, SCORING) == QualificationReport(leads=1, partners=0, groups=0)
-    assert rows_of(stored_leads(spark, workspace), "cnpj_basico", "qtd_socios", "qtd_empresas_grupo") == [("001", 0, 0)]
-    assert all(part.name.endswith(".snappy.parquet") for part in tmp_path.glob("leads/part-*"))
+    assert qualify_extract(spark, workspace, SCORING) == QualificationReport(leads=1, qualified=1, partners=0, groups=0)
+    leads = stored_run(spark, workspace).leads
+    assert rows_of(leads, "cnpj_basico", "qtd_socios", "qtd_empresas_grupo") == [("001", 0, 0)]
+    assert {part.split(".", 1)[1] for part in leads.inputFiles()} == {"snappy.parquet"}
 
 
 def _delivery_key(segment: str, lead: dict) -> tuple:
@@ -81,14 +89,14 @@ def _delivery_key(segment: str, lead: dict) -> tuple:
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_segment_files_are_in_order_and_agree_with_the_index(awkward_leads, tmp_path, as_if_large, file_format):
+def test_segment_files_are_in_order_and_agree_with_the_index(spark, awkward_leads, tmp_path, as_if_large, file_format):
     delivered = deliver_segments(awkward_leads, str(tmp_path), file_format)
-    index = pq.read_table(tmp_path / "index").to_pylist()
+    index = pq.read_table(current(spark, tmp_path) / "index").to_pylist()
     sizes = dict(delivered.groupBy("segment").count().collect())
     assert {entry["segment"]: entry["segment_rows"] for entry in index} == sizes
 
     for entry in index:
-        folder = tmp_path / "segments" / f"segment={entry['segment']}"
+        folder = current(spark, tmp_path) / "segments" / f"segment={entry['segment']}"
         parts = (pq.ParquetFile(part).read().to_pylist() for part in sorted(folder.glob("part-*")))
         leads = csv_records(folder) if file_format == "csv" else [lead for part in parts for lead in part]
         keys = [_delivery_key(entry["segment"], lead) for lead in leads]
@@ -100,7 +108,8 @@ def test_a_delivery_replaces_the_last_and_keeps_empty_segments(spark, awkward_le
     deliver_segments(awkward_leads, str(tmp_path))
     delivered = deliver_segments(leads_of(spark, [establishment("1")], [company("1", "1,00")]), str(tmp_path))
     assert rows_of(delivered, "segment", "motivo_exclusao") == [("blacklist", "capital<50k")]
-    assert {folder.name for folder in tmp_path.glob("segments/segment=*")} == {f"segment={name}" for name in DELIVERY}
+    folders = current(spark, tmp_path).glob("segments/segment=*")
+    assert {folder.name for folder in folders} == {f"segment={name}" for name in DELIVERY}
 
 
 @pytest.fixture(scope="class")
@@ -120,9 +129,19 @@ class TestServedTables:
         details = dict(rows_of(spark.sql("DESCRIBE EXTENDED leads"), "col_name", "data_type"))
         assert details["Statistics"].endswith(f"{awkward_leads.count()} rows")
 
-    def test_a_lookup_is_pushed_to_folders_and_files(self, spark):
-        plan = final_plan(spark.sql("SELECT cnpj FROM leads WHERE uf = 'RJ' AND cnpj_basico = '00000000'"))
-        assert "PartitionFilters: [isnotnull(uf" in plan and "EqualTo(cnpj_basico,00000000)" in plan
+    def test_a_lookup_is_pushed_to_the_files(self, spark):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = final_plan(spark.sql("SELECT cnpj FROM leads WHERE uf = 'RJ' AND cnpj_basico = '00000000'"))
+        assert "EqualTo(uf,RJ)" in plan and "EqualTo(cnpj_basico,00000000)" in plan
+
+    @pytest.mark.parametrize(
+        ("name", "key"), [("leads_by_group", "nome_grupo_economico"), ("partners_by_id", "cpf_cnpj_socio")]
+    )
+    def test_lookup_tables_hold_the_same_rows_in_the_order_of_their_key(self, spark, name, key):
+        assert_same_rows(spark.table(name), spark.table(name.partition("_")[0]))
+        parts = sorted(spark.table(name).inputFiles())
+        keys = [value for part in parts for value in pq.read_table(part)[key].drop_null()]
+        assert [value.as_py() for value in keys] == sorted(value.as_py() for value in keys) != []
 
     @pytest.mark.parametrize("name", [name for name, query in SAVED_QUERIES.items() if not query.parameters])
     def test_saved_queries_match_their_definitions(self, spark, awkward_dir, name):
@@ -164,3 +183,68 @@ def test_the_example_of_own_sql_matches_duckdb(spark, awkward_dir):
         expected = connection.execute(statement, dict(publishing.WELL_SCORED)).fetchall()
     assert expected
     assert_same_rows(publishing.adhoc_sql(spark, awkward_dir), expected)
+
+
+def failing(rows, column="cnpj_basico"):
+    """The same table, but computing it fails."""
+    return rows.withColumn(column, F.when(F.col(column) == "never", "").otherwise(F.raise_error("injected")))
+
+
+def test_a_failed_write_leaves_every_earlier_output_in_place(spark, tmp_path, monkeypatch):
+    workspace, partners = Workspace(str(tmp_path)), table(spark, schemas.PARTNERS, [partner("1", "p001")])
+    old, new = (extract_of(spark, [establishment(root)], [company(root)]) for root in "12")
+    store_extraction(workspace, old, partners)
+    qualify_extract(spark, workspace, SCORING)
+    leads = stored_run(spark, workspace).leads
+    deliver_segments(leads, workspace.delivery)
+    publish_workspace(spark, workspace, "survivor")
+
+    monkeypatch.setattr(qualification, "build_leads", lambda *_: failing(leads))
+    for write in (
+        lambda: store_extraction(workspace, failing(new), partners.limit(0)),
+        lambda: store_extraction(workspace, new, failing(partners)),
+        lambda: qualify(new, partners.limit(0), workspace, SCORING),
+        lambda: deliver_segments(failing(leads), workspace.delivery),
+        lambda: publish_tables(failing(leads), partners.limit(0), workspace.serving, "survivor"),
+    ):
+        with pytest.raises(Exception, match="injected"):
+            write()
+
+    run = stored_run(spark, workspace)
+    segments = spark.read.parquet(str(current(spark, workspace.delivery) / "segments"))
+    served = spark.table("survivor.leads"), spark.table("survivor.partners")
+    for output in (*stored_extraction(spark, workspace), run.leads, run.partners, segments, *served):
+        assert set(rows_of(output, "cnpj_basico")) == {("1",)}
+
+
+def test_an_output_that_was_never_committed_is_missing(spark, tmp_path):
+    workspace, partners = Workspace(str(tmp_path)), failing(table(spark, schemas.PARTNERS, [partner("1", "p001")]))
+    extract = extract_of(spark, [establishment("1")], [company("1")])
+    with pytest.raises(Exception, match="injected"):
+        store_extraction(workspace, extract, partners)
+    with pytest.raises(MissingInput, match="Run the extraction"):
+        qualify_extract(spark, workspace, SCORING)
+    with pytest.raises(Exception, match="injected"):
+        qualify(extract, partners, workspace, SCORING)
+    with pytest.raises(MissingInput, match="Run the qualification"):
+        publish_workspace(spark, workspace)
+
+
+def test_a_writer_never_removes_what_a_folder_holds(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(OutputExists):
+        write_csv(table(spark, "a string", []), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_schema_serves_an_empty_state_a_huge_capital_and_its_saved_queries(spark, tmp_path):
+    owner = [partner("1", "p001")]
+    leads = leads_of(spark, [establishment("1", uf="")], [company("1", "1000000000000000000,00")], owner)
+    publish_tables(leads, table(spark, schemas.PARTNERS, owner), str(tmp_path), "edges")
+
+    def answer(statement: str) -> list[tuple]:
+        return rows_of(run_read_only(spark, statement, schema="edges"))
+
+    assert answer("TABLE state_ranking") == rows_of(rank_states(leads)) == [("", 1, 1e9, 1e12, 65.0)]
+    assert answer("SELECT count(*) FROM top_leads") == answer("SELECT count(*) FROM partner_search('lima')") == [(1,)]
+    assert spark.catalog.currentDatabase() == "default"

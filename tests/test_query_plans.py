@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from garimpo.queries import features, registry, views
-from tests.support import final_plan, settings
+from garimpo.queries import features, publishing, registry, views
+from tests.support import executed_plans, final_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -35,3 +35,18 @@ def test_the_top_list_needs_no_full_sort_and_no_python(spark, sample_dir):
 @pytest.mark.parametrize("query", [views.lead_search, views.partner_search, features.reweighted_scores])
 def test_searches_and_ranks_use_no_cross_join_and_no_single_task(spark, sample_dir, as_if_large, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", final_plan(query(spark, sample_dir)))
+
+
+@pytest.mark.parametrize(
+    ("query", "inputs"),
+    [
+        (publishing.segment_fanout, ["estabelecimentos.parquet", "empresas.parquet", "socios_raw.parquet"]),
+        (views.larger_group_leads, ["estabelecimentos.parquet", "empresas.parquet", "socios_raw.parquet"]),
+        (publishing.lead_qualification, ["extract", "partners"]),
+    ],
+)
+def test_a_job_scans_each_input_once(spark, awkward_dir, query, inputs):
+    with executed_plans(spark) as plans:
+        query(spark, awkward_dir).collect()
+    scanned = re.findall(r"Location: InMemoryFileIndex \[.*/([\w.]+)\]", "".join(plans))
+    assert [scanned.count(name) for name in inputs] == [1] * len(inputs)

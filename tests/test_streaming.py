@@ -7,21 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from garimpo import schemas
-from garimpo.operators.extract import extract_sector
-from garimpo.operators.features import score_leads
 from garimpo.sources import landing
 from garimpo.sources.batches import BatchedTable
 from garimpo.sources.tables import INPUT_SCHEMAS
 from garimpo.streaming.archives import ArchiveIngestion
 from garimpo.streaming.conversions import ConversionMonitor
-from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts
+from garimpo.streaming.leads import CallList, LeadRouter, OpeningCounts, ShardScorer
 from garimpo.streaming.runner import StreamOptions, replay_table, stream_shards
 from garimpo.streaming.sinks import UpsertTable
 from tests.support import (
+    SCORING,
     assert_same_rows,
     company,
     defined_rows,
     establishment,
+    final_plan,
     landed_month,
     rows_of,
     table,
@@ -30,7 +30,7 @@ from tests.support import (
 
 
 def scored(shards, inputs):
-    return [score_leads(extract_sector(shards, inputs.table("empresas")), inputs.scoring)]
+    return [shards, ShardScorer(inputs.table("empresas"), inputs.scoring)]
 
 
 @pytest.mark.parametrize(
@@ -73,8 +73,8 @@ def test_counts_are_current_after_each_batch_of_a_running_stream(spark, tmp_path
     shards = tmp_path / "shards"
     shards.mkdir()
     job = OpeningCounts(spark, str(tmp_path / "job"))
-    options = StreamOptions(every="100 milliseconds", state_partitions=2)
-    stream = job.start(stream_shards(spark, str(shards), schemas.ESTABLISHMENTS), options=options)
+    options = StreamOptions(every="100 milliseconds")
+    stream = job.start(stream_shards(spark, str(shards), schemas.ESTABLISHMENTS, partitions=2), options=options)
     try:
         for roots, expected in [("ab", 2), ("bc", 3)]:
             table(spark, schemas.ESTABLISHMENTS, map(establishment, roots)).write.mode("append").parquet(str(shards))
@@ -114,3 +114,14 @@ def test_a_replay_has_several_batches_and_every_row(spark, awkward, tmp_path):
     counting = writer.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     counting.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == awkward.table("empresas").count()
+
+
+def test_a_batch_shuffles_only_its_own_companies(spark, as_if_large):
+    scorer = ShardScorer(table(spark, schemas.COMPANIES, map(company, "abcdef")), SCORING, ids_per_lookup=2)
+    leads = scorer.score(table(spark, schemas.ESTABLISHMENTS, map(establishment, "bbe")))
+    assert sorted(rows_of(leads, "razao_social")) == [("EMPRESA b",), ("EMPRESA b",), ("EMPRESA e",)]
+
+    steps = final_plan(leads).splitlines()
+    scans = [place for place, step in enumerate(steps) if "FileScan" in step and "razao_social" in step]
+    above = [next(step for step in steps[place::-1] if "Exchange" in step or "Join" in step) for place in scans]
+    assert above and all("BroadcastHashJoin" in step and "LeftSemi" in step for step in above)
