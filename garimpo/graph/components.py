@@ -23,15 +23,20 @@ from garimpo.plans.scratch import materialize, materialize_observing
 BLOCK_EDGES = 2_000_000
 MAX_PASSES = 100
 
+_SHARES_PER_BLOCK = 8
 
-def _contract(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+
+def _contract(edges: DataFrame, seed: int, block_edges: int, edge_count: int | None) -> DataFrame:
     """One pass: every ``node`` with its sorted ``labels``, of which it has at most one per block."""
     tickets = {f"{end}_ticket": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
     kind = edges.schema["src"].dataType.simpleString()
+    # The fuller a block, the more it merges. So a graph of known size is spread over no more shares than it needs.
+    share = F.col("home") if edge_count is None else F.pmod("home", _SHARES_PER_BLOCK * edge_count // block_edges + 1)
     return (
         edges.withColumns(tickets)
         .withColumn("home", F.greatest(*tickets))
-        .hint("rebalance", "home")
+        .withColumn("share", share)
+        .hint("rebalance", "share")
         # A retried task must cut the same blocks, so the order within the partition is fixed.
         .sortWithinPartitions("home", "src", "dst")
         .mapInArrow(partial(label_within_blocks, block_rows=block_edges), f"node {kind}, label {kind}")
@@ -51,7 +56,9 @@ def _resolve(levels: list[DataFrame]) -> DataFrame:
     return materialize(resolved) if earlier else resolved
 
 
-def nested_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_passes: int = MAX_PASSES) -> DataFrame:
+def nested_components(
+    edges: DataFrame, block_edges: int = BLOCK_EDGES, max_passes: int = MAX_PASSES, edge_count: int | None = None
+) -> DataFrame:
     """Give every ``node`` of an undirected graph its ``nesting``: ever smaller connected sets that it was merged from.
 
     The first of them is its component. Each is named after one of its nodes. Sorting by nesting keeps neighbours close.
@@ -60,6 +67,7 @@ def nested_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_pass
         edges: Non-null columns ``src`` and ``dst``, both text or both integers.
         block_edges: About the most edges that a task holds in memory at once.
         max_passes: When to give up.
+        edge_count: The number of edges, if it is known. It can save passes.
 
     Raises:
         NotConverged: Rather than return components that may still be split.
@@ -67,18 +75,18 @@ def nested_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_pass
     levels = []
     label = F.col("labels")[0]
     for seed in range(max_passes):
-        contracted = _contract(edges.select("src", "dst"), seed, block_edges)
-        labelled, observed = materialize_observing(contracted, ties=F.count_if(F.size("labels") > 1))
+        contracted = _contract(edges.select("src", "dst"), seed, block_edges, edge_count)
+        labelled, observed = materialize_observing(contracted, ties=F.sum(F.size("labels") - 1))
         levels.append(labelled.select("node", label.alias("label")))
-        if observed["ties"] == 0:
+        if not (edge_count := observed["ties"]):
             return _resolve(levels)
         edges = labelled.select(F.explode("labels").alias("src"), label.alias("dst")).where("src != dst")
     raise NotConverged(f"Components were still merging after {max_passes} passes.")
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Give every ``node`` of an undirected graph a ``component``; see ``nested_components``."""
-    return nested_components(edges, block_edges, max_passes).select("node", F.col("nesting")[0].alias("component"))
+def connected_components(edges: DataFrame, **options: int) -> DataFrame:
+    """Give every ``node`` of an undirected graph a ``component``. The options are those of ``nested_components``."""
+    return nested_components(edges, **options).select("node", F.col("nesting")[0].alias("component"))
 
 
 def star_edges(memberships: DataFrame, member: str, link: str) -> DataFrame:
