@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from garimpo.graph.blocks import lowest_connected
 from garimpo.graph.components import connected_components
 from garimpo.llm.texts import Words, hash_ranges, id_and_text, text_blocks, text_version, wrapped
-from garimpo.plans.joins import hot_values, salted_join, skew_join
+from garimpo.plans.joins import MIN_HOT_ROWS, hot_values, salted_join, skew_join
 from garimpo.plans.ordering import ascending, first_per_group
-from garimpo.plans.scratch import materialize, materialize_observing
+from garimpo.plans.scratch import materialize, materialize_counting, materialize_observing
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -151,17 +151,18 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return prints.select(F.struct("doc_id", "version").alias("document"), "fingerprint")
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Each distinct ``fingerprint``, its number of ``copies``, and the first document of its group as ``leader``."""
+def _leaders(prints: DataFrame, max_distance: int) -> tuple[DataFrame, list[int]]:
+    """Each distinct ``fingerprint`` with the first document of its group as ``leader``; and the very frequent ones."""
     null_ids_last = F.struct(F.isnull("document.doc_id").alias("nameless"), "document")
     distinct = prints.groupBy("fingerprint").agg(F.min(null_ids_last).alias("first"), F.count("*").alias("copies"))
-    distinct = materialize(distinct)
-    components = connected_components(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "component")
-    component = F.coalesce("component", "fingerprint")
-    placed = distinct.join(components, "fingerprint", "left").withColumn("component", component)
+    distinct, observed = materialize_observing(distinct, frequent=F.count_if(F.col("copies") >= MIN_HOT_ROWS))
+    links, link_count = materialize_counting(fingerprint_links(distinct, max_distance))
+    components = connected_components(links, edge_count=link_count).toDF("fingerprint", "component")
+
     firsts = distinct.join(components, "fingerprint").groupBy("component").agg(F.min("first").alias("earliest"))
-    leader = F.coalesce("earliest", "first")["document"].alias("leader")
-    return materialize(skew_join(placed, firsts, "component", "left").select("fingerprint", "copies", leader))
+    placed = distinct.join(skew_join(components, firsts, "component"), "fingerprint", "left")
+    leaders = placed.select("fingerprint", F.coalesce("earliest", "first")["document"].alias("leader"))
+    return leaders, hot_values(distinct, "fingerprint", F.col("copies")) if observed["frequent"] else []
 
 
 def near_duplicate_groups(
@@ -177,8 +178,7 @@ def near_duplicate_groups(
     A null id names a group only if that has no other. Other columns are ignored, and no documents give no rows.
     """
     prints = materialize(_fingerprints(docs, shingle_words))
-    leaders = _leaders(prints, max_distance)
-    hot = hot_values(leaders, "fingerprint", F.col("copies"))
+    leaders, hot = _leaders(prints, max_distance)
     grouped = salted_join(prints, leaders, ["fingerprint"], hot, "document")
     return grouped.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
@@ -187,8 +187,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, with all its columns, for each of the ``near_duplicate_groups``: the one that names it."""
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias("document"))
+    leaders, _ = _leaders(_fingerprints(docs, shingle_words), max_distance)
     # Rows that repeat an id and a text may differ elsewhere, and the same one must stay every time.
     other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     single = first_per_group(wrapped(docs).withColumn("rest", other_columns), ["document"], ascending("rest"))
-    return single.join(leaders.distinct(), "document", "left_semi").select("row.*")
+    staying = leaders.select(F.col("leader").alias("document")).distinct()
+    return single.join(staying, "document", "left_semi").select("row.*")
