@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.functions.constants import constant
@@ -103,32 +103,40 @@ def _rerank(
     return pa.record_batch({"search_id": search_ids[rows[kept]], "vec_id": ids[columns[kept]], "score": scores[kept]})
 
 
+def _count_within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to the rows of one sorted key range how many indexed ones come ``before`` each."""
+    seen = 0
+    for batch in batches:
+        indexed = batch["indexed"].to_numpy()
+        yield batch.append_column("before", pa.array(seen + np.cumsum(indexed, dtype=np.int64) - indexed))
+        seen += indexed.sum()
+
+
 def curve_positions(space: SearchSpace, curves: Curves) -> tuple[DataFrame, DataFrame]:
     """For the searches and for the candidates: each ``vec_id`` with the ``position`` at which it meets each ``curve``.
 
     A position counts the candidates before it: those of the earlier key ranges, and those within its own range.
+    The searches keep their ``vector``. The candidates, being many, are sorted without it.
     """
     width = space.width
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = as_lists(curves.keys(as_matrix(batch["vector"], width)))
-            yield batch.drop_columns(["vector"]).append_column("keys", keys)
+    def keys(vectors: pa.Array) -> pa.Array:
+        return as_lists(curves.keys(as_matrix(vectors, width)))
 
     searches = space.searches.select("vec_id", F.lit(0).alias("indexed"), "vector")
-    candidates = space.candidates.select("vec_id", F.lit(1).alias("indexed"), "vector")
-    keyed = searches.union(candidates).mapInArrow(place, "vec_id long, indexed int, keys array<long>")
-    order = ["curve", "key", "vec_id", "indexed"]
-    spread = keyed.select("vec_id", "indexed", F.posexplode("keys").alias("curve", "key")).repartitionByRange(*order)
-    ranged = materialize(spread.withColumn("range", F.spark_partition_id()))
-
-    sizes = dict(ranged.groupBy("range").agg(F.sum("indexed")).collect())
+    rows = searches.union(space.candidates.select("vec_id", F.lit(1), "vector"))
+    carried = F.when(F.col("indexed") == 0, F.col("vector")).alias("vector")
+    on_curves = F.posexplode(F.arrow_udf(keys, "array<long>")("vector")).alias("curve", "key")
+    ranged = rows.select("vec_id", "indexed", carried, on_curves).orderBy("curve", "key", "vec_id", "indexed")
+    ranged = ranged.withColumn("range", F.spark_partition_id()).drop("key")
+    counted = materialize(ranged.mapInArrow(_count_within_range, f"{ranged.schema.toDDL()}, before long"))
+
+    sizes = dict(counted.groupBy("range").agg(F.sum("indexed")).collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    within_range = F.sum("indexed").over(Window.partitionBy("range").orderBy(*order)) - F.col("indexed")
     earlier_curves = F.col("curve").cast("long") * space.candidate_count
-    position = (constant(starts, "array<bigint>")[F.col("range")] + within_range - earlier_curves).alias("position")
-    placed = materialize(ranged.select("vec_id", "indexed", "curve", position))
-    return placed.where("indexed = 0").drop("indexed"), placed.where("indexed = 1").drop("indexed")
+    position = constant(starts, "array<bigint>")[F.col("range")] + F.col("before") - earlier_curves
+    placed = ["vec_id", "curve", position.alias("position")]
+    return counted.where("indexed = 0").select(*placed, "vector"), counted.where("indexed = 1").select(*placed)
 
 
 def fit_reach(space: SearchSpace, searches: DataFrame, candidates: DataFrame, target_recall: float) -> int:
@@ -143,7 +151,8 @@ def fit_reach(space: SearchSpace, searches: DataFrame, candidates: DataFrame, ta
     truth = space.best(space.candidates.mapInArrow(brute_force, MATCHES.format(score_type="double")))
     # There are at most PROBE_QUERIES * depth true pairs, each with a row per curve.
     located = candidates.join(F.broadcast(truth.where("search_id != vec_id")), "vec_id")
-    paired = searches.toDF("search_id", "curve", "centre").join(F.broadcast(located), ["search_id", "curve"])
+    centres = searches.selectExpr("vec_id AS search_id", "curve", "position AS centre")
+    paired = centres.join(F.broadcast(located), ["search_id", "curve"])
     nearest = paired.groupBy("search_id", "vec_id").agg(F.min(F.abs(F.col("position") - F.col("centre"))).alias("gap"))
     gaps = sorted(row.gap for row in nearest.collect())
     return max(depth, gaps[math.ceil(target_recall * len(gaps)) - 1] if gaps else 0)
@@ -161,9 +170,9 @@ def nearest_neighbours(
     """The ``k`` best candidates found by inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score``.
 
     A query never matches its own id, ties go to the smaller id, and with fewer candidates all are listed. Rows with a
-    null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part. A repeated id
-    counts once, with its least vector. Missing components of short vectors are zero. Other columns are ignored, and no
-    queries or no candidates give no rows.
+    null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part. A repeated
+    candidate counts once, and a repeated query is answered each time; one id with two vectors is two rows. Missing
+    components of short vectors are zero. Other columns are ignored, and no queries or no candidates give no rows.
 
     Args:
         queries, candidates: Rows with ``vec_id`` and ``embedding``.
@@ -193,6 +202,6 @@ def nearest_neighbours(
     position, last = F.col("position"), max(0, space.candidate_count - 1)
     ends = F.greatest(position - reach, F.lit(0)), F.least(position + reach, F.lit(last))
     visited = F.explode(F.sequence(*(F.floor(end / segment_rows) for end in ends)))
-    windows = search_places.join(space.searches, "vec_id").withColumn("segment", visited)
+    windows = search_places.withColumn("segment", visited)
     segments = candidate_places.join(space.candidates, "vec_id").withColumn("segment", F.floor(position / segment_rows))
     return space.answers(search_tiles(windows, segments, ["curve", "segment"], search, "double", TILE_QUERIES))

@@ -102,9 +102,9 @@ def exact_top_k(
     """The ``k`` candidates with the greatest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     A query never matches its own id, ties go to the smaller id, and with fewer candidates all are listed. Rows with a
-    null id, vector or component take no part. A repeated id counts once, with its least vector. Missing components of
-    short or empty vectors are zero, and a score beyond the range of a long is that range's end. Other columns are
-    ignored, and no queries or no candidates give no rows.
+    null id, vector or component take no part. A repeated candidate counts once, and a repeated query is answered
+    each time; one id with two vectors is two rows. Missing components of short or empty vectors are zero, and a score
+    beyond the range of a long is that range's end. Other columns are ignored. No queries or candidates give no rows.
 
     Args:
         queries, candidates: Rows with ``vec_id`` and an ``embedding`` of integers; see ``quantised``.

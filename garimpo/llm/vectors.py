@@ -14,19 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.plans.concurrency import concurrently
-from garimpo.plans.joins import hot_values, salted_join
-from garimpo.plans.ordering import ascending, first_per_group, top_per_group
+from garimpo.plans.joins import MIN_HOT_ROWS, hot_values, salted_join
 from garimpo.plans.scratch import materialize, materialize_observing
 
 MATCHES = "search_id long, vec_id long, score {score_type}"
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with an id and a finite ``embedding``; a repeated id keeps its least."""
+    """``vec_id`` and ``vector`` of the rows that have an id and an ``embedding`` of finite components."""
     is_finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & is_finite)
-    narrow = usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    return first_per_group(narrow, ["vec_id"], ascending("vector"))
+    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
@@ -41,6 +39,10 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.xxhash64("vector"))
+
+
 @dataclass(frozen=True)
 class SearchSpace:
     """The stored inputs of a search.
@@ -48,6 +50,7 @@ class SearchSpace:
     Attributes:
         queries: Every usable query.
         searches: One query for each distinct vector, with its number of ``copies``.
+        hot_keys: The hashes of the few vectors that very many queries share.
         candidates: The rows that can be in an answer, of which there are ``candidate_count``.
         depth: How many matches a search needs: one more than asked, since a query's own row may be among them.
         width: The most components of any vector.
@@ -56,6 +59,7 @@ class SearchSpace:
 
     queries: DataFrame
     searches: DataFrame
+    hot_keys: Sequence[int]
     candidates: DataFrame
     candidate_count: int
     depth: int
@@ -65,18 +69,20 @@ class SearchSpace:
     @classmethod
     def of(cls, queries: DataFrame, candidates: DataFrame, k: int) -> "SearchSpace":
         distinct = queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        leading = top_per_group(candidates, ["vector"], ascending("vec_id"), k + 1).drop("position")
+        by_id = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+        leading = candidates.withColumn("place", by_id).where(F.col("place") <= k + 1).drop("place").distinct()
         squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-        width = F.max(F.size("vector"))
+        width, frequent = F.max(F.size("vector")), F.count_if(F.col("copies") >= MIN_HOT_ROWS)
         (searches, asked), (stored, seen) = concurrently(
             queries.sparkSession,
             [
-                lambda: materialize_observing(distinct, width=width),
+                lambda: materialize_observing(distinct, width=width, frequent=frequent),
                 lambda: materialize_observing(leading, width=width, count=F.count("*"), squares=F.max(squares)),
             ],
         )
+        hot = hot_values(_keyed(searches), "key", F.col("copies")) if asked["frequent"] else []
         widest = max(asked["width"] or 1, seen["width"] or 1)
-        return cls(queries, searches, stored, seen["count"], k + 1, widest, (seen["squares"] or 1) ** 0.5)
+        return cls(queries, searches, hot, stored, seen["count"], k + 1, widest, (seen["squares"] or 1) ** 0.5)
 
     def sample(self, rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and vectors of at most ``size`` pseudo-random rows."""
@@ -92,11 +98,9 @@ class SearchSpace:
         """Give every query the best matches of its search but itself: ``query_id``, ``rank``, ``vec_id``, ``score``."""
         in_order = F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found")
         found = self.best(matches).groupBy(F.col("search_id").alias("vec_id")).agg(in_order)
-        searches, queries = (rows.withColumn("key", F.xxhash64("vector")) for rows in (self.searches, self.queries))
-        answered = searches.join(found, "vec_id").select("vector", "key", "found")
-        hot = hot_values(searches, "key", F.col("copies"))
-
-        asked = salted_join(queries.toDF("query_id", "vector", "key"), answered, ["vector", "key"], hot, "query_id")
+        answered = _keyed(self.searches.join(found, "vec_id").select("vector", "found"))
+        queries = _keyed(self.queries.withColumnRenamed("vec_id", "query_id"))
+        asked = salted_join(queries, answered, ["vector", "key"], self.hot_keys, "query_id")
         others = F.slice(F.filter("found", lambda match: match["vec_id"] != F.col("query_id")), 1, self.depth - 1)
         listed = asked.select("query_id", F.posexplode(others))
         return listed.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")

@@ -26,7 +26,7 @@ def odd_vectors() -> dict[int, list[float]]:
 
 def odd_table(spark):
     rows = list(odd_vectors().items())
-    return with_clashing_columns(table(spark, VECTORS, [*rows, *rows[40:50], (45, [99.0]), *UNUSABLE]))
+    return with_clashing_columns(table(spark, VECTORS, [*rows, *rows[1::3], *UNUSABLE]))
 
 
 def clustered(rows: int, width: int) -> np.ndarray:
@@ -99,6 +99,7 @@ def test_full_recall_on_odd_vectors_is_brute_force(spark, k):
 
 
 @pytest.mark.parametrize("search", [exact_top_k, nearest_neighbours])
-def test_no_queries_or_no_candidates(spark, search):
+def test_repeated_queries_no_queries_and_no_candidates(spark, search):
     rows = table(spark, "vec_id long, embedding array<long>", [(1, [1, 2]), (2, [3, 4])])
+    assert sorted(rows_of(search(rows.union(rows), rows, 3))) == [(1, 1, 2, 11)] * 2 + [(2, 1, 1, 11)] * 2
     assert search(rows.limit(0), rows, 3).collect() == search(rows, rows.limit(0), 3).collect() == []
