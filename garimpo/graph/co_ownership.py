@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from garimpo.graph.stakes import equal_sets, held_sets, shared_stakes
 from garimpo.plans.joins import pairs_sharing, skew_join, tiled_join
 from garimpo.plans.ordering import ascending, descending, top_per_group
-from garimpo.plans.scratch import materialize
+from garimpo.plans.scratch import materialize, materialize_observing
 
 MAIN_PARTNERS = 8
 
@@ -54,9 +54,12 @@ def neighbour_counts(stakes: DataFrame, companies: DataFrame, main_partners: int
     classes = equal_sets(sets, "cnpj_basico")
     ranked = top_per_group(shared, ["cnpj_basico"], descending("reach") + ascending("partner"), main_partners)
     main_lists = ranked.groupBy("cnpj_basico").agg(F.sort_array(F.collect_list("partner")).alias("main"))
-    mains = materialize(classes.join(main_lists, "cnpj_basico"))
+    with_more = F.count_if(F.col("size") > main_partners)
+    mains, observed = materialize_observing(classes.join(main_lists, "cnpj_basico"), with_more=with_more)
 
-    terms = _neighbours_through_main_partners(mains).unionByName(_neighbours_through_minor_partners(shared, mains))
+    terms = _neighbours_through_main_partners(mains)
+    if observed["with_more"]:
+        terms = terms.unionByName(_neighbours_through_minor_partners(shared, mains))
     totals = terms.groupBy("cnpj_basico").agg(F.sum("neighbours").alias("neighbours"))
     by_set = mains.join(totals, "cnpj_basico").select("signature", "neighbours")
     counted = skew_join(sets, by_set, "signature").selectExpr("cnpj_basico", "neighbours", "size AS shared_ids")
