@@ -48,11 +48,11 @@ class ShardScorer:
     def score(self, establishments: DataFrame) -> DataFrame:
         root = F.col("cnpj_basico")
         arrived, seen = materialize_observing(
-            establishments.where(in_sector(self._sector)), rows=F.count("*"), first=F.min(root), last=F.max(root)
+            establishments.where(in_sector(self._sector)), size=F.count("*"), first=F.min(root), last=F.max(root)
         )
         # The registry's shards are ranges of ids, so this skips most of the stored files.
         in_range = self._companies.where(root.between(F.lit(seen["first"]), F.lit(seen["last"])))
-        lookups = seen["rows"] // self._ids_per_lookup + 1
+        lookups = seen["size"] // self._ids_per_lookup + 1
         shares = (arrived.where(F.pmod(F.hash(root), lookups) == share).select(root) for share in range(lookups))
         found = (in_range.join(F.broadcast(ids.distinct()), "cnpj_basico", "left_semi") for ids in shares)
         return score_leads(extract_sector(arrived, reduce(DataFrame.union, found), self._sector), self.scoring)

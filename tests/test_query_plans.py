@@ -37,16 +37,23 @@ def test_searches_and_ranks_use_no_cross_join_and_no_single_task(spark, sample_d
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", final_plan(query(spark, sample_dir)))
 
 
+def scanned_files(plan: str) -> list[str]:
+    """The name and format of what each executed scan of a plan reads."""
+    executed = re.split(r"== Initial Plan ==|\n\n", plan)[0]
+    scans = re.findall(r"\((\d+)\) Scan (\w+) *\n(?:.+\n)*?Location: .*/(\w+)(?:\.parquet)?\]", plan)
+    return [f"{name}.{kind}" for number, kind, name in scans if f"({number})" in executed]
+
+
 @pytest.mark.parametrize(
     ("query", "inputs"),
     [
         (publishing.segment_fanout, ["estabelecimentos.parquet", "empresas.parquet", "socios_raw.parquet"]),
         (views.larger_group_leads, ["estabelecimentos.parquet", "empresas.parquet", "socios_raw.parquet"]),
-        (publishing.lead_qualification, ["extract", "partners"]),
+        (publishing.lead_qualification, ["extract.csv", "partners.csv"]),
     ],
 )
 def test_a_job_scans_each_input_once(spark, awkward_dir, query, inputs):
     with executed_plans(spark) as plans:
         query(spark, awkward_dir).collect()
-    scanned = re.findall(r"Location: InMemoryFileIndex \[.*/([\w.]+)\]", "".join(plans))
+    scanned = [name for plan in plans for name in scanned_files(plan)]
     assert [scanned.count(name) for name in inputs] == [1] * len(inputs)
