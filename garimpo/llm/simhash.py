@@ -35,11 +35,13 @@ CELL_ROWS = 4096
 # Small cells share a pivot table of about this many rows.
 _TABLE_ROWS = 1024
 _ROWS_AT_ONCE = 512
+# Texts share no work here, and the arrays of a block take thirty times its size.
+_BLOCK_BYTES = 2**20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
 def _fingerprint_blocks(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=_BLOCK_BYTES):
         words = Words.of(block["text"])
         owners, numbers = words.owners(), np.arange(words.firsts[-1])
         first = numbers[(numbers + shingle_words <= words.firsts[owners + 1]) | (numbers == words.firsts[owners])]

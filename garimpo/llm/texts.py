@@ -58,11 +58,13 @@ def slices(rows: pa.Array | pa.RecordBatch, bounds: np.ndarray, size: int) -> It
     return (rows.slice(start, end - start) for start, end in zip(starts, [*starts[1:], len(rows)]))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into non-empty blocks of about ``BLOCK_BYTES`` of text."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into non-empty blocks of about ``block_bytes`` of text."""
     for batch in batches:
         if batch.num_rows:
-            yield from slices(batch, byte_view(batch[column])[1], BLOCK_BYTES)
+            yield from slices(batch, byte_view(batch[column])[1], block_bytes)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
