@@ -8,6 +8,7 @@ knows the compressed size itself, because no dictionary makes a difference to a
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garimpo.llm.texts import id_and_text, text_blocks, text_version, whole_text
-from garimpo.plans.ordering import ascending, first_per_group
+from garimpo.llm.texts import id_and_text, text_blocks, whole_text
+from garimpo.plans.concurrency import concurrently
 from garimpo.plans.scratch import materialize
 from garimpo.sources.formats import small_table
 
@@ -88,8 +89,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Da
         for place, row in enumerate(row for row in drawn if row.label == label)
     ]
     chosen = small_table(docs.sparkSession, rows, StructType.fromDDL("doc_id long, label int, for_dictionary boolean"))
-    sampled = id_and_text(docs, text_version()).join(F.broadcast(chosen), "doc_id")
-    return materialize(first_per_group(sampled, ["doc_id"], ascending("version")))
+    return materialize(id_and_text(docs).join(F.broadcast(chosen), "doc_id"))
 
 
 def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +99,12 @@ def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _training_windows(sample: DataFrame, label: int) -> list[bytes]:
-    """Windows drawn evenly from the whole texts of one label."""
+    """Distinct windows, drawn evenly from the whole texts of one label."""
     texts = sample.where(F.col("for_dictionary") & (F.col("label") == label)).select("text")
-    windows = texts.mapInArrow(_cut_windows, "window binary").distinct()
-    return [bytes(row.window) for row in windows.orderBy(F.xxhash64("window")).limit(TRAINING_WINDOWS).collect()]
+    windows = texts.mapInArrow(_cut_windows, "window binary").distinct().select(F.xxhash64("window").alias("lot"), "*")
+    # Collected directly, the leading windows of every partition would all be sent to the client.
+    drawn = windows.orderBy("lot").limit(TRAINING_WINDOWS).agg(F.sort_array(F.collect_list(F.struct("*")))["window"])
+    return list(map(bytes, drawn.first()[0]))
 
 
 def _train_dictionary(windows: list[bytes]) -> bytes:
@@ -145,17 +147,20 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         sample_rows: The most labelled documents to learn from.
     """
     sample = _labelled_sample(docs, labels, sample_rows)
-    good, bad = _training_windows(sample, 1), _training_windows(sample, 0)
+    good, bad = concurrently(docs.sparkSession, [partial(_training_windows, sample, label) for label in (1, 0)])
     # From equal amounts of text, neither dictionary is the better one merely for being fuller.
     windows = min(len(good), len(bad))
     raw = CompressionClassifier(_train_dictionary(good[:windows]), _train_dictionary(bad[:windows]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([*raw.measures(batch["text"]).T, batch["label"]], ["saving", "size", "label"])
+            saving, size = raw.measures(batch["text"]).T
+            yield pa.record_batch({"doc_id": batch["doc_id"], "saving": saving, "size": size, "label": batch["label"]})
 
-    unseen = sample.where(~F.col("for_dictionary")).mapInArrow(measure, "saving double, size double, label int")
-    measured = np.array(sorted(unseen.collect())).reshape(-1, 3)
+    columns = "doc_id long, saving double, size double, label int"
+    unseen = sample.where("NOT for_dictionary").mapInArrow(measure, columns)
+    one_per_id = unseen.groupBy("doc_id").agg(F.min(F.array("saving", "size", "label")))
+    measured = np.array(sorted(values for _, values in one_per_id.collect())).reshape(-1, 3)
     *slopes, intercept = _calibrate(measured[:, :2], measured[:, 2] == 1)
     return replace(raw, slopes=tuple(slopes), intercept=intercept)
 

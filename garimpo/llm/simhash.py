@@ -137,10 +137,9 @@ def fingerprint_links(
         sizes = cells.groupBy("cell").agg(F.count("*").alias("rows"), varying.alias("varying"))
         # Every part then has a varying bit, so each split leaves fewer of them and the loop must end.
         large = sizes.where((F.col("rows") > cell_rows) & (F.bit_count("varying") >= parts))
-        large = large.withColumn("masks", _part_masks(F.col("varying"), parts))
-        large, observed = materialize_observing(large, crowded_rows=F.sum("rows"))
-        if crowded_rows := observed["crowded_rows"] or 0:
-            marked = materialize(skew_join(cells, large.select("cell", "masks"), "cell", "left"))
+        if crowded_rows := large.agg(F.sum("rows")).first()[0] or 0:
+            splits = large.select("cell", _part_masks(F.col("varying"), parts).alias("masks"))
+            marked = materialize(skew_join(cells, splits, "cell", "left"))
             cells, crowded = marked.where(F.isnull("masks")), marked.where(F.isnotnull("masks"))
         links.append(_link_within_cells(cells, rows - crowded_rows, max_distance, pivots))
     return reduce(DataFrame.unionByName, links)
