@@ -5,11 +5,13 @@ of the best one. Votes are counted per host, and every page is then read again u
 pages whose own evidence misleads, such as a short article above a long discussion.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from garimpo.llm.page_outline import Outline
 from garimpo.llm.texts import text_blocks, whole_text
@@ -18,11 +20,17 @@ from garimpo.plans.joins import hot_values, salted_join
 from garimpo.plans.ordering import ascending, descending, top_per_group
 from garimpo.plans.scratch import materialize
 
+_TALLY = pa.struct({"host": pa.string(), "path": pa.string(), "pages": pa.int64(), "votes": pa.int64()})
+
 
 def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
-        paths = [Outline(page).best_path() for page in block["html"].to_pylist()]
-        yield pa.record_batch({"host": block["host"], "path": pa.array(paths, pa.string())})
+        pages, votes = Counter(), Counter()
+        for host, page in zip(block["host"].to_pylist(), block["html"].to_pylist()):
+            for path, is_best in Outline(page).ballot().items():
+                pages[host, path] += 1
+                votes[host, path] += is_best
+        yield pa.RecordBatch.from_struct_array(pa.array([(*key, pages[key], votes[key]) for key in pages], _TALLY))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,22 +46,26 @@ def _hosted(pages: DataFrame) -> DataFrame:
 
 
 def count_votes(pages: DataFrame) -> DataFrame:
-    """The ``votes`` of each ``host`` for each ``path``. Pages without prose are counted under a null path."""
-    ballots = _hosted(pages).select("host", "html").mapInArrow(_nominate, "host string, path string")
-    return ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))
+    """For each ``host`` and each ``path`` that got any: its ``votes``, and how many ``pages`` have such a container."""
+    ballots = _hosted(pages).select("host", "html").mapInArrow(_nominate, from_arrow_type(_TALLY))
+    counted = ballots.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
+    return counted.where("votes > 0")
 
 
 def winning_paths(votes: DataFrame, templates: int, min_votes: int, min_share: float) -> DataFrame:
-    """The winning ``paths`` of each ``host``, most votes first and ties in text order."""
-    valid = votes.where((F.col("host") != "") & F.col("path").isNotNull() & (F.col("votes") >= min_votes))
+    """The winning ``paths`` of each ``host``, the most undisputed first and ties in text order.
+
+    A path is judged by the pages that have it, so one that is the article in one template and a mere box in the others
+    does not displace theirs.
+    """
+    shared = votes.withColumn("share", F.col("votes") / (F.col("pages") + 1))
+    valid = shared.where((F.col("host") != "") & (F.col("votes") >= min_votes) & (F.col("share") >= min_share))
     leading = top_per_group(valid, ["host"], descending("votes") + ascending("path"), templates)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "path", "votes")))
-    ranked = leading.groupBy("host").agg(in_order.alias("all"))
-    winners = F.filter("all", lambda entry: entry["votes"] >= min_share * F.col("all")[0]["votes"])
-    return ranked.select("host", winners["path"].alias("paths"))
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("share"), "path")))
+    return leading.groupBy("host").agg(in_order["path"].alias("paths"))
 
 
-def extract_main_text(pages: DataFrame, templates: int = 8, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: int = 32, min_votes: int = 2, min_share: float = 0.3) -> DataFrame:
     """For every page: ``page_id``, ``url``, the ``text`` of its article and that text's ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. Character references
@@ -67,7 +79,7 @@ def extract_main_text(pages: DataFrame, templates: int = 8, min_votes: int = 2,
         pages: Rows with ``page_id``, ``url`` and ``html``.
         templates: How many paths may win for one host.
         min_votes: The votes that a path needs.
-        min_share: The share of the leading path's votes that another path needs.
+        min_share: The share of the pages that have a path that must vote for it.
     """
     votes = materialize(count_votes(pages))
     # Once stored, the winners have a known size, and Spark moves them to the pages whenever that is small.

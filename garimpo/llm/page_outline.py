@@ -81,12 +81,18 @@ class Element:
         return self.prose * self.weight / 10 if self.weight > 1 and not self.is_furniture else 0.0
 
 
+def _words_in(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _element(tag: str, markup: str, parent: Element) -> Element:
     element = Element(tag, parent, is_furniture=tag in _FURNITURE, is_header=tag == "header")
     if markup and (tag != "a" or "class" in markup):
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
         names = [attributes.get(key, "") for key in ("class", "id", "role", "itemprop")]
-        words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+        # In class="post comments-open", the later names only describe the article that the first one announces.
+        leading, words = _words_in(names[0].strip().partition(" ")[0]), _words_in(" ".join(names))
+        words = leading if leading and leading <= _ARTICLE_WORDS else words
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.name = names[0].strip() or names[1].strip()
         element.is_header |= "header" in words
@@ -155,8 +161,6 @@ class Outline:
 
     def _weigh(self) -> None:
         """Sum up text from the leaves, marking lists of links as menus; then hand furniture down from the root."""
-        for home in {element.home for element in self.elements if element.tag == "h1" and element.home.tag}:
-            home.weight *= 1.5
         for element in self.elements[:0:-1]:
             parent = element.parent
             if element.links >= _MENU_LINKS and element.linked_chars > _MENU_LINK_SHARE * element.chars:
@@ -169,17 +173,21 @@ class Outline:
         for element in self.elements[1:]:
             fence = element.parent.fence
             # An article's headline belongs to it even when it stands in the article's header.
-            if element.tag == "h1" and fence and fence.is_header and fence.parent.home.tag == "article":
+            if element.tag == "h1" and fence and fence.is_header and fence.parent.home.weight > 1:
                 fence = fence.parent.fence
             element.fence = element if element.is_furniture else fence
+        headlines = (element for element in self.elements if element.tag == "h1" and element.home.tag)
+        for home in {headline.home for headline in headlines if headline.fence is headline.home.fence}:
+            home.weight *= 1.5
 
     def _containers(self) -> list[Element]:
         return [element for element in self.elements if element.home is element and not element.is_furniture]
 
-    def best_path(self) -> str | None:
-        """The generalised tag-class path of the best container; None if the page has no prose."""
-        best = max(self._containers(), key=Element.score)
-        return "/".join(best.path) if best.score() else None
+    def ballot(self) -> dict[str, bool]:
+        """The generalised tag-class path of every container, and whether it is the best. Empty if there is no prose."""
+        containers = self._containers()
+        best = max(containers, key=Element.score)
+        return {"/".join(element.path): element.path == best.path for element in containers} if best.score() else {}
 
     def main_text(self, paths: Iterable[str]) -> str:
         """The text under the first of the paths that the page has, or else under its own best container."""

@@ -24,6 +24,8 @@ MENU = "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"
         ("<article>short</article><div id=comments><article>a much longer reply</article></div>", "short"),
         ("<form><nav>menu</nav><div class=content>wrapped<button>go</button></div></form>", "wrapped"),
         ("<nav>menu</nav><div class='cookie-notice'>accept</div><footer>legal</footer>", ""),
+        ("<div class='post tag-social'><div class=entry-header><h1>Head</h1>Today</div><p>text", "Head\n\ntext"),
+        ("<div><header><h1>Site</h1></header><div><p>A text of some length</div><div>(c) us", "A text of some length"),
         ("</div></p>kept<script>never closed", "kept"),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="pathological"),
     ],
@@ -34,7 +36,8 @@ def test_one_page_alone(page, text):
 
 def test_paths_leave_out_what_changes_from_page_to_page():
     page = "<body class=home><div id=wrap><div class='post-{} tag-{}'><p>text"
-    assert {Outline(page.format(*parts)).best_path() for parts in [(7, "a"), (1234, "b")]} == {"div.wrap/div.post"}
+    first, second = (Outline(page.format(*parts)).ballot() for parts in [(7, "a"), (1234, "b")])
+    assert first == second == {"": False, "div.wrap": False, "div.wrap/div.post": True}
 
 
 def test_the_host_s_vote_corrects_a_page_that_misleads(spark):
@@ -50,6 +53,8 @@ def test_the_host_s_vote_corrects_a_page_that_misleads(spark):
         (11, "https://other.example/", misleading, replies),
         (12, "https://news.example/about", "<main>Another template</main>", "Another template"),
         (13, "https://news.example/long", page(prose(8, 200_000), ""), prose(8, 200_000)),
+        *[(20, "http://two.example/", "<div>Bare article</div>", "Bare article")] * 4,
+        *[(21, "http://two.example/", "<div>Box</div><main>Marked article</main>", "Marked article")] * 3,
         (14, "https://news.example/", None, ""),
         (None, None, "<p>😀 é", "😀 é"),
         (15, "", "", ""),
