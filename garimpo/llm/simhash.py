@@ -193,5 +193,4 @@ def drop_near_duplicates(
     other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     single = first_per_group(wrapped(docs).withColumn("rest", other_columns), ["document"], ascending("rest"))
     staying = leaders.select(F.col("leader").alias("document")).distinct()
-    # A semi-join would be moved ahead of the window, and the texts would be shuffled for each of them.
     return single.join(staying, "document").select("row.*")

@@ -35,7 +35,8 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
 
 def wrapped(docs: DataFrame) -> DataFrame:
     """Each whole ``row`` beside its ``document`` key, which joins even if the id is null."""
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_version())
+    # The key has the type that it has after being stored. A join would otherwise cast it, and shuffle the rows anew.
+    key = F.struct("doc_id", text_version()).cast("struct<doc_id: long, version: int>")
     return docs.select(key.alias("document"), F.struct("*").alias("row"))
 
 

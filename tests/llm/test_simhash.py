@@ -8,7 +8,7 @@ import pytest
 from garimpo.llm import queries
 from garimpo.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, pivot_survivors
 from tests.llm.brute_force import components, hamming_groups, simhash
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, final_plan, rows_of, table
 
 
 def planted_fingerprints() -> list[int]:
@@ -52,6 +52,11 @@ def test_odd_documents(odd_docs, odd_rows):
     assert_same_rows(kept.select("doc_id", "text"), {row for row in odd_rows if row[0] not in same_as})
 
 
+def test_dropping_shuffles_the_texts_once(odd_docs, as_if_large):
+    plan = final_plan(drop_near_duplicates(odd_docs))
+    assert plan[: plan.index("Partial")].count("Exchange hashpartitioning") == 1
+
+
 def test_no_documents(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).collect() == drop_near_duplicates(odd_docs.limit(0)).collect() == []
 
