@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from garimpo.functions.registry import CORPORATE_PARTNER
 from garimpo.graph import co_ownership
 from garimpo.graph.communities import find_communities
 from garimpo.graph.distances import hops_from_leaders
@@ -116,8 +117,11 @@ def filing_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hand-typed partner of a filing with the person it stands for, and whether the registry knows them."""
     inputs = Inputs(spark, data_dir)
     filings = inputs.table("partner_filings")
-    registered = inputs.table("socios_raw").select(*filings.columns, F.lit(False).alias("is_filing"))
-    people = materialize(with_person_ids(filings.withColumn("is_filing", F.lit(True)).union(registered)))
+    # A filing does not say what kind of partner it names, but only a company's id is never masked.
+    kind = F.when(~F.col("cpf_cnpj_socio").contains("*"), CORPORATE_PARTNER)
+    typed = filings.withColumns({"tipo_socio": kind, "is_filing": F.lit(True)})
+    registered = inputs.table("socios_raw").withColumn("is_filing", F.lit(False))
+    people = materialize(with_person_ids(typed.union(registered.select(*typed.columns))))
     known = people.where("NOT is_filing").select("person_id", F.lit(True).alias("in_registry")).distinct()
     matched = skew_join(people.where("is_filing"), known, "person_id", "left").fillna(False, "in_registry")
     return matched.select(*filings.columns, "person_id", "match_basis", "in_registry")
