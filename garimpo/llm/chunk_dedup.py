@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.llm.texts import (
+    SMALL_BLOCK_BYTES,
     Words,
     hash_ranges,
     id_and_text,
@@ -78,7 +79,7 @@ def _digested_runs(words: Words, window_words: int, run_words: int) -> tuple[np.
 
 def _chunk_blocks(batches: Iterator[pa.RecordBatch], window_words: int, run_words: int) -> Iterator[pa.RecordBatch]:
     """Byte spans with their digest. One that repeats an earlier span of its block needs none: its digest is null."""
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=SMALL_BLOCK_BYTES):
         block = block.sort_by([("doc_id", "ascending"), ("version", "ascending")])
         keys = block["doc_id"].fill_null(0), block["doc_id"].is_null(), block["version"]
         block = block.filter(np.any([run_starts(key.to_numpy(zero_copy_only=False)) for key in keys], axis=0))

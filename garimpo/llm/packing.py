@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.llm.texts import id_and_text, shares_of_text, text_blocks
+from garimpo.llm.texts import id_and_text, release_memory, shares_of_text, text_blocks
 from garimpo.llm.tokenizing import load_tokenizer, merge_ranks, require_word_cuts, stretch_memo, stretches
 
 GROUP_BYTES = 16 * 2**20
@@ -89,11 +89,14 @@ def pack_documents(
     require_word_cuts(load_tokenizer(tokenizer))
     ranks = merge_ranks(tokenizer)
 
-    def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    def pieces_of(group: pa.Table) -> list[pa.RecordBatch]:
         memo = stretch_memo(tokenizer, ranks)
         blocks = text_blocks(group.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches())
-        cut = [_cut(block["doc_id"], memo.joined_ids(*stretches(block["text"])), capacity, end_id) for block in blocks]
-        pieces = pa.Table.from_batches(cut)
+        return [_cut(block["doc_id"], memo.joined_ids(*stretches(block["text"])), capacity, end_id) for block in blocks]
+
+    def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        pieces = pa.Table.from_batches(pieces_of(group))
+        release_memory()
         bins, offsets = first_fit_decreasing(pieces["length"].to_numpy(), capacity)
         sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + bins
         return pieces.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from garimpo.graph.blocks import lowest_connected
 from garimpo.graph.components import connected_components
-from garimpo.llm.texts import Words, hash_ranges, id_and_text, text_blocks, text_version, wrapped
+from garimpo.llm.texts import SMALL_BLOCK_BYTES, Words, hash_ranges, id_and_text, text_blocks, text_version, wrapped
 from garimpo.plans.joins import MIN_HOT_ROWS, hot_values, salted_join, skew_join
 from garimpo.plans.ordering import ascending, first_per_group
 from garimpo.plans.scratch import materialize, materialize_counting, materialize_observing
@@ -35,13 +35,11 @@ CELL_ROWS = 4096
 # Small cells share a pivot table of about this many rows.
 _TABLE_ROWS = 1024
 _ROWS_AT_ONCE = 512
-# Texts share no work here, and the arrays of a block take thirty times its size.
-_BLOCK_BYTES = 2**20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
 def _fingerprint_blocks(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, block_bytes=_BLOCK_BYTES):
+    for block in text_blocks(batches, block_bytes=SMALL_BLOCK_BYTES):
         words = Words.of(block["text"])
         owners, numbers = words.owners(), np.arange(words.firsts[-1])
         first = numbers[(numbers + shingle_words <= words.firsts[owners + 1]) | (numbers == words.firsts[owners])]

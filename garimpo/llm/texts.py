@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A task works on about this much text at a time. A longer text is a block of its own and is never cut short.
 BLOCK_BYTES = 8 * 2**20
+# The arrays of a block take up to thirty times its size, so it is smaller where its texts share little work.
+SMALL_BLOCK_BYTES = 2**20
 
 _SPACE = ord(" ")
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -63,9 +65,17 @@ def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut record batches into non-empty blocks of about ``block_bytes`` of text."""
+    release_memory()
     for batch in batches:
         if batch.num_rows:
             yield from slices(batch, byte_view(batch[column])[1], block_bytes)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses a worker, and both its allocators would keep their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
