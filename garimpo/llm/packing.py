@@ -5,18 +5,23 @@ tokenised and packed on its own. A tournament tree over the free room of its seq
 piece in logarithmic time.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.llm.texts import id_and_text, release_memory, shares_of_text, text_blocks
+from garimpo.llm.texts import id_and_text, release_memory, row_bytes, text_blocks
 from garimpo.llm.tokenizing import load_tokenizer, merge_ranks, require_word_cuts, stretch_memo, stretches
+from garimpo.plans.scratch import materialize
 
 GROUP_BYTES = 16 * 2**20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary, sequence_id long, offset long"
 _SEQUENCE_BITS = 32
+# An id is crowded if it has several rows that fill more than this share of a group.
+_CROWDED_SHARE = 0.125
 
 
 class CapacityTree:
@@ -64,6 +69,34 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -
     return pa.record_batch({"doc_id": doc_ids.take(owners), **columns, "token_ids": token_ids.cast(pa.binary())})
 
 
+def _numbered_copies(texts: DataFrame, run_bytes: int, tasks: int) -> DataFrame:
+    """Give each ``copy`` of a row its number. Copies are shuffled as a count, and spelled out again in bounded runs."""
+    counted, run_rows = texts.groupBy("doc_id", "text").count(), F.ceil(run_bytes / row_bytes())
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", run_rows)))
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + run_rows - 1, "count"))).alias("copy")
+    # The output dwarfs the input, so the runs must not be merged by their size.
+    return runs.repartition(tasks, "doc_id", "text", "first").select("doc_id", "text", copy)
+
+
+def _deal(texts: DataFrame, group_bytes: int, seed: int) -> DataFrame:
+    """Shuffle each text to its pseudo-random ``group``.
+
+    Equal rows would draw the same group however many they are, so those of crowded ids draw by their number too.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = texts.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"), F.sum(row_bytes()).alias("bytes"))
+    is_crowded = (F.col("rows") > 1) & (F.col("bytes") > _CROWDED_SHARE * group_bytes)
+    total_bytes, any_crowded = ids.agg(F.sum("bytes"), F.bool_or(is_crowded)).first()
+    if any_crowded:
+        crowded, same_id = materialize(ids.where(is_crowded).select("id")), F.col("doc_id").eqNullSafe(F.col("id"))
+        numbered = _numbered_copies(texts.join(crowded, same_id, "left_semi"), group_bytes, tasks)
+        texts = texts.join(crowded, same_id, "left_anti").unionByName(numbered, allowMissingColumns=True)
+
+    groups = max(1, math.ceil((total_bytes or 0) / group_bytes))
+    group = F.pmod(F.xxhash64(F.lit(seed), *texts.columns), groups).cast("int").alias("group")
+    return texts.select("doc_id", "text", group).repartitionById(min(groups, tasks), "group")
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, capacity: int, end_id: int, group_bytes: int = GROUP_BYTES, seed: int = 0
 ) -> DataFrame:
@@ -74,8 +107,8 @@ def pack_documents(
     follow each other without gaps from offset 0. Only a document longer than a sequence is cut.
 
     A null or empty text is its end id alone. Pieces of equal length are placed in order of id and text, so the result
-    does not depend on partitioning. Repeated rows and null ids are packed like any others, other columns are ignored,
-    and no documents give no rows.
+    does not depend on partitioning. Repeated rows and null ids are packed like any others, and very many equal rows are
+    spread over all groups. Other columns are ignored, and no documents give no rows.
 
     Args:
         tokenizer: The JSON definition of a tokenizer; see ``read_tokenizer``.
@@ -101,8 +134,4 @@ def pack_documents(
         sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + bins
         return pieces.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
-    texts = id_and_text(docs)
-    groups = shares_of_text(texts, group_bytes)
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), groups).cast("int"))
-    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return dealt.repartitionById(tasks, "group").groupBy("group").applyInArrow(pack_group, _PIECES)
+    return _deal(id_and_text(docs), group_bytes, seed).groupBy("group").applyInArrow(pack_group, _PIECES)

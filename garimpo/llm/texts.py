@@ -42,9 +42,14 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("document"), F.struct("*").alias("row"))
 
 
+def row_bytes() -> Column:
+    """The room that a document takes in a task. An empty text takes some too."""
+    return F.octet_length("text").cast("long") + 64
+
+
 def shares_of_text(docs: DataFrame, share_bytes: int) -> int:
-    """How many shares of about ``share_bytes`` the documents make. Empty texts take room too."""
-    total = docs.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()[0]
+    """How many shares of about ``share_bytes`` the documents make."""
+    total = docs.agg(F.sum(row_bytes())).first()[0]
     return max(1, math.ceil((total or 0) / share_bytes))
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from garimpo.llm import queries
 from garimpo.llm.packing import first_fit_decreasing, pack_documents
 from garimpo.llm.tokenizing import load_tokenizer, merge_ranks, read_tokenizer, stretch_memo, stretches
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,20 @@ def test_every_id_lies_in_one_piece_however_the_input_is_partitioned(odd_docs, o
     assert max(sequence_fills(pieces).values()) == 256
 
 
+def test_rows_repeated_very_often_are_spread_over_all_groups(spark, definition):
+    rows = [(1, "the same row")] * 2000 + [(None, None)] * 2000 + [(number, f"text {number}") for number in range(2000)]
+    docs, tokenizer = table(spark, "doc_id long, text string", rows), load_tokenizer(definition)
+    layouts = docs, docs.coalesce(1)
+    pieces, again = (pack_documents(layout, definition, 64, 7, group_bytes=60_000).collect() for layout in layouts)
+
+    by_group = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(by_group) == 8 and max(by_group.values()) < 1.2 * len(rows) / 8
+    expected = [(doc_id, len(tokenizer.encode(text or "").ids) + 1) for doc_id, text in rows]
+    assert_same_rows([(piece.doc_id, piece.length) for piece in pieces], expected)
+    assert_same_rows(pieces, again)
+    assert max(sequence_fills(pieces).values()) == 64
+
+
 def test_the_sample_needs_little_padding(spark, sample_dir):
     pieces = queries.packed_pieces(queries.read_table(spark, sample_dir, "documents")).collect()
     fills = sequence_fills(pieces)
