@@ -29,9 +29,13 @@ from garimpo.llm.texts import (
     whole_text,
     wrapped,
 )
+from garimpo.plans.scratch import materialize_observing
 
 PASSAGE_WORDS = 50
 WINDOW_WORDS = 8
+# Frequent digests are spotted in this share of the documents, and at most this many of them are broadcast.
+SAMPLED_SHARE = 0.01
+FREQUENT_DIGESTS = 100_000
 
 # The hash has 16 bits, so it forgets a byte after 16 more. These hold at most 8 words with their spaces.
 _GEAR_BYTES = 16
@@ -97,6 +101,23 @@ def _chunk_blocks(batches: Iterator[pa.RecordBatch], window_words: int, run_word
         yield spans.append_column("digest", pa.array(digests, mask=is_repeat))
 
 
+def settle_frequent_digests(spans: DataFrame, sampled_spans: DataFrame) -> DataFrame:
+    """Clear the digest of each span that comes after a sampled occurrence of a frequent one: it is surely a repeat.
+
+    Only the earliest sampled occurrence, once, and the few before it then compete to be first. So the task of a digest
+    stays small however many documents share it. The sample only saves work, and never changes what is cut.
+    """
+    place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "version", "start", "end")
+    counted = sampled_spans.groupBy("digest").agg(F.min(place).alias("sampled"), F.count("digest").alias("times"))
+    repeated, total = materialize_observing(counted.where("times > 1"), times=F.sum("times"))
+    frequent = repeated.where(F.col("times") * FREQUENT_DIGESTS >= (total["times"] or 0)).drop("times")
+
+    sampled, is_rare = F.col("sampled"), F.isnull("sampled")
+    others = spans.join(F.broadcast(frequent), "digest", "left").where(is_rare | (place != sampled))
+    settled = others.withColumn("digest", F.when(is_rare | (place < sampled), F.col("digest")))
+    return settled.select(spans.columns).union(frequent.select("sampled.*", "digest").select(spans.columns))
+
+
 def _later_occurrences(docs: DataFrame, passage_words: int, window_words: int) -> DataFrame:
     """For each ``document`` that repeats earlier text, those possibly overlapping ``spans`` in order."""
     # At each end of a passage up to a window goes by without a shared cut, and at its start the hash must settle too.
@@ -104,9 +125,10 @@ def _later_occurrences(docs: DataFrame, passage_words: int, window_words: int) -
     if run_words < window_words:
         raise ValueError(f"Passages of {passage_words} words need a window of fewer than {window_words} words.")
     chunk = partial(_chunk_blocks, window_words=window_words, run_words=run_words)
-    spans = id_and_text(docs, text_version()).mapInArrow(chunk, _SPANS)
+    both = docs, docs.sample(SAMPLED_SHARE, seed=0)
+    spans = settle_frequent_digests(*(id_and_text(rows, text_version()).mapInArrow(chunk, _SPANS) for rows in both))
 
-    # A digest arrives at most once per block. The known repeats, which may be very many, are spread by document.
+    # The known repeats, which may be very many, are spread by document.
     spread = spans.withColumn("salt", F.when(F.isnull("digest"), F.hash("doc_id", "version")))
     occurrences = Window.partitionBy("digest", "salt").orderBy(F.asc_nulls_last("doc_id"), "version", "start")
     later = spread.withColumn("rank", F.rank().over(occurrences)).where(F.isnull("digest") | (F.col("rank") > 1))

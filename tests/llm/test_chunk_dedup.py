@@ -62,6 +62,25 @@ def test_planted_passages_stay_only_where_they_come_first(spark, tasks):
             assert row.removed_chars == len(original) - len(row.text)
 
 
+def test_few_occurrences_of_a_frequent_digest_keep_it(spark):
+    schema = "doc_id long, version int, start int, end int, digest long"
+    frequent = [(doc_id, 0, 0, 9, 77) for doc_id in [*range(1000), None, *[3] * 500]]
+    rare = [(doc_id, 0, 9, 18, 88) for doc_id in (3, 999)]
+    sampled = table(spark, schema, [frequent[3], frequent[700], frequent[1000], rare[0]])
+
+    settled = chunk_dedup.settle_frequent_digests(table(spark, schema, frequent + rare), sampled)
+    repeats = [(*span[:-1], None) for span in frequent[4:1001]]
+    assert_same_rows(settled, frequent[:4] + repeats + rare)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.2, 1.0])
+def test_a_frequent_passage_stays_in_its_first_document_whatever_is_sampled(spark, monkeypatch, share):
+    monkeypatch.setattr(chunk_dedup, "SAMPLED_SHARE", share)
+    passage, ids = prose(0, 80), [*range(5, 200), None, *[5, 9] * 5]
+    found = repeated_passages(table(spark, DOCS, [(doc_id, passage) for doc_id in ids]).repartition(8))
+    assert_same_rows(found.select("doc_id", "text"), [(doc_id, passage * (doc_id == 5)) for doc_id in ids])
+
+
 def test_odd_documents(odd_docs, odd_rows):
     # A word that is repeated endlessly stays until the hash has settled.
     changed = {9: "again " * 3, 12: ""}
