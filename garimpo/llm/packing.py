@@ -20,6 +20,8 @@ GROUP_BYTES = 16 * 2**20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary, sequence_id long, offset long"
 _SEQUENCE_BITS = 32
+# A group is tokenised in blocks of this size, whose arrays take about a dozen times as much.
+_BLOCK_BYTES = 2 * 2**20
 # An id is crowded if it has several rows that fill more than this share of a group.
 _CROWDED_SHARE = 0.125
 
@@ -124,7 +126,8 @@ def pack_documents(
 
     def pieces_of(group: pa.Table) -> list[pa.RecordBatch]:
         memo = stretch_memo(tokenizer, ranks)
-        blocks = text_blocks(group.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches())
+        in_order = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        blocks = text_blocks(in_order.to_batches(), block_bytes=_BLOCK_BYTES)
         return [_cut(block["doc_id"], memo.joined_ids(*stretches(block["text"])), capacity, end_id) for block in blocks]
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
