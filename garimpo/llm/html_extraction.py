@@ -5,7 +5,6 @@ of the best one. Votes are counted per host, and every page is then read again u
 pages whose own evidence misleads, such as a short article above a long discussion.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,56 +15,76 @@ from pyspark.sql.pandas.types import from_arrow_type
 from garimpo.llm.page_outline import Outline
 from garimpo.llm.texts import text_blocks, whole_text
 from garimpo.llm.url_filter import url_host
-from garimpo.plans.joins import hot_values, salted_join
-from garimpo.plans.ordering import ascending, descending, top_per_group
+from garimpo.plans.joins import salted_join, sampled_hot_values, skew_join
 from garimpo.plans.scratch import materialize
 
-_TALLY = pa.struct({"host": pa.string(), "path": pa.string(), "pages": pa.int64(), "votes": pa.int64()})
+_BALLOT = pa.struct({"host": pa.string(), "page": pa.string(), "paths": pa.list_(pa.string()), "vote": pa.string()})
 
 
 def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
-        pages, votes = Counter(), Counter()
-        for host, page in zip(block["host"].to_pylist(), block["html"].to_pylist()):
-            for path, is_best in Outline(page).ballot().items():
-                pages[host, path] += 1
-                votes[host, path] += is_best
-        yield pa.RecordBatch.from_struct_array(pa.array([(*key, pages[key], votes[key]) for key in pages], _TALLY))
+        ballots = []
+        for row in block.to_pylist():
+            outline = Outline(row["html"])
+            vote = next((path for path, is_best in outline.ballot().items() if is_best), None)
+            ballots.append((row["host"], row["page"], outline.paths(), vote))
+        yield pa.RecordBatch.from_struct_array(pa.array(ballots, _BALLOT))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
-        pages = zip(block["html"].to_pylist(), block["paths"].to_pylist())
-        texts = [Outline(page).main_text(paths or ()) for page, paths in pages]
+        pages = zip(block["html"].to_pylist(), block["path"].to_pylist())
+        texts = [Outline(page).main_text([] if path is None else [path]) for page, path in pages]
         yield block.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
+    """The pages with their ``host`` and a ``page`` key, which tells apart rows that share an id or have none."""
     host, html = url_host(F.col("url")).alias("host"), whole_text("html").alias("html")
-    return pages.select(F.col("page_id").cast("long"), "url", host, html)
+    hosted = pages.select(F.col("page_id").cast("long"), "url", host, html)
+    page_id = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    return hosted.withColumn("page", F.sha2(F.concat_ws("/", page_id, "host", "html"), 256))
 
 
-def count_votes(pages: DataFrame) -> DataFrame:
+def cast_ballots(pages: DataFrame) -> DataFrame:
+    """For each ``page``: its ``host``, the ``paths`` of its containers, and its ``vote``, null if it has no prose."""
+    return _hosted(pages).select("host", "page", "html").mapInArrow(_nominate, from_arrow_type(_BALLOT))
+
+
+def _each_path(ballots: DataFrame) -> DataFrame:
+    return ballots.select("host", "page", "vote", F.explode("paths").alias("path"))
+
+
+def count_votes(ballots: DataFrame) -> DataFrame:
     """For each ``host`` and each ``path`` that got any: its ``votes``, and how many ``pages`` have such a container."""
-    ballots = _hosted(pages).select("host", "html").mapInArrow(_nominate, from_arrow_type(_TALLY))
-    counted = ballots.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
+    by_path = _each_path(ballots.where("vote IS NOT NULL")).groupBy("host", "path")
+    counted = by_path.agg(F.count("*").alias("pages"), F.count_if(F.col("path") == F.col("vote")).alias("votes"))
     return counted.where("votes > 0")
 
 
-def winning_paths(votes: DataFrame, templates: int, min_votes: int, min_share: float) -> DataFrame:
-    """The winning ``paths`` of each ``host``, the most undisputed first and ties in text order.
+def winning_paths(votes: DataFrame, min_votes: int, min_share: float) -> DataFrame:
+    """Every winning ``path`` of each ``host``, with its ``share`` of the votes.
 
     A path is judged by the pages that have it, so one that is the article in one template and a mere box in the others
     does not displace theirs.
     """
     shared = votes.withColumn("share", F.col("votes") / (F.col("pages") + 1))
     valid = shared.where((F.col("host") != "") & (F.col("votes") >= min_votes) & (F.col("share") >= min_share))
-    leading = top_per_group(valid, ["host"], descending("votes") + ascending("path"), templates)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("share"), "path")))
-    return leading.groupBy("host").agg(in_order["path"].alias("paths"))
+    return valid.select("host", "path", "share")
+
+
+def overruled_pages(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each ``page`` that is to be read under another ``path`` than the one it voted for.
+
+    Of the winners that a page has, the most undisputed counts, and of those that tie the first in text order. A page
+    meets only the winners among its own paths, so its cost does not depend on how many templates its host has.
+    """
+    offered = skew_join(_each_path(ballots), winners, ["host", "path"])
+    chosen = offered.groupBy("page", "vote").agg(F.min(F.struct(-F.col("share"), "path"))["path"].alias("path"))
+    return chosen.where("path IS DISTINCT FROM vote").select("page", "path")
 
 
-def extract_main_text(pages: DataFrame, templates: int = 32, min_votes: int = 2, min_share: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, min_votes: int = 2, min_share: float = 0.3) -> DataFrame:
     """For every page: ``page_id``, ``url``, the ``text`` of its article and that text's ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. Character references
@@ -77,14 +96,13 @@ def extract_main_text(pages: DataFrame, templates: int = 32, min_votes: int = 2,
 
     Args:
         pages: Rows with ``page_id``, ``url`` and ``html``.
-        templates: How many paths may win for one host.
         min_votes: The votes that a path needs.
         min_share: The share of the pages that have a path that must vote for it.
     """
-    votes = materialize(count_votes(pages))
-    # Once stored, the winners have a known size, and Spark moves them to the pages whenever that is small.
-    winners = materialize(winning_paths(votes, templates, min_votes, min_share))
-    hot_hosts = hot_values(votes, "host", F.col("votes"))
-    guided = salted_join(_hosted(pages), winners, ["host"], hot_hosts, "page_id", "left")
-    extracted = guided.drop("host").mapInArrow(_extract, "page_id long, url string, text string")
+    ballots = materialize(cast_ballots(pages))
+    winners = materialize(winning_paths(count_votes(ballots), min_votes, min_share))
+    # Once stored, the corrections have a known size, and Spark moves them to the pages whenever that is small.
+    corrections = materialize(overruled_pages(ballots, winners))
+    guided = salted_join(_hosted(pages), corrections, ["page"], sampled_hot_values(ballots, "page"), "url", "left")
+    extracted = guided.drop("host", "page").mapInArrow(_extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

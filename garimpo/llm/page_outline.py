@@ -183,6 +183,10 @@ class Outline:
     def _containers(self) -> list[Element]:
         return [element for element in self.elements if element.home is element and not element.is_furniture]
 
+    def paths(self) -> list[str]:
+        """The distinct generalised tag-class paths of the containers, with or without prose."""
+        return list(dict.fromkeys("/".join(element.path) for element in self._containers()))
+
     def ballot(self) -> dict[str, bool]:
         """The generalised tag-class path of every container, and whether it is the best. Empty if there is no prose."""
         containers = self._containers()

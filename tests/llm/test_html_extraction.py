@@ -63,5 +63,30 @@ def test_the_host_s_vote_corrects_a_page_that_misleads(spark):
     assert_same_rows(extract_main_text(pages), [(page_id, url, text, len(text)) for page_id, url, _, text in rows])
 
 
+def test_every_layout_of_a_host_keeps_its_vote(spark, as_if_large):
+    def page(layout: str, article: str, replies: str) -> str:
+        return f"<div class={layout}><div class=m><p>{article}</p></div><div class=r><p>{replies}</p></div></div>"
+
+    long, url = prose(1, 200), "https://many.example/"
+    layouts = ["x" + first + second for first in "abcdefghij" for second in "abcdefghij"]
+    cases = [*[(long, "Thanks.")] * 3, ("A short note.", long)]
+    # No page has an id, so only its host and its content tell it from the others.
+    rows = [(None, url, page(layout, article, replies), article) for layout in layouts for article, replies in cases]
+    rows += [
+        (None, url, page("xjj", "A short note.", long), "A short note."),
+        (None, "https://other.example/", page("xjj", "A short note.", long), long),
+        (None, url, page("xjj", "<a href=/>Only a link</a>", "<a href=/>Reply</a>"), "Only a link"),
+    ]
+    pages = table(spark, PAGES, [row[:3] for row in rows])
+    assert_same_rows(extract_main_text(pages), [(page_id, url, text, len(text)) for page_id, url, _, text in rows])
+
+
+def test_a_rare_layout_is_not_read_under_the_path_of_a_common_one(spark):
+    common = [f"<div class={'x' * size}>Article</div>" for size in range(1, 41)] + ["<div>Article</div>"]
+    markups = common * 4 + ["<div>Box</div><main>Article</main>"] * 3
+    pages = table(spark, PAGES, [(n, "http://two.example/", markup) for n, markup in enumerate(markups)])
+    assert_same_rows(extract_main_text(pages).select("text"), [("Article",)] * len(markups))
+
+
 def test_no_pages(spark):
     assert extract_main_text(table(spark, PAGES, [])).collect() == []
