@@ -42,7 +42,8 @@ WITH located AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           regexp_extract(coalesce(url, ''), '(?s)://(.*)', 1) AS address
     FROM pages
 ), sites (site, prefix, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
@@ -54,7 +55,7 @@ SELECT page_id, host, path, site || prefix AS rule,
             WHEN regexp_matches(words,
                 ' (adult|porn|xxx|bets|betting|casino|poker|pills|viagra|phishing|spam|ads|adserver) ') THEN 'block'
             ELSE 'allow' END AS verdict
-FROM (SELECT *, ' ' || lower(regexp_replace(host || path, '[^A-Za-z0-9]', ' ', 'g')) || ' ' AS words FROM located)
+FROM (SELECT *, ' ' || lower(regexp_replace(address, '[^A-Za-z0-9]', ' ', 'g')) || ' ' AS words FROM located)
 LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
 """

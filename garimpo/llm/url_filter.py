@@ -31,6 +31,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
+def _after_host(url: Column) -> Column:
+    """All that follows the host: path, query and fragment."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), "(?s)://[^/?#]*(.*)", 1)
+
+
 def _tokens(address: Column) -> Column:
     """The distinct runs of ASCII letters and digits, in lower case, and ``_ANY_TOKEN``."""
     spaced = F.regexp_replace(F.concat(address, F.lit(" ")), "[^A-Za-z0-9]+", " ")
@@ -62,8 +67,8 @@ def site_rules(sites: DataFrame) -> DataFrame:
 def pattern_rules(patterns: DataFrame) -> DataFrame:
     """Rules from rows of ``pattern`` and ``verdict``; a row with a null is no rule.
 
-    A pattern is sought anywhere in host and path, whatever the case of A-Z. ``*`` stands for any text, and ``^`` for
-    either end or one character that is no ASCII letter or digit.
+    A pattern is sought anywhere after the first ``://``, query and fragment included, whatever the case of A-Z. ``*``
+    stands for any text, and ``^`` for either end or one character that is no ASCII letter or digit.
     """
     pattern = F.col("pattern")
     expression = F.replace(_escaped(pattern, r"[\p{Punct}&&[^*^]]"), F.lit("*"), F.lit(".*"))
@@ -96,14 +101,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     url = F.col("url")
     # The salt spreads a URL that very many pages share.
     salt = F.pmod(F.hash("page_id"), SALTS).alias("salt")
-    located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), salt)
-    located = located.withColumn("address", F.concat("host", "path"))
+    located = pages.select("page_id", "url", url_host(url).alias("host"), url_path(url).alias("path"), salt)
+    located = located.withColumn("address", F.concat("host", _after_host(url)))
     url_tokens = located.select("address", "salt", F.explode(_tokens(F.col("address"))).alias("token"))
 
     index = materialize(index_rules(rules, url_tokens))
     candidates = salted_join(url_tokens, index, ["token"], sampled_hot_values(url_tokens, "token"), "address")
     precedence = F.struct(~F.col("is_site_rule"), -F.length("rule"), "verdict", "rule", "is_site_rule")
-    fitting = candidates.where(F.regexp_like("address", "expression"))
+    host_and_path = F.regexp_extract("address", "[^?#]*", 0)
+    subject = F.when(F.col("is_site_rule"), host_and_path).otherwise(F.col("address"))
+    fitting = candidates.where(F.regexp_like(subject, "expression"))
     decided = fitting.groupBy("address", "salt").agg(F.min(precedence).alias("best"))
 
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")

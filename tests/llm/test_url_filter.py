@@ -3,6 +3,9 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from garimpo.llm import queries
 from garimpo.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
 from tests.llm.corpora import with_clashing_columns
@@ -43,6 +46,43 @@ def test_the_rule_that_decides(spark):
     assert set(rows_of(judge_urls(pages, rules.limit(0), default="block"), "verdict")) == {("block",)}
 
 
+def test_patterns_see_the_query_and_the_fragment_but_site_rules_do_not(spark):
+    sites = [("whole.io", "", "block"), ("x.io", "/doc?", "block")]
+    rules = site_rules(table(spark, "host string, path string, verdict string", sites))
+    rules = rules.union(patterns(spark, [(rule, "block") for rule in ("^casino^", "/out?*&ad=", "^https^")]))
+    cases = [
+        ("https://x.io/go?to=casino", "/go", "^casino^"),
+        ("https://x.io/go?to=casinos", "/go", None),
+        ("https://x.io/go", "/go", None),
+        ("https://x.io/go#CASINO", "/go", "^casino^"),
+        ("https://x.io?a\n&to=ftp://casino\n", "", "^casino^"),
+        ("https://x.io/out?a=1&ad=2", "/out", "/out?*&ad="),
+        ("https://whole.io?to=casino", "", "whole.io"),
+        ("https://x.io?from=m.whole.io", "", None),
+        ("https://x.io/doc?a", "/doc", None),
+    ]
+    pages = table(spark, PAGES, [(1, url) for url, _, _ in cases])
+    assert_same_rows(judge_urls(pages, rules).select("path", "rule"), [case[1:] for case in cases])
+
+
+def test_the_query_and_its_sql_judge_the_whole_address(spark, tmp_path):
+    cases = [
+        ("https://example.com/go?to=casino", "block"),
+        ("https://example.com/go?to=shop", "allow"),
+        ("https://example.com#a\npoker", "block"),
+        ("https://example.com/?topic=adult-education", "allow"),
+        ("https://example.net/en/?to=casino", "allow"),
+        ("casino?poker", "allow"),
+        (None, "allow"),
+    ]
+    urls, verdicts = zip(*cases)
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path))
+    assert_same_rows(judged.select("page_id", "verdict"), enumerate(verdicts))
+    with duckdb_over(str(tmp_path)) as connection:
+        assert_same_rows(judged, connection.sql(queries.URL_RULES_SQL).fetchall())
+
+
 def test_the_index_loses_no_match(spark, as_if_large):
     chance, words = random.Random(0), ["ab", "b", "cd", "A1", "x"]
     rules = {"".join(chance.choices([*words, *"^*./-("], k=chance.randint(4, 6))) for _ in range(300)}
