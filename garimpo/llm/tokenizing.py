@@ -21,7 +21,7 @@ REMEMBERED_STRINGS = 1_000_000
 _STRINGS_AT_ONCE = 2**16
 _ID_LIST = pa.list_(pa.int32())
 # How a byte-level pre-tokenizer splits text.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Below this character, all recent versions of Unicode agree on what is a letter, a number or white space.
 _FIRST_UNSETTLED = "ࠀ"
 # Bytes that start a letter or digit in ASCII, or a longer character that is never white space.
@@ -55,11 +55,12 @@ def token_bytes(tokens: Iterable[str]) -> list[bytes]:
 
 
 def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before every blank that a word follows. Also returns each text's first stretch, and the total."""
+    """Cut texts before each blank that a word of theirs follows. Also returns each one's first stretch, and the total."""
     data, bounds = byte_view(texts)
     blanks = np.flatnonzero(is_blank(data[:-1]))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[_WORD_START[data[blanks + 1]]]] = is_cut[bounds] = True
+    is_cut[bounds] = True
+    is_cut[blanks[_WORD_START[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, bounds)
@@ -126,7 +127,7 @@ def stretch_memo(definition: str, ranks: dict[bytes, int] | None) -> IdMemo:
     """Encode ``stretches`` as the ``tokenizers`` library does; five times faster if there are ``merge_ranks``."""
     tokenizer = load_tokenizer(definition)
     added_starts = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
-    ranked = ranks and tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranked = ranks and tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(stretch: str) -> Sequence[int]:
         if ranked and (stretch.isascii() or max(stretch) < _FIRST_UNSETTLED) and added_starts.isdisjoint(stretch):
