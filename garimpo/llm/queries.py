@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.llm.bpe import BytePairCodec
+from garimpo.llm.byte_bpe import RankCodec, count_ids, parse_ranks
 from garimpo.llm.chunk_dedup import repeated_passages
 from garimpo.llm.curve_search import nearest_neighbours
 from garimpo.llm.html_extraction import extract_main_text
@@ -23,6 +24,7 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 QUALITY_FOLDS = 5
 QUALITY_THRESHOLD = 0.3
 LANGUAGE_MODEL_FOLDS = 10
@@ -133,6 +135,18 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of byte-level BPE tokens of every text, with digests of its packed ids and of their decoded bytes."""
+    codec = RankCodec(parse_ranks(read_tokenizer(BYTE_RANKS)))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return encoded.select(
+        "doc_id",
+        count_ids("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by the longest site rule that fits, or else by the words in its address."""
     phrases = {ALLOW: ALLOWED_PHRASES, BLOCK: BLOCKED_WORDS}

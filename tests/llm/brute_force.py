@@ -3,8 +3,10 @@
 import math
 import re
 from collections import Counter
-from itertools import combinations
+from hashlib import sha256
+from itertools import combinations, groupby
 
+import numpy as np
 import xxhash
 
 
@@ -85,3 +87,52 @@ class CountingModel:
         divisor = self.totals[()] + 0.1 * (self.successors[()] + 1)
         base = sum(math.log10((count + 0.1) / divisor) for count in counts)
         return len(ngrams), sum(map(bool, counts)), base, sum(math.log10(self.probability(ngram)) for ngram in ngrams)
+
+
+def runs(words: list, least_words: int = 24, least_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """Every run as ``(start, length, period)``, found by shifting the words against themselves by every distance."""
+    numbers = {word: number for number, word in enumerate(words)}
+    text, smallest = np.array([numbers[word] for word in words]), {}
+    for period in range(len(words) // least_repeats, 0, -1):
+        edges = np.flatnonzero(np.diff(text[period:] == text[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        counting = lengths >= max(least_words, least_repeats * period)
+        smallest |= dict.fromkeys(zip(starts[counting].tolist(), lengths[counting].tolist()), period)
+    return sorted(((start, length, period) for (start, length), period in smallest.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: list[bytes], found: list[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in found for place in range(start + period, start + length)}
+    return b" ".join(word for place, word in enumerate(words) if place not in dropped).decode()
+
+
+def digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(*fields) -> str:
+    return digest(*("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields))
+
+
+def merkle_tree(leaves: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top digest, and for each leaf the siblings before and after it at every level."""
+    row, proofs, level = leaves, [[] for _ in leaves], 0
+    while len(row) > 1:
+        for number, proof in enumerate(proofs):
+            place = number >> level
+            proof.append((row[place - 1], "") if place % 2 else ("", "".join(row[place + 1 : place + 2])))
+        row, level = [digest(*row[first : first + 2]) for first in range(0, len(row), 2)], level + 1
+    return row[0], proofs
+
+
+def manifest(rows: list[tuple]) -> list[tuple]:
+    """``(row, leaf, subroot, root, proof)`` by rank, for rows of ``(doc_id, source, lang, n_chars, text)``."""
+    ranked = sorted(rows, key=lambda r: (r[2] is not None, (r[2] or "").encode(), r[0] is None, r[0], leaf(*r)))
+    groups = [list(members) for _, members in groupby(ranked, lambda row: row[2])]
+    trees = [merkle_tree([leaf(*row) for row in members]) for members in groups]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees])
+    return [
+        (row, leaf(*row), subroot, root, lower + upper)
+        for members, (subroot, lower_proofs), upper in zip(groups, trees, upper_proofs)
+        for row, lower in zip(members, lower_proofs)
+    ]
