@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from garimpo.graph.stakes import equal_sets, held_sets, shared_stakes
 from garimpo.plans.joins import pairs_sharing, skew_join, tiled_join
-from garimpo.plans.ordering import ascending, descending, top_per_group
+from garimpo.plans.ordering import ascending, descending, numbered, top_per_group
 from garimpo.plans.scratch import materialize, materialize_observing
 
 MAIN_PARTNERS = 8
@@ -25,21 +25,42 @@ def _neighbours_through_main_partners(mains: DataFrame) -> DataFrame:
     return skew_join(subsets, sharers, "subset").select("cnpj_basico", (sign * F.col("others")).alias("neighbours"))
 
 
-def _neighbours_through_minor_partners(shared: DataFrame, mains: DataFrame) -> DataFrame:
-    """One row per class for each neighbouring class that shares none of its main partners, with that one's weight.
+def _holder_bitmaps(stakes: DataFrame) -> DataFrame:
+    """For each partner, who has it as a main one and who as a minor one (``their_main``), in bitmaps by ``bucket``.
 
-    Lists of main partners are compared before classes are, so any number of sisters that are already
-    counted costs a single comparison.
+    Only companies that share some company's minor partner get a bit. Those with the same main partners get neighbouring
+    bits, so that a partner's companies fill few buckets.
     """
-    stakes = skew_join(shared, mains, "cnpj_basico").select("partner", "main", F.struct("cnpj_basico", "weight"))
-    stakes = materialize(stakes.toDF("partner", "main", "one"))
-    minor, others = stakes.where("NOT array_contains(main, partner)"), stakes.toDF("partner", "other_main", "other")
-    lists = tiled_join(minor.drop("one").distinct(), others.drop("other").distinct(), ["partner"])
-    uncounted = materialize(skew_join(minor, lists.where("NOT arrays_overlap(main, other_main)"), ["partner", "main"]))
-    pairs = tiled_join(uncounted, others, ["partner", "other_main"])
-    ends = pairs.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).distinct()
-    both_ways = F.array(F.struct("low.cnpj_basico", "high.weight"), F.struct("high.cnpj_basico", "low.weight"))
-    return ends.select(F.inline(both_ways)).toDF("cnpj_basico", "neighbours")
+    minor_partners = stakes.where("NOT is_main").select("partner").distinct()
+    concerned = skew_join(stakes, minor_partners, "partner", "left_semi").select("main", "cnpj_basico").distinct()
+    places = numbered(concerned, ascending("main", "cnpj_basico")).rows.drop("main")
+    holders = skew_join(stakes.drop("main"), places, "cnpj_basico").withColumnRenamed("is_main", "their_main")
+    bucket = F.bitmap_bucket_number("position").alias("bucket")
+    by_bucket = materialize(holders).groupBy("partner", "their_main", bucket)
+    return by_bucket.agg(F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("holders"))
+
+
+def _neighbours_through_minor_partners(shared: DataFrame, main_lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """Terms that add up, per class, to the companies that share a partner with it, but none that is main for both.
+
+    They are the union of its partners' bitmaps, less the union of those that inclusion-exclusion has counted. Only the
+    buckets that a minor stake reaches are visited, so a popular main partner costs nothing here.
+    """
+    is_main, key = F.array_contains("main", F.col("partner")), ["partner", "their_main", "bucket"]
+    stakes = materialize(skew_join(shared.drop("reach"), main_lists, "cnpj_basico").withColumn("is_main", is_main))
+    bitmaps = _holder_bitmaps(stakes)
+
+    own = skew_join(stakes, classes.select("cnpj_basico"), "cnpj_basico", "left_semi")
+    uncounted = own.withColumn("their_main", F.explode(F.lit([False, True]))).where("NOT (is_main AND their_main)")
+    reached = materialize(tiled_join(uncounted.drop("is_main"), bitmaps.select(*key), key[:2]))
+    visited = reached.select("cnpj_basico", "main", "bucket").distinct()
+    counted = visited.select("cnpj_basico", F.explode("main"), F.lit(True), "bucket", F.lit(True))
+    needed = materialize(reached.select("cnpj_basico", *key, F.lit(False).alias("is_counted")).union(counted))
+
+    of_counted = F.when(F.col("is_counted"), F.col("holders"))
+    in_all, in_counted = (F.bitmap_count(F.bitmap_or_agg(holders)) for holders in (F.col("holders"), of_counted))
+    unions = tiled_join(needed, bitmaps, key).groupBy("cnpj_basico", "bucket")
+    return unions.agg((in_all - in_counted).alias("neighbours")).drop("bucket")
 
 
 def neighbour_counts(stakes: DataFrame, companies: DataFrame, main_partners: int = MAIN_PARTNERS) -> DataFrame:
@@ -47,7 +68,7 @@ def neighbour_counts(stakes: DataFrame, companies: DataFrame, main_partners: int
 
     Companies with the same shared partners are one weighted class, which is counted once. A class's few most widely
     shared partners are its *main* ones. Neighbours through those are counted by inclusion-exclusion, from group
-    sizes alone. Only the rare partners of classes that have more are followed from class to class.
+    sizes alone. The other neighbours are counted as an exact union of bitmaps. No pair is ever listed.
     """
     shared = materialize(shared_stakes(stakes))
     sets = materialize(held_sets(shared, "cnpj_basico", "partner"))
@@ -59,7 +80,7 @@ def neighbour_counts(stakes: DataFrame, companies: DataFrame, main_partners: int
 
     terms = _neighbours_through_main_partners(mains)
     if observed["with_more"]:
-        terms = terms.unionByName(_neighbours_through_minor_partners(shared, mains))
+        terms = terms.unionByName(_neighbours_through_minor_partners(shared, main_lists, mains))
     totals = terms.groupBy("cnpj_basico").agg(F.sum("neighbours").alias("neighbours"))
     by_set = mains.join(totals, "cnpj_basico").select("signature", "neighbours")
     counted = skew_join(sets, by_set, "signature").selectExpr("cnpj_basico", "neighbours", "size AS shared_ids")
