@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from garimpo.functions.registry import corporate_partner_root, is_usable_partner_id
 from garimpo.functions.text import or_empty, plain_words
 from garimpo.graph.components import connected_components, star_edges
+from garimpo.graph.slips import intended_names
 from garimpo.plans.joins import skew_join
 from garimpo.plans.scratch import materialize, materialize_counting
 
@@ -19,8 +20,6 @@ NAME_PARTICLES = ("D", "DA", "DAS", "DE", "DO", "DOS", "E")
 
 # The registry's age classes; any other value says nothing about age.
 AGE_CLASSES = tuple("123456789")
-# One letter more or less makes a shorter word a different one.
-SHORTEST_MISTYPED_WORD = 4
 
 _ONE_REPEATED_DIGIT_AT_MOST = r"\A[^0-9]*(?:([0-9])(?:\1|[^0-9])*+)?\z"
 
@@ -35,7 +34,7 @@ def _with_evidence(partners: DataFrame) -> DataFrame:
     """Add what each row says about its partner; any of it may be null.
 
     ``_company`` is a corporate partner's root, ``_mask`` an id that is no filler, ``_name`` the name without
-    case, accents, punctuation and particles, ``_age`` the age class or empty, and ``_spelling`` the last three.
+    case, accents, punctuation and particles, ``_age`` the age class or empty, and ``_spelling`` their digest.
     """
     partner_id = F.col("cpf_cnpj_socio")
     is_informative = is_usable_partner_id(partner_id) & ~partner_id.rlike(_ONE_REPEATED_DIGIT_AT_MOST)
@@ -47,45 +46,31 @@ def _with_evidence(partners: DataFrame) -> DataFrame:
         "_name": F.nullif(F.array_join("_words", " "), F.lit("")),
     }
     described = partners.withColumn("_words", words).withColumns(evidence).drop("_words")
-    return materialize(described).withColumn("_spelling", _key(F.col("_mask"), F.col("_name"), F.col("_age")))
+    return materialize(described).withColumn("_spelling", F.sha1(_key(F.col("_mask"), F.col("_name"), F.col("_age"))))
 
 
 def _with_word(words: Column, place: Column, word: Column) -> Column:
-    """The name with the word at one place exchanged, or left out if the new one is null."""
-    return F.array_join(F.transform(words, lambda own, index: F.when(index == place, word).otherwise(own)), " ")
-
-
-def _slips(words: Column) -> Column:
-    """A name, and the name without any one letter. Names share one if a letter is wrong, lost, added or swapped.
-
-    The last letter of the first name stays, since it tells MARIO from MARIA.
-    """
-
-    def within(word: Column, place: Column) -> Column:
-        letters = F.sequence(F.lit(1), F.length(word) - (place == 0).cast("int"))
-        slipped = F.transform(letters, lambda letter: _with_word(words, place, F.overlay(word, F.lit(""), letter, 1)))
-        return F.when(F.length(word) >= SHORTEST_MISTYPED_WORD, slipped).otherwise(F.array())
-
-    return F.array_union(F.array(F.array_join(words, " ")), F.flatten(F.transform(words, within)))
+    """The hash of the name with the word at one place exchanged, or left out if the new one is null."""
+    return F.xxhash64(F.concat_ws(" ", F.slice(words, 1, place), word, F.slice(words, place + 2, F.size(words))))
 
 
 def _shortenings(words: Column) -> Column:
-    """A name of three or more words with any one of them, or all the middle ones, cut to an initial or left out."""
+    """Hashes of a name of three or more words with any one, or all the middle ones, cut to an initial or left out."""
 
     def of_one(word: Column, place: Column) -> Column:
         return F.array(_with_word(words, place, word.substr(1, 1)), _with_word(words, place, F.lit(None)))
 
     first, last, middle = words[0], F.element_at(words, -1), F.slice(words, 2, F.size(words) - 2)
     initials = F.transform(middle, lambda word: word.substr(1, 1))
-    of_middle = F.array(F.concat_ws(" ", first, initials, last), F.concat_ws(" ", first, last))
+    of_middle = F.array(*(F.xxhash64(F.concat_ws(" ", first, *between, last)) for between in ([initials], [])))
     shortened = F.array_union(of_middle, F.flatten(F.transform(words, of_one)))
     return F.when(F.size(words) >= 3, shortened).otherwise(F.array())
 
 
 def _forms(spellings: DataFrame, names: Column, age: Column) -> DataFrame:
-    """Each ``_spelling`` with a ``form`` for each of some names, under its id and at an age."""
-    named = spellings.withColumn("name", F.explode(names))
-    return named.select("_spelling", _key(F.col("_mask"), age, F.col("name")).alias("form"))
+    """Each ``_spelling`` with a ``form`` for each of some hashed names, under its id and at an age."""
+    named = spellings.withColumn("variant", F.explode(names))
+    return named.select("_spelling", _key(F.col("mask"), age, F.col("variant").cast("string")).alias("form"))
 
 
 def _as_people(forms: DataFrame, people: DataFrame, name: str) -> DataFrame:
@@ -101,17 +86,20 @@ def _preferred_spellings(evidence: DataFrame) -> DataFrame:
     A shortened name joins a fuller one only if no second person fits it, so it cannot bridge two strangers.
     """
     persons = evidence.where("_company IS NULL AND _spelling IS NOT NULL")
-    spellings = persons.select("_spelling", "_mask", "_name", "_age").distinct()
-    contested = spellings.groupBy("_mask").count().where("count > 1")
-    spellings = skew_join(spellings, contested, "_mask", "left_semi").withColumn("words", F.split("_name", " "))
-    variants = {"slips": _slips(F.col("words")), "short": F.array_remove(_shortenings(F.col("words")), F.col("_name"))}
-    spellings = materialize(spellings.withColumns(variants))
+    spellings = persons.groupBy("_spelling", F.col("_mask").alias("mask"), F.col("_name").alias("text"), "_age").count()
+    contested = spellings.groupBy("mask").count().where("count > 1")
+    spellings = skew_join(spellings, contested, "mask", "left_semi").withColumn("words", F.split("text", " "))
+    variants = {"name": F.xxhash64("text"), "short": F.array_remove(_shortenings(F.col("words")), F.xxhash64("text"))}
+    spellings = materialize(spellings.withColumns(variants).drop("words"))
+    slips = intended_names(spellings.groupBy("mask", "text").agg(F.sum("count").alias("support")))
+    spellings = materialize(spellings.drop("text").join(slips, ["mask", "name"], "left"))
 
     # Leaving the age out shortens a description just as leaving a word out does.
-    age, no_age, slips, short = F.col("_age"), F.lit(""), F.col("slips"), F.col("short")
-    links = star_edges(_forms(spellings, slips, age), "_spelling", "form")
-    as_written = _forms(spellings, F.when(age == no_age, slips).otherwise(F.array("_name")), age)
-    without_age = _forms(spellings.where(age != no_age), F.concat(slips, short), no_age)
+    age, no_age, short = F.col("_age"), F.lit(""), F.col("short")
+    in_full = F.array_compact(F.array("name", "intended"))
+    links = star_edges(_forms(spellings, F.array(F.coalesce("intended", "name")), age), "_spelling", "form")
+    as_written = _forms(spellings, in_full, age)
+    without_age = _forms(spellings.where(age != no_age), F.concat(in_full, short), no_age)
     shortened = _forms(spellings, short, age).union(without_age)
     shortened = materialize(skew_join(shortened, as_written, "form", "left_semi"))
     # Two fuller names that turn out to be one person leave a name that fitted both unambiguous.

@@ -4,8 +4,11 @@ import random
 from collections import Counter, defaultdict
 from math import comb
 
+import pytest
+
 from garimpo import schemas
 from garimpo.graph.identity import with_person_ids
+from garimpo.graph.slips import slip_forms
 from garimpo.queries import ownership
 from tests.support import partner, rows_of, table
 
@@ -97,6 +100,35 @@ def test_variants_match_and_strangers_stay_apart_under_one_crowded_id(spark):
     assert len(matches) == len({person_id for _, person_id in matches}) == len(people) + 2
 
 
+def test_slips_do_not_add_up_whatever_lies_between_two_names(spark):
+    chance, rows = random.Random(3), []
+    chains = [[f"PEDRO {word}" for word in "LIMA LINA LIRA LARA LUNA LANA".split()]] * 30
+    chains += [[f"{word} COSTA" for word in "MARCIO MARIO MARCO DARIO".split()]] * 30
+    for case, names in enumerate(chains):
+        for place, name in enumerate(names):
+            row = partner(f"{case}/{place}", f"***12{case}", name, faixa_etaria=chance.choice(["4", "4", None]))
+            rows += [row] * chance.choice([1, 1, 2, 5])
+    found = people_found(spark, rows)
+    assert all(found[f"{case}/0"] != found[f"{case}/{len(names) - 1}"] for case, names in enumerate(chains))
+
+
+def test_slips_in_different_words_all_join_the_best_supported_name(spark):
+    names = ["HELENA ALVES PEREIRA"] * 3 + ["HELNA ALVES PEREIRA", "HELENA ALVEZ PEREIRA", "HELENA ALVES PERREIRA"]
+    found = people_found(spark, [partner(str(number), "***123456", name) for number, name in enumerate(names)])
+    assert len(set(found.values())) == 1
+
+
+@pytest.mark.parametrize("word_length", [6, 8000])
+def test_a_very_long_name_takes_linear_room_and_is_still_matched(spark, word_length):
+    chance = random.Random(4)
+    name = " ".join("".join(chance.choices("BCFGHJKLM", k=word_length)) for _ in range(8000 // word_length))
+    forms = slip_forms(table(spark, "mask string, text string, support long", [("***123456", name, 1)]))
+    assert sum(len(repr(form)) for form in rows_of(forms)) < 100 * len(name)
+
+    found = people_found(spark, [partner("a", "***123456", name), partner("b", "***123456", name[:100] + name[101:])])
+    assert found["a"] == found["b"]
+
+
 def test_accuracy_with_common_names_under_crowded_ids(spark):
     chance = random.Random(2)
     given = "MARIA JOSE ANA JOAO ANTONIO FRANCISCO CARLOS PAULO PEDRO LUCAS LUIZ MARCOS JULIANA HELENA RAFAEL".split()
