@@ -2,12 +2,13 @@
 
 A group becomes oversized in two ways: filler ids tie strangers together, and a few investors hold small
 stakes everywhere. Resolving identities removes the first kind of tie. Whatever is still too large then loses its
-weakest ties, again and again, until every part is small enough.
+weakest ties, again and again, until every part is small enough. Last, the splinters of a core that was merely too
+large, which all have one partner in common, are gathered into a few communities.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.errors import NotConverged
@@ -15,6 +16,7 @@ from garimpo.graph.groups import find_groups
 from garimpo.graph.identity import with_person_ids
 from garimpo.graph.stakes import by_id, equal_sets, held_sets, stakes_of
 from garimpo.plans.joins import skew_join
+from garimpo.plans.ordering import ascending, first_per_group, numbered
 from garimpo.plans.scratch import materialize, materialize_observing
 
 LARGEST_CUSTOMER = 50
@@ -22,15 +24,15 @@ LARGEST_CUSTOMER = 50
 MAX_SPLITS = 100
 
 
-def _ties(stakes: DataFrame, largest_customer: int) -> DataFrame:
-    """The stakes of partners that could hold one customer together, each with its partner's ``weakness``.
+def _ties(stakes: DataFrame) -> DataFrame:
+    """The stakes of partners that are in several companies, each with its partner's ``weakness``.
 
     A tie is weaker the more companies it spans, and stronger the more partners hold exactly those companies. So a
     family behind three companies outlasts an investor in thirty. A pseudo-random part, too small to reorder clear
     differences, lets a chain of equal ties break in a few places instead of all.
     """
     portfolios = equal_sets(held_sets(stakes, "partner", "cnpj_basico"), "partner")
-    kept = portfolios.where(F.col("size").between(2, largest_customer))
+    kept = portfolios.where("size > 1")
     chance = F.pmod(F.xxhash64("partner"), 2**40) / 2**41
     weaknesses = kept.select("partner", (F.log2(F.col("size") / F.col("weight")) + chance).alias("weakness"))
     return skew_join(stakes, weaknesses, "partner")
@@ -51,6 +53,32 @@ def _split(ties: DataFrame, largest_customer: int, max_splits: int) -> DataFrame
     raise NotConverged(f"Some communities were still too large after {max_splits} splits.")
 
 
+def _gather_cores(ties: DataFrame, parts: DataFrame, largest_customer: int) -> DataFrame:
+    """Each tied company with its part, after joining small parts in all of whose companies one partner has a stake.
+
+    A part goes with the strongest such partner. That partner's parts are lined up and cut at even distances, which
+    leave room for the part that lies across a cut.
+    """
+    alone = {"group_root": F.coalesce("group_root", "cnpj_basico"), "group_size": F.coalesce("group_size", F.lit(1))}
+    placed = materialize(skew_join(ties, parts, "cnpj_basico", "left").withColumns(alone))
+    members = placed.select("cnpj_basico", "group_root").distinct()
+    covering = placed.groupBy("group_root", "group_size", "partner", "weakness").count()
+    covering = covering.where(f"count = group_size AND 2 * group_size <= {largest_customer}")
+    joining = skew_join(covering, covering.groupBy("partner").count().where("count > 1"), "partner", "left_semi")
+    chosen = first_per_group(joining, ["group_root"], ascending("weakness", "partner")).select("group_root", "partner")
+
+    lined_up = numbered(members.join(chosen, "group_root"), ascending("partner", "group_root", "cnpj_basico")).rows
+    spans = lined_up.groupBy("partner", "group_root").agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    total, room = F.sum("size"), largest_customer + 1 - F.max("size")
+    pieces = F.when(total <= largest_customer, 1).otherwise(F.ceil(total / room))
+    cores = spans.groupBy("partner").agg(F.min("start").alias("origin"), total.alias("total"), pieces.alias("pieces"))
+    piece = F.concat_ws("/", "partner", F.expr("string((start - origin) * pieces div total)")).alias("piece")
+    cut = members.join(skew_join(spans, cores, "partner").select("group_root", piece), "group_root", "left")
+
+    community = Window.partitionBy("piece", F.when(F.isnull("piece"), F.col("group_root")))
+    return cut.select("cnpj_basico", F.min("cnpj_basico").over(community), F.count("*").over(community))
+
+
 def find_communities(
     companies: DataFrame, partners: DataFrame, largest_customer: int = LARGEST_CUSTOMER, max_splits: int = MAX_SPLITS
 ) -> DataFrame:
@@ -66,7 +94,8 @@ def find_communities(
     is_oversized = F.col("group_size") > largest_customer
     people = with_person_ids(skew_join(partners.where(by_id().isNotNull()), groups.where(is_oversized), "cnpj_basico"))
     stakes = materialize(stakes_of(people, identity=F.concat("person_id", "group_root")))
-    parts = _split(materialize(_ties(stakes, largest_customer)), largest_customer, max_splits)
+    ties = materialize(_ties(stakes))
+    parts = _gather_cores(ties, _split(ties, largest_customer, max_splits), largest_customer)
 
     root = F.when(is_oversized, F.coalesce("part_root", "cnpj_basico")).otherwise(F.col("group_root"))
     size = F.when(is_oversized, F.coalesce("part_size", F.lit(1))).otherwise(F.col("group_size"))

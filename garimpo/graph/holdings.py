@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.functions.registry import corporate_partner_root
+from garimpo.graph.components import connected_components
 from garimpo.plans.joins import skew_join
-from garimpo.plans.scratch import materialize, materialize_observing
+from garimpo.plans.scratch import materialize, materialize_counting, materialize_observing
 
 _PAIR = ["cnpj_basico", "owner_root"]
+_SINGLE_STEPS = 4
 
 
 def direct_owners(raw_partners: DataFrame) -> DataFrame:
@@ -24,10 +26,32 @@ def direct_owners(raw_partners: DataFrame) -> DataFrame:
     return skew_join(owners, owned, "owner_root", "left").fillna(True, "is_top").select(*_PAIR, "is_top")
 
 
+def owners_in_reach(owners: DataFrame, companies: DataFrame) -> DataFrame:
+    """The ``cnpj_basico`` of every owned company that a chain from the given companies can pass through.
+
+    Most chains end within a few steps, which are taken one by one. Beyond those, all that hangs together with a chain's
+    open end is taken, whichever way the ownership points, because that needs few passes however deep the chain is.
+    """
+    onward = owners.where("NOT is_top").select(*_PAIR)
+    frontier, passed = companies.select("cnpj_basico").distinct(), onward.select("cnpj_basico").limit(0)
+    for _ in range(_SINGLE_STEPS):
+        above = skew_join(onward, frontier, "cnpj_basico", "left_semi").selectExpr("owner_root AS cnpj_basico")
+        frontier, found = materialize_counting(above.distinct().join(passed, "cnpj_basico", "left_anti"))
+        if not found:
+            return passed
+        behind, passed = passed, passed.union(frontier)
+    ahead = onward.toDF("src", "dst")
+    for end in ahead.columns:
+        ahead = skew_join(ahead, behind.toDF(end), end, "left_anti")
+    nodes = connected_components(ahead).withColumnRenamed("node", "cnpj_basico")
+    reached = nodes.join(frontier, "cnpj_basico").select("component").distinct()
+    return passed.union(skew_join(nodes, reached, "component", "left_semi").select("cnpj_basico"))
+
+
 def _first_steps(owners: DataFrame, companies: DataFrame) -> DataFrame:
-    """The direct owners of the given companies (``wanted``) and of every company that owns another."""
+    """The direct owners of the given companies (``wanted``) and of the ``owners_in_reach``."""
     wanted = companies.select("cnpj_basico", F.lit(True).alias("wanted"))
-    passed_through = owners.select("owner_root", F.lit(False))
+    passed_through = owners_in_reach(owners, companies).withColumn("wanted", F.lit(False))
     starts = wanted.union(passed_through).groupBy("cnpj_basico").agg(F.bool_or("wanted").alias("wanted"))
     return skew_join(owners, starts, "cnpj_basico").withColumn("depth", F.lit(1).cast("long"))
 
