@@ -13,6 +13,7 @@ from garimpo import schemas
 from garimpo.config import DEVELOPERS, Sector
 from garimpo.functions.registry import establishment_id, in_sector, office_type, parse_capital
 from garimpo.plans.joins import salted_join, sampled_hot_values, skew_join
+from garimpo.plans.key_filter import thinned
 
 
 def with_numeric_capital(companies: DataFrame) -> DataFrame:
@@ -20,27 +21,36 @@ def with_numeric_capital(companies: DataFrame) -> DataFrame:
     return companies.withColumn("capital_social", parse_capital(F.col("capital_social")))
 
 
-def extract_sector(
-    establishments: DataFrame, companies: DataFrame, sector: Sector = DEVELOPERS, within: Sequence[str] = ()
-) -> DataFrame:
-    """The sector's establishments with their company's fields. Each row is one lead.
+def with_companies(establishments: DataFrame, companies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Establishments with their company's fields, in the columns of the extract.
 
     Establishments without a company drop out, and repeated rows on either side multiply. The branches of the few
-    companies that hold a large share of the sector are spread over many tasks.
+    companies that hold a large share of them are spread over many tasks.
     """
-    selected = establishments.where(in_sector(sector))
-    chains = sampled_hot_values(selected, "cnpj_basico")
-    typed = selected.withColumns({"cnpj": establishment_id(), "matriz_filial": office_type(F.col("matriz_filial"))})
+    chains = sampled_hot_values(establishments, "cnpj_basico")
+    office = office_type(F.col("matriz_filial"))
+    typed = establishments.withColumns({"cnpj": establishment_id(), "matriz_filial": office})
     # Both tables grow, so neither is broadcast. The shuffle also evens out scoring, however the files are laid out.
     owners = with_numeric_capital(companies.hint("merge"))
     joined = salted_join(typed, owners, [*within, "cnpj_basico"], chains, spread_by="cnpj")
     return joined.select(*within, *schemas.EXTRACT.names)
 
 
+def extract_sector(
+    establishments: DataFrame, companies: DataFrame, sector: Sector = DEVELOPERS, within: Sequence[str] = ()
+) -> DataFrame:
+    """The sector's establishments ``with_companies``. Each row is one lead.
+
+    Nearly all companies outside the sector are dropped before the shuffle.
+    """
+    selected = establishments.where(in_sector(sector))
+    return with_companies(selected, thinned(companies, selected, "cnpj_basico"), within)
+
+
 def of_companies(rows: DataFrame, companies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The rows whose ``cnpj_basico`` occurs in another table."""
     keys = [*within, "cnpj_basico"]
-    return skew_join(rows, companies.select(*keys).distinct(), keys, "left_semi")
+    return skew_join(thinned(rows, companies, "cnpj_basico"), companies.select(*keys).distinct(), keys, "left_semi")
 
 
 def distinct_partners(raw_partners: DataFrame, within: Sequence[str] = ()) -> DataFrame:

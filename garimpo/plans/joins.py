@@ -59,14 +59,14 @@ def hot_values(rows: DataFrame, key: str, weight: Column) -> list[str]:
 
 def sampled_hot_values(rows: DataFrame, key: str) -> list[str]:
     """``hot_values`` as judged from a sample. They only steer salting, so a miss cannot change a result."""
-    if _estimated_bytes(rows) <= _ONE_TASK_BYTES:
+    if fits_one_task(rows):
         return []
     return hot_values(rows.sample(1 / _SAMPLE_ONE_IN, seed=0), key, F.lit(_SAMPLE_ONE_IN))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which needs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether a table is small by the optimizer's estimate, which needs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES
 
 
 def _join_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

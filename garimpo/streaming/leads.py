@@ -1,6 +1,6 @@
 """Streaming jobs over arriving establishment shards. They apply exactly the batch rules."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from garimpo.functions.registry import establishment_id, in_sector, parse_date
 from garimpo.operators.accounts import lead_precedence, score_of
 from garimpo.operators.contacts import with_cleaned_phone
 from garimpo.operators.exclusion import qualified, with_exclusion_reason
-from garimpo.operators.extract import extract_sector
+from garimpo.operators.extract import with_companies
 from garimpo.operators.features import score_leads
+from garimpo.plans.key_filter import key_test
 from garimpo.plans.ordering import ascending, sorted_evenly
 from garimpo.plans.scratch import materialize, materialize_observing
 from garimpo.schemas import COMPANIES, DATE, DOUBLE, EXTRACT, LONG, schema_of
@@ -21,8 +22,6 @@ from garimpo.sources.batches import BatchedTable
 from garimpo.streaming.runner import CATCH_UP, StreamOptions, start_stream
 from garimpo.streaming.sinks import UpsertTable, write_once
 
-IDS_PER_LOOKUP = 2_000_000
-
 _ROUTED = schema_of(
     "cnpj razao_social uf capital_social lead_score motivo_exclusao", capital_social=DOUBLE, lead_score=DOUBLE
 )
@@ -33,29 +32,25 @@ _CALLS = schema_of("telefone cnpj lead_score leads", lead_score=DOUBLE, leads=LO
 class ShardScorer:
     """Turns one batch of establishments into scored leads, shuffling only that batch and its own companies.
 
-    The company fields are stored once, narrow and sorted by id. Each batch picks its companies out of them by
-    broadcasting its ids, at most ``ids_per_lookup`` at a time, and finds its own large chains.
+    The company fields are stored once, narrow and sorted by id. Each batch scans them once, through a Bloom filter
+    of its ids whose size is bounded, and finds its own large chains.
     """
 
-    def __init__(
-        self, companies: DataFrame, scoring: Scoring, sector: Sector = DEVELOPERS, ids_per_lookup: int = IDS_PER_LOOKUP
-    ):
+    def __init__(self, companies: DataFrame, scoring: Scoring, sector: Sector = DEVELOPERS):
         fields = [name for name in COMPANIES.names if name in EXTRACT.names]
         self._companies = materialize(sorted_evenly(companies.select(*fields), ascending("cnpj_basico")))
-        self._sector, self._ids_per_lookup = sector, ids_per_lookup
+        self._sector = sector
         self.scoring = scoring
 
     def score(self, establishments: DataFrame) -> DataFrame:
         root = F.col("cnpj_basico")
         arrived, seen = materialize_observing(
-            establishments.where(in_sector(self._sector)), size=F.count("*"), first=F.min(root), last=F.max(root)
+            establishments.where(in_sector(self._sector)), first=F.min(root), last=F.max(root)
         )
         # The registry's shards are ranges of ids, so this skips most of the stored files.
         in_range = self._companies.where(root.between(F.lit(seen["first"]), F.lit(seen["last"])))
-        lookups = seen["size"] // self._ids_per_lookup + 1
-        shares = (arrived.where(F.pmod(F.hash(root), lookups) == share).select(root) for share in range(lookups))
-        found = (in_range.join(F.broadcast(ids.distinct()), "cnpj_basico", "left_semi") for ids in shares)
-        return score_leads(extract_sector(arrived, reduce(DataFrame.union, found), self._sector), self.scoring)
+        found = in_range.where(key_test(arrived, "cnpj_basico")(root))
+        return score_leads(with_companies(arrived, found), self.scoring)
 
 
 class LeadRouter:

@@ -112,6 +112,34 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(frame: DataFrame, operator: str, metric: str, mentioning: str = "") -> list[int]:
+    """Run a query, and return a metric of each physical operator of a class whose columns mention some text."""
+
+    def below(node) -> Iterator:
+        yield node
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    frame = frame.select("*")
+    frame.collect()
+    nodes = below(frame._jdf.queryExecution().executedPlan())
+    chosen = (node for node in nodes if node.getClass().getSimpleName() == operator)
+    return [node.metrics().apply(metric).value() for node in chosen if mentioning in node.output().toString()]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows a query takes from files, after all skipping."""
+    return sum(plan_metrics(frame, "FileSourceScanExec", "numOutputRows"))
+
+
+def files_below(folder: str | Path) -> dict[Path, int]:
+    """Every file in a folder and below it, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in local(str(folder)).rglob("*") if path.is_file()}
+
+
 def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 

@@ -21,8 +21,8 @@ from tests.support import (
     company,
     defined_rows,
     establishment,
-    final_plan,
     landed_month,
+    plan_metrics,
     rows_of,
     table,
     write_table,
@@ -117,11 +117,10 @@ def test_a_replay_has_several_batches_and_every_row(spark, awkward, tmp_path):
 
 
 def test_a_batch_shuffles_only_its_own_companies(spark, as_if_large):
-    scorer = ShardScorer(table(spark, schemas.COMPANIES, map(company, "abcdef")), SCORING, ids_per_lookup=2)
+    scorer = ShardScorer(table(spark, schemas.COMPANIES, map(company, "abcdef")), SCORING)
     leads = scorer.score(table(spark, schemas.ESTABLISHMENTS, map(establishment, "bbe")))
     assert sorted(rows_of(leads, "razao_social")) == [("EMPRESA b",), ("EMPRESA b",), ("EMPRESA e",)]
 
-    steps = final_plan(leads).splitlines()
-    scans = [place for place, step in enumerate(steps) if "FileScan" in step and "razao_social" in step]
-    above = [next(step for step in steps[place::-1] if "Exchange" in step or "Join" in step) for place in scans]
-    assert above and all("BroadcastHashJoin" in step and "LeftSemi" in step for step in above)
+    assert plan_metrics(leads, "ShuffleExchangeExec", "shuffleRecordsWritten", "razao_social") == [2]
+    assert len(plan_metrics(leads, "FileSourceScanExec", "numFiles", "razao_social")) == 1
+    assert not plan_metrics(leads, "BroadcastExchangeExec", "numOutputRows")
