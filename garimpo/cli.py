@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from garimpo import schemas
 from garimpo.config import DEFAULT_RULES, DEVELOPERS, Rules, ScoreWeights, Scoring, Sector
 from garimpo.errors import GarimpoError
+from garimpo.jobs.cleanup import clean_workspace
 from garimpo.jobs.delivery import FILE_FORMATS, deliver_segments
 from garimpo.jobs.dossiers import write_dossiers
 from garimpo.jobs.exports import LAYOUTS, export_calling_lists, export_view
 from garimpo.jobs.extraction import extract_snapshot
 from garimpo.jobs.layout import Workspace
+from garimpo.jobs.lookups import LOOKUPS, Range
+from garimpo.jobs.pages import stored_views
 from garimpo.jobs.qualification import qualify_extract, stored_run
 from garimpo.jobs.refresh import refresh
-from garimpo.jobs.serving import attach_workspace, publish_workspace, run_read_only
+from garimpo.jobs.serving import attach_workspace, publication, publish_workspace, run_read_only
+from garimpo.operators.browsing import PAGE_SIZE
 from garimpo.operators.segments import VIEWS, views_under
 from garimpo.operators.suppression import PAUSE, calling_status
 from garimpo.queries.catalog import QUERIES
@@ -56,6 +60,8 @@ def _emit(result: DataFrame, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run the monthly update: extract, qualify, deliver and publish."""
     refresh(_landed(spark, options), options.workspace, _scoring(spark, options), _sector(options), options.schema)
+    if options.clean:
+        clean_workspace(spark, options.workspace)
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
@@ -80,6 +86,26 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     publish_workspace(spark, options.workspace, options.schema)
 
 
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Find published leads or partners by some values, or by a range."""
+    limits = Range(options.at_least, options.above, options.at_most, options.below)
+    if bool(options.values) == (limits != Range()):
+        raise GarimpoError("Give either some values or the limits of a range.")
+    _emit(publication(spark, options.workspace).lookup(options.lookup, options.values or limits), options)
+
+
+def _page(spark: SparkSession, options: Namespace) -> None:
+    """Show any page of a view."""
+    views = stored_views(spark, options.workspace)
+    page = options.page if options.down_to is None else views.seek(options.view, options.down_to)
+    views.page(options.view, page).show(PAGE_SIZE, truncate=False)
+
+
+def _storage(spark: SparkSession, options: Namespace) -> None:
+    """List what a workspace holds, with sizes, and what of it is no longer needed."""
+    _emit(clean_workspace(spark, options.workspace, report_only=True), options)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export a view for calling."""
     run = stored_run(spark, options.workspace)
@@ -155,6 +181,26 @@ def _add_catalog_options(command: ArgumentParser) -> None:
     command.add_argument("--schema", help="catalog schema to publish into; by default the current one")
 
 
+def _add_refresh_options(command: ArgumentParser) -> None:
+    for add_options in (_add_extraction_options, _add_scoring_options, _add_catalog_options):
+        add_options(command)
+    command.add_argument("--clean", action="store_true", help="remove this run's unpacked text and scratch tables")
+
+
+def _add_lookup_options(command: ArgumentParser) -> None:
+    command.add_argument("lookup", choices=LOOKUPS)
+    command.add_argument("values", nargs="*")
+    for limit in ("--at-least", "--above", "--at-most", "--below"):
+        command.add_argument(limit)
+
+
+def _add_page_options(command: ArgumentParser) -> None:
+    command.add_argument("--view", default="base", help=f"under the default rules, one of {', '.join(VIEWS)}")
+    place = command.add_mutually_exclusive_group()
+    place.add_argument("--page", type=int, default=1)
+    place.add_argument("--down-to", type=float, help="show the first page that reaches this score or capital")
+
+
 def _add_export_options(command: ArgumentParser) -> None:
     command.add_argument("--view", default="base", help=f"under the default rules, one of {', '.join(VIEWS)}")
     command.add_argument("--layout", choices=LAYOUTS, default="table")
@@ -190,11 +236,14 @@ def _add_result_options(command: ArgumentParser) -> None:
 
 
 _COMMANDS = {
-    "refresh": (_refresh, [_add_workspace_option, _add_extraction_options, _add_scoring_options, _add_catalog_options]),
+    "refresh": (_refresh, [_add_workspace_option, _add_refresh_options]),
     "extract": (_extract, [_add_workspace_option, _add_extraction_options]),
     "qualify": (_qualify, [_add_workspace_option, _add_scoring_options]),
     "deliver": (_deliver, [_add_workspace_option, _add_delivery_options]),
     "publish": (_publish, [_add_workspace_option, _add_catalog_options]),
+    "lookup": (_lookup, [_add_workspace_option, _add_lookup_options, _add_result_options]),
+    "page": (_page, [_add_workspace_option, _add_page_options]),
+    "storage": (_storage, [_add_workspace_option, _add_result_options]),
     "export": (_export, [_add_workspace_option, _add_export_options]),
     "dossiers": (_dossiers, [_add_workspace_option, _add_dossier_options, _add_result_options]),
     "suppress": (_suppress, [_add_workspace_option, _add_suppression_options]),

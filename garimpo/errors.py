@@ -34,3 +34,7 @@ class OutputExists(GarimpoError):
 
 class UnreadableArchive(GarimpoError):
     """A landed archive of the right size cannot be unpacked."""
+
+
+class UnknownRequest(GarimpoError):
+    """A lookup, view or page was asked for that does not exist."""

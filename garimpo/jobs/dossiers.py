@@ -5,19 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from garimpo import schemas
 from garimpo.jobs.layout import Workspace
-from garimpo.jobs.qualification import stored_run
-from garimpo.jobs.serving import LAYOUTS
+from garimpo.jobs.lookups import LAYOUTS, LookupTables, write_layouts
+from garimpo.jobs.qualification import StoredRun, stored_run
 from garimpo.operators import profiles
-from garimpo.operators.browsing import with_ids
 from garimpo.operators.exclusion import qualified
 from garimpo.operators.partners import roster_summaries, rosters
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
-from garimpo.plans.ordering import sorted_evenly
+from garimpo.plans.scratch import materialize
 from garimpo.sources.formats import read_parquet, write_parquet
 from garimpo.sources.versions import VersionedFolder
 
+_LAYOUTS = ("leads", "leads_by_group", "partners", "partners_by_id")
 _HEADLINE = "cnpj razao_social lead_score capital_text idade_anos nome_grupo_economico qtd_empresas_grupo".split()
 _FINDINGS = "links partners top_partner top_partner_others siblings top_sibling_cnpj top_sibling_capital".split()
 
@@ -33,14 +34,25 @@ def _store(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return concurrently(spark, [partial(store, name, rows) for name, rows in tables.items()])
 
 
+def _lookup_tables(run: StoredRun) -> LookupTables:
+    """The run, laid out for lookups by id, company, group and partner id. That is done once, and stored with it."""
+    write = partial(write_layouts, run.leads, run.partners, names=_LAYOUTS)
+    return LookupTables(run.spark, VersionedFolder(run.spark, f"{run.folder}/lookups").once(write), schemas.LEADS)
+
+
+def _partners_around(tables: LookupTables, leads: DataFrame) -> DataFrame:
+    """The partner rows of the leads' companies, and all other rows with one of their ids."""
+    own = materialize(tables.lookup("partner_company", leads))
+    return own.where("cpf_cnpj_socio IS NULL").unionByName(tables.lookup("partner_id", own))
+
+
 def write_dossiers(spark: SparkSession, workspace: Workspace, ids: DataFrame | None = None) -> DataFrame:
     """Commit dossiers to ``workspace.dossiers`` and return one summary row for each.
 
     Only the stored run is read, and its own rules decide who is qualified. A version holds ``profiles`` and ``links``
     by ``cnpj``. What the branches of a company or the members of a group have in common is written once: ``rosters``
-    by ``cnpj_basico``, and all leads of the ``groups``, most capital first. ``leads_by_group`` and ``partners_by_id``
-    are the whole run, sorted for further lookups.
-    whole run, sorted for further lookups.
+    by ``cnpj_basico``, and all leads of the ``groups``, most capital first. The first request for a run lays it out for
+    lookups; after that, a few ids take only a few row groups.
 
     Args:
         ids: The ``cnpj`` values to drill into; by default all.
@@ -48,21 +60,18 @@ def write_dossiers(spark: SparkSession, workspace: Workspace, ids: DataFrame | N
     Raises:
         MissingInput: If the workspace has no stored leads.
     """
-    run, group = stored_run(spark, workspace), "nome_grupo_economico"
-    ids = run.leads.select("cnpj") if ids is None else ids
+    run = stored_run(spark, workspace)
+    tables = _lookup_tables(run)
+    asked = run.leads.where("cnpj IS NOT NULL") if ids is None else materialize(tables.lookup("cnpj", ids))
+    picked = qualified(asked, run.rules)
+    partners, ids = run.partners if ids is None else _partners_around(tables, picked), picked.select("cnpj")
     with VersionedFolder(spark, workspace.dossiers).new_version() as folder:
-        sheets, leads, partners = _store(
-            folder,
-            profiles=profiles.detail_sheets(run.leads, ids, run.rules, also=["cnpj_basico"]),
-            leads_by_group=sorted_evenly(run.leads, LAYOUTS["leads_by_group"].order),
-            partners_by_id=sorted_evenly(run.partners, LAYOUTS["partners_by_id"].order),
-        )
-        their_groups = qualified(with_ids(leads, ids), run.rules).select(group).distinct()
-        links, roster, members = _store(
+        sheets, links, roster, members = _store(
             folder,
-            links=profiles.search_links(run.leads, partners, ids, run.rules),
-            rosters=rosters(partners, sheets),
-            groups=sorted_evenly(skew_join(leads, their_groups, group, "left_semi"), LAYOUTS["leads_by_group"].order),
+            profiles=profiles.detail_sheets(picked, ids, run.rules, also=["cnpj_basico"]),
+            links=profiles.search_links(picked, partners, ids, run.rules),
+            rosters=rosters(partners, picked),
+            groups=LAYOUTS["leads_by_group"].arrange(tables.lookup("nome_grupo_economico", picked)),
         )
     described = sheets.join(links.groupBy("cnpj").agg(F.count("*").alias("links")), "cnpj")
     described = described.join(profiles.sibling_summaries(members, ids, run.rules), "cnpj", "left")

@@ -15,12 +15,12 @@ from garimpo.errors import MalformedRecords
 from garimpo.functions.registry import in_sector
 from garimpo.jobs.ingestion import RawStore
 from garimpo.jobs.layout import Workspace
-from garimpo.operators.extract import distinct_partners, extract_sector
+from garimpo.operators.extract import distinct_partners, extract_sector, of_companies
 from garimpo.plans.concurrency import concurrently
-from garimpo.plans.joins import skew_join
+from garimpo.plans.key_filter import key_test
 from garimpo.plans.scratch import materialize_observing
 from garimpo.sources import files, landing
-from garimpo.sources.archives import is_plain_record, record_fields, split_records, with_fields
+from garimpo.sources.archives import first_plain_field, is_plain_record, split_records, with_fields
 from garimpo.sources.formats import no_rows, read_csv, write_counting, write_csv
 from garimpo.sources.versions import VersionedFolder
 
@@ -70,27 +70,21 @@ def _sift(records: DataFrame, wanted: Column, family: landing.Family) -> _Sifted
 
 
 def _sector_records(texts: Mapping[landing.Family, DataFrame], sector: Sector) -> list[_Sifted]:
-    """The establishments, companies and partners that concern the sector.
+    """The sector's establishments, and the companies and partners that may be theirs.
 
-    A sector is a small part of the registry, so the text is read once and only that part is stored. A record that is
-    evidently well-formed and evidently of no concern is not even parsed.
+    A sector is a small part of the registry, so the text is read once, none of it is shuffled, and little more than
+    that part is stored. A record that is evidently well-formed and evidently of no concern is not even parsed.
     """
-    schema, record = landing.ESTABLISHMENTS.schema, F.col("record")
-    possible = split_records(texts[landing.ESTABLISHMENTS])
-    possible = possible.where(record.contains(sector.activity_code) | ~is_plain_record(schema))
-    establishments = _sift(with_fields(possible, schema), in_sector(sector), landing.ESTABLISHMENTS)
-    roots = establishments.records.select(F.col("cnpj_basico").alias("root"), F.lit(True).alias("in_sector")).distinct()
 
-    def of_those_companies(family: landing.Family) -> _Sifted:
-        first_field = F.substring_index(record, '"', 2).substr(2, 2**30)
-        root = F.when(F.col("plain"), first_field).otherwise(record_fields(family.schema)["cnpj_basico"])
-        records = split_records(texts[family]).withColumn("plain", is_plain_record(family.schema))
-        keyed = records.withColumn("root", root)
-        marked = skew_join(keyed, roots, "root", "left").where("in_sector OR NOT plain")
-        return _sift(with_fields(marked, family.schema), F.col("in_sector"), family)
+    def sift(family: landing.Family, may_be_wanted: Column, is_wanted: Column) -> _Sifted:
+        possible = split_records(texts[family]).where(~is_plain_record(family.schema) | may_be_wanted)
+        return _sift(with_fields(possible, family.schema), is_wanted, family)
 
-    others = [partial(of_those_companies, family) for family in (landing.COMPANIES, landing.PARTNERS)]
-    return [establishments, *concurrently(roots.sparkSession, others)]
+    establishments = sift(landing.ESTABLISHMENTS, F.col("record").contains(sector.activity_code), in_sector(sector))
+    is_root = key_test(establishments.records, "cnpj_basico")
+    tests = is_root(first_plain_field()), F.isnotnull("cnpj_basico")
+    others = [partial(sift, family, *tests) for family in (landing.COMPANIES, landing.PARTNERS)]
+    return [establishments, *concurrently(establishments.records.sparkSession, others)]
 
 
 class Extraction(NamedTuple):
@@ -119,27 +113,34 @@ def stored_extraction(spark: SparkSession, workspace: Workspace) -> Extraction:
     return Extraction(extract, read_csv(spark, partners_path, schemas.PARTNERS))
 
 
-def extract_snapshot(landed: DataFrame, workspace: Workspace, sector: Sector = DEVELOPERS) -> ExtractionReport:
-    """Replace the workspace's extract and partner CSV with the sector as of the latest month.
+def extract_month(landed: DataFrame, month: str, workspace: Workspace, sector: Sector = DEVELOPERS) -> ExtractionReport:
+    """Replace the workspace's extract and partner CSV with the sector as of one month.
 
     The month is validated before anything is replaced. One without partner archives gives an empty partner
     file, so that an older month's partners cannot linger. A rerun unpacks no member again.
 
     Raises:
-        SnapshotNotReady: If there is no month, an archive is incomplete, or a required family is absent.
+        SnapshotNotReady: If an archive is incomplete, or a required family is absent.
         MalformedRecords: If a partner record is malformed.
     """
     spark = landed.sparkSession
-    month = landing.latest_month(landed)
     archives = landing.archives_of_month(landed, month)
     landing.require_complete(archives, landing.REQUIRED_FAMILIES)
     texts = RawStore(spark, workspace.raw).convert(archives)
     sifted = _sector_records(texts, sector)
 
     establishments, companies, partners = (family.records for family in sifted)
-    tables = extract_sector(establishments, companies, sector), distinct_partners(partners)
+    partners = distinct_partners(of_companies(partners, establishments))
+    tables = extract_sector(establishments, companies, sector), partners
     cleaning = reduce(DataFrame.unionByName, texts.values()).agg(F.sum("nul_bytes"))
     written, (nul_bytes,) = concurrently(spark, [partial(store_extraction, workspace, *tables), cleaning.first])
     report = ExtractionReport(month, *written, nul_bytes, sum(family.rejected for family in sifted))
     logger.info("Extracted %s", report)
     return report
+
+
+def extract_snapshot(landed: DataFrame, workspace: Workspace, sector: Sector = DEVELOPERS) -> ExtractionReport:
+    """``extract_month`` for the latest month, as a run of its own: afterwards the month's text is no longer needed."""
+    report = extract_month(landed, landing.latest_month(landed), workspace, sector)
+    RawStore(landed.sparkSession, workspace.raw).release([report.month])
+    return report

@@ -59,6 +59,16 @@ class Workspace:
         """Fitted weights, models and persona centres."""
         return f"{self.folder}/models"
 
+    @property
+    def scratch_notes(self) -> str:
+        """Where each refresh says which scratch tables are its own."""
+        return f"{self.folder}/scratch_notes"
+
+    @property
+    def campaigns(self) -> str:
+        """The workspaces of the campaigns."""
+        return f"{self.folder}/campaigns"
+
     def campaign(self, name: str) -> "Workspace":
         """The workspace of one of several campaigns."""
-        return Workspace(f"{self.folder}/campaigns/{name}")
+        return Workspace(f"{self.campaigns}/{name}")

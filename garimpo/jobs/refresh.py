@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 
 from garimpo.config import DEVELOPERS, Scoring, Sector
 from garimpo.jobs.delivery import deliver_segments
-from garimpo.jobs.extraction import ExtractionReport, extract_snapshot
+from garimpo.jobs.extraction import ExtractionReport, extract_month
+from garimpo.jobs.ingestion import RawStore
 from garimpo.jobs.layout import Workspace
 from garimpo.jobs.qualification import QualificationReport, qualify_extract, stored_run
 from garimpo.jobs.serving import publish_workspace
 from garimpo.plans.concurrency import concurrently
+from garimpo.plans.scratch import scratch_scope
+from garimpo.sources.landing import latest_month
 
 
 @dataclass(frozen=True)
@@ -26,22 +29,20 @@ def refresh(
     scoring: Scoring,
     sector: Sector = DEVELOPERS,
     schema: str | None = None,
+    publish: bool = True,
 ) -> RefreshReport:
     """Extract, qualify and publish the latest month, replacing the previous month's outputs.
 
     Nothing is replaced unless the month's archives are complete and readable. After a stop, run it again:
     converted members are skipped, and each output is as its last finished run left it. The served tables go into the
-    catalog ``schema``, by default the session's current one.
+    catalog ``schema``, by default the session's current one; without ``publish`` they stay as they are. Once the run
+    has finished, ``clean_workspace`` can free its unpacked text and its scratch tables.
     """
-    spark = landed.sparkSession
-    extraction = extract_snapshot(landed, workspace, sector)
-    qualification = qualify_extract(spark, workspace, scoring, extraction.month)
-    leads = stored_run(spark, workspace).leads
-    concurrently(
-        spark,
-        [
-            partial(deliver_segments, leads, workspace.delivery, rules=scoring.rules),
-            partial(publish_workspace, spark, workspace, schema),
-        ],
-    )
+    spark, month = landed.sparkSession, latest_month(landed)
+    with scratch_scope(spark, workspace.scratch_notes):
+        extraction = extract_month(landed, month, workspace, sector)
+        qualification = qualify_extract(spark, workspace, scoring, month)
+        deliver = partial(deliver_segments, stored_run(spark, workspace).leads, workspace.delivery, rules=scoring.rules)
+        concurrently(spark, [deliver, partial(publish_workspace, spark, workspace, schema)] if publish else [deliver])
+    RawStore(spark, workspace.raw).release([month])
     return RefreshReport(extraction, qualification)

@@ -1,24 +1,22 @@
 """The catalog tables and saved queries through which analysts reach the leads with SQL."""
 
 import logging
-from collections.abc import Mapping
-from functools import partial
-from typing import Any, NamedTuple
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.errors import NotReadOnly, OutputExists
+from garimpo import schemas
+from garimpo.errors import NotReadOnly
+from garimpo.jobs.catalog import ServedSchema
 from garimpo.jobs.layout import Workspace
+from garimpo.jobs.lookups import LAYOUTS, ROWS_PER_GROUP, LookupTables, write_layouts
 from garimpo.jobs.qualification import stored_run
 from garimpo.operators.saved_sql import SAVED_QUERIES
-from garimpo.operators.segments import BY_CAPITAL
-from garimpo.plans.concurrency import concurrently
-from garimpo.plans.ordering import Order, ascending, sorted_evenly
 from garimpo.session import session_like
 from garimpo.sources import files
-from garimpo.sources.formats import write_parquet
 from garimpo.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -26,84 +24,65 @@ logger = logging.getLogger(__name__)
 TABLES = ("leads", "partners")
 
 
-class Layout(NamedTuple):
-    """One of ``TABLES`` in range-sorted files, so that a lookup skips nearly all of them by their statistics.
-
-    Hash buckets would serve lookups too, but would put the whole of the largest company in one task and file.
-    Folders by state would turn an empty state into null.
-    """
-
-    table: str
-    order: Order
-
-
-LAYOUTS = {
-    "leads": Layout("leads", ascending("uf", "cnpj_basico", "cnpj")),
-    "leads_by_group": Layout("leads", ascending("nome_grupo_economico") + BY_CAPITAL),
-    "partners": Layout("partners", ascending("cnpj_basico")),
-    "partners_by_id": Layout("partners", ascending("cpf_cnpj_socio", "cnpj_basico")),
-}
-
-
-def _qualified(name: str, schema: str | None) -> str:
-    return name if schema is None else f"{schema}.{name}"
-
-
-def _point_table(rows: DataFrame, name: str, path: str) -> None:
-    """Make a catalog table stand for the files that the rows were written to. No file is touched."""
-    spark, catalog = rows.sparkSession, rows.sparkSession.catalog
-    if catalog.tableExists(name):
-        if catalog.getTable(name).tableType != "EXTERNAL":
-            raise OutputExists(f"{name} exists and was not published by this job. Choose another schema.")
-        if spark.table(name).dtypes != rows.dtypes:
-            spark.sql(f"DROP TABLE {name}")
-    if catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
-    else:
-        catalog.createTable(name, path, "parquet", rows.schema.toNullable())
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-
-
-def _register_saved_queries(spark: SparkSession, schema: str | None = None, temporary: bool = False) -> None:
-    """Register each saved query as a view, or as a table function if it has parameters."""
-    create = "CREATE OR REPLACE TEMPORARY" if temporary else "CREATE OR REPLACE"
+def _register_saved_queries(spark: SparkSession, define_view: Callable[[str, str], Any], schema: str | None) -> None:
+    """Register each saved query as a view, or as a table function if it has parameters. No schema means temporary."""
+    prefix, function = ("", "TEMPORARY FUNCTION") if schema is None else (f"{schema}.", "FUNCTION")
     for name, query in SAVED_QUERIES.items():
-        body = query.sql.format(**{table: _qualified(table, schema) for table in TABLES})
+        body = query.sql.format(**{table: prefix + table for table in TABLES})
         if not query.parameters:
-            spark.sql(f"{create} VIEW {_qualified(name, schema)} AS {body}")
+            define_view(name, body)
             continue
         for parameter in query.parameters:
             body = body.replace(f":{parameter}", f"{name}.{parameter}")
         signature = ", ".join(f"{parameter} STRING" for parameter in query.parameters)
-        spark.sql(f"{create} FUNCTION {_qualified(name, schema)}({signature}) RETURNS TABLE RETURN {body}")
+        spark.sql(f"CREATE OR REPLACE {function} {prefix}{name}({signature}) RETURNS TABLE RETURN {body}")
 
 
 def _as_served(leads: DataFrame) -> DataFrame:
     return leads.withColumn("data_inicio_atividade", F.col("data_inicio_atividade").cast("string"))
 
 
-def publish_tables(leads: DataFrame, partners: DataFrame, folder: str, schema: str | None = None) -> None:
+def publish_tables(
+    leads: DataFrame, partners: DataFrame, folder: str, schema: str | None = None, rows_per_group: int = ROWS_PER_GROUP
+) -> None:
     """Replace the tables ``leads`` and ``partners``, refresh their statistics and register the saved queries.
 
-    Leads are laid out for lookups by state and company, and partners by company. The same rows are served as
-    ``leads_by_group`` and ``partners_by_id`` for those lookups. The start date is served as ISO text. Everything goes
-    into the named catalog schema, by default the session's current one. The catalog is changed only once all files
-    are committed, so a failed write leaves the earlier tables in service.
+    The same rows are served under the name of each of the ``LAYOUTS``, for its lookups. The start date is served as ISO
+    text. Everything goes into the named catalog schema, by default the session's current one. All names change over in
+    one step, after all files are written; wherever the job fails, they serve one and the same run.
+
+    Raises:
+        OutputExists: If the schema has something else under one of the names.
     """
     spark = leads.sparkSession
     folder, tables = files.qualified(spark, folder), {"leads": _as_served(leads), "partners": partners}
-    laid_out = {name: sorted_evenly(tables[layout.table], layout.order) for name, layout in LAYOUTS.items()}
+    served = ServedSchema(spark, schema or spark.catalog.currentDatabase())
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {served.name} LOCATION {{folder}}", folder=folder)
+    served.require_replaceable(LAYOUTS)
+    # The commit comes last. Until then a clean-up keeps both the version that was served and this unfinished one.
     with VersionedFolder(spark, folder).new_version() as version:
-        concurrently(spark, [partial(write_parquet, rows, f"{version}/{name}") for name, rows in laid_out.items()])
+        write_layouts(*tables.values(), version, rows_per_group=rows_per_group)
+        files.write_text(spark, f"{version}/schema.txt", served.name)
+        served.switch_to(version, {name: tables[layout.table].schema for name, layout in LAYOUTS.items()})
+        _register_saved_queries(spark, served.define_view, served.name)
+    logger.info("Published %s in %s", ", ".join([*LAYOUTS, *SAVED_QUERIES]), served.name)
 
-    def serve(name: str) -> None:
-        _point_table(laid_out[name], _qualified(name, schema), f"{version}/{name}")
 
-    if schema is not None:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}", folder=folder)
-    concurrently(spark, [partial(serve, name) for name in LAYOUTS])
-    _register_saved_queries(spark, schema)
-    logger.info("Published %s", ", ".join(_qualified(name, schema) for name in [*LAYOUTS, *SAVED_QUERIES]))
+def served_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The last committed publication in a folder for each catalog schema. No catalog is needed to tell."""
+    notes = ((version, f"{version}/schema.txt") for version in VersionedFolder(spark, folder).committed())
+    by_schema = {files.read_text(spark, note): version for version, note in notes if files.exists(spark, note)}
+    return list(by_schema.values())
+
+
+def publication(spark: SparkSession, workspace: Workspace) -> LookupTables:
+    """The workspace's last committed publication, which answers lookups straight from its files.
+
+    Raises:
+        MissingInput: If nothing has been published there.
+    """
+    version = VersionedFolder(spark, workspace.serving).require("publication", "Publish the leads first.")
+    return LookupTables(spark, version, schemas.SERVED_LEADS)
 
 
 def publish_workspace(spark: SparkSession, workspace: Workspace, schema: str | None = None) -> None:
@@ -121,7 +100,7 @@ def attach_workspace(spark: SparkSession, workspace: Workspace) -> None:
     run = stored_run(spark, workspace)
     _as_served(run.leads).createOrReplaceTempView("leads")
     run.partners.createOrReplaceTempView("partners")
-    _register_saved_queries(spark, temporary=True)
+    _register_saved_queries(spark, lambda name, body: spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {body}"), None)
 
 
 def run_read_only(

@@ -1,5 +1,6 @@
 """Orders, ranks and row numbers that never gather a table, or one hot group, in a single task."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.functions.constants import constant
-from garimpo.plans.scratch import checkpoint
+from garimpo.plans.scratch import checkpoint, materialize
 
 # monotonically_increasing_id keeps the partition in its upper bits and the row within it in the lower 33.
 _ROW_BITS = 33
@@ -109,6 +110,26 @@ def numbered(rows: DataFrame, order: Order) -> Numbered:
     return Numbered(placed.select((start + place).alias("position"), *rows.columns), sum(sizes.values()))
 
 
+def numbered_per_group(rows: DataFrame, group: str) -> tuple[DataFrame, dict[str, int]]:
+    """Give a ``position`` from 1 to the rows of each of a few named groups, in the order in which they come.
+
+    As in ``numbered``, only a size for each group and partition is collected. Also returns the size of each group.
+    """
+    arrival = F.monotonically_increasing_id()
+    by_group = rows.withColumn("_slot", arrival).sortWithinPartitions(group, "_slot")
+    placed = materialize(by_group.withColumn("_slot", arrival))
+    partition = F.shiftright("_slot", _ROW_BITS).cast("int")
+
+    parts = sorted(placed.groupBy(partition, group).agg(F.min("_slot"), F.count("*")).collect())
+    sizes, partitions = Counter(), parts[-1][0] + 1 if parts else 0
+    shifts = {name: [0] * partitions for name in {name for _, name, _, _ in parts}}
+    for index, name, first_slot, size in parts:
+        shifts[name][index] = sizes[name] + 1 - first_slot
+        sizes[name] += size
+    position = F.col("_slot") + constant(shifts, "map<string, array<bigint>>")[F.col(group)][partition]
+    return placed.select(position.alias("position"), *rows.columns), dict(sizes)
+
+
 def value_ranks(rows: DataFrame, group: str, value: str) -> DataFrame:
     """For each distinct number in a group: how many rows lie ``below`` it, are ``tied`` on it, and the ``total``.
 

@@ -8,6 +8,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,9 +17,12 @@ from pyspark.sql import functions as F
 
 from garimpo.errors import GarimpoError
 from garimpo.sources import files
+from garimpo.sources.own_folders import new_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "garimpo.scratch.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -36,7 +41,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, notes: str) -> Iterator[None]:
+    """Gather the scratch tables of a block, whose results must not depend on them, in a subfolder of their own.
+
+    The folder ``notes`` gets a record of that subfolder, and another if the block ends without an error.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, shared_folder(spark), "run")
+    outer, name = context.getLocalProperty(_SCOPE_PROPERTY), folder.rpartition("/")[2]
+    files.write_text(spark, f"{notes}/started/{name}", folder)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+    files.touch(spark, f"{notes}/finished/{name}")
+
+
+def scratch_scopes(spark: SparkSession, notes: str) -> dict[str, bool]:
+    """The folder of every noted ``scratch_scope``, and whether it has finished."""
+    started, finished = (set(files.children(spark, f"{notes}/{kind}")) for kind in ("started", "finished"))
+    folders = {name: files.read_text(spark, f"{notes}/started/{name}") for name in started}
+    return {folder: name in finished for name, folder in folders.items() if folder.endswith(f"/{name}")}
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from garimpo.jobs import exports
 from garimpo.jobs.delivery import deliver_segments
 from garimpo.jobs.extraction import store_extraction
+from garimpo.jobs.lookups import Range
+from garimpo.jobs.pages import stored_views
 from garimpo.jobs.qualification import qualify, qualify_extract, stored_run
-from garimpo.jobs.serving import publish_workspace, run_read_only
+from garimpo.jobs.serving import publication, publish_workspace, run_read_only
 from garimpo.operators.exclusion import qualified
 from garimpo.operators.segments import DISPLAY_COLUMNS
 from garimpo.plans.concurrency import concurrently
@@ -37,11 +39,12 @@ PARTNER_ROLES_BY_REGION = """
     ORDER BY regiao, partner_rows DESC, qualificacao_socio
 """
 WELL_SCORED = MappingProxyType({"least_score": 60, "least_capital": 500_000})
+PROSPECT_RANGES = MappingProxyType({"lead_score": Range(at_least=60.0), "capital_social": Range(above=1e7)})
 
 
-def _publish(inputs: Inputs) -> None:
+def _publish(inputs: Inputs, schema: str = SCRATCH_SCHEMA) -> None:
     qualify(inputs.extract, inputs.partners, inputs.workspace, inputs.scoring)
-    publish_workspace(inputs.spark, inputs.workspace, SCRATCH_SCHEMA)
+    publish_workspace(inputs.spark, inputs.workspace, schema)
 
 
 def lead_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +73,40 @@ def serving_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(leads, partner_rows, "cnpj_basico", "left").fillna(0, "partner_rows").select(*columns)
 
 
+def served_lookups(spark: SparkSession, data_dir: str, ranges: Mapping[str, Range] = PROSPECT_RANGES) -> DataFrame:
+    """Publish the tables and answer all nine lookups from them: one row per ``lookup`` and row found.
+
+    Leads are sought by the ids, companies, states, towns and groups of the watched leads, and by ranges of score and
+    capital. Partners are sought by the watched companies, and then by the ids of those partners.
+    """
+    inputs = Inputs(spark, data_dir)
+    _publish(inputs, f"{SCRATCH_SCHEMA}_lookups")
+    tables = publication(spark, inputs.workspace)
+    watched = materialize(tables.lookup("cnpj", inputs.table("watchlist")))
+    sought = {
+        **dict.fromkeys(["cnpj", "cnpj_basico", "uf", "municipio", "nome_grupo_economico", "partner_company"], watched),
+        **ranges,
+        "partner_id": tables.lookup("partner_company", watched),
+    }
+
+    def answer(name: str) -> DataFrame:
+        return tables.lookup(name, sought[name]).withColumn("lookup", F.lit(name))
+
+    columns = """
+        lookup cnpj_basico cnpj razao_social uf municipio nome_grupo_economico lead_score capital_social
+        nome_socio cpf_cnpj_socio qualificacao_socio
+    """.split()
+    answers = concurrently(spark, [partial(answer, name) for name in sought])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers).select(*columns)
+
+
+def view_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the twelve views page by page, and read back each page's size and the sort keys at both its ends."""
+    inputs = Inputs(spark, data_dir)
+    qualify(inputs.extract, inputs.partners, inputs.workspace, inputs.scoring)
+    return stored_views(spark, inputs.workspace).index.drop("first_group_size", "last_group_size")
+
+
 def adhoc_sql(
     spark: SparkSession,
     data_dir: str,

@@ -85,6 +85,7 @@ _DERIVED = {
     "qtd_empresas_grupo": LONG,
 }
 LEADS = schema_of([*EXTRACT.names, *_DERIVED], capital_social=DOUBLE, data_inicio_atividade=DATE, **_DERIVED)
+SERVED_LEADS = schema_of(LEADS.names, capital_social=DOUBLE, **_DERIVED)
 LEADS_OF_A_MONTH = StructType([StructField("competencia", STRING), *LEADS])
 
 # Inputs that come from the download step and from the sales team.

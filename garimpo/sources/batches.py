@@ -77,11 +77,14 @@ class BatchedTable:
         self.stage(rows, batch, **options)
         self.commit(batch)
 
+    def folders(self, batches: Iterable[int] | None = None) -> list[str]:
+        """Where the given batches lie, by default the committed ones."""
+        wanted, attempts = self.committed() if batches is None else batches, self._last_attempts()
+        return [self._path(batch, attempts[batch]) for batch in wanted if batch in attempts]
+
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default the committed ones, each with its ``batch``."""
-        wanted, attempts = self.committed() if batches is None else batches, self._last_attempts()
-        paths = [self._path(batch, attempts[batch]) for batch in wanted if batch in attempts]
-        schema = StructType([*self.schema, StructField("batch", LONG)])
+        paths, schema = self.folders(batches), StructType([*self.schema, StructField("batch", LONG)])
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).drop("attempt")

@@ -1,13 +1,19 @@
 """The few file-system calls that DataFrames lack, on whatever storage Spark is configured for."""
 
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from garimpo.errors import MissingInput
 
 
-def _locate(spark: SparkSession, path: str):
+class Size(NamedTuple):
+    bytes: int
+    files: int
+
+
+def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path as it expects it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -15,12 +21,12 @@ def _locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -32,27 +38,34 @@ def require(spark: SparkSession, path: str, what: str, remedy: str) -> None:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def size(spark: SparkSession, folder: str) -> Size:
+    """All that lies in a folder and below it."""
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return Size(summary.getLength(), summary.getFileCount())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders if need be."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location).close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as output:
         output.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as source:
         return bytes(source.readAllBytes()).decode()

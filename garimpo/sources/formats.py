@@ -18,6 +18,7 @@ from garimpo.sources import files
 # CSV with quoted line breaks cannot be split when it is read, so files are kept small enough for one task each.
 CSV_ROWS_PER_FILE = 250_000
 
+_ROW_GROUPS_PER_FILE = 200
 _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 
@@ -43,6 +44,16 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     _creating(rows, path, partition_by).options(**options).parquet(path, compression="snappy")
 
 
+def skipping_options(rows_per_group: int, bloom_filters: Sequence[str] = ()) -> dict[str, str]:
+    """Options of ``write_parquet`` for a table that is read selectively: small row groups, and Bloom filters."""
+    rows_per_file = rows_per_group * _ROW_GROUPS_PER_FILE
+    options = {"parquet.block.row.count.limit": rows_per_group, "maxRecordsPerFile": rows_per_file}
+    for column in bloom_filters:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = rows_per_group
+    return {name: str(setting) for name, setting in options.items()}
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType, optional: bool = False) -> DataFrame:
     """Read Parquet. An ``optional`` table that is absent has no rows."""
     if optional and not files.exists(spark, path):

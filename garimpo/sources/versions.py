@@ -1,7 +1,6 @@
 """Outputs that are replaced by committing a new version, so that a failed write cannot harm the last good one."""
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,33 +8,48 @@ from pyspark.sql import SparkSession
 
 from garimpo.errors import MissingInput
 from garimpo.sources import files
+from garimpo.sources.own_folders import new_folder
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder of numbered versions, of which the last one with a commit marker is current.
 
-    Nothing is ever overwritten or deleted, so a reader of an older version can finish undisturbed.
+    Nothing is overwritten, so a reader of an older version can finish undisturbed, unless a clean-up removes it.
     """
 
     spark: SparkSession
     folder: str
 
-    def _committed(self) -> list[str]:
-        return sorted(name for name in files.children(self.spark, f"{self.folder}/_committed") if name.startswith("v"))
+    def _named_in(self, listed: str) -> list[str]:
+        return sorted(f"{self.folder}/{name}" for name in files.children(self.spark, listed) if name.startswith("v"))
+
+    def committed(self) -> list[str]:
+        """The folders of all versions that were ever committed, oldest first."""
+        return self._named_in(f"{self.folder}/_committed")
+
+    def present(self) -> list[str]:
+        """The folders of the versions that take up room, committed or not."""
+        return self._named_in(self.folder)
 
     @contextmanager
     def new_version(self) -> Iterator[str]:
         """A fresh folder to write to. It becomes current if, and only if, the block ends without an error."""
-        last = max((int(name[1:].partition("-")[0]) for name in self._committed()), default=0)
-        name = f"v{last + 1:06}-{uuid.uuid4().hex[:8]}"
-        yield f"{self.folder}/{name}"
-        files.touch(self.spark, f"{self.folder}/_committed/{name}")
+        last = max((int(version.rpartition("/v")[2].partition("-")[0]) for version in self.committed()), default=0)
+        version = new_folder(self.spark, self.folder, f"v{last + 1:06}")
+        yield version
+        files.touch(self.spark, f"{self.folder}/_committed/{version.rpartition('/')[2]}")
 
     def current(self) -> str | None:
         """The folder of the current version, if one has been committed."""
-        committed = self._committed()
-        return f"{self.folder}/{committed[-1]}" if committed else None
+        return max(self.committed(), default=None)
+
+    def once(self, write: Callable[[str], None]) -> str:
+        """The folder of the current version, which is written first if there is none."""
+        if not self.current():
+            with self.new_version() as version:
+                write(version)
+        return self.current()
 
     def require(self, what: str, remedy: str) -> str:
         """The folder of the current version, or else ``MissingInput`` with what to do about it."""

@@ -36,6 +36,13 @@ def test_each_step_reads_what_the_last_one_wrote(run, tmp_path):
     assert [contact["telefone_e164"] for contact in csv_records(exported)] == ["+551130000000"]
     assert "EMPRESA 1" in found and "EMPRESA 2" not in found
 
+    run("publish", *workspace, "--schema", "by_command")
+    assert "1000100" in run("lookup", *workspace, "uf", "SP", "RJ")
+    assert "1000100" in run("lookup", *workspace, "lead_score", "--at-least", 20)
+    assert "1000100" not in run("lookup", *workspace, "lead_score", "--above", 20)
+    assert "R$ 1,000,000" in run("page", *workspace, "--view", "uf_SP", "--down-to", 50)
+    assert "unneeded" in run("storage", *workspace)
+
     dossier = run("dossiers", *workspace, "--ids", "1000100", "unknown")
     assert "EMPRESA 1" in dossier and "ANA LIMA" in dossier
     write_table(tmp_path / "outcomes.parquet", schemas.LEAD_OUTCOMES, [])

@@ -10,12 +10,13 @@ import pytest
 
 from garimpo import schemas
 from garimpo.errors import MalformedRecords, SnapshotNotReady, UnreadableArchive
-from garimpo.jobs.extraction import load_latest
+from garimpo.jobs.extraction import extract_snapshot, load_latest, stored_extraction
 from garimpo.jobs.ingestion import LoadReport, RawStore
+from garimpo.jobs.layout import Workspace
 from garimpo.queries import ingestion, streams
 from garimpo.queries.definitions import definition_sql
 from garimpo.sources import landing
-from garimpo.sources.archives import audit_members, parse_records, text_blocks
+from garimpo.sources.archives import audit_members, parse_records, split_records, text_blocks
 from garimpo.sources.batches import BatchedTable
 from tests.plain_reader import cleaned, complete_archives, query_month, records_of
 from tests.support import (
@@ -27,6 +28,7 @@ from tests.support import (
     landed_file,
     landed_month,
     partner,
+    plan_metrics,
     rows_of,
     table,
     zipped,
@@ -54,7 +56,7 @@ def blocks_of(spark, folder, *members: bytes, **options):
 
 def text_files(folder) -> dict:
     """The stored members, each with the time at which it was written."""
-    return {path: path.stat().st_mtime_ns for path in folder.glob("text/*/*/*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in folder.glob("text/**/*.parquet")}
 
 
 def unreadable(file: dict) -> dict:
@@ -324,3 +326,53 @@ def test_archives_are_streamed_from_a_landing_folder(spark, tmp_path):
     audit = landing.audit_sizes(landing.list_landing_folder(spark, str(folder), advertised))
     statuses = dict(rows_of(audit, "family", "status"))
     assert statuses == {"Estabelecimentos": "complete", "Empresas": "partial", "Socios": "missing"}
+
+
+@pytest.mark.parametrize("block_bytes", [50, 65536])
+def test_a_record_is_plain_exactly_if_all_its_fields_are_quoted_and_hold_no_quote(spark, tmp_path, block_bytes):
+    chance = random.Random(block_bytes)
+    pieces = [b'"', b'"', b'";"', b'";"', b'";"', b";", b"x", b"\xe7", b"\r"]
+    lines = [b'"%s"' % b"".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3000)]
+    lines += [b"".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3000)]
+    member = b"".join(line + chance.choice([b"\n", b"\r\n"]) for line in chance.sample(lines, len(lines)))
+    blocks = blocks_of(spark, tmp_path, member, block_bytes=block_bytes)
+    assert "".join(text for _, text in sorted(rows_of(blocks, "block_number", "text"))) == cleaned(member)
+
+    records = rows_of(split_records(blocks), "record", "plain_fields")
+    assert {fields for _, fields in records} >= {0, 1, 2, 3, 4}
+    for record, fields in records:
+        assert fields == (record.count('"') // 2 if re.fullmatch('"[^"]*"(;"[^"]*")*', record) else 0), record
+
+
+def test_extraction_counts_the_rejects_that_it_has_no_other_use_for(spark, sample_dir, tmp_path):
+    report = extract_snapshot(spark.read.parquet(f"{sample_dir}/landed_files.parquet"), Workspace(str(tmp_path)))
+    rejected = sum(archive.rejected for archive in complete_archives(sample_dir) if archive.month == LATEST)
+    assert report.rejected_records == rejected > 0
+    expected = query_month(sample_dir, LATEST, definition_sql("sector_partners"))
+    assert_same_rows(stored_extraction(spark, Workspace(str(tmp_path))).partners, expected)
+
+
+def test_extraction_finds_roots_that_only_parsing_reveals(spark, tmp_path):
+    roots = ['1"2', ";", "3\n4", "plain"]
+    companies = [company(root) for root in [*roots, "1"]]
+    files = landed_month("2026-01", [*map(establishment, roots)], companies, [partner('1"2', "p001")])
+    files.append(landed_file("2026-01/Empresas1.zip", zipped(b"plain;UNQUOTED;;;;;\n")))
+    report = extract_snapshot(landed(spark, *files), Workspace(str(tmp_path)))
+    assert (report.extract_rows, report.partner_rows, report.rejected_records) == (5, 1, 0)
+
+
+def test_the_plan_does_not_grow_with_the_members(spark, tmp_path):
+    few, many = (blocks_of(spark, tmp_path / f"{size:03}", *[b'"1";"2"\n'] * size) for size in (2, 400))
+    assert split_records(many).count() == 400
+    sizes = [len(re.sub("[0-9]+", "", blocks._jdf.queryExecution().optimizedPlan().toJSON())) for blocks in (few, many)]
+    assert sizes[1] < 1.05 * sizes[0]
+
+
+def test_the_text_of_other_deliveries_is_not_opened(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path))
+    files = [company_archive(f"2026-01/Empresas{n}.zip", str(n)) for n in range(10)]
+    store.convert(archives(spark, *files))
+    again = company_archive("2026-01/Empresas0.zip", "again", day=2)
+    records = parse_records(store.convert(archives(spark, again, files[1]))[landing.COMPANIES], schemas.COMPANIES)
+    assert sorted(rows_of(records, "cnpj_basico")) == [("1",), ("again",)]
+    assert plan_metrics(records, "FileSourceScanExec", "numFiles", "records") == [2]

@@ -126,13 +126,15 @@ class TestServedTables:
         as_text = awkward_leads.withColumn("data_inicio_atividade", awkward_leads.data_inicio_atividade.cast("string"))
         assert_same_rows(spark.table("leads").select(*schemas.LEADS.names), as_text)
         assert_same_rows(spark.table("partners"), awkward.partners)
-        details = dict(rows_of(spark.sql("DESCRIBE EXTENDED leads"), "col_name", "data_type"))
-        assert details["Statistics"].endswith(f"{awkward_leads.count()} rows")
+        with settings(spark, {"spark.sql.cbo.enabled": "true"}):
+            for name, rows in {"leads": awkward_leads, "partners": awkward.partners}.items():
+                assert spark.table(name)._jdf.queryExecution().optimizedPlan().stats().rowCount().get() == rows.count()
 
     def test_a_lookup_is_pushed_to_the_files(self, spark):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             plan = final_plan(spark.sql("SELECT cnpj FROM leads WHERE uf = 'RJ' AND cnpj_basico = '00000000'"))
         assert "EqualTo(uf,RJ)" in plan and "EqualTo(cnpj_basico,00000000)" in plan
+        assert plan.count("FileScan") == 1
 
     @pytest.mark.parametrize(
         ("name", "key"), [("leads_by_group", "nome_grupo_economico"), ("partners_by_id", "cpf_cnpj_socio")]
