@@ -15,12 +15,13 @@ from garimpo.errors import MalformedRecords
 from garimpo.functions.registry import in_sector
 from garimpo.jobs.ingestion import RawStore
 from garimpo.jobs.layout import Workspace
-from garimpo.operators.extract import distinct_partners, extract_sector, of_companies
+from garimpo.operators.extract import distinct_partners, with_companies
 from garimpo.plans.concurrency import concurrently
+from garimpo.plans.joins import skew_join
 from garimpo.plans.key_filter import key_test
 from garimpo.plans.scratch import materialize_observing
 from garimpo.sources import files, landing
-from garimpo.sources.archives import first_plain_field, is_plain_record, split_records, with_fields
+from garimpo.sources.archives import is_plain_record, split_records, with_fields, with_first_field
 from garimpo.sources.formats import no_rows, read_csv, write_counting, write_csv
 from garimpo.sources.versions import VersionedFolder
 
@@ -76,14 +77,17 @@ def _sector_records(texts: Mapping[landing.Family, DataFrame], sector: Sector) -
     that part is stored. A record that is evidently well-formed and evidently of no concern is not even parsed.
     """
 
-    def sift(family: landing.Family, may_be_wanted: Column, is_wanted: Column) -> _Sifted:
-        possible = split_records(texts[family]).where(~is_plain_record(family.schema) | may_be_wanted)
+    def sift(records: DataFrame, family: landing.Family, may_be_wanted: Column, is_wanted: Column) -> _Sifted:
+        possible = records.where(~is_plain_record(family.schema) | may_be_wanted).drop("first_field")
         return _sift(with_fields(possible, family.schema), is_wanted, family)
 
-    establishments = sift(landing.ESTABLISHMENTS, F.col("record").contains(sector.activity_code), in_sector(sector))
-    is_root = key_test(establishments.records, "cnpj_basico")
-    tests = is_root(first_plain_field()), F.isnotnull("cnpj_basico")
-    others = [partial(sift, family, *tests) for family in (landing.COMPANIES, landing.PARTNERS)]
+    family, names_activity = landing.ESTABLISHMENTS, F.col("record").contains(sector.activity_code)
+    establishments = sift(split_records(texts[family]), family, names_activity, in_sector(sector))
+    tests = key_test(establishments.records, "cnpj_basico")(F.col("first_field")), F.isnotnull("cnpj_basico")
+    others = [
+        partial(sift, with_first_field(split_records(texts[family])), family, *tests)
+        for family in (landing.COMPANIES, landing.PARTNERS)
+    ]
     return [establishments, *concurrently(establishments.records.sparkSession, others)]
 
 
@@ -130,8 +134,8 @@ def extract_month(landed: DataFrame, month: str, workspace: Workspace, sector: S
     sifted = _sector_records(texts, sector)
 
     establishments, companies, partners = (family.records for family in sifted)
-    partners = distinct_partners(of_companies(partners, establishments))
-    tables = extract_sector(establishments, companies, sector), partners
+    partners = skew_join(partners, establishments.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
+    tables = with_companies(establishments, companies), distinct_partners(partners)
     cleaning = reduce(DataFrame.unionByName, texts.values()).agg(F.sum("nul_bytes"))
     written, (nul_bytes,) = concurrently(spark, [partial(store_extraction, workspace, *tables), cleaning.first])
     report = ExtractionReport(month, *written, nul_bytes, sum(family.rejected for family in sifted))

@@ -21,13 +21,12 @@ _GOOD_FILL = 0.3
 # With more of its bits set, at about 100 million keys, it lets so many through that it is not worth sending.
 _USELESS_FILL = 0.8
 _BITS_PER_KEY = 4
-_SET_BITS = np.array([byte.bit_count() for byte in range(256)], np.uint8)
 
 KeyTest = Callable[[Column], Column]
 
 
 def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
-    """The low bits of a key's hash choose its word, and the high ones its bits. A shift counts modulo 64."""
+    """The low bits of a key's hash choose its word, and the high ones its bits."""
     hashed, one = F.xxhash64(key), F.lit(1).cast("long")
     places = (F.shiftright(hashed, 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", one, place) for place in places)
@@ -35,7 +34,7 @@ def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
 
 
 def _fill(words: np.ndarray) -> float:
-    return _SET_BITS[words.view(np.uint8)].mean() / 8
+    return np.bitwise_count(words.view(np.uint64)).mean() / 64
 
 
 def key_test(keys: DataFrame, column: str, most_words: int = MOST_WORDS) -> KeyTest:
@@ -58,7 +57,7 @@ def key_test(keys: DataFrame, column: str, most_words: int = MOST_WORDS) -> KeyT
 
     def may_be_there(key: Column) -> Column:
         word, bits = _word_and_bits(key, len(words))
-        return F.get(stored.scalar(), word).bitwiseAND(bits) == bits
+        return F.bitwise_not(F.get(stored.scalar(), word)).bitwiseAND(bits) == 0
 
     return may_be_there
 
