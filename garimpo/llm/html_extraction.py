@@ -2,7 +2,8 @@
 
 The pages of a host share templates. Each page scores its own containers and votes for the generalised tag-class path
 of the best one. Votes are counted per host, and every page is then read again under the winning paths. That corrects
-pages whose own evidence misleads, such as a short article above a long discussion.
+pages whose own evidence misleads, such as a short article above a long discussion. The host also votes on paths within
+the article: one that mostly holds the same text in different articles belongs to the template, and is left out.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,20 @@ from garimpo.llm.url_filter import url_host
 from garimpo.plans.joins import salted_join, sampled_hot_values, skew_join
 from garimpo.plans.scratch import materialize
 
-_BALLOT = pa.struct({"host": pa.string(), "page": pa.string(), "paths": pa.list_(pa.string()), "vote": pa.string()})
+# A text belongs to a host's template if this many different articles have it under the same path.
+TEMPLATE_ARTICLES = 3
+
+_PARTS = pa.list_(pa.struct({"path": pa.string(), "digest": pa.int64()}))
+_BALLOT = pa.struct(
+    {
+        "host": pa.string(),
+        "page": pa.string(),
+        "paths": pa.list_(pa.string()),
+        "vote": pa.string(),
+        "article": pa.int64(),
+        "parts": _PARTS,
+    }
+)
 
 
 def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,14 +41,16 @@ def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in block.to_pylist():
             outline = Outline(row["html"])
             vote = next((path for path, is_best in outline.ballot().items() if is_best), None)
-            ballots.append((row["host"], row["page"], outline.paths(), vote))
+            ballots.append((row["host"], row["page"], outline.paths(), vote, *outline.parts()))
         yield pa.RecordBatch.from_struct_array(pa.array(ballots, _BALLOT))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
-        pages = zip(block["html"].to_pylist(), block["path"].to_pylist())
-        texts = [Outline(page).main_text([] if path is None else [path]) for page, path in pages]
+        texts = []
+        for row in block.select(["html", "path", "left_out"]).to_pylist():
+            left_out = {(part["path"], part["digest"]) for part in row["left_out"] or ()}
+            texts.append(Outline(row["html"]).main_text([] if row["path"] is None else [row["path"]], left_out))
         yield block.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -47,7 +63,10 @@ def _hosted(pages: DataFrame) -> DataFrame:
 
 
 def cast_ballots(pages: DataFrame) -> DataFrame:
-    """For each ``page``: its ``host``, the ``paths`` of its containers, and its ``vote``, null if it has no prose."""
+    """For each ``page``: its ``host``, the ``paths`` of its containers, and its ``vote``, null if it has no prose.
+
+    ``article`` is a digest of the text that it votes for, and ``parts`` are the paths and digests of its pieces.
+    """
     return _hosted(pages).select("host", "page", "html").mapInArrow(_nominate, from_arrow_type(_BALLOT))
 
 
@@ -84,6 +103,18 @@ def overruled_pages(ballots: DataFrame, winners: DataFrame) -> DataFrame:
     return chosen.where("path IS DISTINCT FROM vote").select("page", "path")
 
 
+def template_parts(ballots: DataFrame) -> DataFrame:
+    """Each ``page`` with parts to be ``left_out``: recurring texts, under a path at which most of the host's recur."""
+    place, text = ["host", "path"], ["host", "path", "digest"]
+    parts = ballots.where("host != ''").select("host", "page", "article", F.inline("parts"))
+    texts = parts.groupBy(*text).agg(F.count_distinct("article").alias("articles"))
+    recurs = F.col("articles") >= TEMPLATE_ARTICLES
+    in_favour = F.sum(F.when(recurs, 1).otherwise(-1) * F.col("articles")).alias("in_favour")
+    outvoted = texts.groupBy(*place).agg(in_favour).where("in_favour > 0")
+    found = skew_join(parts, skew_join(texts.where(recurs), outvoted, place, "left_semi"), text, "left_semi")
+    return found.groupBy("page").agg(F.collect_set(F.struct("path", "digest")).alias("left_out"))
+
+
 def extract_main_text(pages: DataFrame, *, min_votes: int = 2, min_share: float = 0.3) -> DataFrame:
     """For every page: ``page_id``, ``url``, the ``text`` of its article and that text's ``n_chars``.
 
@@ -102,7 +133,7 @@ def extract_main_text(pages: DataFrame, *, min_votes: int = 2, min_share: float
     ballots = materialize(cast_ballots(pages))
     winners = materialize(winning_paths(count_votes(ballots), min_votes, min_share))
     # Once stored, the corrections have a known size, and Spark moves them to the pages whenever that is small.
-    corrections = materialize(overruled_pages(ballots, winners))
+    corrections = materialize(overruled_pages(ballots, winners).join(template_parts(ballots), "page", "full"))
     guided = salted_join(_hosted(pages), corrections, ["page"], sampled_hot_values(ballots, "page"), "url", "left")
     extracted = guided.drop("host", "page").mapInArrow(_extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

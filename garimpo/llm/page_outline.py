@@ -2,9 +2,12 @@
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import cached_property
+
+import xxhash
 
 # Elements of HTML by their part in the layout.
 _CONTAINERS = frozenset("article center div main section td".split())
@@ -15,6 +18,7 @@ _TEXT_BLOCKS = frozenset(
     summary table tbody tfoot th thead tr ul""".split()
 )
 _BLOCKS = _CONTAINERS | _FURNITURE_BLOCKS | _TEXT_BLOCKS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -26,18 +30,27 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark the surroundings of an article, and words that mark the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+# Words in a class, id or role: those for the surroundings of an article, those for the article, those that only say
+# which piece of a thing is meant, and those that start the description of a state or a topic.
+_FURNITURE_WORDS = """
+    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+    navigation newsletter notice pager pagination popup promo related replies reply respond responses share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+""".split()
+_ARTICLE_WORDS = frozenset("article body content entry hentry main post story text".split())
+_PIECE_WORDS = """
+    area articles author bar block body bottom box btn button buttons col column container content form icon icons inner
+    item items left link links list meta outer panel posts primary right secondary section slot stories text thread
+    title tools top unit wrap wrapper
+""".split()
+_MODIFIER_WORDS = frozenset("category has hide no show tag with without".split())
+# A name says what its last noun says: "user-comments" and "share-buttons" are furniture, but "share-price" is not.
+_FURNITURE_NAME = re.compile(f" (?:{'|'.join(_FURNITURE_WORDS)})(?: ?(?:{'|'.join(_PIECE_WORDS)}))*$")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) (?: [^>]*+(?<=/)> | .*?(?:</\1\s*>|\Z) )
            | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
            | [!?][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -47,66 +60,110 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # The part of a name from its first number on, as in post-1234 or css-9f3a, changes from page to page.
 _SERIAL = re.compile(r"[-_]?[0-9].*")
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+# No character has a number of eight digits, and Python refuses to read one of thousands.
+_LONG_REFERENCE = re.compile("&#([0-9]{8,})")
 
-_PATH_STEPS = 8
+# Beyond this length, a path goes on from its own digest. It still tells all its steps apart.
+_SPELLED_PATH = 200
 # A container inherits this share of the text of the containers in it, so it wins only by holding several.
 _INHERITED = 0.7
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
+# What prose within furniture counts, and how much of it is more than a notice.
+_FENCED_WEIGHT, _NOTICE_CHARS = 0.1, 200
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """One element. ``fence`` is the nearest furniture at or above it, and ``home`` the nearest container."""
+    """One element. ``fence`` is the nearest furniture at or above it, and ``home`` the nearest container.
+
+    Furniture that ``may_wrap`` is known only by its name, or is a form. Either is sometimes put around a whole page.
+    """
 
     tag: str
     parent: "Element | None" = None
     name: str = ""
     is_furniture: bool = False
+    may_wrap: bool = False
     is_header: bool = False
+    is_marked: bool = False
+    has_headline: bool = False
     weight: float = 1.0
     links: int = 0
     linked_chars: int = 0
     chars: int = 0
     prose: float = 0.0
-    path: tuple[str, ...] = ()
+    digest: int = 0
+    path: str = ""
     block: "Element | None" = None
     home: "Element | None" = None
     fence: "Element | None" = None
 
     def score(self) -> float:
-        """Prose outside links and furniture, weighted by what the markup says of the container."""
+        """Prose outside links, weighted by what the markup says of the container and of what lies around it."""
         if self.fence is None:
             return self.prose * self.weight
-        # Whole pages get wrapped in a form or in a class like "has-sidebar", so a marked article there still counts.
-        return self.prose * self.weight / 10 if self.weight > 1 and not self.is_furniture else 0.0
+        may_count = self.weight > 1 and not self.is_furniture or self.fence.may_wrap and self.prose > _NOTICE_CHARS
+        return self.prose * self.weight * _FENCED_WEIGHT * may_count
+
+
+def _words_in(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_SERIAL.sub("", name))]
+
+
+def _names_furniture(words: list[str]) -> bool:
+    return bool(_MODIFIER_WORDS.isdisjoint(words) and _FURNITURE_NAME.search(" ".join(["", *words])))
 
 
-def _words_in(names: str) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+def _read_attributes(element: Element, markup: str) -> None:
+    attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
+    classes, own_id = attributes.get("class", "").split(), attributes.get("id", "").split()
+    # The id of a heading only repeats its text.
+    others = [*own_id * (element.tag not in _HEADINGS), attributes.get("role", ""), attributes.get("itemprop", "")]
+    names = list(filter(None, map(_words_in, [*classes, *others])))
+    element.name = " ".join(classes or own_id)
+    # In class="post sponsored", the later names only describe the article that the first one announces.
+    if names and _ARTICLE_WORDS.issuperset(names[0]):
+        element.is_marked, names = True, names[:1]
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(markup):
+        element.is_furniture, element.may_wrap = True, False
+    elif not element.is_furniture and element.tag != "main":
+        element.is_furniture = element.may_wrap = any(map(_names_furniture, names))
+    element.is_header |= any("header" in words for words in names)
+    element.weight = 1.25 if any(_ARTICLE_WORDS.intersection(words) for words in names) else 1.0
 
 
 def _element(tag: str, markup: str, parent: Element) -> Element:
-    element = Element(tag, parent, is_furniture=tag in _FURNITURE, is_header=tag == "header")
+    element = Element(tag, parent, is_furniture=tag in _FURNITURE, may_wrap=tag == "form", is_header=tag == "header")
     if markup and (tag != "a" or "class" in markup):
-        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
-        names = [attributes.get(key, "") for key in ("class", "id", "role", "itemprop")]
-        # In class="post comments-open", the later names only describe the article that the first one announces.
-        leading, words = _words_in(names[0].strip().partition(" ")[0]), _words_in(" ".join(names))
-        words = leading if leading and leading <= _ARTICLE_WORDS else words
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        element.name = names[0].strip() or names[1].strip()
-        element.is_header |= "header" in words
-        element.is_furniture |= hidden or bool(words & _FURNITURE_WORDS or _INVISIBLE.search(markup))
-        element.weight = 1.25 if words & _ARTICLE_WORDS else 1.0
+        _read_attributes(element, markup)
     element.block = element if tag in _BLOCKS else parent.block
     element.home = element if tag in _CONTAINERS else parent.home
-    if tag in _CONTAINERS:
-        first_name = _SERIAL.sub("", element.name.lower().split()[0]) if element.name else ""
-        element.path = (*parent.home.path[1 - _PATH_STEPS :], f"{tag}.{first_name}".rstrip("."))
-        element.weight = {"article": 2.0, "main": 1.3}.get(tag, element.weight)
+    element.has_headline = tag in ("h1", "main")
+    if tag in _CONTAINERS or element.name and tag in _BLOCKS:
+        above, first_name = parent.home.path, _SERIAL.sub("", element.name.lower().partition(" ")[0])
+        above = above if len(above) <= _SPELLED_PATH else xxhash.xxh3_128_hexdigest(above.encode())
+        element.path = f"{above}/{tag}.{first_name}".strip("/.")
+    if tag in ("article", "main"):
+        element.is_marked, element.weight = True, 2.0 if tag == "article" else 1.3
     return element
 
 
+def _goes_on_in(outer: Element, own_tags: list[str], inner: Element) -> bool:
+    """Whether what a container has besides one within it is more of the same article, judged by the tags in it."""
+    lacks_headline = outer.has_headline and not inner.has_headline
+    if outer.tag == "article":
+        return lacks_headline or inner.tag == "section" or "p" in own_tags
+    if inner.tag == "section" and not inner.is_marked:
+        return outer.is_marked and own_tags.count("section") > 1 or not {"h1", "h2", "p"}.isdisjoint(own_tags)
+    return bool(outer.tag) and lacks_headline and "h1" in own_tags or outer.is_marked and "p" in own_tags
+
+
+def _decoded(text: str) -> str:
+    shortened = _LONG_REFERENCE.sub(lambda number: "&#" + (number[1].lstrip("0")[:8] or "0"), text)
+    return html.unescape(shortened)
+
+
 class Outline:
     """A page's elements in document order, and its text blocks as lists of ``(text, element)``."""
 
@@ -138,6 +195,7 @@ class Outline:
         self.blocks[-1].append((text, self._current))
         size = len(text.strip())
         self._current.chars += size
+        self._current.digest += xxhash.xxh3_64_intdigest(text.encode()) if size else 0
         if self._open["a"]:
             self._current.linked_chars += size
         else:
@@ -147,9 +205,12 @@ class Outline:
         if tag in _BLOCKS:
             while (open_tag := self._current.block.tag) == "p" or open_tag in _ENDED_BY.get(tag, ()):
                 self._close(open_tag)
-        if tag not in _NEVER_OPEN and not (tag == "svg" and markup.endswith("/")):
-            self._current = _element(tag, markup, self._current)
-            self.elements.append(self._current)
+        if tag in _NEVER_OPEN:
+            return
+        element = _element(tag, markup, self._current)
+        if not (element.is_furniture and _SELF_CLOSING.search(markup)):
+            self._current = element
+            self.elements.append(element)
             self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -161,14 +222,19 @@ class Outline:
 
     def _weigh(self) -> None:
         """Sum up text from the leaves, marking lists of links as menus; then hand furniture down from the root."""
+        all_prose = sum(element.prose for element in self.elements)
         for element in self.elements[:0:-1]:
             parent = element.parent
+            if element.may_wrap and element.has_headline and not element.is_header:
+                element.is_furniture = 2 * (element.chars - element.linked_chars) <= all_prose
             if element.links >= _MENU_LINKS and element.linked_chars > _MENU_LINK_SHARE * element.chars:
                 element.is_furniture |= element.tag != "p" and element.weight == 1
             if not element.is_furniture:
                 parent.links += element.links + (element.tag == "a")
                 parent.linked_chars += element.linked_chars
                 parent.chars += element.chars
+                parent.digest += element.digest
+                parent.has_headline |= element.has_headline
                 parent.prose += element.prose * (_INHERITED if element.home is element else 1)
         for element in self.elements[1:]:
             fence = element.parent.fence
@@ -183,29 +249,70 @@ class Outline:
     def _containers(self) -> list[Element]:
         return [element for element in self.elements if element.home is element and not element.is_furniture]
 
+    @cached_property
+    def _article(self) -> Element:
+        """The best container, widened for as long as the article goes on around it."""
+        containers, own_tags = self._containers(), defaultdict(list)
+        for element in self.elements[1:]:
+            if element.chars and element.fence is element.parent.home.fence:
+                own_tags[element.parent.home].append(element.tag)
+        in_the_open = [element for element in containers if element.fence is None]
+        is_announced = any(element.is_marked and element.prose for element in in_the_open)
+        best = outer = max(in_the_open if is_announced else containers, key=Element.score)
+        while best.tag != "article" and outer.parent and (outer := outer.parent.home).fence is best.fence:
+            if outer.chars > best.chars:
+                if not _goes_on_in(outer, own_tags[outer], best):
+                    break
+                best = outer
+        return best
+
+    def _within(self, containers: Iterable[Element]) -> set[Element]:
+        inside = set(containers)
+        for element in self.elements:
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    def _parts(self, article: Element, inside: set[Element]) -> dict[Element, tuple[str, int]]:
+        shown = (one for one in self.elements if one.path and one.chars and one.fence is article.fence)
+        return {one: (one.path, one.digest % 2**63) for one in shown if one.parent in inside}
+
     def paths(self) -> list[str]:
         """The distinct generalised tag-class paths of the containers, with or without prose."""
-        return list(dict.fromkeys("/".join(element.path) for element in self._containers()))
+        return list(dict.fromkeys(element.path for element in self._containers()))
 
     def ballot(self) -> dict[str, bool]:
         """The generalised tag-class path of every container, and whether it is the best. Empty if there is no prose."""
-        containers = self._containers()
-        best = max(containers, key=Element.score)
-        return {"/".join(element.path): element.path == best.path for element in containers} if best.score() else {}
+        best = self._article
+        return {path: path == best.path for path in self.paths()} if best.score() else {}
 
-    def main_text(self, paths: Iterable[str]) -> str:
-        """The text under the first of the paths that the page has, or else under its own best container."""
+    def parts(self) -> tuple[int, list[tuple[str, int]]]:
+        """A digest of the page's own best text, and the path and digest of each container and named block in it."""
+        best = self._article
+        parts = self._parts(best, self._within([best]))
+        return best.digest % 2**63, sorted({part for element, part in parts.items() if element.tag not in _HEADINGS})
+
+    def main_text(self, paths: Iterable[str], left_out: Collection[tuple[str, int]] = ()) -> str:
+        """The text under the first of the paths that the page has, or else under its own best container.
+
+        The ``parts`` that are ``left_out`` stay if they make up half of that text, for then they are the article.
+        """
         containers = self._containers()
-        on_paths = ([element for element in containers if "/".join(element.path) == path] for path in paths)
-        best = max(next(filter(None, on_paths), containers), key=Element.score)
-        # An article that adverts cut in parts repeats its container, name and all.
-        parts = (element for element in containers if (element.path, element.name) == (best.path, best.name))
-        inside = set(parts) if best.name else {best}
-        for element in self.elements:
-            if element.parent in inside:
-                inside.add(element)
+        on_path = next(filter(None, ([one for one in containers if one.path == path] for path in paths)), None)
+        best = max(on_path, key=Element.score) if on_path else self._article
+        # An article that adverts cut in pieces repeats its container, name and all.
+        pieces = [one for one in containers if (one.path, one.name) == (best.path, best.name)] if best.name else [best]
+        inside = self._within(pieces)
+        whole = self._text_of(inside, best.fence)
+        if not left_out:
+            return whole
+        inside -= self._within(element for element, part in self._parts(best, inside).items() if part in left_out)
+        trimmed = self._text_of(inside, best.fence)
+        return trimmed if 2 * len(trimmed) > len(whole) else whole
+
+    def _text_of(self, elements: set[Element], fence: Element | None) -> str:
         kept = (
-            "".join([html.unescape(text) for text, owner in block if owner.fence is best.fence and owner in inside])
+            "".join([_decoded(text) for text, owner in block if owner.fence is fence and owner in elements])
             for block in self.blocks
         )
         return "\n\n".join(filter(None, (" ".join(text.split()) for text in kept)))

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from hashlib import sha256
+from html.parser import HTMLParser
 from itertools import combinations, groupby
 
 import numpy as np
@@ -136,3 +137,28 @@ def manifest(rows: list[tuple]) -> list[tuple]:
         for members, (subroot, lower_proofs), upper in zip(groups, trees, upper_proofs)
         for row, lower in zip(members, lower_proofs)
     ]
+
+
+class _ArticleReader(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.is_inside = [""], False
+
+    def handle_starttag(self, tag, attributes):
+        self.is_inside |= tag == "article"
+        self.blocks += [""] * (tag in ("h1", "p"))
+
+    def handle_endtag(self, tag):
+        self.is_inside &= tag != "article"
+        self.blocks += [""] * (tag in ("h1", "p"))
+
+    def handle_data(self, text):
+        self.blocks[-1] += text * self.is_inside
+
+
+def article_text(page: str | None) -> str:
+    """The headline and paragraphs of a page's ``article`` element."""
+    reader = _ArticleReader()
+    reader.feed(page or "")
+    reader.close()
+    return "\n\n".join(" ".join(block.split()) for block in reader.blocks if block.strip())

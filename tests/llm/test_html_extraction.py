@@ -1,11 +1,15 @@
 """Main-text extraction. The pages are made up for the test."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from garimpo.llm import queries
 from garimpo.llm.html_extraction import extract_main_text
 from garimpo.llm.page_outline import Outline
+from tests.llm.brute_force import article_text
 from tests.llm.corpora import prose, with_clashing_columns
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, rows_of, table
 
 PAGES = "page_id long, url string, html string"
 MENU = "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"
@@ -27,6 +31,16 @@ MENU = "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"
         ("<div class='post tag-social'><div class=entry-header><h1>Head</h1>Today</div><p>text", "Head\n\ntext"),
         ("<div><header><h1>Site</h1></header><div><p>A text of some length</div><div>(c) us", "A text of some length"),
         ("</div></p>kept<script>never closed", "kept"),
+        ("<nav>menu</nav><main class='layout with-sidebar'><p>text</main>", "text"),
+        ("<article class='hentry category-social'><p>text</article>", "text"),
+        ("<div class='page has-sidebar'><div><p>text</div><div class=sidebar-left>more than that</div></div>", "text"),
+        ("<div class=content-sidebar-wrap><main><p>Longer text</main><aside>see</aside></div>(c) us", "Longer text"),
+        ("<article><p>a<section id=social-impact>b</section><h2 id=advertising>c</h2></article>", "a\n\nb\n\nc"),
+        ("<article><h2 id=related-work>A</h2>Each <span class=share-price>$12</span> share.", "A\n\nEach $12 share."),
+        ("<article><p>text<ol class=commentlist><li>one</ol><section class=responses>two</section></article>", "text"),
+        ("<article><p>text<div class=share-buttons>tell</div><p class='wp-block-comments x'>said</article>", "text"),
+        ("<article><p>a</p><iframe src=x /><video src='v'/><p>b</p><div class=ad /><p>c", "a\n\nb\n\nc"),
+        pytest.param("a &#" + "9" * 5000 + "; &#" + "0" * 5000 + "66; &#x" + "f" * 5000, "a � B �", id="references"),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="pathological"),
     ],
 )
@@ -34,6 +48,59 @@ def test_one_page_alone(page, text):
     assert Outline(page).main_text([]) == text
 
 
+@pytest.mark.parametrize("wrapper", ["div class=post", "div", "article", "main", "body"])
+def test_an_article_is_not_cut_down_to_its_longest_section(wrapper):
+    long = prose(1, 400)
+    page = f"<nav>menu</nav><{wrapper}><h2>Title</h2><p>Intro<section><p>{long}</section><section><p>Short</section>"
+    assert Outline(page).main_text([]) == f"Title\n\nIntro\n\n{long}\n\nShort"
+
+
+def test_a_name_never_vetoes_a_page_s_only_prose_but_long_replies_never_beat_an_article():
+    long = prose(1, 400)
+    assert Outline(f"<div class=right-sidebar><div><p>{long}</div></div><p>(c) us").main_text([]) == long
+    assert Outline(f"<article>Short</article><div id=comments><article>{long}").main_text([]) == "Short"
+
+
+@pytest.mark.parametrize("depth", [7, 8, 300])
+def test_replies_stay_out_however_deep_both_lie(depth):
+    def branch(name: str, text: str) -> str:
+        return f"<div class={name}>{'<div class=row>' * depth}<p>{text}{'</div>' * depth}</div>"
+
+    assert Outline(branch("m", prose(1, 50)) + branch("r", "A reply")).main_text([]) == prose(1, 50)
+
+
+_SCRAPS = """< > </ /> <!-- --> <div <p <a <h1> <main <section <article <form <script <iframe <br> </div> </p> class=
+    id= role= ' " = ad post has-ad &# &#x &amp; 1234567890 ; text""".split()
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*_SCRAPS, " ", "\n"]) | st.characters(codec="utf-8"), max_size=60))
+def test_no_markup_makes_it_fail(scraps):
+    outline = Outline("".join(scraps))
+    assert outline.ballot().keys() <= set(outline.paths())
+    for text in (outline.main_text([]), outline.main_text(outline.paths()[::-1], outline.parts()[1])):
+        assert text == text.strip()
+
+
+def test_the_sample_pages_equal_a_plain_reading_of_their_article_element(spark, sample_dir):
+    pages = rows_of(queries.read_table(spark, sample_dir, "pages"), "page_id", "url", "html")
+    expected = [(page_id, url, text := article_text(page), len(text)) for page_id, url, page in pages]
+    assert_same_rows(queries.page_texts(spark, sample_dir), expected)
+
+
+def test_the_host_votes_out_what_its_template_repeats_within_articles(spark):
+    def row(host: str, article: int, quote: str, is_voted_out: bool) -> tuple:
+        text, appeal = prose(article, 60), "Join our club!"
+        page = f"<article><h2 class=k>Facts</h2><p>{text}<p class=q>{quote}<div class=z><p>{appeal}</div></article>"
+        kept = ["Facts", text, quote] if is_voted_out else ["Facts", text, quote, appeal]
+        return article, f"https://{host}/", page, "\n\n".join(kept)
+
+    rows = [row("a.example", article, f"Quote {max(article, 2)}", True) for article in range(8)]
+    rows += [row("copies.example", 9, "Quote", False)] * 5
+    found = extract_main_text(table(spark, PAGES, [row[:3] for row in rows]))
+    assert_same_rows(found.select("page_id", "text"), [(row[0], row[3]) for row in rows])
+
+
 def test_paths_leave_out_what_changes_from_page_to_page():
     page = "<body class=home><div id=wrap><div class='post-{} tag-{}'><p>text"
     first, second = (Outline(page.format(*parts)).ballot() for parts in [(7, "a"), (1234, "b")])
