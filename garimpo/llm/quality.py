@@ -8,24 +8,22 @@ knows the compressed size itself, because no dictionary makes a difference to a
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garimpo.llm.texts import id_and_text, text_blocks, whole_text
-from garimpo.plans.concurrency import concurrently
+from garimpo.llm.texts import id_and_text, whole_text
 from garimpo.plans.scratch import materialize
 from garimpo.sources.formats import small_table
 
 SAMPLE_ROWS = 20_000
+DICTIONARY_ROWS = 1_000
 WINDOW_BYTES = 512
-# Each dictionary is trained on at most this many windows, so the text that leaves the executors is bounded too.
-TRAINING_WINDOWS = 8192
 DICTIONARY_BYTES = 64 * 2**10
 
 _LEVEL = 3
@@ -78,33 +76,25 @@ class CompressionClassifier:
         return F.arrow_udf(chances, "double")(whole_text(text))
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
-    """Up to ``sample_rows`` documents with their ``label``; every second one of each label is ``for_dictionary``."""
+def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, dictionary_rows: int) -> DataFrame:
+    """Up to ``sample_rows`` documents with their ``label``, each either ``for_dictionary`` or for calibration."""
     agreed = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = agreed.where(F.col("label").isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).collect()
-    rows = [
-        (row.doc_id, label, place % 2 == 0)
-        for label in (0, 1)
-        for place, row in enumerate(row for row in drawn if row.label == label)
-    ]
+    ids = [[row.doc_id for row in drawn if row.label == label] for label in (0, 1)]
+    # From equally many documents, neither dictionary is the better one merely for being fuller.
+    each = min(dictionary_rows, *(len(of_label[::2]) for of_label in ids))
+    rows = [(doc_id, label, True) for label in (0, 1) for doc_id in ids[label][::2][:each]]
+    rows += [(doc_id, label, False) for label in (0, 1) for doc_id in ids[label][1::2]]
     chosen = small_table(docs.sparkSession, rows, StructType.fromDDL("doc_id long, label int, for_dictionary boolean"))
-    return materialize(id_and_text(docs).join(F.broadcast(chosen), "doc_id"))
-
-
-def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        windows = [window for text in block["text"].to_pylist() for window in _windows(text)]
-        yield pa.record_batch({"window": pa.array(windows, pa.binary())})
+    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    return materialize(sample.groupBy(*chosen.columns).agg(F.min("text").alias("text")))
 
 
 def _training_windows(sample: DataFrame, label: int) -> list[bytes]:
-    """Distinct windows, drawn evenly from the whole texts of one label."""
-    texts = sample.where(F.col("for_dictionary") & (F.col("label") == label)).select("text")
-    windows = texts.mapInArrow(_cut_windows, "window binary").distinct().select(F.xxhash64("window").alias("lot"), "*")
-    # Collected directly, the leading windows of every partition would all be sent to the client.
-    drawn = windows.orderBy("lot").limit(TRAINING_WINDOWS).agg(F.sort_array(F.collect_list(F.struct("*")))["window"])
-    return list(map(bytes, drawn.first()[0]))
+    """All distinct windows of the dictionary texts of one label, in a pseudo-random order."""
+    texts = sample.where(F.col("for_dictionary") & (F.col("label") == label)).select("text").toArrow()["text"]
+    return sorted({window for text in texts for window in _windows(text.as_py())}, key=xxhash.xxh3_128_digest)
 
 
 def _train_dictionary(windows: list[bytes]) -> bytes:
@@ -135,36 +125,40 @@ def _calibrate(measures: np.ndarray, is_good: np.ndarray) -> list[float]:
     return weights.tolist()
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> CompressionClassifier:
-    """Fit on a pseudo-random sample of the labelled documents: half for the dictionaries, half for calibration.
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, dictionary_rows: int = DICTIONARY_ROWS
+) -> CompressionClassifier:
+    """Fit on the whole texts of a pseudo-random sample of the labelled documents.
+
+    Every second document of each label serves for calibration. The dictionaries learn from equally many of the others.
 
     Labels that are null, contradict each other, or have a null id or no document are ignored; repeated ones count once.
-    Unless both labels occur twice, every text gets the same score, which is 0.5 if there are no labels. Only the text
-    enters a score, and other columns are ignored.
+    So do documents with one id, by their least text. Unless both labels occur twice, every text gets the same score,
+    which is 0.5 if there are no labels. Only the text enters a score, and other columns are ignored.
 
     Args:
         labels: Rows with ``doc_id`` and ``label``, 1 for good and 0 for bad.
         sample_rows: The most labelled documents to learn from.
+        dictionary_rows: The most of those that each dictionary learns from. Only their texts leave the executors.
     """
-    sample = _labelled_sample(docs, labels, sample_rows)
-    good, bad = concurrently(docs.sparkSession, [partial(_training_windows, sample, label) for label in (1, 0)])
-    # From equal amounts of text, neither dictionary is the better one merely for being fuller.
-    windows = min(len(good), len(bad))
-    raw = CompressionClassifier(_train_dictionary(good[:windows]), _train_dictionary(bad[:windows]))
+    sample = _labelled_sample(docs, labels, sample_rows, dictionary_rows)
+    raw = CompressionClassifier(*(_train_dictionary(_training_windows(sample, label)) for label in (1, 0)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             saving, size = raw.measures(batch["text"]).T
-            yield pa.record_batch({"doc_id": batch["doc_id"], "saving": saving, "size": size, "label": batch["label"]})
+            yield pa.record_batch({"saving": saving, "size": size, "label": batch["label"]})
 
-    columns = "doc_id long, saving double, size double, label int"
-    unseen = sample.where("NOT for_dictionary").mapInArrow(measure, columns)
-    one_per_id = unseen.groupBy("doc_id").agg(F.min(F.array("saving", "size", "label")))
-    measured = np.array(sorted(values for _, values in one_per_id.collect())).reshape(-1, 3)
+    unseen = sample.where("NOT for_dictionary").mapInArrow(measure, "saving double, size double, label int")
+    measured = np.array(sorted(unseen.collect())).reshape(-1, 3)
     *slopes, intercept = _calibrate(measured[:, :2], measured[:, 2] == 1)
     return replace(raw, slopes=tuple(slopes), intercept=intercept)
 
 
 def keep_good(docs: DataFrame, classifier: CompressionClassifier, threshold: float) -> DataFrame:
-    """The rows, unchanged and repeats included, whose text scores at least ``threshold``."""
+    """The rows, unchanged and repeats included, whose text scores at least ``threshold``.
+
+    Null and empty texts all get one score, and long ones are scored whole. No column is added, so none can clash, and
+    an empty table stays empty.
+    """
     return docs.where(classifier.score("text") >= threshold)

@@ -1,10 +1,13 @@
 """The compression classifier. The corrupted texts are made up for the test."""
 
+import math
+
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from garimpo.llm import queries
+from garimpo.llm import quality, queries
 from garimpo.llm.quality import fit_classifier, keep_good
 from tests.llm.corpora import prose
 from tests.support import assert_same_rows, rows_of, table
@@ -45,6 +48,31 @@ def test_unusable_labels_and_partitioning_change_nothing(spark, docs, labels, cl
     assert fit_classifier(docs.repartition(5), table(spark, LABELS, noisy), sample_rows=150) == classifier
 
 
+def test_scores_equal_a_plain_recomputation(odd_docs, classifier):
+    def compressed_size(content: bytes, dictionary: bytes) -> int:
+        prepared = zstandard.ZstdCompressionDict(dictionary)
+        compress = zstandard.ZstdCompressor(3, prepared, write_content_size=False, write_dict_id=False).compress
+        return 128 + sum(len(compress(content[start : start + 512])) for start in range(0, len(content), 512))
+
+    for text, score in rows_of(odd_docs.select("text", classifier.score("text").alias("chance"))):
+        content = (text or "").encode()
+        good, bad = (compressed_size(content, one) for one in (classifier.good_dictionary, classifier.bad_dictionary))
+        odds = np.dot(classifier.slopes, [bad - good, (bad + good) / 2]) / (len(content) + 256) + classifier.intercept
+        assert math.isclose(score, 1 / (1 + math.exp(-odds)))
+
+
+def test_the_dictionaries_learn_from_equally_many_whole_texts_however_long_or_repeated(spark, monkeypatch):
+    texts = {number: prose(number, 300_000) if number < 6 else junk(number, 100) for number in range(20)}
+    docs, labels = table(spark, DOCS, [*texts.items()] * 2), table(spark, LABELS, [(n, int(n < 6)) for n in texts])
+    learnt = []
+    monkeypatch.setattr(quality, "_train_dictionary", lambda windows: learnt.append(set(windows)) or b" ")
+    fit_classifier(docs, labels, dictionary_rows=2)
+
+    for windows in learnt:
+        sources = [text.encode() for text in texts.values() if text.encode()[:512] in windows]
+        assert len(sources) == 2 and sum(map(len, windows)) == sum(map(len, sources))
+
+
 def test_odd_documents_all_get_a_probability(odd_docs, classifier):
     scores = dict(rows_of(odd_docs.select("text", classifier.score("text").alias("chance"))))
     assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == scores[""]
@@ -60,6 +88,6 @@ def test_too_few_labels_give_every_text_the_same_score(spark, odd_docs, known, s
 
 def test_held_out_scores_of_the_sample_are_accurate_and_calibrated(spark, sample_dir):
     labelled = queries.quality_scores(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
-    quality, predicted, score = np.array(rows_of(labelled.where(F.col("held_out")), "quality", "predicted", "score")).T
-    assert (predicted == (score >= 0.3)).all() and (predicted == quality).mean() > 0.93
-    assert np.square(score - quality).mean() < quality.var() / 2
+    label, predicted, score = np.array(rows_of(labelled.where(F.col("held_out")), "quality", "predicted", "score")).T
+    assert (predicted == (score >= 0.3)).all() and (predicted == label).mean() > 0.93
+    assert np.square(score - label).mean() < label.var() / 2
