@@ -38,6 +38,8 @@ SITE_RULES = [
 # Words in an address that mark adult, gambling, drug, spam and advertising sites, and innocent uses of them.
 BLOCKED_WORDS = "adult porn xxx bets betting casino poker pills viagra phishing spam ads adserver".split()
 ALLOWED_PHRASES = ["adult^education", "young^adult", "anti^spam"]
+# Shapes of address that mark advertising servers, bought attention and disguised programs.
+BLOCKED_SHAPES = ["banner*^click", "buy^*followers", "free^*crack", "download^*.pdf.exe"]
 
 URL_RULES_SQL = """
 WITH located AS (
@@ -53,11 +55,16 @@ WITH located AS (
 )
 SELECT page_id, host, path, site || prefix AS rule,
        CASE WHEN verdict IS NOT NULL THEN verdict
-            WHEN regexp_matches(words, ' (adult education|young adult|anti spam) ') THEN 'allow'
-            WHEN regexp_matches(words,
+            WHEN regexp_matches(unexcused,
                 ' (adult|porn|xxx|bets|betting|casino|poker|pills|viagra|phishing|spam|ads|adserver) ') THEN 'block'
+            WHEN regexp_matches(unexcused, ' (banner.* click|buy .*followers|free .*crack) ') THEN 'block'
+            WHEN regexp_matches(address, '(?is)(^|[^a-z0-9])download[^a-z0-9].*[.]pdf[.]exe([^a-z0-9]|$)') THEN 'block'
             ELSE 'allow' END AS verdict
-FROM (SELECT *, ' ' || lower(regexp_replace(address, '[^A-Za-z0-9]', ' ', 'g')) || ' ' AS words FROM located)
+FROM (
+    SELECT *, ' ' || lower(regexp_replace(address, '[^A-Za-z0-9]', ' ', 'g')) || ' ' AS words,
+           regexp_replace(words, '\\b(adult education|young adult|anti spam)\\b', ' ', 'g') AS unexcused
+    FROM located
+)
 LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
 """
@@ -149,7 +156,7 @@ def byte_token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by the longest site rule that fits, or else by the words in its address."""
-    phrases = {ALLOW: ALLOWED_PHRASES, BLOCK: BLOCKED_WORDS}
+    phrases = {ALLOW: ALLOWED_PHRASES, BLOCK: BLOCKED_WORDS + BLOCKED_SHAPES}
     patterns = [(f"^{phrase}^", verdict) for verdict in phrases for phrase in phrases[verdict]]
     rules = site_rules(_literal_rows(spark, SITE_RULES, "host", "path", "verdict"))
     rules = rules.union(pattern_rules(_literal_rows(spark, patterns, "pattern", "verdict")))

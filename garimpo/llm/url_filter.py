@@ -72,6 +72,9 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     """
     pattern = F.col("pattern")
     expression = F.replace(_escaped(pattern, r"[\p{Punct}&&[^*^]]"), F.lit("*"), F.lit(".*"))
+    # At either end of a pattern the character is only looked at, so that two matches can share it.
+    for end, look in ((r"\A\^", "(?<![a-z0-9])"), (r"\^\z", "(?![a-z0-9])")):
+        expression = F.regexp_replace(expression, end, look)
     expression = F.replace(expression, F.lit("^"), F.lit(r"(?:\A|[^a-z0-9]|\z)"))
     whole_tokens = F.regexp_extract_all(pattern, F.lit("(?<=[^A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])"), 0)
     tokens = _tokens(F.array_join(whole_tokens, " "))
@@ -86,13 +89,30 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return counted.groupBy(*_RULE).agg(F.min(rarity)["token"].alias("token"))
 
 
+def _deciding(fitting: Column, address: Column) -> Column:
+    """The first of the rules that fit an address, once the allowing patterns have cancelled what they overlap."""
+
+    def still_fits(rule: Column) -> Column:
+        def blank_out(rest: Column, other: Column) -> Column:
+            cancels = other["is_exception"] & (other["shortness"] <= rule["shortness"])
+            return F.when(cancels, F.regexp_replace(rest, other["expression"], F.lit(" "))).otherwise(rest)
+
+        uncancelled = F.regexp_like(F.aggregate(fitting, address, blank_out), rule["expression"])
+        return rule["is_site_rule"] | rule["is_exception"] | uncancelled
+
+    return F.array_min(F.filter(fitting, still_fits))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """For every page: ``page_id``, ``host``, ``path``, the deciding ``rule``, ``is_site_rule`` and the ``verdict``.
 
-    Of the rules that fit, site rules beat patterns, then the longest wins, then allow beats block, then the first in
-    text order. Where none fits, the rule is null and the verdict is ``default``. A null or empty URL, or one without
-    ``://``, has an empty host and path. URLs may have any length. Repeated rows and null ids each get their own result
-    row, other columns are ignored, and no pages give no rows.
+    Of the rules that fit, site rules come first. An allowing pattern is an exception: it cancels just those matches of
+    patterns no longer than itself that it overlaps, and decides only if no other match is left. Then the longest rule
+    wins, then allow beats block, then the first in text order. Where none fits, the rule is null and the verdict is
+    ``default``.
+
+    A null or empty URL, or one without ``://``, has an empty host and path. URLs may have any length. Repeated rows and
+    null ids each get their own result row, other columns are ignored, and no pages give no rows.
 
     Args:
         pages: Rows with ``page_id`` and ``url``.
@@ -107,11 +127,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     index = materialize(index_rules(rules, url_tokens))
     candidates = salted_join(url_tokens, index, ["token"], sampled_hot_values(url_tokens, "token"), "address")
-    precedence = F.struct(~F.col("is_site_rule"), -F.length("rule"), "verdict", "rule", "is_site_rule")
+    is_pattern, shortness = ~F.col("is_site_rule"), (-F.length("rule")).alias("shortness")
+    is_exception = (is_pattern & (F.col("verdict") == ALLOW)).alias("is_exception")
+    precedence = F.struct(is_pattern, is_exception, shortness, "verdict", "rule", "is_site_rule", "expression")
     host_and_path = F.regexp_extract("address", "[^?#]*", 0)
     subject = F.when(F.col("is_site_rule"), host_and_path).otherwise(F.col("address"))
     fitting = candidates.where(F.regexp_like(subject, "expression"))
-    decided = fitting.groupBy("address", "salt").agg(F.min(precedence).alias("best"))
+    by_address = fitting.groupBy("address", "salt").agg(F.sort_array(F.collect_set(precedence)).alias("fitting"))
+    decided = by_address.withColumn("best", _deciding(F.col("fitting"), F.col("address")))
 
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     judged = located.join(decided, ["address", "salt"], "left")

@@ -72,6 +72,13 @@ def test_the_query_and_its_sql_judge_the_whole_address(spark, tmp_path):
         ("https://example.com#a\npoker", "block"),
         ("https://example.com/?topic=adult-education", "allow"),
         ("https://example.net/en/?to=casino", "allow"),
+        ("https://casino.example.com/x#anti-spam", "block"),
+        ("https://example.com/anti-spam/spam", "block"),
+        ("https://example.com/anti-spam-anti-spam/young-adult", "allow"),
+        ("https://example.com/buy/10k-real-followers", "block"),
+        ("https://example.com/buyers/followers", "allow"),
+        ("https://example.com/download/invoice.PDF.exe?now", "block"),
+        ("https://example.com/download/invoice.pdf", "allow"),
         ("casino?poker", "allow"),
         (None, "allow"),
     ]
