@@ -8,20 +8,24 @@ reranked by exact inner product.
 How wide a window must be depends on the data, from a few rows for tight clusters to a good part of the table for evenly
 spread vectors. So it is measured: a bounded sample of the queries is answered by brute force, and the window is the
 narrowest that holds the wanted share of their true neighbours.
+
+A long vector can win from a wider angle than a short one. So each curve runs through bands of similar length in turn,
+and a query has a window in each band. It skips the bands that are too short to beat what the longest ones gave it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.functions.constants import constant
-from garimpo.llm.vectors import MATCHES, SearchSpace, as_lists, as_matrix, finite_vectors, search_tiles
+from garimpo.llm.vectors import MATCHES, SearchSpace, as_lists, as_matrix, finite_vectors, search_tiles, squared_length
 from garimpo.plans.scratch import materialize
 
 CURVES = 8
@@ -36,6 +40,8 @@ _AXES, _BITS = 12, 5
 # The grid spans this many standard deviations of each axis, and is shifted by up to half of one either way.
 _GRID_DEVIATIONS = 8
 _QUERIES_AT_ONCE = 64
+# The squared length halves from each band to the next. The last one takes all shorter vectors too.
+_BANDS = 24
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -112,22 +118,29 @@ def _count_within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         seen += indexed.sum()
 
 
+def _band(longest: float) -> Column:
+    halvings = F.nanvl(2 * math.log2(longest) - F.log2(squared_length()), F.lit(0.0))
+    return F.greatest(F.least(F.floor(halvings), F.lit(_BANDS - 1)), F.lit(0)).cast("int")
+
+
 def curve_positions(space: SearchSpace, curves: Curves) -> tuple[DataFrame, DataFrame]:
     """For the searches and for the candidates: each ``vec_id`` with the ``position`` at which it meets each ``curve``.
 
-    A position counts the candidates before it: those of the earlier key ranges, and those within its own range.
-    The searches keep their ``vector``. The candidates, being many, are sorted without it.
+    A position counts the candidates before it: those of the earlier key ranges, and those within its own range. A
+    candidate lies in one ``band``, and a search in every band that has any. Both are sorted without their vectors.
     """
     width = space.width
 
     def keys(vectors: pa.Array) -> pa.Array:
         return as_lists(curves.keys(as_matrix(vectors, width)))
 
-    searches = space.searches.select("vec_id", F.lit(0).alias("indexed"), "vector")
-    rows = searches.union(space.candidates.select("vec_id", F.lit(1), "vector"))
-    carried = F.when(F.col("indexed") == 0, F.col("vector")).alias("vector")
+    own_band = _band(space.longest)
+    all_bands = constant([band for (band,) in space.candidates.select(own_band).distinct().collect()], "array<int>")
+    rows = space.candidates.select("vec_id", "vector", F.lit(1).alias("indexed"), F.array(own_band).alias("band"))
+    rows = rows.union(space.searches.select("vec_id", "vector", F.lit(0), all_bands))
     on_curves = F.posexplode(F.arrow_udf(keys, "array<long>")("vector")).alias("curve", "key")
-    ranged = rows.select("vec_id", "indexed", carried, on_curves).orderBy("curve", "key", "vec_id", "indexed")
+    rows = rows.select("vec_id", "indexed", "band", on_curves).withColumn("band", F.explode("band"))
+    ranged = rows.orderBy("curve", "band", "key", "vec_id", "indexed")
     ranged = ranged.withColumn("range", F.spark_partition_id()).drop("key")
     counted = materialize(ranged.mapInArrow(_count_within_range, f"{ranged.schema.toDDL()}, before long"))
 
@@ -135,12 +148,19 @@ def curve_positions(space: SearchSpace, curves: Curves) -> tuple[DataFrame, Data
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
     earlier_curves = F.col("curve").cast("long") * space.candidate_count
     position = constant(starts, "array<bigint>")[F.col("range")] + F.col("before") - earlier_curves
-    placed = ["vec_id", "curve", position.alias("position")]
-    return counted.where("indexed = 0").select(*placed, "vector"), counted.where("indexed = 1").select(*placed)
+    placed = ["vec_id", "curve", "band", position.alias("position")]
+    return counted.where("indexed = 0").select(*placed), counted.where("indexed = 1").select(*placed)
+
 
+class Reach(NamedTuple):
+    """How many ``positions`` a window takes to either side, and the last band that every search visits."""
 
-def fit_reach(space: SearchSpace, searches: DataFrame, candidates: DataFrame, target_recall: float) -> int:
-    """How many positions to either side the windows must reach to hold ``target_recall`` of the true neighbours."""
+    positions: int
+    usual_band: int
+
+
+def fit_reach(space: SearchSpace, searches: DataFrame, candidates: DataFrame, target_recall: float) -> Reach:
+    """The windows that hold ``target_recall`` of the true neighbours, and the first bands that hold half of them."""
     probe_ids, probes = space.sample(space.searches, PROBE_QUERIES)
     width, depth = space.width, space.depth
 
@@ -151,11 +171,59 @@ def fit_reach(space: SearchSpace, searches: DataFrame, candidates: DataFrame, ta
     truth = space.best(space.candidates.mapInArrow(brute_force, MATCHES.format(score_type="double")))
     # There are at most PROBE_QUERIES * depth true pairs, each with a row per curve.
     located = candidates.join(F.broadcast(truth.where("search_id != vec_id")), "vec_id")
-    centres = searches.selectExpr("vec_id AS search_id", "curve", "position AS centre")
-    paired = centres.join(F.broadcast(located), ["search_id", "curve"])
-    nearest = paired.groupBy("search_id", "vec_id").agg(F.min(F.abs(F.col("position") - F.col("centre"))).alias("gap"))
-    gaps = sorted(row.gap for row in nearest.collect())
-    return max(depth, gaps[math.ceil(target_recall * len(gaps)) - 1] if gaps else 0)
+    centres = searches.selectExpr("vec_id AS search_id", "curve", "band", "position AS centre")
+    paired = centres.join(F.broadcast(located), ["search_id", "curve", "band"])
+    gap = F.min(F.abs(F.col("position") - F.col("centre"))).alias("gap")
+    nearest = paired.groupBy("search_id", "vec_id", "band").agg(gap).collect()
+    gaps, bands = (sorted(row[name] for row in nearest) or [0] for name in ("gap", "band"))
+    return Reach(max(depth, gaps[math.ceil(target_recall * len(gaps)) - 1]), bands[len(bands) // 2])
+
+
+def search_windows(space: SearchSpace, windows: DataFrame, candidates: DataFrame, segment_rows: int) -> DataFrame:
+    """The best matches of each search in each of its windows, from position ``first`` to ``last`` of a curve."""
+    width, depth = space.width, space.depth
+
+    def search(asked: pa.Table, segment: pa.Table) -> pa.Table:
+        asked, segment = asked.sort_by("first"), segment.sort_by("position")
+        positions, ids = segment["position"].to_numpy(), segment["vec_id"].to_numpy()
+        vectors, found = as_matrix(segment["vector"], width), []
+        for group in asked.to_batches(_QUERIES_AT_ONCE):
+            first, last = (group[end].to_numpy()[:, None] for end in ("first", "last"))
+            near = slice(*np.searchsorted(positions, [first.min(), last.max() + 1]))
+            in_window = (positions[near] >= first) & (positions[near] <= last)
+            own = group["vec_id"].to_numpy(), as_matrix(group["vector"], width)
+            found.append(_rerank(*own, ids[near], vectors[near], depth, in_window))
+        return pa.Table.from_batches(found)
+
+    def segment_of(position: str) -> Column:
+        return F.floor(F.col(position) / segment_rows)
+
+    visits = windows.withColumn("segment", F.explode(F.sequence(segment_of("first"), segment_of("last"))))
+    segments = candidates.join(space.candidates, "vec_id").withColumn("segment", segment_of("position"))
+    return search_tiles(visits, segments, ["curve", "band", "segment"], search, "double", TILE_QUERIES)
+
+
+def plan_search(
+    space: SearchSpace, curves: Curves, target_recall: float, segment_rows: int = SEGMENT_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """All windows that are searched, and the matches in them."""
+    searches, candidates = curve_positions(space, curves)
+    reach, band, position = fit_reach(space, searches, candidates, target_recall), F.col("band"), F.col("position")
+    sizes = dict(candidates.where("curve = 0").groupBy("band").count().collect())
+    starts = constant(list(accumulate((sizes.get(number, 0) for number in range(_BANDS)), initial=0)), "array<bigint>")
+    first = F.greatest(position - reach.positions, starts[band]).alias("first")
+    last = F.least(position + reach.positions, starts[band + 1] - 1).alias("last")
+    windows = searches.select("vec_id", "curve", "band", first, last).join(space.searches, "vec_id")
+
+    usual = windows.where(band <= reach.usual_band)
+    matches = search_windows(space, usual, candidates, segment_rows)
+    if max(sizes, default=0) <= reach.usual_band:
+        return usual, matches
+    matches = materialize(space.best(matches).drop("place"))
+    best_possible = F.sqrt(squared_length() / F.pow(2, band)) * (space.longest * (1 + 1e-9))
+    further = windows.where(band > reach.usual_band).join(space.scores_to_beat(matches), "vec_id", "left")
+    further = further.where(F.isnull("to_beat") | (best_possible >= F.col("to_beat"))).drop("to_beat")
+    return usual.union(further), matches.union(search_windows(space, further, candidates, segment_rows))
 
 
 def nearest_neighbours(
@@ -184,24 +252,4 @@ def nearest_neighbours(
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     space = SearchSpace.of(finite_vectors(queries.where(is_nonzero)), finite_vectors(candidates.where(is_nonzero)), k)
     curves = Curves.around(space.sample(space.candidates, CURVE_SAMPLE)[1], curve_count, seed)
-    search_places, candidate_places = curve_positions(space, curves)
-    reach, width, depth = fit_reach(space, search_places, candidate_places, target_recall), space.width, space.depth
-
-    def search(asked: pa.Table, segment: pa.Table) -> pa.Table:
-        asked, segment = asked.sort_by("position"), segment.sort_by("position")
-        positions, ids = segment["position"].to_numpy(), segment["vec_id"].to_numpy()
-        vectors, found = as_matrix(segment["vector"], width), []
-        for group in asked.to_batches(_QUERIES_AT_ONCE):
-            centres = group["position"].to_numpy()[:, None]
-            near = slice(*np.searchsorted(positions, [centres.min() - reach, centres.max() + reach + 1]))
-            in_window = (positions[near] >= centres - reach) & (positions[near] <= centres + reach)
-            own = group["vec_id"].to_numpy(), as_matrix(group["vector"], width)
-            found.append(_rerank(*own, ids[near], vectors[near], depth, in_window))
-        return pa.Table.from_batches(found)
-
-    position, last = F.col("position"), max(0, space.candidate_count - 1)
-    ends = F.greatest(position - reach, F.lit(0)), F.least(position + reach, F.lit(last))
-    visited = F.explode(F.sequence(*(F.floor(end / segment_rows) for end in ends)))
-    windows = search_places.withColumn("segment", visited)
-    segments = candidate_places.join(space.candidates, "vec_id").withColumn("segment", F.floor(position / segment_rows))
-    return space.answers(search_tiles(windows, segments, ["curve", "segment"], search, "double", TILE_QUERIES))
+    return space.answers(plan_search(space, curves, target_recall, segment_rows)[1])

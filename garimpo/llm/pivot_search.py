@@ -4,11 +4,16 @@ Candidates are scaled into the unit ball and lifted onto the sphere by one more
 There a greater inner product is a smaller distance (Neyshabur and Srebro, ICML 2015). Each candidate's distances to
 many pivots are computed once. The largest difference from the query's own is a lower bound of their distance, so
 candidates are scored in order of that bound until it passes the k-th best distance (Micó, Oncina and Vidal, 1994).
+
+The same bound works for whole blocks. Candidates are grouped by their nearest pivots, and the range of a group's
+distances to each pivot is kept. A query gets a radius from the most promising blocks, and is then sent only to those
+that can hold anything within that radius.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +21,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.llm.vectors import SearchSpace, as_lists, as_matrix, finite_vectors, search_tiles
+from garimpo.plans.ordering import ascending, numbered
+from garimpo.plans.scratch import materialize
 
 PIVOTS = 32
 PIVOT_SAMPLE = 1024
 BLOCK_ROWS = 16_384
-TILE_QUERIES = 256
+# The ranges reach every task, so consecutive blocks share theirs if there would be more than about this many.
+MOST_REGIONS = 16_384
 
 # Distances on the sphere are at most 2, and are stored as whole ticks in 16 bits.
 _TICKS = 16_000
 # Rounding two distances down, and floating point, can overstate a bound by less than this many ticks.
 _SLACK_TICKS = 2
 _LONG = np.iinfo(np.int64)
+_SORTING_PIVOTS = 4
+_FIRST_VISITS = 2
+_QUERIES_AT_ONCE = 64
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -59,6 +70,47 @@ class Pivots:
         """The distance of each candidate to each pivot."""
         return _ticks(_lifted(candidates / self.longest) @ self.points.T).astype(np.int16)
 
+    def distances(self, query: np.ndarray) -> np.ndarray:
+        """The distance of a query to each pivot."""
+        return _ticks(self.points[:, :-1] @ query / (np.linalg.norm(query) or 1)).astype(np.int16)
+
+    def may_overflow(self, query: np.ndarray) -> bool:
+        return np.linalg.norm(query) * self.longest >= 2**62
+
+    def radius(self, query: np.ndarray, score: int | None) -> float:
+        """The distance within which all candidates lie that have at least a score, if one is known.
+
+        A zero query ties with everything, and so may scores that leave the range of a long. Neither allows stopping.
+        """
+        best_possible = float(np.linalg.norm(query)) * self.longest
+        return float(_ticks(score / best_possible)) if score is not None and 0 < best_possible < 2**62 else math.inf
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Runs of consecutive blocks, each with the least, mean and greatest distance of its candidates to each pivot."""
+
+    first_blocks: np.ndarray
+    last_blocks: np.ndarray
+    least: np.ndarray
+    mean: np.ndarray
+    greatest: np.ndarray
+
+    def _bounds(self, distances: np.ndarray) -> np.ndarray:
+        return np.maximum(self.least - distances, distances - self.greatest).max(axis=1, initial=0) - _SLACK_TICKS
+
+    def most_promising(self, distances: np.ndarray) -> np.ndarray:
+        """A block of each of the few regions with the least bound; of those that tie, the ones most like the query."""
+        unlikeness = np.abs(self.mean - distances).sum(axis=1)
+        return self.first_blocks[np.lexsort((unlikeness, self._bounds(distances)))[:_FIRST_VISITS]]
+
+    def others_within(self, distances: np.ndarray, radius: float) -> np.ndarray:
+        """All other blocks that can have a candidate within a radius of the query."""
+        near = self._bounds(distances) <= radius
+        sizes = self.last_blocks[near] - self.first_blocks[near] + 1
+        blocks = np.repeat(self.last_blocks[near] + 1 - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        return np.setdiff1d(blocks, self.most_promising(distances))
+
 
 def _lifted(in_ball: np.ndarray) -> np.ndarray:
     return np.column_stack([in_ball, np.sqrt(np.maximum(0, 1 - np.square(in_ball).sum(axis=1)))])
@@ -69,16 +121,21 @@ def _ticks(cosines: np.ndarray | float) -> np.ndarray:
 
 
 def eliminate(
-    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, table: np.ndarray, pivots: Pivots, depth: int
+    query: np.ndarray,
+    vectors: np.ndarray,
+    ids: np.ndarray,
+    table: np.ndarray,
+    pivots: Pivots,
+    depth: int,
+    to_beat: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the ``depth`` best vectors, and how many were scored. The table has a row per pivot."""
-    length = float(np.linalg.norm(query))
-    own_distances = _ticks(pivots.points[:, :-1] @ query / (length or 1)).astype(np.int16)
-    bounds = np.abs(table - own_distances[:, None]).max(axis=0) - _SLACK_TICKS
-    order = np.argsort(bounds, kind="stable")
-    # A zero query ties with everything, and so may scores that leave the range of a long. Neither allows stopping.
-    may_overflow = length * pivots.longest >= 2**62
-    best_ids, best_scores, scored, radius = ids[:0], ids[:0], 0, math.inf
+    """The ids and scores of the ``depth`` best vectors, and how many were scored. The table has a row per pivot.
+
+    Vectors that fall short of a score ``to_beat`` may be missing.
+    """
+    bounds = np.abs(table - pivots.distances(query)[:, None]).max(axis=0) - _SLACK_TICKS
+    order, may_overflow = np.argsort(bounds, kind="stable"), pivots.may_overflow(query)
+    best_ids, best_scores, scored, radius = ids[:0], ids[:0], 0, pivots.radius(query, to_beat)
     while scored < len(order) and bounds[order[scored]] <= radius:
         batch = order[scored : 2 * scored + 4 * depth]
         batch = batch[bounds[batch] <= radius]
@@ -87,15 +144,89 @@ def eliminate(
             scores = np.clip(unbounded, _LONG.min, _LONG.max).astype(np.int64)
         else:
             scores = vectors.take(batch, axis=0) @ query
-        contends = scores >= (best_scores[-1] if len(best_scores) == depth else _LONG.min)
-        best_ids, best_scores = np.append(best_ids, ids[batch[contends]]), np.append(best_scores, scores[contends])
-        kept = np.lexsort((best_ids, ~best_scores))[:depth]
-        best_ids, best_scores, scored = best_ids[kept], best_scores[kept], scored + len(batch)
-        if len(kept) == depth and length and not may_overflow:
-            radius = float(_ticks(best_scores[-1] / (length * pivots.longest)))
+        scored, contends = scored + len(batch), scores >= (_LONG.min if to_beat is None else to_beat)
+        if contends.any():
+            best_ids, best_scores = np.append(best_ids, ids[batch[contends]]), np.append(best_scores, scores[contends])
+            kept = np.lexsort((best_ids, ~best_scores))[:depth]
+            best_ids, best_scores = best_ids[kept], best_scores[kept]
+            if len(kept) == depth:
+                radius = pivots.radius(query, to_beat := best_scores[-1])
     return best_ids, best_scores, scored
 
 
+@dataclass(frozen=True)
+class PivotIndex:
+    """The stored pivot table of a search space: each candidate with its ``distances`` and its ``block``."""
+
+    space: SearchSpace
+    pivots: Pivots
+    rows: DataFrame
+    regions: Regions
+    block_rows: int
+
+    @classmethod
+    def of(cls, space: SearchSpace, pivot_count: int, block_rows: int, most_regions: int = MOST_REGIONS) -> Self:
+        pivots = Pivots.farthest_first(space.sample(space.candidates, PIVOT_SAMPLE)[1], space.longest, pivot_count)
+        width, count = space.width, len(pivots.points)
+
+        def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                table = pivots.table(as_matrix(batch["vector"], width))
+                nearest = np.argsort(table, axis=1, kind="stable")[:, :_SORTING_PIVOTS]
+                yield batch.append_column("distances", as_lists(table)).append_column("nearest", as_lists(nearest))
+
+        columns = "vec_id long, vector array<long>, distances array<short>, nearest array<long>"
+        tabulated = space.candidates.select("vec_id", F.col("vector").cast("array<long>")).mapInArrow(tabulate, columns)
+        lined_up = numbered(materialize(tabulated), ascending("nearest", "vec_id")).rows
+
+        def stretch(rows: int) -> Column:
+            """Numbers stretches of at most so many rows, and starts a new one with each nearest pivot."""
+            return F.expr(f"(position - 1) div {rows} + nearest[0]")
+
+        region_rows = block_rows * max(1, math.ceil(space.candidate_count / block_rows / most_regions))
+        rows = lined_up.withColumn("block", stretch(block_rows))
+        figures = (F.array(*(of(F.col("distances")[pivot]) for pivot in range(count))) for of in (F.min, F.avg, F.max))
+        found = rows.groupBy(stretch(region_rows).alias("region")).agg(F.min("block"), F.max("block"), *figures)
+        _, first, last, *ranges = found.toArrow().sort_by("region").columns
+        regions = Regions(first.to_numpy(), last.to_numpy(), *(as_matrix(one, count, np.int16) for one in ranges))
+        return cls(space, pivots, rows.select("vec_id", "vector", "distances", "block"), regions, block_rows)
+
+    def visits(self, matches: DataFrame | None = None) -> DataFrame:
+        """Each search with each most promising ``block``; or, given the matches there, with each that can beat them."""
+        pivots, regions, width, is_first = self.pivots, self.regions, self.space.width, matches is None
+
+        def blocks_of(query: np.ndarray, to_beat: int | None) -> np.ndarray:
+            own, radius = pivots.distances(query), pivots.radius(query, to_beat)
+            return regions.most_promising(own) if is_first else regions.others_within(own, radius)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in (some for batch in batches for some in pa.table(batch).to_batches(_QUERIES_AT_ONCE)):
+                blocks = map(blocks_of, as_matrix(some["vector"], width, np.int64), some["to_beat"].to_pylist())
+                yield some.append_column("blocks", pa.array(list(blocks), pa.list_(pa.int64())))
+
+        searches = self.space.searches.select("vec_id", F.col("vector").cast("array<long>"))
+        if is_first:
+            searches = searches.withColumn("to_beat", F.lit(None).cast("long"))
+        else:
+            searches = searches.join(self.space.scores_to_beat(matches), "vec_id", "left")
+        routed = searches.mapInArrow(route, "vec_id long, vector array<long>, to_beat long, blocks array<long>")
+        return materialize(routed).withColumn("block", F.explode("blocks")).drop("blocks")
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """The best matches of each visit. A block is copied only for as many searches again as it has candidates."""
+        pivots, width, depth = self.pivots, self.space.width, self.space.depth
+
+        def search_block(asked: pa.Table, block: pa.Table) -> pa.Table:
+            vectors, ids = as_matrix(block["vector"], width, np.int64), block["vec_id"].to_numpy()
+            table = np.ascontiguousarray(as_matrix(block["distances"], len(pivots.points), np.int16).T)
+            queries = zip(as_matrix(asked["vector"], width, np.int64), asked["to_beat"].to_pylist())
+            found, scores, _ = zip(*(eliminate(one, vectors, ids, table, pivots, depth, bar) for one, bar in queries))
+            search_ids = np.repeat(asked["vec_id"].to_numpy(), list(map(len, found)))
+            return pa.table({"search_id": search_ids, "vec_id": np.hstack(found), "score": np.hstack(scores)})
+
+        return search_tiles(visits, self.rows, ["block"], search_block, "long", self.block_rows)
+
+
 def exact_top_k(
     queries: DataFrame, candidates: DataFrame, k: int, pivot_count: int = PIVOTS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -112,25 +243,6 @@ def exact_top_k(
         block_rows: About how many candidates a task holds at once.
     """
     space = SearchSpace.of(finite_vectors(queries), finite_vectors(candidates), k)
-    pivots = Pivots.farthest_first(space.sample(space.candidates, PIVOT_SAMPLE)[1], space.longest, pivot_count)
-    width, depth = space.width, space.depth
-
-    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("distances", as_lists(pivots.table(as_matrix(batch["vector"], width))))
-
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        vectors, ids = as_matrix(block["vector"], width, np.int64), block["vec_id"].to_numpy()
-        table = np.ascontiguousarray(as_matrix(block["distances"], len(pivots.points), np.int16).T)
-        found = np.empty((2, len(asked), min(depth, len(ids))), np.int64)
-        for row, query in enumerate(as_matrix(asked["vector"], width, np.int64)):
-            found[0, row], found[1, row], _ = eliminate(query, vectors, ids, table, pivots, depth)
-        search_ids = np.repeat(asked["vec_id"].to_numpy(), found.shape[2])
-        return pa.table({"search_id": search_ids, "vec_id": found[0].ravel(), "score": found[1].ravel()})
-
-    blocks = max(1, math.ceil(space.candidate_count / block_rows))
-    integers = space.candidates.select("vec_id", F.col("vector").cast("array<long>"))
-    tabulated = integers.mapInArrow(tabulate, "vec_id long, vector array<long>, distances array<short>")
-    dealt = tabulated.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
-    everywhere = space.searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return space.answers(search_tiles(everywhere, dealt, ["block"], search, "long", TILE_QUERIES))
+    index = PivotIndex.of(space, pivot_count, block_rows)
+    first_matches = materialize(index.search(index.visits()))
+    return space.answers(first_matches.union(index.search(index.visits(first_matches))))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.plans.concurrency import concurrently
@@ -39,6 +39,10 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def squared_length() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.xxhash64("vector"))
 
@@ -71,7 +75,7 @@ class SearchSpace:
         distinct = queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         by_id = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
         leading = candidates.withColumn("place", by_id).where(F.col("place") <= k + 1).drop("place").distinct()
-        squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+        squares = squared_length()
         width, frequent = F.max(F.size("vector")), F.count_if(F.col("copies") >= MIN_HOT_ROWS)
         (searches, asked), (stored, seen) = concurrently(
             queries.sparkSession,
@@ -94,6 +98,11 @@ class SearchSpace:
         order = Window.partitionBy("search_id").orderBy(F.desc("score"), "vec_id")
         return matches.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= self.depth).distinct()
 
+    def scores_to_beat(self, matches: DataFrame) -> DataFrame:
+        """The ``vec_id`` of each search that has ``depth`` matches, with the last one's score as ``to_beat``."""
+        last = self.best(matches).where(F.col("place") == self.depth)
+        return last.groupBy(F.col("search_id").alias("vec_id")).agg(F.min("score").alias("to_beat"))
+
     def answers(self, matches: DataFrame) -> DataFrame:
         """Give every query the best matches of its search but itself: ``query_id``, ``rank``, ``vec_id``, ``score``."""
         in_order = F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found")

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from garimpo.llm import queries
-from garimpo.llm.curve_search import Curves, curve_positions, fit_reach, hilbert_keys, nearest_neighbours
-from garimpo.llm.pivot_search import Pivots, eliminate, exact_top_k, quantised
+from garimpo.llm.curve_search import Curves, curve_positions, fit_reach, hilbert_keys, nearest_neighbours, plan_search
+from garimpo.llm.pivot_search import PivotIndex, Pivots, eliminate, exact_top_k, quantised
 from garimpo.llm.vectors import SearchSpace, finite_vectors
+from garimpo.plans.scratch import materialize
 from tests.llm.brute_force import top_k
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_same_rows, duckdb_over, rows_of, table
@@ -57,6 +58,21 @@ def test_exact_search_of_odd_vectors_over_many_blocks(spark):
     assert_same_rows(found, top_k({vec_id: whole[vec_id] for vec_id in whole if vec_id % 3 == 0}, whole, 5))
 
 
+@pytest.mark.parametrize("most_regions", [1000, 5])
+def test_most_blocks_never_see_a_query_where_vectors_cluster(spark, most_regions):
+    points = np.floor(64 * clustered(4000, 16)).astype(np.int64)
+    vectors = finite_vectors(table(spark, "vec_id long, embedding array<long>", enumerate(points.tolist())))
+    space = SearchSpace.of(vectors.where("vec_id % 50 = 0"), vectors, 5)
+    index = PivotIndex.of(space, 32, 50, most_regions)
+    first_matches = materialize(index.search(index.visits()))
+    visits = index.visits(first_matches)
+    assert visits.count() < 0.1 * 80 * index.rows.select("block").distinct().count()
+
+    whole = dict(enumerate(points.tolist()))
+    expected = top_k({vec_id: whole[vec_id] for vec_id in range(0, 4000, 50)}, whole, 5)
+    assert_same_rows(space.answers(first_matches.union(index.search(visits))), expected)
+
+
 def test_exact_search_of_the_sample_matches_its_sql(spark, sample_dir):
     with duckdb_over(sample_dir) as connection:
         expected = connection.sql(queries.TOP_INNER_PRODUCTS_SQL).fetchall()
@@ -76,7 +92,30 @@ def test_windows_are_narrow_where_vectors_cluster(spark):
     space = SearchSpace.of(vectors.where("vec_id % 20 = 0"), vectors, 10)
     places = curve_positions(space, Curves.around(space.sample(space.candidates, 500)[1], 8, seed=0))
     assert sorted(rows_of(places[1], "curve", "position")) == list(product(range(8), range(4000)))
-    assert fit_reach(space, *places, target_recall=0.96) < 100
+    assert fit_reach(space, *places, target_recall=0.96).positions < 100
+
+
+def recall(found, vectors: dict[int, np.ndarray], k: int) -> float:
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), float)
+    pairs, truth = set(rows_of(found, "query_id", "vec_id")), set()
+    for query_id in ids[ids % 20 == 0]:
+        ranked = ids[np.lexsort((ids, -matrix @ vectors[query_id]))]
+        truth |= {(query_id, vec_id) for vec_id in ranked[ranked != query_id][:k]}
+    return len(pairs & truth) / len(truth)
+
+
+def test_windows_stay_small_where_clustered_vectors_differ_in_length(spark):
+    points = clustered(8000, 32) * np.random.default_rng(3).lognormal(size=(8000, 1)).astype(np.float32)
+    vectors = finite_vectors(table(spark, VECTORS, enumerate(points.tolist())))
+    space = SearchSpace.of(vectors.where("vec_id % 20 = 0"), vectors, 20)
+    windows, matches = plan_search(space, Curves.around(space.sample(space.candidates, 500)[1], 8, seed=0), 0.96)
+    assert windows.selectExpr("sum(last - first + 1)").first()[0] < 0.25 * 400 * 8000
+    assert recall(space.answers(matches), dict(enumerate(points)), 20) > 0.93
+
+
+def test_recall_of_the_query_on_the_sample(spark, sample_dir):
+    vectors = dict(rows_of(finite_vectors(queries.read_table(spark, sample_dir, "embeddings"))))
+    assert recall(queries.approximate_neighbours(spark, sample_dir), vectors, 20) >= 0.9
 
 
 def test_recall_on_evenly_spread_vectors_also_for_queries_that_were_no_probes(spark, as_if_large):
