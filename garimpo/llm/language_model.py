@@ -5,7 +5,8 @@ sent on as one compressed parcel per shard, so a frequent word costs one entry p
 hash, and n-grams by their first two words, which spreads frequent words and keeps each longer context whole. The task
 that receives a shard writes it to the shared folder as an Elias-Fano trie. Only file names leave the executors.
 
-Scoring needs no shuffle: each task maps the shards and looks up the distinct n-grams of its own blocks.
+Scoring looks up the distinct words and n-grams of each block of text. Like a broadcast, a model of few shards is mapped
+by every task. A larger one stays where it is: the questions are sent to its shards, each of which is opened only once.
 """
 
 import math
@@ -16,22 +17,39 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from garimpo.llm.elias_fano import PackedInts
 from garimpo.llm.model_files import map_sections, write_sections
-from garimpo.llm.ngram_trie import Smoothing, dequantise, encode_trie, prefix_levels, quantise, read_trie, tally
-from garimpo.llm.texts import Words, id_and_text, run_starts, shares_of_text, text_blocks
+from garimpo.llm.ngram_trie import (
+    Smoothing,
+    blank_codes,
+    dequantise,
+    encode_trie,
+    find_codes,
+    per_ngram,
+    prefix_levels,
+    quantise,
+    read_trie,
+    tally,
+)
+from garimpo.llm.parcels import PARCELS, Answering, ask_shards, equal_runs, pack, to_parcels, unpack, unpacked
+from garimpo.llm.texts import Words, id_and_text, shares_of_text, text_blocks
 from garimpo.plans.scratch import materialize, scratch_path
 
 ORDER = 3
 SHARD_TOKENS = 2_000_000
+# Every task maps a model of up to this many tries, or about 2 GB.
+MOST_MAPPED_SHARDS = 256
 # The count that the plain unigram score adds to every token's.
 ADDED_COUNT = 0.1
 
-_PARCELS = "shard int, entries long, parcel binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_BLOCKS = pa.schema(
+    {"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), **dict.fromkeys(["words", "tokens", "firsts"], pa.binary())}
+)
 _TEXT_BYTES_PER_SHARD_TOKEN = 32
 # A shard with so many times its share of the entries is first merged in up to this many parts.
 _CROWDED, _MERGE_PARTS = 2, 64
@@ -42,34 +60,10 @@ _END_HASH = 0
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal values, with its extent."""
-    starts = np.flatnonzero(run_starts(values)).tolist()
-    return zip(values[starts].tolist(), map(slice, starts, [*starts[1:], len(values)]))
-
-
-def _parcels(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Compress the rows of each run of one shard. Bytes of equal weight go together, since they are alike."""
-    width = max(int(column.max(initial=0)) for column in columns).bit_length() // 8 + 1
-    as_bytes = (column.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8) for column in columns)
-    planes = np.concatenate([column.T[:width] for column in as_bytes])
-    compress, header = zstandard.ZstdCompressor(1).compress, bytes([len(columns), width])
-    rows = [(shard, run.stop - run.start, header + compress(planes[:, run].tobytes())) for shard, run in _runs(shards)]
-    kinds = pa.struct({"shard": pa.int32(), "entries": pa.int64(), "parcel": pa.binary()})
-    return pa.RecordBatch.from_struct_array(pa.array(rows, kinds))
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The columns of each parcel."""
-    for parcel in (value.as_py() for batch in batches for value in batch["parcel"]):
-        planes = np.frombuffer(zstandard.decompress(parcel[2:]), np.uint8).reshape(parcel[0], parcel[1], -1)
-        yield sum(planes[:, place].astype(np.int64) << 8 * place for place in range(parcel[1]))
-
-
 def _gathered(batches: Iterable[pa.RecordBatch], held_entries: int) -> np.ndarray:
     """The columns of all parcels, counts last. Equal entries are merged whenever too many have piled up."""
     held, entries = [], 0
-    for columns in _unpacked(batches):
+    for columns in unpacked(batches):
         held.append(columns)
         entries += columns.shape[1]
         if entries > held_entries:
@@ -119,15 +113,17 @@ class Vocabulary:
         """The number of distinct tokens, which is also the id of any unknown one."""
         return int(self.first_ids[-1])
 
+    def _ids_in(self, shard: int, known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(known.view(np.int64), hashes)
+        is_known = known.view(np.int64).take(places, mode="clip") == hashes
+        return np.where(is_known, self.first_ids[shard] + places, self.size)
+
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """The ids of sorted hashes."""
         ids = np.full(len(hashes), self.size)
-        for shard, run in _runs(_word_shards(hashes, len(self.files))):
+        for shard, run in equal_runs(_word_shards(hashes, len(self.files))):
             if self.files[shard]:
-                known = map_sections(self.files[shard])[0].view(np.int64)
-                places = np.searchsorted(known, hashes[run])
-                is_known = known.take(places, mode="clip") == hashes[run]
-                ids[run][is_known] = self.first_ids[shard] + places[is_known]
+                ids[run] = self._ids_in(shard, map_sections(self.files[shard])[0], hashes[run])
         return ids
 
     def shards(self, ids: np.ndarray) -> np.ndarray:
@@ -136,17 +132,23 @@ class Vocabulary:
     def counts(self, ids: np.ndarray) -> np.ndarray:
         """The counts of sorted known ids."""
         counts = np.empty(len(ids), np.int64)
-        for shard, run in _runs(self.shards(ids)):
+        for shard, run in equal_runs(self.shards(ids)):
             counts[run] = PackedInts(map_sections(self.files[shard])[1])[ids[run] - self.first_ids[shard]]
         return counts
 
-    def backoffs(self, ids: np.ndarray) -> np.ndarray:
-        """The weight that each of some sorted known ids, as a context, leaves to the unigram model."""
-        backoffs = np.empty(len(ids))
-        for shard, run in _runs(self.shards(ids)):
-            codes = PackedInts(map_sections(self.backoff_files[shard])[0])
-            backoffs[run] = dequantise(codes, ids[run] - self.first_ids[shard])
-        return backoffs
+    def open_shard(self, shard: int) -> Answering:
+        """Gives a shard's hashes their id, their count, and the code of the weight they leave to the unigram model."""
+        if not self.files[shard]:
+            return lambda asked: np.repeat([[self.size], [0], [0]], asked.shape[1], axis=1)
+        known, *stored = *map_sections(self.files[shard]), *map_sections(self.backoff_files[shard])
+
+        def answer(asked: np.ndarray) -> list[np.ndarray]:
+            ids = self._ids_in(shard, known, asked[0])
+            is_known = ids < self.size
+            places = (ids - self.first_ids[shard]) * is_known
+            return [ids, *(PackedInts(section)[places] * is_known for section in stored)]
+
+        return answer
 
 
 @dataclass(frozen=True)
@@ -158,57 +160,97 @@ class NgramModel:
     order: int
     smoothing: Smoothing
 
-    def _look_up(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From bigrams up, the share and backoff of the n-gram in which each token comes second; 0 and 1 if unseen."""
-        id_bits = self.vocabulary.size.bit_length()
-        levels = prefix_levels(_ngrams(ids, self.order, len(self.trie_files), id_bits))
-        values = [(np.zeros(len(level.words)), np.ones(len(level.words))) for level in levels]
-        for shard, run in _runs(levels[0].words >> id_bits):
-            if not self.trie_files[shard]:
-                continue
-            root, *deeper = read_trie(map_sections(self.trie_files[shard]))
-            nodes = root.children(np.zeros(run.stop - run.start, np.int64), levels[0].words[run] - (shard << id_bits))
-            for stored, level, (shares, backoffs) in zip(deeper, levels[1:], values[1:]):
-                parent_run = np.array([run.start, run.stop], level.parents.dtype)
-                run = slice(*np.searchsorted(level.parents, parent_run))
-                nodes = nodes[level.parents[run] - parent_run[0]]
-                alive = np.flatnonzero(nodes >= 0)
-                nodes[alive] = stored.children(nodes[alive], level.words[run][alive])
-                seen = np.flatnonzero(nodes >= 0)
-                shares[run][seen] = dequantise(stored.shares, nodes[seen])
-                if stored is not deeper[-1]:
-                    backoffs[run][seen] = dequantise(stored.backoffs, nodes[seen])
-        for level, (shares, backoffs) in zip(levels[1:], values[1:]):
-            yield shares[level.node_of_ngram], backoffs[level.node_of_ngram]
-
-    def _score_block(self, block: pa.RecordBatch) -> pa.RecordBatch:
+    def _sharded_ngrams(self, ids: np.ndarray) -> list[np.ndarray]:
+        return _ngrams(ids, self.order, len(self.trie_files), self.vocabulary.size.bit_length())
+
+    def _score_in_place(self, block: pa.RecordBatch) -> pa.RecordBatch:
         hashes, tokens, firsts = _tokens(block["text"])
-        ids, size, total = self.vocabulary.ids(hashes), self.vocabulary.size, self.vocabulary.tokens
-        counts, word_backoffs, is_known = np.zeros(len(ids)), np.ones(len(ids)), ids < size
-        counts[is_known] = self.vocabulary.counts(ids[is_known])
-        word_backoffs[is_known] = self.vocabulary.backoffs(ids[is_known])
+        by_shard = equal_runs(_word_shards(hashes, len(self.vocabulary.files)))
+        words = np.hstack([self.vocabulary.open_shard(shard)(hashes[None, run]) for shard, run in by_shard])
+
+        levels, id_bits = prefix_levels(self._sharded_ngrams(words[0][tokens])), self.vocabulary.size.bit_length()
+        codes = blank_codes(levels)
+        for shard, run in equal_runs(levels[0].words >> id_bits):
+            if self.trie_files[shard]:
+                trie = read_trie(map_sections(self.trie_files[shard]))
+                find_codes(trie, levels[0].words[run] - (shard << id_bits), levels, run, codes)
+        return self._scores(block["doc_id"], firsts, tokens, words, per_ngram(levels, codes))
+
+    def _open_trie(self, shard: int) -> Answering:
+        trie = self.trie_files[shard] and read_trie(map_sections(self.trie_files[shard]))
+
+        def answer(ngrams: np.ndarray) -> list[np.ndarray]:
+            levels = prefix_levels(ngrams)
+            codes = blank_codes(levels)
+            if trie:
+                find_codes(trie, levels[0].words, levels, slice(0, len(levels[0].words)), codes)
+            return per_ngram(levels, codes)
+
+        return answer
+
+    def _score_by_asking(self, docs: DataFrame) -> DataFrame:
+        """Store each block's tokens, ask the vocabulary about its words, and then the tries about its n-grams."""
+        id_bits = self.vocabulary.size.bit_length()
+
+        def tokenised(block: pa.RecordBatch) -> pa.RecordBatch:
+            packed = dict(zip(["words", "tokens", "firsts"], map(pack, _tokens(block["text"]))))
+            return pa.RecordBatch.from_pylist([{"doc_ids": block["doc_id"].to_pylist(), **packed}], _BLOCKS)
+
+        def distinct_words(block: dict) -> list[np.ndarray]:
+            (hashes,) = unpack(block["words"])
+            return [_word_shards(hashes, len(self.vocabulary.files)), hashes]
+
+        def with_words(block: dict, words: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{**block, "words": pack(*words)}], _BLOCKS)
+
+        def distinct_ngrams(block: dict) -> list[np.ndarray]:
+            first, *others, _ = tally(self._sharded_ngrams(unpack(block["words"])[0][unpack(block["tokens"])[0]]))
+            return [first >> id_bits, first & ((1 << id_bits) - 1), *others]
+
+        def scored(block: dict, codes: np.ndarray) -> pa.RecordBatch:
+            words, (tokens,), (firsts,) = (unpack(block[name]) for name in ("words", "tokens", "firsts"))
+            asked_as = prefix_levels(self._sharded_ngrams(words[0][tokens]))[-1].node_of_ngram
+            return self._scores(pa.array(block["doc_ids"], pa.int64()), firsts, tokens, words, codes[:, asked_as])
+
+        columns = from_arrow_schema(_BLOCKS).toDDL()
+        blocks = docs.mapInArrow(lambda batches: map(tokenised, text_blocks(batches)), columns)
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+        blocks = materialize(ask_shards(blocks, distinct_words, self.vocabulary.open_shard, with_words, columns))
+        return ask_shards(blocks, distinct_ngrams, self._open_trie, scored, _SCORES)
+
+    def _scores(
+        self, doc_ids: pa.Array, firsts: np.ndarray, tokens: np.ndarray, words: np.ndarray, codes: Sequence[np.ndarray]
+    ) -> pa.RecordBatch:
+        """Add up each text from the answers about its words, and about the n-gram in which each token is second."""
+        (ids, counts, backoff_codes), size, total = words, self.vocabulary.size, self.vocabulary.tokens
+        word_backoffs, is_known = dequantise(backoff_codes), ids < size
         unigrams = self.smoothing.share(counts, total) + self.smoothing.backoff(size, total) / (size + 1)
         added = np.log10((counts + ADDED_COUNT) / (total + ADDED_COUNT * (size + 1)))
 
         lengths = np.diff(firsts, append=len(tokens))
         places_in_text = np.arange(len(tokens)) - np.repeat(firsts, lengths)
         probabilities, context_backoffs = unigrams[tokens], word_backoffs[np.roll(tokens, 1)]
-        for lag, (shares, backoffs) in enumerate(self._look_up(ids[tokens])):
+        for lag, (share_codes, backoff_codes) in enumerate(zip(codes[::2], codes[1::2])):
+            shares, backoffs = dequantise(share_codes - 1) * (share_codes > 0), dequantise(backoff_codes)
             interpolated = np.roll(shares, lag) + np.roll(context_backoffs, lag) * probabilities
             probabilities, context_backoffs = np.where(places_in_text >= lag, interpolated, probabilities), backoffs
         sums = {"n_known": is_known[tokens] * 1, "base_score": added[tokens], "score": np.log10(probabilities)}
         per_text = {name: np.add.reduceat(values, firsts) for name, values in sums.items()}
-        return pa.record_batch({"doc_id": block["doc_id"], "n_tokens": lengths, **per_text})
+        return pa.record_batch({"doc_id": doc_ids, "n_tokens": lengths, **per_text})
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, most_mapped_shards: int = MOST_MAPPED_SHARDS) -> DataFrame:
         """For every document: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of the whole text.
 
         ``score`` is the model's, and ``base_score`` that of unigram counts with ``ADDED_COUNT``, for comparison. Both
         treat all unknown words as one more token. A null or empty text is its end token alone. Repeated rows and null
         ids each get a result row, equal texts score alike, other columns are ignored, and no documents give no rows.
+
+        Args:
+            most_mapped_shards: The size up to which every task maps the whole model. It does not change any score.
         """
-        columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return id_and_text(docs).mapInArrow(lambda batches: map(self._score_block, text_blocks(batches)), columns)
+        if len(self.trie_files) > most_mapped_shards:
+            return self._score_by_asking(id_and_text(docs))
+        return id_and_text(docs).mapInArrow(lambda batches: map(self._score_in_place, text_blocks(batches)), _SCORES)
 
 
 def _write_shards(parcels: DataFrame, shard_count: int, held_entries: int, sections_of) -> tuple[list, np.ndarray, int]:
@@ -238,13 +280,13 @@ def _count_words(texts: DataFrame, shard_tokens: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             hashes, tokens, _ = _tokens(block["text"])
-            yield _parcels(_word_shards(hashes, shard_count), hashes, np.bincount(tokens))
+            yield to_parcels(_word_shards(hashes, shard_count), hashes, np.bincount(tokens))
 
     def sections(keys: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
         hashes, totals = tally(keys, counts)
         return [hashes, PackedInts.encode(totals)]
 
-    files, sizes, tokens = _write_shards(texts.mapInArrow(count, _PARCELS), shard_count, shard_tokens, sections)
+    files, sizes, tokens = _write_shards(texts.mapInArrow(count, PARCELS), shard_count, shard_tokens, sections)
     return Vocabulary(files, np.concatenate([[0], np.cumsum(sizes)]), tokens)
 
 
@@ -261,11 +303,11 @@ def _merge_in_parts(parcels: DataFrame, crowded: Sequence[int], shard_tokens: in
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *keys, counts = _gathered(batches, shard_tokens)
         merged = tally(keys, counts)
-        yield _parcels(np.full(len(merged[0]), key[0].as_py()), *merged)
+        yield to_parcels(np.full(len(merged[0]), key[0].as_py()), *merged)
 
     parcels, is_crowded = materialize(parcels), F.col("shard").isin(crowded)
     salted = parcels.where(is_crowded).withColumn("part", F.pmod(F.hash("parcel"), _MERGE_PARTS))
-    return parcels.where(~is_crowded).union(salted.groupBy("shard", "part").applyInArrow(merge, _PARCELS))
+    return parcels.where(~is_crowded).union(salted.groupBy("shard", "part").applyInArrow(merge, PARCELS))
 
 
 def _build_tries(texts: DataFrame, vocabulary: Vocabulary, order: int, smoothing: Smoothing, shard_tokens: int) -> list:
@@ -275,14 +317,14 @@ def _build_tries(texts: DataFrame, vocabulary: Vocabulary, order: int, smoothing
         for block in text_blocks(batches):
             hashes, tokens, _ = _tokens(block["text"])
             first, *others = tally(_ngrams(vocabulary.ids(hashes)[tokens], order, shard_count, id_bits))
-            yield _parcels(first >> id_bits, first & ((1 << id_bits) - 1), *others)
+            yield to_parcels(first >> id_bits, first & ((1 << id_bits) - 1), *others)
 
     def sections(keys: list[np.ndarray], counts: np.ndarray) -> Iterator[np.ndarray]:
         levels = prefix_levels(keys)
         return encode_trie(levels, counts, vocabulary.counts(levels[0].words), smoothing)
 
-    parcels, sample = texts.mapInArrow(count, _PARCELS), texts.sample(min(1.0, _SAMPLED_TOKENS / shard_tokens), seed=0)
-    if crowded := _crowded_shards(sample.mapInArrow(count, _PARCELS), shard_count):
+    parcels, sample = texts.mapInArrow(count, PARCELS), texts.sample(min(1.0, _SAMPLED_TOKENS / shard_tokens), seed=0)
+    if crowded := _crowded_shards(sample.mapInArrow(count, PARCELS), shard_count):
         parcels = _merge_in_parts(parcels, crowded, shard_tokens)
     return _write_shards(parcels, shard_count, _CROWDED * shard_tokens, sections)[0]
 
@@ -293,7 +335,7 @@ def _first_word_successors(batches: Iterator[pa.RecordBatch], vocabulary: Vocabu
         root, second, *_ = read_trie(map_sections(path))
         nodes = np.arange(len(root.words) + 1)
         ids = root.words[nodes[:-1]]
-        yield _parcels(vocabulary.shards(ids), ids, np.diff(second.pointers[nodes]))
+        yield to_parcels(vocabulary.shards(ids), ids, np.diff(second.pointers[nodes]))
 
 
 def fit_language_model(
@@ -321,6 +363,6 @@ def fit_language_model(
         return [quantise(smoothing.backoff(successors, vocabulary.counts(ids)))]
 
     tries = docs.sparkSession.createDataFrame([(path,) for path in trie_files if path], "path string")
-    parcels = tries.mapInArrow(partial(_first_word_successors, vocabulary=vocabulary), _PARCELS)
+    parcels = tries.mapInArrow(partial(_first_word_successors, vocabulary=vocabulary), PARCELS)
     backoff_files = _write_shards(parcels, len(vocabulary.files), shard_tokens, sections)[0]
     return NgramModel(replace(vocabulary, backoff_files=backoff_files), trie_files, order, smoothing)

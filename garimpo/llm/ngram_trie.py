@@ -21,8 +21,8 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return PackedInts.encode(np.rint(-np.log2(probabilities) * _STEPS_PER_OCTAVE).astype(np.int64))
 
 
-def dequantise(codes: PackedInts, indexes: np.ndarray) -> np.ndarray:
-    return np.exp2(codes[indexes] / -_STEPS_PER_OCTAVE)
+def dequantise(codes: np.ndarray) -> np.ndarray:
+    return np.exp2(codes / -_STEPS_PER_OCTAVE)
 
 
 class Smoothing(NamedTuple):
@@ -128,3 +128,31 @@ def read_trie(sections: Sequence[np.ndarray]) -> list[StoredLevel]:
         StoredLevel(*(kind(section) for kind, section in zip(kinds, sections[start:])))
         for start in range(0, len(sections), len(kinds))
     ]
+
+
+def blank_codes(levels: Sequence[Level]) -> list[np.ndarray]:
+    """From bigrams up, room for each node's share code plus one and its backoff code. An unseen one keeps zeros."""
+    return [np.zeros((2, len(level.words)), np.int16) for level in levels[1:]]
+
+
+def find_codes(
+    trie: Sequence[StoredLevel], first_words: np.ndarray, levels: Sequence[Level], run: slice, codes: list[np.ndarray]
+) -> None:
+    """Fill in the codes of all that lies under a run of the first level's nodes, whose words are in this shard."""
+    root, *deeper = trie
+    nodes = root.children(np.zeros(len(first_words), np.int64), first_words)
+    for stored, level, (shares, backoffs) in zip(deeper, levels[1:], codes):
+        parent_run = np.array([run.start, run.stop], level.parents.dtype)
+        run = slice(*np.searchsorted(level.parents, parent_run))
+        nodes = nodes[level.parents[run] - parent_run[0]]
+        alive = np.flatnonzero(nodes >= 0)
+        nodes[alive] = stored.children(nodes[alive], level.words[run][alive])
+        seen = np.flatnonzero(nodes >= 0)
+        shares[run][seen] = stored.shares[nodes[seen]] + 1
+        if stored is not deeper[-1]:
+            backoffs[run][seen] = stored.backoffs[nodes[seen]]
+
+
+def per_ngram(levels: Sequence[Level], codes: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The share and backoff codes of each level in turn, for every n-gram that the levels were made from."""
+    return [column[level.node_of_ngram] for level, of_level in zip(levels[1:], codes) for column in of_level]

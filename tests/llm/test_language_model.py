@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from garimpo.llm import queries
+from garimpo.llm import language_model, queries
 from garimpo.llm.elias_fano import EliasFano, PackedInts
 from garimpo.llm.language_model import fit_language_model
 from garimpo.llm.model_files import map_sections, write_sections
@@ -66,9 +66,30 @@ def test_a_very_frequent_pair_is_merged_in_parts_without_changing_a_score(spark)
     assert_same_rows(fit_language_model(docs, shard_tokens=500).score(docs), fit_language_model(docs).score(docs))
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_asking_the_shards_gives_the_same_scores_as_mapping_them(spark, odd_docs, order):
+    model, docs = fit_language_model(odd_docs.where("doc_id % 3 = 1"), order, shard_tokens=2500), odd_docs
+    assert_same_rows(model.score(docs, most_mapped_shards=0), model.score(docs))
+    assert model.score(docs.limit(0), most_mapped_shards=0).collect() == []
+
+
+def test_a_large_model_s_files_are_each_opened_once_however_many_blocks_ask(spark, monkeypatch):
+    docs = table(spark, DOCS, [(number, prose(number, 1000)) for number in range(24)]).repartition(12)
+    model, opened = fit_language_model(docs, shard_tokens=2500), spark.sparkContext.accumulator(0)
+
+    def counting(path: str):
+        opened.add(1)
+        return map_sections(path)
+
+    monkeypatch.setattr(language_model, "map_sections", counting)
+    assert len(model.score(docs, most_mapped_shards=4).collect()) == 24
+    assert opened.value == len(model.trie_files) + 2 * len(model.vocabulary.files) > 12
+
+
 def test_without_documents_every_token_is_unknown(spark, odd_docs):
     model = fit_language_model(odd_docs.limit(0))
-    assert rows_of(model.score(table(spark, DOCS, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
+    for most_mapped_shards in (0, 1):
+        assert rows_of(model.score(table(spark, DOCS, [(1, "two words")]), most_mapped_shards)) == [(1, 3, 0, 0.0, 0.0)]
     assert model.score(odd_docs.limit(0)).collect() == []
 
 
