@@ -187,6 +187,10 @@ def repeated_passages(
 def drop_repeated_passages(
     docs: DataFrame, passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
-    """The rows with all their columns and ``repeated_passages`` cut from ``text``. One that this empties is dropped."""
+    """The rows with all their columns and ``repeated_passages`` cut from ``text``. One that this empties is dropped.
+
+    Texts that were null or empty stay so, and long ones are searched whole. Rows equal in id and text are cut alike and
+    all stay. Other columns may have any name, and an empty table stays empty.
+    """
     left = _with_cuts(docs, passage_words, window_words).where(~F.col("cut.text").eqNullSafe(""))
     return left.select(F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row")).select("row.*")

@@ -185,7 +185,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, with all its columns, for each of the ``near_duplicate_groups``: the one that names it."""
+    """Exactly one row, with all its columns, for each of the ``near_duplicate_groups``: the one that names it.
+
+    So one of all null, empty and blank texts stays, and one of any repeated rows. Long texts are fingerprinted whole.
+    Other columns may have any name, and an empty table stays empty.
+    """
     leaders, _ = _leaders(_fingerprints(docs, shingle_words), max_distance)
     # Rows that repeat an id and a text may differ elsewhere, and the same one must stay every time.
     other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))

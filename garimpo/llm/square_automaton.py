@@ -19,7 +19,7 @@ class SquareAutomaton:
     def __init__(self) -> None:
         self._moves: list[dict] = [{}, {}]
         self._longest, self._link = [0, 0], [_NONE, _NONE]
-        # Each preferred path is a splay tree ordered by depth. Its root holds its colour, and points up to the path above.
+        # Each preferred path is a splay tree ordered by depth. Its root has its colour and points to the path above.
         self._up, self._left, self._right, self._colour = ([_NONE, _NONE] for _ in range(4))
         self._last = _ROOT
 

@@ -55,7 +55,7 @@ def token_bytes(tokens: Iterable[str]) -> list[bytes]:
 
 
 def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each blank that a word of theirs follows. Also returns each one's first stretch, and the total."""
+    """Cut texts before each blank that one of their words follows. Also returns their first stretches and the total."""
     data, bounds = byte_view(texts)
     blanks = np.flatnonzero(is_blank(data[:-1]))
     is_cut = np.zeros(len(data) + 1, bool)

@@ -19,8 +19,8 @@ _SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def _packed_by_tiktoken(ranks):
-    encode = tiktoken.Encoding("test", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: np.array(encode(text or ""), "<u4").tobytes()
+    encoding = tiktoken.Encoding("test", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
 def _merged_plainly(piece: bytes, ranks) -> list[int]:
@@ -77,9 +77,9 @@ def test_odd_documents(odd_docs, odd_rows, codec, ranks):
 
 def test_every_character_and_random_mixtures(spark, codec, ranks):
     chance = random.Random(1)
-    characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
+    uses = [f"e{chr(code)}'s " for code in range(0x32400) if not 0xD800 <= code < 0xE000]
     parts = [*" \n\t\r\x0b\x1c\x85\xa0 　'sStdlmé中1٣-😀́՘", "'ll", "'re", "  ", " the", "<|endoftext|>"]
-    texts = ["".join(f"e{one}'s " for one in characters[first : first + 2000]) for first in range(0, len(characters), 2000)]
+    texts = ["".join(uses[first : first + 2000]) for first in range(0, len(uses), 2000)]
     texts += ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(3000)]
     _assert_as_tiktoken(table(spark, "text string", [(text,) for text in texts]), codec, ranks)
 

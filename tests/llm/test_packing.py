@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from garimpo.llm import queries
@@ -48,6 +48,7 @@ def test_the_tree_finds_the_first_bin_that_fits(sizes):
 
 
 @settings(deadline=None, max_examples=300)
+@example(texts=["ends in blank lines\n\n", "starts with a word"])
 @given(texts=st.lists(st.text(st.sampled_from(" \n\t\r's1.é\xa0\x1c\x85") | st.characters(codec="utf-8")), min_size=1))
 def test_encoding_by_stretches_equals_encoding_whole_texts(encoders, texts):
     memo, tokenizer = encoders
