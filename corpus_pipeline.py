@@ -15,22 +15,38 @@ from garimpo.plans.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the compression classifier accepts, learning from the folder's labels."""
+    """Keep the documents that the compression classifier accepts, learning from the folder's labels.
+
+    Null and empty texts share one score, and long texts are scored whole. Repeated rows stay or go together. Other
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return keep_good(docs, quality_classifier(spark, docs, sf_dir), QUALITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null, empty and blank texts are one group, and so are repeated rows: one of each stays. Long texts are fingerprinted
+    whole. Other columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long passage only where it first occurs, and bring ``n_chars`` up to date."""
+    """Keep each long passage only where it first occurs, and bring ``n_chars`` up to date.
+
+    Null and empty texts stay as they are; a text that this empties goes. Long texts are searched whole. Rows equal in
+    id and text are cut alike. Other columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack: one row per piece, with its ids and its place in a sequence."""
+    """Tokenise and pack: one row per piece, with its ids and its place in a sequence.
+
+    A null or empty text is its end id alone, and a long one is cut into pieces that hold all its ids. Repeated rows are
+    each packed. Other columns are ignored, and an empty table gives no pieces.
+    """
     return packed_pieces(docs)
 
 
