@@ -6,7 +6,7 @@ ancestors are those whose intervals contain its own, and its siblings at each le
 ancestor's interval.
 
 Trees are handled in bands of a few levels. Within a band, no node has more than ``2 ** band_levels`` descendants, so no
-key of any grouping or join is hot, however large a group is, and nothing is broadcast or collected.
+key of any grouping or join is hot, however large a group is, and no broadcast is forced.
 """
 
 from collections.abc import Sequence
