@@ -361,9 +361,10 @@ def test_extraction_finds_roots_that_only_parsing_reveals(spark, tmp_path):
     assert (report.extract_rows, report.partner_rows, report.rejected_records) == (5, 1, 0)
 
 
-def test_the_plan_does_not_grow_with_the_members(spark, tmp_path):
-    few, many = (blocks_of(spark, tmp_path / f"{size:03}", *[b'"1";"2"\n'] * size) for size in (2, 400))
-    assert split_records(many).count() == 400
+def test_neither_the_plan_nor_its_list_of_files_grows_with_the_members(spark, tmp_path):
+    few, many = (blocks_of(spark, tmp_path / f"{size:04}", *[b'"1";"2"\n'] * size) for size in (2, 5000))
+    assert split_records(many).count() == audit_members(many).count() == 5000
+    assert len(list(tmp_path.glob("5000/**/*.parquet"))) == 2
     sizes = [len(re.sub("[0-9]+", "", blocks._jdf.queryExecution().optimizedPlan().toJSON())) for blocks in (few, many)]
     assert sizes[1] < 1.05 * sizes[0]
 
