@@ -1,7 +1,7 @@
 """Copies of the leads and partners that are laid out so that a lookup reads only a little of them.
 
-Parquet keeps the least and greatest value of every row group, and can keep a Bloom filter. Spark skips the row groups
-that these rule out, so a lookup is a plain filter on the copy whose order suits it.
+A lookup filters the copy whose order suits it, and skips data twice over. A small table with the range of every file
+tells which files to open. Within those, Spark skips row groups by their least and greatest values and Bloom filters.
 """
 
 from collections.abc import Collection, Iterable
@@ -12,21 +12,24 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from garimpo import schemas
 from garimpo.errors import UnknownRequest
+from garimpo.functions.constants import constant
 from garimpo.operators.segments import BY_CAPITAL
 from garimpo.plans.clustering import z_ordered
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
 from garimpo.plans.key_filter import thinned
 from garimpo.plans.ordering import Order, ascending, sorted_evenly
-from garimpo.sources.formats import read_parquet, skipping_options, write_parquet
+from garimpo.schemas import PARTNERS, schema_of
+from garimpo.sources.formats import no_rows, read_parquet, skipping_options, write_parquet
 
 ROWS_PER_GROUP = 5_000
 # Up to this many values are sought by a filter that reaches the files. More are joined, with the same result.
 MOST_LISTED_VALUES = 1_000
+# Up to this many files are named. A wider lookup lists the whole copy, with the same result.
+MOST_LISTED_FILES = 10_000
 
 
 class Layout(NamedTuple):
@@ -82,10 +85,23 @@ class Range:
     at_most: Any = None
     below: Any = None
 
-    def holds(self, value: Column) -> Column:
-        limits = {ge: self.at_least, gt: self.above, le: self.at_most, lt: self.below}
-        met = (compare(value, limit) for compare, limit in limits.items() if limit is not None)
-        return reduce(and_, met, value.isNotNull())
+    def overlaps(self, least: Column, greatest: Column) -> Column:
+        limits = [(ge, greatest, self.at_least), (gt, greatest, self.above)]
+        limits += [(le, least, self.at_most), (lt, least, self.below)]
+        met = (compare(end, limit) for compare, end, limit in limits if limit is not None)
+        return reduce(and_, met, least.isNotNull())
+
+
+def _ranges_schema(layout: str, table: StructType) -> StructType:
+    """Each ``file`` of a layout, with the least and the greatest value of each column that is looked up there."""
+    columns = {lookup.column: table[lookup.column].dataType for lookup in LOOKUPS.values() if lookup.layout == layout}
+    return schema_of(["file", *columns], **{name: schema_of("least greatest", kind) for name, kind in columns.items()})
+
+
+def _file_ranges(layout: str, stored: DataFrame) -> DataFrame:
+    _, *columns = _ranges_schema(layout, stored.schema).names
+    ranges = (F.struct(F.min(name).alias("least"), F.max(name).alias("greatest")).alias(name) for name in columns)
+    return stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(*ranges)
 
 
 def write_layouts(
@@ -95,14 +111,16 @@ def write_layouts(
     names: Iterable[str] = LAYOUTS,
     rows_per_group: int = ROWS_PER_GROUP,
 ) -> None:
-    """Write some of the ``LAYOUTS`` side by side in a folder. Both tables are read several times."""
-    tables = {"leads": leads, "partners": partners}
+    """Write some of the ``LAYOUTS`` in a folder, with the ranges of their files. Both tables are read several times."""
+    spark, tables = leads.sparkSession, {"leads": leads, "partners": partners}
 
     def write(name: str, layout: Layout) -> None:
-        options = skipping_options(rows_per_group, layout.bloom_filters)
-        write_parquet(layout.arrange(tables[layout.table]), f"{folder}/{name}", **options)
+        rows, options = tables[layout.table], skipping_options(rows_per_group, layout.bloom_filters)
+        write_parquet(layout.arrange(rows), f"{folder}/{name}", **options)
+        ranges = _file_ranges(name, read_parquet(spark, f"{folder}/{name}", rows.schema))
+        write_parquet(ranges, f"{folder}/file_ranges/{name}")
 
-    concurrently(leads.sparkSession, [partial(write, name, LAYOUTS[name]) for name in names])
+    concurrently(spark, [partial(write, name, LAYOUTS[name]) for name in names])
 
 
 @dataclass(frozen=True)
@@ -113,9 +131,21 @@ class LookupTables:
     folder: str
     lead_schema: StructType
 
+    def _schema(self, layout: str) -> StructType:
+        return self.lead_schema if LAYOUTS[layout].table == "leads" else PARTNERS
+
     def table(self, layout: str) -> DataFrame:
-        schema = self.lead_schema if LAYOUTS[layout].table == "leads" else schemas.PARTNERS
-        return read_parquet(self.spark, f"{self.folder}/{layout}", schema)
+        return read_parquet(self.spark, f"{self.folder}/{layout}", self._schema(layout))
+
+    def _files_where(self, layout: str, may_match: Column) -> DataFrame:
+        """The rows of those files whose ranges meet a condition."""
+        schema = self._schema(layout)
+        ranges = read_parquet(self.spark, f"{self.folder}/file_ranges/{layout}", _ranges_schema(layout, schema))
+        names = ranges.where(may_match).select("file").head(MOST_LISTED_FILES + 1)
+        if len(names) > MOST_LISTED_FILES:
+            return self.table(layout)
+        paths = [f"{self.folder}/{layout}/{name}" for (name,) in names]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def lookup(self, name: str, sought: Collection | DataFrame | Range) -> DataFrame:
         """All rows, with all their columns, that one of the ``LOOKUPS`` finds. Nothing is written.
@@ -130,12 +160,17 @@ class LookupTables:
         """
         if name not in LOOKUPS:
             raise UnknownRequest(f"There is no lookup by {name}; choose one of {', '.join(LOOKUPS)}.")
-        rows, column = self.table(LOOKUPS[name].layout), LOOKUPS[name].column
+        layout, column = LOOKUPS[name]
+        value, least, greatest = F.col(column), F.col(column)["least"], F.col(column)["greatest"]
         if isinstance(sought, Range):
-            return rows.where(sought.holds(F.col(column)))
+            return self._files_where(layout, sought.overlaps(least, greatest)).where(sought.overlaps(value, value))
         if isinstance(sought, DataFrame):
-            values = sought.select(column).dropna().distinct()
-            sought = [value for (value,) in values.head(MOST_LISTED_VALUES + 1)]
+            wanted = sought.select(column).dropna().distinct()
+            sought = [one for (one,) in wanted.head(MOST_LISTED_VALUES + 1)]
             if len(sought) > MOST_LISTED_VALUES:
-                return skew_join(thinned(rows, values, column), values, column, "left_semi").select(*rows.columns)
-        return rows.where(F.col(column).isin([value for value in sought if value is not None]))
+                rows = self.table(layout)
+                return skew_join(thinned(rows, wanted, column), wanted, column, "left_semi").select(*rows.columns)
+        listed = [one for one in sought if one is not None]
+        typed = constant(listed, "array<string>").cast(ArrayType(self._schema(layout)[column].dataType))
+        in_range = F.exists(typed, lambda one: one.between(least, greatest))
+        return self._files_where(layout, in_range).where(value.isin(listed))

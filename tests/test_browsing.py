@@ -2,6 +2,7 @@
 
 import pytest
 
+from garimpo.operators import browsing
 from garimpo.operators.browsing import LeadFilter, all_pages, filter_leads, one_page
 from garimpo.operators.search import answer_lead_searches, answer_partner_searches, search_leads
 from garimpo.operators.segments import VIEWS
@@ -54,7 +55,9 @@ def test_only_measures_are_sortable(awkward_leads):
         filter_leads(awkward_leads, LeadFilter(), sort_by="email")
 
 
-def test_one_page_is_that_page_of_all(awkward_leads):
+@pytest.mark.parametrize("most_top_rows", [30, 5000])
+def test_one_page_is_that_page_of_all(awkward_leads, monkeypatch, most_top_rows):
+    monkeypatch.setattr(browsing, "MOST_TOP_ROWS", most_top_rows)
     view = VIEWS["grupos"]
     pages = all_pages(awkward_leads, view, page_size=30)
     last = pages.first().page_count

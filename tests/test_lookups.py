@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from garimpo import schemas
 from garimpo.errors import MissingInput, OutputExists, UnknownRequest
+from garimpo.jobs import lookups
 from garimpo.jobs.dossiers import write_dossiers
 from garimpo.jobs.layout import Workspace
 from garimpo.jobs.lookups import LAYOUTS, LOOKUPS, MOST_LISTED_VALUES, Range
@@ -64,6 +65,7 @@ def served(spark, tables, tmp_path_factory):
         ("municipio", ["123"], "= '123'", 0.2),
         ("nome_grupo_economico", ["GRUPO 5", "grupo 6"], "= 'GRUPO 5'", 0.005),
         ("lead_score", Range(at_least=61.0, below=62.0), "BETWEEN 61 AND 61.95", 0.3),
+        ("lead_score", [61.5, 70], "IN (61.5, 70)", 0.45),
         ("capital_social", Range(above=1e7, at_most=1.2e7), "BETWEEN 1e7 AND 1.2e7", 0.3),
         ("partner_company", ["00012345"], "= '00012345'", 0.003),
         ("partner_id", ["***77", "***20000"], "IN ('***77', '***20000')", 0.005),
@@ -77,6 +79,16 @@ def test_a_narrow_lookup_finds_its_rows_and_skips_most_others(served, tables, na
     assert 0 < len(expected) <= rows_scanned(found) <= most_read * SIZE
 
 
+def test_a_lookup_opens_only_the_files_whose_range_fits(served, monkeypatch):
+    assert len(served.table("partners").inputFiles()) >= 5
+    found = served.lookup("partner_company", ["00012345"])
+    assert len(found.inputFiles()) == 1
+    for beyond in (served.lookup("partner_company", ["99999999"]), served.lookup("lead_score", Range(above=100.0))):
+        assert beyond.inputFiles() == beyond.collect() == []
+    monkeypatch.setattr(lookups, "MOST_LISTED_FILES", 0)
+    assert_same_rows(served.lookup("partner_company", ["00012345"]), found)
+
+
 @pytest.mark.parametrize("companies", [0, 3, MOST_LISTED_VALUES + 1])
 def test_a_table_of_values_of_any_size_finds_each_row_once_and_writes_nothing(spark, served, tables, companies):
     before = files_below(served.folder)
