@@ -13,6 +13,12 @@ from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import MIN_HOT_ROWS, hot_values, salted_join
 from garimpo.plans.scratch import materialize_observing
 
+# The columns of the extract and of the partners that anything is derived from. All others are only passed through.
+LEAD_SOURCES = """
+    cnpj razao_social capital_social matriz_filial data_inicio_atividade uf telefone1 email cnpj_basico
+""".split()
+PARTNER_SOURCES = "cnpj_basico tipo_socio nome_socio cpf_cnpj_socio".split()
+
 
 def _company_facts(extract: DataFrame, partners: DataFrame) -> tuple[DataFrame, list[str]]:
     """One row per company with its footprint, partner profile and group; and the companies with very many leads."""

@@ -1,5 +1,6 @@
 """The tables that the ready-made queries start from."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
@@ -16,14 +17,14 @@ from garimpo.operators.extract import (
     of_companies,
 )
 from garimpo.operators.features import score_leads
-from garimpo.operators.leads import enrich_leads
+from garimpo.operators.leads import LEAD_SOURCES, PARTNER_SOURCES, enrich_leads
 from garimpo.plans.scratch import materialize, scratch_path
 from garimpo.sources.tables import DataFolder
 
 # The day on which the ready-made queries measure ages.
 AS_OF = date(2026, 3, 1)
 
-# The catalog schema that they publish into, so that they never replace tables in real use.
+# How the catalog schemas that they publish into begin, so that they replace neither real tables nor each other's.
 SCRATCH_SCHEMA = "garimpo_scratch"
 
 
@@ -57,12 +58,15 @@ class Inputs(DataFolder):
         """Leads with their own features and score, which need no grouping."""
         return score_leads(self.extract, self.scoring)
 
-    @cached_property
-    def leads(self) -> DataFrame:
-        """Scored leads with their company facts and economic groups. Each table of the registry is read once."""
-        extract = materialize(self.extract)
-        partners = materialize(distinct_partners(of_companies(self.table("socios_raw"), extract)))
-        return enrich_leads(extract, partners, self.scoring)
+    def leads_showing(self, columns: Collection[str] = ()) -> DataFrame:
+        """Scored leads with their company facts and economic groups. Each table of the registry is read once.
+
+        Of the registry's fields that nothing is derived from, only those among the columns are stored and kept.
+        """
+        kept = (name for name in self.extract.columns if name in LEAD_SOURCES or name in columns)
+        extract = materialize(self.extract.select(*kept))
+        partners = distinct_partners(of_companies(self.table("socios_raw"), extract)).select(*PARTNER_SOURCES)
+        return enrich_leads(extract, materialize(partners), self.scoring)
 
     @cached_property
     def workspace(self) -> Workspace:

@@ -16,7 +16,7 @@ from garimpo.jobs.pages import stored_views
 from garimpo.jobs.qualification import qualify, qualify_extract, stored_run
 from garimpo.jobs.serving import publication, publish_workspace, run_read_only
 from garimpo.operators.exclusion import qualified
-from garimpo.operators.segments import DISPLAY_COLUMNS
+from garimpo.operators.segments import DELIVERY_COLUMNS, DISPLAY_COLUMNS
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
 from garimpo.plans.scratch import materialize
@@ -42,9 +42,12 @@ WELL_SCORED = MappingProxyType({"least_score": 60, "least_capital": 500_000})
 PROSPECT_RANGES = MappingProxyType({"lead_score": Range(at_least=60.0), "capital_social": Range(above=1e7)})
 
 
-def _publish(inputs: Inputs, schema: str = SCRATCH_SCHEMA) -> None:
+def _publish(inputs: Inputs, purpose: str) -> str:
+    """Qualify and publish the default sector, and return the catalog schema."""
+    schema = f"{SCRATCH_SCHEMA}_{purpose}"
     qualify(inputs.extract, inputs.partners, inputs.workspace, inputs.scoring)
     publish_workspace(inputs.spark, inputs.workspace, schema)
+    return schema
 
 
 def lead_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +61,13 @@ def lead_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the twelve sales segments and read them back, one row per segment and lead."""
     inputs = Inputs(spark, data_dir)
-    return deliver_segments(materialize(inputs.leads), inputs.workspace.delivery)
+    return deliver_segments(materialize(inputs.leads_showing(DELIVERY_COLUMNS)), inputs.workspace.delivery)
 
 
 def serving_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ``leads`` and ``partners`` tables, and read from them each lead with its number of partner rows."""
-    _publish(Inputs(spark, data_dir))
-    leads, partners = spark.table(f"{SCRATCH_SCHEMA}.leads"), spark.table(f"{SCRATCH_SCHEMA}.partners")
+    schema = _publish(Inputs(spark, data_dir), "tables")
+    leads, partners = spark.table(f"{schema}.leads"), spark.table(f"{schema}.partners")
     partner_rows = partners.groupBy("cnpj_basico").agg(F.count("*").alias("partner_rows"))
     columns = """
         cnpj cnpj_basico razao_social uf municipio regiao data_inicio_atividade bucket_idade bucket_capital
@@ -80,7 +83,7 @@ def served_lookups(spark: SparkSession, data_dir: str, ranges: Mapping[str, Rang
     capital. Partners are sought by the watched companies, and then by the ids of those partners.
     """
     inputs = Inputs(spark, data_dir)
-    _publish(inputs, f"{SCRATCH_SCHEMA}_lookups")
+    _publish(inputs, "lookups")
     tables = publication(spark, inputs.workspace)
     watched = materialize(tables.lookup("cnpj", inputs.table("watchlist")))
     sought = {
@@ -114,14 +117,14 @@ def adhoc_sql(
     parameters: Mapping[str, Any] = WELL_SCORED,
 ) -> DataFrame:
     """Publish the tables and run an analyst's own read-only SQL, with named parameters, over them."""
-    _publish(Inputs(spark, data_dir))
-    return run_read_only(spark, statement, parameters, SCRATCH_SCHEMA)
+    return run_read_only(spark, statement, parameters, _publish(Inputs(spark, data_dir), "sql"))
 
 
 def view_export(spark: SparkSession, data_dir: str, limits: Sequence[int | None] = EXPORT_LIMITS) -> DataFrame:
     """Export the qualified base without repeated phones at each limit, and return the rows of all exports."""
     inputs = Inputs(spark, data_dir)
-    leads = materialize(inputs.leads.select(*DISPLAY_COLUMNS, "ddd1", "tem_email_valido", "tem_telefone_valido"))
+    columns = [*DISPLAY_COLUMNS, "ddd1", "tem_email_valido", "tem_telefone_valido"]
+    leads = materialize(inputs.leads_showing(columns).select(*columns))
 
     def export(limit: int | None) -> DataFrame:
         label = "all" if limit is None else str(limit)
@@ -152,4 +155,5 @@ def email_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the display rows of the qualified leads that users ticked, for each selection."""
     inputs = Inputs(spark, data_dir)
-    return exports.export_selections(inputs.leads, inputs.table("lead_selections"), inputs.workspace.exports)
+    leads = inputs.leads_showing(DISPLAY_COLUMNS)
+    return exports.export_selections(leads, inputs.table("lead_selections"), inputs.workspace.exports)

@@ -16,7 +16,7 @@ def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, mean score, and total and mean capital of every view."""
-    return reports.figures_by_view(Inputs(spark, data_dir).leads, VIEWS.values())
+    return reports.figures_by_view(Inputs(spark, data_dir).leads_showing(), VIEWS.values())
 
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the size of each delivery segment, with the totals of leads, qualified leads and groups."""
     inputs = Inputs(spark, data_dir)
-    return write_index(inputs.leads, inputs.workspace.delivery).drop("description", "generated_at")
+    return write_index(inputs.leads_showing(), inputs.workspace.delivery).drop("description", "generated_at")
 
 
 def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,12 +47,12 @@ def contactable_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All leads that belong to an economic group, the largest groups first."""
-    return segments.GROUPED.listing(Inputs(spark, data_dir).leads)
+    return segments.GROUPED.listing(Inputs(spark, data_dir).leads_showing(segments.DISPLAY_COLUMNS))
 
 
 def larger_group_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads of groups with three or more companies, through the saved query of that name."""
-    return run_saved_query("larger_group_leads", {"leads": Inputs(spark, data_dir).leads})
+    return run_saved_query("larger_group_leads", {"leads": Inputs(spark, data_dir).leads_showing()})
 
 
 def excluded_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def exclusion_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -
 
 def qualified_lead_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole qualified base in score order, cut into display pages."""
-    return all_pages(Inputs(spark, data_dir).leads, segments.BASE)
+    return all_pages(Inputs(spark, data_dir).leads_showing(segments.DISPLAY_COLUMNS), segments.BASE)
 
 
 def attribute_filter(
@@ -83,7 +83,7 @@ def attribute_filter(
     columns = """
         cnpj razao_social uf regiao porte idade_anos lead_score score_contato qtd_estabelecimentos qtd_empresas_grupo
     """.split()
-    return filter_leads(Inputs(spark, data_dir).leads, criteria, sort_by, columns)
+    return filter_leads(Inputs(spark, data_dir).leads_showing(columns), criteria, sort_by, columns)
 
 
 def top_leads_per_town(spark: SparkSession, data_dir: str, per_town: int = 10) -> DataFrame:
@@ -110,7 +110,7 @@ def partner_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail sheet of every qualified lead that users picked."""
     inputs = Inputs(spark, data_dir)
-    return profiles.detail_sheets(inputs.leads, inputs.table("lead_selections"))
+    return profiles.detail_sheets(inputs.leads_showing(profiles.SHEET_SOURCES), inputs.table("lead_selections"))
 
 
 def research_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +122,4 @@ def research_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watched lead, all other establishments of its economic group."""
     inputs = Inputs(spark, data_dir)
-    return profiles.siblings(inputs.leads, inputs.table("watchlist"))
+    return profiles.siblings(inputs.leads_showing(), inputs.table("watchlist"))
