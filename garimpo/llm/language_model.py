@@ -152,31 +152,31 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """Where the files of a fitted model are. It holds none of their content."""
+class StoredModel:
+    """All that a task needs of a fitted model: where its files are, and how to read them. It holds no content."""
 
     vocabulary: Vocabulary
     trie_files: Sequence[str | None]
     order: int
     smoothing: Smoothing
 
-    def _sharded_ngrams(self, ids: np.ndarray) -> list[np.ndarray]:
+    def sharded_ngrams(self, ids: np.ndarray) -> list[np.ndarray]:
         return _ngrams(ids, self.order, len(self.trie_files), self.vocabulary.size.bit_length())
 
-    def _score_in_place(self, block: pa.RecordBatch) -> pa.RecordBatch:
+    def score_in_place(self, block: pa.RecordBatch) -> pa.RecordBatch:
         hashes, tokens, firsts = _tokens(block["text"])
         by_shard = equal_runs(_word_shards(hashes, len(self.vocabulary.files)))
         words = np.hstack([self.vocabulary.open_shard(shard)(hashes[None, run]) for shard, run in by_shard])
 
-        levels, id_bits = prefix_levels(self._sharded_ngrams(words[0][tokens])), self.vocabulary.size.bit_length()
+        levels, id_bits = prefix_levels(self.sharded_ngrams(words[0][tokens])), self.vocabulary.size.bit_length()
         codes = blank_codes(levels)
         for shard, run in equal_runs(levels[0].words >> id_bits):
             if self.trie_files[shard]:
                 trie = read_trie(map_sections(self.trie_files[shard]))
                 find_codes(trie, levels[0].words[run] - (shard << id_bits), levels, run, codes)
-        return self._scores(block["doc_id"], firsts, tokens, words, per_ngram(levels, codes))
+        return self.scores(block["doc_id"], firsts, tokens, words, per_ngram(levels, codes))
 
-    def _open_trie(self, shard: int) -> Answering:
+    def open_trie(self, shard: int) -> Answering:
         trie = self.trie_files[shard] and read_trie(map_sections(self.trie_files[shard]))
 
         def answer(ngrams: np.ndarray) -> list[np.ndarray]:
@@ -188,37 +188,7 @@ class NgramModel:
 
         return answer
 
-    def _score_by_asking(self, docs: DataFrame) -> DataFrame:
-        """Store each block's tokens, ask the vocabulary about its words, and then the tries about its n-grams."""
-        id_bits = self.vocabulary.size.bit_length()
-
-        def tokenised(block: pa.RecordBatch) -> pa.RecordBatch:
-            packed = dict(zip(["words", "tokens", "firsts"], map(pack, _tokens(block["text"]))))
-            return pa.RecordBatch.from_pylist([{"doc_ids": block["doc_id"].to_pylist(), **packed}], _BLOCKS)
-
-        def distinct_words(block: dict) -> list[np.ndarray]:
-            (hashes,) = unpack(block["words"])
-            return [_word_shards(hashes, len(self.vocabulary.files)), hashes]
-
-        def with_words(block: dict, words: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{**block, "words": pack(*words)}], _BLOCKS)
-
-        def distinct_ngrams(block: dict) -> list[np.ndarray]:
-            first, *others, _ = tally(self._sharded_ngrams(unpack(block["words"])[0][unpack(block["tokens"])[0]]))
-            return [first >> id_bits, first & ((1 << id_bits) - 1), *others]
-
-        def scored(block: dict, codes: np.ndarray) -> pa.RecordBatch:
-            words, (tokens,), (firsts,) = (unpack(block[name]) for name in ("words", "tokens", "firsts"))
-            asked_as = prefix_levels(self._sharded_ngrams(words[0][tokens]))[-1].node_of_ngram
-            return self._scores(pa.array(block["doc_ids"], pa.int64()), firsts, tokens, words, codes[:, asked_as])
-
-        columns = from_arrow_schema(_BLOCKS).toDDL()
-        blocks = docs.mapInArrow(lambda batches: map(tokenised, text_blocks(batches)), columns)
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        blocks = materialize(ask_shards(blocks, distinct_words, self.vocabulary.open_shard, with_words, columns))
-        return ask_shards(blocks, distinct_ngrams, self._open_trie, scored, _SCORES)
-
-    def _scores(
+    def scores(
         self, doc_ids: pa.Array, firsts: np.ndarray, tokens: np.ndarray, words: np.ndarray, codes: Sequence[np.ndarray]
     ) -> pa.RecordBatch:
         """Add up each text from the answers about its words, and about the n-gram in which each token is second."""
@@ -238,6 +208,41 @@ class NgramModel:
         per_text = {name: np.add.reduceat(values, firsts) for name, values in sums.items()}
         return pa.record_batch({"doc_id": doc_ids, "n_tokens": lengths, **per_text})
 
+
+def _score_by_asking(model: StoredModel, docs: DataFrame) -> DataFrame:
+    """Store each block's tokens, ask the vocabulary about its words, and then the tries about its n-grams."""
+    id_bits = model.vocabulary.size.bit_length()
+
+    def tokenised(block: pa.RecordBatch) -> pa.RecordBatch:
+        packed = dict(zip(["words", "tokens", "firsts"], map(pack, _tokens(block["text"]))))
+        return pa.RecordBatch.from_pylist([{"doc_ids": block["doc_id"].to_pylist(), **packed}], _BLOCKS)
+
+    def distinct_words(block: dict) -> list[np.ndarray]:
+        (hashes,) = unpack(block["words"])
+        return [_word_shards(hashes, len(model.vocabulary.files)), hashes]
+
+    def with_words(block: dict, words: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{**block, "words": pack(*words)}], _BLOCKS)
+
+    def distinct_ngrams(block: dict) -> list[np.ndarray]:
+        first, *others, _ = tally(model.sharded_ngrams(unpack(block["words"])[0][unpack(block["tokens"])[0]]))
+        return [first >> id_bits, first & ((1 << id_bits) - 1), *others]
+
+    def scored(block: dict, codes: np.ndarray) -> pa.RecordBatch:
+        words, (tokens,), (firsts,) = (unpack(block[name]) for name in ("words", "tokens", "firsts"))
+        asked_as = prefix_levels(model.sharded_ngrams(words[0][tokens]))[-1].node_of_ngram
+        return model.scores(pa.array(block["doc_ids"], pa.int64()), firsts, tokens, words, codes[:, asked_as])
+
+    columns = from_arrow_schema(_BLOCKS).toDDL()
+    blocks = docs.mapInArrow(lambda batches: map(tokenised, text_blocks(batches)), columns)
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = materialize(ask_shards(blocks, distinct_words, model.vocabulary.open_shard, with_words, columns))
+    return ask_shards(blocks, distinct_ngrams, model.open_trie, scored, _SCORES)
+
+
+class NgramModel(StoredModel):
+    """A fitted model."""
+
     def score(self, docs: DataFrame, most_mapped_shards: int = MOST_MAPPED_SHARDS) -> DataFrame:
         """For every document: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of the whole text.
 
@@ -248,9 +253,10 @@ class NgramModel:
         Args:
             most_mapped_shards: The size up to which every task maps the whole model. It does not change any score.
         """
+        model = StoredModel(self.vocabulary, self.trie_files, self.order, self.smoothing)
         if len(self.trie_files) > most_mapped_shards:
-            return self._score_by_asking(id_and_text(docs))
-        return id_and_text(docs).mapInArrow(lambda batches: map(self._score_in_place, text_blocks(batches)), _SCORES)
+            return _score_by_asking(model, id_and_text(docs))
+        return id_and_text(docs).mapInArrow(lambda batches: map(model.score_in_place, text_blocks(batches)), _SCORES)
 
 
 def _write_shards(parcels: DataFrame, shard_count: int, held_entries: int, sections_of) -> tuple[list, np.ndarray, int]:
