@@ -30,23 +30,28 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role: those for the surroundings of an article, those for the article, those that only say
-# which piece of a thing is meant, and those that start the description of a state or a topic.
-_FURNITURE_WORDS = """
-    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply respond responses share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-""".split()
+# Words in a class, id or role that mark the surroundings of an article, and words that mark the article.
+_FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments contentinfo cookie disqus footer gdpr
+    masthead nav navbar newsletter pager pagination popup promo sidebar signup subscribe toolbar topbar""".split()
+)
 _ARTICLE_WORDS = frozenset("article body content entry hentry main post story text".split())
+# Everyday words mark furniture only as the last noun of a name, perhaps before words for a piece of it. So
+# "site-header" and "share-buttons" are furniture, but "share-price" and "related-work" are not.
+_EVERYDAY_WORDS = frozenset(
+    """advertising alert banner complementary consent cookies header menu modal navigation notice related replies reply
+    respond responses share sharing social sponsor sponsored widget""".split()
+)
 _PIECE_WORDS = """
-    area articles author bar block body bottom box btn button buttons col column container content form icon icons inner
-    item items left link links list meta outer panel posts primary right secondary section slot stories text thread
-    title tools top unit wrap wrapper
+    area articles author bar block body bottom box btn button buttons card col column container content form icon icons
+    info inner item items left link links list logo media message meta news outer panel posts primary right secondary
+    section slot stories text this thread title tools top unit wrap wrapper
 """.split()
-_MODIFIER_WORDS = frozenset("category has hide no show tag with without".split())
-# A name says what its last noun says: "user-comments" and "share-buttons" are furniture, but "share-price" is not.
-_FURNITURE_NAME = re.compile(f" (?:{'|'.join(_FURNITURE_WORDS)})(?: ?(?:{'|'.join(_PIECE_WORDS)}))*$")
+# With one of these, a name describes a state or a topic, as in "has-sidebar" and "category-social".
+_MODIFIER_WORDS = frozenset("category closed free has no open tag with without".split())
+_LAST_NOUN = re.compile(
+    f" (?:{'|'.join(sorted(_FURNITURE_WORDS | _EVERYDAY_WORDS))})(?: ?(?:{'|'.join(_PIECE_WORDS)}))*$"
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -112,7 +117,8 @@ def _words_in(name: str) -> list[str]:
 
 
 def _names_furniture(words: list[str]) -> bool:
-    return bool(_MODIFIER_WORDS.isdisjoint(words) and _FURNITURE_NAME.search(" ".join(["", *words])))
+    is_named = _FURNITURE_WORDS.intersection(words) or _LAST_NOUN.search(" ".join(["", *words]))
+    return bool(is_named) and _MODIFIER_WORDS.isdisjoint(words)
 
 
 def _read_attributes(element: Element, markup: str) -> None:

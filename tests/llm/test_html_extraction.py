@@ -39,6 +39,7 @@ MENU = "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"
         ("<article><h2 id=related-work>A</h2>Each <span class=share-price>$12</span> share.", "A\n\nEach $12 share."),
         ("<article><p>text<ol class=commentlist><li>one</ol><section class=responses>two</section></article>", "text"),
         ("<article><p>text<div class=share-buttons>tell</div><p class='wp-block-comments x'>said</article>", "text"),
+        ("<article><p>text<div class=ad-leaderboard>buy</div><div class=commentCard__x9>said</div></article>", "text"),
         ("<article><p>a</p><iframe src=x /><video src='v'/><p>b</p><div class=ad /><p>c", "a\n\nb\n\nc"),
         pytest.param("a &#" + "9" * 5000 + "; &#" + "0" * 5000 + "66; &#x" + "f" * 5000, "a � B �", id="references"),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="pathological"),
