@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from garimpo.operators.extract import distinct_partners, with_companies
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
 from garimpo.plans.key_filter import key_test
-from garimpo.plans.scratch import materialize_observing
+from garimpo.plans.scratch import materialize_observing, observing
 from garimpo.sources import files, landing
 from garimpo.sources.archives import is_plain_record, split_records, with_fields, with_first_field
 from garimpo.sources.formats import no_rows, read_csv, write_counting, write_csv
@@ -55,39 +55,38 @@ def load_latest(landed: DataFrame, store: RawStore, family: landing.Family) -> D
 class _Sifted(NamedTuple):
     records: DataFrame
     rejected: int
+    nul_bytes: int
+
 
+def _sift(blocks: DataFrame, family: landing.Family, may_be_wanted: Column, is_wanted: Column) -> _Sifted:
+    """Store the wanted ones among a family's records, and check all of them in the same pass.
 
-def _sift(records: DataFrame, wanted: Column, family: landing.Family) -> _Sifted:
-    """Store the wanted ones among a family's parsed records, and check all of them in the same pass."""
+    A plain record is parsed only if it ``may_be_wanted``, judging by its text and its ``first_field``.
+    """
+    blocks, cleaning = observing(blocks.select("file_path", "records", "nul_bytes"), nul_bytes=F.sum("nul_bytes"))
+    possible = with_first_field(split_records(blocks)).where(~is_plain_record(family.schema) | may_be_wanted)
     is_malformed = F.isnotnull("malformed")
     kept, found = materialize_observing(
-        records.where(is_malformed | wanted),
+        with_fields(possible.drop("first_field"), family.schema).where(is_malformed | is_wanted),
         rejected=F.count("malformed"),
         offender=F.min(F.when(is_malformed, F.col("file_path"))),
     )
     if family.strict and found["rejected"]:
         raise MalformedRecords(found["offender"])
-    return _Sifted(kept.where(~is_malformed).drop("file_path", "malformed"), found["rejected"])
+    accepted = kept.where(~is_malformed).drop("file_path", "malformed")
+    return _Sifted(accepted, found["rejected"], cleaning.get.get("nul_bytes") or 0)
 
 
 def _sector_records(texts: Mapping[landing.Family, DataFrame], sector: Sector) -> list[_Sifted]:
     """The sector's establishments, and the companies and partners that may be theirs.
 
     A sector is a small part of the registry, so the text is read once, none of it is shuffled, and little more than
-    that part is stored. A record that is evidently well-formed and evidently of no concern is not even parsed.
+    that part is stored.
     """
-
-    def sift(records: DataFrame, family: landing.Family, may_be_wanted: Column, is_wanted: Column) -> _Sifted:
-        possible = records.where(~is_plain_record(family.schema) | may_be_wanted).drop("first_field")
-        return _sift(with_fields(possible, family.schema), is_wanted, family)
-
     family, names_activity = landing.ESTABLISHMENTS, F.col("record").contains(sector.activity_code)
-    establishments = sift(split_records(texts[family]), family, names_activity, in_sector(sector))
+    establishments = _sift(texts[family], family, names_activity, in_sector(sector))
     tests = key_test(establishments.records, "cnpj_basico")(F.col("first_field")), F.isnotnull("cnpj_basico")
-    others = [
-        partial(sift, with_first_field(split_records(texts[family])), family, *tests)
-        for family in (landing.COMPANIES, landing.PARTNERS)
-    ]
+    others = [partial(_sift, texts[family], family, *tests) for family in (landing.COMPANIES, landing.PARTNERS)]
     return [establishments, *concurrently(establishments.records.sparkSession, others)]
 
 
@@ -131,14 +130,11 @@ def extract_month(landed: DataFrame, month: str, workspace: Workspace, sector: S
     archives = landing.archives_of_month(landed, month)
     landing.require_complete(archives, landing.REQUIRED_FAMILIES)
     texts = RawStore(spark, workspace.raw).convert(archives)
-    sifted = _sector_records(texts, sector)
+    (establishments, companies, partners), rejected, nul_bytes = zip(*_sector_records(texts, sector))
 
-    establishments, companies, partners = (family.records for family in sifted)
     partners = skew_join(partners, establishments.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
     tables = with_companies(establishments, companies), distinct_partners(partners)
-    cleaning = reduce(DataFrame.unionByName, texts.values()).agg(F.sum("nul_bytes"))
-    written, (nul_bytes,) = concurrently(spark, [partial(store_extraction, workspace, *tables), cleaning.first])
-    report = ExtractionReport(month, *written, nul_bytes, sum(family.rejected for family in sifted))
+    report = ExtractionReport(month, *store_extraction(workspace, *tables), sum(nul_bytes), sum(rejected))
     logger.info("Extracted %s", report)
     return report
 
