@@ -16,7 +16,7 @@ from garimpo.jobs.layout import Workspace
 from garimpo.queries import ingestion, streams
 from garimpo.queries.definitions import definition_sql
 from garimpo.sources import landing
-from garimpo.sources.archives import audit_members, parse_records, split_records, text_blocks
+from garimpo.sources.archives import audit_members, largest_first, parse_records, split_records, text_blocks
 from garimpo.sources.batches import BatchedTable
 from tests.plain_reader import cleaned, complete_archives, query_month, records_of
 from tests.support import (
@@ -304,7 +304,11 @@ def test_the_large_members_of_one_archive_each_get_a_task(spark, tmp_path):
     with executed_plans(spark) as plans:
         blocks = text_blocks(files, str(tmp_path / "text"))[landing.PARTNERS]
     assert sorted(rows_of(audit_members(blocks), "raw_bytes")) == [(8,), *[(4_800_000,)] * 3]
-    assert any(re.search(r"(?i)ShufflePartitionIdPassThrough.*, ?3\)", plan) for plan in plans)
+    assert any(re.search(r"rangepartitioning\(file_size.*, 3\)", plan) for plan in plans)
+
+    members = table(spark, "file_size long, text_file string", [(number // 2, f"{-number}") for number in range(50)])
+    tasks = sorted(rows_of(largest_first(members, 50).selectExpr("spark_partition_id() AS task", "file_size")))
+    assert tasks == [(task, (49 - task) // 2) for task in range(50)]
 
 
 def test_a_huge_record_with_quoted_line_breaks_stays_whole(spark, tmp_path):
