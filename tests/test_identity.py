@@ -1,6 +1,7 @@
 """Partner identity resolution. All people and ids here are made up for the test."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from math import comb
 
@@ -157,6 +158,11 @@ def test_filings_are_matched_to_registered_people(spark, sample_dir):
     assert len(filings) == spark.read.parquet(f"{sample_dir}/partner_filings.parquet").count()
     assert 0.3 < sum(row.in_registry for row in filings) / len(filings) < 0.7
 
+    # The registry's ids end in a digit. Filings with another kind of mask are about people that it does not know.
+    retyped = [row.in_registry for row in filings if (row.cpf_cnpj_socio or "")[-1:].isdigit()]
+    strangers = [row.in_registry for row in filings if re.search(r"[0-9]\*+$", row.cpf_cnpj_socio or "")]
+    assert sum(retyped) > 0.88 * len(retyped) and sum(strangers) < 0.005 * len(strangers)
+
 
 def test_resolved_groups_undo_the_filler_group(spark, sample_dir):
     by_id = max(rows_of(ownership.economic_groups(spark, sample_dir), "qtd_empresas_grupo"))
