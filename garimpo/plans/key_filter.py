@@ -45,8 +45,8 @@ def key_test(keys: DataFrame, column: str, most_words: int = MOST_WORDS) -> KeyT
     """
     word, bits = _word_and_bits(F.col(column), most_words)
     used = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    words = np.zeros(most_words, np.int64)
-    words[used["word"].to_numpy()] = used["bits"].to_numpy()
+    words = np.zeros(min(most_words, 2 ** len(used).bit_length()), np.int64)
+    np.bitwise_or.at(words, used["word"].to_numpy() % len(words), used["bits"].to_numpy())
     if _fill(words) > _USELESS_FILL:
         return lambda key: F.lit(True)
     while len(words) > 1 and _fill(halved := np.bitwise_or(*np.split(words, 2))) <= _GOOD_FILL:
