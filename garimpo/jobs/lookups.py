@@ -153,7 +153,7 @@ class LookupTables:
         Text compares exactly, null matches nothing, and a value that is sought twice finds its rows once.
 
         Args:
-            sought: Some values, a table of any size that has them in the lookup's column, or a range.
+            sought: One text, some values, a table of any size that has them in the lookup's column, or a range.
 
         Raises:
             UnknownRequest: If there is no such lookup.
@@ -170,7 +170,7 @@ class LookupTables:
             if len(sought) > MOST_LISTED_VALUES:
                 rows = self.table(layout)
                 return skew_join(thinned(rows, wanted, column), wanted, column, "left_semi").select(*rows.columns)
-        listed = [one for one in sought if one is not None]
+        listed = [sought] if isinstance(sought, str) else [one for one in sought if one is not None]
         typed = constant(listed, "array<string>").cast(ArrayType(self._schema(layout)[column].dataType))
         in_range = F.exists(typed, lambda one: one.between(least, greatest))
         return self._files_where(layout, in_range).where(value.isin(listed))

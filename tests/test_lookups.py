@@ -61,7 +61,7 @@ def served(spark, tables, tmp_path_factory):
         ("cnpj", ["00012345000100"], "= '00012345000100'", 0.003),
         ("cnpj_basico", ["00012345", "00012345", None], "= '00012345'", 0.005),
         ("cnpj_basico", [f"000{n}000" for n in range(10, 40)], "RLIKE '000[1-3].000'", 0.08),
-        ("uf", ["S7"], "= 'S7'", 0.05),
+        ("uf", "S7", "= 'S7'", 0.05),
         ("municipio", ["123"], "= '123'", 0.2),
         ("nome_grupo_economico", ["GRUPO 5", "grupo 6"], "= 'GRUPO 5'", 0.005),
         ("lead_score", Range(at_least=61.0, below=62.0), "BETWEEN 61 AND 61.95", 0.3),
