@@ -108,7 +108,8 @@ class Element:
         """Prose outside links, weighted by what the markup says of the container and of what lies around it."""
         if self.fence is None:
             return self.prose * self.weight
-        may_count = self.weight > 1 and not self.is_furniture or self.fence.may_wrap and self.prose > _NOTICE_CHARS
+        is_substantial = self.is_marked or self.prose > _NOTICE_CHARS
+        may_count = self.weight > 1 and not self.is_furniture or self.fence.may_wrap and is_substantial
         return self.prose * self.weight * _FENCED_WEIGHT * may_count
 
 
@@ -116,17 +117,25 @@ def _words_in(name: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(_SERIAL.sub("", name))]
 
 
+def _ends_in_furniture(words: list[str]) -> bool:
+    return bool(_LAST_NOUN.search(" ".join(["", *words])))
+
+
 def _names_furniture(words: list[str]) -> bool:
-    is_named = _FURNITURE_WORDS.intersection(words) or _LAST_NOUN.search(" ".join(["", *words]))
-    return bool(is_named) and _MODIFIER_WORDS.isdisjoint(words)
+    return _MODIFIER_WORDS.isdisjoint(words) and (not _FURNITURE_WORDS.isdisjoint(words) or _ends_in_furniture(words))
+
+
+def _is_anchor(tag: str, own_id: str) -> bool:
+    """Whether an id only repeats a heading. That of a section does too, unless it is as plain as "user-comments"."""
+    return tag in _HEADINGS or tag == "section" and not _ends_in_furniture(_words_in(own_id))
 
 
 def _read_attributes(element: Element, markup: str) -> None:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
     classes, own_id = attributes.get("class", "").split(), attributes.get("id", "").split()
-    # The id of a heading only repeats its text.
-    others = [*own_id * (element.tag not in _HEADINGS), attributes.get("role", ""), attributes.get("itemprop", "")]
-    names = list(filter(None, map(_words_in, [*classes, *others])))
+    telling_ids = (name for name in own_id if not _is_anchor(element.tag, name))
+    others = attributes.get("role", ""), attributes.get("itemprop", "")
+    names = list(filter(None, map(_words_in, [*classes, *telling_ids, *others])))
     element.name = " ".join(classes or own_id)
     # In class="post sponsored", the later names only describe the article that the first one announces.
     if names and _ARTICLE_WORDS.issuperset(names[0]):
@@ -158,6 +167,8 @@ def _element(tag: str, markup: str, parent: Element) -> Element:
 def _goes_on_in(outer: Element, own_tags: list[str], inner: Element) -> bool:
     """Whether what a container has besides one within it is more of the same article, judged by the tags in it."""
     lacks_headline = outer.has_headline and not inner.has_headline
+    if outer.is_marked and not inner.has_headline and _HEADINGS.intersection(own_tags[:1]):
+        return True
     if outer.tag == "article":
         return lacks_headline or inner.tag == "section" or "p" in own_tags
     if inner.tag == "section" and not inner.is_marked:
@@ -253,7 +264,7 @@ class Outline:
             home.weight *= 1.5
 
     def _containers(self) -> list[Element]:
-        return [element for element in self.elements if element.home is element and not element.is_furniture]
+        return [one for one in self.elements if one.home is one and (one.may_wrap or not one.is_furniture)]
 
     @cached_property
     def _article(self) -> Element:
@@ -262,9 +273,12 @@ class Outline:
         for element in self.elements[1:]:
             if element.chars and element.fence is element.parent.home.fence:
                 own_tags[element.parent.home].append(element.tag)
-        in_the_open = [element for element in containers if element.fence is None]
-        is_announced = any(element.is_marked and element.prose for element in in_the_open)
-        best = outer = max(in_the_open if is_announced else containers, key=Element.score)
+        # Once the markup announces an article, furniture can stand in for it only if it is all that the article holds.
+        announced = [one for one in containers if one.is_marked and one.fence is None]
+        if any(one.prose or one.tag == "article" for one in announced):
+            stand_ins = () if any(one.prose for one in announced) else self._within(announced)
+            containers = [one for one in containers if one.fence is None or one in stand_ins]
+        best = outer = max(containers, key=Element.score)
         while best.tag != "article" and outer.parent and (outer := outer.parent.home).fence is best.fence:
             if outer.chars > best.chars:
                 if not _goes_on_in(outer, own_tags[outer], best):

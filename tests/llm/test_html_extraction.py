@@ -40,6 +40,10 @@ MENU = "<ul>" + '<li><a href="/x">Elsewhere</a></li>' * 5 + "</ul>"
         ("<article><p>text<ol class=commentlist><li>one</ol><section class=responses>two</section></article>", "text"),
         ("<article><p>text<div class=share-buttons>tell</div><p class='wp-block-comments x'>said</article>", "text"),
         ("<article><p>text<div class=ad-leaderboard>buy</div><div class=commentCard__x9>said</div></article>", "text"),
+        ("<article class='card promo'><p>text</article>", "text"),
+        ("<article><p>a<section id=cookie-recipe>b</section><section id=user-comments>said</section>", "a\n\nb"),
+        ("<div class=post><h2>A</h2><div><p>The longest part</div><div><p>b</div></div>", "A\n\nThe longest part\n\nb"),
+        ("<article><h2>A</h2><div><div><div><p>The only part</div></div></div></article>", "A\n\nThe only part"),
         ("<article><p>a</p><iframe src=x /><video src='v'/><p>b</p><div class=ad /><p>c", "a\n\nb\n\nc"),
         pytest.param("a &#" + "9" * 5000 + "; &#" + "0" * 5000 + "66; &#x" + "f" * 5000, "a � B �", id="references"),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="pathological"),
@@ -60,6 +64,8 @@ def test_a_name_never_vetoes_a_page_s_only_prose_but_long_replies_never_beat_an_
     long = prose(1, 400)
     assert Outline(f"<div class=right-sidebar><div><p>{long}</div></div><p>(c) us").main_text([]) == long
     assert Outline(f"<article>Short</article><div id=comments><article>{long}").main_text([]) == "Short"
+    assert Outline(f"<article><div class=promo-body><p>{long}</div></article>").main_text([]) == long
+    assert Outline(f"<div class=ad>{long}</div><article><h1></h1></article>").main_text([]) == ""
 
 
 @pytest.mark.parametrize("depth", [7, 8, 300])
