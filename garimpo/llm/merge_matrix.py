@@ -3,6 +3,9 @@
 Pieces of similar length are the rows of one matrix of token ids, beside a matrix with the rank of each token joined to
 its right neighbour. In a round, every row merges its leftmost pair of least rank and closes the gap. Only the two pairs
 beside the new token are looked up again, and a row that has nothing left to merge leaves the matrix.
+
+No merge crosses two bytes that meet in no token, so a piece is first cut between such bytes into rows of their own.
+That keeps rows narrow in scripts that are written without spaces.
 """
 
 from collections.abc import Iterator, Mapping
@@ -14,7 +17,7 @@ from garimpo.llm.texts import byte_view, run_starts
 
 PAD = -1
 NO_RANK = np.iinfo(np.int32).max
-# A round costs a row's width, so a longer piece takes all rounds of one rank together. The ids are the same.
+# A round costs a row's width, so longer rows take all rounds of one rank together. The ids are the same.
 WIDEST_MATRIX = 512
 
 _CELLS_AT_ONCE = 2**20
@@ -24,13 +27,22 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PairRanks:
-    """An open-addressing hash table from two ids to the rank of their joined bytes, which is also that token's id."""
+    """An open-addressing hash table from two ids to the rank of their joined bytes, which is also that token's id.
+
+    ``can_meet`` tells for two bytes whether the first ends the left token of some pair and the second begins its right.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
-        pairs = [(ranks[left], ranks[right], rank) for left, right, rank in halves if left in ranks and right in ranks]
-        left, right, joined = np.array(pairs, np.int32).reshape(-1, 3).T
+        pairs = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank, token[cut - 1], token[cut])
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        left, right, joined, last_byte, first_byte = np.array(pairs, np.int32).reshape(-1, 5).T
+        self.can_meet = np.zeros((256, 256), bool)
+        self.can_meet[last_byte, first_byte] = True
 
         self._bits = (4 * len(pairs) + 1).bit_length()
         self._keys, self._ranks = np.full(2**self._bits, _FREE_SLOT), np.full(2**self._bits, NO_RANK, np.int32)
@@ -57,7 +69,55 @@ class PairRanks:
         return self._ranks[slots].reshape(left.shape)
 
 
-def _merge_rows(tokens: np.ndarray, pairs: PairRanks) -> np.ndarray:
+def _merge_leftmost(
+    tokens: np.ndarray, ranks: np.ndarray, place: np.ndarray, least: np.ndarray, pairs: PairRanks
+) -> tuple[np.ndarray, np.ndarray]:
+    """One round: every row merges the pair at its ``place``, and both matrices lose a column."""
+    stays, row = np.arange(tokens.shape[1] - 1) <= place[:, None], np.arange(len(tokens))
+    tokens, ranks = (np.where(stays, matrix[:, :-1], matrix[:, 1:]) for matrix in (tokens, ranks))
+    tokens[row, place] = least
+    ranks[row, place - 1] = pairs.of(tokens[row, place - 1], least)
+    ranks[row, place] = pairs.of(least, tokens[row, place + 1])
+    return tokens, ranks
+
+
+def _cells_of_rank(tokens: np.ndarray, ranks: np.ndarray, least: np.ndarray, pairs: PairRanks) -> np.ndarray:
+    """The cells that consecutive rounds would merge at each row's least rank.
+
+    Those rounds go through the rank's pairs from left to right, until one of them makes a pair of a lower rank.
+    """
+    cell = np.flatnonzero(ranks == least[:, None])
+    chain_start = np.maximum.accumulate(np.where(run_starts(cell - np.arange(len(cell))), cell, 0))
+    cell = cell[(cell - chain_start) % 2 == 0]
+
+    row, merged = cell // tokens.shape[1], ranks.take(cell)
+    left = np.where(np.diff(cell, prepend=-2) == 2, merged, tokens.take(cell - 1))
+    undercuts = np.minimum(pairs.of(left, merged), pairs.of(merged, tokens.take(cell + 2))) < merged
+    earlier_undercuts = undercuts.cumsum() - undercuts
+    return cell[earlier_undercuts == earlier_undercuts[row.searchsorted(row)]]
+
+
+def _merge_rank(
+    tokens: np.ndarray, ranks: np.ndarray, least: np.ndarray, pairs: PairRanks
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every row, all consecutive rounds of its least rank in one step."""
+    row, place = np.divmod(_cells_of_rank(tokens, ranks, least, pairs), tokens.shape[1])
+    stays = np.ones(tokens.shape, bool)
+    stays[row, place + 1] = False
+    sizes = tokens.shape[1] - np.bincount(row)
+    is_filled = np.arange(sizes.max(), dtype=np.int32) < sizes[:, None].astype(np.int32)
+    kept = tokens[stays], ranks[stays]
+    tokens, ranks = (np.full(is_filled.shape, blank, np.int32) for blank in (PAD, NO_RANK))
+    tokens[is_filled], ranks[is_filled] = kept
+
+    place -= np.arange(len(row)) - row.searchsorted(row)
+    tokens[row, place] = least[row]
+    changed = np.stack([place - 1, place])
+    ranks[row, changed] = pairs.of(tokens[row, changed], tokens[row, changed + 1])
+    return tokens, ranks
+
+
+def _merge_rows(tokens: np.ndarray, pairs: PairRanks, is_wide: bool) -> np.ndarray:
     """Merge every row to the end. Each begins and ends with ``PAD``, so that a merged pair always has neighbours."""
     finished, rows = np.full_like(tokens, PAD), np.arange(len(tokens))
     ranks = pairs.of(tokens, np.roll(tokens, -1, axis=1))
@@ -69,56 +129,39 @@ def _merge_rows(tokens: np.ndarray, pairs: PairRanks) -> np.ndarray:
             rows, tokens, ranks, place, least = (values[merging] for values in (rows, tokens, ranks, place, least))
         if not len(rows):
             return finished
-        stays, row = np.arange(tokens.shape[1] - 1) <= place[:, None], np.arange(len(rows))
-        tokens, ranks = (np.where(stays, matrix[:, :-1], matrix[:, 1:]) for matrix in (tokens, ranks))
-        tokens[row, place] = least
-        ranks[row, place - 1] = pairs.of(tokens[row, place - 1], least)
-        ranks[row, place] = pairs.of(least, tokens[row, place + 1])
+        if is_wide:
+            tokens, ranks = _merge_rank(tokens, ranks, least, pairs)
+        else:
+            tokens, ranks = _merge_leftmost(tokens, ranks, place, least, pairs)
 
 
-def _merge_wide_row(tokens: np.ndarray, pairs: PairRanks) -> np.ndarray:
-    """``_merge_rows`` for one row, taking consecutive rounds of the same rank in one step.
-
-    Those rounds go through the rank's pairs from left to right, until one of them makes a pair of a lower rank.
-    """
-    ranks = pairs.of(tokens, np.roll(tokens, -1))
-    while (least := ranks.min()) != NO_RANK:
-        place = np.flatnonzero(ranks == least)
-        chain_start = np.maximum.accumulate(np.where(run_starts(place - np.arange(len(place))), place, 0))
-        place = place[(place - chain_start) % 2 == 0]
-
-        merged = np.full(len(place), least)
-        left = np.where(np.diff(place, prepend=-2) == 2, least, tokens[place - 1])
-        undercut = np.minimum(pairs.of(left, merged), pairs.of(merged, tokens[place + 2])) < least
-        place = place[: undercut.argmax() + 1] if undercut.any() else place
-
-        tokens[place] = least
-        tokens, ranks = np.delete(tokens, place + 1), np.delete(ranks, place + 1)
-        place -= np.arange(len(place))
-        changed = np.concatenate([place - 1, place])
-        ranks[changed] = pairs.of(tokens[changed], tokens[changed + 1])
-    return tokens
-
-
-def _buckets(sizes: np.ndarray, widest: int) -> Iterator[np.ndarray]:
-    """The numbers of the pieces that share a matrix. Their sizes differ by under a fifth; a wide piece is alone."""
-    size_class = np.ceil(4 * np.log2(np.maximum(sizes, 1)))
+def _buckets(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the rows that share a matrix. Their sizes differ by under a fifth."""
+    size_class = np.ceil(4 * np.log2(sizes)).astype(np.uint8)
     for members in (np.flatnonzero(size_class == chosen) for chosen in np.unique(size_class)):
-        width = sizes[members].max()
-        height = 1 if width > widest else _CELLS_AT_ONCE // (width + 2)
+        height = max(1, _CELLS_AT_ONCE // (sizes[members].max() + 2))
         yield from np.split(members, range(height, len(members), height))
 
 
+def _row_bounds(data: np.ndarray, piece_bounds: np.ndarray, pairs: PairRanks) -> np.ndarray:
+    is_bound = np.ones(len(data) + 1, bool)
+    is_bound[1:-1] = ~pairs.can_meet[data[:-1], data[1:]]
+    is_bound[piece_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
 def merge_pieces(pieces: pa.Array, pairs: PairRanks, widest: int = WIDEST_MATRIX) -> pa.ListArray:
     """The ids that remain of each piece's bytes once no two neighbours join to a token."""
-    data, bounds = byte_view(pieces)
+    data, piece_bounds = byte_view(pieces)
+    bounds = _row_bounds(data, piece_bounds, pairs)
     sizes, symbols = np.diff(bounds), np.append(pairs.of_byte[data], np.int32(PAD))
-    result, counts = np.full(len(data), PAD, np.int32), np.zeros(len(pieces) + 1, np.int32)
-    for members in _buckets(sizes, widest):
-        columns, starts = np.arange(-1, sizes[members].max() + 1), bounds[members, None]
+    result = np.full(len(data), PAD, np.int32)
+    for members in _buckets(sizes):
+        width = sizes[members].max()
+        columns, starts = np.arange(-1, width + 1), bounds[members, None]
         tokens = symbols[np.where((columns >= 0) & (columns < sizes[members, None]), starts + columns, -1)]
-        merged = _merge_wide_row(tokens[0], pairs)[None] if sizes[members[0]] > widest else _merge_rows(tokens, pairs)
+        merged = _merge_rows(tokens, pairs, width > widest)
         is_token = merged != PAD
         result[(starts + columns[: merged.shape[1]])[is_token]] = merged[is_token]
-        counts[members + 1] = is_token.sum(axis=1)
-    return pa.ListArray.from_arrays(counts.cumsum(dtype=np.int32), result[result != PAD])
+    filled = np.flatnonzero(result != PAD)
+    return pa.ListArray.from_arrays(filled.searchsorted(piece_bounds).astype(np.int32), result[filled])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from garimpo.llm import queries
+from garimpo.llm import merge_matrix, queries
 from garimpo.llm.byte_bpe import RankCodec, parse_ranks
 from garimpo.llm.merge_matrix import NO_RANK, PAD, PairRanks, merge_pieces
 from garimpo.llm.tokenizing import BYTE_LEVEL_SPLIT, read_tokenizer
@@ -59,6 +59,35 @@ def test_ranks_in_any_order_merge_leftmost_first(seed, widest):
     assert merged.to_pylist() == [_merged_plainly(piece, ranks) for piece in pieces]
 
 
+def _matrix_shapes(monkeypatch, pieces: list[bytes], ranks) -> list[tuple[int, int]]:
+    shapes, merge_rows = [], merge_matrix._merge_rows
+
+    def noting(tokens, *rest):
+        shapes.append(tokens.shape)
+        return merge_rows(tokens, *rest)
+
+    monkeypatch.setattr(merge_matrix, "_merge_rows", noting)
+    merged = merge_pieces(pa.array(pieces, pa.binary()), PairRanks(ranks))
+    assert merged.to_pylist() == [_merged_plainly(piece, ranks) for piece in pieces]
+    return shapes
+
+
+def test_long_pieces_of_like_length_share_one_matrix(monkeypatch):
+    chance, tokens = random.Random(3), [b"aab", b"ab", b"bba", b"aa", b"abab", b"ba", b"bb"]
+    ranks = _SINGLE_BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
+    pieces = [bytes(chance.choices(b"ab", k=size)) for size in range(620, 650)]
+    assert _matrix_shapes(monkeypatch, pieces, ranks) == [(30, 651)]
+
+
+def test_a_script_without_spaces_is_cut_into_narrow_rows(monkeypatch, ranks):
+    piece = "".join(map(chr, random.Random(4).choices(range(0x4E00, 0x6000), k=500))).encode()
+    assert max(width for _, width in _matrix_shapes(monkeypatch, [b"", piece, b""], ranks)) < len(piece) / 20
+
+
+def test_no_pieces_need_no_matrix(monkeypatch):
+    assert _matrix_shapes(monkeypatch, [], _SINGLE_BYTES) == []
+
+
 def test_the_hash_table_holds_every_split_of_every_token_and_nothing_else(ranks):
     spelling, chance = {rank: token for token, rank in ranks.items()}, np.random.default_rng(0)
     left, right = chance.integers(0, 1500, (2, 50_000), np.int32)
