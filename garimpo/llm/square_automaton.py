@@ -7,6 +7,7 @@ trees", 1983). The deepest state of a segment is the longest common suffix of th
 If the two ends are no further apart than that length, the text ends in a square, and their distance is its period.
 """
 
+from array import array
 from collections.abc import Hashable
 
 # State 0 stands for "none", so that links need no other test.
@@ -14,13 +15,15 @@ _NONE, _ROOT = 0, 1
 
 
 class SquareAutomaton:
-    """Reads a text word by word. It takes about 600 bytes for each word read."""
+    """Reads a text word by word. A word adds one or two states, most of which take 36 bytes."""
 
     def __init__(self) -> None:
-        self._moves: list[dict] = [{}, {}]
-        self._longest, self._link = [0, 0], [_NONE, _NONE]
+        # Most states have a single move. Only those with further ones get a dictionary.
+        self._first_word: list[Hashable] = [None, None]
+        self._further_moves: dict[int, dict[Hashable, int]] = {}
+        self._first_target, self._longest, self._link = (array("i", [_NONE, _NONE]) for _ in range(3))
         # Each preferred path is a splay tree ordered by depth. Its root has its colour and points to the path above.
-        self._up, self._left, self._right, self._colour = ([_NONE, _NONE] for _ in range(4))
+        self._up, self._left, self._right, self._colour = (array("i", [_NONE, _NONE]) for _ in range(4))
         self._last = _ROOT
 
     def append(self, word: Hashable) -> list[tuple[int, int]]:
@@ -30,29 +33,44 @@ class SquareAutomaton:
         """
         return self._access(self._extend(word))
 
-    def _new_state(self, longest: int, link: int, moves: dict) -> int:
-        self._moves.append(moves)
+    def _new_state(self, longest: int, link: int, moves_of: int = _NONE) -> int:
+        state = len(self._link)
+        self._first_word.append(self._first_word[moves_of])
+        self._first_target.append(self._first_target[moves_of])
+        if moves_of in self._further_moves:
+            self._further_moves[state] = dict(self._further_moves[moves_of])
         self._longest.append(longest)
         self._link.append(link)
         for column in (self._up, self._left, self._right, self._colour):
             column.append(_NONE)
-        return len(self._link) - 1
+        return state
+
+    def _move(self, state: int, word: Hashable) -> int:
+        if self._first_word[state] == word:
+            return self._first_target[state]
+        return self._further_moves[state].get(word, _NONE) if state in self._further_moves else _NONE
+
+    def _set_move(self, state: int, word: Hashable, target: int) -> None:
+        if self._first_target[state] == _NONE or self._first_word[state] == word:
+            self._first_word[state], self._first_target[state] = word, target
+        else:
+            self._further_moves.setdefault(state, {})[word] = target
 
     def _extend(self, word: Hashable) -> int:
         """Add the state of the whole text, and split the state of its longest repeated suffix if need be."""
-        moves, longest, link = self._moves, self._longest, self._link
+        longest, link = self._longest, self._link
         state = self._last
-        added = self._last = self._new_state(longest[state] + 1, _ROOT, {})
-        while state and word not in moves[state]:
-            moves[state][word] = added
+        added = self._last = self._new_state(longest[state] + 1, _ROOT)
+        while state and not (target := self._move(state, word)):
+            self._set_move(state, word, added)
             state = link[state]
         if not state:
             return added
-        target = link[added] = moves[state][word]
+        link[added] = target
         if longest[target] > longest[state] + 1:
-            clone = link[added] = link[target] = self._new_state(longest[state] + 1, link[target], dict(moves[target]))
-            while state and moves[state].get(word) == target:
-                moves[state][word] = clone
+            clone = link[added] = link[target] = self._new_state(longest[state] + 1, link[target], moves_of=target)
+            while state and self._move(state, word) == target:
+                self._set_move(state, word, clone)
                 state = link[state]
             self._insert_above(clone, target)
         return added
