@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.errors import GarimpoError
 from garimpo.plans.joins import skew_join
 from garimpo.plans.ordering import ascending, numbered
 from garimpo.plans.scratch import materialize, materialize_observing
@@ -24,12 +25,17 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 BAND_LEVELS = 8
 # Groups' trees are numbered from 1.
 TREE_OF_SUBROOTS = 0
+INTACT, CHANGED, ADDED, REPEATED, MISSING = "intact", "changed", "added", "repeated", "missing"
 
 # A node is number ``index`` of the ``width`` nodes at its level of its tree.
 _NODE = ("tree", "index", "width", "lo", "hi", "digest")
 _RANK_BUCKET_BITS = 16
 
 
+class UntrustedManifest(GarimpoError):
+    """Entries do not add up to the trusted root: some were changed, added or left out."""
+
+
 class Manifest(NamedTuple):
     """What ``build_manifest`` returns. Digests are SHA-256 in lower-case hex.
 
@@ -177,6 +183,15 @@ def _ranked_leaves(leaves: DataFrame) -> tuple[DataFrame, int, int]:
     return stored, tree_count, observed["widest"] or 0
 
 
+def _trees(leaves: DataFrame, band_levels: int) -> tuple[list[_Band], list[_Band], DataFrame]:
+    """The bands of the groups' trees, those of the tree of their subroots, and its top node."""
+    leaves, tree_count, widest = _ranked_leaves(materialize(leaves))
+    lower_bands, subroots = _grow(leaves, widest, band_levels)
+    as_leaves = {"index": F.col("tree") - 1, "tree": F.lit(TREE_OF_SUBROOTS), "width": F.lit(tree_count)}
+    upper_leaves = subroots.withColumns({name: value.cast("long") for name, value in as_leaves.items()})
+    return lower_bands, *_grow(materialize(upper_leaves), tree_count, band_levels)
+
+
 def build_manifest(
     rows: DataFrame,
     fields: Sequence[str] = DOCUMENT_FIELDS,
@@ -205,12 +220,7 @@ def build_manifest(
         leaf_digest(*fields).alias("digest"),
         (F.lit(None).cast("string") if carried is None else carried).alias("carried"),
     )
-    leaves, tree_count, widest = _ranked_leaves(materialize(leaves))
-    lower_bands, subroots = _grow(leaves, widest, band_levels)
-
-    as_leaves = {"index": F.col("tree") - 1, "tree": F.lit(TREE_OF_SUBROOTS), "width": F.lit(tree_count)}
-    upper_leaves = subroots.withColumns({name: value.cast("long") for name, value in as_leaves.items()})
-    upper_bands, root = _grow(materialize(upper_leaves), tree_count, band_levels)
+    lower_bands, upper_bands, root = _trees(leaves, band_levels)
 
     no_steps = F.array().cast("array<struct<before: string, after: string>>")
     subroots = _prove(upper_bands, root.withColumns({"root": F.col("digest"), "proof": no_steps}), ["root"])
@@ -226,8 +236,45 @@ def verify_rows(
 ) -> DataFrame:
     """The ``id`` and ``leaf`` of every row, and whether it is ``verified``: some entry proves it under a trusted root.
 
-    A changed row, an added row and a row whose entry was forged all fail.
+    A changed row, an added row and a row whose entry was forged all fail. It takes only the entries of these rows, and
+    so cannot tell that others are missing; ``audit_rows`` does.
     """
     sound = entries.where(folded_root("leaf", "proof") == root).select("leaf", F.lit(True).alias("verified")).distinct()
     claims = rows.select(F.col(id_column).alias("id"), leaf_digest(*fields).alias("leaf"))
     return skew_join(claims, sound, "leaf", "left").select("id", "leaf", "verified").fillna({"verified": False})
+
+
+def audit_rows(
+    rows: DataFrame,
+    entries: DataFrame,
+    root: str | None,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """Hold a copy of a dataset against its whole manifest, of which only ``id``, ``group`` and ``leaf`` are read.
+
+    Each distinct ``leaf`` of either side gives its ``id``, how often it is ``listed`` and ``found``, and a ``status``.
+    A listed leaf is ``missing`` if it is found less often, ``repeated`` if more often, and otherwise ``intact``. Any
+    other is ``changed`` if a leaf with its id is missing, and otherwise ``added``; a null id matches none. An empty
+    dataset has the root None. Long texts are hashed whole, and other columns are ignored.
+
+    Raises:
+        UntrustedManifest: Unless the trees over exactly these entries end in the root.
+    """
+    leaves = entries.selectExpr("id", "group", "leaf AS digest", "CAST(NULL AS string) AS carried")
+    top = _trees(leaves, BAND_LEVELS)[-1].first()
+    if (top and top.digest) != root:
+        raise UntrustedManifest(f"The entries do not add up to the root {root}. Fetch the manifest again.")
+
+    listed = entries.selectExpr("id", "leaf", "true AS is_listed")
+    found = rows.select(id_column, leaf_digest(*fields), F.lit(False))
+    counts = F.count_if("is_listed").alias("listed"), F.count_if(~F.col("is_listed")).alias("found")
+    compared = materialize(listed.union(found).groupBy("leaf").agg(F.min_by("id", "is_listed").alias("id"), *counts))
+    lost_ids = compared.where("found < listed").select("id", F.lit(True).alias("is_lost")).distinct()
+    status = (
+        F.when(F.col("listed") == 0, F.when(F.col("is_lost"), CHANGED).otherwise(ADDED))
+        .when(F.col("found") < F.col("listed"), MISSING)
+        .when(F.col("found") > F.col("listed"), REPEATED)
+        .otherwise(INTACT)
+    )
+    return skew_join(compared, lost_ids, "id", "left").select("id", "leaf", "listed", "found", status.alias("status"))

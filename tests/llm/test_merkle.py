@@ -5,11 +5,19 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from garimpo.llm.merkle import TREE_OF_SUBROOTS, build_manifest, folded_root, siblings, verify_rows
+from garimpo.llm.merkle import (
+    TREE_OF_SUBROOTS,
+    UntrustedManifest,
+    audit_rows,
+    build_manifest,
+    folded_root,
+    siblings,
+    verify_rows,
+)
 from garimpo.plans.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashing_columns
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, rows_of, table
 
 _SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -63,6 +71,24 @@ def test_changed_and_added_rows_and_forged_entries_fail(spark, manifest, rows):
     assert {row.id for row in verdicts if not row.verified} == {changed[0], added[0]}
 
 
+def test_an_audit_tells_changed_added_repeated_and_missing_rows_apart(spark, manifest, rows):
+    edited, dropped, doubled, *others = rows
+    changed, added, blank = (*edited[:-1], None), (9999, "web", "en", 1, "new"), (None,) * 5
+    copy = with_clashing_columns(table(spark, _SCHEMA, [changed, added, blank, doubled, doubled, *others]))
+    expected = [(edited, 1, 0, "missing"), (changed, 0, 1, "changed"), (dropped, 1, 0, "missing")]
+    expected += [(added, 0, 1, "added"), (blank, 0, 1, "added"), (doubled, 1, 2, "repeated")]
+    expected += [(row, 1, 1, "intact") for row in others]
+    audit = audit_rows(copy, manifest.entries, manifest.entries.first().root)
+    assert_same_rows(audit, [(row[0], brute_force.leaf(*row), *rest) for row, *rest in expected])
+
+
+def test_a_row_cannot_be_hidden_by_dropping_its_entry_too(spark, manifest, rows):
+    copy, root = table(spark, _SCHEMA, rows[1:]), manifest.entries.first().root
+    with pytest.raises(UntrustedManifest, match=root):
+        audit_rows(copy, manifest.entries.where(F.col("id") != rows[0][0]), root)
+    assert audit_rows(copy.limit(0), manifest.entries.limit(0), None).isEmpty()
+
+
 def test_odd_rows_spread_over_many_tasks(spark, odd_rows, as_if_large):
     rows = [(doc_id, [None, "", "é:"][len(text or "") % 3], text and text[0], None, text) for doc_id, text in odd_rows]
     rows += _corpus({"hot": 600})
