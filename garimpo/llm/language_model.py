@@ -5,8 +5,9 @@ sent on as one compressed parcel per shard, so a frequent word costs one entry p
 hash, and n-grams by their first two words, which spreads frequent words and keeps each longer context whole. The task
 that receives a shard writes it to the shared folder as an Elias-Fano trie. Only file names leave the executors.
 
-Scoring looks up the distinct words and n-grams of each block of text. Like a broadcast, a model of few shards is mapped
-by every task. A larger one stays where it is: the questions are sent to its shards, each of which is opened only once.
+Counting looks up the distinct words of each block of text, and scoring its n-grams too. Like a broadcast, a model of
+few shards in a mounted folder is mapped by every task. Any other stays where it is: the questions are sent to its
+shards, so the number of files opened follows the shards alone, however many blocks ask.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from garimpo.llm.elias_fano import PackedInts
-from garimpo.llm.model_files import map_sections, write_sections
+from garimpo.llm.model_files import is_mappable, map_sections, write_sections
 from garimpo.llm.ngram_trie import (
     Smoothing,
     blank_codes,
@@ -35,7 +36,17 @@ from garimpo.llm.ngram_trie import (
     read_trie,
     tally,
 )
-from garimpo.llm.parcels import PARCELS, Answering, ask_shards, equal_runs, pack, to_parcels, unpack, unpacked
+from garimpo.llm.parcels import (
+    PARCELS,
+    Answering,
+    ask_shards,
+    equal_runs,
+    one_by_one,
+    pack,
+    to_parcels,
+    unpack,
+    unpacked,
+)
 from garimpo.llm.texts import Words, id_and_text, shares_of_text, text_blocks
 from garimpo.plans.scratch import materialize, scratch_path
 
@@ -113,6 +124,10 @@ class Vocabulary:
         """The number of distinct tokens, which is also the id of any unknown one."""
         return int(self.first_ids[-1])
 
+    @property
+    def is_mappable(self) -> bool:
+        return all(map(is_mappable, filter(None, self.files)))
+
     def _ids_in(self, shard: int, known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         places = np.searchsorted(known.view(np.int64), hashes)
         is_known = known.view(np.int64).take(places, mode="clip") == hashes
@@ -137,10 +152,11 @@ class Vocabulary:
         return counts
 
     def open_shard(self, shard: int) -> Answering:
-        """Gives a shard's hashes their id, their count, and the code of the weight they leave to the unigram model."""
+        """Gives a shard's hashes their id, their count and, once fitted, the code of their backoff weight."""
+        paths = [files[shard] for files in (self.files, self.backoff_files) if files]
         if not self.files[shard]:
-            return lambda asked: np.repeat([[self.size], [0], [0]], asked.shape[1], axis=1)
-        known, *stored = *map_sections(self.files[shard]), *map_sections(self.backoff_files[shard])
+            return lambda asked: np.repeat([[self.size], *[[0]] * len(paths)], asked.shape[1], axis=1)
+        known, *stored = (section for path in paths for section in map_sections(path))
 
         def answer(asked: np.ndarray) -> list[np.ndarray]:
             ids = self._ids_in(shard, known, asked[0])
@@ -209,9 +225,8 @@ class StoredModel:
         return pa.record_batch({"doc_id": doc_ids, "n_tokens": lengths, **per_text})
 
 
-def _score_by_asking(model: StoredModel, docs: DataFrame) -> DataFrame:
-    """Store each block's tokens, ask the vocabulary about its words, and then the tries about its n-grams."""
-    id_bits = model.vocabulary.size.bit_length()
+def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store each block's tokens with what the vocabulary's shards answer about its distinct ``words``."""
 
     def tokenised(block: pa.RecordBatch) -> pa.RecordBatch:
         packed = dict(zip(["words", "tokens", "firsts"], map(pack, _tokens(block["text"]))))
@@ -219,11 +234,21 @@ def _score_by_asking(model: StoredModel, docs: DataFrame) -> DataFrame:
 
     def distinct_words(block: dict) -> list[np.ndarray]:
         (hashes,) = unpack(block["words"])
-        return [_word_shards(hashes, len(model.vocabulary.files)), hashes]
+        return [_word_shards(hashes, len(vocabulary.files)), hashes]
 
     def with_words(block: dict, words: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{**block, "words": pack(*words)}], _BLOCKS)
 
+    columns = from_arrow_schema(_BLOCKS).toDDL()
+    blocks = docs.mapInArrow(lambda batches: map(tokenised, text_blocks(batches)), columns)
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return materialize(ask_shards(blocks, distinct_words, vocabulary.open_shard, with_words, columns))
+
+
+def _score_by_asking(model: StoredModel, docs: DataFrame) -> DataFrame:
+    """Ask the vocabulary about each block's words, and then the tries about its n-grams."""
+    id_bits = model.vocabulary.size.bit_length()
+
     def distinct_ngrams(block: dict) -> list[np.ndarray]:
         first, *others, _ = tally(model.sharded_ngrams(unpack(block["words"])[0][unpack(block["tokens"])[0]]))
         return [first >> id_bits, first & ((1 << id_bits) - 1), *others]
@@ -233,11 +258,7 @@ def _score_by_asking(model: StoredModel, docs: DataFrame) -> DataFrame:
         asked_as = prefix_levels(model.sharded_ngrams(words[0][tokens]))[-1].node_of_ngram
         return model.scores(pa.array(block["doc_ids"], pa.int64()), firsts, tokens, words, codes[:, asked_as])
 
-    columns = from_arrow_schema(_BLOCKS).toDDL()
-    blocks = docs.mapInArrow(lambda batches: map(tokenised, text_blocks(batches)), columns)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    blocks = materialize(ask_shards(blocks, distinct_words, model.vocabulary.open_shard, with_words, columns))
-    return ask_shards(blocks, distinct_ngrams, model.open_trie, scored, _SCORES)
+    return ask_shards(_answered_blocks(docs, model.vocabulary), distinct_ngrams, model.open_trie, scored, _SCORES)
 
 
 class NgramModel(StoredModel):
@@ -254,7 +275,7 @@ class NgramModel(StoredModel):
             most_mapped_shards: The size up to which every task maps the whole model. It does not change any score.
         """
         model = StoredModel(self.vocabulary, self.trie_files, self.order, self.smoothing)
-        if len(self.trie_files) > most_mapped_shards:
+        if len(self.trie_files) > most_mapped_shards or not self.vocabulary.is_mappable:
             return _score_by_asking(model, id_and_text(docs))
         return id_and_text(docs).mapInArrow(lambda batches: map(model.score_in_place, text_blocks(batches)), _SCORES)
 
@@ -316,21 +337,43 @@ def _merge_in_parts(parcels: DataFrame, crowded: Sequence[int], shard_tokens: in
     return parcels.where(~is_crowded).union(salted.groupBy("shard", "part").applyInArrow(merge, PARCELS))
 
 
-def _build_tries(texts: DataFrame, vocabulary: Vocabulary, order: int, smoothing: Smoothing, shard_tokens: int) -> list:
+def _build_tries(
+    docs: DataFrame, vocabulary: Vocabulary, order: int, smoothing: Smoothing, shard_tokens: int, most_mapped: int
+) -> list:
+    """A trie needs the count of each first word. Where tasks do not map the vocabulary, it comes with the n-grams."""
     shard_count, id_bits = max(1, math.ceil(vocabulary.tokens / shard_tokens)), vocabulary.size.bit_length()
+    is_mapped = shard_count <= most_mapped and vocabulary.is_mappable
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parcels_of(columns: list[np.ndarray]) -> pa.RecordBatch:
+        first, *others = tally(columns)
+        return to_parcels(first >> id_bits, first & ((1 << id_bits) - 1), *others)
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             hashes, tokens, _ = _tokens(block["text"])
-            first, *others = tally(_ngrams(vocabulary.ids(hashes)[tokens], order, shard_count, id_bits))
-            yield to_parcels(first >> id_bits, first & ((1 << id_bits) - 1), *others)
+            yield parcels_of(_ngrams(vocabulary.ids(hashes)[tokens], order, shard_count, id_bits))
 
-    def sections(keys: list[np.ndarray], counts: np.ndarray) -> Iterator[np.ndarray]:
-        levels = prefix_levels(keys)
-        return encode_trie(levels, counts, vocabulary.counts(levels[0].words), smoothing)
+    def count_answered(batches: Iterator[pa.RecordBatch], share: float = 1.0) -> Iterator[pa.RecordBatch]:
+        for block in one_by_one(batches):
+            ids, counts = unpack(block["words"])[:, unpack(block["tokens"])[0]]
+            columns = [*_ngrams(ids, order, shard_count, id_bits), np.roll(counts, 1)]
+            if (chosen := np.random.default_rng(block["block"]).random(len(ids)) < share).any():
+                yield parcels_of([column[chosen] for column in columns])
 
-    parcels, sample = texts.mapInArrow(count, PARCELS), texts.sample(min(1.0, _SAMPLED_TOKENS / shard_tokens), seed=0)
-    if crowded := _crowded_shards(sample.mapInArrow(count, PARCELS), shard_count):
+    def sections(keys: list[np.ndarray], counts: np.ndarray) -> Iterator[np.ndarray]:
+        levels = prefix_levels(keys[:order])
+        if is_mapped:
+            return encode_trie(levels, counts, vocabulary.counts(levels[0].words), smoothing)
+        return encode_trie(levels, counts, keys[order][np.unique(keys[0], return_index=True)[1]], smoothing)
+
+    share = min(1.0, _SAMPLED_TOKENS / shard_tokens)
+    if is_mapped:
+        texts = docs.select("text")
+        parcels, sample = (some.mapInArrow(count_texts, PARCELS) for some in (texts, texts.sample(share, seed=0)))
+    else:
+        blocks = _answered_blocks(docs, vocabulary)
+        parcels, sample = (blocks.mapInArrow(partial(count_answered, share=some), PARCELS) for some in (1.0, share))
+    if crowded := _crowded_shards(sample, shard_count):
         parcels = _merge_in_parts(parcels, crowded, shard_tokens)
     return _write_shards(parcels, shard_count, _CROWDED * shard_tokens, sections)[0]
 
@@ -345,7 +388,11 @@ def _first_word_successors(batches: Iterator[pa.RecordBatch], vocabulary: Vocabu
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = ORDER, smoothing: Smoothing = Smoothing(), shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    order: int = ORDER,
+    smoothing: Smoothing = Smoothing(),
+    shard_tokens: int = SHARD_TOKENS,
+    most_mapped_shards: int = MOST_MAPPED_SHARDS,
 ) -> NgramModel:
     """Count all n-grams of the whole texts and store the model in the shared folder.
 
@@ -356,12 +403,13 @@ def fit_language_model(
     Args:
         order: The length of the longest n-grams, 2 or more.
         shard_tokens: About how many tokens' n-grams one task turns into one file. It does not change any score.
+        most_mapped_shards: The size of model up to which every task maps the vocabulary. Nor does this.
     """
     if order < 2 or not 0 <= smoothing.discount < 1 or smoothing.prior <= 0:
         raise ValueError("The order must be at least 2, the discount from 0 to below 1, and the prior positive.")
-    texts = id_and_text(docs).select("text")
-    vocabulary = _count_words(texts, shard_tokens)
-    trie_files = _build_tries(texts, vocabulary, order, smoothing, shard_tokens)
+    docs = id_and_text(docs)
+    vocabulary = _count_words(docs.select("text"), shard_tokens)
+    trie_files = _build_tries(docs, vocabulary, order, smoothing, shard_tokens, most_mapped_shards)
 
     def sections(keys: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
         # Every token is followed by some token, so each id of the shard is here.

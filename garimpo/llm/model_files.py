@@ -8,9 +8,14 @@ import numpy as np
 import pyarrow.fs
 
 
+def is_mappable(path: str) -> bool:
+    """Whether a file lies in a mounted folder. Opening one in any other store reads all of it."""
+    return path.startswith("file:")
+
+
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it. A mounted folder is memory-mapped; other stores are read."""
-    if path.startswith("file:"):
+    if is_mappable(path):
         return pyarrow.fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", path)
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 

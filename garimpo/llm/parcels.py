@@ -49,6 +49,11 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (unpack(value.as_py()) for batch in batches for value in batch["parcel"])
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows, each of which becomes a dictionary only when its turn comes."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
 def ask_shards(
     blocks: DataFrame,
     questions_of: Callable[[dict], Sequence[np.ndarray]],
@@ -66,7 +71,7 @@ def ask_shards(
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (block,) in (batch.slice(row, 1).to_pylist() for batch in batches for row in range(len(batch))):
+        for block in one_by_one(batches):
             parcels = to_parcels(*questions_of(block))
             yield parcels.append_column("block", pa.repeat(block["block"], len(parcels)))
 

@@ -86,6 +86,29 @@ def test_a_large_model_s_files_are_each_opened_once_however_many_blocks_ask(spar
     assert opened.value == len(model.trie_files) + 2 * len(model.vocabulary.files) > 12
 
 
+def test_a_fit_that_asks_the_vocabulary_gives_the_same_model(odd_docs):
+    mapping, asking = (fit_language_model(odd_docs, shard_tokens=2500, most_mapped_shards=most) for most in (256, 0))
+    assert_same_rows(asking.score(odd_docs), mapping.score(odd_docs))
+    assert fit_language_model(odd_docs.limit(0), most_mapped_shards=0).trie_files == [None]
+
+
+def test_in_a_remote_store_no_file_is_read_once_per_block_however_small_the_model(spark, monkeypatch):
+    docs = table(spark, DOCS, [(number, prose(number, 1000)) for number in range(24)]).repartition(12)
+    opened = spark.sparkContext.accumulator(0)
+
+    def counting(path: str):
+        opened.add(1)
+        return map_sections(path)
+
+    monkeypatch.setattr(language_model, "map_sections", counting)
+    monkeypatch.setattr(language_model, "is_mappable", lambda path: False)
+    model = fit_language_model(docs, shard_tokens=2500)
+    tries, vocabulary_shards = len(model.trie_files), len(model.vocabulary.files)
+    assert opened.value == tries + 2 * vocabulary_shards
+    assert len(model.score(docs).collect()) == 24
+    assert opened.value == 2 * (tries + 2 * vocabulary_shards)
+
+
 def test_without_documents_every_token_is_unknown(spark, odd_docs):
     model = fit_language_model(odd_docs.limit(0))
     for most_mapped_shards in (0, 1):
