@@ -22,7 +22,7 @@ from garimpo.jobs.lookups import LOOKUPS, Range
 from garimpo.jobs.pages import stored_views
 from garimpo.jobs.qualification import qualify_extract, stored_run
 from garimpo.jobs.refresh import refresh
-from garimpo.jobs.serving import attach_workspace, publication, publish_workspace, run_read_only
+from garimpo.jobs.serving import attach_workspace, publication, publish_workspace, restore_publication, run_read_only
 from garimpo.operators.browsing import PAGE_SIZE
 from garimpo.operators.segments import VIEWS, views_under
 from garimpo.operators.suppression import PAUSE, calling_status
@@ -86,12 +86,20 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     publish_workspace(spark, options.workspace, options.schema)
 
 
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Serve an earlier publication again."""
+    print(restore_publication(spark, options.workspace, options.schema, options.version))
+
+
 def _lookup(spark: SparkSession, options: Namespace) -> None:
     """Find published leads or partners by some values, or by a range."""
     limits = Range(options.at_least, options.above, options.at_most, options.below)
     if bool(options.values) == (limits != Range()):
         raise GarimpoError("Give either some values or the limits of a range.")
-    _emit(publication(spark, options.workspace).lookup(options.lookup, options.values or limits), options)
+    criteria = {options.lookup: options.values or limits} | {name: values for name, *values in options.within}
+    if len(criteria) <= len(options.within) or not all(criteria.values()):
+        raise GarimpoError("Give each lookup once, with at least one value.")
+    _emit(publication(spark, options.workspace).matching(criteria), options)
 
 
 def _page(spark: SparkSession, options: Namespace) -> None:
@@ -192,6 +200,11 @@ def _add_lookup_options(command: ArgumentParser) -> None:
     command.add_argument("values", nargs="*")
     for limit in ("--at-least", "--above", "--at-most", "--below"):
         command.add_argument(limit)
+    command.add_argument("--within", nargs="+", action="append", default=[], help="a further lookup and its values")
+
+
+def _add_restore_options(command: ArgumentParser) -> None:
+    command.add_argument("--version", help="a folder name that storage lists; by default the run served before")
 
 
 def _add_page_options(command: ArgumentParser) -> None:
@@ -241,6 +254,7 @@ _COMMANDS = {
     "qualify": (_qualify, [_add_workspace_option, _add_scoring_options]),
     "deliver": (_deliver, [_add_workspace_option, _add_delivery_options]),
     "publish": (_publish, [_add_workspace_option, _add_catalog_options]),
+    "restore": (_restore, [_add_workspace_option, _add_catalog_options, _add_restore_options]),
     "lookup": (_lookup, [_add_workspace_option, _add_lookup_options, _add_result_options]),
     "page": (_page, [_add_workspace_option, _add_page_options]),
     "storage": (_storage, [_add_workspace_option, _add_result_options]),

@@ -3,11 +3,13 @@
 A catalog can alter only one entry at a time. So each set of files gets external tables of its own, which nobody uses
 yet. One view, the *switch*, is the union of those, and the names that people query are fixed views of one branch each.
 Altering the switch is the only change that readers can see. The optimizer drops all other branches from a query, which
-then reads just one table, with its statistics and pushed filters.
+then reads just one table, with its statistics and pushed filters. The earlier tables stay in the catalog until the whole
+change has succeeded, so a failed one is undone by altering the switch back.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,6 +52,31 @@ class ServedSchema:
         else:
             self.spark.sql(f"CREATE VIEW {view} COMMENT '{_COMMENT}' AS {query}")
 
+    def _definition(self, view: str) -> str | None:
+        if self._kind(view) != "VIEW":
+            return None
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {self.name}.{view}").collect()
+        return next(value for fact, value, _ in facts if fact == "View Text")
+
+    @contextmanager
+    def changing(self, tables: Iterable[str]) -> Iterator[None]:
+        """Surround ``switch_to``, and whatever else must succeed with it.
+
+        If the block fails, the names that were served before it are served as they were. Otherwise the tables that the
+        switch has left behind are taken out of the catalog.
+        """
+        earlier = {view: self._definition(view) for view in (SWITCH, *tables)}
+        try:
+            yield
+        except BaseException:
+            for view, query in earlier.items():
+                if query and query != self._definition(view):
+                    self.define_view(view, query)
+            raise
+        in_use = _OWN_TABLE.findall(self._definition(SWITCH))
+        known = (row.tableName for row in self.spark.sql(f"SHOW TABLES IN {self.name} LIKE '{SWITCH}_v*'").collect())
+        self._forget(table for table in known if _OWN_TABLE.fullmatch(table) and table not in in_use)
+
     def _stage(self, table: str, path: str, schema: StructType) -> None:
         self.spark.catalog.createTable(f"{self.name}.{table}", path, "parquet", schema.toNullable())
         self.spark.sql(f"ANALYZE TABLE {self.name}.{table} COMPUTE STATISTICS")
@@ -60,11 +87,11 @@ class ServedSchema:
             if self._kind(table) == "EXTERNAL":
                 self.spark.sql(f"DROP TABLE {self.name}.{table}")
 
-    def switch_to(self, version: str, tables: Mapping[str, StructType]) -> None:
-        """Have each name stand for the Parquet folder of that name in a version of a ``VersionedFolder``."""
-        prefix = f"{SWITCH}_{version.rpartition('/')[2].replace('-', '_')}"
+    def switch_to(self, folder: str, tables: Mapping[str, StructType], version: str) -> None:
+        """Have each name stand for its Parquet table in a folder, on behalf of a version of a ``VersionedFolder``."""
+        prefix = f"{SWITCH}_{version.replace('-', '_')}"
         staged = {table: f"{prefix}_{table}" for table in tables}
-        concurrently(self.spark, [partial(self._stage, staged[one], f"{version}/{one}", tables[one]) for one in tables])
+        concurrently(self.spark, [partial(self._stage, staged[one], f"{folder}/{one}", tables[one]) for one in tables])
 
         types = {field.name: field.dataType.simpleString() for schema in tables.values() for field in schema}
 
@@ -79,5 +106,3 @@ class ServedSchema:
         for table, schema in tables.items():
             shown = ", ".join(schema.names)
             self.define_view(table, f"SELECT {shown} FROM {self.name}.{SWITCH} WHERE branch = '{table}'")
-        known = (row.tableName for row in self.spark.sql(f"SHOW TABLES IN {self.name} LIKE '{SWITCH}_v*'").collect())
-        self._forget(table for table in known if _OWN_TABLE.fullmatch(table) and table not in staged.values())

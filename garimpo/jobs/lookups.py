@@ -4,7 +4,7 @@ A lookup filters the copy whose order suits it, and skips data twice over. A sma
 tells which files to open. Within those, Spark skips row groups by their least and greatest values and Bloom filters.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_, ge, gt, le, lt
@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from garimpo.errors import UnknownRequest
 from garimpo.functions.constants import constant
@@ -63,14 +63,15 @@ class Lookup(NamedTuple):
     column: str
 
 
+# Those that tend to leave the fewest rows come first. Of several that are combined, the first one chooses the copy.
 LOOKUPS = {
     "cnpj": Lookup("leads", "cnpj"),
     "cnpj_basico": Lookup("leads", "cnpj_basico"),
-    "uf": Lookup("leads", "uf"),
-    "municipio": Lookup("leads_by_profile", "municipio"),
     "nome_grupo_economico": Lookup("leads_by_group", "nome_grupo_economico"),
+    "municipio": Lookup("leads_by_profile", "municipio"),
     "lead_score": Lookup("leads_by_profile", "lead_score"),
     "capital_social": Lookup("leads_by_profile", "capital_social"),
+    "uf": Lookup("leads", "uf"),
     "partner_company": Lookup("partners", "cnpj_basico"),
     "partner_id": Lookup("partners_by_id", "cpf_cnpj_socio"),
 }
@@ -92,6 +93,40 @@ class Range:
         return reduce(and_, met, least.isNotNull())
 
 
+Sought = Collection | DataFrame | Range
+
+
+def _listed_if_few(column: str, sought: Sought) -> list | DataFrame | Range:
+    if isinstance(sought, Range):
+        return sought
+    if isinstance(sought, DataFrame):
+        wanted = sought.select(column).dropna().distinct()
+        listed = [one for (one,) in wanted.head(MOST_LISTED_VALUES + 1)]
+        return wanted if len(listed) > MOST_LISTED_VALUES else listed
+    return [sought] if isinstance(sought, str) else [one for one in sought if one is not None]
+
+
+def _row_matches(value: Column, sought: list | Range) -> Column:
+    return sought.overlaps(value, value) if isinstance(sought, Range) else value.isin(sought)
+
+
+def _file_may_match(field: StructField, sought: list | Range) -> Column:
+    least, greatest = F.col(field.name)["least"], F.col(field.name)["greatest"]
+    if isinstance(sought, Range):
+        return sought.overlaps(least, greatest)
+    typed = constant(sought, "array<string>").cast(ArrayType(field.dataType))
+    return F.exists(typed, lambda one: one.between(least, greatest))
+
+
+def _layout_for(names: Collection[str]) -> str:
+    if unknown := [name for name in names if name not in LOOKUPS]:
+        raise UnknownRequest(f"There is no lookup by {unknown[0]}; choose one of {', '.join(LOOKUPS)}.")
+    layouts = [lookup.layout for name, lookup in LOOKUPS.items() if name in names]
+    if len({LAYOUTS[layout].table for layout in layouts}) != 1:
+        raise UnknownRequest("Give one or more lookups, all of leads or all of partners.")
+    return layouts[0]
+
+
 def _ranges_schema(layout: str, table: StructType) -> StructType:
     """Each ``file`` of a layout, with the least and the greatest value of each column that is looked up there."""
     columns = {lookup.column: table[lookup.column].dataType for lookup in LOOKUPS.values() if lookup.layout == layout}
@@ -147,7 +182,7 @@ class LookupTables:
         paths = [f"{self.folder}/{layout}/{name}" for (name,) in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def lookup(self, name: str, sought: Collection | DataFrame | Range) -> DataFrame:
+    def lookup(self, name: str, sought: Sought) -> DataFrame:
         """All rows, with all their columns, that one of the ``LOOKUPS`` finds. Nothing is written.
 
         Text compares exactly, null matches nothing, and a value that is sought twice finds its rows once.
@@ -158,19 +193,28 @@ class LookupTables:
         Raises:
             UnknownRequest: If there is no such lookup.
         """
-        if name not in LOOKUPS:
-            raise UnknownRequest(f"There is no lookup by {name}; choose one of {', '.join(LOOKUPS)}.")
-        layout, column = LOOKUPS[name]
-        value, least, greatest = F.col(column), F.col(column)["least"], F.col(column)["greatest"]
-        if isinstance(sought, Range):
-            return self._files_where(layout, sought.overlaps(least, greatest)).where(sought.overlaps(value, value))
-        if isinstance(sought, DataFrame):
-            wanted = sought.select(column).dropna().distinct()
-            sought = [one for (one,) in wanted.head(MOST_LISTED_VALUES + 1)]
-            if len(sought) > MOST_LISTED_VALUES:
-                rows = self.table(layout)
-                return skew_join(thinned(rows, wanted, column), wanted, column, "left_semi").select(*rows.columns)
-        listed = [sought] if isinstance(sought, str) else [one for one in sought if one is not None]
-        typed = constant(listed, "array<string>").cast(ArrayType(self._schema(layout)[column].dataType))
-        in_range = F.exists(typed, lambda one: one.between(least, greatest))
-        return self._files_where(layout, in_range).where(value.isin(listed))
+        return self.matching({name: sought})
+
+    def matching(self, criteria: Mapping[str, Sought]) -> DataFrame:
+        """The rows that every one of several lookups would find, read from a single copy.
+
+        Town, score and capital share a curve, so together they read far less than any of them alone.
+
+        Raises:
+            UnknownRequest: If a lookup is unknown, none is given, or they mix leads and partners.
+        """
+        layout = _layout_for(criteria)
+        may_match, matches, joined = F.lit(True), F.lit(True), {}
+        for name, sought in criteria.items():
+            column = LOOKUPS[name].column
+            sought = _listed_if_few(column, sought)
+            if isinstance(sought, DataFrame):
+                joined[column] = sought
+                continue
+            matches &= _row_matches(F.col(column), sought)
+            if LOOKUPS[name].layout == layout:
+                may_match &= _file_may_match(self._schema(layout)[column], sought)
+        rows = self._files_where(layout, may_match).where(matches)
+        for column, wanted in joined.items():
+            rows = skew_join(thinned(rows, wanted, column), wanted, column, "left_semi").select(*rows.columns)
+        return rows

@@ -7,12 +7,14 @@ from typing import Any
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from garimpo import schemas
-from garimpo.errors import NotReadOnly
+from garimpo.errors import MissingInput, NotReadOnly, UnknownRequest
 from garimpo.jobs.catalog import ServedSchema
 from garimpo.jobs.layout import Workspace
 from garimpo.jobs.lookups import LAYOUTS, ROWS_PER_GROUP, LookupTables, write_layouts
+from garimpo.jobs.publications import Publication
 from garimpo.jobs.qualification import stored_run
 from garimpo.operators.saved_sql import SAVED_QUERIES
 from garimpo.session import session_like
@@ -42,6 +44,19 @@ def _as_served(leads: DataFrame) -> DataFrame:
     return leads.withColumn("data_inicio_atividade", F.col("data_inicio_atividade").cast("string"))
 
 
+def _served_schema(spark: SparkSession, folder: str, schema: str | None) -> ServedSchema:
+    served = ServedSchema(spark, schema or spark.catalog.currentDatabase())
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {served.name} LOCATION {{folder}}", folder=folder)
+    served.require_replaceable(LAYOUTS)
+    return served
+
+
+def _serve(served: ServedSchema, new: Publication, source: Publication, tables: Mapping[str, StructType]) -> None:
+    new.announce(served.name, source)
+    served.switch_to(source.folder, tables, new.name)
+    _register_saved_queries(served.spark, served.define_view, served.name)
+
+
 def publish_tables(
     leads: DataFrame, partners: DataFrame, folder: str, schema: str | None = None, rows_per_group: int = ROWS_PER_GROUP
 ) -> None:
@@ -49,30 +64,75 @@ def publish_tables(
 
     The same rows are served under the name of each of the ``LAYOUTS``, for its lookups. The start date is served as ISO
     text. Everything goes into the named catalog schema, by default the session's current one. All names change over in
-    one step, after all files are written; wherever the job fails, they serve one and the same run.
+    one step, after all files are written, so they always serve one and the same run. If the job fails after that step,
+    they change back.
 
     Raises:
         OutputExists: If the schema has something else under one of the names.
     """
     spark = leads.sparkSession
     folder, tables = files.qualified(spark, folder), {"leads": _as_served(leads), "partners": partners}
-    served = ServedSchema(spark, schema or spark.catalog.currentDatabase())
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {served.name} LOCATION {{folder}}", folder=folder)
-    served.require_replaceable(LAYOUTS)
+    served = _served_schema(spark, folder, schema)
+    columns = {name: tables[layout.table].schema for name, layout in LAYOUTS.items()}
     # The commit comes last. Until then a clean-up keeps both the version that was served and this unfinished one.
-    with VersionedFolder(spark, folder).new_version() as version:
+    with served.changing(LAYOUTS), VersionedFolder(spark, folder).new_version() as version:
         write_layouts(*tables.values(), version, rows_per_group=rows_per_group)
-        files.write_text(spark, f"{version}/schema.txt", served.name)
-        served.switch_to(version, {name: tables[layout.table].schema for name, layout in LAYOUTS.items()})
-        _register_saved_queries(spark, served.define_view, served.name)
+        new = Publication(spark, version)
+        new.seal(columns)
+        _serve(served, new, new, columns)
     logger.info("Published %s in %s", ", ".join([*LAYOUTS, *SAVED_QUERIES]), served.name)
 
 
+def _committed(spark: SparkSession, folder: str) -> list[Publication]:
+    return [Publication(spark, version) for version in VersionedFolder(spark, folder).committed()]
+
+
+def _to_restore(committed: list[Publication], schema: str, version: str | None) -> Publication:
+    if version is not None:
+        by_name = {one.name: one for one in committed}
+        if version not in by_name:
+            raise UnknownRequest(f"There is no publication {version}; there are: {', '.join(by_name) or 'none'}.")
+        return by_name[version].source()
+    shown = [one.source() for one in committed if one.catalog_schema() == schema]
+    older = [one for one in shown if one.name < shown[-1].name]
+    if not older:
+        raise MissingInput(f"The schema {schema} has served no earlier publication.")
+    return older[-1]
+
+
+def restore_publication(
+    spark: SparkSession, workspace: Workspace, schema: str | None = None, version: str | None = None
+) -> str:
+    """Serve an earlier publication again, in SQL and in lookups, and return its name. No table is rewritten.
+
+    This undoes a run that succeeded on bad input. Without a ``version``, each call goes back to what the schema served
+    before the present run. With one, it can also go forward again, take over a run that was tried out in another
+    schema, or fill a new catalog. It is a publication like any other: it takes effect whole or not at all, and a
+    clean-up keeps the files that it needs.
+
+    Raises:
+        UnknownRequest: If the version was never committed.
+        MissingInput: If there is no earlier publication, or some of its files are gone.
+    """
+    folder = files.qualified(spark, workspace.serving)
+    source = _to_restore(_committed(spark, folder), schema or spark.catalog.currentDatabase(), version)
+    columns, served = source.sealed_tables(), _served_schema(spark, folder, schema)
+    with served.changing(LAYOUTS), VersionedFolder(spark, folder).new_version() as new:
+        _serve(served, Publication(spark, new), source, columns)
+    logger.info("Restored %s in %s", source.name, served.name)
+    return source.name
+
+
 def served_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The last committed publication in a folder for each catalog schema. No catalog is needed to tell."""
-    notes = ((version, f"{version}/schema.txt") for version in VersionedFolder(spark, folder).committed())
-    by_schema = {files.read_text(spark, note): version for version, note in notes if files.exists(spark, note)}
-    return list(by_schema.values())
+    """The last committed publication in a folder for each catalog schema. No catalog is needed to tell.
+
+    With them come the earlier versions whose tables they restore, or that an unfinished one may have begun to serve.
+    """
+    committed = _committed(spark, folder)
+    last = {schema: one for one in committed if (schema := one.catalog_schema())}.values()
+    unfinished = {Publication(spark, version) for version in VersionedFolder(spark, folder).present()} - {*committed}
+    restored = {one.source() for one in (*last, *unfinished)} - unfinished
+    return sorted(one.folder for one in {*last, *restored})
 
 
 def publication(spark: SparkSession, workspace: Workspace) -> LookupTables:
@@ -82,7 +142,7 @@ def publication(spark: SparkSession, workspace: Workspace) -> LookupTables:
         MissingInput: If nothing has been published there.
     """
     version = VersionedFolder(spark, workspace.serving).require("publication", "Publish the leads first.")
-    return LookupTables(spark, version, schemas.SERVED_LEADS)
+    return LookupTables(spark, Publication(spark, version).source().folder, schemas.SERVED_LEADS)
 
 
 def publish_workspace(spark: SparkSession, workspace: Workspace, schema: str | None = None) -> None:

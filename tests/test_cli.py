@@ -40,6 +40,10 @@ def test_each_step_reads_what_the_last_one_wrote(run, tmp_path):
     assert "1000100" in run("lookup", *workspace, "uf", "SP", "RJ")
     assert "1000100" in run("lookup", *workspace, "lead_score", "--at-least", 20)
     assert "1000100" not in run("lookup", *workspace, "lead_score", "--above", 20)
+    assert "1000100" in run("lookup", *workspace, "lead_score", "--at-least", 20, "--within", "uf", "SP", "RJ")
+    assert "1000100" not in run("lookup", *workspace, "lead_score", "--at-least", 20, "--within", "uf", "RJ")
+    (version,) = (folder.name for folder in (tmp_path / "work/serving").glob("v*"))
+    assert run("restore", *workspace, "--schema", "restored_by_command", "--version", version).strip() == version
     assert "R$ 1,000,000" in run("page", *workspace, "--view", "uf_SP", "--down-to", 50)
     assert "unneeded" in run("storage", *workspace)
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from garimpo import schemas
 from garimpo.errors import MissingInput, OutputExists, UnknownRequest
 from garimpo.jobs import lookups
+from garimpo.jobs.cleanup import clean_workspace
 from garimpo.jobs.dossiers import write_dossiers
 from garimpo.jobs.layout import Workspace
 from garimpo.jobs.lookups import LAYOUTS, LOOKUPS, MOST_LISTED_VALUES, Range
 from garimpo.jobs.qualification import qualify, stored_run
-from garimpo.jobs.serving import publication, publish_tables
+from garimpo.jobs.serving import publication, publish_tables, restore_publication
 from garimpo.plans.clustering import z_ordered
 from garimpo.plans.scratch import materialize
+from garimpo.sources import files
 from tests.support import assert_same_rows, current, files_below, rows_of, rows_scanned, table
 
 SIZE = 100_000
@@ -79,6 +81,24 @@ def test_a_narrow_lookup_finds_its_rows_and_skips_most_others(served, tables, na
     assert 0 < len(expected) <= rows_scanned(found) <= most_read * SIZE
 
 
+def test_town_score_and_capital_together_read_far_less_than_any_alone(served, tables):
+    criteria = {"municipio": "7107", "lead_score": Range(at_least=90.0), "capital_social": Range(above=1e7)}
+    expected = tables["leads"].where("municipio = '7107' AND lead_score >= 90 AND capital_social > 1e7").collect()
+    found = served.matching(criteria)
+    assert_same_rows(found, expected)
+    alone = min(rows_scanned(served.lookup(*criterion)) for criterion in criteria.items())
+    assert 0 < len(expected) <= rows_scanned(found) <= alone / 5
+
+
+def test_lookups_of_different_copies_combine_but_not_those_of_different_tables(spark, served, tables):
+    roots = spark.range(20_000).selectExpr("lpad(id, 8, '0') AS cnpj_basico")
+    found = served.matching({"uf": ["S1", "S2"], "cnpj_basico": roots, "lead_score": Range(below=5.0)})
+    assert_same_rows(found, tables["leads"].where("uf IN ('S1', 'S2') AND cnpj_basico < '00020000' AND lead_score < 5"))
+    for criteria in ({}, {"uf": "S1", "partner_id": "***77"}):
+        with pytest.raises(UnknownRequest, match="all of leads"):
+            served.matching(criteria)
+
+
 def test_a_lookup_opens_only_the_files_whose_range_fits(served, monkeypatch):
     assert len(served.table("partners").inputFiles()) >= 5
     found = served.lookup("partner_company", ["00012345"])
@@ -131,8 +151,8 @@ def test_all_tables_serve_one_run_after_every_single_change_to_the_catalog(spark
     assert spark.sql("SHOW TABLES IN switching LIKE 'publication_v*'").count() == len(LAYOUTS)
 
 
-@pytest.mark.parametrize(("failing", "in_catalog"), [("ANALYZE", "old"), ("FUNCTION", "new")])
-def test_a_failed_publication_mixes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch, failing, in_catalog):
+@pytest.mark.parametrize("failing", ["ANALYZE", "FUNCTION"])
+def test_a_failed_publication_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch, failing):
     workspace, run_sql = Workspace(str(tmp_path)), SparkSession.sql
     publish_tables(*_run_of(spark, "old"), workspace.serving, "failing")
 
@@ -147,13 +167,64 @@ def test_a_failed_publication_mixes_nothing_and_can_be_repeated(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SparkSession, "sql", run_or_fail)
         publish_tables(*_run_of(spark, "new"), workspace.serving, "failing")
-    assert roots(lambda name: spark.table(f"failing.{name}")) == {in_catalog}
+    assert roots(lambda name: spark.table(f"failing.{name}")) == {"old"}
     assert roots(publication(spark, workspace).table) == {"old"}
 
     publish_tables(*_run_of(spark, "new"), workspace.serving, "failing")
     assert roots(lambda name: spark.table(f"failing.{name}")) == roots(publication(spark, workspace).table) == {"new"}
 
 
+def _served_roots(spark, workspace: Workspace, schema: str) -> set[str]:
+    """The companies in all tables of a schema and in the workspace's lookups."""
+    in_catalog = spark.sql(" UNION ".join(f"SELECT cnpj_basico FROM {schema}.{name}" for name in LAYOUTS))
+    looked_up = publication(spark, workspace).lookup("partner_company", Range()).select("cnpj_basico")
+    return {root for (root,) in in_catalog.union(looked_up).collect()}
+
+
+def test_restoring_goes_back_past_withdrawn_runs_and_a_clean_up_keeps_what_it_serves(spark, tmp_path):
+    workspace = Workspace(str(tmp_path))
+    publish_tables(*_run_of(spark, "good"), workspace.serving, "undoing")
+    good = current(spark, workspace.serving)
+    good_files = files_below(good)
+    for root in ("bad", "worse"):
+        publish_tables(*_run_of(spark, root), workspace.serving, "undoing")
+        withdrawn = current(spark, workspace.serving)
+        assert restore_publication(spark, workspace, "undoing") == good.name
+    with pytest.raises(MissingInput, match="no earlier"):
+        restore_publication(spark, workspace, "undoing")
+
+    statuses = [status for (status,) in rows_of(clean_workspace(spark, workspace), "status")]
+    assert statuses == ["served", "unneeded", "unneeded", "unneeded", "served"]
+    with pytest.raises(MissingInput, match="complete"):
+        restore_publication(spark, workspace, "undoing", withdrawn.name)
+    assert _served_roots(spark, workspace, "undoing") == {"good"}
+    assert files_below(good) == good_files and not list(current(spark, workspace.serving).glob("**/*.parquet"))
+
+
+def test_a_run_tried_out_in_another_schema_is_taken_over_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    workspace = Workspace(str(tmp_path))
+    publish_tables(*_run_of(spark, "new"), workspace.serving, "trial")
+    tried = current(spark, workspace.serving)
+    publish_tables(*_run_of(spark, "old"), workspace.serving, "sales")
+
+    def fail_to_commit(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", fail_to_commit)
+        restore_publication(spark, workspace, "sales", tried.name)
+    assert _served_roots(spark, workspace, "sales") == {"old"}
+    restore_publication(spark, workspace, "sales", tried.name)
+    assert _served_roots(spark, workspace, "sales") == {"new"}
+
+    with pytest.raises(UnknownRequest, match=tried.name):
+        restore_publication(spark, workspace, "sales", "v000009")
+    # The damage is made up for the test.
+    next(tried.glob("partners/*.parquet")).write_bytes(b"")
+    with pytest.raises(MissingInput, match="complete"):
+        restore_publication(spark, workspace, "elsewhere", tried.name)
+
+
 def test_external_tables_are_replaced_but_managed_ones_and_foreign_views_are_not(spark, tmp_path):
     for schema in ("plain", "managed", "foreign"):
         spark.sql(f"CREATE SCHEMA `{schema}`")
