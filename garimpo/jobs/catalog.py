@@ -3,8 +3,8 @@
 A catalog can alter only one entry at a time. So each set of files gets external tables of its own, which nobody uses
 yet. One view, the *switch*, is the union of those, and the names that people query are fixed views of one branch each.
 Altering the switch is the only change that readers can see. The optimizer drops all other branches from a query, which
-then reads just one table, with its statistics and pushed filters. The earlier tables stay in the catalog until the whole
-change has succeeded, so a failed one is undone by altering the switch back.
+then reads just one table, with its statistics and pushed filters. The earlier tables stay in the catalog until the
+whole change has succeeded, so a failed one is undone by altering the switch back.
 """
 
 import re
