@@ -8,12 +8,16 @@ that receives a shard writes it to the shared folder as an Elias-Fano trie. Only
 Counting looks up the distinct words of each block of text, and scoring its n-grams too. Like a broadcast, a model of
 few shards in a mounted folder is mapped by every task. Any other stays where it is: the questions are sent to its
 shards, so the number of files opened follows the shards alone, however many blocks ask.
+
+Questions and answers are several times the size of the text. So a large corpus asks in a few *waves*, and the disk that
+one wave took is freed before the next begins.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -48,12 +52,15 @@ from garimpo.llm.parcels import (
     unpacked,
 )
 from garimpo.llm.texts import Words, id_and_text, shares_of_text, text_blocks
-from garimpo.plans.scratch import materialize, scratch_path
+from garimpo.plans.scratch import freeing_shuffles, materialize, passing_folder, scratch_path
 
 ORDER = 3
 SHARD_TOKENS = 2_000_000
 # Every task maps a model of up to this many tries, or about 2 GB.
 MOST_MAPPED_SHARDS = 256
+# A wave has about this much text. Each opens the model's files, so beyond so many of them the waves grow instead.
+WAVE_BYTES = 128 * 2**20
+MOST_WAVES = 8
 # The count that the plain unigram score adds to every token's.
 ADDED_COUNT = 0.1
 
@@ -225,13 +232,27 @@ class StoredModel:
         return pa.record_batch({"doc_id": doc_ids, "n_tokens": lengths, **per_text})
 
 
-def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Store each block's tokens with what the vocabulary's shards answer about its distinct ``words``."""
+@contextmanager
+def _waves_of_blocks(docs: DataFrame) -> Iterator[list[DataFrame]]:
+    """Each block's tokens and the hashes of its distinct ``words``, dealt to waves and stored while they are in use."""
+    spark, waves = docs.sparkSession, min(MOST_WAVES, shares_of_text(docs, WAVE_BYTES))
 
     def tokenised(block: pa.RecordBatch) -> pa.RecordBatch:
         packed = dict(zip(["words", "tokens", "firsts"], map(pack, _tokens(block["text"]))))
         return pa.RecordBatch.from_pylist([{"doc_ids": block["doc_id"].to_pylist(), **packed}], _BLOCKS)
 
+    blocks = docs.mapInArrow(lambda batches: map(tokenised, text_blocks(batches)), from_arrow_schema(_BLOCKS))
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    dealt = numbered.withColumn("wave", F.pmod(F.col("block") + F.spark_partition_id(), waves))
+    with passing_folder(spark) as folder:
+        dealt.write.partitionBy("wave").parquet(folder)
+        stored = spark.read.schema(dealt.schema).parquet(folder)
+        yield [stored.where(F.col("wave") == wave).drop("wave") for wave in range(waves)]
+
+
+def _answered_blocks(blocks: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
+    """Store each block's tokens with what the vocabulary's shards answer about its distinct ``words``."""
+
     def distinct_words(block: dict) -> list[np.ndarray]:
         (hashes,) = unpack(block["words"])
         return [_word_shards(hashes, len(vocabulary.files)), hashes]
@@ -240,14 +261,12 @@ def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.RecordBatch.from_pylist([{**block, "words": pack(*words)}], _BLOCKS)
 
     columns = from_arrow_schema(_BLOCKS).toDDL()
-    blocks = docs.mapInArrow(lambda batches: map(tokenised, text_blocks(batches)), columns)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    return materialize(ask_shards(blocks, distinct_words, vocabulary.open_shard, with_words, columns))
+    return materialize(ask_shards(blocks, distinct_words, vocabulary.open_shard, with_words, columns), path)
 
 
 def _score_by_asking(model: StoredModel, docs: DataFrame) -> DataFrame:
-    """Ask the vocabulary about each block's words, and then the tries about its n-grams."""
-    id_bits = model.vocabulary.size.bit_length()
+    """Wave by wave, ask the vocabulary about each block's words, and then the tries about its n-grams."""
+    spark, id_bits = docs.sparkSession, model.vocabulary.size.bit_length()
 
     def distinct_ngrams(block: dict) -> list[np.ndarray]:
         first, *others, _ = tally(model.sharded_ngrams(unpack(block["words"])[0][unpack(block["tokens"])[0]]))
@@ -258,7 +277,13 @@ def _score_by_asking(model: StoredModel, docs: DataFrame) -> DataFrame:
         asked_as = prefix_levels(model.sharded_ngrams(words[0][tokens]))[-1].node_of_ngram
         return model.scores(pa.array(block["doc_ids"], pa.int64()), firsts, tokens, words, codes[:, asked_as])
 
-    return ask_shards(_answered_blocks(docs, model.vocabulary), distinct_ngrams, model.open_trie, scored, _SCORES)
+    def score_wave(blocks: DataFrame) -> DataFrame:
+        with passing_folder(spark) as folder:
+            answered = _answered_blocks(blocks, model.vocabulary, folder)
+            return materialize(ask_shards(answered, distinct_ngrams, model.open_trie, scored, _SCORES))
+
+    with freeing_shuffles(spark), _waves_of_blocks(docs) as waves:
+        return reduce(DataFrame.union, map(score_wave, waves))
 
 
 class NgramModel(StoredModel):
@@ -324,7 +349,7 @@ def _crowded_shards(sampled_parcels: DataFrame, shard_count: int) -> list[int]:
     return [shard for shard in entries if entries[shard] > _CROWDED * fair_share]
 
 
-def _merge_in_parts(parcels: DataFrame, crowded: Sequence[int], shard_tokens: int) -> DataFrame:
+def _merge_in_parts(parcels: DataFrame, shard_tokens: int) -> DataFrame:
     """Merge the parcels of shards with a very frequent pair of words in salted parts, ahead of their own tasks."""
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -332,33 +357,42 @@ def _merge_in_parts(parcels: DataFrame, crowded: Sequence[int], shard_tokens: in
         merged = tally(keys, counts)
         yield to_parcels(np.full(len(merged[0]), key[0].as_py()), *merged)
 
-    parcels, is_crowded = materialize(parcels), F.col("shard").isin(crowded)
-    salted = parcels.where(is_crowded).withColumn("part", F.pmod(F.hash("parcel"), _MERGE_PARTS))
-    return parcels.where(~is_crowded).union(salted.groupBy("shard", "part").applyInArrow(merge, PARCELS))
+    salted = parcels.withColumn("part", F.pmod(F.hash("parcel"), _MERGE_PARTS))
+    return salted.groupBy("shard", "part").applyInArrow(merge, PARCELS)
 
 
 def _build_tries(
     docs: DataFrame, vocabulary: Vocabulary, order: int, smoothing: Smoothing, shard_tokens: int, most_mapped: int
 ) -> list:
-    """A trie needs the count of each first word. Where tasks do not map the vocabulary, it comes with the n-grams."""
-    shard_count, id_bits = max(1, math.ceil(vocabulary.tokens / shard_tokens)), vocabulary.size.bit_length()
-    is_mapped = shard_count <= most_mapped and vocabulary.is_mappable
-
-    def parcels_of(columns: list[np.ndarray]) -> pa.RecordBatch:
-        first, *others = tally(columns)
-        return to_parcels(first >> id_bits, first & ((1 << id_bits) - 1), *others)
+    """A trie needs the count of each first word. Where tasks do not map the vocabulary, it comes with the n-grams.
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Here a wave is a range of the shards, for which all blocks are read. The crowded shards are a wave of their own.
+    """
+    shard_count, id_bits = max(1, math.ceil(vocabulary.tokens / shard_tokens)), vocabulary.size.bit_length()
+    is_mapped = len(vocabulary.files) <= most_mapped and vocabulary.is_mappable
+
+    def parcels_of(columns: list[np.ndarray], shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Parcels for some ascending shards, each addressed by its place among them."""
+        if len(shards) < shard_count:
+            wanted = np.flatnonzero(np.isin(np.arange(shard_count), shards)[columns[0] >> id_bits])
+            columns = [column[wanted] for column in columns]
+        if len(columns[0]):
+            first, *others = tally(columns)
+            yield to_parcels(np.searchsorted(shards, first >> id_bits), first & ((1 << id_bits) - 1), *others)
+
+    def count_texts(batches: Iterator[pa.RecordBatch], shards: np.ndarray) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             hashes, tokens, _ = _tokens(block["text"])
-            yield parcels_of(_ngrams(vocabulary.ids(hashes)[tokens], order, shard_count, id_bits))
+            yield from parcels_of(_ngrams(vocabulary.ids(hashes)[tokens], order, shard_count, id_bits), shards)
 
-    def count_answered(batches: Iterator[pa.RecordBatch], share: float = 1.0) -> Iterator[pa.RecordBatch]:
+    def count_answered(
+        batches: Iterator[pa.RecordBatch], shards: np.ndarray, share: float = 1.0
+    ) -> Iterator[pa.RecordBatch]:
         for block in one_by_one(batches):
-            ids, counts = unpack(block["words"])[:, unpack(block["tokens"])[0]]
+            ids, counts = unpack(block["words"]).take(unpack(block["tokens"])[0], axis=1)
             columns = [*_ngrams(ids, order, shard_count, id_bits), np.roll(counts, 1)]
-            if (chosen := np.random.default_rng(block["block"]).random(len(ids)) < share).any():
-                yield parcels_of([column[chosen] for column in columns])
+            chosen = np.random.default_rng(block["block"]).random(len(ids)) < share if share < 1 else slice(None)
+            yield from parcels_of([column[chosen] for column in columns], shards)
 
     def sections(keys: list[np.ndarray], counts: np.ndarray) -> Iterator[np.ndarray]:
         levels = prefix_levels(keys[:order])
@@ -366,16 +400,24 @@ def _build_tries(
             return encode_trie(levels, counts, vocabulary.counts(levels[0].words), smoothing)
         return encode_trie(levels, counts, keys[order][np.unique(keys[0], return_index=True)[1]], smoothing)
 
-    share = min(1.0, _SAMPLED_TOKENS / shard_tokens)
-    if is_mapped:
-        texts = docs.select("text")
-        parcels, sample = (some.mapInArrow(count_texts, PARCELS) for some in (texts, texts.sample(share, seed=0)))
-    else:
-        blocks = _answered_blocks(docs, vocabulary)
-        parcels, sample = (blocks.mapInArrow(partial(count_answered, share=some), PARCELS) for some in (1.0, share))
-    if crowded := _crowded_shards(sample, shard_count):
-        parcels = _merge_in_parts(parcels, crowded, shard_tokens)
-    return _write_shards(parcels, shard_count, _CROWDED * shard_tokens, sections)[0]
+    share, all_shards, files = min(1.0, _SAMPLED_TOKENS / shard_tokens), np.arange(shard_count), {}
+    with passing_folder(docs.sparkSession) as folder:
+        if is_mapped:
+            blocks, count, waves = docs.select("text"), count_texts, 1
+            sample = blocks.sample(share, seed=0).mapInArrow(partial(count, shards=all_shards), PARCELS)
+        else:
+            with _waves_of_blocks(docs) as asking:
+                answered = [_answered_blocks(some, vocabulary, f"{folder}/{wave}") for wave, some in enumerate(asking)]
+            # These n-grams get no answers, so twice as many fit a wave.
+            blocks, count, waves = reduce(DataFrame.union, answered), count_answered, math.ceil(len(answered) / 2)
+            sample = blocks.mapInArrow(partial(count, shards=all_shards, share=share), PARCELS)
+        is_crowded = np.isin(all_shards, _crowded_shards(sample, shard_count))
+        for shards in filter(len, [all_shards[is_crowded], *np.array_split(all_shards[~is_crowded], waves)]):
+            parcels = blocks.mapInArrow(partial(count, shards=shards), PARCELS)
+            if is_crowded[shards[0]]:
+                parcels = _merge_in_parts(parcels, shard_tokens)
+            files.update(zip(shards, _write_shards(parcels, len(shards), _CROWDED * shard_tokens, sections)[0]))
+    return [files[shard] for shard in all_shards]
 
 
 def _first_word_successors(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -403,13 +445,14 @@ def fit_language_model(
     Args:
         order: The length of the longest n-grams, 2 or more.
         shard_tokens: About how many tokens' n-grams one task turns into one file. It does not change any score.
-        most_mapped_shards: The size of model up to which every task maps the vocabulary. Nor does this.
+        most_mapped_shards: The number of shards up to which every task maps the vocabulary. Nor does this.
     """
     if order < 2 or not 0 <= smoothing.discount < 1 or smoothing.prior <= 0:
         raise ValueError("The order must be at least 2, the discount from 0 to below 1, and the prior positive.")
     docs = id_and_text(docs)
-    vocabulary = _count_words(docs.select("text"), shard_tokens)
-    trie_files = _build_tries(docs, vocabulary, order, smoothing, shard_tokens, most_mapped_shards)
+    with freeing_shuffles(docs.sparkSession):
+        vocabulary = _count_words(docs.select("text"), shard_tokens)
+        trie_files = _build_tries(docs, vocabulary, order, smoothing, shard_tokens, most_mapped_shards)
 
     def sections(keys: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
         # Every token is followed by some token, so each id of the shard is here.

@@ -12,9 +12,10 @@ from garimpo.llm.elias_fano import EliasFano, PackedInts
 from garimpo.llm.language_model import fit_language_model
 from garimpo.llm.model_files import map_sections, write_sections
 from garimpo.llm.ngram_trie import Smoothing
+from garimpo.plans.scratch import shared_folder
 from tests.llm.brute_force import CountingModel
 from tests.llm.corpora import prose
-from tests.support import assert_same_rows, local, rows_of, table
+from tests.support import assert_same_rows, files_below, local, rows_of, table
 
 DOCS = "doc_id long, text string"
 VALUES = st.lists(st.integers(0, 300) | st.integers(0, 2**50), max_size=400)
@@ -109,6 +110,29 @@ def test_in_a_remote_store_no_file_is_read_once_per_block_however_small_the_mode
     assert opened.value == 2 * (tries + 2 * vocabulary_shards)
 
 
+def test_asking_leaves_neither_tokens_nor_questions_on_disk(spark):
+    docs = table(spark, DOCS, [(number, prose(number, 5000)) for number in range(24)])
+    folders = [shared_folder(spark), *spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+    before = {path for folder in folders for path in files_below(folder)}
+    scores = fit_language_model(docs, most_mapped_shards=0).score(docs, most_mapped_shards=0)
+    assert len(scores.collect()) == 24
+
+    left = {path for folder in folders for path in files_below(folder)} - before
+    beside_the_model = sum(path.stat().st_size for path in left if path.suffix != ".bin" and path.exists())
+    assert beside_the_model < 24 * 5000
+
+
+def test_asking_in_waves_changes_no_score(spark, monkeypatch):
+    texts = [" ".join(f"of the w{number * 7 + place}" for place in range(20)) for number in range(100)]
+    docs = table(spark, DOCS, enumerate(texts)).repartition(4)
+    expected = rows_of(fit_language_model(docs).score(docs))
+    monkeypatch.setattr(language_model, "WAVE_BYTES", 1)
+    monkeypatch.setattr(language_model, "MOST_WAVES", 3)
+    model = fit_language_model(docs, shard_tokens=500, most_mapped_shards=0)
+    assert len({path.rpartition("/")[0] for path in model.trie_files if path}) > 1
+    assert_same_rows(model.score(docs, most_mapped_shards=0), expected)
+
+
 def test_without_documents_every_token_is_unknown(spark, odd_docs):
     model = fit_language_model(odd_docs.limit(0))
     for most_mapped_shards in (0, 1):
