@@ -13,6 +13,7 @@ from garimpo.functions.text import or_empty, plain_words
 from garimpo.graph.components import connected_components, star_edges
 from garimpo.graph.slips import intended_names
 from garimpo.plans.joins import skew_join
+from garimpo.plans.key_filter import key_test, words_for
 from garimpo.plans.scratch import materialize, materialize_counting
 
 # Connecting words of Portuguese names, which spellings add or leave out at will.
@@ -22,6 +23,7 @@ NAME_PARTICLES = ("D", "DA", "DAS", "DE", "DO", "DOS", "E")
 AGE_CLASSES = tuple("123456789")
 
 _ONE_REPEATED_DIGIT_AT_MOST = r"\A[^0-9]*(?:([0-9])(?:\1|[^0-9])*+)?\z"
+_SPELLED_BY = ["_mask", "_name", "_age"]
 
 
 def _key(*parts: Column) -> Column:
@@ -30,6 +32,10 @@ def _key(*parts: Column) -> Column:
     return F.concat(*separated[1:])
 
 
+def _digest() -> Column:
+    return F.sha1(_key(*map(F.col, _SPELLED_BY)))
+
+
 def _with_evidence(partners: DataFrame) -> DataFrame:
     """Add what each row says about its partner; any of it may be null.
 
@@ -46,7 +52,7 @@ def _with_evidence(partners: DataFrame) -> DataFrame:
         "_name": F.nullif(F.array_join("_words", " "), F.lit("")),
     }
     described = partners.withColumn("_words", words).withColumns(evidence).drop("_words")
-    return materialize(described).withColumn("_spelling", F.sha1(_key(F.col("_mask"), F.col("_name"), F.col("_age"))))
+    return materialize(described).withColumn("_spelling", _digest())
 
 
 def _with_word(words: Column, place: Column, word: Column) -> Column:
@@ -68,52 +74,83 @@ def _shortenings(words: Column) -> Column:
 
 
 def _forms(spellings: DataFrame, names: Column, age: Column) -> DataFrame:
-    """Each ``_spelling`` with a ``form`` for each of some hashed names, under its id and at an age."""
+    """Each spelling's ``number`` with a ``form`` for each of some hashed names, under its id and at an age."""
     named = spellings.withColumn("variant", F.explode(names))
-    return named.select("_spelling", _key(F.col("mask"), age, F.col("variant").cast("string")).alias("form"))
+    form = F.concat(_key(F.col("mask"), age).cast("binary"), F.unhex(F.lpad(F.hex("variant"), 16, "0")))
+    return named.select("number", form.alias("form"), F.xxhash64("mask", age, "variant").alias("hashed"))
+
+
+def _meeting_forms(spellings: DataFrame, spelling_count: int) -> DataFrame:
+    """Each ``form`` that is a shortening of one ``person`` (``is_fuller``) and how some spelling is written."""
+    # Leaving the age out shortens a description just as leaving a word out does.
+    age, no_age, short = F.col("_age"), F.lit(""), F.col("short")
+    in_full = F.array_compact(F.array("name", "intended"))
+    as_written = _forms(spellings, in_full, age)
+    shortenings = F.array_remove(_shortenings(F.col("words")), F.col("name"))
+    # Coming from a generator, they are worked out once.
+    with_words = spellings.withColumn("words", F.split("text", " "))
+    spellings = with_words.withColumn("short", F.explode(F.array(shortenings)))
+    without_age = _forms(spellings.where(age != no_age), F.concat(in_full, short), no_age)
+    may_be_written = key_test(as_written, "hashed", words_for(2 * spelling_count))(F.col("hashed"))
+    shortened = _forms(spellings, short, age).union(without_age).where(may_be_written)
 
+    sides = shortened.withColumn("is_fuller", F.lit(True)).union(as_written.withColumn("is_fuller", F.lit(False)))
+    forms = materialize(sides.select("form", F.col("number").alias("person"), "is_fuller"))
+    met = forms.groupBy("form").agg((F.min("is_fuller") != F.max("is_fuller")).alias("is_met")).where("is_met")
+    numbered = materialize(met.select("form", F.monotonically_increasing_id().alias("number")))
+    return materialize(skew_join(forms, numbered, "form").selectExpr("number AS form", "person", "is_fuller"))
 
-def _as_people(forms: DataFrame, people: DataFrame, name: str) -> DataFrame:
-    """The forms with the person that their spelling is known to belong to so far."""
-    known = forms.join(people.toDF("_spelling", name), "_spelling", "left")
-    return known.select("form", F.coalesce(name, "_spelling").alias(name))
+
+def _as_people(forms: DataFrame, links: DataFrame) -> DataFrame:
+    """The forms with one ``person`` in place of all that some links connect."""
+    known = skew_join(forms, connected_components(links).toDF("person", "merged"), "person", "left")
+    return materialize(known.select("form", F.coalesce("merged", "person").alias("person"), "is_fuller"))
 
 
 def _preferred_spellings(evidence: DataFrame) -> DataFrame:
-    """Map each ``_spelling`` that has variants under its id to the first of them, ``_preferred``.
+    """Map each spelling that has variants under its id to the first of them, ``_preferred``, if that is another.
 
     Spellings meet through equal forms and are never compared in pairs, so an id may have any number of names.
     A shortened name joins a fuller one only if no second person fits it, so it cannot bridge two strangers.
+    Until the end, a spelling goes by a number, which takes far less room than its digest.
     """
-    persons = evidence.where("_company IS NULL AND _spelling IS NOT NULL")
-    spellings = persons.groupBy("_spelling", F.col("_mask").alias("mask"), F.col("_name").alias("text"), "_age").count()
-    contested = spellings.groupBy("mask").count().where("count > 1")
-    spellings = skew_join(spellings, contested, "mask", "left_semi").withColumn("words", F.split("text", " "))
-    variants = {"name": F.xxhash64("text"), "short": F.array_remove(_shortenings(F.col("words")), F.xxhash64("text"))}
-    spellings = materialize(spellings.withColumns(variants).drop("words"))
+    persons = evidence.where("_company IS NULL").dropna(subset=_SPELLED_BY)
+    spellings = persons.groupBy(F.col("_mask").alias("mask"), F.col("_name").alias("text"), "_age").count()
+    contested = spellings.groupBy("mask").agg(F.sum("count").alias("rows"), F.max("count").alias("commonest"))
+    spellings = skew_join(spellings, contested.where("rows > commonest"), "mask", "left_semi")
+    labels = {"name": F.xxhash64("text"), "number": F.monotonically_increasing_id()}
+    spellings, spelling_count = materialize_counting(spellings.withColumns(labels))
     slips = intended_names(spellings.groupBy("mask", "text").agg(F.sum("count").alias("support")))
-    spellings = materialize(spellings.drop("text").join(slips, ["mask", "name"], "left"))
+    spellings = materialize(spellings.drop("count").join(slips, ["mask", "name"], "left"))
 
-    # Leaving the age out shortens a description just as leaving a word out does.
-    age, no_age, short = F.col("_age"), F.lit(""), F.col("short")
-    in_full = F.array_compact(F.array("name", "intended"))
-    links = star_edges(_forms(spellings, F.array(F.coalesce("intended", "name")), age), "_spelling", "form")
-    as_written = _forms(spellings, in_full, age)
-    without_age = _forms(spellings.where(age != no_age), F.concat(in_full, short), no_age)
-    shortened = _forms(spellings, short, age).union(without_age)
-    shortened = materialize(skew_join(shortened, as_written, "form", "left_semi"))
+    corrected = _forms(spellings, F.array(F.coalesce("intended", "name")), F.col("_age"))
+    links = joining = materialize(star_edges(corrected, "number", "form"))
+    forms = _meeting_forms(spellings, spelling_count)
     # Two fuller names that turn out to be one person leave a name that fitted both unambiguous.
     while True:
-        people = connected_components(links)
-        fuller = _as_people(shortened, people, "fuller").groupBy("form").agg(F.min("fuller"), F.max("fuller"))
-        fits = _as_people(as_written, people, "src").join(fuller.toDF("form", "first", "last"), "form")
+        forms = _as_people(forms, joining)
+        fuller = forms.where("is_fuller").groupBy("form").agg(F.min("person"), F.max("person"))
+        written = forms.where("NOT is_fuller").selectExpr("form", "person AS src")
+        fits = written.join(fuller.toDF("form", "first", "last"), "form")
         sole = fits.groupBy("src").agg(F.min("first").alias("dst"), F.max("last").alias("last"))
         joining, joined = materialize_counting(sole.where("dst = last AND dst != src").drop("last"))
         if not joined:
             break
-        links = joining.union(people)
-    preferred = people.groupBy("component").agg(F.min("node").alias("_preferred"))
-    return materialize(people.join(preferred, "component").select(F.col("node").alias("_spelling"), "_preferred"))
+        links = links.union(joining)
+    people = connected_components(links).toDF("number", "person")
+    spelled = spellings.selectExpr("number", "mask AS _mask", "text AS _name", "_age")
+    members = materialize(spelled.join(people, "number").drop("number"))
+    preferred = members.groupBy("person").agg(F.min(_digest()).alias("_preferred"))
+    return members.join(preferred, "person").where(_digest() != F.col("_preferred")).select(*_SPELLED_BY, "_preferred")
+
+
+def _with_preferred(known: DataFrame) -> DataFrame:
+    """Add the ``_preferred`` spelling of the rows that have one. Most have none, and are not shuffled."""
+    preferred, count = materialize_counting(_preferred_spellings(known))
+    hashed, rows = F.xxhash64(*_SPELLED_BY), known.drop("_spelling")
+    may_have_one = key_test(preferred.select(hashed.alias("hashed")), "hashed", words_for(count))(hashed)
+    joined = skew_join(rows.where(may_have_one), preferred, _SPELLED_BY, "left")
+    return joined.unionByName(rows.where(~may_have_one), allowMissingColumns=True).withColumn("_spelling", _digest())
 
 
 def _clues() -> list[Column]:
@@ -124,12 +161,15 @@ def _clues() -> list[Column]:
 
 def _match_by_clues(doubtful: DataFrame, known: DataFrame) -> DataFrame:
     """Give a ``_person`` and a ``match_basis`` to rows that lack an id or a name."""
+    doubtful = doubtful.withColumn("_clue", F.coalesce(*_clues()))
+    may_be_sought = key_test(doubtful, "_clue", words_for(doubtful.count()))
     suspects = (
         known.select("_person", F.explode(F.array(*_clues())).alias("_clue"))
+        .where(may_be_sought(F.col("_clue")))
         .groupBy("_clue")
         .agg(F.min("_person").alias("_suspect"), (F.min("_person") != F.max("_person")).alias("_ambiguous"))
     )
-    matched = skew_join(doubtful.withColumn("_clue", F.coalesce(*_clues())), suspects, "_clue", "left")
+    matched = skew_join(doubtful, suspects, "_clue", "left")
 
     is_unresolved = F.isnull("_clue") | F.col("_ambiguous")
     on_its_own = F.to_json(F.struct("cnpj_basico", "cpf_cnpj_socio", "_name", "faixa_etaria"))
@@ -147,13 +187,12 @@ def with_person_ids(partners: DataFrame) -> DataFrame:
     * ``unresolved``: too little to go on; such a row matches nothing outside its own company.
     """
     evidence = _with_evidence(partners)
-    rows = skew_join(evidence, _preferred_spellings(evidence), "_spelling", "left").withColumns(
+    is_known = F.isnotnull("_company") | F.isnotnull("_mask") & F.isnotnull("_name")
+    known = _with_preferred(evidence.where(is_known)).withColumns(
         {
             "_person": F.coalesce("_company", "_preferred", "_spelling"),
             "match_basis": F.when(F.isnull("_company"), "id_and_name").otherwise("company_id"),
         }
     )
-    is_known = F.isnotnull("_company") | F.isnotnull("_spelling")
-    known = rows.where(is_known)
     resolved = known.unionByName(_match_by_clues(evidence.where(~is_known), known), allowMissingColumns=True)
     return resolved.select(*partners.columns, F.sha1("_person").alias("person_id"), "match_basis")

@@ -5,12 +5,15 @@ through it, so there are no chains. Of several different slips in one word of a
 LIMA and LANA may each be a slip for LINA, but they are not each other. Swapped letters always join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.plans.joins import skew_join
+from garimpo.plans.key_filter import key_test, words_for
 from garimpo.plans.ordering import ascending, descending, first_per_group
-from garimpo.plans.scratch import materialize
+from garimpo.plans.scratch import materialize, materialize_counting
 
 # One letter more or less makes a shorter word a different one.
 SHORTEST_MISTYPED_WORD = 4
@@ -29,8 +32,19 @@ def _slipped(word: Column, place: Column) -> Column:
     return F.when(F.length(word) >= SHORTEST_MISTYPED_WORD, F.array_union(whole, shorter)).otherwise(whole)
 
 
-def slip_forms(names: DataFrame) -> DataFrame:
-    """A small row for each letter of each name. Names share a ``form`` if one slip in one word parts them."""
+def _maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and a few more. Only a hash of each key is shuffled."""
+    hashed = F.xxhash64(*key)
+    repeated, count = materialize_counting(rows.groupBy(hashed.alias("key")).count().where("count > 1").select("key"))
+    return rows.where(key_test(repeated, "key", words_for(count))(hashed))
+
+
+def slip_forms(names: DataFrame, only_with_rivals: bool = False) -> DataFrame:
+    """A small row for each letter of each name. Names share a ``form`` if one slip in one word parts them.
+
+    Args:
+        only_with_rivals: Spare most words that can share no form, since no second name has all the words around them.
+    """
     words = F.split("text", " ")
     placed = F.transform(words, lambda word, place: F.xxhash64(place, word))
     all_words = F.aggregate(placed, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
@@ -40,6 +54,8 @@ def slip_forms(names: DataFrame) -> DataFrame:
     by_word = described.select("*", F.posexplode(words).alias("place", "word"))
     other_words = F.col("all_words").bitwiseXOR(F.xxhash64("place", "word"))
     slips = by_word.withColumn("others", other_words)
+    if only_with_rivals:
+        slips = _maybe_repeated(slips, ["mask", "place", "others"])
     slips = slips.withColumn("slip", F.explode(_slipped(F.col("word"), F.col("place"))))
     form = F.xxhash64("others", "place", "slip").alias("form")
     return slips.select("mask", "name", "letters", "support", "place", form)
@@ -52,7 +68,7 @@ def intended_names(names: DataFrame) -> DataFrame:
         names: Distinct rows of ``mask`` and ``text``, with their ``support``: how often the name occurs under the id.
     """
     form, name = ["mask", "form"], ["mask", "name"]
-    forms = slip_forms(names)
+    forms = materialize(_maybe_repeated(slip_forms(names, only_with_rivals=True), form))
     shared = materialize(skew_join(forms, forms.groupBy(*form).count().where("count > 1"), form, "left_semi"))
     linked = shared.join(shared.groupBy(*name).agg(F.count("*").alias("links")), name)
 

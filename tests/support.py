@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -258,3 +259,20 @@ def landed_month(
         for family, schema, rows in families
         if rows is not None
     ]
+
+
+@contextmanager
+def stage_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """A dictionary that is filled, when the block ends, with some sums over all stages that ran within it."""
+    context, totals = spark.sparkContext, {}
+    tracker, group = context.statusTracker(), f"totals-{uuid.uuid4().hex}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
+    for metric in ("numCompleteTasks", "shuffleWriteBytes", "shuffleWriteRecords"):
+        totals[metric] = sum(getattr(stage, metric)() for stage in stages)

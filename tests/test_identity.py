@@ -11,7 +11,7 @@ from garimpo import schemas
 from garimpo.graph.identity import with_person_ids
 from garimpo.graph.slips import slip_forms
 from garimpo.queries import ownership
-from tests.support import partner, rows_of, table
+from tests.support import partner, rows_of, stage_totals, table
 
 FILLER = "***00000000"
 
@@ -177,3 +177,13 @@ def test_every_row_is_kept_and_identified(spark, awkward, awkward_dir, empty_dir
     resolved = ownership.partner_identity_resolution(spark, awkward_dir)
     assert resolved.dropna(subset=["person_id", "match_basis"]).count() == awkward.table("socios_raw").count()
     assert ownership.partner_identity_resolution(spark, empty_dir).isEmpty()
+
+
+def test_names_that_resemble_no_other_are_not_shuffled_letter_by_letter(spark, as_if_large):
+    chance = random.Random(5)
+    names = [" ".join("".join(chance.choices("BCFGHJKLM", k=10)) for _ in range(4)) for _ in range(2000)]
+    rows = [partner(str(number), f"***{123456 + number // 2}", name) for number, name in enumerate(names)]
+    with stage_totals(spark) as totals:
+        found = people_found(spark, rows)
+    assert len(set(found.values())) == len(names)
+    assert totals["shuffleWriteRecords"] < 20 * len(names)
