@@ -30,6 +30,7 @@ from tests.support import (
     partner,
     plan_metrics,
     rows_of,
+    stage_totals,
     table,
     zipped,
 )
@@ -381,3 +382,13 @@ def test_the_text_of_other_deliveries_is_not_opened(spark, tmp_path):
     records = parse_records(store.convert(archives(spark, again, files[1]))[landing.COMPANIES], schemas.COMPANIES)
     assert sorted(rows_of(records, "cnpj_basico")) == [("1",), ("again",)]
     assert plan_metrics(records, "FileSourceScanExec", "numFiles", "records") == [2]
+
+
+def test_many_small_archives_do_not_take_a_task_each(spark, tmp_path):
+    count = 40 * spark.sparkContext.defaultParallelism
+    files = archives(spark, *(company_archive(f"2026-01/Empresas{n}.zip", str(n)) for n in range(count)))
+    with stage_totals(spark) as totals:
+        blocks = text_blocks(files, str(tmp_path))[landing.COMPANIES]
+        assert split_records(blocks).count() == count
+    assert totals["numCompleteTasks"] < count / 2
+    assert blocks.sparkSession is spark
