@@ -273,6 +273,7 @@ def stage_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
+    # In a long session, Spark forgets the stages that it skipped before any that ran.
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
     for metric in ("numCompleteTasks", "shuffleWriteBytes", "shuffleWriteRecords"):
         totals[metric] = sum(getattr(stage, metric)() for stage in stages)

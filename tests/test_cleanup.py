@@ -9,6 +9,7 @@ from garimpo import schemas
 from garimpo.errors import MalformedRecords
 from garimpo.jobs.cleanup import clean_workspace
 from garimpo.jobs.history import LeadMaster
+from garimpo.jobs.ingestion import RawStore
 from garimpo.jobs.layout import Workspace
 from garimpo.jobs.qualification import stored_run
 from garimpo.jobs.refresh import refresh
@@ -16,6 +17,8 @@ from garimpo.jobs.serving import publication, publish_workspace
 from garimpo.queries import monthly
 from garimpo.queries.definitions import definition_sql
 from garimpo.sources import files
+from garimpo.sources.archives import audit_members
+from garimpo.sources.landing import family_archives
 from garimpo.sources.versions import VersionedFolder
 from tests.plain_reader import complete_archives, query_month
 from tests.support import (
@@ -29,6 +32,7 @@ from tests.support import (
     local,
     partner,
     rows_of,
+    stage_totals,
     table,
     write_table,
     zipped,
@@ -145,3 +149,12 @@ def test_the_query_counts_each_month_s_outputs(spark, awkward_dir):
 def test_without_a_complete_month_there_is_nothing_to_clean(spark, tmp_path):
     write_table(tmp_path / "landed_files.parquet", schemas.LANDED_FILES, [])
     assert monthly.refresh_cleanup(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_month_s_text_is_audited_without_a_task_for_each_archive(spark, tmp_path):
+    count, store = 40 * spark.sparkContext.defaultParallelism, RawStore(spark, str(tmp_path))
+    landed = [landed_file(f"2026-01/Empresas{number}.zip", zipped(b'"1"\n')) for number in range(count)]
+    store.convert(family_archives(table(spark, schemas.LANDED_FILES, landed)))
+    with stage_totals(spark) as totals:
+        assert audit_members(store.unpacked()["2026-01"].blocks()).count() == count
+    assert totals["numCompleteTasks"] < count / 4
