@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from garimpo.errors import UnknownRequest
 from garimpo.functions.constants import constant
 from garimpo.operators.segments import BY_CAPITAL
+from garimpo.plans.bundles import with_texts_bundled
 from garimpo.plans.clustering import z_ordered
 from garimpo.plans.concurrency import concurrently
 from garimpo.plans.joins import skew_join
@@ -45,7 +46,9 @@ class Layout(NamedTuple):
     bloom_filters: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return z_ordered(rows, self.curve) if self.curve else sorted_evenly(rows, self.order)
+        if self.curve:
+            return with_texts_bundled(rows, self.curve, partial(z_ordered, columns=self.curve))
+        return with_texts_bundled(rows, [key.name for key in self.order], partial(sorted_evenly, order=self.order))
 
 
 LAYOUTS = {
