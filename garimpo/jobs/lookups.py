@@ -154,7 +154,7 @@ def write_layouts(
 
     def write(name: str, layout: Layout) -> None:
         rows, options = tables[layout.table], skipping_options(rows_per_group, layout.bloom_filters)
-        write_parquet(layout.arrange(rows), f"{folder}/{name}", **options)
+        write_parquet(layout.arrange(rows), f"{folder}/{name}", compression="zstd", **options)
         ranges = _file_ranges(name, read_parquet(spark, f"{folder}/{name}", rows.schema))
         write_parquet(ranges, f"{folder}/file_ranges/{name}")
 

@@ -1,5 +1,6 @@
 """Lookups in a publication: what they find, how little they read, and how a publication replaces another."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -251,3 +252,9 @@ def test_a_dossier_of_a_few_ids_equals_theirs_among_all_and_rewrites_no_table(sp
     assert files_below(stored_run(spark, workspace).folder) == run_files
     written = {part.name for part in current(spark, workspace.dossiers).iterdir()}
     assert written == {"profiles", "links", "rosters", "groups"}
+
+
+def test_every_copy_is_stored_with_zstandard(served):
+    for layout in LAYOUTS:
+        parts = [path for path in files_below(f"{served.folder}/{layout}") if path.suffix == ".parquet"]
+        assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
