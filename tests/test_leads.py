@@ -12,8 +12,10 @@ from garimpo.operators import segments
 from garimpo.operators.exclusion import excluded, qualified, with_exclusion_reason
 from garimpo.operators.extract import extract_partners, extract_sector
 from garimpo.operators.features import score_leads
+from garimpo.operators.leads import build_leads
 from garimpo.operators.ranking import compare_weights
-from tests.support import SCORING, company, establishment, extract_of, leads_of, partner, rows_of, table
+from garimpo.plans.scratch import materialize
+from tests.support import SCORING, company, establishment, extract_of, leads_of, partner, plan_metrics, rows_of, table
 
 FIELDS = ("data_inicio_atividade", "matriz_filial", "uf", "email", "telefone1")
 
@@ -139,3 +141,11 @@ def test_any_input_gets_a_score_and_exactly_one_verdict(spark, inputs):
     )
     assert sorted(int(root) for root, _ in judged) == list(range(len(inputs)))
     assert all(0 <= score <= 100 for _, score in judged)
+
+
+def test_texts_that_are_only_passed_through_are_not_shuffled_one_by_one(awkward, as_if_large):
+    extract = materialize(awkward.extract)
+    leads = build_leads(extract, awkward.partners, awkward.scoring)
+    assert plan_metrics(leads, "ShuffleExchangeExec", "dataSize", "logradouro") == []
+    passed = ["cnpj", "nome_fantasia", "logradouro", "complemento", "municipio"]
+    assert sorted(rows_of(leads, *passed), key=repr) == sorted(rows_of(extract, *passed), key=repr)
